@@ -6,30 +6,57 @@ Parsing the text as the first item of a two-item array forces them to read it to
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from barloom.functions.text import matches
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Nothing is converted to get this type, which is much quicker where items are only counted.
+_UNREAD = "struct<>"
 
 
 def _with_end_item(text: Column | str) -> Column:
     return F.concat(F.lit("["), text, F.lit("\n,{}]"))
 
 
-def _first_of_two(items: Column) -> Column:
-    return F.transform(F.array(items), lambda pair: F.when(F.size(pair) == 2, F.get(pair, 0)))[0]
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often ``use`` mentions it."""
+    return F.transform(F.array(value), use)[0]
 
 
 def json_object(text: Column | str, fields: str) -> Column:
     """The ``fields`` of a JSON object as a struct; null unless ``text`` is exactly one complete object."""
-    return _first_of_two(F.from_json(_with_end_item(text), f"array<struct<{fields}>>", _STANDARD_JSON))
+    # The syntax is checked without asking for a field, as Spark forgives an error within a field that it converts.
+    items = F.from_json(_with_end_item(text), f"array<{_UNREAD}>", _STANDARD_JSON)
+    is_object = _once(items, lambda pair: (F.size(pair) == 2) & F.get(pair, 0).isNotNull())
+    return F.when(is_object, F.from_json(text, f"struct<{fields}>"))
+
+
+def json_value(text: Column | str) -> Column:
+    """``text`` as a variant; null unless it is exactly one complete JSON value."""
+
+    def first_of_two(items: Column) -> Column:
+        return F.when(json_length(items) == 2, F.try_variant_get(items, "$[0]", "variant"))
+
+    return _once(F.try_parse_json(_with_end_item(text)), first_of_two)
+
+
+def json_length(value: Column) -> Column:
+    """The number of items of a variant; null unless it is an array."""
+    return F.array_size(value.try_cast(f"array<{_UNREAD}>"))
+
+
+def json_item_lengths(value: Column) -> Column:
+    """``json_length`` of each item of a variant; null unless it is an array."""
+    return F.transform(value.try_cast(f"array<array<{_UNREAD}>>"), lambda item: F.array_size(item))
 
 
-def json_items(text: Column | str) -> Column:
-    """The items of a JSON array as variants; null unless ``text`` is exactly one complete array."""
-    return _first_of_two(F.try_parse_json(_with_end_item(text)).try_cast("array<array<variant>>"))
+def json_item_strings(value: Column) -> Column:
+    """``json_string`` of each item of a variant; null unless it is an array."""
+    return value.try_cast("array<binary>").cast("array<string>")
 
 
 def json_string(value: Column) -> Column:

@@ -29,6 +29,10 @@ def trimmed(text: Column | str) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
+def without_byte_order_mark(text: Column | str) -> Column:
+    return F.regexp_replace(text, r"\A\x{FEFF}", "")
+
+
 def digits(text: Column | str) -> Column:
     """The ASCII digits of ``text``."""
     return F.regexp_replace(text, "[^0-9]+", "")
@@ -52,9 +56,10 @@ def any_holds(rules: Iterable[Column]) -> Column:
     return reduce(operator.or_, rules, F.lit(False))
 
 
-def first_label(rules: Mapping[str, Column], otherwise: Column | str | None = None) -> Column:
-    """The label of the first rule that holds. A rule that is null doesn't hold."""
-    (label, condition), *rest = rules.items()
+def first_label(rules: Mapping[str, Column | str], otherwise: str | None = None) -> Column:
+    """The label of the first rule that holds. A rule is a condition or its SQL text, and doesn't hold if null."""
+    conditions = {label: F.expr(rule) if isinstance(rule, str) else rule for label, rule in rules.items()}
+    (label, condition), *rest = conditions.items()
     choice = F.when(condition, label)
     for label, condition in rest:
         choice = choice.when(condition, label)

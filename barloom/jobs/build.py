@@ -10,7 +10,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.functions.paths import RAW_ROOT
 from barloom.jobs.result import JobResult, if_any
 from barloom.operators.build import BuildPlan, failed_instruments
 from barloom.schemas import INSTRUMENT
@@ -47,11 +46,16 @@ class Build:
     failures: JobResult
 
     def describe(self, spans: DataFrame) -> DataFrame:
-        """Each instrument's outcome with the ``instrument_spans`` of the snapshot, and any other columns of those."""
+        """Each instrument's outcome with the ``instrument_spans`` of the snapshot."""
         removed = "CASE outcome WHEN 'built' THEN input_rows - records WHEN 'reused' THEN 0 END"
-        others = [name for name in spans.columns if name not in (*INSTRUMENT, "records")]
         return self.instruments.join(spans, INSTRUMENT, "left").selectExpr(
-            *INSTRUMENT, "outcome", "input_files", "records", f"{removed} AS duplicate_records_removed", *others
+            *INSTRUMENT,
+            "outcome",
+            "input_files",
+            "records",
+            f"{removed} AS duplicate_records_removed",
+            "first_timestamp",
+            "last_timestamp",
         )
 
 
@@ -77,9 +81,9 @@ def build_snapshot(store: RawStore, dataset: str, spec: BuildSpec = BuildSpec())
     """Merge each instrument's raw files into one de-duplicated series in ``dataset``. Raw files are only read."""
     if is_within(dataset, store.raw_folder):
         raise ValueError(f"the output {dataset} lies inside the input {store.raw_folder}")
-    contents = store.contents()
-    if spec.asset is not None:
-        contents = contents.where_path(lambda path: path.startswith(f"{RAW_ROOT}/{spec.asset}/"))
+    if store.archive is None and not exists(f"{store.raw_folder}/{spec.asset or ''}"):
+        raise ValueError(f"there is nothing to build from in {store.raw_folder}")
+    contents = store.contents() if spec.asset is None else store.contents().of_asset(spec.asset)
     plan = BuildPlan.of(contents.files, contents.bars)
 
     instruments = plan.instruments().withColumn("outcome", F.expr("if(error IS NULL, 'built', 'failed')"))
@@ -89,8 +93,9 @@ def build_snapshot(store: RawStore, dataset: str, spec: BuildSpec = BuildSpec())
     if spec.reuse and exists(data_folder(dataset)):
         existing = Snapshot.open(store.spark, data_folder(dataset))
         published = existing.read().selectExpr(*INSTRUMENT, "'reused' AS kept").distinct()
-        instruments = instruments.join(published, INSTRUMENT, "left").withColumn("outcome", F.coalesce("kept", "outcome"))
-    instruments = materialize(instruments.drop("kept"))
+        instruments = instruments.join(published, INSTRUMENT, "left")
+        instruments = instruments.withColumn("outcome", F.coalesce("kept", "outcome")).drop("kept")
+    instruments = materialize(instruments)
 
     def write() -> Snapshot:
         built = plan.bars(instruments.where("outcome = 'built'"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import re
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
@@ -20,7 +20,7 @@ from barloom.operators.receipts import check_receipts, recovered_manifest, resum
 from barloom.operators.responses import RETRIES, settle_tasks
 from barloom.operators.universe import LISTED, assign_shards, select_instruments
 from barloom.schemas import INSTRUMENT
-from barloom.session import materialize, run_concurrently
+from barloom.session import broadcast_if_small, materialize, run_concurrently
 from barloom.sinks.editions import time_stamp
 from barloom.sinks.reports import write_csv_report
 from barloom.sinks.snapshot import Snapshot
@@ -80,8 +80,7 @@ class ExportSpec:
 
     @property
     def name(self) -> str:
-        """What this export's manifest and progress record are called. Each shard has its own."""
-        return self.asset if self.shard_count == 1 else f"{self.asset}_shard_{self.shard_index}_of_{self.shard_count}"
+        return shard_name(self.asset, self.shard_index, self.shard_count)
 
     def task_columns(self) -> dict[str, Column]:
         """The values that all tasks of this export share."""
@@ -92,6 +91,11 @@ class ExportSpec:
         }
 
 
+def shard_name(asset: str, index: int, count: int) -> str:
+    """What an export's manifest and progress record are called. Each shard has its own."""
+    return asset if count == 1 else f"{asset}_shard_{index}_of_{count}"
+
+
 def manifest_folder(store: RawStore, name: str) -> str:
     """Holds one manifest per run, under the run's id, and ``LATEST``."""
     return f"{store.root}/meta/manifests/{name}"
@@ -114,7 +118,7 @@ class Export:
 
     def run(self, instrument_list: DataFrame, responses: DataFrame) -> JobResult:
         """Export the instruments that the spec selects from the lines of a list. The result is the manifest."""
-        tasks = self.write_data(self.fetch(self.plan(instrument_list), responses))
+        tasks = self.write_data(self.fetch(self.plan(instrument_list), responses), responses)
         write_receipts(tasks, self.store.root)
         return self.write_manifest(tasks)
 
@@ -125,7 +129,9 @@ class Export:
         if spec.shard_count == 1 and spec.limit is None:
             return instruments
         own = assign_shards(instruments, spec.shard_count).where(F.col("shard") == spec.shard_index)
-        return (own if spec.limit is None else own.where(F.col("shard_position") < spec.limit)).select(*instruments.columns)
+        if spec.limit is not None:
+            own = own.where(F.col("shard_position") < spec.limit)
+        return own.select(*instruments.columns)
 
     def plan(self, instrument_list: DataFrame) -> DataFrame:
         """The ``resume_plan`` of the selected instruments. Only their own two files are looked for."""
@@ -138,29 +144,29 @@ class Export:
         return resume_plan(planned, check_receipts(stored.receipts, stored.row_counts))
 
     def fetch(self, plan: DataFrame, responses: DataFrame) -> DataFrame:
-        """The plan with the settled response of each instrument to fetch, if it has any. No other is parsed."""
+        """The plan with the response that settles each instrument to fetch, if it has any. No other is parsed."""
         plan, shared = materialize(plan), self.spec.task_columns()
         for name, value in shared.items():
             responses = responses.where(F.col(name) == value)
-        wanted = responses.join(plan.where("action = 'fetch'"), "ts_code", "left_semi")
-        settled = settle_tasks(wanted, self.spec.retries).select(
-            "ts_code", "verdict", "attempt", "entries", "bar_count", "first_bar", "last_bar"
+        wanted = broadcast_if_small(plan.where("action = 'fetch'").select("ts_code"))
+        settled = settle_tasks(responses.join(wanted, "ts_code", "left_semi"), self.spec.retries).select(
+            "ts_code", "response_id", "verdict", "attempt", "bar_count", "first_bar", "last_bar"
         )
         return materialize(plan.join(settled, "ts_code", "left").withColumns(shared))
 
-    def write_data(self, tasks: DataFrame) -> DataFrame:
+    def write_data(self, tasks: DataFrame, responses: DataFrame) -> DataFrame:
         """Write the raw files of answered tasks and update the snapshot. Returns the tasks with overlay counters."""
-        rows = raw_rows(tasks)
+        rows = raw_rows(tasks, responses)
         if self.snapshot is None:
             write_raw_files(rows, self.store.root)
             return tasks
         rows = materialize(rows)
         counters, _ = run_concurrently(
             self.store.spark,
-            lambda: apply_bars(self.snapshot, as_public(rows), self.baseline),
+            lambda: apply_bars(self.snapshot, as_public(rows), baseline=self.baseline),
             lambda: write_raw_files(rows, self.store.root),
         )
-        return materialize(tasks.drop("entries").join(counters, INSTRUMENT, "left"))
+        return materialize(tasks.join(counters, INSTRUMENT, "left"))
 
     def write_manifest(self, tasks: DataFrame) -> JobResult:
         """Write one manifest line per selected instrument, and the run's counts."""
@@ -201,17 +207,17 @@ class Export:
         return JobResult(manifest)
 
 
-def merge_shard_manifests(store: RawStore, spec: ExportSpec) -> DataFrame:
+def merge_shard_manifests(store: RawStore, asset: str, shard_count: int) -> DataFrame:
     """Join the latest manifests of all shards into the asset's manifest, with a ``shard`` column.
 
     Shards may have run with or without a snapshot, so a column that only some have is kept.
     """
 
     def of_shard(index: int) -> DataFrame:
-        lines = read_manifest(store.spark, manifest_folder(store, replace(spec, shard_index=index).name))
+        lines = read_manifest(store.spark, manifest_folder(store, shard_name(asset, index, shard_count)))
         return lines.drop("line_no").withColumn("shard", F.lit(index))
 
-    manifests = run_concurrently(store.spark, *(partial(of_shard, index) for index in range(spec.shard_count)))
+    manifests = run_concurrently(store.spark, *(partial(of_shard, index) for index in range(shard_count)))
     merged = materialize(reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), manifests))
-    write_csv_report(merged, manifest_folder(store, spec.asset), ["ts_code"])
+    write_csv_report(merged, manifest_folder(store, asset), ["ts_code"])
     return merged

@@ -14,6 +14,7 @@ from barloom.operators.overlay import (
     rescaled_bars,
     unit_repairs,
     unusable_rows,
+    usable_rows,
     volume_units,
 )
 from barloom.operators.validation import validate_lines
@@ -24,20 +25,22 @@ from barloom.sinks.snapshot import Snapshot
 from barloom.sources.raw_store import StoreContents
 
 
-def apply_bars(snapshot: Snapshot, incoming: DataFrame, baseline: DataFrame | None = None) -> DataFrame:
-    """Upsert distinct ``incoming`` bars and return the ``overlay_counters`` of doing so.
+def apply_bars(
+    snapshot: Snapshot, incoming: DataFrame, keys: DataFrame | None = None, baseline: DataFrame | None = None
+) -> DataFrame:
+    """Do what ``Snapshot.upsert`` does, and return the ``overlay_counters`` of it.
 
     ``baseline`` is the table that the snapshot has just been copied from, if any. Counting against it includes the
     repeated rows that the copy left out.
     """
-    incoming = materialize(incoming)
-    touched = snapshot.read_touched(incoming)
+    keys = incoming if keys is None else keys
+    touched = snapshot.read_touched(keys)
 
     def count() -> DataFrame:
         if baseline is not None:
             return materialize(overlay_counters(baseline, incoming))
         # Bars are compared only in the touched years. The other years just add to an instrument's size.
-        sizes = snapshot.read_instruments(incoming.select(*INSTRUMENT).distinct()).groupBy(*INSTRUMENT).count()
+        sizes = snapshot.read_instruments(keys.select(*INSTRUMENT).distinct()).groupBy(*INSTRUMENT).count()
         size = zero_if_null("count")
         return materialize(
             overlay_counters(touched, incoming)
@@ -61,7 +64,7 @@ def overlay_snapshot(
     """
     counters, _ = run_concurrently(
         snapshot.spark,
-        lambda: apply_bars(snapshot, incoming_bars(raw_bars), baseline),
+        lambda: apply_bars(snapshot, incoming_bars(raw_bars), usable_rows(raw_bars), baseline),
         lambda: write_parquet_report(unusable_rows(raw_bars), f"{reports}/quarantine"),
     )
     write_csv_report(counters, f"{reports}/counters")

@@ -28,12 +28,9 @@ def _restore(installs: DataFrame, archived_bars: DataFrame, root: str) -> None:
     rows = archived_bars.join(broadcast_if_small(files), "file_path")
     part = F.when(F.col("records") > FILE_ROWS, quotient(F.col("row_no"), FILE_ROWS))
     path = F.when(part > 0, F.format_string("%s.%06d.parquet", "path", part)).otherwise(F.col("path"))
-    write_files(
-        rows.select(path.alias("path"), "row_no", *RAW_COLUMNS).unionByName(files.select("path"), allowMissingColumns=True),
-        root,
-        allowing_empty(parquet_encoder(FILE_SCHEMA), "row_no"),
-        ["row_no"],
-    )
+    rows = rows.select(path.alias("path"), "row_no", *RAW_COLUMNS)
+    encoder = allowing_empty(parquet_encoder(FILE_SCHEMA), "row_no")
+    write_files(rows.unionByName(files.select("path"), allowMissingColumns=True), root, encoder, ["row_no"])
 
 
 def promote_files(manifest: DataFrame, store: RawStore) -> JobResult:
@@ -45,7 +42,8 @@ def promote_files(manifest: DataFrame, store: RawStore) -> JobResult:
     contents = store.contents()
     plan = materialize(promotion_plan(manifest, contents.files, contents.row_counts))
     folder = instrument_folder(LEGACY_ROOT, F.col("asset"), F.col("ts_code"))
-    placed = plan.where("outcome != 'failed'").withColumn("path", F.concat_ws("/", folder, safe_name(base_name("raw_file"))))
+    path = F.concat_ws("/", folder, safe_name(base_name("raw_file")))
+    placed = plan.where("outcome != 'failed'").withColumn("path", path)
     installs = materialize(
         latest(placed.where("outcome = 'installed'"), ["path"], ["line_no"]).join(
             contents.files.selectExpr("path AS raw_file", "is_archived"), "raw_file"
@@ -64,7 +62,7 @@ def promote_files(manifest: DataFrame, store: RawStore) -> JobResult:
     summary, _, _ = run_concurrently(
         store.spark,
         lambda: only_row(plan.select(*outcomes)),
-        lambda: write_files(carried.select("path", "text"), store.root, text_encoder()),
+        lambda: write_files(carried.select("path", "text"), store.root, text_encoder(end="")),
         lambda: write_json_report(
             plan.where("outcome = 'failed'").select("line_no", "ts_code", "raw_file"), f"{reports}/failures"
         ),

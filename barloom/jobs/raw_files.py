@@ -15,9 +15,9 @@ from barloom.sinks.files import parquet_encoder, text_encoder, write_files
 from barloom.sources.raw_store import FILE_SCHEMA
 
 
-def raw_rows(answers: DataFrame) -> DataFrame:
+def raw_rows(answers: DataFrame, responses: DataFrame) -> DataFrame:
     """The rows to store for settled tasks that have a ``name`` and a ``raw_file``: the raw columns and ``path``."""
-    bars = answer_bars(answers, "name", "raw_file").withColumn("page_offset", F.lit(0))
+    bars = answer_bars(answers, responses, "name", "raw_file").withColumn("page_offset", F.lit(0))
     return bars.select(*RAW_COLUMNS, F.col("raw_file").alias("path"))
 
 

@@ -22,7 +22,7 @@ from barloom.session import materialize, run_concurrently
 from barloom.sinks.files import text_encoder, write_files
 from barloom.sinks.reports import write_csv_report
 from barloom.sinks.snapshot import Snapshot
-from barloom.sources.folders import describe_folder
+from barloom.sources.folders import describe_folder, read_passages
 from barloom.sources.lists import read_csv, read_manifest, typed
 from barloom.sources.raw_store import RawStore, StoreContents
 from barloom.storage import write_json
@@ -31,6 +31,8 @@ SUMMARY_FILE = "metadata/summary.json"
 # A refusal names at most this many files.
 NAMED_HITS = 20
 
+_INPUT_TOTALS = ("input_files", "duplicate_records_removed")
+
 
 @dataclass(frozen=True)
 class ReleaseSpec:
@@ -42,11 +44,24 @@ class ReleaseSpec:
     set_aside_failures: bool = False
 
 
+def _refusal(hits: DataFrame, what: str) -> JobResult:
+    hits = materialize(hits)
+    named = dict.fromkeys(hit.path for hit in hits.orderBy("path").take(NAMED_HITS))
+    return JobResult(hits, problem=f"{what} in {', '.join(named)}" if named else None)
+
+
 def check_markers(files: DataFrame, markers: Sequence[str] = FORBIDDEN_MARKERS) -> JobResult:
     """All files of a listing that hold a forbidden marker. Any at all refuses publication."""
-    hits = materialize(marker_hits(files, markers))
-    named = [hit.path for hit in hits.orderBy("path").take(NAMED_HITS)]
-    return JobResult(hits, problem=f"forbidden markers in {', '.join(named)}" if named else None)
+    return _refusal(marker_hits(files, markers), "forbidden markers")
+
+
+def scan_for_leaks(spark: SparkSession, folder: str, markers: Sequence[str] = FORBIDDEN_MARKERS) -> JobResult:
+    """The ``path`` and ``kind`` of every marker and private detail in a folder. Texts of any size are read whole."""
+    files = materialize(describe_folder(spark, folder))
+    large_texts = files.where("content IS NULL AND NOT endswith(lower(path), '.parquet')")
+    texts = files.unionByName(read_passages(large_texts, folder), allowMissingColumns=True)
+    branded = marker_hits(files, markers).selectExpr("path", "'marker' AS kind")
+    return _refusal(private_details(texts).select("path", "kind").union(branded).distinct(), "leaks")
 
 
 def write_summary(summary: DataFrame, dataset: str, **more: object) -> dict[str, object]:
@@ -101,7 +116,8 @@ def release_dataset(
     if build.failures.problem and not spec.set_aside_failures:
         return build.failures
 
-    coverage = Coverage.measure(build.snapshot.read(), _listings(spark, instrument_list), calendar_days, spec.history_floor)
+    stored = build.snapshot.read()
+    coverage = Coverage.measure(stored, _listings(spark, instrument_list), calendar_days, spec.history_floor)
 
     def publish(name: str, report: DataFrame, *then_by: str) -> DataFrame:
         report = materialize(report)
@@ -115,7 +131,7 @@ def release_dataset(
         lambda: publish("missing_intervals", coverage.missing_intervals(), "start_date"),
         lambda: publish("absent_instruments", coverage.absent()),
     )
-    inputs = only_row(report.select(*(F.sum(name).alias(name) for name in ("input_files", "duplicate_records_removed"))))
+    inputs = only_row(report.select(*(F.sum(name).alias(name) for name in _INPUT_TOTALS)))
     summary = write_summary(
         totals, dataset, asset_kind=spec.build.asset, instruments_set_aside=build.failures.summary["failed"], **inputs
     )
@@ -130,17 +146,18 @@ def release_dataset(
 def package_snapshot(published: DataFrame, public_files: DataFrame, dataset: str) -> dict[str, object]:
     """Lay out an existing table of bars as a data set, ready for upload, and return its summary.
 
-    The notes and reports among ``public_files`` go with it, except for those with markers or private details.
+    Texts that ``public_files`` holds whole go with it as notes, except for those with markers or private details.
     """
     spark = published.sparkSession
-    texts = public_files.where("octet_length(content) >= size_bytes").where(~F.col("path").startswith(f"{PUBLIC_ROOT}/data/"))
+    texts = public_files.where(f"octet_length(content) >= size_bytes AND NOT startswith(path, '{PUBLIC_ROOT}/data/')")
     clean = texts.join(marker_hits(texts), "path", "left_anti").join(private_details(texts), "path", "left_anti")
-    notes = clean.select(F.concat(F.lit("notes/"), safe_name(F.translate("path", "/", "."))).alias("path"), F.col("content").alias("text"))
+    path = F.concat(F.lit("notes/"), safe_name(F.translate("path", "/", ".")))
+    notes = clean.select(path.alias("path"), F.col("content").alias("text"))
     snapshot, coverage, _ = run_concurrently(
         spark,
         lambda: Snapshot.copy_of(published, data_folder(dataset)),
         lambda: Coverage.measure(published, _listings(spark, None), None),
-        lambda: write_files(notes, dataset, text_encoder()),
+        lambda: write_files(notes, dataset, text_encoder(end="")),
     )
     return write_summary(coverage.summary(_data_files(snapshot)), dataset)
 

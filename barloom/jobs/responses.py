@@ -19,7 +19,8 @@ def screen_responses(responses: DataFrame, quarantine: str) -> DataFrame:
 
 
 def work_through_retries(responses: DataFrame, reports: str, retries: int = RETRIES) -> DataFrame:
-    """The counts of each round of attempts. Tasks that never succeed are listed in ``reports``, with their last error."""
+    """The counts of each round of attempts. Tasks that never succeed go to ``reports``, with their last error."""
     settled = materialize(settle_tasks(responses, retries).select(*TASK, "attempt", "verdict", "bar_count"))
-    write_csv_report(settled.where("verdict != 'ok'").selectExpr(*TASK, "attempt AS attempts", "verdict AS error"), reports)
+    failed = settled.where("verdict != 'ok'").selectExpr(*TASK, "attempt AS attempts", "verdict AS error")
+    write_csv_report(failed, reports)
     return retry_rounds(settled, retries)

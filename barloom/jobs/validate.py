@@ -16,11 +16,11 @@ from barloom.operators.overlay import changed_bars, incoming_bars
 from barloom.operators.reconcile import reconcile_universe
 from barloom.operators.sessions import session_completeness
 from barloom.operators.validation import MANIFEST, file_scans, validate_lines, validation_summaries
-from barloom.schemas import INSTRUMENT
+from barloom.schemas import INSTRUMENT, SCHEMA_VERSION
 from barloom.session import materialize, run_concurrently
 from barloom.sinks.files import ROW_GROUP_ROWS
 from barloom.sinks.reports import write_csv_report, write_json_report, write_parquet_report
-from barloom.sinks.snapshot import FILE_SCHEMA, FOOTER, Snapshot
+from barloom.sinks.snapshot import FILE_SCHEMA, Snapshot
 from barloom.sources.folders import describe_folder
 from barloom.sources.raw_store import RawStore, StoreContents
 
@@ -71,9 +71,10 @@ def run_checklist(
 ) -> JobResult:
     """Run every check that comes before publishing. Writes the ``checklist`` and the ``findings`` behind it."""
     last_lines = latest(manifest.dropna(subset="ts_code"), ["ts_code"], LINE_ORDER)
+    universe = reconcile_universe(instruments, manifest, published, asset)
     checks = {
         "validation": validate_lines(last_lines, store.files, store.bars).dropna(subset="error"),
-        "universe": reconcile_universe(instruments, manifest, published, asset).where("in_universe AND verdict != 'ok'"),
+        "universe": universe.where("in_universe AND verdict != 'ok'"),
         "source_match": changed_bars(published, incoming_bars(store.bars)),
         "partial_last_day": session_completeness(published).where("partial_last_day"),
         "markers": marker_hits(public_files, markers),
@@ -106,15 +107,15 @@ def audit_snapshot(snapshot: Snapshot) -> JobResult:
     conforms = (
         (F.col("column_names") == F.lit(FILE_SCHEMA.names))
         & (F.col("column_types") == F.lit([str(kind) for kind in FILE_SCHEMA.types]))
-        & F.col("footer_meta").rlike(" ".join(rf"\b{key} {value}\b" for key, value in FOOTER.items()))
+        & F.col("footer_meta").rlike(rf"\bdataset_schema_version {SCHEMA_VERSION}\b")
         & (F.col("largest_row_group") <= ROW_GROUP_ROWS)
     )
     footers = materialize(
         describe_folder(snapshot.spark, snapshot.folder)
         .where("endswith(path, '.parquet') AND NOT startswith(path, '_')")
-        .select(F.col("path").alias("file_path"), "size_bytes", "file_rows", conforms.eqNullSafe(True).alias("conforms"))
+        .select(F.col("path").alias("file_path"), "size_bytes", "file_rows", conforms.alias("conforms"))
     )
-    departing = footers.where("NOT conforms")
+    departing = footers.where("conforms IS NOT TRUE")
     if count := departing.count():
         return JobResult(departing, {"departing_files": count}, f"{count} files depart from the public schema")
     instruments = (

@@ -61,7 +61,8 @@ def fit_norms(bars: DataFrame) -> DataFrame:
     for name, trait in TRAITS.items():
         lower, median, upper = (F.col(name)[index] * STEP for index in range(3))
         norms[f"{name}_centre"] = median
-        norms[f"{name}_spread"] = F.least(F.greatest(upper - lower, F.lit(trait.least_spread)), F.lit(trait.greatest_spread))
+        spread = F.greatest(upper - lower, F.lit(trait.least_spread))
+        norms[f"{name}_spread"] = F.least(spread, F.lit(trait.greatest_spread))
     return quartiles.withColumns(norms).drop(*TRAITS)
 
 

@@ -57,7 +57,8 @@ def fit(history: DataFrame) -> LinearRegressionModel:
     examples = _forecastable(history).selectExpr(*_FEATURES, "actual - month_mean AS label")
     # The line goes through the origin anyway. Stating so lets a history too short to learn from yield the plain mean.
     origin = history.sparkSession.range(1, numPartitions=1).selectExpr(*(f"0D AS {name}" for name in examples.columns))
-    return LinearRegression(fitIntercept=False, regParam=1e-3, solver="normal").fit(_with_features(examples.union(origin)))
+    regression = LinearRegression(fitIntercept=False, regParam=1e-3, solver="normal")
+    return regression.fit(_with_features(examples.union(origin)))
 
 
 def predict(model: LinearRegressionModel, history: DataFrame) -> DataFrame:

@@ -86,12 +86,13 @@ def classify_gaps(gaps: DataFrame) -> JobResult:
     training = examples.where(~is_held_out).dropna(subset="label")
     if training.select(F.count_distinct("label")).first()[0] == 2:
         model = LogisticRegression(family="binomial", regParam=0.01, maxIter=20, tol=1e-4).fit(training)
-        judged = model.transform(examples).withColumn("failure_probability", F.round(vector_to_array("probability")[1], 6))
+        probability = F.round(vector_to_array(F.col("probability"))[1], 6)
+        judged = model.transform(examples).withColumn("failure_probability", probability)
     else:
         judged = examples.withColumn("failure_probability", F.lit(0.5))
     guess = F.when(F.col("failure_probability") >= 0.5, FAILURE).otherwise(SUSPENSION)
     is_right = F.when(is_held_out, guess == F.col("known_cause")).cast("double")
-    summary = only_row(judged.select(F.count(is_right).alias("held_out_gaps"), F.avg(is_right).alias("held_out_accuracy")))
+    accuracy = judged.select(F.count(is_right).alias("held_out_gaps"), F.avg(is_right).alias("held_out_accuracy"))
     causes = judged.select(
         *INSTRUMENT,
         "start_date",
@@ -102,4 +103,4 @@ def classify_gaps(gaps: DataFrame) -> JobResult:
         F.coalesce("known_cause", guess).alias("cause"),
         F.expr("if(known_cause IS NULL, 'model', 'store') AS decided_by"),
     )
-    return JobResult(causes.withColumn("refetch", F.col("cause") == FAILURE), summary)
+    return JobResult(causes.withColumn("refetch", F.col("cause") == FAILURE), only_row(accuracy))

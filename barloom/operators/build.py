@@ -31,13 +31,15 @@ def _named_instrument(directory: Column) -> dict[str, Column]:
     """The symbol and exchange of a folder that is known to be called ``SYMBOL_EXCHANGE``."""
     folder = base_name(directory)
     suffix = F.substring_index(folder, "_", -1)
-    return {"symbol": F.left(folder, F.length(folder) - F.length(suffix) - 1), "exchange": resolve_alias(F.upper(suffix))}
+    symbol = F.left(folder, F.length(folder) - F.length(suffix) - 1)
+    return {"symbol": symbol, "exchange": resolve_alias(F.upper(suffix))}
 
 
 def _folder_entries(files: DataFrame) -> DataFrame:
     path = F.col("path")
     in_a_folder = path.startswith(f"{RAW_ROOT}/") & matches(path, f"{RAW_ROOT}/[^/]+/[^/]+/.+")
-    return files.where(in_a_folder).withColumns({"directory": _directory("path"), "is_parquet": path.endswith(".parquet")})
+    facts = {"directory": _directory("path"), "is_parquet": path.endswith(".parquet")}
+    return files.where(in_a_folder).withColumns(facts)
 
 
 def instrument_directories(files: DataFrame) -> DataFrame:
@@ -48,11 +50,11 @@ def instrument_directories(files: DataFrame) -> DataFrame:
     """
     directory = F.col("directory")
     is_named = matches(base_name(directory), ".+_[A-Za-z]+")
-    is_direct = F.substring_index("path", "/", 5) == F.col("path")
+    is_direct = F.expr("is_parquet AND substring_index(path, '/', 5) = path")
     return (
         _folder_entries(files)
         .groupBy(directory)
-        .agg(F.count_if("is_parquet").alias("parquet_files"), F.bool_or(F.col("is_parquet") & is_direct).alias("filled"))
+        .agg(F.count_if("is_parquet").alias("parquet_files"), F.bool_or(is_direct).alias("filled"))
         .select(
             directory,
             *(F.when(is_named, part).alias(name) for name, part in _named_instrument(directory).items()),

@@ -28,6 +28,11 @@ def _nodes(root: Any) -> Iterator[Any]:
             pending.extend(reversed(node))
 
 
+def _text(element: Any) -> str:
+    """The ASCII characters of an element's keys, strings and numbers."""
+    return " ".join(node for node in _nodes(element) if isinstance(node, str)).encode("ascii", "ignore").decode()
+
+
 def _array_texts(body: str | None) -> list[list[str]] | None:
     """The text of each element of each array in a JSON document; None if it is not JSON.
 
@@ -39,12 +44,7 @@ def _array_texts(body: str | None) -> list[list[str]] | None:
         )
     except (TypeError, ValueError, RecursionError):
         return None
-    return [
-        [" ".join(leaf for leaf in _nodes(element) if isinstance(leaf, str)).encode("ascii", "ignore").decode()
-         for element in array]
-        for array in _nodes(root)
-        if isinstance(array, list)
-    ]
+    return [[_text(element) for element in node] for node in _nodes(root) if isinstance(node, list)]
 
 
 def search_documents(documents: DataFrame) -> DataFrame:
@@ -117,10 +117,12 @@ class TradingCalendar:
     def days_before(self, day: Column) -> Column:
         """The number of trading days before ``day``, by binary search. For a trading day that is its index."""
         days, target = self._array(), F.unix_date(day)
-        steps = F.array(*(F.lit(1 << power) for power in range(len(self).bit_length(), -1, -1)))
-        return F.aggregate(
-            steps, F.lit(0), lambda count, step: count + F.when(F.get(days, count + step - 1) < target, step).otherwise(0)
-        ).cast("bigint")
+        steps = F.expr(f"array({', '.join(str(1 << power) for power in range(len(self).bit_length(), -1, -1))})")
+
+        def advance(count: Column, step: Column) -> Column:
+            return F.when(F.try_element_at(days, count + step) < target, count + step).otherwise(count)
+
+        return F.aggregate(steps, F.lit(0), advance).cast("bigint")
 
     def days_through(self, day: Column) -> Column:
         """The number of trading days up to and including ``day``."""

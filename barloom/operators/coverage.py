@@ -140,6 +140,7 @@ class Coverage:
             .when(F.upper("universe_status") == "D", F.to_date("last_timestamp"))
             .otherwise(self.snapshot_end)
         )
+        indexes = {"first_index": self.calendar.days_before(start), "stop_index": self.calendar.days_through(end)}
         is_measured = (start <= end) & F.lit(bool(self.calendar))
         expected = F.col("stop_index") - F.col("first_index")
         return (
@@ -152,7 +153,7 @@ class Coverage:
                     "expected_end_date": expected_end,
                 }
             )
-            .withColumns({"first_index": self.calendar.days_before(start), "stop_index": self.calendar.days_through(end)})
+            .withColumns(indexes)
             .withColumns(
                 {
                     "expected_trading_days": F.when(is_measured, expected).otherwise(0),
@@ -170,13 +171,11 @@ class Coverage:
         The indexes just outside the expected range stand in as observed days, so gaps at either end need no rule
         of their own. An instrument has at most one row per calendar day in the window.
         """
-        fences = (
-            self.by_instrument()
-            .selectExpr(*INSTRUMENT, "explode(array(first_index - 1, first_index + expected_trading_days)) AS index")
-        )
-        seen = self._listed_days().where("in_range").select(
-            *INSTRUMENT, self.calendar.days_before(F.col("trade_date")).alias("index")
+        fences = self.by_instrument().selectExpr(
+            *INSTRUMENT, "explode(array(first_index - 1, first_index + expected_trading_days)) AS index"
         )
+        index = self.calendar.days_before(F.col("trade_date"))
+        seen = self._listed_days().where("in_range").select(*INSTRUMENT, index.alias("index"))
         before = F.lag("index").over(Window.partitionBy(*INSTRUMENT).orderBy("index"))
         return (
             seen.unionByName(fences)
@@ -306,7 +305,7 @@ def raw_days(raw_bars: DataFrame) -> DataFrame:
 def etf_coverage(
     etfs: DataFrame, bars: DataFrame, calendar_days: DataFrame | None, history_floor: dt.date = HISTORY_FLOOR
 ) -> DataFrame:
-    """Coverage of every ETF on an ETF list. One without bars is 'absent' if it should have some, else 'not_expected'."""
+    """Coverage of each of ``etfs``. One without bars is 'absent' if it should have some, else 'not_expected'."""
     listings = etfs.select(
         *INSTRUMENT,
         "ts_code",

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barloom.functions.numbers import zero_if_null
 from barloom.functions.text import any_holds, first_label
 
 # Brand names of data sources, which a release must not give away.
@@ -45,12 +46,10 @@ def marker_hits(files: DataFrame, markers: Sequence[str] = FORBIDDEN_MARKERS) ->
 def private_details(files: DataFrame) -> DataFrame:
     """How many ``hits`` of each ``kind`` of private detail each file has. The matched text is never returned."""
 
-    def occurrences(name: str, pattern: str) -> Column:
-        return F.coalesce(F.regexp_count(name, F.lit(f"(?i){pattern}")), F.lit(0))
+    def occurrences(pattern: str) -> Column:
+        return sum(zero_if_null(F.regexp_count(text, F.lit(f"(?i){pattern}"))) for text in ("content", "footer_meta"))
 
-    hits = {
-        **{kind: occurrences("content", form) + occurrences("footer_meta", form) for kind, form in PRIVATE_PATTERNS.items()},
-        **{kind: F.lower("path").endswith(ending) for kind, ending in PRIVATE_ENDINGS.items()},
-    }
+    hits = {kind: occurrences(pattern) for kind, pattern in PRIVATE_PATTERNS.items()}
+    hits |= {kind: F.lower("path").endswith(ending) for kind, ending in PRIVATE_ENDINGS.items()}
     counts = F.array(*(F.struct(F.lit(kind).alias("kind"), n.cast("bigint").alias("hits")) for kind, n in hits.items()))
     return files.select("path", F.inline(counts)).where("hits > 0")

@@ -64,7 +64,11 @@ def _join_spans(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
         spans.withColumn("is_apart", F.col("span_start") > reach + F.expr("INTERVAL 1 SECOND"))
         .withColumn("span", F.count_if("is_apart").over(in_order))
         .groupBy(*keys, "span")
-        .agg(F.min("span_start").alias("span_start"), F.max("span_end").alias("span_end"), F.sum("ranges").alias("ranges"))
+        .agg(
+            F.min("span_start").alias("span_start"),
+            F.max("span_end").alias("span_end"),
+            F.sum("ranges").alias("ranges"),
+        )
         .drop("span")
     )
 

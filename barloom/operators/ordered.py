@@ -22,7 +22,9 @@ def id_block(name: str) -> Column:
     return F.shiftright(name, 16)
 
 
-def first_rows(frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, name: str) -> DataFrame:
+def first_rows(
+    frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, name: str
+) -> DataFrame:
     """The first ``count`` rows of each key, numbered from 1 in ``name``.
 
     Spark applies the limit before the shuffle too, so a hot key sends at most ``count`` rows from each task.

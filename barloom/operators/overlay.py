@@ -125,9 +125,9 @@ def reconcile_days(published: DataFrame, incoming: DataFrame) -> DataFrame:
     """Per instrument and day, whether source and snapshot have the same times and the same total volume."""
     verdict = first_label(
         {
-            "source_only": F.expr("published_rows = 0"),
-            "published_only": F.expr("source_rows = 0"),
-            "match": F.expr("shared_rows = greatest(source_rows, published_rows) AND source_volume = published_volume"),
+            "source_only": "published_rows = 0",
+            "published_only": "source_rows = 0",
+            "match": "shared_rows = greatest(source_rows, published_rows) AND source_volume = published_volume",
         },
         "differs",
     )
@@ -173,13 +173,13 @@ def volume_units(published: DataFrame, incoming: DataFrame) -> DataFrame:
         .groupBy(*INSTRUMENT, F.expr("new_volume / old_volume AS ratio"))
         .count()
     )
-    verdict = first_label({name: F.col("median_ratio").between(*band) for name, band in UNIT_VERDICTS.items()}, "unclear")
+    bands = {verdict: F.col("median_ratio").between(*band) for verdict, band in UNIT_VERDICTS.items()}
     return (
         running_total(ratios, INSTRUMENT, ["ratio"], F.floor(F.log2("ratio") * 256), F.col("count"))
         .where("before <= total div 2 AND before + count > (total - 1) div 2")
         .groupBy(*INSTRUMENT)
         .agg(F.max("total").alias("pairs"), F.avg("ratio").alias("median_ratio"))
-        .withColumn("verdict", verdict)
+        .withColumn("verdict", first_label(bands, "unclear"))
     )
 
 

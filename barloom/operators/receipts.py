@@ -41,7 +41,7 @@ def check_receipts(receipts: DataFrame, row_counts: DataFrame) -> DataFrame:
             "unreadable": ~F.col("is_readable"),
             "no_file": F.isnull("file_rows"),
             "not_complete": ~F.col("is_complete"),
-            "row_mismatch": F.expr("claimed_rows IS DISTINCT FROM file_rows"),
+            "row_mismatch": "claimed_rows IS DISTINCT FROM file_rows",
         },
         "valid",
     )

@@ -52,7 +52,7 @@ def validate_requests(request_files: DataFrame) -> DataFrame:
             "skipped": ~F.col("is_request"),
             "bad_id": ~matches("request_id", ID_PATTERN),
             "ok": F.col("action").isin(*PLAIN_ACTIONS),
-            "unknown_action": F.expr("action IS DISTINCT FROM 'history'"),
+            "unknown_action": "action IS DISTINCT FROM 'history'",
             "bad_time": span_days.isNull(),
             "bad_code": ~matches("code", CODE_PATTERN).eqNullSafe(True),
             "bad_period": ~F.col("period").isin(*PERIODS),
@@ -61,7 +61,8 @@ def validate_requests(request_files: DataFrame) -> DataFrame:
         },
         "ok",
     )
-    is_identified, is_ranged = "verdict NOT IN ('skipped', 'bad_id')", "verdict IN ('ok', 'too_long') AND action = 'history'"
+    is_identified = "verdict NOT IN ('skipped', 'bad_id')"
+    is_ranged = "verdict IN ('ok', 'too_long') AND action = 'history'"
     return requests.withColumn("verdict", verdict).selectExpr(
         "file_name",
         "verdict",

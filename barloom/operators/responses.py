@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barloom.functions.documents import json_items, json_string
+from barloom.functions.documents import json_item_lengths, json_item_strings, json_length, json_string, json_value
 from barloom.functions.numbers import decimal_number, lots_to_shares, whole_amount
 from barloom.functions.text import first_label
 from barloom.functions.times import MORNING_OPEN, at_minute, compact_date, strict_time
@@ -26,130 +26,125 @@ FIELDS = [*PRICES, "volume", "amount"]
 _IS_READABLE = "verdict IN ('ok', 'no_bars')"
 
 
-def _is_even_array(items: Column) -> Column:
-    return (F.array_size(items) % 2).eqNullSafe(0)
-
-
 def _is_requested(time: Column) -> Column:
     return time.between(F.col("requested_start"), F.col("requested_end"))
 
 
+def _every_other(items: Column | str, start: int) -> Column:
+    return F.filter(items, lambda _, index: index % 2 == start)
+
+
 def check_responses(responses: DataFrame) -> DataFrame:
-    """Replace ``result`` by a ``verdict`` and the parsed ``entries``, with no shuffle.
+    """Add a ``verdict`` to each response, row by row. Only the payload's structure and times are read, not its numbers.
 
     Also adds ``entry_count`` and, for the entries within the requested range, ``inside_rows``, the ``bar_count`` of
     distinct times, ``first_bar`` and ``last_bar``. These mean something only for the verdicts 'ok' and 'no_bars'.
     """
-    series, flat = F.get("pair", 1), F.col("flat")
-    entries = F.transform(
-        F.filter(flat, lambda _, index: index % 2 == 0),
-        lambda time, index: F.struct(
-            strict_time(time.try_cast("string")).alias("trade_time"), F.get(flat, index * 2 + 1).alias("vector")
-        ),
-    )
+    document, series = F.col("document"), F.col("series")
     parsed = (
-        responses.withColumn("pair", json_items("result"))
-        .withColumn("flat", F.when(F.is_variant_null(series), F.array()).otherwise(series.try_cast("array<variant>")))
-        .withColumn("parsed", entries)
-        .withColumn("inside", F.filter("parsed.trade_time", _is_requested))
+        responses.withColumn("document", json_value("result"))
+        .withColumn("series", F.try_variant_get(document, "$[1]", "variant"))
+        .withColumn("series", F.expr("if(is_variant_null(series), parse_json('[]'), series)"))
+        .withColumns(
+            {
+                "lengths": json_item_lengths(series),
+                "times": F.transform(_every_other(json_item_strings(series), 0), strict_time),
+            }
+        )
+        .withColumn("inside", F.filter("times", _is_requested))
     )
-    has_even_vectors = F.forall("parsed", lambda entry: _is_even_array(entry["vector"].try_cast("array<variant>")))
+    code = json_string(F.try_variant_get(document, "$[0]", "variant"))
+    has_odd_vector = F.exists(_every_other("lengths", 1), lambda length: ~(length % 2).eqNullSafe(0))
     verdict = first_label(
         {
-            "rejected": ~F.col("accepted").eqNullSafe(1),
-            "bad_status": ~F.col("status").eqNullSafe(0),
-            "bad_result": ~F.array_size("pair").eqNullSafe(2),
-            "wrong_code": ~F.upper(json_string(F.get("pair", 0))).eqNullSafe(F.upper("ts_code")),
-            "bad_vector": ~(_is_even_array(flat) & has_even_vectors),
-            "bad_time": F.exists("parsed", lambda entry: entry["trade_time"].isNull()),
-            "no_bars": F.array_size("inside") == 0,
+            "rejected": "accepted IS DISTINCT FROM 1",
+            "bad_status": "status IS DISTINCT FROM 0",
+            "bad_result": ~json_length(document).eqNullSafe(2),
+            "wrong_code": ~F.upper(code).eqNullSafe(F.upper("ts_code")),
+            "bad_vector": F.expr("array_size(lengths) % 2 IS DISTINCT FROM 0") | has_odd_vector,
+            "bad_time": "exists(times, time -> time IS NULL)",
+            "no_bars": "array_size(inside) = 0",
         },
         "ok",
     )
     return computed_once(
         parsed,
         verdict=verdict,
-        entries=F.col("parsed"),
-        entry_count=F.array_size("parsed").cast("bigint"),
-        inside_rows=F.array_size("inside").cast("bigint"),
-        bar_count=F.array_size(F.array_distinct("inside")).cast("bigint"),
+        entry_count=F.expr("bigint(array_size(times))"),
+        inside_rows=F.expr("bigint(array_size(inside))"),
+        bar_count=F.expr("bigint(array_size(array_distinct(inside)))"),
         first_bar=F.array_min("inside"),
         last_bar=F.array_max("inside"),
-    ).drop("result", "pair", "flat", "parsed", "inside")
+    ).drop("document", "series", "lengths", "times", "inside")
 
 
 def response_verdicts(responses: DataFrame) -> DataFrame:
     """The ``attempt`` number, ``verdict`` and number of ``entries`` of every response. No payload is shuffled."""
     attempts = numbered(responses.select(*TASK, "response_id"), TASK, ["response_id"], id_block("response_id"))
     verdicts = check_responses(responses).select("response_id", "verdict", "entry_count")
+    entries = f"if({_IS_READABLE}, entry_count, NULL) AS entries"
     return attempts.join(verdicts, "response_id").selectExpr(
-        "response_id", "ts_code", "position + 1 AS attempt", "verdict", f"if({_IS_READABLE}, entry_count, NULL) AS entries"
+        "response_id", "ts_code", "position + 1 AS attempt", "verdict", entries
     )
 
 
-def used_attempts(responses: DataFrame, retries: int = RETRIES, earlier_attempts: Column | int = 0) -> DataFrame:
+def used_attempts(checked: DataFrame, retries: int = RETRIES, earlier_attempts: Column | int = 0) -> DataFrame:
     """The checked responses that count for each task: up to its first 'ok', and at most ``retries`` + 1.
 
-    Adds ``attempt``, counted on from ``earlier_attempts``, and ``is_last``. Responses beyond the limit are dropped
-    before the shuffle and never parsed.
+    Adds ``attempt``, counted on from ``earlier_attempts``, and ``is_last``. Payloads are left behind.
     """
     if retries < 0:
         raise ValueError("retries must not be negative")
-    allowed = (
-        first_rows(responses, TASK, ["response_id"], retries + 1, "attempt")
-        .withColumn("attempt", F.col("attempt").cast("bigint") + earlier_attempts)
-        .where(F.col("attempt") <= retries + 1)
-    )
     task = Window.partitionBy(*TASK)
-    first_success = F.min(F.when(F.col("verdict") == "ok", F.col("attempt"))).over(task)
+    first_success = F.expr("min(if(verdict = 'ok', attempt, NULL))").over(task)
     return (
-        check_responses(allowed)
+        first_rows(checked.drop("result"), TASK, ["response_id"], retries + 1, "attempt")
+        .withColumn("attempt", F.col("attempt").cast("bigint") + earlier_attempts)
+        .where(f"attempt <= {retries + 1}")
         .withColumn("last_attempt", F.coalesce(first_success, F.max("attempt").over(task)))
         .where("attempt <= last_attempt")
-        .withColumn("is_last", F.col("attempt") == F.col("last_attempt"))
-        .drop("last_attempt")
+        .selectExpr("* EXCEPT (last_attempt)", "attempt = last_attempt AS is_last")
     )
 
 
 def settle_tasks(responses: DataFrame, retries: int = RETRIES) -> DataFrame:
     """One checked response per task: its answer if the verdict is 'ok', else its last failed attempt."""
-    return used_attempts(responses, retries).where("is_last").drop("is_last")
+    return used_attempts(check_responses(responses), retries).where("is_last").drop("is_last")
 
 
-def _exploded(checked: DataFrame, keep: list[str]) -> DataFrame:
-    entries = checked.select(*keep, F.posexplode("entries").alias("entry_no", "entry"))
-    return entries.select(*keep, F.col("entry_no").cast("bigint"), "entry.trade_time", "entry.vector")
+def _entries(readable: DataFrame, keep: list[str]) -> DataFrame:
+    """One row per entry of well-formed responses: its ``entry_no``, ``trade_time`` and one number per field.
 
-
-def _with_fields(entries: DataFrame) -> DataFrame:
-    """Replace ``vector`` by one number per field. Names stand at even places, and the last of a name counts."""
-    names = F.reverse(F.filter("items", lambda _, index: index % 2 == 0))
-    value_texts = {
-        field: F.expr(f"get(items, int(size(items) + 1 - 2 * array_position(names_from_end, '{field}')))")
-        for field in FIELDS
-    }
+    Names stand at the even places of an entry's vector, and the last of a name counts.
+    """
+    vectors = F.concat(F.lit("["), F.array_join(_every_other("items", 1), ","), F.lit("]"))
+    entries = F.arrays_zip(
+        _every_other("items", 0).alias("time"), F.from_json(vectors, "array<array<string>>").alias("vector")
+    )
+    texts = (f"get(vector, int(size(vector) + 1 - 2 * array_position(names, '{name}'))) AS {name}" for name in FIELDS)
     return (
-        entries.withColumn("items", F.col("vector").try_cast("array<string>"))
-        .withColumn("names_from_end", names)
-        .withColumns(value_texts)
-        .withColumns({field: decimal_number(F.col(field)) for field in FIELDS})
-        .drop("vector", "items", "names_from_end")
+        readable.selectExpr(*keep, "from_json(get_json_object(result, '$[1]'), 'array<string>') AS items")
+        .select(*keep, F.posexplode(entries).alias("entry_no", "entry"))
+        .select(*keep, "entry_no", "entry.*", F.reverse(_every_other("entry.vector", 0)).alias("names"))
+        .selectExpr(*keep, "bigint(entry_no)", "try_cast(time AS timestamp_ntz) AS trade_time", *texts)
+        .withColumns({name: decimal_number(F.col(name)) for name in FIELDS})
     )
 
 
 def payload_entries(responses: DataFrame) -> DataFrame:
     """One typed row per entry of every readable response, in the provider's units and with nothing left out."""
-    entries = _with_fields(_exploded(check_responses(responses).where(_IS_READABLE), ["response_id", "ts_code"]))
+    entries = _entries(check_responses(responses).where(_IS_READABLE), ["response_id", "ts_code"])
     return entries.select("response_id", "entry_no", "ts_code", "trade_time", *FIELDS)
 
 
-def answer_bars(settled: DataFrame, *keep: str) -> DataFrame:
+def answer_bars(settled: DataFrame, responses: DataFrame, *keep: str) -> DataFrame:
     """The raw bars of answered tasks: requested times only, the last entry of a time, and volume in shares.
 
-    ``keep`` names further columns of ``settled`` to carry along.
+    ``keep`` names further columns of ``settled`` to carry along. Only the answers' payloads are decoded.
     """
-    entries = _exploded(settled.where("verdict = 'ok'"), [*TASK, *keep]).where(_is_requested(F.col("trade_time")))
-    return _with_fields(latest(entries, [*TASK, "trade_time"], ["entry_no"])).select(
+    answers = responses.select("response_id", "result").join(settled.where("verdict = 'ok'"), "response_id")
+    entries = _entries(answers, ["response_id", *TASK, *keep]).where(_is_requested(F.col("trade_time")))
+    return latest(entries, ["response_id", "trade_time"], ["entry_no"]).select(
         *TASK,
         "trade_time",
         "open",
@@ -200,7 +195,8 @@ def classify_responses(responses: DataFrame, calendar: TradingCalendar) -> DataF
         check_responses(responses)
         .where(_IS_READABLE)
         .selectExpr("*", "entry_count - inside_rows AS outside_rows", "inside_rows - bar_count AS duplicate_rows")
-        .select("response_id", "ts_code", label.alias("label"), "outside_rows", "duplicate_rows", "first_bar", "last_bar")
+        .withColumn("label", label)
+        .select("response_id", "ts_code", "label", "outside_rows", "duplicate_rows", "first_bar", "last_bar")
     )
 
 
@@ -213,12 +209,13 @@ def history_floors(responses: DataFrame) -> DataFrame:
         check_responses(responses).where(_IS_READABLE).select("ts_code", "verdict", "requested_end", "first_bar")
     )
     oldest = evidence.groupBy("ts_code").agg(F.count("*").alias("answers"), F.min("first_bar").alias("first_bar"))
+    empty_ends = evidence.where("verdict = 'no_bars'").select("ts_code", "requested_end").distinct()
     finding = first_label(
         {"always_empty": F.isnull("first_bar"), "floor_bracketed": F.isnotnull("last_empty_end")}, "floor_not_reached"
     )
     first_bar = F.col("first_bar")
     return (
-        oldest.join(evidence.where("verdict = 'no_bars'").select("ts_code", "requested_end").distinct(), "ts_code", "left")
+        oldest.join(empty_ends, "ts_code", "left")
         .groupBy("ts_code", "answers", "first_bar")
         .agg(F.expr("max(requested_end) FILTER (WHERE requested_end < first_bar) AS last_empty_end"))
         .withColumns({"finding": finding, "starts_intraday": first_bar > at_minute(first_bar, MORNING_OPEN)})

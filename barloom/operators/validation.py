@@ -117,13 +117,13 @@ def validate_lines(
     ).join(scans, "file_path", "left")
     error = first_label(
         {
-            "manifest_status": F.expr("status IS DISTINCT FROM 'complete'"),
+            "manifest_status": "status IS DISTINCT FROM 'complete'",
             "missing_file": F.isnull("lacking"),
-            "missing_columns": F.expr("lacking > 0"),
+            "missing_columns": "lacking > 0",
             "empty": F.isnull("records"),
-            "not_sorted": F.expr("null_times + backward_steps > 0"),
-            "duplicate_time": F.expr("standing_steps > 0"),
-            "invalid_volume": F.expr("bad_volumes > 0"),
+            "not_sorted": "null_times + backward_steps > 0",
+            "duplicate_time": "standing_steps > 0",
+            "invalid_volume": "bad_volumes > 0",
         }
     )
     line = ["line_no", *MANIFEST, "ts_code"]
@@ -173,9 +173,9 @@ def manifest_consistency(manifest: DataFrame, store_files: DataFrame, raw_bars:
     verdict = first_label(
         {
             "missing_file": F.isnull("file_rows"),
-            "row_mismatch": F.expr("claimed_rows IS DISTINCT FROM file_rows"),
-            "time_mismatch": F.expr("NOT (first_trade_time <=> earliest AND last_trade_time <=> latest)"),
-            "outside_range": F.expr("outside_rows > 0"),
+            "row_mismatch": "claimed_rows IS DISTINCT FROM file_rows",
+            "time_mismatch": "NOT (first_trade_time <=> earliest AND last_trade_time <=> latest)",
+            "outside_range": "outside_rows > 0",
         },
         "ok",
     )

@@ -78,7 +78,7 @@ def export_and_release(spark: SparkSession, data_dir: str) -> DataFrame:
         tables.writable_store(),
         work_folder(spark, "dataset"),
         tables["universe_rows"],
-        tables["bar_responses"],
+        tables.responses(),
         tables.calendar_days(),
         STOCK_EXPORT,
         _RELEASE,

@@ -47,15 +47,15 @@ def store_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where raw files, receipts and manifests disagree."""
     tables = Tables(spark, data_dir)
     store = tables.store()
-    return reconcile.reconcile_store(store.files, check_receipts(store.receipts, store.row_counts), tables["manifest_rows"])
+    receipts = check_receipts(store.receipts, store.row_counts)
+    return reconcile.reconcile_store(store.files, receipts, tables["manifest_rows"])
 
 
 def universe_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether every listed stock was exported and published, and which exports nobody asked for."""
     tables = Tables(spark, data_dir)
-    return reconcile.reconcile_universe(
-        select_instruments(tables["universe_rows"]), tables["manifest_rows"], tables["published_bars"], STOCK_EXPORT.asset
-    )
+    stocks = select_instruments(tables["universe_rows"])
+    return reconcile.reconcile_universe(stocks, tables["manifest_rows"], tables["published_bars"], STOCK_EXPORT.asset)
 
 
 def stale_public_files(spark: SparkSession, data_dir: str) -> DataFrame:

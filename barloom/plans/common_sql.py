@@ -1,7 +1,7 @@
 """Pieces of DuckDB SQL that several statements share."""
 
 PUBLISHED = "(SELECT DISTINCT * FROM published_bars)"
-IN_EXPORT_RANGE = "requested_start = TIMESTAMP '2025-08-28 00:00:00' AND requested_end = TIMESTAMP '2025-09-05 23:59:59'"
+IN_EXPORT_RANGE = "requested_start = '2025-08-28 00:00:00' AND requested_end = '2025-09-05 23:59:59'"
 EXPORT_LABEL = "20250828000000_20250905235959"
 
 
@@ -16,7 +16,8 @@ def cell(*columns: str) -> str:
 
 
 def unalias(exchange: str) -> str:
-    return f"CASE {exchange} WHEN 'SSE' THEN 'SH' WHEN 'SHSE' THEN 'SH' WHEN 'SZSE' THEN 'SZ' WHEN 'BSE' THEN 'BJ' ELSE {exchange} END"
+    return f"""CASE {exchange} WHEN 'SSE' THEN 'SH' WHEN 'SHSE' THEN 'SH' WHEN 'SZSE' THEN 'SZ' WHEN 'BSE' THEN 'BJ'
+               ELSE {exchange} END"""
 
 
 def front(code: str) -> str:

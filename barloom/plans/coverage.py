@@ -16,7 +16,8 @@ from barloom.sources.tables import Tables
 
 
 def _measured(tables: Tables) -> coverage.Coverage:
-    return coverage.Coverage.measure(tables["published_bars"], listings(tables["universe_rows"]), tables.calendar_days())
+    stocks = listings(tables["universe_rows"])
+    return coverage.Coverage.measure(tables["published_bars"], stocks, tables.calendar_days())
 
 
 def observed_days(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -70,11 +70,19 @@ SELECT ts_code, symbol, exchange, {loose_date("list_date")} AS listing_date,
        {loose_date("delist_date")} AS delisting_date, list_status AS universe_status
 FROM ({ETF_UNIVERSE_BUILD_SQL})"""
 
-ETF_COVERAGE_SQL = f"""{with_coverage(listings=_ETF_LISTINGS)}
-SELECT ts_code, listings.universe_status AS list_status, expected_trading_days, observed_trading_days,
-       missing_trading_days,
-       coalesce(coverage_status, if(absent.symbol IS NULL, 'not_expected', 'absent')) AS coverage_status
-FROM listings LEFT JOIN covered USING (symbol, exchange) LEFT JOIN absent USING (symbol, exchange)"""
+ETF_COVERAGE_SQL = f"""{with_coverage(listings=_ETF_LISTINGS)}, counted AS (
+    SELECT ts_code, bar_days, count(cal_date) AS due_days, count(has_bar) AS met_days,
+           any_value(expected_start_date <= expected_end_date) AND EXISTS (FROM calendar) AS is_measured
+    FROM ranges LEFT JOIN calendar ON cal_date BETWEEN expected_start_date AND expected_end_date
+    LEFT JOIN seen USING (symbol, exchange, cal_date) GROUP BY ts_code, bar_days
+)
+SELECT ts_code, universe_status AS list_status, due_days AS expected_trading_days,
+       if(is_measured, met_days, bar_days) AS observed_trading_days, due_days - met_days AS missing_trading_days,
+       CASE WHEN due_days = met_days THEN 'complete' WHEN due_days > met_days THEN 'partial'
+            WHEN listing_date <= (FROM ending) AND (delisting_date IS NULL OR delisting_date >= DATE '2005-01-01')
+                THEN 'absent'
+            ELSE 'not_expected' END AS coverage_status
+FROM listings LEFT JOIN counted USING (ts_code)"""
 
 DAILY_MARKET_COVERAGE_SQL = f"""{with_coverage()}
 SELECT exchange, cal_date, count(symbol) AS expected_instruments, count(has_bar) AS observed_instruments,

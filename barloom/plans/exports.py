@@ -40,7 +40,7 @@ def export_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export all listed stocks, resuming earlier work and updating the snapshot. Returns the manifest."""
     tables = Tables(spark, data_dir)
     export, stock_list = _stock_export(tables)
-    manifest = export.run(stock_list, tables["bar_responses"]).or_warn()
+    manifest = export.run(stock_list, tables.responses()).or_warn()
     return manifest.select("ts_code", "status", "resume_action", "row_count", "overlap_rows", "error")
 
 
@@ -51,12 +51,13 @@ def export_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = Tables(spark, data_dir)
     export, stock_list = _stock_export(tables)
-    answered = in_code_order(export.fetch(export.plan(stock_list), tables["bar_responses"]).where("verdict = 'ok'"))
-    written = export.write_data(materialize(answered.where("position < total / 2")))
+    responses = tables.responses()
+    answered = in_code_order(export.fetch(export.plan(stock_list), responses).where("verdict = 'ok'"))
+    written = export.write_data(materialize(answered.where("position < total / 2")), responses)
     write_receipts(written.where("position < total div 4"), export.store.root)
 
     reopened = Snapshot.open(spark, export.snapshot.folder)
-    Export(export.store, export.spec, reopened).run(stock_list, tables["bar_responses"]).or_warn()
+    Export(export.store, export.spec, reopened).run(stock_list, responses).or_warn()
     return reopened.read()
 
 
@@ -66,7 +67,7 @@ def export_etf_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     write_etf_list(tables, etf_list)
     store = RawStore(spark, work_folder(spark, "store"))
     export = Export(store, ExportSpec("etf", EXPORT_RANGE, resume=False))
-    export.run(read_lines(spark, etf_list).where(is_canonical("ts_code")), tables["bar_responses"]).or_warn()
+    export.run(read_lines(spark, etf_list).where(is_canonical("ts_code")), tables.responses()).or_warn()
     return store.scan().select(*RAW_COLUMNS)
 
 
@@ -75,11 +76,11 @@ def export_sharded(spark: SparkSession, data_dir: str) -> DataFrame:
     tables, store = Tables(spark, data_dir), RawStore(spark, work_folder(spark, "store"))
     spec = replace(STOCK_EXPORT, shard_count=SHARDS, resume=False)
     shards = [Export(store, replace(spec, shard_index=index)) for index in range(SHARDS)]
-    inputs = tables["universe_rows"], tables["bar_responses"]
+    inputs = tables["universe_rows"], tables.responses()
     for result in run_concurrently(spark, *(partial(shard.run, *inputs) for shard in shards)):
         result.or_warn()
     return (
-        merge_shard_manifests(store, spec)
+        merge_shard_manifests(store, spec.asset, SHARDS)
         .groupBy("shard")
         .agg(
             *manifests.run_totals(),
@@ -93,7 +94,8 @@ def export_sharded(spark: SparkSession, data_dir: str) -> DataFrame:
 def receipt_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each completion receipt can be trusted."""
     store = Tables(spark, data_dir).store()
-    return check_receipts(store.receipts, store.row_counts).select("path", "raw_file", "claimed_rows", "file_rows", "state")
+    checked = check_receipts(store.receipts, store.row_counts)
+    return checked.select("path", "raw_file", "claimed_rows", "file_rows", "state")
 
 
 def resume_plan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -94,7 +94,8 @@ WITH lines AS (
     FROM (SELECT *, upper(coalesce(ts_code, '')) AS code FROM manifest_rows WHERE status = 'complete')
     LEFT JOIN {FILE_ROWS} USING (raw_file)
 ), compared AS (
-    SELECT lines.*, lag(lines.size_bytes, 1, listed.size_bytes) OVER (PARTITION BY target_path ORDER BY line_no) AS found
+    SELECT lines.*,
+           lag(lines.size_bytes, 1, listed.size_bytes) OVER (PARTITION BY target_path ORDER BY line_no) AS found
     FROM lines LEFT JOIN store_files AS listed ON path = target_path
 )
 SELECT line_no, code AS ts_code, target_path,

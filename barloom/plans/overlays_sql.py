@@ -45,8 +45,9 @@ LEFT JOIN (SELECT symbol, exchange, count(*) AS shared, count(*) FILTER (len({_C
     USING (symbol, exchange)"""
 
 CHANGED_OVERLAP_BARS_SQL = f"""
-SELECT symbol, exchange, timestamp, {_CHANGED_FIELDS} AS changed_fields, nullif(old.close, 'NaN') AS old_close,
-       nullif(new.close, 'NaN') AS new_close, old.volume AS old_volume, new.vol AS new_volume
+SELECT symbol, exchange, timestamp, {_CHANGED_FIELDS} AS changed_fields,
+       if(isnan(old.close), NULL, old.close) AS old_close, if(isnan(new.close), NULL, new.close) AS new_close,
+       old.volume AS old_volume, new.vol AS new_volume
 FROM {PUBLISHED} AS old JOIN {INCOMING} AS new USING (symbol, exchange, timestamp) WHERE len(changed_fields) > 0"""
 
 SOURCE_RECONCILIATION_SQL = f"""

@@ -23,7 +23,8 @@ def payload_explode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw bars that each task's first good response gives."""
-    return responses.answer_bars(responses.settle_tasks(Tables(spark, data_dir)["bar_responses"]))
+    received = Tables(spark, data_dir).responses()
+    return responses.answer_bars(responses.settle_tasks(received), received)
 
 
 def classify_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,4 +40,4 @@ def history_floor_probe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_retry_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many tasks the first attempt and each retry settled."""
-    return work_through_retries(Tables(spark, data_dir)["bar_responses"], work_folder(spark, "failed_tasks"))
+    return work_through_retries(Tables(spark, data_dir).responses(), work_folder(spark, "failed_tasks"))

@@ -26,7 +26,7 @@ def _replay_by_time(table: DataFrame, start: Callable[[DataFrame], StreamingQuer
 def stream_serve_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve the request files as they arrive. Returns the envelopes."""
     tables = Tables(spark, data_dir)
-    server = RequestServer(tables["published_bars"], tables["sector_members"], work_folder(spark, "answers"))
+    server = RequestServer(lambda: tables["published_bars"], tables["sector_members"], work_folder(spark, "answers"))
     _replay_by_time(tables["request_files"], server.start)
     return server.read(spark).drop("output")
 

@@ -33,7 +33,8 @@ def coverage_universe_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def code_list_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The codes of both fund lists, checked as an explicit list of codes to export would be."""
     tables = Tables(spark, data_dir)
-    return check_code_list(tables["fund_rows"].select("ts_code").union(tables["active_etfs"].select("ts_code"))).or_warn()
+    codes = tables["fund_rows"].select("ts_code").union(tables["active_etfs"].select("ts_code"))
+    return check_code_list(codes).or_warn()
 
 
 def shard_assign(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +45,9 @@ def shard_assign(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_etf_list(tables: Tables, output: str) -> DataFrame:
     """Derive the ETF list from both fund lists as CSV, and write it to ``output``."""
-    funds, active = run_concurrently(tables.spark, lambda: tables.as_csv("fund_rows"), lambda: tables.as_csv("active_etfs"))
+    funds, active = run_concurrently(
+        tables.spark, lambda: tables.as_csv("fund_rows"), lambda: tables.as_csv("active_etfs")
+    )
     return build_etf_list(tables.spark, funds, active, output, AS_OF).rows
 
 
@@ -78,6 +81,5 @@ def effective_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: TradingCalendar.of(tables["published_bars"].selectExpr("date(timestamp) AS day"), "day"),
     )
     day = F.col("cal_date")
-    return listed.extended_by(observed).to_frame(spark).withColumns(
-        {"listed": listed.contains(day), "observed": observed.contains(day)}
-    )
+    flags = {"listed": listed.contains(day), "observed": observed.contains(day)}
+    return listed.extended_by(observed).to_frame(spark).withColumns(flags)

@@ -71,9 +71,10 @@ _ARROW_TYPES = {
     "bigint": pa.int64(),
     "double": pa.float64(),
     "timestamp_ntz": pa.timestamp("us"),
+    "array<string>": pa.list_(pa.string()),
 }
 
 
 def arrow_schema(schema: str, required: Collection[str] = ()) -> pa.Schema:
-    """One of the flat schemas above as Parquet files declare it, with the ``required`` columns never null."""
+    """One of the schemas above as Parquet files declare it, with the ``required`` columns never null."""
     return pa.schema((name, _ARROW_TYPES[kind], name not in required) for name, kind in column_types(schema).items())

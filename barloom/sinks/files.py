@@ -27,6 +27,8 @@ from barloom.storage import draft_beside, locate, qualified
 
 ROW_GROUP_ROWS = 250_000
 DRAFTS_SCHEMA = "path string, draft string"
+# Paths share long beginnings, so rows sort much faster by a hash of the path first.
+FILE_KEY = ["path_hash", "path"]
 
 # Writes the rows of one file to an open stream.
 Encoder = Callable[[Iterator[pa.RecordBatch], pa.NativeFile], None]
@@ -51,14 +53,14 @@ def parquet_encoder(schema: pa.Schema, footer: Mapping[str, str] | None = None,
     return encode
 
 
-def text_encoder(header: str | None = None) -> Encoder:
-    """One UTF-8 line per row, from the column ``text``, below an optional header line."""
+def text_encoder(header: str | None = None, end: str = "\n") -> Encoder:
+    """The column ``text`` as UTF-8, with ``end`` after each row and after the optional header."""
 
     def encode(batches: Iterator[pa.RecordBatch], stream: pa.NativeFile) -> None:
         if header is not None:
-            stream.write(f"{header}\n".encode())
+            stream.write(f"{header}{end}".encode())
         for batch in batches:
-            stream.write("".join(f"{line}\n" for line in batch["text"].to_pylist()).encode())
+            stream.write("".join(line + end for line in batch["text"].to_pylist()).encode())
 
     return encode
 
@@ -81,6 +83,11 @@ def _by_path(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Iterator[
     return ((path, map(itemgetter(1), group)) for path, group in groupby(pieces(), itemgetter(0)))
 
 
+def by_file(rows: DataFrame) -> DataFrame:
+    """``rows`` with ``FILE_KEY``, shuffled so that each file's rows are in one task. Doing so twice costs nothing."""
+    return rows if FILE_KEY[0] in rows.columns else rows.repartition("path").withColumn(FILE_KEY[0], F.xxhash64("path"))
+
+
 def draft_files(rows: DataFrame, folder: str, encoder: Encoder, order: Sequence[Column | str] = ()) -> DataFrame:
     """A plan that writes one draft per ``path`` (relative to ``folder``) and lists them. Store it to run it once."""
     uri = qualified(folder)
@@ -97,9 +104,7 @@ def draft_files(rows: DataFrame, folder: str, encoder: Encoder, order: Sequence[
         if drafts:
             yield pa.RecordBatch.from_pylist(drafts)
 
-    # Paths share long beginnings, which makes their hashes much quicker to sort.
-    in_order = rows.repartition("path").sortWithinPartitions(F.xxhash64("path"), "path", *order)
-    return in_order.mapInArrow(write, DRAFTS_SCHEMA)
+    return by_file(rows).sortWithinPartitions(*FILE_KEY, *order).mapInArrow(write, DRAFTS_SCHEMA)
 
 
 def commit_drafts(drafts: DataFrame, folder: str) -> None:

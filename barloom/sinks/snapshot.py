@@ -14,7 +14,7 @@ from barloom.operators.ordered import latest
 from barloom.schemas import BAR_KEY, INSTRUMENT, PRICES, PUBLIC_COLUMNS, PUBLIC_SCHEMA, SCHEMA_VERSION, arrow_schema
 from barloom.session import broadcast_if_small, materialize
 from barloom.sinks.editions import latest_edition, new_edition, time_stamp
-from barloom.sinks.files import DRAFTS_SCHEMA, commit_drafts, draft_files, parquet_encoder
+from barloom.sinks.files import DRAFTS_SCHEMA, FILE_KEY, by_file, commit_drafts, draft_files, parquet_encoder
 from barloom.storage import exists, read_json, write_json
 
 FILE_SCHEMA = arrow_schema(PUBLIC_SCHEMA, required=BAR_KEY)
@@ -97,8 +97,8 @@ class Snapshot:
     def stage_upsert(self, incoming: DataFrame, touched: DataFrame) -> str:
         """Prepare the files for ``upsert`` from ``read_touched``. Nothing changes until ``commit``."""
         both = touched.withColumn("is_new", F.lit(False)).unionByName(incoming.withColumn("is_new", F.lit(True)))
-        # Both sides are bounded per file, so one shuffle by file serves the merge and the write.
-        return self._stage(latest(self._with_path(both).repartition("path"), ["path", "timestamp"], ["is_new"]))
+        # Both sides are bounded per file, so one shuffle and one sort serve the merge and the write.
+        return self._stage(latest(by_file(self._with_path(both)), [*FILE_KEY, "timestamp"], ["is_new"]))
 
     def commit(self, update: str) -> None:
         """Put a staged update in place. Once begun it is on record, and ``open`` finishes it after a stop."""
@@ -106,10 +106,12 @@ class Snapshot:
         commit_drafts(self.spark.read.schema(DRAFTS_SCHEMA).parquet(f"{self.folder}/{update}"), self.folder)
         self._save_state()
 
-    def upsert(self, incoming: DataFrame) -> None:
-        """Add distinct ``incoming`` bars, each replacing the stored bar of its time. Other files are not touched."""
-        incoming = materialize(incoming)
-        self.commit(self.stage_upsert(incoming, self.read_touched(incoming)))
+    def upsert(self, incoming: DataFrame, keys: DataFrame | None = None) -> None:
+        """Add distinct ``incoming`` bars, each replacing the stored bar of its time. Other files are not touched.
+
+        ``keys`` may give the same bars' keys more cheaply, since it is allowed to repeat them.
+        """
+        self.commit(self.stage_upsert(incoming, self.read_touched(incoming if keys is None else keys)))
 
     def put(self, bars: DataFrame) -> None:
         """Store the whole series of some instruments. ``bars`` are distinct, and may be derived from ``read``."""
@@ -125,7 +127,7 @@ class Snapshot:
 
     def _drafts(self, rows: DataFrame) -> DataFrame:
         cleaned = rows.withColumns({name: nan_as_null(name) for name in (*PRICES, "turnover")})
-        return draft_files(cleaned.select("path", *PUBLIC_COLUMNS), self.folder, _ENCODER, ["timestamp"])
+        return draft_files(cleaned, self.folder, _ENCODER, ["timestamp"])
 
     def _stage(self, rows: DataFrame) -> str:
         update = f"{JOURNAL}/{time_stamp()}"

@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barloom.functions.text import without_byte_order_mark
 from barloom.functions.times import range_bound
 from barloom.schemas import TABLE_SCHEMAS, column_types
 from barloom.sinks.editions import latest_edition
@@ -56,4 +57,5 @@ def read_manifest(spark: SparkSession, path: str) -> DataFrame:
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
     """One row per file under ``path``, with its ``file_name`` and its whole text as ``body``."""
-    return spark.read.text(path, wholetext=True).selectExpr("_metadata.file_name", "value AS body")
+    files = spark.read.text(path, wholetext=True)
+    return files.select("_metadata.file_name", without_byte_order_mark("value").alias("body"))

@@ -51,14 +51,19 @@ class StoreContents:
     @classmethod
     def of_folder(cls, spark: SparkSession, root: str, only: DataFrame | None = None) -> StoreContents:
         """A store folder, or ``only`` some paths in it. Row counts come from footers, without reading any bar."""
-        described = materialize(describe_files(list_files(spark, root, RAW_ROOT, LEGACY_ROOT) if only is None else only, root))
+        paths = list_files(spark, root, RAW_ROOT, LEGACY_ROOT) if only is None else only
+        described = materialize(describe_files(paths, root))
         raw_files = described.where(f"startswith(path, '{RAW_ROOT}/') AND endswith(path, '.parquet')")
         receipts = described.where("endswith(path, '_complete.json')")
+
+        def open_bars() -> DataFrame:
+            return _scan_bars(spark, root) if only is None and _are_plain(raw_files) else _convert_bars(raw_files, root)
+
         return cls(
             described.selectExpr(*column_types(TABLE_SCHEMAS["store_files"]), "false AS is_archived"),
             receipts.selectExpr("path", "modified_at AS written_at", "content AS body"),
             described.select("path", "file_rows"),
-            lambda: _scan_bars(spark, root) if only is None and _are_plain(raw_files) else _convert_bars(raw_files, root),
+            open_bars,
         )
 
     def where_path(self, condition: Callable[[Column], Column]) -> StoreContents:
@@ -71,6 +76,9 @@ class StoreContents:
             lambda: self.bars.where(condition(F.col("file_path"))),
         )
 
+    def of_asset(self, asset: str) -> StoreContents:
+        return self.where_path(lambda path: path.startswith(f"{RAW_ROOT}/{asset}/"))
+
     def updated_with(self, newer: StoreContents) -> StoreContents:
         """These contents with the files of ``newer`` added, each replacing any file of its path."""
         replaced = broadcast_if_small(newer.files.selectExpr("path AS replaced_path"))
@@ -154,6 +162,7 @@ def _converted(batch: pa.RecordBatch, field: pa.Field) -> pa.Array:
 def _convert_bars(files: DataFrame, root: str) -> DataFrame:
     """Read files whose types differ from the raw schema, such as nanosecond times or volumes stored as doubles."""
     uri, schema = qualified(root), arrow_schema(_CONVERTED_SCHEMA)
+    readable = files.where("file_rows > 0").select("path", "modified_at")
 
     def read(listings: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, folder = locate(uri)
@@ -163,8 +172,8 @@ def _convert_bars(files: DataFrame, root: str) -> DataFrame:
                 for batch in parquet.iter_batches():
                     rows = len(batch)
                     columns = [_converted(batch, schema.field(name)) for name in FILE_SCHEMA.names]
-                    origin = [pa.repeat(file["path"], rows), np.arange(row_no, row_no + rows), pa.repeat(file["modified_at"], rows)]
-                    yield pa.record_batch([*columns, *origin], schema=schema)
+                    path, time = pa.repeat(file["path"], rows), pa.repeat(file["modified_at"], rows)
+                    yield pa.record_batch([*columns, path, np.arange(row_no, row_no + rows), time], schema=schema)
                     row_no += rows
 
-    return over_all_cores(files.select("path", "modified_at")).mapInArrow(read, _CONVERTED_SCHEMA)
+    return over_all_cores(readable).mapInArrow(read, _CONVERTED_SCHEMA)

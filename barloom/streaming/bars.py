@@ -12,7 +12,7 @@ from barloom.functions.times import epoch_seconds, five_minute_start
 from barloom.operators.bars import rollup_aggregates, with_finite
 from barloom.operators.calendars import TradingCalendar
 from barloom.operators.ordered import latest
-from barloom.operators.overlay import incoming_bars, unusable_rows
+from barloom.operators.overlay import incoming_bars, unusable_rows, usable_rows
 from barloom.operators.raw_history import RAW_BAR, identified_rows
 from barloom.schemas import ARRIVAL_ORDER, BAR_KEY, INSTRUMENT, PRICES, TABLE_SCHEMAS
 from barloom.session import run_concurrently
@@ -36,7 +36,8 @@ class SnapshotUpdater:
     @property
     def quarantine(self) -> KeyedTable:
         """The rows that name no bar, with the ``reason``."""
-        return KeyedTable(f"{self.folder}/quarantine", f"{TABLE_SCHEMAS['raw_bars']}, reason string", ["file_path", "row_no"])
+        schema = f"{TABLE_SCHEMAS['raw_bars']}, reason string"
+        return KeyedTable(f"{self.folder}/quarantine", schema, ["file_path", "row_no"])
 
     def start(self, raw_bars: DataFrame, every: str | None = None) -> StreamingQuery:
         return start_batches(raw_bars, self.apply, self.folder, "append", every)
@@ -44,7 +45,7 @@ class SnapshotUpdater:
     def apply(self, raw_bars: DataFrame, batch_id: int) -> None:
         run_concurrently(
             raw_bars.sparkSession,
-            lambda: self.snapshot.upsert(incoming_bars(raw_bars)),
+            lambda: self.snapshot.upsert(incoming_bars(raw_bars), usable_rows(raw_bars)),
             lambda: self.quarantine.upsert(unusable_rows(raw_bars), batch_id),
         )
 
@@ -110,9 +111,10 @@ class DailyBars:
         return KeyedTable(f"{self.folder}/days", schema, ["ts_code", "bar_date"])
 
     def start(self, raw_bars: DataFrame, every: str | None = None) -> StreamingQuery:
-        day = F.to_date("trade_time")
-        rows = identified_rows(raw_bars).select(
-            *RAW_BAR, day.alias("bar_date"), *PRICES, "vol", "amount", *ARRIVAL_ORDER, F.trunc(day, "month").alias("month")
+        rows = (
+            identified_rows(raw_bars)
+            .select(*RAW_BAR, F.to_date("trade_time").alias("bar_date"), *PRICES, "vol", "amount", *ARRIVAL_ORDER)
+            .withColumn("month", F.trunc("bar_date", "month"))
         )
         return start_batches(rows, self.apply, self.folder, "append", every)
 

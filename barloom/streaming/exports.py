@@ -14,9 +14,9 @@ from barloom.functions.text import first_label
 from barloom.jobs.raw_files import raw_rows, write_raw_files, write_receipts
 from barloom.operators.ordered import latest
 from barloom.operators.receipts import export_progress
-from barloom.operators.responses import RETRIES, used_attempts
+from barloom.operators.responses import RETRIES, check_responses, used_attempts
 from barloom.schemas import TABLE_SCHEMAS, TASK
-from barloom.session import materialize, run_concurrently
+from barloom.session import materialize, run_concurrently, spread
 from barloom.sinks.editions import latest_edition
 from barloom.sinks.keyed_table import KeyedTable
 from barloom.sinks.reports import write_parquet_report
@@ -33,7 +33,7 @@ TASKS_SCHEMA = (
 class ResponseIngest:
     """Turns responses, arriving in ``response_id`` order, into raw files and receipts in the store at ``root``.
 
-    A task is settled by its first good response or when its retries run out; later responses are ignored unparsed.
+    A task is settled by its first good response or when its retries run out; later responses are ignored.
     Attempt counts live in a table and not in Spark's state, as they must be kept for good and are worth querying.
     """
 
@@ -51,7 +51,8 @@ class ResponseIngest:
     @property
     def quarantine(self) -> KeyedTable:
         """The faulty responses among those used, with their ``verdict``."""
-        return KeyedTable(f"{self._folder}/quarantine", f"{TABLE_SCHEMAS['bar_responses']}, verdict string", ["response_id"])
+        schema = f"{TABLE_SCHEMAS['bar_responses']}, verdict string"
+        return KeyedTable(f"{self._folder}/quarantine", schema, ["response_id"])
 
     def start(self, responses: DataFrame, every: str | None = None) -> StreamingQuery:
         return start_batches(responses, self.ingest, self._folder, "append", every)
@@ -61,11 +62,13 @@ class ResponseIngest:
         return self._tasks.read(spark)
 
     def ingest(self, responses: DataFrame, batch_id: int) -> None:
-        spark = responses.sparkSession
+        spark, responses = responses.sparkSession, spread(responses, "response_id")
         # A replayed batch must not see what it recorded the first time.
         earlier = latest(self._tasks.changes(spark).where(F.col("batch_id") < batch_id), TASK, ["batch_id"])
-        awaited = responses.join(earlier.selectExpr(*TASK, "attempts", "status AS task_status"), TASK, "left").where(
-            "task_status IS NULL OR task_status = 'pending'"
+        awaited = (
+            check_responses(responses)
+            .join(earlier.selectExpr(*TASK, "attempts", "status AS task_status"), TASK, "left")
+            .where("task_status IS NULL OR task_status = 'pending'")
         )
         used = materialize(used_attempts(awaited, self.retries, zero_if_null("attempts")))
         label = range_label(F.col("requested_start"), F.col("requested_end"))
@@ -74,12 +77,12 @@ class ResponseIngest:
         )
 
         def store_answers() -> None:
-            write_raw_files(raw_rows(last), self.root)
+            write_raw_files(raw_rows(last, responses), self.root)
             write_receipts(last, self.root)
 
-        faults = used.where("verdict != 'ok'").select("response_id", "verdict")
-        run_concurrently(spark, store_answers, lambda: self.quarantine.upsert(responses.join(faults, "response_id"), batch_id))
-        status = first_label({"complete": F.col("verdict") == "ok", "failed": F.col("attempt") > self.retries}, "pending")
+        faulty = responses.join(used.where("verdict != 'ok'").select("response_id", "verdict"), "response_id")
+        run_concurrently(spark, store_answers, lambda: self.quarantine.upsert(faulty, batch_id))
+        status = first_label({"complete": "verdict = 'ok'", "failed": f"attempt > {self.retries}"}, "pending")
         tasks = last.withColumn("status", status).selectExpr(
             *TASK,
             "status",

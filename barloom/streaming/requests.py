@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -38,10 +39,11 @@ class RequestServer:
 
     The envelope's ``output`` names a CSV file: the bars of a history request, or the codes of a universe request,
     which all requests for one sector share. An empty answer is still ok, and is a file with only its header. Answers
-    go by file name, since ids may repeat.
+    go by file name, since ids may repeat. ``read_published`` is called for each batch, so that a long-running server
+    sees updates to the snapshot.
     """
 
-    published: DataFrame
+    read_published: Callable[[], DataFrame]
     sector_members: DataFrame
     folder: str
 
@@ -81,23 +83,26 @@ class RequestServer:
                 "output",
             )
         )
-        files = envelopes.select(
-            F.concat(F.lit("done/"), safe_name(F.col("file_name"))).alias("path"), F.to_json(F.struct("*")).alias("text")
-        )
+        path = F.concat(F.lit("done/"), safe_name(F.col("file_name")))
+        files = envelopes.select(path.alias("path"), F.to_json(F.struct("*")).alias("text"))
         run_concurrently(
-            spark, lambda: write_files(files, self.folder, text_encoder()), lambda: self._ledger.upsert(envelopes, batch_id)
+            spark,
+            lambda: write_files(files, self.folder, text_encoder()),
+            lambda: self._ledger.upsert(envelopes, batch_id),
         )
 
     def _write_bars(self, requests: DataFrame) -> DataFrame:
-        bars = materialize(requested_bars(requests, self.published))
+        bars = materialize(requested_bars(requests, self.read_published()))
         line = F.array_join(F.array(*(F.col(name).cast("string") for name in ANSWER_COLUMNS)), ",", "")
         lines = bars.select("file_name", "trade_time", line.alias("text")).unionByName(
             history_requests(requests).select("file_name"), allowMissingColumns=True
         )
         encoder = allowing_empty(text_encoder(",".join(ANSWER_COLUMNS)), "text")
-        write_files(lines.select(_bars_path().alias("path"), "trade_time", "text"), self.folder, encoder, ["trade_time"])
+        write_files(lines.withColumn("path", _bars_path()).drop("file_name"), self.folder, encoder, ["trade_time"])
         return bars.groupBy("file_name").agg(
-            F.count("*").alias("row_count"), F.min("trade_time").alias("first_time"), F.max("trade_time").alias("last_time")
+            F.count("*").alias("row_count"),
+            F.min("trade_time").alias("first_time"),
+            F.max("trade_time").alias("last_time"),
         )
 
     def _write_codes(self, requests: DataFrame) -> DataFrame:
@@ -120,7 +125,8 @@ class RequestCounter:
 
     @property
     def _hours(self) -> KeyedTable:
-        return KeyedTable(f"{self.folder}/hours", "hour_start timestamp_ntz, completed bigint, failed bigint", ["hour_start"])
+        schema = "hour_start timestamp_ntz, completed bigint, failed bigint"
+        return KeyedTable(f"{self.folder}/hours", schema, ["hour_start"])
 
     def start(self, request_files: DataFrame, every: str | None = None) -> StreamingQuery:
         written_at = F.col("written_at")
