@@ -232,7 +232,7 @@ def upload(spark: SparkSession, options: Options) -> JobResult:
 def serve(spark: SparkSession, options: Options) -> JobResult:
     """Answer the request files that arrive in a folder."""
     snapshot = _existing_snapshot(spark, options)
-    server = RequestServer(snapshot.read, read_csv(spark, options.sectors), options.output)
+    server = RequestServer(snapshot.read_instruments, read_csv(spark, options.sectors), options.output)
     server.start(document_stream(spark, options.inbox), options.every).awaitTermination()
     return JobResult(server.read(spark))
 

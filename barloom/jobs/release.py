@@ -75,8 +75,7 @@ def write_summary(summary: DataFrame, dataset: str, **more: object) -> dict[str,
 def _coverage_report(build: Build, coverage: Coverage) -> DataFrame:
     """Each published instrument's build facts and coverage. One without raw files counts as reused."""
     return (
-        coverage.by_instrument()
-        .join(build.instruments, INSTRUMENT, "left")
+        coverage.by_instrument.join(build.instruments, INSTRUMENT, "left")
         .selectExpr(
             *INSTRUMENT,
             "coalesce(input_files, 0) AS input_files",
@@ -87,11 +86,12 @@ def _coverage_report(build: Build, coverage: Coverage) -> DataFrame:
             *COVERAGE_COLUMNS,
             "outcome IS DISTINCT FROM 'built' AS reused",
         )
+        .withColumn("files", build.snapshot.file_pattern())
     )
 
 
 def _listings(spark: SparkSession, instrument_list: DataFrame | None) -> DataFrame:
-    return materialize(listings(spark.range(0).toDF("line_no") if instrument_list is None else instrument_list))
+    return listings(spark.range(0).toDF("line_no") if instrument_list is None else instrument_list)
 
 
 def _data_files(snapshot: Snapshot) -> DataFrame:
@@ -115,6 +115,7 @@ def release_dataset(
     build = build_snapshot(store, dataset, spec.build)
     if build.failures.problem and not spec.set_aside_failures:
         return build.failures
+    build.failures.or_warn()
 
     stored = build.snapshot.read()
     coverage = Coverage.measure(stored, _listings(spark, instrument_list), calendar_days, spec.history_floor)
@@ -124,13 +125,13 @@ def release_dataset(
         write_csv_report(report, report_folder(dataset, name), [*REPORT_ORDER, *then_by])
         return report
 
-    totals, report, _, _ = run_concurrently(
+    report, gaps, absent = run_concurrently(
         spark,
-        lambda: materialize(coverage.summary(_data_files(build.snapshot))),
         lambda: publish("coverage_by_instrument", _coverage_report(build, coverage)),
         lambda: publish("missing_intervals", coverage.missing_intervals(), "start_date"),
         lambda: publish("absent_instruments", coverage.absent()),
     )
+    totals = coverage.summary_of(report, gaps, absent, _data_files(build.snapshot))
     inputs = only_row(report.select(*(F.sum(name).alias(name) for name in _INPUT_TOTALS)))
     summary = write_summary(
         totals, dataset, asset_kind=spec.build.asset, instruments_set_aside=build.failures.summary["failed"], **inputs

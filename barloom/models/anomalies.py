@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from barloom.operators.bars import distinct_bars, with_finite
 from barloom.schemas import BAR_KEY, INSTRUMENT, PRICES
+from barloom.session import broadcast_if_small, materialize
 
 
 class Trait(NamedTuple):
@@ -63,7 +64,7 @@ def fit_norms(bars: DataFrame) -> DataFrame:
         norms[f"{name}_centre"] = median
         spread = F.greatest(upper - lower, F.lit(trait.least_spread))
         norms[f"{name}_spread"] = F.least(spread, F.lit(trait.greatest_spread))
-    return quartiles.withColumns(norms).drop(*TRAITS)
+    return materialize(quartiles.withColumns(norms).drop(*TRAITS))
 
 
 def score_bars(bars: DataFrame, norms: DataFrame) -> DataFrame:
@@ -79,6 +80,6 @@ def score_bars(bars: DataFrame, norms: DataFrame) -> DataFrame:
     return (
         _with_traits(bars)
         .withColumns({"before": F.lag("level").over(day), "after": F.lead("level").over(day)})
-        .join(norms, INSTRUMENT)
+        .join(broadcast_if_small(norms), INSTRUMENT)
         .selectExpr(*BAR_KEY, "close", f"sqrt({squares}) AS score")
     )

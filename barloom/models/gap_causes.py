@@ -59,7 +59,7 @@ def describe_gaps(
             known_cause.alias("known_cause"),
         )
     )
-    return gaps.join(coverage.by_instrument(), INSTRUMENT).selectExpr(
+    return gaps.join(coverage.by_instrument, INSTRUMENT).selectExpr(
         *INSTRUMENT,
         "start_date",
         "end_date",

@@ -8,15 +8,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barloom.functions.codes import resolve_alias
+from barloom.functions.codes import code_of, resolve_alias
 from barloom.functions.numbers import zero_if_null
 from barloom.functions.paths import RAW_ROOT, base_name, segment_order
-from barloom.functions.text import first_label, matches
+from barloom.functions.text import captured, first_label, matches
+from barloom.functions.times import compact_date, range_bound
 from barloom.operators.ordered import latest
 from barloom.operators.overlay import public_values
 from barloom.operators.validation import lacking_columns
 from barloom.schemas import BAR_KEY, INSTRUMENT, PUBLIC_COLUMNS
-from barloom.session import broadcast_if_small, materialize
+from barloom.session import as_lookup, broadcast_if_small, materialize
 
 # The raw columns that a build reads.
 BUILD_COLUMNS = ("trade_time", "open", "high", "low", "close", "vol", "amount")
@@ -68,6 +69,11 @@ def source_directories(files: DataFrame) -> DataFrame:
     return instrument_directories(files).where("state = 'source'").select("directory", *INSTRUMENT)
 
 
+def _source_files(files: DataFrame) -> DataFrame:
+    """The Parquet files of source folders, with their instrument."""
+    return _folder_entries(files).where("is_parquet").join(as_lookup(source_directories(files)), "directory")
+
+
 @dataclass(frozen=True)
 class BuildPlan:
     """What a build would read, worked out from one narrow pass over the raw bars.
@@ -80,15 +86,9 @@ class BuildPlan:
 
     @classmethod
     def of(cls, store_files: DataFrame, raw_bars: DataFrame) -> BuildPlan:
-        sources = (
-            _folder_entries(store_files)
-            .where("is_parquet")
-            .join(source_directories(store_files), "directory")
-            .select(
-                F.col("path").alias("file_path"),
-                *INSTRUMENT,
-                (F.size(lacking_columns(BUILD_COLUMNS)) > 0).alias("lacks_columns"),
-            )
+        lacks_columns = F.size(lacking_columns(BUILD_COLUMNS)) > 0
+        sources = _source_files(store_files).select(
+            F.col("path").alias("file_path"), *INSTRUMENT, lacks_columns.alias("lacks_columns")
         )
         contents = raw_bars.groupBy("file_path").agg(
             F.count("*").alias("records"), F.expr("bool_or(trade_time IS NULL) AS has_null_time")
@@ -121,7 +121,7 @@ class BuildPlan:
 
         A build leaves out few files, so those are joined against rather than the many that it reads.
         """
-        left_out = materialize(self.files.join(instruments, INSTRUMENT, "left_anti").select("file_path"))
+        left_out = materialize(self.files.join(as_lookup(instruments), INSTRUMENT, "left_anti").select("file_path"))
         rows = self.raw_bars.join(broadcast_if_small(left_out), "file_path", "left_anti")
         return rows.withColumns(_named_instrument(_directory("file_path"))).select(*INSTRUMENT, *columns)
 
@@ -141,7 +141,7 @@ class BuildPlan:
             .agg(F.count("*").alias("winning_rows"), F.count_if("is_sole").alias("sole_rows"))
         )
         return (
-            self.files.join(buildable, INSTRUMENT, "left_semi")
+            self.files.join(as_lookup(buildable), INSTRUMENT, "left_semi")
             .withColumn("file_order", segment_order("file_path"))
             .join(wins, "file_order", "left")
             .select(
@@ -155,6 +155,32 @@ class BuildPlan:
         )
 
 
+def mislabelled_files(store_files: DataFrame, raw_bars: DataFrame) -> DataFrame:
+    """The source files with rows that contradict the file's folder, the range in its name, or their own date.
+
+    A build names bars by their folder and an overlay by their code, so the two disagree about ``foreign_code_rows``.
+    """
+    name = base_name("path")
+    start, end = (captured(name, r"bars_([0-9]{14})_([0-9]{14})\.parquet", group) for group in (1, 2))
+    labels = _source_files(store_files).select(
+        F.col("path").alias("file_path"),
+        code_of().alias("folder_code"),
+        range_bound(start, is_end=False).alias("start"),
+        range_bound(end, is_end=True).alias("end"),
+    )
+    return (
+        raw_bars.join(broadcast_if_small(materialize(labels)), "file_path")
+        .groupBy("file_path")
+        .agg(
+            F.count("*").alias("records"),
+            F.expr("count_if(ts_code != folder_code) AS foreign_code_rows"),
+            F.expr("count_if(trade_time NOT BETWEEN start AND end) AS outside_range_rows"),
+            F.count_if(F.col("trade_date") != compact_date(F.col("trade_time"))).alias("wrong_date_rows"),
+        )
+        .where("foreign_code_rows + outside_range_rows + wrong_date_rows > 0")
+    )
+
+
 def failed_instruments(instruments: DataFrame) -> DataFrame:
     """Those of ``BuildPlan.instruments`` that cannot be built."""
     return instruments.dropna(subset="error").select(*INSTRUMENT, "error", "bad_files")

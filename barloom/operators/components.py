@@ -10,11 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.session import materialize
+from barloom.session import as_lookup, materialize
 
 
 def _least_parents(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("parent").alias("least"))
+    return as_lookup(edges.groupBy("node").agg(F.min("parent").alias("least")))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -75,6 +76,10 @@ def _is_eligible(end: Column, history_floor: dt.date) -> Column:
     return (F.col("listing_date") <= end) & F.coalesce(F.col("delisting_date") >= history_floor, F.lit(True))
 
 
+def _listed_from(history_floor: dt.date) -> Column:
+    return F.when(F.isnotnull("listing_date"), F.greatest("listing_date", F.lit(history_floor)))
+
+
 def absent_instruments(
     published: DataFrame, listings: DataFrame, end: Column, history_floor: dt.date = HISTORY_FLOOR
 ) -> DataFrame:
@@ -90,7 +95,8 @@ def absent_instruments(
 class Coverage:
     """A snapshot measured against listing dates and a calendar. Its methods are the coverage reports.
 
-    ``days`` holds the ``observed_days`` of the snapshot and ``calendar`` is the effective calendar.
+    ``calendar`` is the effective calendar. ``days`` holds the ``observed_days`` of the snapshot with the columns of
+    ``listings``, and says whether each day is ``in_range`` of those dates.
     """
 
     days: DataFrame
@@ -108,9 +114,11 @@ class Coverage:
         history_floor: dt.date = HISTORY_FLOOR,
     ) -> Coverage:
         """Read ``bars`` once. Without ``calendar_days`` (a ``cal_date`` column) no day counts as missing."""
+        day = F.col("trade_date")
+        in_range = day.between(F.coalesce(_listed_from(history_floor), day), F.coalesce("delisting_date", day))
 
         def observe() -> tuple[DataFrame, TradingCalendar]:
-            days = materialize(observed_days(bars))
+            days = materialize(observed_days(bars).join(listings, INSTRUMENT, "left").withColumn("in_range", in_range))
             return days, TradingCalendar.of(days, "trade_date")
 
         (days, observed), listed = run_concurrently(
@@ -120,15 +128,7 @@ class Coverage:
         )
         return cls(days, listings, listed.extended_by(observed), observed.last_day(), history_floor)
 
-    def _listed_from(self) -> Column:
-        return F.when(F.isnotnull("listing_date"), F.greatest("listing_date", F.lit(self.history_floor)))
-
-    def _listed_days(self) -> DataFrame:
-        """``days`` with listing facts and ``in_range``. A bound that no listing date sets never cuts off a bar."""
-        day = F.col("trade_date")
-        in_range = day.between(F.coalesce(self._listed_from(), day), F.coalesce("delisting_date", day))
-        return self.days.join(self.listings, INSTRUMENT, "left").withColumn("in_range", in_range)
-
+    @cached_property
     def by_instrument(self) -> DataFrame:
         """One row per published instrument: the columns of ``listings``, ``SPAN_COLUMNS``, ``COVERAGE_COLUMNS``.
 
@@ -144,12 +144,11 @@ class Coverage:
         is_measured = (start <= end) & F.lit(bool(self.calendar))
         expected = F.col("stop_index") - F.col("first_index")
         return (
-            self._listed_days()
-            .groupBy(*self.listings.columns)
+            self.days.groupBy(*self.listings.columns)
             .agg(*_span_of_spans(), F.count("*").alias("all_days"), F.count_if("in_range").alias("range_days"))
             .withColumns(
                 {
-                    "expected_start_date": F.coalesce(self._listed_from(), F.to_date("first_timestamp")),
+                    "expected_start_date": F.coalesce(_listed_from(self.history_floor), F.to_date("first_timestamp")),
                     "expected_end_date": expected_end,
                 }
             )
@@ -171,11 +170,11 @@ class Coverage:
         The indexes just outside the expected range stand in as observed days, so gaps at either end need no rule
         of their own. An instrument has at most one row per calendar day in the window.
         """
-        fences = self.by_instrument().selectExpr(
+        fences = self.by_instrument.selectExpr(
             *INSTRUMENT, "explode(array(first_index - 1, first_index + expected_trading_days)) AS index"
         )
         index = self.calendar.days_before(F.col("trade_date"))
-        seen = self._listed_days().where("in_range").select(*INSTRUMENT, index.alias("index"))
+        seen = self.days.where("in_range").select(*INSTRUMENT, index.alias("index"))
         before = F.lag("index").over(Window.partitionBy(*INSTRUMENT).orderBy("index"))
         return (
             seen.unionByName(fences)
@@ -208,12 +207,11 @@ class Coverage:
 
         Each instrument adds one to the expected count where its range opens and takes one away where it closes.
         """
-        changes = self.by_instrument().selectExpr(
+        changes = self.by_instrument.selectExpr(
             "exchange", "stack(2, first_index, 1, first_index + expected_trading_days, -1) AS (index, change)"
         )
         seen = (
-            self._listed_days()
-            .groupBy("exchange", "trade_date")
+            self.days.groupBy("exchange", "trade_date")
             .agg(F.count_if("in_range").alias("seen"))
             .select("exchange", self.calendar.days_before(F.col("trade_date")).alias("index"), "seen")
         )
@@ -243,7 +241,7 @@ class Coverage:
         """One row per sector. An instrument counts fully in each of its sectors."""
         return (
             memberships(sector_members)
-            .join(self.by_instrument().withColumn("ts_code", code_of()), "ts_code", "left")
+            .join(self.by_instrument.withColumn("ts_code", code_of()), "ts_code", "left")
             .groupBy("sector")
             .agg(
                 F.count("*").alias("members"),
@@ -256,12 +254,12 @@ class Coverage:
 
     def summary(self, data_files: DataFrame) -> DataFrame:
         """The data set in one row. ``data_files`` lists its Parquet files with their ``size_bytes``."""
-        facts = self.by_instrument().select(*SPAN_COLUMNS, "missing_trading_days")
-        for more in (
-            self.gaps().selectExpr("1 AS gap"),
-            self.absent().selectExpr("1 AS absence"),
-            data_files.select("size_bytes"),
-        ):
+        return self.summary_of(self.by_instrument, self.gaps(), self.absent(), data_files)
+
+    def summary_of(self, instruments: DataFrame, gaps: DataFrame, absent: DataFrame, files: DataFrame) -> DataFrame:
+        """``summary`` from reports that have already been computed."""
+        facts = instruments.select(*SPAN_COLUMNS, "missing_trading_days")
+        for more in (gaps.selectExpr("1 AS gap"), absent.selectExpr("1 AS absence"), files.select("size_bytes")):
             facts = facts.unionByName(more, allowMissingColumns=True)
         return facts.select(
             F.lit(SCHEMA_VERSION).alias("dataset_schema_version"),
@@ -315,7 +313,7 @@ def etf_coverage(
     )
     coverage = Coverage.measure(bars, listings, calendar_days, history_floor)
     without_bars = F.when(_is_eligible(coverage.snapshot_end, history_floor), "absent").otherwise("not_expected")
-    measured = coverage.by_instrument().select("ts_code", *DAY_COUNTS, "coverage_status")
+    measured = coverage.by_instrument.select("ts_code", *DAY_COUNTS, "coverage_status")
     return listings.join(measured, "ts_code", "left").select(
         "ts_code",
         F.col("universe_status").alias("list_status"),

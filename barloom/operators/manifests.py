@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barloom.functions.paths import LEGACY_ROOT, base_name, folder_name
-from barloom.operators.ordered import id_block, latest, with_previous
+from barloom.operators.ordered import id_block, latest, numbered, with_previous
 from barloom.operators.validation import MANIFEST
-from barloom.session import materialize
+from barloom.session import as_lookup, materialize
 
 # Manifest lines from the oldest to the newest.
 LINE_ORDER = ["run_id", "line_no"]
@@ -41,16 +41,16 @@ def failure_streaks(manifest: DataFrame) -> DataFrame:
     results = latest(manifest.dropna(subset="ts_code"), [*key, "run_id"], ["line_no"]).selectExpr(
         *key, "run_id", "error", "status IS DISTINCT FROM 'complete' AS failed"
     )
-    last_good = results.groupBy(*key).agg(F.expr("max(run_id) FILTER (WHERE NOT failed) AS last_good"))
+    run_day = F.substring("run_id", 1, len("yyyyMMdd"))
     return (
-        results.join(last_good, key)
+        numbered(results, key, ["run_id"], run_day)
         .groupBy(*key)
         .agg(
             F.count("*").alias("runs"),
             F.count_if("failed").alias("failures"),
-            F.expr("count_if(last_good IS NULL OR run_id > last_good) AS streak"),
+            F.expr("count(*) - coalesce(max(position + 1) FILTER (WHERE NOT failed), 0) AS streak"),
             F.max("run_id").alias("last_run_id"),
-            F.max("last_good").alias("last_complete_run_id"),
+            F.expr("max(run_id) FILTER (WHERE NOT failed) AS last_complete_run_id"),
             F.expr("max_by(error, run_id) FILTER (WHERE failed) AS last_error"),
         )
     )
@@ -99,7 +99,7 @@ def promotion_plan(manifest: DataFrame, store_files: DataFrame, row_counts: Data
     lines = (
         manifest.where("status = 'complete'")
         .selectExpr("line_no", "asset", "upper(coalesce(ts_code, '')) AS ts_code", "raw_file")
-        .join(sources, "raw_file", "left")
+        .join(as_lookup(sources), "raw_file", "left")
         .withColumn("target_path", F.when(F.expr("contains(ts_code, '.') AND size_bytes IS NOT NULL"), target))
     )
     lines = materialize(lines)

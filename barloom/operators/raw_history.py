@@ -9,7 +9,7 @@ from barloom.functions.numbers import nan_as_null
 from barloom.operators.components import component_roots
 from barloom.operators.ordered import numbered, runs
 from barloom.schemas import ARRIVAL_ORDER, PRICES
-from barloom.session import broadcast_if_small, materialize
+from barloom.session import as_lookup, broadcast_if_small, materialize
 
 RAW_BAR = ["ts_code", "trade_time"]
 # One code's rows of one day may go through a plain window up to this number.
@@ -123,7 +123,7 @@ def file_groups(raw_bars: DataFrame) -> DataFrame:
         .agg(F.min("node").alias("parent"), F.max("node").alias("last"))
         .where("parent < last")
     )
-    links = rows.join(shared_bars, RAW_BAR).where("node != parent").select("node", "parent").distinct()
+    links = rows.join(as_lookup(shared_bars), RAW_BAR).where("node != parent").select("node", "parent").distinct()
     roots = component_roots(links).withColumnRenamed("node", "file_path")
     files = (
         raw_bars.groupBy("file_path")
@@ -132,4 +132,4 @@ def file_groups(raw_bars: DataFrame) -> DataFrame:
         .select("file_path", F.coalesce("root", "file_path").alias("group_path"), "count")
     )
     groups = files.groupBy("group_path").agg(F.count("*").alias("group_files"), F.sum("count").alias("group_rows"))
-    return files.join(groups, "group_path").select("file_path", "group_path", "group_files", "group_rows")
+    return files.join(as_lookup(groups), "group_path").select("file_path", "group_path", "group_files", "group_rows")

@@ -13,6 +13,7 @@ from barloom.functions.paths import RAW_ROOT, raw_file_of, raw_file_path, receip
 from barloom.functions.text import captured, first_label
 from barloom.functions.times import strict_time
 from barloom.operators.columns import computed_once
+from barloom.session import as_lookup
 
 RECEIPT_FIELDS = "status: string, rows: variant, first_trade_time: string, last_trade_time: string"
 _TIMES = ("first_trade_time", "last_trade_time")
@@ -48,7 +49,7 @@ def check_receipts(receipts: DataFrame, row_counts: DataFrame) -> DataFrame:
     return (
         parse_receipts(receipts)
         .withColumn("raw_file", raw_file_of(F.col("path")))
-        .join(row_counts.withColumnRenamed("path", "raw_file"), "raw_file", "left")
+        .join(as_lookup(row_counts.withColumnRenamed("path", "raw_file")), "raw_file", "left")
         .withColumn("state", state)
     )
 

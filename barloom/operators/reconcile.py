@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.codes import code_of
-from barloom.functions.paths import PUBLIC_ROOT
+from barloom.functions.paths import LEGACY_ROOT, PUBLIC_ROOT, RAW_ROOT
 from barloom.functions.text import captured, first_label, matches
 from barloom.operators.build import source_directories
 from barloom.operators.manifests import LINE_ORDER
 from barloom.operators.ordered import latest
 from barloom.schemas import INSTRUMENT
+from barloom.session import as_lookup
 
 
 def public_data_files(store_files: DataFrame) -> DataFrame:
@@ -29,6 +30,8 @@ def public_file_states(store_files: DataFrame, published: DataFrame) -> DataFram
     def flagged(instruments: DataFrame, flag: str) -> DataFrame:
         return instruments.select(*INSTRUMENT).distinct().withColumn(flag, F.lit(True))
 
+    sourced = flagged(source_directories(store_files), "has_source")
+    known = flagged(published, "is_published").join(sourced, INSTRUMENT, "left")
     state = first_label(
         {"leftover": F.isnull("symbol"), "stale": F.isnull("is_published"), "no_source": F.isnull("has_source")},
         "current",
@@ -36,8 +39,7 @@ def public_file_states(store_files: DataFrame, published: DataFrame) -> DataFram
     return (
         public_data_files(store_files)
         .withColumns({"symbol": captured("path", form, 2), "exchange": captured("path", form, 1)})
-        .join(flagged(published, "is_published"), INSTRUMENT, "left")
-        .join(flagged(source_directories(store_files), "has_source"), INSTRUMENT, "left")
+        .join(as_lookup(known), INSTRUMENT, "left")
         .select("path", *INSTRUMENT, "size_bytes", state.alias("state"))
     )
 
@@ -72,6 +74,21 @@ def reconcile_store(store_files: DataFrame, checked_receipts: DataFrame, manifes
     )
 
 
+def reconcile_legacy(store_files: DataFrame) -> DataFrame:
+    """Each Parquet file of the raw and legacy layouts, by its ``path`` within them, and the ``state`` of its copy."""
+
+    def sizes(root: str, name: str) -> DataFrame:
+        files = store_files.where(F.col("path").startswith(f"{root}/") & F.col("path").endswith(".parquet"))
+        return files.selectExpr(f"substring(path, {len(root) + 2}) AS path", f"size_bytes AS {name}")
+
+    state = first_label(
+        {"not_promoted": "legacy_bytes IS NULL", "no_source": "raw_bytes IS NULL", "torn": "raw_bytes != legacy_bytes"},
+        "ok",
+    )
+    both = sizes(RAW_ROOT, "raw_bytes").join(sizes(LEGACY_ROOT, "legacy_bytes"), "path", "full")
+    return both.withColumn("state", state)
+
+
 def reconcile_universe(instruments: DataFrame, manifest: DataFrame, published: DataFrame, asset: str) -> DataFrame:
     """Whether each intended instrument was exported and published, and which exports nobody asked for."""
     lines = manifest.where(F.col("asset") == asset).dropna(subset="ts_code").withColumn("ts_code", F.upper("ts_code"))

@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barloom.functions.codes import code_of
+from barloom.functions.codes import code_of, exchange_of, symbol_of
 from barloom.functions.documents import json_object
 from barloom.functions.text import first_label, matches, none_if_empty, trimmed
 from barloom.functions.times import day_end, day_start, five_minute_start, range_bound
 from barloom.operators.bars import distinct_bars, rollup_aggregates, with_finite
 from barloom.operators.columns import computed_once
 from barloom.operators.ordered import count_in_ranges
-from barloom.schemas import BAR_VALUES, PRICES
+from barloom.schemas import INSTRUMENT, PRICES
 from barloom.session import broadcast_if_small, materialize
 
 # What a request may say.
@@ -22,6 +22,7 @@ PERIODS = ("1m", "5m", "1d")
 PLAIN_ACTIONS = ("ping", "status", "universe")
 MAX_SPAN_DAYS = 370
 
+SLICE = [*INSTRUMENT, "day", "period", "from_time", "to_time"]
 ANSWER_COLUMNS = ["trade_time", *PRICES, "volume", "amount"]
 _FIELDS = "id: string, action: string, code: string, period: string, start: string, end: string, sector: string"
 
@@ -77,49 +78,58 @@ def history_requests(requests: DataFrame) -> DataFrame:
     return requests.where("verdict = 'ok' AND action = 'history'")
 
 
-def requested_bars(requests: DataFrame, published: DataFrame) -> DataFrame:
-    """The bars that answer each valid history request, at its period.
+def request_slices(requests: DataFrame) -> DataFrame:
+    """Each valid history request, by ``file_name``, cut into one ``SLICE`` per day.
 
-    Requests are cut into *slices* of one code, day and period. Most slices cover their whole day and so are shared
-    by many requests; each is rolled up once and then handed to all of them. A much-asked code therefore costs its
-    bars plus its answers, not its bars times its requests.
+    Most slices cover their whole day and so are shared by many requests. Each is rolled up once and then handed to
+    all of them, so a much-asked code costs its bars plus its answers, and not its bars times its requests.
     """
-    piece = ["code", "day", "period", "from_time", "to_time"]
-    asked = (
+    slices = (
         history_requests(requests)
         .selectExpr("*", "explode(sequence(0, date_diff(date(end_time), date(start_time)))) AS offset")
         .withColumn("day", F.expr("date_add(date(start_time), offset)"))
-        .selectExpr(
+        .select(
             "file_name",
-            "code",
+            symbol_of("code").alias("symbol"),
+            exchange_of("code").alias("exchange"),
             "day",
             "period",
-            "greatest(start_time, CAST(day AS timestamp_ntz)) AS from_time",
-            "least(end_time, CAST(day + 1 AS timestamp_ntz)) AS to_time",
+            F.expr("greatest(start_time, CAST(day AS timestamp_ntz)) AS from_time"),
+            F.expr("least(end_time, CAST(day + 1 AS timestamp_ntz)) AS to_time"),
         )
     )
-    asked = materialize(asked)
-    minutes = with_finite(distinct_bars(published)).select(
-        code_of().alias("code"),
-        F.to_date("timestamp").alias("day"),
-        five_minute_start("timestamp").alias("window_start"),
-        "timestamp",
-        *BAR_VALUES,
-    )
-    period = F.col("period")
-    trade_time = (
-        F.when(period == "1d", day_start(F.col("day")))
-        .when(period == "5m", F.col("window_start"))
-        .otherwise(F.col("timestamp"))
-    )
-    slices = (
-        minutes.join(asked.select(*piece).distinct(), ["code", "day"])
+    return materialize(slices)
+
+
+def slice_bars(slices: DataFrame, published: DataFrame) -> DataFrame:
+    """The ``ANSWER_COLUMNS`` of each distinct ``SLICE``. Days that nobody asked for are dropped before any shuffle."""
+    day = [*INSTRUMENT, "day"]
+    wanted = broadcast_if_small(slices.select(*SLICE).distinct())
+    minutes = distinct_bars(published.withColumn("day", F.to_date("timestamp")).join(wanted, day, "left_semi"))
+    trade_time = "CASE period WHEN '1d' THEN CAST(day AS timestamp_ntz) WHEN '5m' THEN window_start ELSE timestamp END"
+    return (
+        with_finite(minutes)
+        .withColumn("window_start", five_minute_start("timestamp"))
+        .join(wanted, day)
         .where("timestamp BETWEEN from_time AND to_time")
-        .groupBy(*piece, trade_time.alias("trade_time"))
+        .groupBy(*SLICE, F.expr(trade_time).alias("trade_time"))
         .agg(*rollup_aggregates())
+        .withColumnRenamed("turnover", "amount")
+        .select(*SLICE, *ANSWER_COLUMNS)
     )
-    return slices.join(asked, piece).selectExpr(
-        "file_name", "trade_time", "code", "period", *PRICES, "volume", "turnover AS amount"
+
+
+def handed_out(per_slice: DataFrame, slices: DataFrame) -> DataFrame:
+    """Each row of a slice, once for every request that has the slice."""
+    # Spark would judge the slices' size by that of the requests, and might broadcast them.
+    return per_slice.join(slices.hint("merge"), SLICE)
+
+
+def requested_bars(requests: DataFrame, published: DataFrame) -> DataFrame:
+    """The bars that answer each valid history request, at its period."""
+    slices = request_slices(requests)
+    return handed_out(slice_bars(slices, published), slices).select(
+        "file_name", "trade_time", code_of().alias("code"), "period", *ANSWER_COLUMNS[1:]
     )
 
 

@@ -16,7 +16,7 @@ from barloom.operators.calendars import TradingCalendar
 from barloom.operators.columns import computed_once
 from barloom.operators.ordered import first_rows, id_block, latest, numbered
 from barloom.schemas import PRICES, TASK
-from barloom.session import materialize
+from barloom.session import as_lookup, materialize
 
 # A failed task is tried this many more times.
 RETRIES = 2
@@ -206,17 +206,23 @@ def history_floors(responses: DataFrame) -> DataFrame:
     The floor is bracketed once a request that ended before the oldest bar came back empty. Errors prove nothing.
     """
     evidence = materialize(
-        check_responses(responses).where(_IS_READABLE).select("ts_code", "verdict", "requested_end", "first_bar")
+        check_responses(responses)
+        .where(_IS_READABLE)
+        .groupBy("ts_code", F.expr("if(verdict = 'no_bars', requested_end, NULL) AS empty_end"))
+        .agg(F.count("*").alias("answers"), F.min("first_bar").alias("own_first_bar"))
     )
-    oldest = evidence.groupBy("ts_code").agg(F.count("*").alias("answers"), F.min("first_bar").alias("first_bar"))
-    empty_ends = evidence.where("verdict = 'no_bars'").select("ts_code", "requested_end").distinct()
+    oldest = evidence.groupBy("ts_code").agg(F.min("own_first_bar").alias("first_bar"))
     finding = first_label(
         {"always_empty": F.isnull("first_bar"), "floor_bracketed": F.isnotnull("last_empty_end")}, "floor_not_reached"
     )
     first_bar = F.col("first_bar")
     return (
-        oldest.join(empty_ends, "ts_code", "left")
-        .groupBy("ts_code", "answers", "first_bar")
-        .agg(F.expr("max(requested_end) FILTER (WHERE requested_end < first_bar) AS last_empty_end"))
+        evidence.join(as_lookup(oldest), "ts_code")
+        .groupBy("ts_code")
+        .agg(
+            F.sum("answers").alias("answers"),
+            F.min(first_bar).alias("first_bar"),
+            F.expr("max(empty_end) FILTER (WHERE empty_end < first_bar) AS last_empty_end"),
+        )
         .withColumns({"finding": finding, "starts_intraday": first_bar > at_minute(first_bar, MORNING_OPEN)})
     )

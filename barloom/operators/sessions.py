@@ -51,18 +51,17 @@ def session_completeness(bars: DataFrame) -> DataFrame:
 
 def intraday_gaps(bars: DataFrame) -> DataFrame:
     """The runs of session minutes without a bar, on the days on which an instrument has any."""
-    # One character per minute, '1' where there is a bar, between two more that close the gaps at either end.
+    # One byte per minute, '1' where there is a bar, between two more that close the gaps at either end.
     bits = F.substring(F.concat(*(F.reverse(F.lpad(F.bin(word), 64, "0")) for word in _WORDS)), 1, SESSION_MINUTES)
     day, slot = F.col("trade_date"), F.col("slot")
     return (
         _slotted(bars)
         .groupBy(*_DAY)
         .agg(*_minute_bits())
-        .select(*_DAY, F.concat(F.lit("1"), bits, F.lit("1")).alias("bits"))
-        .selectExpr(*_DAY, "bits", "binary(bits) AS bytes")
+        .select(*_DAY, F.concat(F.lit("1"), bits, F.lit("1")).cast("binary").alias("bits"))
         .selectExpr("*", f"explode(sequence(0, {SESSION_MINUTES - 1})) AS slot")
-        .where("substring(bytes, slot + 1, 2) = binary('10')")
-        .withColumn("minutes", F.expr("bigint(locate('1', bits, slot + 2) - slot - 2)"))
+        .where("substring(bits, slot + 1, 2) = binary('10')")
+        .withColumn("minutes", F.expr("bigint(instr(string(substring(bits, slot + 2)), '1') - 1)"))
         .select(
             *INSTRUMENT,
             slot_time(day, slot).alias("gap_start"),

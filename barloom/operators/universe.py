@@ -18,6 +18,7 @@ from barloom.functions.times import loose_date
 from barloom.operators.columns import computed_once, first_filled, require_columns
 from barloom.operators.ordered import latest, numbered
 from barloom.schemas import INSTRUMENT
+from barloom.session import as_lookup
 
 LISTED = ("L",)
 
@@ -146,7 +147,7 @@ def etf_list(funds: DataFrame, active: DataFrame | None, as_of: str) -> DataFram
     kept = (
         funds.select("line_no", *(or_empty(column).alias(column) for column in FUND_COLUMNS))
         .where("endswith(ts_code, '.SH') OR endswith(ts_code, '.SZ')")
-        .join(collected, "ts_code", "left")
+        .join(as_lookup(collected), "ts_code", "left")
         .where(is_active | (name.contains(ETF_MARK) & ~name.contains(FEEDER_MARK) & (listed != "")))
     )
     symbol, exchange = _code_parts()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from barloom.functions.text import first_label
 from barloom.operators.ordered import count_in_ranges, id_block, numbered
-from barloom.session import broadcast_if_small, materialize
+from barloom.session import as_lookup, broadcast_if_small, materialize
 
 # The columns that a raw file must have to pass validation.
 REQUIRED_COLUMNS = ("ts_code", "asset", "trade_time", "open", "close", "high", "low", "vol", "amount", "trade_date")
@@ -130,7 +130,7 @@ def validate_lines(
     facts = [f"if(error IS NULL, {fact}, NULL) AS {fact}" for fact in _FILE_FACTS]
     return (
         manifest.selectExpr(*line, "status", "raw_file AS file_path")
-        .join(files, "file_path", "left")
+        .join(as_lookup(files), "file_path", "left")
         .withColumn("error", error)
         .selectExpr(*line, "error", *facts, "file_path AS raw_file")
     )
@@ -164,7 +164,7 @@ def manifest_consistency(manifest: DataFrame, store_files: DataFrame, raw_bars:
         F.count("*").alias("file_rows"), F.min("trade_time").alias("earliest"), F.max("trade_time").alias("latest")
     )
     files = store_files.selectExpr("path AS file_path").join(contents, "file_path", "left").fillna({"file_rows": 0})
-    claims = materialize(lines.join(files, "file_path", "left"))
+    claims = materialize(lines.join(as_lookup(files), "file_path", "left"))
 
     # Only where a file's extremes overstep a line's range are its bars looked at one by one.
     overstepped = claims.where("earliest < start OR latest > end").select("line_no", "file_path", "start", "end")

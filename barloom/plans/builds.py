@@ -38,6 +38,12 @@ def raw_file_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return build.BuildPlan.of(store.files, store.bars).contributions()
 
 
+def mislabelled_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw files with rows of another instrument, outside the file's range, or with a wrong ``trade_date``."""
+    store = Tables(spark, data_dir).store()
+    return build.mislabelled_files(store.files, store.bars)
+
+
 def snapshot_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the snapshot from all raw files, and return it as read back."""
     built = build_snapshot(Tables(spark, data_dir).writable_store(), work_folder(spark, "dataset"))
@@ -68,7 +74,7 @@ def dataset_release(spark: SparkSession, data_dir: str) -> DataFrame:
     stock_list = read_lines(spark, tables.as_csv("universe_rows"))
     dataset = work_folder(spark, "dataset")
     release = release_dataset(tables.writable_store(), dataset, stock_list, tables.calendar_days(), _RELEASE)
-    return release.or_raise().drop("reused")
+    return release.or_raise().drop("reused", "files")
 
 
 def export_and_release(spark: SparkSession, data_dir: str) -> DataFrame:

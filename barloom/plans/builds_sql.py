@@ -67,6 +67,16 @@ SELECT file_path, symbol, exchange, count(place) AS records, count(*) FILTER (pl
 FROM sources LEFT JOIN ranked USING (file_path, symbol, exchange) ANTI JOIN failures USING (symbol, exchange)
 GROUP BY file_path, symbol, exchange"""
 
+_RANGE_IN_NAME = r"regexp_extract(file_path, '/bars_([0-9]{14})_([0-9]{14})\.parquet$', ['lo', 'hi'])"
+
+MISLABELLED_RAW_FILES_SQL = f"""{_with_build()}
+SELECT file_path, count(*) AS records, count(*) FILTER (ts_code != symbol || '.' || exchange) AS foreign_code_rows,
+       count(*) FILTER (trade_time < try_strptime(named.lo, '%Y%m%d%H%M%S')
+                        OR trade_time > try_strptime(named.hi, '%Y%m%d%H%M%S')) AS outside_range_rows,
+       count(*) FILTER (trade_date != strftime(trade_time, '%Y%m%d')) AS wrong_date_rows
+FROM (SELECT *, {_RANGE_IN_NAME} AS named FROM sources) JOIN all_rows USING (file_path)
+GROUP BY file_path HAVING foreign_code_rows + outside_range_rows + wrong_date_rows > 0"""
+
 SNAPSHOT_BUILD_REUSE_SQL = f"""{_with_build()}
 SELECT symbol, exchange, 'reused' AS outcome, input_files, count(*) AS records, 0 AS duplicate_records_removed,
        min(timestamp) AS first_timestamp, max(timestamp) AS last_timestamp

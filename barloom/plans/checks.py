@@ -51,6 +51,11 @@ def store_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile.reconcile_store(store.files, receipts, tables["manifest_rows"])
 
 
+def legacy_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each raw file has a whole copy in the legacy layout, and which legacy files have no source."""
+    return reconcile.reconcile_legacy(Tables(spark, data_dir)["store_files"])
+
+
 def universe_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether every listed stock was exported and published, and which exports nobody asked for."""
     tables = Tables(spark, data_dir)

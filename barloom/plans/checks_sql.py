@@ -41,6 +41,13 @@ FROM (SELECT raw_file, raw_file IN (SELECT path FROM store_files) AS in_store, s
              (SELECT count(*) FROM lines WHERE lines.raw_file = known.raw_file) AS manifest_lines
       FROM known LEFT JOIN checked USING (raw_file))"""
 
+LEGACY_RECONCILIATION_SQL = """
+SELECT regexp_replace(path, '^[a-z]+/1min/', '') AS path, max(size_bytes) FILTER (path LIKE 'raw/%') AS raw_bytes,
+       max(size_bytes) FILTER (path LIKE 'legacy/%') AS legacy_bytes,
+       CASE WHEN raw_bytes = legacy_bytes THEN 'ok' WHEN count(*) = 2 THEN 'torn'
+            WHEN raw_bytes IS NULL THEN 'no_source' ELSE 'not_promoted' END AS state
+FROM store_files WHERE path LIKE 'raw/1min/%.parquet' OR path LIKE 'legacy/1min/%.parquet' GROUP BY 1"""
+
 UNIVERSE_RECONCILIATION_SQL = f"""
 SELECT *, CASE WHEN NOT in_universe THEN 'not_intended' WHEN last_status IS NULL THEN 'never_exported'
                WHEN last_status != 'complete' THEN 'last_export_failed' WHEN NOT is_published THEN 'not_published'

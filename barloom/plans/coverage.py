@@ -27,7 +27,7 @@ def observed_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coverage_by_instrument(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of its expected trading days each published instrument has bars on."""
-    return _measured(Tables(spark, data_dir)).by_instrument().select(*INSTRUMENT, *coverage.COVERAGE_COLUMNS)
+    return _measured(Tables(spark, data_dir)).by_instrument.select(*INSTRUMENT, *coverage.COVERAGE_COLUMNS)
 
 
 def missing_intervals(spark: SparkSession, data_dir: str) -> DataFrame:

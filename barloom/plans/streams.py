@@ -5,10 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from barloom.functions.times import epoch_seconds
 from barloom.operators.calendars import TradingCalendar
 from barloom.session import work_folder
 from barloom.sinks.snapshot import Snapshot
@@ -19,36 +17,36 @@ from barloom.streaming.requests import RequestCounter, RequestServer
 from barloom.streaming.runner import replay
 
 
-def _replay_by_time(table: DataFrame, start: Callable[[DataFrame], StreamingQuery], time: str = "written_at") -> None:
-    replay(table, epoch_seconds(F.col(time)), work_folder(table.sparkSession, "inbox"), start)
+def _replay(table: DataFrame, start: Callable[[DataFrame], StreamingQuery], arrival: str = "written_at") -> None:
+    replay(table, arrival, work_folder(table.sparkSession, "inbox"), start)
 
 
 def stream_serve_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve the request files as they arrive. Returns the envelopes."""
     tables = Tables(spark, data_dir)
-    server = RequestServer(lambda: tables["published_bars"], tables["sector_members"], work_folder(spark, "answers"))
-    _replay_by_time(tables["request_files"], server.start)
+    server = RequestServer(lambda _: tables["published_bars"], tables["sector_members"], work_folder(spark, "answers"))
+    _replay(tables["request_files"], server.start)
     return server.read(spark).drop("output")
 
 
 def stream_request_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Completed and failed requests per hour, with running totals."""
     counter = RequestCounter(work_folder(spark, "request_counts"))
-    _replay_by_time(Tables(spark, data_dir)["request_files"], counter.start)
+    _replay(Tables(spark, data_dir)["request_files"], counter.start)
     return counter.read(spark)
 
 
 def stream_response_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the responses as raw files and receipts as they arrive. Returns the state of each task."""
     ingest = ResponseIngest(work_folder(spark, "store"))
-    replay(Tables(spark, data_dir)["bar_responses"], F.col("response_id"), work_folder(spark, "inbox"), ingest.start)
+    _replay(Tables(spark, data_dir)["bar_responses"], ingest.start, "response_id")
     return ingest.read(spark)
 
 
 def stream_batch_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """The progress of each export, followed from its receipts."""
     progress = ExportProgress(work_folder(spark, "progress"))
-    _replay_by_time(Tables(spark, data_dir)["receipts"], progress.start)
+    _replay(Tables(spark, data_dir)["receipts"], progress.start)
     return progress.read(spark)
 
 
@@ -56,21 +54,21 @@ def stream_overlay_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert raw files into a copy of the snapshot as they arrive. Returns the snapshot."""
     tables, folder = Tables(spark, data_dir), work_folder(spark, "overlay")
     snapshot = Snapshot.copy_of(tables["published_bars"], f"{folder}/snapshot")
-    _replay_by_time(tables["raw_bars"], SnapshotUpdater(snapshot, folder).start)
+    _replay(tables["raw_bars"], SnapshotUpdater(snapshot, folder).start)
     return snapshot.read()
 
 
 def stream_resample_5m(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-minute bars, rolled up as the minute bars arrive."""
     windows = FiveMinuteBars(work_folder(spark, "five_minute_bars"))
-    _replay_by_time(Tables(spark, data_dir)["published_bars"], windows.start, "timestamp")
+    _replay(Tables(spark, data_dir)["published_bars"], windows.start, "timestamp")
     return windows.read(spark)
 
 
 def stream_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily bars, maintained through re-exports and late corrections."""
     days = DailyBars(work_folder(spark, "daily_bars"))
-    _replay_by_time(Tables(spark, data_dir)["raw_bars"], days.start)
+    _replay(Tables(spark, data_dir)["raw_bars"], days.start)
     return days.read(spark)
 
 
@@ -78,5 +76,5 @@ def stream_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each code's freshness and open gaps, tracked as raw files arrive."""
     tables = Tables(spark, data_dir)
     tracker = CoverageTracker(TradingCalendar.from_documents(tables["calendar_files"]), work_folder(spark, "coverage"))
-    _replay_by_time(tables["raw_bars"], tracker.start)
+    _replay(tables["raw_bars"], tracker.start)
     return tracker.read(spark)

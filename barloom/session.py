@@ -63,13 +63,22 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
-    """``frame`` marked for broadcast if it measures at most ``BROADCAST_BYTES``, else left to a shuffle join.
+    """``frame`` marked for broadcast if it measures at most ``BROADCAST_BYTES``, else for a sort-merge join.
 
     Measuring reads ``frame``, so pass one that is materialized. It pays where the other side of the join is a
     table of bars, which adaptive execution would shuffle before it learns that it need not.
     """
     size = frame.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return F.broadcast(frame) if size <= BROADCAST_BYTES else frame
+    return F.broadcast(frame) if size <= BROADCAST_BYTES else frame.hint("merge")
+
+
+def as_lookup(frame: DataFrame) -> DataFrame:
+    """``frame``, which has one row per key, made ready for a join with rows among which one key may be hot.
+
+    Adaptive execution splits a hot key only if both sides of the join come straight from a shuffle, and an aggregate
+    on the join key needs none. Coalescing to more partitions than there are just hides how it is partitioned.
+    """
+    return frame.coalesce(1 << 24)
 
 
 def spread(frame: DataFrame, key: str) -> DataFrame:

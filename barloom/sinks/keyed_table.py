@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.operators.ordered import latest
-from barloom.storage import exists
+from barloom.sinks.editions import latest_edition, new_edition
 
 
 @dataclass(frozen=True)
@@ -27,13 +28,31 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         tagged = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        tagged.write.parquet(self.folder, mode="append", partitionBy=list(self.partition_by), compression="zstd")
+        with nullcontext(latest_edition(self.folder)) if self._exists() else new_edition(self.folder) as path:
+            self._append(tagged, path)
 
     def changes(self, spark: SparkSession) -> DataFrame:
         """Every version of every row, with its ``batch_id``."""
-        reader = spark.read.schema(f"{self.schema}, batch_id bigint")
-        return reader.parquet(self.folder) if exists(self.folder) else reader.parquet()
+        paths = [latest_edition(self.folder)] if self._exists() else []
+        return spark.read.schema(f"{self.schema}, batch_id bigint").parquet(*paths)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current row of each key."""
         return latest(self.changes(spark), self.keys, ["batch_id"]).drop("batch_id")
+
+    def compact(self, spark: SparkSession) -> None:
+        """Start a new edition without superseded rows. Run it now and then, while the stream is stopped.
+
+        What the last batch replaced is kept, as that batch may yet be replayed.
+        """
+        changes = self.changes(spark)
+        is_last = F.col("batch_id") == F.lit(changes.select(F.max("batch_id")).first()[0])
+        kept = latest(changes.withColumn("is_last", is_last), [*self.keys, "is_last"], ["batch_id"])
+        with new_edition(self.folder) as path:
+            self._append(kept.drop("is_last"), path)
+
+    def _exists(self) -> bool:
+        return latest_edition(self.folder) != self.folder
+
+    def _append(self, rows: DataFrame, path: str) -> None:
+        rows.write.parquet(path, mode="append", partitionBy=list(self.partition_by), compression="zstd")

@@ -82,6 +82,11 @@ class Snapshot:
         """For rows of ``read``, the file they came from, relative to the folder."""
         return F.substring_index("_metadata.file_path", "/", -3 if self.split_by_year else -2)
 
+    def file_pattern(self) -> Column:
+        """For an instrument, a glob that matches its files, relative to the folder."""
+        year = [F.lit("*")] if self.split_by_year else []
+        return F.concat_ws("/", safe_name(F.col("exchange")), *year, _file_name())
+
     def read_instruments(self, instruments: DataFrame) -> DataFrame:
         """The rows of some instruments, from only the files that bear their symbols."""
         names = instruments.select(_file_name().alias("name")).distinct()

@@ -15,7 +15,6 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from barloom.operators.leaks import MARKER_SCAN_BYTES
@@ -93,8 +92,9 @@ def _all_entries(system: fs.FileSystem, root: str, path: str, is_folder: bool) -
 
 def list_files(spark: SparkSession, folder: str, *subfolders: str) -> DataFrame:
     """The ``path``, relative to ``folder``, of every file in it or in the given ``subfolders``."""
-    starts = spark.range(1, numPartitions=1).select(F.explode(F.lit(list(subfolders) or [""])).alias("path"))
-    top = _visit(starts, folder, _top_entries, _ENTRY)
+    # Starting from an RDD leaves the size unknown. Otherwise Spark takes any listing for tiny, and broadcasts it.
+    starts = spark.sparkContext.parallelize([(path,) for path in subfolders or ("",)], 1)
+    top = _visit(spark.createDataFrame(starts, "path string"), folder, _top_entries, _ENTRY)
     return _visit(over_all_cores(top), folder, _all_entries, _ENTRY).where("NOT is_folder").select("path")
 
 

@@ -51,8 +51,14 @@ def typed(cells: DataFrame, types: Mapping[str, str]) -> DataFrame:
 
 
 def read_manifest(spark: SparkSession, path: str) -> DataFrame:
-    """A manifest CSV with at least the columns of ``manifest_rows``. Further columns stay text."""
-    return typed(read_lines(spark, path), column_types(TABLE_SCHEMAS["manifest_rows"]))
+    """A manifest CSV with at least the columns of ``manifest_rows``. Further columns stay text.
+
+    The row count may also be headed ``rows``, as it is in receipts.
+    """
+    lines = read_lines(spark, path)
+    if "row_count" not in lines.columns:
+        lines = lines.withColumnRenamed("rows", "row_count")
+    return typed(lines, column_types(TABLE_SCHEMAS["manifest_rows"]))
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:

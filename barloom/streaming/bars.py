@@ -14,13 +14,14 @@ from barloom.operators.calendars import TradingCalendar
 from barloom.operators.ordered import latest
 from barloom.operators.overlay import incoming_bars, unusable_rows, usable_rows
 from barloom.operators.raw_history import RAW_BAR, identified_rows
-from barloom.schemas import ARRIVAL_ORDER, BAR_KEY, INSTRUMENT, PRICES, TABLE_SCHEMAS
+from barloom.schemas import ARRIVAL_ORDER, BAR_VALUES, INSTRUMENT, PRICES, TABLE_SCHEMAS
 from barloom.session import run_concurrently
 from barloom.sinks.keyed_table import KeyedTable
 from barloom.sinks.snapshot import Snapshot
 from barloom.streaming.runner import start_batches
 
 _PRICE_FIELDS = "open double, high double, low double, close double"
+_WINDOW = [*INSTRUMENT, "window_start", "event_time"]
 
 
 @dataclass(frozen=True)
@@ -71,21 +72,24 @@ class FiveMinuteBars:
 
     def start(self, bars: DataFrame, every: str | None = None) -> StreamingQuery:
         # A watermark needs an instant, so the market's wall clock is read as UTC for that purpose alone.
+        # A window's state is its set of up to five bars. Unlike dropDuplicates, that sheds repeats before the shuffle.
         windows = (
             with_finite(bars)
             .withColumn("window_start", five_minute_start("timestamp"))
             .withColumn("event_time", F.timestamp_seconds(epoch_seconds(F.col("window_start"))))
             .withWatermark("event_time", self.lateness)
-            .dropDuplicates([*BAR_KEY, "event_time"])
-            .groupBy(*INSTRUMENT, "window_start", "event_time")
-            .agg(*rollup_aggregates())
-            .drop("event_time")
+            .groupBy(*_WINDOW)
+            .agg(F.collect_set(F.struct("timestamp", *BAR_VALUES)).alias("minutes"))
         )
-        return start_batches(windows, self._windows.upsert, self.folder, "update", every)
+        return start_batches(windows, self._store, self.folder, "update", every)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self._windows.read(spark)
 
+    def _store(self, windows: DataFrame, batch_id: int) -> None:
+        rolled = windows.select(*_WINDOW, F.inline("minutes")).groupBy(*_WINDOW).agg(*rollup_aggregates())
+        self._windows.upsert(rolled.drop("event_time"), batch_id)
+
 
 @dataclass(frozen=True)
 class DailyBars:

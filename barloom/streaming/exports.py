@@ -16,7 +16,7 @@ from barloom.operators.ordered import latest
 from barloom.operators.receipts import export_progress
 from barloom.operators.responses import RETRIES, check_responses, used_attempts
 from barloom.schemas import TABLE_SCHEMAS, TASK
-from barloom.session import materialize, run_concurrently, spread
+from barloom.session import as_lookup, materialize, run_concurrently, spread
 from barloom.sinks.editions import latest_edition
 from barloom.sinks.keyed_table import KeyedTable
 from barloom.sinks.reports import write_parquet_report
@@ -61,13 +61,14 @@ class ResponseIngest:
         """Every task seen so far: 'complete', 'failed' or still 'pending'."""
         return self._tasks.read(spark)
 
-    def ingest(self, responses: DataFrame, batch_id: int) -> None:
-        spark, responses = responses.sparkSession, spread(responses, "response_id")
+    def ingest(self, batch: DataFrame, batch_id: int) -> None:
+        spark, responses = batch.sparkSession, spread(batch, "response_id")
         # A replayed batch must not see what it recorded the first time.
-        earlier = latest(self._tasks.changes(spark).where(F.col("batch_id") < batch_id), TASK, ["batch_id"])
+        recorded = self._tasks.changes(spark).where(F.col("batch_id") < batch_id)
+        earlier = latest(recorded.join(batch.select(*TASK).distinct(), TASK, "left_semi"), TASK, ["batch_id"])
         awaited = (
             check_responses(responses)
-            .join(earlier.selectExpr(*TASK, "attempts", "status AS task_status"), TASK, "left")
+            .join(as_lookup(earlier.selectExpr(*TASK, "attempts", "status AS task_status")), TASK, "left")
             .where("task_status IS NULL OR task_status = 'pending'")
         )
         used = materialize(used_attempts(awaited, self.retries, zero_if_null("attempts")))

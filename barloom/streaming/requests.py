@@ -11,9 +11,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from barloom.functions.paths import safe_name
 from barloom.functions.times import at_minute
-from barloom.operators.requests import ANSWER_COLUMNS, history_requests, requested_bars, validate_requests
+from barloom.operators.requests import (
+    ANSWER_COLUMNS,
+    SLICE,
+    handed_out,
+    history_requests,
+    request_slices,
+    slice_bars,
+    validate_requests,
+)
 from barloom.operators.universe import memberships
-from barloom.session import materialize, run_concurrently
+from barloom.schemas import INSTRUMENT
+from barloom.session import as_lookup, materialize, run_concurrently
 from barloom.sinks.files import allowing_empty, text_encoder, write_files
 from barloom.sinks.keyed_table import KeyedTable
 from barloom.sinks.reports import CSV_DIALECT
@@ -39,11 +48,13 @@ class RequestServer:
 
     The envelope's ``output`` names a CSV file: the bars of a history request, or the codes of a universe request,
     which all requests for one sector share. An empty answer is still ok, and is a file with only its header. Answers
-    go by file name, since ids may repeat. ``read_published`` is called for each batch, so that a long-running server
-    sees updates to the snapshot.
+    go by file name, since ids may repeat.
+
+    ``read_bars`` gives at least the published bars of the instruments passed to it, as ``Snapshot.read_instruments``
+    does. It is called for each batch, so a long-running server sees updates to the snapshot.
     """
 
-    read_published: Callable[[], DataFrame]
+    read_bars: Callable[[DataFrame], DataFrame]
     sector_members: DataFrame
     folder: str
 
@@ -67,7 +78,7 @@ class RequestServer:
         is_history = "verdict = 'ok' AND action = 'history'"
         envelopes = materialize(
             requests.join(bar_counts, "file_name", "left")
-            .join(code_counts, "sector", "left")
+            .join(as_lookup(code_counts), "sector", "left")
             .withColumn("output", F.when(F.expr(is_history), _bars_path()).otherwise(_codes_path()))
             .selectExpr(
                 "file_name",
@@ -92,20 +103,26 @@ class RequestServer:
         )
 
     def _write_bars(self, requests: DataFrame) -> DataFrame:
-        bars = materialize(requested_bars(requests, self.read_published()))
+        """Write the answer to each history request, and return the size and time span of those that have bars."""
+        slices = request_slices(requests)
+        bars = slice_bars(slices, self.read_bars(slices.select(*INSTRUMENT).distinct()))
         line = F.array_join(F.array(*(F.col(name).cast("string") for name in ANSWER_COLUMNS)), ",", "")
-        lines = bars.select("file_name", "trade_time", line.alias("text")).unionByName(
-            history_requests(requests).select("file_name"), allowMissingColumns=True
-        )
+        lines = materialize(bars.select(*SLICE, "trade_time", line.alias("text")))
+        rows = handed_out(lines, slices.withColumn("path", _bars_path())).select("path", "trade_time", "text")
+        files = history_requests(requests).select(_bars_path().alias("path"))
         encoder = allowing_empty(text_encoder(",".join(ANSWER_COLUMNS)), "text")
-        write_files(lines.withColumn("path", _bars_path()).drop("file_name"), self.folder, encoder, ["trade_time"])
-        return bars.groupBy("file_name").agg(
-            F.count("*").alias("row_count"),
-            F.min("trade_time").alias("first_time"),
-            F.max("trade_time").alias("last_time"),
+        write_files(rows.unionByName(files, allowMissingColumns=True), self.folder, encoder, ["trade_time"])
+        spans = lines.groupBy(*SLICE).agg(
+            F.count("*").alias("rows"), F.min("trade_time").alias("first"), F.max("trade_time").alias("last")
+        )
+        return (
+            handed_out(spans, slices)
+            .groupBy("file_name")
+            .agg(F.sum("rows").alias("row_count"), F.min("first").alias("first_time"), F.max("last").alias("last_time"))
         )
 
     def _write_codes(self, requests: DataFrame) -> DataFrame:
+        """Write the code list of each sector asked for, and return their lengths."""
         sectors = requests.select("sector").dropna().distinct()
         codes = materialize(sectors.join(memberships(self.sector_members), "sector", "left"))
         line = F.when(F.isnotnull("ts_code"), F.to_csv(F.struct("ts_code"), CSV_DIALECT))

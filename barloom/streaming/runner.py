@@ -5,18 +5,15 @@ from __future__ import annotations
 from collections.abc import Callable
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 # A batch takes at most this many files, so that a backlog is worked off in steps of bounded size.
 FILES_PER_BATCH = 10_000
 
 
-def parquet_stream(
-    spark: SparkSession, inbox: str, schema: StructType | str, files_per_batch: int = FILES_PER_BATCH
-) -> DataFrame:
+def parquet_stream(spark: SparkSession, inbox: str, schema: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The rows of the Parquet files that arrive in ``inbox``, oldest files first."""
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(inbox)
 
@@ -47,16 +44,17 @@ def start_batches(
 
 
 def replay(
-    table: DataFrame, arrival: Column, inbox: str, start: Callable[[DataFrame], StreamingQuery], slices: int = 3
+    table: DataFrame, arrival: str, inbox: str, start: Callable[[DataFrame], StreamingQuery], slices: int = 3
 ) -> None:
-    """Backfill a streaming job from an archived table, in the order of the number ``arrival``.
+    """Backfill a streaming job from an archived table, in the order of its column ``arrival``, which has no nulls.
 
     All rows are delivered to ``inbox``, unchanged, in slices of about equal size. After each slice the job is
-    started from its checkpoint, works off the slice and stops.
+    started from its checkpoint, takes the slice as one batch, and stops. More slices make smaller batches.
     """
-    shares = [step / slices for step in range(1, slices)]
-    cuts = table.select(F.percentile_approx(arrival, shares, 100)).first()[0] if shares else None
-    for after, through in pairwise([None, *sorted(set(cuts or ())), None]):
-        rows = table if after is None else table.where(arrival > after)
-        (rows if through is None else rows.where(arrival <= through)).write.parquet(inbox, mode="append")
-        start(parquet_stream(table.sparkSession, inbox, table.schema)).awaitTermination()
+    column, kind = F.col(arrival), table.schema[arrival].dataType
+    quantiles = F.percentile_approx(column, [step / slices for step in range(slices)], 100 * slices)
+    cuts = dict.fromkeys((table.select(quantiles.cast("array<string>")).first()[0] or [])[1:])
+    for after, through in pairwise([None, *(F.lit(cut).cast(kind) for cut in cuts), None]):
+        rows = table if after is None else table.where(column > after)
+        (rows if through is None else rows.where(column <= through)).write.parquet(inbox, mode="append")
+        start(table.sparkSession.readStream.schema(table.schema).parquet(inbox)).awaitTermination()

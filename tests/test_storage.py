@@ -16,6 +16,7 @@ from barloom.operators.universe import listings, select_instruments
 from barloom.plans.builds import snapshot_write_audit
 from barloom.sinks import snapshot as snapshots
 from barloom.sinks.files import ROW_GROUP_ROWS, parquet_encoder, text_encoder, write_files
+from barloom.sinks.keyed_table import KeyedTable
 from barloom.sinks.reports import write_csv_report
 from barloom.sinks.snapshot import Snapshot
 from barloom.sources.folders import list_files
@@ -88,6 +89,16 @@ def test_row_groups_are_bounded(spark, folder):
     assert file.read()["id"].to_pylist() == list(range(500_007))
 
 
+def test_compaction_keeps_current_rows_and_what_a_replay_needs(spark, folder):
+    table = KeyedTable(folder, "id bigint, version int", ["id"])
+    assert table.read(spark).isEmpty()
+    for batch_id, keys in enumerate([3, 2, 1]):
+        table.upsert(spark.range(keys).withColumn("version", F.lit(batch_id)), batch_id)
+    table.compact(spark)
+    assert rows_of(table.changes(spark), "id", "version") == [(0, 1), (0, 2), (1, 1), (2, 0)]
+    assert rows_of(table.read(spark)) == [(0, 2), (1, 1), (2, 0)]
+
+
 def test_listing_finds_every_file_of_a_wide_tree(spark, tmp_path):
     paths = sorted(["_top.json", *(f"a/{n}/deep/_{n}.json" for n in range(1100))])
     for path in paths:
@@ -162,8 +173,13 @@ def test_write_audit_reports_what_was_written(spark, awkward_dir):
     assert rows_of(audit.withColumn("size_bytes", F.col("size_bytes") > 0)) == expected
 
 
-def test_only_measured_small_frames_are_broadcast(spark, monkeypatch):
+@pytest.mark.parametrize(("rows", "join"), [(5, "BroadcastHashJoin"), (50, "SortMergeJoin")])
+def test_only_measured_small_frames_are_broadcast(spark, monkeypatch, capsys, rows, join):
     monkeypatch.setattr(session, "BROADCAST_BYTES", 100)
-    small, large = spark.range(5), spark.range(50)
-    assert session.broadcast_if_small(small) is not small
-    assert session.broadcast_if_small(large) is large
+    spark.range(1000).join(session.broadcast_if_small(spark.range(rows)), "id").explain()
+    assert join in capsys.readouterr().out
+
+
+def test_a_listing_is_not_taken_for_small(spark, folder, capsys):
+    list_files(spark, folder).join(session.materialize(list_files(spark, folder)), "path").explain()
+    assert "Broadcast" not in capsys.readouterr().out
