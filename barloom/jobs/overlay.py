@@ -40,13 +40,13 @@ def apply_bars(
         if baseline is not None:
             return materialize(overlay_counters(baseline, incoming))
         # Bars are compared only in the touched years. The other years just add to an instrument's size.
-        sizes = snapshot.read_instruments(keys.select(*INSTRUMENT).distinct()).groupBy(*INSTRUMENT).count()
-        size = zero_if_null("count")
+        sizes = snapshot.row_counts(keys.select(*INSTRUMENT).distinct())
+        size = zero_if_null("records")
         return materialize(
             overlay_counters(touched, incoming)
             .join(sizes, INSTRUMENT, "left")
             .withColumns({"rows_before": size, "rows_after": size + F.col("rows_added")})
-            .drop("count")
+            .drop("records")
         )
 
     counters, update = run_concurrently(snapshot.spark, count, lambda: snapshot.stage_upsert(incoming, touched))

@@ -17,6 +17,7 @@ TASK = ["ts_code", "asset", "requested_start", "requested_end"]
 
 # The order in which raw rows reached the store. A later row corrects an earlier one.
 ARRIVAL_ORDER = ["written_at", "file_path", "row_no"]
+ARRIVAL_SCHEMA = "file_path string, row_no bigint, written_at timestamp_ntz"
 
 PUBLIC_SCHEMA = (
     "symbol string, exchange string, timestamp timestamp_ntz, "
@@ -28,7 +29,7 @@ RAW_SCHEMA = (
 )
 
 TABLE_SCHEMAS = {
-    "raw_bars": f"{RAW_SCHEMA}, file_path string, row_no bigint, written_at timestamp_ntz",
+    "raw_bars": f"{RAW_SCHEMA}, {ARRIVAL_SCHEMA}",
     "published_bars": PUBLIC_SCHEMA,
     "bar_responses": (
         "response_id bigint, ts_code string, asset string, requested_start timestamp_ntz, "

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,8 +27,10 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         tagged = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        with nullcontext(latest_edition(self.folder)) if self._exists() else new_edition(self.folder) as path:
-            self._append(tagged, path)
+        if self._exists():
+            self._append(tagged, latest_edition(self.folder))
+        else:
+            self._start_edition(tagged)
 
     def changes(self, spark: SparkSession) -> DataFrame:
         """Every version of every row, with its ``batch_id``."""
@@ -48,8 +49,11 @@ class KeyedTable:
         changes = self.changes(spark)
         is_last = F.col("batch_id") == F.lit(changes.select(F.max("batch_id")).first()[0])
         kept = latest(changes.withColumn("is_last", is_last), [*self.keys, "is_last"], ["batch_id"])
+        self._start_edition(kept.drop("is_last"))
+
+    def _start_edition(self, rows: DataFrame) -> None:
         with new_edition(self.folder) as path:
-            self._append(kept.drop("is_last"), path)
+            self._append(rows, path)
 
     def _exists(self) -> bool:
         return latest_edition(self.folder) != self.folder

@@ -12,10 +12,11 @@ from barloom.functions.paths import safe_name
 from barloom.operators.bars import distinct_bars
 from barloom.operators.ordered import latest
 from barloom.schemas import BAR_KEY, INSTRUMENT, PRICES, PUBLIC_COLUMNS, PUBLIC_SCHEMA, SCHEMA_VERSION, arrow_schema
-from barloom.session import broadcast_if_small, materialize
+from barloom.session import materialize
 from barloom.sinks.editions import latest_edition, new_edition, time_stamp
 from barloom.sinks.files import DRAFTS_SCHEMA, FILE_KEY, by_file, commit_drafts, draft_files, parquet_encoder
-from barloom.storage import exists, read_json, write_json
+from barloom.sources.folders import describe_files, read_parquet_files
+from barloom.storage import exists, read_json, subfolders, write_json
 
 FILE_SCHEMA = arrow_schema(PUBLIC_SCHEMA, required=BAR_KEY)
 FOOTER = {"dataset_schema_version": str(SCHEMA_VERSION)}
@@ -23,8 +24,6 @@ ZSTD_LEVEL = 7
 
 STATE_FILE = "_snapshot.json"
 JOURNAL = "_journal"
-# Up to this many files are picked by name, which spares opening the others.
-NAMED_FILES = 10_000
 
 _ENCODER = parquet_encoder(FILE_SCHEMA, FOOTER, compression_level=ZSTD_LEVEL, use_dictionary=INSTRUMENT)
 
@@ -84,20 +83,22 @@ class Snapshot:
 
     def file_pattern(self) -> Column:
         """For an instrument, a glob that matches its files, relative to the folder."""
-        year = [F.lit("*")] if self.split_by_year else []
-        return F.concat_ws("/", safe_name(F.col("exchange")), *year, _file_name())
+        return self._path(F.lit("*"))
+
+    def read_touched(self, keys: DataFrame) -> DataFrame:
+        """The rows of the files that bars with these ``keys`` fall into. No other file is listed or opened."""
+        years = keys.select(*INSTRUMENT, F.year("timestamp").alias("year")).distinct()
+        return self._read_files(years.select(self._path(F.col("year")).alias("path")))
 
     def read_instruments(self, instruments: DataFrame) -> DataFrame:
-        """The rows of some instruments, from only the files that bear their symbols."""
-        names = instruments.select(_file_name().alias("name")).distinct()
-        rows = _among(self.read().withColumn("name", F.col("_metadata.file_name")), names)
-        return rows.join(instruments, INSTRUMENT, "left_semi").select(*PUBLIC_COLUMNS)
+        """All rows of some distinct instruments."""
+        return self._read_files(self._possible_files(instruments))
 
-    def read_touched(self, incoming: DataFrame) -> DataFrame:
-        """The rows of the files that ``incoming`` bars fall into."""
-        one_per_year = incoming.groupBy(*INSTRUMENT, F.year("timestamp")).agg(F.max("timestamp").alias("timestamp"))
-        paths = self._with_path(one_per_year).select("path")
-        return _among(self.read().withColumn("path", self.stored_path()), paths).select(*PUBLIC_COLUMNS)
+    def row_counts(self, instruments: DataFrame) -> DataFrame:
+        """The stored ``records`` of some distinct instruments, from their files' footers."""
+        files = materialize(self._possible_files(instruments))
+        footers = describe_files(files, self.folder)
+        return files.join(footers, "path").groupBy(*INSTRUMENT).agg(F.sum("file_rows").alias("records"))
 
     def stage_upsert(self, incoming: DataFrame, touched: DataFrame) -> str:
         """Prepare the files for ``upsert`` from ``read_touched``. Nothing changes until ``commit``."""
@@ -122,13 +123,24 @@ class Snapshot:
         """Store the whole series of some instruments. ``bars`` are distinct, and may be derived from ``read``."""
         self.commit(self._stage(self._with_path(bars)))
 
+    def _path(self, year: Column) -> Column:
+        folders = [safe_name(F.col("exchange")), *([year.cast("string")] if self.split_by_year else [])]
+        return F.concat(F.concat_ws("/", *folders, safe_name(F.col("symbol"))), F.lit(".parquet"))
+
     def _with_path(self, bars: DataFrame) -> DataFrame:
-        year = [F.year("timestamp").cast("string")] if self.split_by_year else []
-        path = F.when(
-            F.expr(" OR ".join(f"{key} IS NULL" for key in BAR_KEY)),
-            F.raise_error("symbol, exchange and timestamp must not be null"),
-        ).otherwise(F.concat_ws("/", safe_name(F.col("exchange")), *year, _file_name()))
-        return bars.withColumn("path", path)
+        lacks_key = F.expr(" OR ".join(f"{key} IS NULL" for key in BAR_KEY))
+        refusal = F.raise_error("symbol, exchange and timestamp must not be null")
+        return bars.withColumn("path", F.when(lacks_key, refusal).otherwise(self._path(F.year("timestamp"))))
+
+    def _possible_files(self, instruments: DataFrame) -> DataFrame:
+        """Each instrument with the ``path`` it would have in each year that the snapshot has."""
+        exchanges = [name for name in subfolders(self.folder) if name != JOURNAL] if self.split_by_year else []
+        years = sorted({year for exchange in exchanges for year in subfolders(f"{self.folder}/{exchange}")})
+        in_years = instruments.select(*INSTRUMENT, F.explode(F.lit(years or [""])).alias("year"))
+        return in_years.withColumn("path", self._path(F.col("year")))
+
+    def _read_files(self, paths: DataFrame) -> DataFrame:
+        return read_parquet_files(paths, self.folder, PUBLIC_SCHEMA).select(*PUBLIC_COLUMNS)
 
     def _drafts(self, rows: DataFrame) -> DataFrame:
         cleaned = rows.withColumns({name: nan_as_null(name) for name in (*PRICES, "turnover")})
@@ -142,20 +154,3 @@ class Snapshot:
     def _save_state(self, pending: str | None = None) -> None:
         state = {"dataset_schema_version": SCHEMA_VERSION, "split_by_year": self.split_by_year, "pending": pending}
         write_json(f"{self.folder}/{STATE_FILE}", state)
-
-
-def _file_name() -> Column:
-    return F.concat(safe_name(F.col("symbol")), F.lit(".parquet"))
-
-
-def _among(rows: DataFrame, files: DataFrame) -> DataFrame:
-    """The ``rows`` that come from ``files``, whose only column holds safe names that ``rows`` has from file metadata.
-
-    A short list becomes a filter, with which Spark doesn't open the other files. A long one is joined.
-    """
-    (key,) = files.columns
-    few = files.take(NAMED_FILES + 1)
-    if len(few) > NAMED_FILES:
-        return rows.join(broadcast_if_small(materialize(files)), key, "left_semi")
-    names = "', '".join(file[key] for file in few)
-    return rows.where(f"{key} IN ('{names}')")

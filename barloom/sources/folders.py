@@ -1,4 +1,4 @@
-"""Listing a folder and describing its files, on the executors.
+"""Listing a folder, and describing and reading its files by name, on the executors.
 
 Spark's file sources skip names that start with an underscore, as receipts do, and show nothing of a Parquet footer.
 """
@@ -11,13 +11,16 @@ from collections import deque
 from collections.abc import Callable, Iterator
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from barloom.operators.leaks import MARKER_SCAN_BYTES
+from barloom.schemas import ARRIVAL_SCHEMA, arrow_schema
 from barloom.storage import locate, qualified
 
 _ENTRY = pa.schema({"path": pa.string(), "is_folder": pa.bool_()})
@@ -63,7 +66,7 @@ def _visit(paths: DataFrame, folder: str, visit: Callable[..., Iterator[Record]]
     return paths.mapInArrow(run, from_arrow_schema(schema, prefer_timestamp_ntz=True))
 
 
-def over_all_cores(paths: DataFrame) -> DataFrame:
+def _over_all_cores(paths: DataFrame) -> DataFrame:
     """Share out paths by count. They are few bytes, but each stands for a file's worth of work."""
     return paths.repartition(paths.sparkSession.sparkContext.defaultParallelism, "path")
 
@@ -95,7 +98,7 @@ def list_files(spark: SparkSession, folder: str, *subfolders: str) -> DataFrame:
     # Starting from an RDD leaves the size unknown. Otherwise Spark takes any listing for tiny, and broadcasts it.
     starts = spark.sparkContext.parallelize([(path,) for path in subfolders or ("",)], 1)
     top = _visit(spark.createDataFrame(starts, "path string"), folder, _top_entries, _ENTRY)
-    return _visit(over_all_cores(top), folder, _all_entries, _ENTRY).where("NOT is_folder").select("path")
+    return _visit(_over_all_cores(top), folder, _all_entries, _ENTRY).where("NOT is_folder").select("path")
 
 
 def _footer(file: pa.NativeFile) -> Record:
@@ -113,12 +116,15 @@ def _footer(file: pa.NativeFile) -> Record:
     }
 
 
+def _modified_at(info: fs.FileInfo) -> dt.datetime:
+    return info.mtime.astimezone(dt.timezone.utc).replace(tzinfo=None)
+
+
 def _description(system: fs.FileSystem, root: str, path: str) -> Iterator[Record]:
     info = system.get_file_info(f"{root}/{path}")
     if not info.is_file:
         return
-    modified_at = info.mtime.astimezone(dt.timezone.utc).replace(tzinfo=None)
-    record = {"path": path, "size_bytes": info.size, "modified_at": modified_at}
+    record = {"path": path, "size_bytes": info.size, "modified_at": _modified_at(info)}
     with system.open_input_file(info.path) as file:
         if path.lower().endswith(".parquet"):
             record.update(_footer(file))
@@ -133,7 +139,7 @@ def describe_files(paths: DataFrame, folder: str) -> DataFrame:
     A Parquet file also has the ``column_types``, ``file_rows`` and ``largest_row_group`` that its footer declares;
     a torn one has null there. Texts too large for one value have no ``content``: see ``read_passages``.
     """
-    return _visit(over_all_cores(paths.select("path")), folder, _description, _DESCRIPTION)
+    return _visit(_over_all_cores(paths.select("path")), folder, _description, _DESCRIPTION)
 
 
 def describe_folder(spark: SparkSession, folder: str, *subfolders: str) -> DataFrame:
@@ -148,4 +154,45 @@ def _passages(system: fs.FileSystem, root: str, path: str) -> Iterator[Record]:
 
 def read_passages(paths: DataFrame, folder: str) -> DataFrame:
     """The whole text of each ``path``, however large, as rows of ``content`` that end at line breaks."""
-    return _visit(over_all_cores(paths.select("path")), folder, _passages, _PASSAGE)
+    return _visit(_over_all_cores(paths.select("path")), folder, _passages, _PASSAGE)
+
+
+def _converted(batch: pa.RecordBatch, field: pa.Field) -> pa.Array:
+    """A column in the type of ``field``, cutting off fractions. One that is lacking or won't convert is null."""
+    if field.name not in batch.schema.names:
+        return pa.nulls(len(batch), field.type)
+    values = batch[field.name]
+    if pa.types.is_floating(values.type) and pa.types.is_integer(field.type):
+        values = pc.if_else(pc.is_finite(values), values, None)
+    try:
+        return values.cast(field.type, safe=False)
+    except (pa.ArrowInvalid, pa.ArrowNotImplementedError):
+        return pa.nulls(len(batch), field.type)
+
+
+def read_parquet_files(paths: DataFrame, folder: str, columns: str, *, convert: bool = False) -> DataFrame:
+    """The ``columns`` of those of ``paths`` that exist under ``folder``, with ``ARRIVAL_ORDER``.
+
+    Unlike Spark's reader this takes its paths from a DataFrame, so it lists nothing and opens no other file. A column
+    that is lacking or doesn't fit its type is an error, unless the caller asks to ``convert`` what can be converted.
+    """
+    uri, declared = qualified(folder), f"{columns}, {ARRIVAL_SCHEMA}"
+    wanted, schema = arrow_schema(columns), arrow_schema(declared)
+
+    def read_file(system: fs.FileSystem, info: fs.FileInfo, path: str) -> Iterator[pa.RecordBatch]:
+        with system.open_input_file(info.path) as file:
+            row_no = 0
+            for batch in pq.ParquetFile(file).iter_batches(use_threads=False):
+                values = [_converted(batch, field) if convert else batch[field.name] for field in wanted]
+                size = len(batch)
+                origin = pa.repeat(path, size), np.arange(row_no, row_no + size), pa.repeat(_modified_at(info), size)
+                yield pa.record_batch([*values, *origin], schema=schema)
+                row_no += size
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = locate(uri)
+        for path in (path for batch in batches for path in batch["path"].to_pylist()):
+            if (info := system.get_file_info(f"{root}/{path}")).is_file:
+                yield from read_file(system, info, path)
+
+    return _over_all_cores(paths.select("path")).mapInArrow(read, declared)

@@ -2,27 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.functions.paths import LEGACY_ROOT, RAW_ROOT
 from barloom.schemas import RAW_SCHEMA, TABLE_SCHEMAS, arrow_schema, column_types
 from barloom.session import broadcast_if_small, materialize
-from barloom.sources.folders import describe_files, list_files, over_all_cores
-from barloom.storage import exists, locate, qualified
+from barloom.sources.folders import describe_files, list_files, read_parquet_files
+from barloom.storage import exists, qualified
 
 FILE_SCHEMA = arrow_schema(RAW_SCHEMA)
 
-# Other writers store amounts with fractions, which the snapshot's turnover keeps.
-_CONVERTED_SCHEMA = TABLE_SCHEMAS["raw_bars"].replace("amount bigint", "amount double")
+# Other writers use other types, such as nanosecond times. Their amounts may have fractions, which turnover keeps.
+_FOREIGN_SCHEMA = RAW_SCHEMA.replace("amount bigint", "amount double")
 
 
 @dataclass(frozen=True)
@@ -57,7 +53,9 @@ class StoreContents:
         receipts = described.where("endswith(path, '_complete.json')")
 
         def open_bars() -> DataFrame:
-            return _scan_bars(spark, root) if only is None and _are_plain(raw_files) else _convert_bars(raw_files, root)
+            if only is None and _are_plain(raw_files):
+                return _scan_bars(spark, root)
+            return read_parquet_files(raw_files.where("file_rows > 0"), root, _FOREIGN_SCHEMA, convert=True)
 
         return cls(
             described.selectExpr(*column_types(TABLE_SCHEMAS["store_files"]), "false AS is_archived"),
@@ -144,36 +142,3 @@ def _scan_bars(spark: SparkSession, root: str) -> DataFrame:
         F.col("_metadata.row_index").alias("row_no"),
         F.expr("convert_timezone('UTC', CAST(_metadata.file_modification_time AS timestamp_ntz)) AS written_at"),
     )
-
-
-def _converted(batch: pa.RecordBatch, field: pa.Field) -> pa.Array:
-    """A column in the type of ``field``, cutting off fractions. One that is lacking or won't convert is null."""
-    if field.name not in batch.schema.names:
-        return pa.nulls(len(batch), field.type)
-    values = batch[field.name]
-    if pa.types.is_floating(values.type) and pa.types.is_integer(field.type):
-        values = pc.if_else(pc.is_finite(values), values, None)
-    try:
-        return values.cast(field.type, safe=False)
-    except (pa.ArrowInvalid, pa.ArrowNotImplementedError):
-        return pa.nulls(len(batch), field.type)
-
-
-def _convert_bars(files: DataFrame, root: str) -> DataFrame:
-    """Read files whose types differ from the raw schema, such as nanosecond times or volumes stored as doubles."""
-    uri, schema = qualified(root), arrow_schema(_CONVERTED_SCHEMA)
-    readable = files.where("file_rows > 0").select("path", "modified_at")
-
-    def read(listings: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, folder = locate(uri)
-        for file in (file for listing in listings for file in listing.to_pylist()):
-            with pq.ParquetFile(f"{folder}/{file['path']}", filesystem=system) as parquet:
-                row_no = 0
-                for batch in parquet.iter_batches():
-                    rows = len(batch)
-                    columns = [_converted(batch, schema.field(name)) for name in FILE_SCHEMA.names]
-                    path, time = pa.repeat(file["path"], rows), pa.repeat(file["modified_at"], rows)
-                    yield pa.record_batch([*columns, path, np.arange(row_no, row_no + rows), time], schema=schema)
-                    row_no += rows
-
-    return over_all_cores(readable).mapInArrow(read, _CONVERTED_SCHEMA)

@@ -38,6 +38,12 @@ def exists(path: str) -> bool:
     return system.get_file_info(location).type != fs.FileType.NotFound
 
 
+def subfolders(path: str) -> list[str]:
+    """The names of the folders directly inside ``path``."""
+    system, location = locate(path)
+    return [info.base_name for info in system.get_file_info(fs.FileSelector(location)) if not info.is_file]
+
+
 def is_within(path: str, folder: str) -> bool:
     """Whether ``path`` is ``folder`` or lies inside it."""
     (system, inner), (other_system, outer) = locate(path), locate(folder)

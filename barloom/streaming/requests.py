@@ -50,7 +50,7 @@ class RequestServer:
     which all requests for one sector share. An empty answer is still ok, and is a file with only its header. Answers
     go by file name, since ids may repeat.
 
-    ``read_bars`` gives at least the published bars of the instruments passed to it, as ``Snapshot.read_instruments``
+    ``read_bars`` takes bar keys and gives at least the published bars of their days, as ``Snapshot.read_touched``
     does. It is called for each batch, so a long-running server sees updates to the snapshot.
     """
 
@@ -105,7 +105,7 @@ class RequestServer:
     def _write_bars(self, requests: DataFrame) -> DataFrame:
         """Write the answer to each history request, and return the size and time span of those that have bars."""
         slices = request_slices(requests)
-        bars = slice_bars(slices, self.read_bars(slices.select(*INSTRUMENT).distinct()))
+        bars = slice_bars(slices, self.read_bars(slices.selectExpr(*INSTRUMENT, "from_time AS timestamp")))
         line = F.array_join(F.array(*(F.col(name).cast("string") for name in ANSWER_COLUMNS)), ",", "")
         lines = materialize(bars.select(*SLICE, "trade_time", line.alias("text")))
         rows = handed_out(lines, slices.withColumn("path", _bars_path())).select("path", "trade_time", "text")

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from barloom.session import SHARED_ARTIFACTS, temporary_settings
+
 # A batch takes at most this many files, so that a backlog is worked off in steps of bounded size.
 FILES_PER_BATCH = 10_000
 
@@ -40,7 +42,8 @@ def start_batches(
     """
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle)
     timed = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return timed.option("checkpointLocation", f"{folder}/checkpoint").start()
+    with temporary_settings(stream.sparkSession, SHARED_ARTIFACTS):
+        return timed.option("checkpointLocation", f"{folder}/checkpoint").start()
 
 
 def replay(

@@ -123,9 +123,7 @@ def test_snapshot_refuses_a_null_key(spark, folder):
     assert not file_states(folder)
 
 
-@pytest.mark.parametrize("named_files", [0, snapshots.NAMED_FILES])
-def test_upsert_rewrites_only_the_years_it_touches(spark, folder, monkeypatch, named_files):
-    monkeypatch.setattr(snapshots, "NAMED_FILES", named_files)
+def test_upsert_rewrites_only_the_years_it_touches(spark, folder):
     kept = [bar("000001.SZ", "2024-12-31"), bar("000001.SH", "2025-01-02"), bar("000001.SZ", "2025-01-03")]
     snapshot = Snapshot.create(published(spark, *kept, bar("000001.SZ", "2025-01-02")), folder)
     before = file_states(snapshot.folder, "0*.parquet")
@@ -163,6 +161,16 @@ def test_a_foreign_folder_is_updated_in_place_and_audited(spark, tmp_path):
     assert audit.problem and rows_of(audit.rows, "file_path") == [("SZ/000002.parquet",)]
 
 
+def test_an_upsert_refuses_to_rewrite_a_file_that_it_cannot_read_whole(spark, tmp_path):
+    (tmp_path / "SZ").mkdir()
+    table = arrow_table("published_bars", [bar("000001.SZ", "2025-01-02")])
+    pq.write_table(table.rename_columns({"volume": "shares"}), tmp_path / "SZ/000001.parquet")
+    before = file_states(str(tmp_path), "0*.parquet")
+    with pytest.raises(PySparkException, match="volume"):
+        Snapshot.open(spark, str(tmp_path)).upsert(published(spark, bar("000001.SZ", "2025-01-03")))
+    assert file_states(str(tmp_path), "0*.parquet") == before
+
+
 def test_write_audit_reports_what_was_written(spark, awkward_dir):
     audit = snapshot_write_audit(spark, awkward_dir)
     _, expected = sql_result(

@@ -123,7 +123,7 @@ def test_request_files_are_answered_once(spark, tmp_path):
     bars = frame(spark, "published_bars", [bar(CODE, "2025-08-28 09:31", None), bar(CODE, "2025-08-28 09:30")])
     sectors = frame(spark, "sector_members", [{"sector": "banks", "ts_code": CODE}])
     inbox, answers = tmp_path / "requests", tmp_path / "answers"
-    server = RequestServer(Snapshot.create(bars, f"{tmp_path}/data").read_instruments, sectors, str(answers))
+    server = RequestServer(Snapshot.create(bars, f"{tmp_path}/data").read_touched, sectors, str(answers))
     inbox.mkdir()
 
     def drop(**bodies: str):
