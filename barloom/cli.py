@@ -11,7 +11,8 @@ from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barloom.jobs.build import BuildSpec, build_snapshot, data_folder, report_folder
+from barloom.functions.paths import RAW_ROOT
+from barloom.jobs.build import Build, BuildSpec, data_folder, report_folder
 from barloom.jobs.export import ASSETS, Export, ExportRange, ExportSpec, manifest_folder, merge_shard_manifests
 from barloom.jobs.lists import build_etf_list, check_code_list, read_calendars
 from barloom.jobs.overlay import cleared_bars, overlay_snapshot, repair_volume_units
@@ -23,16 +24,17 @@ from barloom.jobs.validate import audit_snapshot, validate_manifest, validation_
 from barloom.operators.coverage import HISTORY_FLOOR, PROVIDER_FIRST_DAY
 from barloom.operators.leaks import FORBIDDEN_MARKERS
 from barloom.operators.responses import RETRIES
+from barloom.plans.catalog import named_queries
 from barloom.schemas import TABLE_SCHEMAS
 from barloom.session import get_session
+from barloom.sinks.reports import write_parquet_report
 from barloom.sinks.snapshot import Snapshot
 from barloom.sources.lists import read_csv, read_documents, read_lines, read_manifest
 from barloom.sources.raw_store import RawStore
-from barloom.storage import exists
 from barloom.streaming.bars import SnapshotUpdater
 from barloom.streaming.exports import ResponseIngest
 from barloom.streaming.requests import RequestServer
-from barloom.streaming.runner import document_stream, parquet_stream
+from barloom.streaming.runner import FILES_PER_BATCH, document_stream, parquet_stream
 
 MARKET_ZONE = "Asia/Shanghai"
 EXIT_PROBLEM = 2
@@ -73,6 +75,8 @@ OPTIONS = {
     "max-files": {"type": int, "help": "stop after this many files"},
     "inbox": {"required": True, "help": "the folder in which files arrive"},
     "sectors": {"required": True, "help": "a CSV with the columns sector and ts_code"},
+    "name": {"required": True, "choices": sorted(named_queries()), "metavar": "NAME", "help": "one of %(choices)s"},
+    "tables": {"required": True, "help": "the folder of tables"},
     "every": {"help": "keep running, with a batch every so often, as in '30 seconds'"},
 }
 EXPORT_OPTIONS = "store instruments codes asset start end statuses shard-index shard-count limit retries no-resume"
@@ -132,9 +136,10 @@ def _calendar_days(spark: SparkSession, options: Options) -> DataFrame | None:
 
 
 def _existing_snapshot(spark: SparkSession, options: Options) -> Snapshot:
-    if not exists(data_folder(options.dataset)):
+    snapshot = Snapshot.find(spark, data_folder(options.dataset))
+    if snapshot is None:
         raise ValueError(f"there is no snapshot in {options.dataset}")
-    return Snapshot.open(spark, data_folder(options.dataset))
+    return snapshot
 
 
 def etf_list(spark: SparkSession, options: Options) -> JobResult:
@@ -190,7 +195,9 @@ def repair_units(spark: SparkSession, options: Options) -> JobResult:
 
 def build(spark: SparkSession, options: Options) -> JobResult:
     """Build a snapshot from an asset's raw files."""
-    return build_snapshot(RawStore(spark, options.store), options.dataset, _build_spec(options)).failures
+    job = Build.plan(RawStore(spark, options.store), options.dataset, _build_spec(options))
+    job.write()
+    return job.failures
 
 
 def release(spark: SparkSession, options: Options) -> JobResult:
@@ -232,7 +239,7 @@ def upload(spark: SparkSession, options: Options) -> JobResult:
 def serve(spark: SparkSession, options: Options) -> JobResult:
     """Answer the request files that arrive in a folder."""
     snapshot = _existing_snapshot(spark, options)
-    server = RequestServer(snapshot.read_instruments, read_csv(spark, options.sectors), options.output)
+    server = RequestServer(snapshot.read_touched, read_csv(spark, options.sectors), options.output)
     server.start(document_stream(spark, options.inbox), options.every).awaitTermination()
     return JobResult(server.read(spark))
 
@@ -245,12 +252,20 @@ def ingest(spark: SparkSession, options: Options) -> JobResult:
 
 
 def follow(spark: SparkSession, options: Options) -> JobResult:
-    """Upsert the raw rows that arrive in a folder into a data set's snapshot."""
+    """Upsert an asset's raw files into a data set's snapshot as they appear."""
+    rows = RawStore(spark, options.store).stream(FILES_PER_BATCH)
     job = SnapshotUpdater(Snapshot.open(spark, data_folder(options.dataset)), options.output)
-    job.start(parquet_stream(spark, options.inbox, TABLE_SCHEMAS["raw_bars"]), options.every).awaitTermination()
+    of_asset = rows.where(rows["file_path"].startswith(f"{RAW_ROOT}/{options.asset}/"))
+    job.start(of_asset, options.every).awaitTermination()
     return JobResult(job.snapshot.read())
 
 
+def query(spark: SparkSession, options: Options) -> JobResult:
+    """Run a ready-made query on a folder of tables, and store its result as Parquet."""
+    result = write_parquet_report(named_queries()[options.name](spark, options.tables), options.output)
+    return JobResult(result, {"rows": result.count()})
+
+
 COMMANDS: dict[Command, str] = {
     etf_list: "funds active as-of output",
     export: f"{EXPORT_OPTIONS} responses overlay",
@@ -268,7 +283,8 @@ COMMANDS: dict[Command, str] = {
     upload: "dataset remote max-files",
     serve: "inbox dataset sectors output every",
     ingest: "inbox store every",
-    follow: "inbox dataset output every",
+    follow: "store asset dataset output every",
+    query: "name tables output",
 }
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.jobs.result import JobResult, if_any
-from barloom.operators.build import BuildPlan, failed_instruments
+from barloom.operators.build import BuildInputs, failed_instruments
 from barloom.schemas import INSTRUMENT
 from barloom.session import materialize, run_concurrently
 from barloom.sinks.reports import write_csv_report
@@ -37,16 +37,72 @@ class BuildSpec:
     split_by_year: bool = True
 
 
+def data_folder(dataset: str) -> str:
+    return f"{dataset}/data"
+
+
+def report_folder(dataset: str, name: str) -> str:
+    return f"{dataset}/metadata/{name}"
+
+
+def report_failures(instruments: DataFrame, dataset: str) -> JobResult:
+    """List those of ``BuildInputs.instruments`` that cannot be built. While there are any, reports are withheld."""
+    failures, folder = failed_instruments(instruments), report_folder(dataset, "build_failures")
+    failed, _ = run_concurrently(
+        failures.sparkSession, failures.count, lambda: write_csv_report(failures, folder, REPORT_ORDER)
+    )
+    problem = if_any(failed, f"instruments cannot be built and must be fixed or set aside for a release; see {folder}")
+    return JobResult(failures, {"failed": failed}, problem)
+
+
 @dataclass(frozen=True)
 class Build:
-    """A finished build. ``instruments`` gives each source instrument's ``outcome``: 'built', 'reused' or 'failed'."""
+    """Merges each instrument's raw files into one de-duplicated series. Raw files are only read.
+
+    ``plan`` finds each source instrument's ``outcome`` ('built', 'reused' or 'failed') and lists the ``failures``.
+    The snapshot doesn't change until ``write``.
+    """
 
-    snapshot: Snapshot
+    inputs: BuildInputs
+    dataset: str
+    spec: BuildSpec
+    existing: Snapshot | None
     instruments: DataFrame
     failures: JobResult
 
+    @classmethod
+    def plan(cls, store: RawStore, dataset: str, spec: BuildSpec = BuildSpec()) -> Build:
+        if is_within(dataset, store.raw_folder):
+            raise ValueError(f"the output {dataset} lies inside the input {store.raw_folder}")
+        if store.archive is None and not exists(f"{store.raw_folder}/{spec.asset or ''}"):
+            raise ValueError(f"there is nothing to build from in {store.raw_folder}")
+        contents = store.contents() if spec.asset is None else store.contents().of_asset(spec.asset)
+        inputs = BuildInputs.of(contents.files, contents.bars)
+
+        instruments = inputs.instruments().withColumn("outcome", F.expr("if(error IS NULL, 'built', 'failed')"))
+        if spec.limit is not None:
+            instruments = instruments.orderBy(*INSTRUMENT).limit(spec.limit)
+        existing = Snapshot.find(store.spark, data_folder(dataset)) if spec.reuse else None
+        if existing is not None:
+            instruments = (
+                instruments.join(existing.row_counts(instruments), INSTRUMENT, "left")
+                .withColumn("outcome", F.expr("if(records > 0, 'reused', outcome)"))
+                .drop("records")
+            )
+        instruments = materialize(instruments)
+        failures = report_failures(instruments.where("outcome = 'failed'"), dataset)
+        return cls(inputs, dataset, spec, existing, instruments, failures)
+
+    def write(self) -> Snapshot:
+        """Store the instruments to be built: added to the reused snapshot, or else as a new edition."""
+        bars = self.inputs.bars(self.instruments.where("outcome = 'built'"))
+        if self.existing is None:
+            return Snapshot.create(bars, data_folder(self.dataset), split_by_year=self.spec.split_by_year)
+        self.existing.put(bars)
+        return self.existing
+
     def describe(self, spans: DataFrame) -> DataFrame:
-        """Each instrument's outcome with the ``instrument_spans`` of the snapshot."""
+        """Each instrument's outcome with the ``instrument_spans`` of the written snapshot."""
         removed = "CASE outcome WHEN 'built' THEN input_rows - records WHEN 'reused' THEN 0 END"
         return self.instruments.join(spans, INSTRUMENT, "left").selectExpr(
             *INSTRUMENT,
@@ -57,54 +113,3 @@ class Build:
             "first_timestamp",
             "last_timestamp",
         )
-
-
-def data_folder(dataset: str) -> str:
-    return f"{dataset}/data"
-
-
-def report_folder(dataset: str, name: str) -> str:
-    return f"{dataset}/metadata/{name}"
-
-
-def report_failures(instruments: DataFrame, dataset: str) -> JobResult:
-    """List those of ``BuildPlan.instruments`` that cannot be built. While there are any, reports are withheld."""
-    failures, folder = materialize(failed_instruments(instruments)), report_folder(dataset, "build_failures")
-    failed, _ = run_concurrently(
-        failures.sparkSession, failures.count, lambda: write_csv_report(failures, folder, REPORT_ORDER)
-    )
-    problem = if_any(failed, f"instruments cannot be built, so reports must be withheld; see {folder}")
-    return JobResult(failures, {"failed": failed}, problem)
-
-
-def build_snapshot(store: RawStore, dataset: str, spec: BuildSpec = BuildSpec()) -> Build:
-    """Merge each instrument's raw files into one de-duplicated series in ``dataset``. Raw files are only read."""
-    if is_within(dataset, store.raw_folder):
-        raise ValueError(f"the output {dataset} lies inside the input {store.raw_folder}")
-    if store.archive is None and not exists(f"{store.raw_folder}/{spec.asset or ''}"):
-        raise ValueError(f"there is nothing to build from in {store.raw_folder}")
-    contents = store.contents() if spec.asset is None else store.contents().of_asset(spec.asset)
-    plan = BuildPlan.of(contents.files, contents.bars)
-
-    instruments = plan.instruments().withColumn("outcome", F.expr("if(error IS NULL, 'built', 'failed')"))
-    if spec.limit is not None:
-        instruments = instruments.orderBy(*INSTRUMENT).limit(spec.limit)
-    existing = None
-    if spec.reuse and exists(data_folder(dataset)):
-        existing = Snapshot.open(store.spark, data_folder(dataset))
-        published = existing.read().selectExpr(*INSTRUMENT, "'reused' AS kept").distinct()
-        instruments = instruments.join(published, INSTRUMENT, "left")
-        instruments = instruments.withColumn("outcome", F.coalesce("kept", "outcome")).drop("kept")
-    instruments = materialize(instruments)
-
-    def write() -> Snapshot:
-        built = plan.bars(instruments.where("outcome = 'built'"))
-        if existing is None:
-            return Snapshot.create(built, data_folder(dataset), split_by_year=spec.split_by_year)
-        existing.put(built)
-        return existing
-
-    snapshot, failures = run_concurrently(
-        store.spark, write, lambda: report_failures(instruments.where("outcome = 'failed'"), dataset)
-    )
-    return Build(snapshot, instruments, failures)

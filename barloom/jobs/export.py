@@ -140,7 +140,7 @@ class Export:
         if not self.spec.resume:
             return resume_plan(planned, None)
         own_paths = planned.selectExpr("explode(array(raw_file, receipt_path)) AS path")
-        stored = self.store.contents(only=own_paths).where_path(lambda path: path.contains(label))
+        stored = self.store.contents(only=own_paths).of_range(label)
         return resume_plan(planned, check_receipts(stored.receipts, stored.row_counts))
 
     def fetch(self, plan: DataFrame, responses: DataFrame) -> DataFrame:

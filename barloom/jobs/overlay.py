@@ -95,7 +95,7 @@ def cleared_bars(manifest: DataFrame, store: StoreContents, reports: str) -> Dat
 def repair_volume_units(snapshot: Snapshot, raw_bars: DataFrame, reports: str) -> JobResult:
     """Rescale the whole history of each instrument whose stored volume is 100 times off against the raw bars.
 
-    The repairs are logged in ``reports`` before they are made, and are the result. They are judged from what is
+    The repairs are logged in ``reports`` before they are made, and are the result. They are worked out from what is
     stored, so a second run finds none.
     """
     stored = snapshot.read()

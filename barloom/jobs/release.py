@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.functions.paths import PUBLIC_ROOT, safe_name
-from barloom.jobs.build import REPORT_ORDER, Build, BuildSpec, build_snapshot, data_folder, report_folder
+from barloom.jobs.build import REPORT_ORDER, Build, BuildSpec, data_folder, report_folder
 from barloom.jobs.export import Export, ExportSpec, manifest_folder
 from barloom.jobs.result import JobResult, only_row
 from barloom.jobs.validate import validate_manifest, validation_folder
@@ -24,7 +24,7 @@ from barloom.sinks.reports import write_csv_report
 from barloom.sinks.snapshot import Snapshot
 from barloom.sources.folders import describe_folder, read_passages
 from barloom.sources.lists import read_csv, read_manifest, typed
-from barloom.sources.raw_store import RawStore, StoreContents
+from barloom.sources.raw_store import RawStore
 from barloom.storage import write_json
 
 SUMMARY_FILE = "metadata/summary.json"
@@ -72,7 +72,7 @@ def write_summary(summary: DataFrame, dataset: str, **more: object) -> dict[str,
     return record
 
 
-def _coverage_report(build: Build, coverage: Coverage) -> DataFrame:
+def _coverage_report(build: Build, snapshot: Snapshot, coverage: Coverage) -> DataFrame:
     """Each published instrument's build facts and coverage. One without raw files counts as reused."""
     return (
         coverage.by_instrument.join(build.instruments, INSTRUMENT, "left")
@@ -86,7 +86,7 @@ def _coverage_report(build: Build, coverage: Coverage) -> DataFrame:
             *COVERAGE_COLUMNS,
             "outcome IS DISTINCT FROM 'built' AS reused",
         )
-        .withColumn("files", build.snapshot.file_pattern())
+        .withColumn("files", snapshot.file_pattern())
     )
 
 
@@ -94,11 +94,6 @@ def _listings(spark: SparkSession, instrument_list: DataFrame | None) -> DataFra
     return listings(spark.range(0).toDF("line_no") if instrument_list is None else instrument_list)
 
 
-def _data_files(snapshot: Snapshot) -> DataFrame:
-    reader = snapshot.spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
-    return reader.load(snapshot.folder).selectExpr("length AS size_bytes")
-
-
 def release_dataset(
     store: RawStore,
     dataset: str,
@@ -108,17 +103,17 @@ def release_dataset(
 ) -> JobResult:
     """Build the snapshot in ``dataset``, report on it as stored, and search the whole folder for markers.
 
-    The result is the coverage report as written. If instruments fail and are not set aside, no report is written
-    and the result lists the failures.
+    The result is the coverage report as written. If instruments fail and are not set aside, the result lists
+    them, reports are withheld, and an earlier release stays as it was.
     """
     spark = store.spark
-    build = build_snapshot(store, dataset, spec.build)
+    build = Build.plan(store, dataset, spec.build)
     if build.failures.problem and not spec.set_aside_failures:
         return build.failures
     build.failures.or_warn()
 
-    stored = build.snapshot.read()
-    coverage = Coverage.measure(stored, _listings(spark, instrument_list), calendar_days, spec.history_floor)
+    snapshot = build.write()
+    coverage = Coverage.measure(snapshot.read(), _listings(spark, instrument_list), calendar_days, spec.history_floor)
 
     def publish(name: str, report: DataFrame, *then_by: str) -> DataFrame:
         report = materialize(report)
@@ -127,11 +122,11 @@ def release_dataset(
 
     report, gaps, absent = run_concurrently(
         spark,
-        lambda: publish("coverage_by_instrument", _coverage_report(build, coverage)),
+        lambda: publish("coverage_by_instrument", _coverage_report(build, snapshot, coverage)),
         lambda: publish("missing_intervals", coverage.missing_intervals(), "start_date"),
         lambda: publish("absent_instruments", coverage.absent()),
     )
-    totals = coverage.summary_of(report, gaps, absent, _data_files(build.snapshot))
+    totals = coverage.summary_of(report, gaps, absent, snapshot.data_files())
     inputs = only_row(report.select(*(F.sum(name).alias(name) for name in _INPUT_TOTALS)))
     summary = write_summary(
         totals, dataset, asset_kind=spec.build.asset, instruments_set_aside=build.failures.summary["failed"], **inputs
@@ -160,7 +155,7 @@ def package_snapshot(published: DataFrame, public_files: DataFrame, dataset: str
         lambda: Coverage.measure(published, _listings(spark, None), None),
         lambda: write_files(notes, dataset, text_encoder(end="")),
     )
-    return write_summary(coverage.summary(_data_files(snapshot)), dataset)
+    return write_summary(coverage.summary(snapshot.data_files()), dataset)
 
 
 def refresh_dataset(
@@ -172,17 +167,15 @@ def refresh_dataset(
     export: ExportSpec,
     release: ReleaseSpec = ReleaseSpec(),
 ) -> JobResult:
-    """Export one range, validate the new raw files, and release the whole store. A rerun skips finished exports.
+    """Export one range, validate its raw files, and release the whole store. A rerun skips finished exports.
 
-    An instrument whose export fails is released from the files it already had. A new file that fails validation
+    An instrument whose export fails is released from the files it already had. A file that fails validation
     stops the refresh before the build, unless ``release`` sets failures aside; then it is only reported.
     """
     Export(store, export).run(instrument_list, responses).or_warn()
-    fresh = read_manifest(store.spark, manifest_folder(store, export.name)).where(
-        "status = 'complete' AND resume_action IS NULL"
-    )
-    new_files = StoreContents.of_folder(store.spark, store.root, only=fresh.selectExpr("raw_file AS path"))
-    validation = validate_manifest(fresh, new_files, validation_folder(store, export.name))
+    exported = read_manifest(store.spark, manifest_folder(store, export.name)).where("status = 'complete'")
+    files = store.contents(only=exported.selectExpr("raw_file AS path")).of_range(export.range.label)
+    validation = validate_manifest(exported, files, validation_folder(store, export.name))
     if validation.problem and not release.set_aside_failures:
         return validation
     validation.or_warn()

@@ -6,19 +6,38 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.functions.paths import base_name
-from barloom.functions.text import first_label
+from barloom.functions.text import captured, first_label, trimmed
 from barloom.jobs.release import SUMMARY_FILE
 from barloom.jobs.result import JobResult, if_any, only_row
-from barloom.session import materialize
-from barloom.sinks.editions import POINTER
+from barloom.session import broadcast_if_small, materialize
+from barloom.sinks.editions import EDITION_NAME, POINTER
 from barloom.sinks.files import copy_files
 from barloom.sinks.snapshot import JOURNAL
 from barloom.sources.folders import describe_folder
 
 
-def _fingerprints(spark: SparkSession, folder: str, side: str) -> DataFrame:
-    """What can be said of each released file without reading its bars. Drafts and journals are not released."""
-    files = describe_folder(spark, folder).where(~F.col("path").rlike(rf"(^|/)(\.|{JOURNAL}/)"))
+def _released_files(spark: SparkSession, dataset: str, remote: str) -> tuple[DataFrame, DataFrame]:
+    """The described files of both folders, without drafts, journals and the editions that are not current."""
+    local = materialize(describe_folder(spark, dataset))
+    current = local.where(base_name("path") == POINTER).select(
+        F.concat(F.left("path", F.length("path") - len(POINTER)), trimmed("content")).alias("edition"),
+        F.lit(True).alias("is_current"),
+    )
+    current = broadcast_if_small(current)
+
+    def released(files: DataFrame) -> DataFrame:
+        return (
+            files.where(~F.col("path").rlike(rf"(^|/)(\.|{JOURNAL}/)"))
+            .withColumn("edition", captured("path", f"(.*{EDITION_NAME})/.*"))
+            .join(current, "edition", "left")
+            .where("edition IS NULL OR is_current")
+        )
+
+    return released(local), released(describe_folder(spark, remote))
+
+
+def _fingerprints(files: DataFrame, side: str) -> DataFrame:
+    """What can be said of each file without reading its bars."""
     return files.selectExpr(
         "path",
         f"size_bytes AS {side}_bytes",
@@ -51,9 +70,10 @@ def compare_release(spark: SparkSession, dataset: str, remote: str) -> DataFrame
         },
         "ok",
     )
+    originals, copies = _released_files(spark, dataset, remote)
     return (
-        _fingerprints(spark, dataset, "local")
-        .join(_fingerprints(spark, remote, "remote"), "path", "full")
+        _fingerprints(originals, "local")
+        .join(_fingerprints(copies, "remote"), "path", "full")
         .select("path", verdict.alias("verdict"), "local_bytes", "remote_bytes", "local_rows", "remote_rows")
     )
 

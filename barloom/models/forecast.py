@@ -44,10 +44,6 @@ def volume_history(bars: DataFrame) -> DataFrame:
     )
 
 
-def _with_features(rows: DataFrame) -> DataFrame:
-    return VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(rows)
-
-
 def _forecastable(history: DataFrame) -> DataFrame:
     return history.where(F.col("earlier_days") >= WEEK_DAYS)
 
@@ -58,13 +54,16 @@ def fit(history: DataFrame) -> LinearRegressionModel:
     # The line goes through the origin anyway. Stating so lets a history too short to learn from yield the plain mean.
     origin = history.sparkSession.range(1, numPartitions=1).selectExpr(*(f"0D AS {name}" for name in examples.columns))
     regression = LinearRegression(fitIntercept=False, regParam=1e-3, solver="normal")
-    return regression.fit(_with_features(examples.union(origin)))
+    return regression.fit(VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(examples.union(origin)))
 
 
 def predict(model: LinearRegressionModel, history: DataFrame) -> DataFrame:
     """Forecast each row of ``volume_history`` that has a week of earlier days."""
-    return model.transform(_with_features(_forecastable(history))).selectExpr(
-        *INSTRUMENT, "trade_date", "actual", "naive", "month_mean + prediction AS predicted"
+    # The last digits of a fit depend on the order in which tasks finish. Forecasts should not.
+    weights = model.coefficients.toArray().round(6).tolist()
+    carried = sum(F.col(name) * weight for name, weight in zip(_FEATURES, weights))
+    return _forecastable(history).select(
+        *INSTRUMENT, "trade_date", "actual", "naive", (F.col("month_mean") + carried).alias("predicted")
     )
 
 

@@ -2,7 +2,7 @@
 
 Nobody labels gaps, but the store settles some of them. If raw files have bars for a gap, the instrument traded and
 the bars were lost on the way. If completed exports cover all its days and brought nothing, it did not trade. A
-classifier learns from those gaps what the two kinds look like in the snapshot alone, and judges the rest.
+classifier learns from those gaps what the two kinds look like in the snapshot alone, and decides the rest.
 """
 
 from __future__ import annotations
@@ -87,13 +87,13 @@ def classify_gaps(gaps: DataFrame) -> JobResult:
     if training.select(F.count_distinct("label")).first()[0] == 2:
         model = LogisticRegression(family="binomial", regParam=0.01, maxIter=20, tol=1e-4).fit(training)
         probability = F.round(vector_to_array(F.col("probability"))[1], 6)
-        judged = model.transform(examples).withColumn("failure_probability", probability)
+        scored = model.transform(examples).withColumn("failure_probability", probability)
     else:
-        judged = examples.withColumn("failure_probability", F.lit(0.5))
+        scored = examples.withColumn("failure_probability", F.lit(0.5))
     guess = F.when(F.col("failure_probability") >= 0.5, FAILURE).otherwise(SUSPENSION)
     is_right = F.when(is_held_out, guess == F.col("known_cause")).cast("double")
-    accuracy = judged.select(F.count(is_right).alias("held_out_gaps"), F.avg(is_right).alias("held_out_accuracy"))
-    causes = judged.select(
+    accuracy = scored.select(F.count(is_right).alias("held_out_gaps"), F.avg(is_right).alias("held_out_accuracy"))
+    causes = scored.select(
         *INSTRUMENT,
         "start_date",
         "end_date",

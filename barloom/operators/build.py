@@ -75,7 +75,7 @@ def _source_files(files: DataFrame) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class BuildPlan:
+class BuildInputs:
     """What a build would read, worked out from one narrow pass over the raw bars.
 
     ``files`` has a row for every source file and every other file with bars; only the former have an instrument.
@@ -85,7 +85,7 @@ class BuildPlan:
     files: DataFrame
 
     @classmethod
-    def of(cls, store_files: DataFrame, raw_bars: DataFrame) -> BuildPlan:
+    def of(cls, store_files: DataFrame, raw_bars: DataFrame) -> BuildInputs:
         lacks_columns = F.size(lacking_columns(BUILD_COLUMNS)) > 0
         sources = _source_files(store_files).select(
             F.col("path").alias("file_path"), *INSTRUMENT, lacks_columns.alias("lacks_columns")
@@ -182,5 +182,5 @@ def mislabelled_files(store_files: DataFrame, raw_bars: DataFrame) -> DataFrame:
 
 
 def failed_instruments(instruments: DataFrame) -> DataFrame:
-    """Those of ``BuildPlan.instruments`` that cannot be built."""
+    """Those of ``BuildInputs.instruments`` that cannot be built."""
     return instruments.dropna(subset="error").select(*INSTRUMENT, "error", "bad_files")

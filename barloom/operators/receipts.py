@@ -67,8 +67,8 @@ def resume_plan(planned: DataFrame, checked: DataFrame | None) -> DataFrame:
     Without ``checked`` receipts, everything is fetched.
     """
     if checked is None:
-        times = dict.fromkeys(_TIMES, F.lit(None).cast("timestamp_ntz"))
-        judged = planned.withColumns({"reason": F.lit("no_receipt"), "row_count": F.lit(None).cast("bigint"), **times})
+        no_times = (f"CAST(NULL AS timestamp_ntz) AS {name}" for name in _TIMES)
+        explained = planned.selectExpr("*", "'no_receipt' AS reason", "bigint(NULL) AS row_count", *no_times)
     else:
         verdicts = checked.selectExpr(
             "path AS receipt_path",
@@ -76,8 +76,8 @@ def resume_plan(planned: DataFrame, checked: DataFrame | None) -> DataFrame:
             "if(state = 'valid', claimed_rows, NULL) AS row_count",
             *(f"if(state = 'valid', {name}, NULL) AS {name}" for name in _TIMES),
         )
-        judged = planned.join(verdicts, "receipt_path", "left").fillna({"reason": "no_receipt"})
-    return judged.withColumn("action", F.expr("if(reason = 'valid', 'skip', 'fetch')"))
+        explained = planned.join(verdicts, "receipt_path", "left").fillna({"reason": "no_receipt"})
+    return explained.withColumn("action", F.expr("if(reason = 'valid', 'skip', 'fetch')"))
 
 
 def recovered_manifest(plan: DataFrame) -> DataFrame:

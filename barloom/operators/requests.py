@@ -121,7 +121,7 @@ def slice_bars(slices: DataFrame, published: DataFrame) -> DataFrame:
 
 def handed_out(per_slice: DataFrame, slices: DataFrame) -> DataFrame:
     """Each row of a slice, once for every request that has the slice."""
-    # Spark would judge the slices' size by that of the requests, and might broadcast them.
+    # Spark would estimate the slices' size from that of the requests, and might broadcast them.
     return per_slice.join(slices.hint("merge"), SLICE)
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barloom.jobs.build import BuildSpec, build_snapshot, data_folder, report_failures
+from barloom.jobs.build import Build, BuildSpec, data_folder, report_failures
 from barloom.jobs.release import ReleaseSpec, package_snapshot, refresh_dataset, release_dataset
 from barloom.jobs.upload import upload_release, verify_release
 from barloom.jobs.validate import audit_snapshot
@@ -28,14 +28,14 @@ def instrument_directories(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The instruments whose raw files cannot be built, and why."""
     store = Tables(spark, data_dir).store()
-    instruments = build.BuildPlan.of(store.files, store.bars).instruments()
+    instruments = build.BuildInputs.of(store.files, store.bars).instruments()
     return report_failures(instruments, work_folder(spark, "dataset")).or_warn()
 
 
 def raw_file_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows of each raw file survive into a rebuilt snapshot."""
     store = Tables(spark, data_dir).store()
-    return build.BuildPlan.of(store.files, store.bars).contributions()
+    return build.BuildInputs.of(store.files, store.bars).contributions()
 
 
 def mislabelled_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,9 +46,9 @@ def mislabelled_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the snapshot from all raw files, and return it as read back."""
-    built = build_snapshot(Tables(spark, data_dir).writable_store(), work_folder(spark, "dataset"))
-    built.failures.or_warn()
-    return built.snapshot.read()
+    job = Build.plan(Tables(spark, data_dir).writable_store(), work_folder(spark, "dataset"))
+    job.failures.or_warn()
+    return job.write().read()
 
 
 def snapshot_build_reuse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,10 +56,10 @@ def snapshot_build_reuse(spark: SparkSession, data_dir: str) -> DataFrame:
     tables, dataset = Tables(spark, data_dir), work_folder(spark, "dataset")
     published = tables["published_bars"]
     Snapshot.copy_of(published, data_folder(dataset))
-    built = build_snapshot(tables.writable_store(), dataset, BuildSpec(reuse=True))
-    built.failures.or_warn()
-    added = built.snapshot.read_instruments(built.instruments.where("outcome = 'built'").select(*INSTRUMENT))
-    return built.describe(instrument_spans(published.unionByName(added)))
+    job = Build.plan(tables.writable_store(), dataset, BuildSpec(reuse=True))
+    job.failures.or_warn()
+    added = job.write().read_instruments(job.instruments.where("outcome = 'built'"))
+    return job.describe(instrument_spans(published.unionByName(added)))
 
 
 def snapshot_write_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,7 +43,7 @@ CODE_LIST_PARSE_SQL = f"""
 WITH given AS (
     SELECT DISTINCT coalesce(ts_code, '') AS given_code, upper({cell("ts_code")}) AS code
     FROM (SELECT ts_code FROM fund_rows UNION ALL SELECT ts_code FROM active_etfs)
-), judged AS (
+), checked AS (
     SELECT given_code, {front("code")} AS head, {unalias(strip(suffix("code")))} AS tail,
            CASE WHEN NOT contains(code, '.') THEN 'no_suffix'
                 WHEN NOT (regexp_full_match(head, '[0-9]{{6}}') AND tail IN ('SH', 'SZ', 'BJ')) THEN 'unsupported'
@@ -52,7 +52,7 @@ WITH given AS (
 )
 SELECT given_code, if(error IS NULL, head || '.' || tail, NULL) AS ts_code, if(error IS NULL, head, NULL) AS symbol,
        if(error IS NULL, tail, NULL) AS exchange, error
-FROM judged"""
+FROM checked"""
 
 SHARD_ASSIGN_SQL = f"""
 SELECT ts_code, sort_index, (sort_index % 4)::INT AS shard,

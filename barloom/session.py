@@ -33,7 +33,7 @@ SETTINGS = {
     **SHARED_ARTIFACTS,
 }
 
-_checkpoint_lock = threading.Lock()
+_settings_lock = threading.RLock()
 
 
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -44,15 +44,16 @@ def get_session(master: str | None = None, settings: Mapping[str, str] | None =
 
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change SQL settings for the length of a block."""
-    earlier = {name: spark.conf.get(name) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in earlier.items():
-            spark.conf.set(name, value)
+    """Change SQL settings for a block. Keep it short: other threads that use the session see them too."""
+    with _settings_lock:
+        earlier = {name: spark.conf.get(name) for name in settings}
+        try:
+            for name, value in settings.items():
+                spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in earlier.items():
+                spark.conf.set(name, value)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -61,7 +62,7 @@ def shared_folder(spark: SparkSession) -> str:
     Only a single-machine session may leave it unset, and then gets a temporary folder.
     """
     context = spark.sparkContext
-    with _checkpoint_lock:
+    with _settings_lock:
         folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
         if folder is None:
             if context.master.partition("[")[0] != "local":

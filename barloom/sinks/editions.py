@@ -14,6 +14,7 @@ from contextlib import contextmanager
 from barloom.storage import read_text, write_text
 
 POINTER = "LATEST"
+EDITION_NAME = "[0-9]{8}_[0-9]{6}_[0-9]{6}"
 
 
 def time_stamp() -> str:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,10 +14,10 @@ from barloom.operators.bars import distinct_bars
 from barloom.operators.ordered import latest
 from barloom.schemas import BAR_KEY, INSTRUMENT, PRICES, PUBLIC_COLUMNS, PUBLIC_SCHEMA, SCHEMA_VERSION, arrow_schema
 from barloom.session import materialize
-from barloom.sinks.editions import latest_edition, new_edition, time_stamp
+from barloom.sinks.editions import EDITION_NAME, latest_edition, new_edition, time_stamp
 from barloom.sinks.files import DRAFTS_SCHEMA, FILE_KEY, by_file, commit_drafts, draft_files, parquet_encoder
 from barloom.sources.folders import describe_files, read_parquet_files
-from barloom.storage import exists, read_json, subfolders, write_json
+from barloom.storage import read_json, subfolders, write_json
 
 FILE_SCHEMA = arrow_schema(PUBLIC_SCHEMA, required=BAR_KEY)
 FOOTER = {"dataset_schema_version": str(SCHEMA_VERSION)}
@@ -25,6 +26,7 @@ ZSTD_LEVEL = 7
 STATE_FILE = "_snapshot.json"
 JOURNAL = "_journal"
 
+_DATA_FILES = {"recursiveFileLookup": True, "pathGlobFilter": "*.parquet"}
 _ENCODER = parquet_encoder(FILE_SCHEMA, FOOTER, compression_level=ZSTD_LEVEL, use_dictionary=INSTRUMENT)
 
 
@@ -58,24 +60,38 @@ class Snapshot:
         return cls.create(distinct_bars(published), folder, split_by_year=split_by_year)
 
     @classmethod
-    def open(cls, spark: SparkSession, folder: str) -> Snapshot:
-        """The snapshot in ``folder``, after finishing any update that was stopped while renaming its files.
+    def find(cls, spark: SparkSession, folder: str) -> Snapshot | None:
+        """The snapshot in ``folder``, if any, after finishing an update that was stopped while renaming its files.
 
-        A folder of files that something else wrote is taken to have one per instrument. Where there is no folder,
-        an empty snapshot is created.
+        Exchange folders that something else wrote are taken to hold one file per instrument.
         """
         path = latest_edition(folder)
-        if not exists(path):
-            return cls.create(spark.createDataFrame([], PUBLIC_SCHEMA), folder)
-        state = read_json(f"{path}/{STATE_FILE}") or {}
-        snapshot = cls(spark, path, state.get("split_by_year", False))
-        if state.get("pending"):
+        state = read_json(f"{path}/{STATE_FILE}")
+        if state is None:
+            foreign = cls(spark, path, split_by_year=False)
+            return foreign if foreign.exchange_folders() else None
+        snapshot = cls(spark, path, state["split_by_year"])
+        if state["pending"]:
             snapshot.commit(state["pending"])
         return snapshot
 
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str) -> Snapshot:
+        """What ``find`` finds, or else a new, empty snapshot."""
+        return cls.find(spark, folder) or cls.create(spark.createDataFrame([], PUBLIC_SCHEMA), folder)
+
+    def exchange_folders(self) -> list[str]:
+        """The folders that hold bars. The journal and unfinished editions are not among them."""
+        names = subfolders(self.folder)
+        return [f"{self.folder}/{name}" for name in names if not re.fullmatch(f"{JOURNAL}|{EDITION_NAME}", name)]
+
     def read(self) -> DataFrame:
-        reader = self.spark.read.schema(PUBLIC_SCHEMA)
-        return reader.parquet(self.folder, recursiveFileLookup=True, pathGlobFilter="*.parquet")
+        return self.spark.read.schema(PUBLIC_SCHEMA).options(**_DATA_FILES).parquet(*self.exchange_folders())
+
+    def data_files(self) -> DataFrame:
+        """The ``size_bytes`` of each file of bars."""
+        files = self.spark.read.format("binaryFile").options(**_DATA_FILES).load(self.exchange_folders())
+        return files.selectExpr("length AS size_bytes")
 
     def stored_path(self) -> Column:
         """For rows of ``read``, the file they came from, relative to the folder."""
@@ -134,8 +150,8 @@ class Snapshot:
 
     def _possible_files(self, instruments: DataFrame) -> DataFrame:
         """Each instrument with the ``path`` it would have in each year that the snapshot has."""
-        exchanges = [name for name in subfolders(self.folder) if name != JOURNAL] if self.split_by_year else []
-        years = sorted({year for exchange in exchanges for year in subfolders(f"{self.folder}/{exchange}")})
+        exchanges = self.exchange_folders() if self.split_by_year else []
+        years = sorted({year for exchange in exchanges for year in subfolders(exchange)})
         in_years = instruments.select(*INSTRUMENT, F.explode(F.lit(years or [""])).alias("year"))
         return in_years.withColumn("path", self._path(F.col("year")))
 

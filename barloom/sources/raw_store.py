@@ -6,8 +6,9 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from barloom.functions.paths import LEGACY_ROOT, RAW_ROOT
 from barloom.schemas import RAW_SCHEMA, TABLE_SCHEMAS, arrow_schema, column_types
@@ -54,7 +55,7 @@ class StoreContents:
 
         def open_bars() -> DataFrame:
             if only is None and _are_plain(raw_files):
-                return _scan_bars(spark, root)
+                return _scan_bars(spark.read, root)
             return read_parquet_files(raw_files.where("file_rows > 0"), root, _FOREIGN_SCHEMA, convert=True)
 
         return cls(
@@ -64,7 +65,7 @@ class StoreContents:
             open_bars,
         )
 
-    def where_path(self, condition: Callable[[Column], Column]) -> StoreContents:
+    def _where_path(self, condition: Callable[[Column], Column]) -> StoreContents:
         """The files, bars and receipts whose path meets ``condition``."""
         kept = condition(F.col("path"))
         return StoreContents(
@@ -75,7 +76,10 @@ class StoreContents:
         )
 
     def of_asset(self, asset: str) -> StoreContents:
-        return self.where_path(lambda path: path.startswith(f"{RAW_ROOT}/{asset}/"))
+        return self._where_path(lambda path: path.startswith(f"{RAW_ROOT}/{asset}/"))
+
+    def of_range(self, label: str) -> StoreContents:
+        return self._where_path(lambda path: path.contains(label))
 
     def updated_with(self, newer: StoreContents) -> StoreContents:
         """These contents with the files of ``newer`` added, each replacing any file of its path."""
@@ -112,7 +116,11 @@ class RawStore:
         """The rows of the folder's raw files, without a look at each file first. For folders that only exports fill."""
         if not exists(self.raw_folder):
             return self.spark.createDataFrame([], TABLE_SCHEMAS["raw_bars"])
-        return _scan_bars(self.spark, self.root)
+        return _scan_bars(self.spark.read, self.root)
+
+    def stream(self, files_per_batch: int) -> DataFrame:
+        """``scan`` as a stream of the files as they appear. A file that is replaced under its name is not reread."""
+        return _scan_bars(self.spark.readStream.option("maxFilesPerTrigger", files_per_batch), self.root)
 
     def contents(self, only: DataFrame | None = None) -> StoreContents:
         """What the store holds now. With ``only``, the folder is asked for just those paths and is not listed."""
@@ -130,10 +138,9 @@ def _are_plain(files: DataFrame) -> bool:
     return bool(files.select(F.bool_and(is_plain)).first()[0])
 
 
-def _scan_bars(spark: SparkSession, root: str) -> DataFrame:
+def _scan_bars(reader: DataFrameReader | DataStreamReader, root: str) -> DataFrame:
     """The rows of all raw files under ``root``, with the file, position and time each came from."""
-    reader = spark.read.schema(RAW_SCHEMA)
-    bars = reader.parquet(f"{root}/{RAW_ROOT}", recursiveFileLookup=True, pathGlobFilter="*.parquet")
+    bars = reader.schema(RAW_SCHEMA).parquet(f"{root}/{RAW_ROOT}", recursiveFileLookup=True, pathGlobFilter="*.parquet")
     uri = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     root_depth = len([segment for segment in qualified(root).split("/") if segment])
     return bars.select(

@@ -41,7 +41,8 @@ def exists(path: str) -> bool:
 def subfolders(path: str) -> list[str]:
     """The names of the folders directly inside ``path``."""
     system, location = locate(path)
-    return [info.base_name for info in system.get_file_info(fs.FileSelector(location)) if not info.is_file]
+    entries = system.get_file_info(fs.FileSelector(location, allow_not_found=True))
+    return [info.base_name for info in entries if not info.is_file]
 
 
 def is_within(path: str, folder: str) -> bool:

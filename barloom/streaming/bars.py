@@ -81,7 +81,9 @@ class FiveMinuteBars:
             .groupBy(*_WINDOW)
             .agg(F.collect_set(F.struct("timestamp", *BAR_VALUES)).alias("minutes"))
         )
-        return start_batches(windows, self._store, self.folder, "update", every)
+        # No output waits for the watermark, so old state may just as well be dropped with the next bars.
+        settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+        return start_batches(windows, self._store, self.folder, "update", every, settings)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self._windows.read(spark)

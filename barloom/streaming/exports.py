@@ -20,7 +20,7 @@ from barloom.session import as_lookup, materialize, run_concurrently, spread
 from barloom.sinks.editions import latest_edition
 from barloom.sinks.keyed_table import KeyedTable
 from barloom.sinks.reports import write_parquet_report
-from barloom.streaming.runner import start_batches
+from barloom.streaming.runner import SMALL_STATE, start_batches
 
 TASKS_SCHEMA = (
     "ts_code string, asset string, requested_start timestamp_ntz, requested_end timestamp_ntz, status string, "
@@ -103,7 +103,8 @@ class ExportProgress:
     folder: str
 
     def start(self, receipts: DataFrame, every: str | None = None) -> StreamingQuery:
-        return start_batches(export_progress(receipts), self._replace_record, self.folder, "complete", every)
+        progress = export_progress(receipts)
+        return start_batches(progress, self._replace_record, self.folder, "complete", every, SMALL_STATE)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(latest_edition(f"{self.folder}/progress"))

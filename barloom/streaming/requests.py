@@ -26,7 +26,7 @@ from barloom.session import as_lookup, materialize, run_concurrently
 from barloom.sinks.files import allowing_empty, text_encoder, write_files
 from barloom.sinks.keyed_table import KeyedTable
 from barloom.sinks.reports import CSV_DIALECT
-from barloom.streaming.runner import start_batches
+from barloom.streaming.runner import SMALL_STATE, start_batches
 
 ENVELOPE_SCHEMA = (
     "file_name string, request_id string, action string, ok boolean, error string, row_count bigint, "
@@ -153,7 +153,7 @@ class RequestCounter:
             .groupBy(at_minute(written_at, F.hour(written_at) * 60).alias("hour_start"))
             .agg(F.expr("count_if(verdict = 'ok') AS completed"), F.expr("count_if(verdict != 'ok') AS failed"))
         )
-        return start_batches(counts, self._hours.upsert, self.folder, "update", every)
+        return start_batches(counts, self._hours.upsert, self.folder, "update", every, SMALL_STATE)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The counts of each hour, with running totals. The window holds at most 8,784 rows a year."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +13,8 @@ from barloom.session import SHARED_ARTIFACTS, temporary_settings
 
 # A batch takes at most this many files, so that a backlog is worked off in steps of bounded size.
 FILES_PER_BATCH = 10_000
+# For a state that doesn't grow with the number of instruments. Every partition writes files in every batch.
+SMALL_STATE = {"spark.sql.shuffle.partitions": "2"}
 
 
 def parquet_stream(spark: SparkSession, inbox: str, schema: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
@@ -34,15 +36,21 @@ def document_stream(spark: SparkSession, inbox: str, files_per_batch: int = FILE
 
 
 def start_batches(
-    stream: DataFrame, handle: Callable[[DataFrame, int], None], folder: str, output_mode: str, every: str | None
+    stream: DataFrame,
+    handle: Callable[[DataFrame, int], None],
+    folder: str,
+    output_mode: str,
+    every: str | None,
+    settings: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
     """Pass each batch of ``stream`` to ``handle``, keeping the stream's position in ``folder``.
 
     The query runs ``every`` so often (as in '30 seconds'), or else works off what has arrived and ends.
+    ``settings`` hold for this query alone.
     """
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle)
     timed = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with temporary_settings(stream.sparkSession, SHARED_ARTIFACTS):
+    with temporary_settings(stream.sparkSession, {**SHARED_ARTIFACTS, **(settings or {})}):
         return timed.option("checkpointLocation", f"{folder}/checkpoint").start()
 
 

@@ -124,9 +124,9 @@ def assert_matches_sql(result, sql: str, data_dir: str) -> None:
     columns, expected = sql_result(sql, data_dir)
     actual = rows_of(result)
     assert result.columns == columns
-    assert len(actual) == len(expected)
+    assert len(actual) == len(expected), f"on {data_dir}"
     for got, wanted in zip(actual, expected):
-        assert all(map(_agree, got, wanted)), f"{got} is not {wanted}"
+        assert all(map(_agree, got, wanted)), f"{got} is not {wanted} on {data_dir}"
 
 
 def _agree(got, wanted) -> bool:

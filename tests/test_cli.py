@@ -48,6 +48,27 @@ def test_from_responses_to_a_remote_copy(run, tmp_path, capsys):
     assert "1 instruments failed" in capsys.readouterr().err
 
 
+def test_streams_from_responses_to_answers(run, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    answer = response("600000.SH", entry("2025-08-28 09:30:00"), entry("2025-08-28 09:31:00"))
+    pq.write_table(arrow_table("bar_responses", in_arrival_order(answer)), tmp_path / "inbox/1.parquet")
+    assert run("ingest", "inbox store") == 0
+    assert run("follow", "store dataset", f"--output={tmp_path}/follower") == 0
+
+    (tmp_path / "requests").mkdir()
+    asked = {"action": "history", "code": "600000.SH", "period": "1d", "start": 20250828, "end": 20250828}
+    (tmp_path / "requests/day.json").write_text(json.dumps(asked))
+    (tmp_path / "sectors").write_text("sector,ts_code\n")
+    assert run("serve", "dataset sectors output", f"--inbox={tmp_path}/requests") == 0
+    bars = (tmp_path / "output/bars/day.json.csv").read_text().splitlines()
+    assert bars[1:] == ["2025-08-28 00:00:00,10.0,11.0,9.0,10.0,200,2000.0"]
+
+
+def test_a_ready_made_query_by_name(run, awkward_dir, capsys):
+    assert run("query", "output", "--name=sector_codes", f"--tables={awkward_dir}") == 0
+    assert json.loads(capsys.readouterr().out) == {"rows": 3}
+
+
 def test_bad_arguments_are_refused_before_anything_is_written(run, tmp_path):
     assert run("export", "store responses", *RANGE, "--codes", "600000") == EXIT_PROBLEM
     assert run("export", "store responses", "--codes", "600000.SH", "--end", "20000101") == EXIT_PROBLEM

@@ -74,7 +74,7 @@ def test_safe_names_keep_plain_names_and_tell_others_apart(spark):
     assert all(name.isalnum() and name.isascii() and len(name) == 64 for name in safe[2:])
 
 
-def test_damaged_json_is_judged_as_a_strict_parser_would(spark):
+def test_damaged_json_is_read_as_a_strict_parser_would(spark):
     # A made-up document, damaged at random for the test.
     whole = '{"status": "complete", "rows": 12, "more": {"a": [1.5, null, true, "x\\"y"]}, "name": "z"}'
     chance = random.Random(3)

@@ -1,25 +1,25 @@
 """Each ready-made query against the plain SQL statement of its result."""
 
 import importlib
-import pkgutil
+from functools import partial
 
 import pytest
 
-from barloom import plans
+from barloom.plans.catalog import named_queries
+from barloom.session import run_concurrently
 from tests.support import assert_matches_sql
 
 
 def stated_queries():
-    modules = {module.name for module in pkgutil.iter_modules(plans.__path__)}
-    for area in sorted(name for name in modules if f"{name}_sql" in modules):
-        statements = vars(importlib.import_module(f"{plans.__name__}.{area}_sql"))
-        for name, query in vars(importlib.import_module(f"{plans.__name__}.{area}")).items():
-            if f"{name.upper()}_SQL" in statements:
-                yield pytest.param(query, statements[f"{name.upper()}_SQL"], id=name)
+    for name, query in named_queries().items():
+        statements = importlib.import_module(f"{query.__module__}_sql")
+        if sql := getattr(statements, f"{name.upper()}_SQL", None):
+            yield pytest.param(query, sql, id=name)
 
 
-@pytest.mark.parametrize("tables", ["awkward_dir", "sample_dir"])
 @pytest.mark.parametrize(("query", "sql"), list(stated_queries()))
-def test_query_matches_sql(spark, request, query, sql, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(query(spark, data_dir), sql, data_dir)
+def test_query_matches_sql(spark, query, sql, awkward_dir, sample_dir):
+    def check(data_dir):
+        assert_matches_sql(query(spark, data_dir), sql, data_dir)
+
+    run_concurrently(spark, partial(check, awkward_dir), partial(check, sample_dir))

@@ -7,16 +7,37 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from barloom.jobs.build import BuildSpec, build_snapshot, report_folder
+from barloom.jobs.build import Build, BuildSpec, report_folder
 from barloom.jobs.overlay import cleared_bars, overlay_snapshot, repair_volume_units
-from barloom.jobs.release import SUMMARY_FILE, ReleaseSpec, check_markers, release_dataset, scan_for_leaks
+from barloom.jobs.release import (
+    SUMMARY_FILE,
+    ReleaseSpec,
+    check_markers,
+    refresh_dataset,
+    release_dataset,
+    scan_for_leaks,
+)
 from barloom.jobs.upload import upload_release, verify_release
 from barloom.plans.builds import remote_release_verify
-from barloom.sinks.editions import latest_edition
+from barloom.plans.settings import STOCK_EXPORT
+from barloom.sinks.editions import latest_edition, new_edition
 from barloom.sinks.snapshot import Snapshot
 from barloom.sources.raw_store import FILE_SCHEMA, RawStore
 from barloom.sources.tables import Tables
-from tests.support import at, file_states, frame, listed, raw, read_report, rows_of
+from barloom.storage import write_text
+from tests.support import (
+    at,
+    entry,
+    file_states,
+    frame,
+    in_arrival_order,
+    lines,
+    listed,
+    raw,
+    read_report,
+    response,
+    rows_of,
+)
 
 
 def store_file(root, path: str, rows: list[dict] | pa.Table) -> Path:
@@ -37,17 +58,18 @@ def test_rebuild_starts_empty_and_reuse_keeps_what_is_there(spark, tmp_path):
     store_file(root, "000001_szse/b c+.parquet", one_bar(2.0) + one_bar(3.0))
     store_file(root, "600000_SH/a.parquet", one_bar(4.0))
     inputs = file_states(root)
-    assert rows_of(build_snapshot(store, dataset).snapshot.read(), "close") == [(3.0,), (4.0,)]
-    trial = build_snapshot(store, dataset, BuildSpec(limit=1)).snapshot
+    assert rows_of(Build.plan(store, dataset).write().read(), "close") == [(3.0,), (4.0,)]
+    trial = Build.plan(store, dataset, BuildSpec(limit=1)).write()
     assert rows_of(trial.read(), "close") == [(3.0,)]
     assert file_states(root) == inputs
 
     kept = file_states(trial.folder, "0*.parquet")
     store_file(root, "000001_szse/z.parquet", one_bar(5.0))
-    continued = build_snapshot(store, dataset, BuildSpec(reuse=True))
+    continued = Build.plan(store, dataset, BuildSpec(reuse=True))
+    continued.write()
     assert rows_of(continued.instruments, "symbol", "outcome") == [("000001", "reused"), ("600000", "built")]
     assert file_states(trial.folder, "0*.parquet") == kept
-    assert rows_of(build_snapshot(store, dataset, BuildSpec(reuse=True)).instruments, "outcome") == 2 * [("reused",)]
+    assert rows_of(Build.plan(store, dataset, BuildSpec(reuse=True)).instruments, "outcome") == 2 * [("reused",)]
 
 
 def test_build_converts_foreign_types_and_fails_torn_files(spark, folder):
@@ -60,8 +82,8 @@ def test_build_converts_foreign_types_and_fails_torn_files(spark, folder):
     store_file(folder, "000001_SZ/a.parquet", pa.table(foreign))
     store_file(folder, "000002_SZ/a.parquet", pa.table(foreign | {"trade_time": ["2025-08-28 09:30:00", "noon"]}))
     store_file(folder, "600000_SH/a.parquet", []).write_bytes(b"")
-    build = build_snapshot(RawStore(spark, folder), f"{folder}/public")
-    assert rows_of(build.snapshot.read(), "timestamp", "close", "volume", "turnover") == [
+    build = Build.plan(RawStore(spark, folder), f"{folder}/public")
+    assert rows_of(build.write().read(), "timestamp", "close", "volume", "turnover") == [
         (at("2025-08-28 09:30"), 1.5, 199, 10.25),
         (at("2025-08-28 09:31"), 2.5, None, None),
     ]
@@ -71,12 +93,13 @@ def test_build_converts_foreign_types_and_fails_torn_files(spark, folder):
 @pytest.mark.parametrize("output", ["raw/1min", "raw/1min/stock/out", "public/../raw/1min/x", "no_input"])
 def test_build_refuses_bad_folders(spark, folder, output):
     with pytest.raises(ValueError, match="nothing to build" if output == "no_input" else "inside the input"):
-        build_snapshot(RawStore(spark, folder), f"{folder}/{output}")
+        Build.plan(RawStore(spark, folder), f"{folder}/{output}")
 
 
 def test_reports_are_withheld_while_instruments_fail(spark, folder, awkward_dir):
     tables = Tables(spark, awkward_dir)
-    assert "withheld" in release_dataset(tables.writable_store(), folder).problem
+    assert "cannot be built" in release_dataset(tables.writable_store(), folder).problem
+    assert not Path(folder, "data").exists()
     assert [path.name for path in Path(folder, "metadata").iterdir()] == ["build_failures"]
 
 
@@ -173,6 +196,25 @@ def test_upload_resumes_and_verification_finds_damage(spark, tmp_path):
     assert verdicts == ["rows_differ", "outdated", "ok", "unexpected", "text_differs"]
 
 
+def test_only_current_editions_are_uploaded(spark, tmp_path):
+    folders = spark, str(tmp_path / "local"), str(tmp_path / "remote")
+    for text in ("first", "second"):
+        with new_edition(f"{tmp_path}/local/report") as path:
+            write_text(f"{path}/{text}.txt", text)
+    upload_release(*folders)
+    assert [file.name for file in tmp_path.glob("remote/**/*.txt")] == ["second.txt"]
+    assert verify_release(*folders).problem is None
+
+
+def test_a_rerun_does_not_release_a_file_that_failed_validation(spark, folder):
+    stocks = frame(spark, "universe_rows", lines({"ts_code": "600000.SH", "status": "L"}))
+    answer = response("600000.SH", entry("2025-08-28 09:30:00", volume=-1))
+    inputs = stocks, frame(spark, "bar_responses", in_arrival_order(answer)), None, STOCK_EXPORT
+    for _ in range(2):
+        assert "failed validation" in refresh_dataset(RawStore(spark, folder), f"{folder}/public", *inputs).problem
+    assert not Path(folder, "public").exists()
+
+
 def test_an_uploaded_table_arrives_whole_and_without_leaks(spark, awkward_dir):
     files = rows_of(remote_release_verify(spark, awkward_dir), "path", "remote_rows")
     assert sum(rows or 0 for _, rows in files) == Tables(spark, awkward_dir)["published_bars"].distinct().count()

@@ -149,6 +149,14 @@ def test_an_update_stopped_between_renames_is_finished_on_opening(spark, folder,
     assert rows_of(Snapshot.open(spark, folder).read(), "close") == [(20.0,), (20.0,)]
 
 
+def test_an_unfinished_first_edition_is_no_snapshot(spark, folder):
+    Snapshot.create(published(spark, bar("000001.SZ", "2025-08-28 09:30")), folder)
+    Path(folder, "LATEST").unlink()
+    assert Snapshot.find(spark, folder) is None
+    reopened = Snapshot.open(spark, folder)
+    assert reopened.read().isEmpty() and reopened.data_files().isEmpty()
+
+
 def test_a_foreign_folder_is_updated_in_place_and_audited(spark, tmp_path):
     (tmp_path / "SZ").mkdir()
     for symbol in ("000001", "000002"):
