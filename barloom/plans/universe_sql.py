@@ -37,7 +37,7 @@ WITH cells AS (
 )
 SELECT symbol, {unalias("venue")} AS exchange, listed AS listing_date, delisted AS delisting_date, universe_status
 FROM named WHERE symbol != '' AND venue != ''
-QUALIFY line_no = max(line_no) OVER (PARTITION BY symbol, exchange)"""
+QUALIFY line_no = max(line_no) OVER (PARTITION BY symbol, {unalias("venue")})"""
 
 CODE_LIST_PARSE_SQL = f"""
 WITH given AS (

@@ -46,6 +46,7 @@ def universe_rows() -> list[dict]:
         {"ts_code": "600000.SH", "list_status": "D"},
         {"symbol": "600000", "exchange": "shse", "list_status": "P", "listing_date": "1999/11/10 00:00"},
         {"code": "000001. szse", "list_status": "L", "list_date": "20250827", "name": "平安\r"},
+        {"code": "000001.SH", "list_status": "D", "list_date": "20091020"},
         {"ts_code": " ", "code": "999999.SH", "symbol": " 000002 ", "exchange": "SZ", "list_status": "L"},
         {"ts_code": "", "code": "830001.BSE", "list_status": "L", "list_date": "20250230", "delist_date": "20250827"},
         {"code": "600003.SH", "list_status": "d", "name": "#hash"},
