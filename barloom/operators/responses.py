@@ -117,13 +117,14 @@ def _entries(readable: DataFrame, keep: list[str]) -> DataFrame:
 
     Names stand at the even places of an entry's vector, and the last of a name counts.
     """
+    without_code = F.regexp_replace("result", r'\A\s*\[\s*"(?:[^"\\]|\\.)*+"\s*,', "[")
     vectors = F.concat(F.lit("["), F.array_join(_every_other("items", 1), ","), F.lit("]"))
     entries = F.arrays_zip(
         _every_other("items", 0).alias("time"), F.from_json(vectors, "array<array<string>>").alias("vector")
     )
     texts = (f"get(vector, int(size(vector) + 1 - 2 * array_position(names, '{name}'))) AS {name}" for name in FIELDS)
     return (
-        readable.selectExpr(*keep, "from_json(get_json_object(result, '$[1]'), 'array<string>') AS items")
+        readable.select(*keep, F.from_json(without_code, "array<array<string>>")[0].alias("items"))
         .select(*keep, F.posexplode(entries).alias("entry_no", "entry"))
         .select(*keep, "entry_no", "entry.*", F.reverse(_every_other("entry.vector", 0)).alias("names"))
         .selectExpr(*keep, "bigint(entry_no)", "try_cast(time AS timestamp_ntz) AS trade_time", *texts)

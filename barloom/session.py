@@ -56,6 +56,10 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
                 spark.conf.set(name, value)
 
 
+def _is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -65,7 +69,7 @@ def shared_folder(spark: SparkSession) -> str:
     with _settings_lock:
         folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
         if folder is None:
-            if context.master.partition("[")[0] != "local":
+            if not _is_single_machine(spark):
                 raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
             folder = tempfile.mkdtemp(prefix="barloom-")
         if context.getCheckpointDir() is None:
@@ -103,6 +107,15 @@ def as_lookup(frame: DataFrame) -> DataFrame:
     return frame.coalesce(1 << 24)
 
 
+def by_path(files: DataFrame) -> DataFrame:
+    """Deal rows out to tasks by ``path``, however few bytes they are: each stands for a file's worth of work."""
+    spark = files.sparkSession
+    tasks = spark.sparkContext.defaultParallelism
+    if not _is_single_machine(spark):
+        tasks = max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return files.repartition(tasks, "path")
+
+
 def spread(frame: DataFrame, key: str) -> DataFrame:
     """Deal the rows of a table with fewer files than cores over all cores, ahead of costly work on each row."""
     cores = frame.sparkSession.sparkContext.defaultParallelism

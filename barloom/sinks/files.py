@@ -22,7 +22,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barloom.session import materialize
+from barloom.session import by_path, materialize
 from barloom.storage import draft_beside, locate, qualified
 
 ROW_GROUP_ROWS = 250_000
@@ -83,9 +83,13 @@ def _by_path(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Iterator[
     return ((path, map(itemgetter(1), group)) for path, group in groupby(pieces(), itemgetter(0)))
 
 
+def _with_file_key(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(FILE_KEY[0], F.xxhash64("path"))
+
+
 def by_file(rows: DataFrame) -> DataFrame:
-    """``rows`` with ``FILE_KEY``, shuffled so that each file's rows are in one task. Doing so twice costs nothing."""
-    return rows if FILE_KEY[0] in rows.columns else rows.repartition("path").withColumn(FILE_KEY[0], F.xxhash64("path"))
+    """``rows`` shuffled so that each file's rows are in one task. They gain ``FILE_KEY``, which marks this as done."""
+    return rows if FILE_KEY[0] in rows.columns else _with_file_key(rows.repartition("path"))
 
 
 def draft_files(rows: DataFrame, folder: str, encoder: Encoder, order: Sequence[Column | str] = ()) -> DataFrame:
@@ -139,4 +143,4 @@ def copy_files(files: DataFrame, source_folder: str, folder: str) -> None:
         with system.open_input_file(f"{root}/{next(batches)['source'][0].as_py()}") as source:
             shutil.copyfileobj(source, stream, 1 << 20)
 
-    write_files(files.select("path", "source"), folder, copy)
+    write_files(_with_file_key(by_path(files.select("path", "source"))), folder, copy)

@@ -21,6 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from barloom.operators.leaks import MARKER_SCAN_BYTES
 from barloom.schemas import ARRIVAL_SCHEMA, arrow_schema
+from barloom.session import by_path
 from barloom.storage import locate, qualified
 
 _ENTRY = pa.schema({"path": pa.string(), "is_folder": pa.bool_()})
@@ -66,11 +67,6 @@ def _visit(paths: DataFrame, folder: str, visit: Callable[..., Iterator[Record]]
     return paths.mapInArrow(run, from_arrow_schema(schema, prefer_timestamp_ntz=True))
 
 
-def _over_all_cores(paths: DataFrame) -> DataFrame:
-    """Share out paths by count. They are few bytes, but each stands for a file's worth of work."""
-    return paths.repartition(paths.sparkSession.sparkContext.defaultParallelism, "path")
-
-
 def _entries(system: fs.FileSystem, root: str, path: str, recursive: bool) -> Iterator[Record]:
     selector = fs.FileSelector(f"{root}/{path}".rstrip("/"), allow_not_found=True, recursive=recursive)
     for info in system.get_file_info(selector):
@@ -98,7 +94,7 @@ def list_files(spark: SparkSession, folder: str, *subfolders: str) -> DataFrame:
     # Starting from an RDD leaves the size unknown. Otherwise Spark takes any listing for tiny, and broadcasts it.
     starts = spark.sparkContext.parallelize([(path,) for path in subfolders or ("",)], 1)
     top = _visit(spark.createDataFrame(starts, "path string"), folder, _top_entries, _ENTRY)
-    return _visit(_over_all_cores(top), folder, _all_entries, _ENTRY).where("NOT is_folder").select("path")
+    return _visit(by_path(top), folder, _all_entries, _ENTRY).where("NOT is_folder").select("path")
 
 
 def _footer(file: pa.NativeFile) -> Record:
@@ -139,7 +135,7 @@ def describe_files(paths: DataFrame, folder: str) -> DataFrame:
     A Parquet file also has the ``column_types``, ``file_rows`` and ``largest_row_group`` that its footer declares;
     a torn one has null there. Texts too large for one value have no ``content``: see ``read_passages``.
     """
-    return _visit(_over_all_cores(paths.select("path")), folder, _description, _DESCRIPTION)
+    return _visit(by_path(paths.select("path")), folder, _description, _DESCRIPTION)
 
 
 def describe_folder(spark: SparkSession, folder: str, *subfolders: str) -> DataFrame:
@@ -154,7 +150,7 @@ def _passages(system: fs.FileSystem, root: str, path: str) -> Iterator[Record]:
 
 def read_passages(paths: DataFrame, folder: str) -> DataFrame:
     """The whole text of each ``path``, however large, as rows of ``content`` that end at line breaks."""
-    return _visit(_over_all_cores(paths.select("path")), folder, _passages, _PASSAGE)
+    return _visit(by_path(paths.select("path")), folder, _passages, _PASSAGE)
 
 
 def _converted(batch: pa.RecordBatch, field: pa.Field) -> pa.Array:
@@ -195,4 +191,4 @@ def read_parquet_files(paths: DataFrame, folder: str, columns: str, *, convert:
             if (info := system.get_file_info(f"{root}/{path}")).is_file:
                 yield from read_file(system, info, path)
 
-    return _over_all_cores(paths.select("path")).mapInArrow(read, declared)
+    return by_path(paths.select("path")).mapInArrow(read, declared)

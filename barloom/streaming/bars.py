@@ -63,7 +63,7 @@ class FiveMinuteBars:
     lateness: str = "1 day"
 
     @property
-    def _windows(self) -> KeyedTable:
+    def windows(self) -> KeyedTable:
         schema = (
             f"symbol string, exchange string, window_start timestamp_ntz, {_PRICE_FIELDS}, "
             "volume bigint, turnover double, bars bigint"
@@ -86,11 +86,11 @@ class FiveMinuteBars:
         return start_batches(windows, self._store, self.folder, "update", every, settings)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self._windows.read(spark)
+        return self.windows.read(spark)
 
     def _store(self, windows: DataFrame, batch_id: int) -> None:
         rolled = windows.select(*_WINDOW, F.inline("minutes")).groupBy(*_WINDOW).agg(*rollup_aggregates())
-        self._windows.upsert(rolled.drop("event_time"), batch_id)
+        self.windows.upsert(rolled.drop("event_time"), batch_id)
 
 
 @dataclass(frozen=True)
@@ -104,7 +104,7 @@ class DailyBars:
     folder: str
 
     @property
-    def _minutes(self) -> KeyedTable:
+    def minutes(self) -> KeyedTable:
         schema = (
             f"ts_code string, trade_time timestamp_ntz, bar_date date, {_PRICE_FIELDS}, vol bigint, amount bigint, "
             "written_at timestamp_ntz, file_path string, row_no bigint, month date"
@@ -112,7 +112,7 @@ class DailyBars:
         return KeyedTable(f"{self.folder}/minutes", schema, ["file_path", "row_no"], partition_by=["month"])
 
     @property
-    def _days(self) -> KeyedTable:
+    def days(self) -> KeyedTable:
         schema = f"ts_code string, bar_date date, {_PRICE_FIELDS}, vol bigint, amount bigint, bars bigint"
         return KeyedTable(f"{self.folder}/days", schema, ["ts_code", "bar_date"])
 
@@ -125,22 +125,22 @@ class DailyBars:
         return start_batches(rows, self.apply, self.folder, "append", every)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self._days.read(spark)
+        return self.days.read(spark)
 
     def apply(self, rows: DataFrame, batch_id: int) -> None:
-        spark, day = rows.sparkSession, list(self._days.keys)
+        spark, day = rows.sparkSession, list(self.days.keys)
         (dates, months), _ = run_concurrently(
             spark,
             rows.select(F.collect_set("bar_date"), F.collect_set("month")).first,
-            lambda: self._minutes.upsert(rows, batch_id),
+            lambda: self.minutes.upsert(rows, batch_id),
         )
         touched = (
-            self._minutes.changes(spark)
+            self.minutes.changes(spark)
             .where(F.col("month").isin(months) & F.col("bar_date").isin(dates))
             .join(rows.select(*day).distinct(), day, "left_semi")
         )
         current = with_finite(latest(touched, [*day, "trade_time"], ARRIVAL_ORDER), PRICES)
-        self._days.upsert(current.groupBy(*day).agg(*rollup_aggregates("trade_time", ("vol", "amount"))), batch_id)
+        self.days.upsert(current.groupBy(*day).agg(*rollup_aggregates("trade_time", ("vol", "amount"))), batch_id)
 
 
 @dataclass(frozen=True)
@@ -154,7 +154,7 @@ class CoverageTracker:
     folder: str
 
     @property
-    def _codes(self) -> KeyedTable:
+    def codes(self) -> KeyedTable:
         schema = (
             "ts_code string, first_trade_time timestamp_ntz, last_trade_time timestamp_ntz, "
             "observed_days bigint, missing_days bigint"
@@ -176,10 +176,10 @@ class CoverageTracker:
             .withColumn("missing_days", due - F.size(F.filter("dates", calendar.contains)))
             .drop("dates")
         )
-        return start_batches(codes, self._codes.upsert, self.folder, "update", every)
+        return start_batches(codes, self.codes.upsert, self.folder, "update", every)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The stored coverage with ``days_behind``, which is worked out here as it moves for all codes at once."""
-        newest = self._codes.changes(spark).select(self.calendar.days_through(F.to_date(F.max("last_trade_time"))))
+        newest = self.codes.changes(spark).select(self.calendar.days_through(F.to_date(F.max("last_trade_time"))))
         own = self.calendar.days_through(F.to_date("last_trade_time"))
-        return self._codes.read(spark).withColumn("days_behind", newest.scalar() - own)
+        return self.codes.read(spark).withColumn("days_behind", newest.scalar() - own)

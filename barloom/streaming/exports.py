@@ -45,7 +45,7 @@ class ResponseIngest:
         return f"{self.root}/meta/ingest"
 
     @property
-    def _tasks(self) -> KeyedTable:
+    def tasks(self) -> KeyedTable:
         return KeyedTable(f"{self._folder}/tasks", TASKS_SCHEMA, TASK)
 
     @property
@@ -59,12 +59,12 @@ class ResponseIngest:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Every task seen so far: 'complete', 'failed' or still 'pending'."""
-        return self._tasks.read(spark)
+        return self.tasks.read(spark)
 
     def ingest(self, batch: DataFrame, batch_id: int) -> None:
         spark, responses = batch.sparkSession, spread(batch, "response_id")
         # A replayed batch must not see what it recorded the first time.
-        recorded = self._tasks.changes(spark).where(F.col("batch_id") < batch_id)
+        recorded = self.tasks.changes(spark).where(F.col("batch_id") < batch_id)
         earlier = latest(recorded.join(batch.select(*TASK).distinct(), TASK, "left_semi"), TASK, ["batch_id"])
         awaited = (
             check_responses(responses)
@@ -93,7 +93,7 @@ class ResponseIngest:
             "if(verdict = 'ok', first_bar, NULL) AS first_trade_time",
             "if(verdict = 'ok', last_bar, NULL) AS last_trade_time",
         )
-        self._tasks.upsert(tasks, batch_id)
+        self.tasks.upsert(tasks, batch_id)
 
 
 @dataclass(frozen=True)

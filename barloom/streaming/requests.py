@@ -59,7 +59,7 @@ class RequestServer:
     folder: str
 
     @property
-    def _ledger(self) -> KeyedTable:
+    def ledger(self) -> KeyedTable:
         return KeyedTable(f"{self.folder}/envelopes", ENVELOPE_SCHEMA, ["file_name"])
 
     def start(self, request_files: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -68,7 +68,7 @@ class RequestServer:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All envelopes so far, as a table."""
-        return self._ledger.read(spark)
+        return self.ledger.read(spark)
 
     def answer(self, requests: DataFrame, batch_id: int) -> None:
         spark, requests = requests.sparkSession, materialize(requests)
@@ -99,7 +99,7 @@ class RequestServer:
         run_concurrently(
             spark,
             lambda: write_files(files, self.folder, text_encoder()),
-            lambda: self._ledger.upsert(envelopes, batch_id),
+            lambda: self.ledger.upsert(envelopes, batch_id),
         )
 
     def _write_bars(self, requests: DataFrame) -> DataFrame:
@@ -141,7 +141,7 @@ class RequestCounter:
     folder: str
 
     @property
-    def _hours(self) -> KeyedTable:
+    def hours(self) -> KeyedTable:
         schema = "hour_start timestamp_ntz, completed bigint, failed bigint"
         return KeyedTable(f"{self.folder}/hours", schema, ["hour_start"])
 
@@ -153,11 +153,11 @@ class RequestCounter:
             .groupBy(at_minute(written_at, F.hour(written_at) * 60).alias("hour_start"))
             .agg(F.expr("count_if(verdict = 'ok') AS completed"), F.expr("count_if(verdict != 'ok') AS failed"))
         )
-        return start_batches(counts, self._hours.upsert, self.folder, "update", every, SMALL_STATE)
+        return start_batches(counts, self.hours.upsert, self.folder, "update", every, SMALL_STATE)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The counts of each hour, with running totals. The window holds at most 8,784 rows a year."""
         so_far = Window.orderBy("hour_start")
-        return self._hours.read(spark).withColumns(
+        return self.hours.read(spark).withColumns(
             {f"{name}_total": F.sum(name).over(so_far) for name in ("completed", "failed")}
         )
