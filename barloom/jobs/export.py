@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.jobs.overlay import apply_bars
-from barloom.jobs.raw_files import raw_rows, write_raw_files, write_receipts
+from barloom.jobs.raw_files import draft_raw_files, raw_rows, write_raw_files, write_receipts
 from barloom.jobs.result import JobResult, if_any, only_row
 from barloom.operators.manifests import run_totals
 from barloom.operators.overlay import COUNTER_COLUMNS, as_public
@@ -22,6 +22,7 @@ from barloom.operators.universe import LISTED, assign_shards, select_instruments
 from barloom.schemas import INSTRUMENT
 from barloom.session import broadcast_if_small, materialize, run_concurrently
 from barloom.sinks.editions import time_stamp
+from barloom.sinks.files import commit_drafts
 from barloom.sinks.reports import write_csv_report
 from barloom.sinks.snapshot import Snapshot
 from barloom.sources.lists import read_manifest
@@ -161,11 +162,13 @@ class Export:
             write_raw_files(rows, self.store.root)
             return tasks
         rows = materialize(rows)
-        counters, _ = run_concurrently(
+        counters, drafts = run_concurrently(
             self.store.spark,
             lambda: apply_bars(self.snapshot, as_public(rows), baseline=self.baseline),
-            lambda: write_raw_files(rows, self.store.root),
+            lambda: draft_raw_files(rows, self.store.root),
         )
+        # Raw files appear last. One of them may make an old receipt valid again, after which nothing is redone.
+        commit_drafts(drafts, self.store.root)
         return materialize(tasks.join(counters, INSTRUMENT, "left"))
 
     def write_manifest(self, tasks: DataFrame) -> JobResult:

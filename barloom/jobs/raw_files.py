@@ -11,7 +11,8 @@ from barloom.functions.times import compact_time, time_text
 from barloom.operators.overlay import COUNTER_COLUMNS
 from barloom.operators.responses import answer_bars
 from barloom.schemas import RAW_COLUMNS, SCHEMA_VERSION
-from barloom.sinks.files import parquet_encoder, text_encoder, write_files
+from barloom.session import materialize
+from barloom.sinks.files import commit_drafts, draft_files, parquet_encoder, text_encoder, write_files
 from barloom.sources.raw_store import FILE_SCHEMA
 
 
@@ -21,9 +22,13 @@ def raw_rows(answers: DataFrame, responses: DataFrame) -> DataFrame:
     return bars.select(*RAW_COLUMNS, F.col("raw_file").alias("path"))
 
 
+def draft_raw_files(rows: DataFrame, root: str) -> DataFrame:
+    """Draft one file per task from ``raw_rows``, in time order. A file holds no more than one response did."""
+    return materialize(draft_files(rows, root, parquet_encoder(FILE_SCHEMA), ["trade_time"]))
+
+
 def write_raw_files(rows: DataFrame, root: str) -> None:
-    """Write ``raw_rows``, one file per task, in time order. A file holds no more than one response did."""
-    write_files(rows, root, parquet_encoder(FILE_SCHEMA), ["trade_time"])
+    commit_drafts(draft_raw_files(rows, root), root)
 
 
 def write_receipts(answers: DataFrame, root: str) -> None:

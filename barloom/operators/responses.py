@@ -143,7 +143,9 @@ def answer_bars(settled: DataFrame, responses: DataFrame, *keep: str) -> DataFra
 
     ``keep`` names further columns of ``settled`` to carry along. Only the answers' payloads are decoded.
     """
-    answers = responses.select("response_id", "result").join(settled.where("verdict = 'ok'"), "response_id")
+    # The narrow side is hashed, so that payloads are neither sorted nor broadcast.
+    chosen = settled.where("verdict = 'ok'").hint("shuffle_hash")
+    answers = responses.select("response_id", "result").join(chosen, "response_id")
     entries = _entries(answers, ["response_id", *TASK, *keep]).where(_is_requested(F.col("trade_time")))
     return latest(entries, ["response_id", "trade_time"], ["entry_no"]).select(
         *TASK,

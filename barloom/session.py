@@ -39,7 +39,10 @@ _settings_lock = threading.RLock()
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Results don't depend on them, so any other session will do."""
     builder = SparkSession.builder.appName("barloom").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if _is_single_machine(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    return spark
 
 
 @contextmanager

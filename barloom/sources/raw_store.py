@@ -141,11 +141,12 @@ def _are_plain(files: DataFrame) -> bool:
 def _scan_bars(reader: DataFrameReader | DataStreamReader, root: str) -> DataFrame:
     """The rows of all raw files under ``root``, with the file, position and time each came from."""
     bars = reader.schema(RAW_SCHEMA).parquet(f"{root}/{RAW_ROOT}", recursiveFileLookup=True, pathGlobFilter="*.parquet")
-    uri = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    root_depth = len([segment for segment in qualified(root).split("/") if segment])
+    uri = F.col("_metadata.file_path")
+    path = F.substr(uri, F.length(F.substring_index(uri, "/", qualified(root).count("/") + 1)) + 2)
+    decoded = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
     return bars.select(
         "*",
-        F.split(uri, "/+", root_depth + 1)[root_depth].alias("file_path"),
+        F.when(path.contains("%"), decoded).otherwise(path).alias("file_path"),
         F.col("_metadata.row_index").alias("row_no"),
         F.expr("convert_timezone('UTC', CAST(_metadata.file_modification_time AS timestamp_ntz)) AS written_at"),
     )

@@ -18,16 +18,16 @@ DRAFT_SUFFIX = ".draft"
 
 def qualified(path: str) -> str:
     """``path`` as a full URI, so that it means the same place to Spark and to Arrow on every machine."""
-    if re.match(r"[a-z][a-z0-9+.-]+:/", path):
-        return path.rstrip("/")
     spark = SparkSession.active()
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(location).toString()
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    default = hadoop.FileSystem.get(spark._jsc.hadoopConfiguration())
+    return hadoop.Path(path).makeQualified(default.getUri(), default.getWorkingDirectory()).toString()
 
 
 def locate(path: str) -> tuple[fs.FileSystem, str]:
-    """The file system that holds ``path``, and the path within it."""
-    scheme, _, rest = qualified(path).partition(":")
+    """The file system that holds ``path``, and the path within it. Inside a task, ``path`` must be a URI."""
+    uri = path.rstrip("/") if re.match(r"[a-z][a-z0-9+.-]+:/", path) else qualified(path)
+    scheme, _, rest = uri.partition(":")
     if scheme == "file":
         return fs.LocalFileSystem(), "/" + rest.lstrip("/")
     return fs.FileSystem.from_uri(f"{ARROW_SCHEMES.get(scheme, scheme)}:{rest}")

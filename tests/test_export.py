@@ -3,6 +3,7 @@
 import json
 from dataclasses import replace
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -21,6 +22,7 @@ from barloom.sinks.snapshot import Snapshot
 from barloom.sources.lists import read_manifest
 from barloom.sources.raw_store import RawStore
 from barloom.sources.tables import Tables
+from barloom.storage import write_text
 from tests.support import (
     END,
     LABEL,
@@ -127,6 +129,14 @@ def test_restart_redoes_data_without_a_receipt_and_torn_files(spark, folder, sto
     assert rows_of(export.snapshot.read().groupBy("close").count()) == [(10.0, 2), (11.0, 3), (12.0, 3)]
 
 
+def test_an_old_receipt_cannot_vouch_for_an_overlay_that_never_happened(spark, folder, stock_list, responses):
+    export = Export(RawStore(spark, folder), SPEC, earlier_snapshot(spark, folder))
+    write_text(f"{folder}/{receipt_path(CODES[0])}", '{"status": "complete", "rows": 2}')
+    with patch.object(Snapshot, "commit", side_effect=InterruptedError), pytest.raises(InterruptedError):
+        export.run(stock_list, responses)
+    assert set(rows_of(export.plan(stock_list), "action")) == {("fetch",)}
+
+
 def test_shards_write_what_one_run_would(spark, folder, stock_list, responses):
     store = RawStore(spark, folder)
     Export(store, replace(SPEC, shard_count=2, shard_index=1)).run(stock_list, responses)
@@ -175,6 +185,14 @@ def test_promotion_restores_archived_files_inside_the_store(spark, tmp_path, awk
     assert (root / receipt_path("300000.SZ").replace("raw/", "legacy/")).exists()
 
 
+def test_a_huge_archived_file_is_restored_in_parts(spark, folder, awkward_dir, monkeypatch):
+    monkeypatch.setattr("barloom.jobs.promote.FILE_ROWS", 2)
+    tables = Tables(spark, awkward_dir)
+    promote_files(tables["manifest_rows"].where("ts_code = '000002.SZ'"), RawStore(spark, folder, tables.store()))
+    parts = sorted(Path(folder, "legacy").rglob("*.parquet"))
+    assert [pq.read_table(part)["vol"].to_pylist() for part in parts] == [[3, 150], [600, 900]]
+
+
 def test_faulty_responses_and_failed_tasks_are_kept(responses, folder):
     screen_responses(responses, f"{folder}/quarantine")
     (kept,) = pq.read_table(latest_edition(f"{folder}/quarantine")).to_pylist()
