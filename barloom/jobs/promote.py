@@ -13,7 +13,7 @@ from barloom.operators.manifests import promotion_plan
 from barloom.operators.ordered import latest
 from barloom.schemas import RAW_COLUMNS
 from barloom.session import broadcast_if_small, materialize, run_concurrently
-from barloom.sinks.files import allowing_empty, copy_files, parquet_encoder, text_encoder, write_files
+from barloom.sinks.files import allowing_empty, copy_files, parquet_encoder, write_documents, write_files
 from barloom.sinks.reports import write_json_report
 from barloom.sources.raw_store import FILE_SCHEMA, RawStore
 from barloom.storage import write_json
@@ -62,7 +62,7 @@ def promote_files(manifest: DataFrame, store: RawStore) -> JobResult:
     summary, _, _ = run_concurrently(
         store.spark,
         lambda: only_row(plan.select(*outcomes)),
-        lambda: write_files(carried.select("path", "text"), store.root, text_encoder(end="")),
+        lambda: write_documents(carried, store.root),
         lambda: write_json_report(
             plan.where("outcome = 'failed'").select("line_no", "ts_code", "raw_file"), f"{reports}/failures"
         ),

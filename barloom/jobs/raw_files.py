@@ -12,7 +12,7 @@ from barloom.operators.overlay import COUNTER_COLUMNS
 from barloom.operators.responses import answer_bars
 from barloom.schemas import RAW_COLUMNS, SCHEMA_VERSION
 from barloom.session import materialize
-from barloom.sinks.files import commit_drafts, draft_files, parquet_encoder, text_encoder, write_files
+from barloom.sinks.files import commit_drafts, draft_files, parquet_encoder, write_documents
 from barloom.sources.raw_store import FILE_SCHEMA
 
 
@@ -53,4 +53,4 @@ def write_receipts(answers: DataFrame, root: str) -> None:
     receipts = answers.where("verdict = 'ok'").select(
         receipt_of(F.col("raw_file")).alias("path"), F.to_json(body, {"pretty": "true"}).alias("text")
     )
-    write_files(receipts, root, text_encoder())
+    write_documents(receipts, root)

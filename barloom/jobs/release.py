@@ -19,7 +19,7 @@ from barloom.operators.leaks import FORBIDDEN_MARKERS, marker_hits, private_deta
 from barloom.operators.universe import listings
 from barloom.schemas import INSTRUMENT
 from barloom.session import materialize, run_concurrently
-from barloom.sinks.files import text_encoder, write_files
+from barloom.sinks.files import write_documents
 from barloom.sinks.reports import write_csv_report
 from barloom.sinks.snapshot import Snapshot
 from barloom.sources.folders import describe_folder, read_passages
@@ -153,7 +153,7 @@ def package_snapshot(published: DataFrame, public_files: DataFrame, dataset: str
         spark,
         lambda: Snapshot.copy_of(published, data_folder(dataset)),
         lambda: Coverage.measure(published, _listings(spark, None), None),
-        lambda: write_files(notes, dataset, text_encoder(end="")),
+        lambda: write_documents(notes, dataset),
     )
     return write_summary(coverage.summary(snapshot.data_files()), dataset)
 

@@ -34,6 +34,7 @@ SETTINGS = {
 }
 
 _settings_lock = threading.RLock()
+_folder_lock = threading.Lock()
 
 
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -69,7 +70,7 @@ def shared_folder(spark: SparkSession) -> str:
     Only a single-machine session may leave it unset, and then gets a temporary folder.
     """
     context = spark.sparkContext
-    with _settings_lock:
+    with _folder_lock:
         folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
         if folder is None:
             if not _is_single_machine(spark):
@@ -110,13 +111,15 @@ def as_lookup(frame: DataFrame) -> DataFrame:
     return frame.coalesce(1 << 24)
 
 
+def file_tasks(spark: SparkSession) -> int:
+    """Over how many tasks to share work that is counted in files."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores if _is_single_machine(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def by_path(files: DataFrame) -> DataFrame:
     """Deal rows out to tasks by ``path``, however few bytes they are: each stands for a file's worth of work."""
-    spark = files.sparkSession
-    tasks = spark.sparkContext.defaultParallelism
-    if not _is_single_machine(spark):
-        tasks = max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return files.repartition(tasks, "path")
+    return files.repartition(file_tasks(files.sparkSession), "path")
 
 
 def spread(frame: DataFrame, key: str) -> DataFrame:

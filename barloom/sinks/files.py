@@ -134,6 +134,11 @@ def write_files(rows: DataFrame, folder: str, encoder: Encoder, order: Sequence[
     commit_drafts(materialize(draft_files(rows, folder, encoder, order)), folder)
 
 
+def write_documents(documents: DataFrame, folder: str) -> None:
+    """Write each row's ``text``, as it is, to its own ``path`` under ``folder``."""
+    write_files(_with_file_key(by_path(documents.select("path", "text"))), folder, text_encoder(end=""))
+
+
 def copy_files(files: DataFrame, source_folder: str, folder: str) -> None:
     """Copy each ``source`` under ``source_folder``, byte for byte, to its ``path`` under ``folder``."""
     source_uri = qualified(source_folder)

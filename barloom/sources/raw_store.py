@@ -6,13 +6,13 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from barloom.functions.paths import LEGACY_ROOT, RAW_ROOT
 from barloom.schemas import RAW_SCHEMA, TABLE_SCHEMAS, arrow_schema, column_types
-from barloom.session import broadcast_if_small, materialize
+from barloom.session import broadcast_if_small, file_tasks, materialize, temporary_settings
 from barloom.sources.folders import describe_files, list_files, read_parquet_files
 from barloom.storage import exists, qualified
 
@@ -20,6 +20,7 @@ FILE_SCHEMA = arrow_schema(RAW_SCHEMA)
 
 # Other writers use other types, such as nanosecond times. Their amounts may have fractions, which turnover keeps.
 _FOREIGN_SCHEMA = RAW_SCHEMA.replace("amount bigint", "amount double")
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 @dataclass(frozen=True)
@@ -55,7 +56,7 @@ class StoreContents:
 
         def open_bars() -> DataFrame:
             if only is None and _are_plain(raw_files):
-                return _scan_bars(spark.read, root)
+                return _scan_bars(spark, root)
             return read_parquet_files(raw_files.where("file_rows > 0"), root, _FOREIGN_SCHEMA, convert=True)
 
         return cls(
@@ -116,11 +117,11 @@ class RawStore:
         """The rows of the folder's raw files, without a look at each file first. For folders that only exports fill."""
         if not exists(self.raw_folder):
             return self.spark.createDataFrame([], TABLE_SCHEMAS["raw_bars"])
-        return _scan_bars(self.spark.read, self.root)
+        return _scan_bars(self.spark, self.root)
 
     def stream(self, files_per_batch: int) -> DataFrame:
         """``scan`` as a stream of the files as they appear. A file that is replaced under its name is not reread."""
-        return _scan_bars(self.spark.readStream.option("maxFilesPerTrigger", files_per_batch), self.root)
+        return _scan_bars(self.spark, self.root, self.spark.readStream.option("maxFilesPerTrigger", files_per_batch))
 
     def contents(self, only: DataFrame | None = None) -> StoreContents:
         """What the store holds now. With ``only``, the folder is asked for just those paths and is not listed."""
@@ -138,9 +139,12 @@ def _are_plain(files: DataFrame) -> bool:
     return bool(files.select(F.bool_and(is_plain)).first()[0])
 
 
-def _scan_bars(reader: DataFrameReader | DataStreamReader, root: str) -> DataFrame:
+def _scan_bars(spark: SparkSession, root: str, reader: DataStreamReader | None = None) -> DataFrame:
     """The rows of all raw files under ``root``, with the file, position and time each came from."""
-    bars = reader.schema(RAW_SCHEMA).parquet(f"{root}/{RAW_ROOT}", recursiveFileLookup=True, pathGlobFilter="*.parquet")
+    files = (reader or spark.read).schema(RAW_SCHEMA).options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
+    # Left to itself, Spark lists each instrument's folder in a task of its own.
+    with temporary_settings(spark, {_LISTING_TASKS: str(file_tasks(spark))}):
+        bars = files.parquet(f"{root}/{RAW_ROOT}")
     uri = F.col("_metadata.file_path")
     path = F.substr(uri, F.length(F.substring_index(uri, "/", qualified(root).count("/") + 1)) + 2)
     decoded = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))

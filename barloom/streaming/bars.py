@@ -22,6 +22,14 @@ from barloom.streaming.runner import start_batches
 
 _PRICE_FIELDS = "open double, high double, low double, close double"
 _WINDOW = [*INSTRUMENT, "window_start", "event_time"]
+_WINDOW_STATE = {
+    # A day of bars grows with the number of instruments, so it is kept off the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # No output waits for the watermark, so old state may just as well be dropped with the next bars.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -81,9 +89,7 @@ class FiveMinuteBars:
             .groupBy(*_WINDOW)
             .agg(F.collect_set(F.struct("timestamp", *BAR_VALUES)).alias("minutes"))
         )
-        # No output waits for the watermark, so old state may just as well be dropped with the next bars.
-        settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-        return start_batches(windows, self._store, self.folder, "update", every, settings)
+        return start_batches(windows, self._store, self.folder, "update", every, _WINDOW_STATE)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self.windows.read(spark)

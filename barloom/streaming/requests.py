@@ -23,7 +23,7 @@ from barloom.operators.requests import (
 from barloom.operators.universe import memberships
 from barloom.schemas import INSTRUMENT
 from barloom.session import as_lookup, materialize, run_concurrently
-from barloom.sinks.files import allowing_empty, text_encoder, write_files
+from barloom.sinks.files import allowing_empty, text_encoder, write_documents, write_files
 from barloom.sinks.keyed_table import KeyedTable
 from barloom.sinks.reports import CSV_DIALECT
 from barloom.streaming.runner import SMALL_STATE, start_batches
@@ -98,7 +98,7 @@ class RequestServer:
         files = envelopes.select(path.alias("path"), F.to_json(F.struct("*")).alias("text"))
         run_concurrently(
             spark,
-            lambda: write_files(files, self.folder, text_encoder()),
+            lambda: write_documents(files, self.folder),
             lambda: self.ledger.upsert(envelopes, batch_id),
         )
 
