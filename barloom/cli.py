@@ -20,15 +20,17 @@ from barloom.jobs.promote import promote_files
 from barloom.jobs.release import ReleaseSpec, refresh_dataset, release_dataset, scan_for_leaks
 from barloom.jobs.result import JobFailed, JobResult
 from barloom.jobs.upload import upload_release, verify_release
-from barloom.jobs.validate import audit_snapshot, validate_manifest, validation_folder
+from barloom.jobs.validate import audit_snapshot, run_checklist, validate_manifest, validation_folder
 from barloom.operators.coverage import HISTORY_FLOOR, PROVIDER_FIRST_DAY
 from barloom.operators.leaks import FORBIDDEN_MARKERS
 from barloom.operators.responses import RETRIES
+from barloom.operators.universe import select_instruments
 from barloom.plans.catalog import named_queries
 from barloom.schemas import TABLE_SCHEMAS
 from barloom.session import get_session
 from barloom.sinks.reports import write_parquet_report
 from barloom.sinks.snapshot import Snapshot
+from barloom.sources.folders import describe_folder
 from barloom.sources.lists import read_csv, read_documents, read_lines, read_manifest
 from barloom.sources.raw_store import RawStore
 from barloom.streaming.bars import SnapshotUpdater
@@ -142,6 +144,11 @@ def _existing_snapshot(spark: SparkSession, options: Options) -> Snapshot:
     return snapshot
 
 
+def _tallied(rows: DataFrame, label: str, problem: str | None = None) -> JobResult:
+    """``rows`` with how many there are of each of the few values of ``label``."""
+    return JobResult(rows, dict(rows.groupBy(label).count().collect()), problem)
+
+
 def etf_list(spark: SparkSession, options: Options) -> JobResult:
     """Derive the list of exchange-listed ETFs."""
     return build_etf_list(spark, options.funds, options.active, options.output, options.as_of or _market_now()[:8])
@@ -158,12 +165,12 @@ def export(spark: SparkSession, options: Options) -> JobResult:
 def recover_manifest(spark: SparkSession, options: Options) -> JobResult:
     """Rebuild the manifest of a stopped export from its receipts."""
     job = Export(RawStore(spark, options.store), _export_spec(options))
-    return job.recover_manifest(_instrument_list(spark, options))
+    return _tallied(job.recover_manifest(_instrument_list(spark, options)).rows, "status")
 
 
 def merge_shards(spark: SparkSession, options: Options) -> JobResult:
     """Merge the manifests of an export's shards."""
-    return JobResult(merge_shard_manifests(RawStore(spark, options.store), options.asset, options.shard_count))
+    return _tallied(merge_shard_manifests(RawStore(spark, options.store), options.asset, options.shard_count), "status")
 
 
 def validate(spark: SparkSession, options: Options) -> JobResult:
@@ -197,7 +204,7 @@ def build(spark: SparkSession, options: Options) -> JobResult:
     """Build a snapshot from an asset's raw files."""
     job = Build.plan(RawStore(spark, options.store), options.dataset, _build_spec(options))
     job.write()
-    return job.failures
+    return _tallied(job.instruments, "outcome", job.failures.problem)
 
 
 def release(spark: SparkSession, options: Options) -> JobResult:
@@ -230,6 +237,21 @@ def scan(spark: SparkSession, options: Options) -> JobResult:
     return scan_for_leaks(spark, options.dataset, options.markers)
 
 
+def checklist(spark: SparkSession, options: Options) -> JobResult:
+    """Run every check that comes before publishing a data set."""
+    store = RawStore(spark, options.store)
+    return run_checklist(
+        instruments=select_instruments(_instrument_list(spark, options), options.statuses.split(",")),
+        asset=options.asset,
+        manifest=_manifest(store, options),
+        store=store.contents().of_asset(options.asset),
+        published=_existing_snapshot(spark, options).read(),
+        public_files=describe_folder(spark, options.dataset),
+        reports=f"{store.root}/meta/checklist",
+        markers=options.markers,
+    )
+
+
 def upload(spark: SparkSession, options: Options) -> JobResult:
     """Copy a data set to a remote store, resuming if need be, and verify the copy."""
     upload_release(spark, options.dataset, options.remote, options.max_files).or_raise()
@@ -241,14 +263,14 @@ def serve(spark: SparkSession, options: Options) -> JobResult:
     snapshot = _existing_snapshot(spark, options)
     server = RequestServer(snapshot.read_touched, read_csv(spark, options.sectors), options.output)
     server.start(document_stream(spark, options.inbox), options.every).awaitTermination()
-    return JobResult(server.read(spark))
+    return _tallied(server.read(spark).fillna({"error": "ok"}), "error")
 
 
 def ingest(spark: SparkSession, options: Options) -> JobResult:
     """Store the responses that arrive in a folder as raw files and receipts."""
     job = ResponseIngest(options.store)
     job.start(parquet_stream(spark, options.inbox, TABLE_SCHEMAS["bar_responses"]), options.every).awaitTermination()
-    return JobResult(job.read(spark))
+    return _tallied(job.read(spark), "status")
 
 
 def follow(spark: SparkSession, options: Options) -> JobResult:
@@ -280,6 +302,7 @@ COMMANDS: dict[Command, str] = {
     refresh: f"{EXPORT_OPTIONS} responses {RELEASE_OPTIONS}",
     audit: "dataset",
     scan: "dataset markers",
+    checklist: "store dataset asset instruments codes statuses manifest markers",
     upload: "dataset remote max-files",
     serve: "inbox dataset sectors output every",
     ingest: "inbox store every",

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.numbers import zero_if_null
-from barloom.jobs.result import JobResult
+from barloom.jobs.result import JobResult, only_row
 from barloom.operators.bars import distinct_bars
 from barloom.operators.overlay import (
+    COUNTER_COLUMNS,
     incoming_bars,
     overlay_counters,
     rescaled_bars,
@@ -67,8 +68,11 @@ def overlay_snapshot(
         lambda: apply_bars(snapshot, incoming_bars(raw_bars), usable_rows(raw_bars), baseline),
         lambda: write_parquet_report(unusable_rows(raw_bars), f"{reports}/quarantine"),
     )
-    write_csv_report(counters, f"{reports}/counters")
-    return JobResult(counters)
+    totals = counters.select(F.count("*").alias("instruments"), *(F.sum(name).alias(name) for name in COUNTER_COLUMNS))
+    summary, _ = run_concurrently(
+        snapshot.spark, lambda: only_row(totals), lambda: write_csv_report(counters, f"{reports}/counters")
+    )
+    return JobResult(counters, summary)
 
 
 def cleared_bars(manifest: DataFrame, store: StoreContents, reports: str) -> DataFrame:

@@ -70,7 +70,7 @@ def pair_bars(published: DataFrame, incoming: DataFrame, how: str = "inner") ->
         F.count("*").alias("copies"), *(F.first(name).alias(f"old_{name}") for name in BAR_VALUES)
     )
     new = incoming.selectExpr(*BAR_KEY, "true AS is_incoming", *(f"{name} AS new_{name}" for name in BAR_VALUES))
-    return old.join(new, BAR_KEY, how)
+    return old.join(new.hint("merge"), BAR_KEY, how)
 
 
 def _changes() -> dict[str, Column]:

@@ -123,7 +123,8 @@ def file_groups(raw_bars: DataFrame) -> DataFrame:
         .agg(F.min("node").alias("parent"), F.max("node").alias("last"))
         .where("parent < last")
     )
-    links = rows.join(as_lookup(shared_bars), RAW_BAR).where("node != parent").select("node", "parent").distinct()
+    holders = rows.join(as_lookup(shared_bars).hint("merge"), RAW_BAR)
+    links = holders.where("node != parent").select("node", "parent").distinct()
     roots = component_roots(links).withColumnRenamed("node", "file_path")
     files = (
         raw_bars.groupBy("file_path")

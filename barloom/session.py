@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BROADCAST_BYTES = 32 << 20
+# A row takes eight bytes per column, and more only for columns of other types than these.
+_FIXED_WIDTH_TYPES = ("boolean", "int", "bigint", "double", "date", "timestamp_ntz")
 
 # Spark clones the session for each stream. Isolated, each clone starts its own Python workers and compiles anew.
 SHARED_ARTIFACTS = {"spark.sql.artifact.isolation.enabled": "false"}
@@ -98,7 +100,9 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
     Measuring reads ``frame``, so pass one that is materialized. It pays where the other side of the join is a
     table of bars, which adaptive execution would shuffle before it learns that it need not.
     """
-    size = frame.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    varying = [name for name, kind in frame.dtypes if kind not in _FIXED_WIDTH_TYPES]
+    widths = [f"{8 * (len(frame.columns) + 1)}L", *(f"nvl(octet_length(string(`{name}`)), 0)" for name in varying)]
+    size = frame.selectExpr(f"sum({' + '.join(widths)})").first()[0] or 0
     return F.broadcast(frame) if size <= BROADCAST_BYTES else frame.hint("merge")
 
 

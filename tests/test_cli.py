@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from barloom.cli import COMMANDS, EXIT_PROBLEM, main
+from barloom.sinks.editions import latest_edition
 from tests.support import arrow_table, entry, in_arrival_order, read_report, response
 
 RANGE = ["--start", "2025-08-28", "--end", "20250905"]
@@ -41,6 +42,9 @@ def test_from_responses_to_a_remote_copy(run, tmp_path, capsys):
     assert run("overlay", "store dataset", "--validated") == 0
     assert run("audit", "dataset") == 0
     assert run("scan", "dataset") == 0
+    assert run("checklist", "store dataset instruments") == 0
+    (finding,) = pq.read_table(latest_edition(f"{tmp_path}/store/meta/checklist/findings")).to_pylist()
+    assert finding["check_name"] == "partial_last_day"
     assert run("upload", "dataset remote") == 0
     assert read_report(f"{tmp_path}/remote/metadata/missing_intervals")[0]["start_date"] == "2025-08-29"
 

@@ -19,6 +19,7 @@ from barloom.jobs.release import (
 )
 from barloom.jobs.upload import upload_release, verify_release
 from barloom.plans.builds import remote_release_verify
+from barloom.plans.checks import publication_checklist
 from barloom.plans.settings import STOCK_EXPORT
 from barloom.sinks.editions import latest_edition, new_edition
 from barloom.sinks.snapshot import Snapshot
@@ -131,6 +132,11 @@ def test_release_reports_agree_and_markers_refuse_it(spark, folder, awkward_dir)
     assert totals.items() <= summary.items()
 
 
+def test_blocking_checks_refuse_publication(spark, awkward_dir, caplog):
+    publication_checklist(spark, awkward_dir)
+    assert "refuse publication: validation, universe, source_match, markers, private_data" in caplog.text
+
+
 def test_a_refusal_names_at_most_twenty_files(spark):
     result = check_markers(frame(spark, "store_files", [listed(f"quotebarn{n}") for n in range(30)]))
     assert result.rows.count() == 30 and result.problem.count("quotebarn") == 20
