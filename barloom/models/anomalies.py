@@ -11,8 +11,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barloom.operators.bars import distinct_bars, with_finite
-from barloom.schemas import BAR_KEY, INSTRUMENT, PRICES
+from barloom.operators.bars import distinct_bars_by_day, with_finite
+from barloom.schemas import BAR_KEY, INSTRUMENT, INSTRUMENT_DAY, PRICES
 from barloom.session import broadcast_if_small, materialize
 
 
@@ -34,8 +34,8 @@ STEP = 0.001
 
 
 def _with_traits(bars: DataFrame) -> DataFrame:
-    priced = with_finite(distinct_bars(bars)).where(" AND ".join(f"{price} > 0" for price in PRICES))
-    return priced.selectExpr(*BAR_KEY, "close", *(f"{trait.sql} AS {name}" for name, trait in TRAITS.items()))
+    priced = with_finite(distinct_bars_by_day(bars)).where(" AND ".join(f"{price} > 0" for price in PRICES))
+    return priced.selectExpr("*", *(f"{trait.sql} AS {name}" for name, trait in TRAITS.items()))
 
 
 def fit_norms(bars: DataFrame) -> DataFrame:
@@ -73,7 +73,7 @@ def score_bars(bars: DataFrame, norms: DataFrame) -> DataFrame:
     Besides the traits, it counts how far the close sticks out beyond both of its neighbours of the same day. That
     finds a tick that is wrong for its day but ordinary for a long history.
     """
-    day = Window.partitionBy(*INSTRUMENT, F.to_date("timestamp")).orderBy("timestamp")
+    day = Window.partitionBy(*INSTRUMENT_DAY).orderBy("timestamp")
     distances = [f"({name} - {name}_centre) / {name}_spread" for name in TRAITS]
     distances.append("greatest(level - greatest(before, after), least(before, after) - level, 0) / (4 * width_spread)")
     squares = " + ".join(f"coalesce(pow({distance}, 2), 0)" for distance in distances)

@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barloom.jobs.result import JobResult, only_row
-from barloom.operators.bars import distinct_bars
+from barloom.operators.bars import distinct_bars_by_day
 from barloom.operators.calendars import TradingCalendar
-from barloom.schemas import INSTRUMENT
+from barloom.schemas import INSTRUMENT, INSTRUMENT_DAY
 from barloom.session import materialize
 from barloom.sinks.editions import latest_edition, new_edition
 from barloom.storage import write_json
@@ -29,8 +29,8 @@ def volume_history(bars: DataFrame) -> DataFrame:
     """One row per instrument and day with its ``actual`` log volume and what was known the evening before."""
     in_order = Window.partitionBy(*INSTRUMENT).orderBy("trade_date")
     return (
-        distinct_bars(bars)
-        .groupBy(*INSTRUMENT, F.to_date("timestamp").alias("trade_date"))
+        distinct_bars_by_day(bars)
+        .groupBy(*INSTRUMENT_DAY)
         .agg(F.expr("ln(1 + sum(greatest(volume, 0))) AS actual"))
         .withColumns(
             {

@@ -11,8 +11,8 @@ from barloom.functions.numbers import PRICE_TOLERANCE, finite
 from barloom.functions.text import all_labels, any_holds
 from barloom.functions.times import five_minute_start
 from barloom.operators.calendars import TradingCalendar
-from barloom.operators.ordered import first_rows
-from barloom.schemas import BAR_KEY, INSTRUMENT, PRICES
+from barloom.operators.ordered import CROWDED_ROWS, crowded_groups, first_rows
+from barloom.schemas import BAR_KEY, INSTRUMENT, INSTRUMENT_DAY, PRICES
 
 
 def distinct_bars(bars: DataFrame) -> DataFrame:
@@ -20,6 +20,18 @@ def distinct_bars(bars: DataFrame) -> DataFrame:
     return bars.dropDuplicates(BAR_KEY)
 
 
+def distinct_bars_by_day(bars: DataFrame, crowded_rows: int = CROWDED_ROWS) -> DataFrame:
+    """``distinct_bars`` with their ``trade_date``, such that work within an instrument's day needs no further shuffle.
+
+    That means shuffling repeats too. If some day has too many for that, they are shed first, at the price of a
+    second shuffle later.
+    """
+    dated = bars.withColumn("trade_date", F.to_date("timestamp"))
+    if crowded_groups(dated, INSTRUMENT_DAY, crowded_rows).isEmpty():
+        dated = dated.repartition(*INSTRUMENT_DAY)
+    return dated.dropDuplicates([*INSTRUMENT_DAY, "timestamp"])
+
+
 def with_finite(bars: DataFrame, columns: Sequence[str] = (*PRICES, "turnover")) -> DataFrame:
     """``bars`` with NaN and infinite values as null."""
     return bars.withColumns({name: finite(F.col(name)) for name in columns})
@@ -37,23 +49,24 @@ def rollup_aggregates(time: str = "timestamp", sums: Sequence[str] = ("volume",
     ]
 
 
-def resample(bars: DataFrame, period: Column) -> DataFrame:
-    """One bar per instrument and value of ``period``, a named expression of ``timestamp``. Nothing is filled in."""
-    return with_finite(distinct_bars(bars)).groupBy(*INSTRUMENT, period).agg(*rollup_aggregates())
+def _rolled_up(bars: DataFrame, *within_day: Column) -> DataFrame:
+    return with_finite(distinct_bars_by_day(bars)).groupBy(*INSTRUMENT_DAY, *within_day).agg(*rollup_aggregates())
 
 
 def five_minute_bars(bars: DataFrame) -> DataFrame:
-    return resample(bars, five_minute_start("timestamp").alias("window_start"))
+    """One bar per instrument and ``window_start`` with trades. Nothing is filled in."""
+    return _rolled_up(bars, five_minute_start("timestamp").alias("window_start")).drop("trade_date")
 
 
 def daily_bars(bars: DataFrame) -> DataFrame:
-    return resample(bars, F.to_date("timestamp").alias("trade_date"))
+    """One bar per instrument and ``trade_date`` with trades."""
+    return _rolled_up(bars)
 
 
 def most_liquid(bars: DataFrame, per_exchange: int = 20) -> DataFrame:
     """The instruments of each exchange that traded in the most minutes; ties go by volume, then by symbol."""
     activity = (
-        distinct_bars(bars)
+        distinct_bars_by_day(bars)
         .groupBy(*INSTRUMENT)
         .agg(
             F.count("*").alias("bars"),
@@ -85,8 +98,8 @@ def unscheduled_days(bars: DataFrame, listings: DataFrame, calendar: TradingCale
     """The days with bars on which the instrument was not listed or the market was closed."""
     day = F.col("trade_date")
     return (
-        distinct_bars(bars)
-        .groupBy(*INSTRUMENT, F.to_date("timestamp").alias("trade_date"))
+        distinct_bars_by_day(bars.select(*BAR_KEY))
+        .groupBy(*INSTRUMENT_DAY)
         .agg(F.count("*").alias("bars"))
         .join(listings, INSTRUMENT, "left")
         .select(

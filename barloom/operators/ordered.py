@@ -14,9 +14,17 @@ from pyspark.sql import functions as F
 
 from barloom.functions.numbers import zero_if_null
 
+# A group of up to this many rows may go to one task.
+CROWDED_ROWS = 250_000
+
 _BLOCK = "_block"
 
 
+def crowded_groups(frame: DataFrame, keys: Sequence[str], crowded_rows: int = CROWDED_ROWS) -> DataFrame:
+    """The ``keys`` that have too many rows for one task. Only the keys are read, and only counts are shuffled."""
+    return frame.groupBy(*keys).count().where(F.col("count") > crowded_rows).drop("count")
+
+
 def id_block(name: str) -> Column:
     """Blocks of 65,536 consecutive values of an integer column."""
     return F.shiftright(name, 16)

@@ -7,13 +7,11 @@ from pyspark.sql import functions as F
 
 from barloom.functions.numbers import nan_as_null
 from barloom.operators.components import component_roots
-from barloom.operators.ordered import numbered, runs
+from barloom.operators.ordered import CROWDED_ROWS, crowded_groups, numbered, runs
 from barloom.schemas import ARRIVAL_ORDER, PRICES
 from barloom.session import as_lookup, broadcast_if_small, materialize
 
 RAW_BAR = ["ts_code", "trade_time"]
-# One code's rows of one day may go through a plain window up to this number.
-CROWDED_ROWS = 1_000_000
 
 
 def identified_rows(raw_bars: DataFrame) -> DataFrame:
@@ -99,7 +97,7 @@ def revision_history(raw_bars: DataFrame, crowded_rows: int = CROWDED_ROWS) -> D
         *RAW_BAR, F.to_date("trade_time").alias("day"), *ARRIVAL_ORDER, values.alias("values")
     )
     day = ["ts_code", "day"]
-    crowded = materialize(rows.groupBy(*day).count().where(F.col("count") > crowded_rows))
+    crowded = materialize(crowded_groups(rows, day, crowded_rows))
     if crowded.isEmpty():
         versions = _versions_by_window(rows)
     else:

@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 
 from barloom.functions.times import AFTERNOON_CLOSE, SESSION_MINUTES, at_minute, session_slot, slot_time
 from barloom.operators.coverage import snapshot_end
-from barloom.schemas import INSTRUMENT
+from barloom.schemas import INSTRUMENT, INSTRUMENT_DAY
 
-_DAY = [*INSTRUMENT, "trade_date"]
 _WORDS = [f"word{index}" for index in range((SESSION_MINUTES + 63) // 64)]
 
 
@@ -34,10 +33,10 @@ def session_completeness(bars: DataFrame) -> DataFrame:
     stops_early = (day == snapshot_end(bars)) & (F.col("last_timestamp") < at_minute(day, AFTERNOON_CLOSE))
     return (
         _slotted(bars)
-        .groupBy(*_DAY, F.expr("if(slot IS NULL, timestamp, NULL) AS off_session_time"))
+        .groupBy(*INSTRUMENT_DAY, F.expr("if(slot IS NULL, timestamp, NULL) AS off_session_time"))
         .agg(*_minute_bits(), F.min("timestamp").alias("first"), F.max("timestamp").alias("last"))
         .withColumn("minutes", F.expr(" + ".join(f"bit_count({word})" for word in _WORDS)))
-        .groupBy(*_DAY)
+        .groupBy(*INSTRUMENT_DAY)
         .agg(
             F.sum("minutes").alias("session_bars"),
             F.count("off_session_time").alias("off_session_bars"),
@@ -56,9 +55,9 @@ def intraday_gaps(bars: DataFrame) -> DataFrame:
     day, slot = F.col("trade_date"), F.col("slot")
     return (
         _slotted(bars)
-        .groupBy(*_DAY)
+        .groupBy(*INSTRUMENT_DAY)
         .agg(*_minute_bits())
-        .select(*_DAY, F.concat(F.lit("1"), bits, F.lit("1")).cast("binary").alias("bits"))
+        .select(*INSTRUMENT_DAY, F.concat(F.lit("1"), bits, F.lit("1")).cast("binary").alias("bits"))
         .selectExpr("*", f"explode(sequence(0, {SESSION_MINUTES - 1})) AS slot")
         .where("substring(bits, slot + 1, 2) = binary('10')")
         .withColumn("minutes", F.expr("bigint(instr(string(substring(bits, slot + 2)), '1') - 1)"))

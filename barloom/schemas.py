@@ -8,6 +8,7 @@ SCHEMA_VERSION = 1
 
 INSTRUMENT = ["symbol", "exchange"]
 BAR_KEY = [*INSTRUMENT, "timestamp"]
+INSTRUMENT_DAY = [*INSTRUMENT, "trade_date"]
 PRICES = ["open", "high", "low", "close"]
 BAR_VALUES = [*PRICES, "volume", "turnover"]
 PUBLIC_COLUMNS = [*BAR_KEY, *BAR_VALUES]

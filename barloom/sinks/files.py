@@ -70,7 +70,7 @@ def allowing_empty(encoder: Encoder, marker: str) -> Encoder:
     return lambda batches, stream: encoder((batch.filter(batch[marker].is_valid()) for batch in batches), stream)
 
 
-def _by_path(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Iterator[pa.RecordBatch]]]:
+def _split_by_path(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Iterator[pa.RecordBatch]]]:
     """Cut batches in which equal paths are neighbours into the batches of each path."""
 
     def pieces() -> Iterator[tuple[str, pa.RecordBatch]]:
@@ -99,7 +99,7 @@ def draft_files(rows: DataFrame, folder: str, encoder: Encoder, order: Sequence[
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = locate(uri)
         drafts = []
-        for path, content in _by_path(batches):
+        for path, content in _split_by_path(batches):
             draft = draft_beside(path)
             system.create_dir(posixpath.dirname(f"{root}/{path}"))
             with system.open_output_stream(f"{root}/{draft}", buffer_size=1 << 16) as stream:

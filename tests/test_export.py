@@ -122,6 +122,7 @@ def test_restart_redoes_data_without_a_receipt_and_torn_files(spark, folder, sto
     export = Export(RawStore(spark, folder), SPEC, earlier_snapshot(spark, folder))
     written = export.write_data(export.fetch(export.plan(stock_list), responses), responses)
     write_receipts(written.where(f"ts_code != '{CODES[0]}'"), folder)
+    # A torn file, made up for the test.
     Path(folder, raw_path(CODES[1])).write_bytes(b"PAR1")
 
     manifest = export.run(stock_list, responses).rows

@@ -4,7 +4,11 @@ import re
 
 import pytest
 
+from barloom.operators.bars import distinct_bars_by_day
 from barloom.plans import bars, coverage, overlays, raw_files, responses
+from barloom.schemas import BAR_KEY
+from barloom.sources.tables import Tables
+from tests.support import rows_of
 
 # The most shuffles that each query may have.
 SHUFFLES = {
@@ -16,7 +20,8 @@ SHUFFLES = {
     raw_files.approx_volume_quantiles: 1,
     coverage.intraday_gaps: 1,
     bars.bar_sanity: 1,
-    bars.resample_5m: 2,
+    bars.resample_5m: 1,
+    bars.resample_1d: 1,
     bars.request_validation: 0,
 }
 
@@ -37,6 +42,13 @@ def test_copies_of_a_bar_are_dropped_before_the_shuffle(spark, sample_dir, capsy
     assert re.search("WindowGroupLimit .*Partial", plan_of(overlays.overlay_counters(spark, sample_dir), capsys))
 
 
+def test_a_crowded_day_sheds_its_repeats_before_the_shuffle(spark, awkward_dir, capsys):
+    published = Tables(spark, awkward_dir)["published_bars"]
+    careful = distinct_bars_by_day(published, crowded_rows=100)
+    assert re.search(r"Exchange hashpartitioning\([^)]*timestamp", plan_of(careful, capsys))
+    assert rows_of(careful, *BAR_KEY) == rows_of(distinct_bars_by_day(published), *BAR_KEY)
+
+
 def test_coverage_reads_only_the_keys(spark, sample_dir, capsys):
     plan = plan_of(coverage.observed_days(spark, sample_dir), capsys)
     assert "ReadSchema: struct<symbol:string,exchange:string,timestamp:timestamp_ntz>" in plan

@@ -194,6 +194,7 @@ def test_upload_resumes_and_verification_finds_damage(spark, tmp_path):
     assert sent.items() <= file_states(str(remote)).items()
     assert verify_release(*folders).summary == {"files": 4, "differing": 0, "records": 3}
 
+    # The damage is made up for the test.
     (remote / SUMMARY_FILE).write_text('{"records": 4}')
     (remote / "a.parquet").write_bytes(bytes((local / "a.parquet").stat().st_size))
     (remote / "extra.txt").touch()

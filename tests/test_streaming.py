@@ -135,6 +135,7 @@ def test_request_files_are_answered_once(spark, tmp_path):
         return (answers / json.loads((answers / "done" / f"{name}.json").read_text())["output"]).read_text().split("\n")
 
     history = {"action": "history", "code": CODE, "start": "20250828", "end": "20250828"}
+    # The half-written request is made up for the test.
     drop(full=json.dumps(history), bad='{"action": "dance"}', half='{"action": "pi')
     answered = file_states(str(answers / "done"))
     drop(empty=json.dumps(history | {"code": "1.X"}), codes='{"action": "universe", "sector": "banks"}')
