@@ -23,14 +23,17 @@ SPACE = 0
 # Symbols from here on belong to scripts without spaces, where a window may start at any character.
 UNSPACED = 128
 
+# A key's last samples are taken only from the few windows whose other samples are those of some item.
+LATE_SAMPLES = 3
+
 _KEY_MULTIPLIER = np.uint32(0x9E3779B1)
-_KEYED_WINDOWS = 1 << 15
+_LANES, _KEYED_STEPS = 2048, 8 * PERIOD
 
 
 class Table(NamedTuple):
     """The sampled ``positions`` of an embedding, the sorted ``keys`` of all item windows, and whose each key is.
 
-    ``is_used`` says which leading bits the keys have, which turns most windows away with one look.
+    ``is_used`` is a bit set of the leading bits that the keys have before their late samples.
     """
 
     positions: np.ndarray
@@ -52,7 +55,7 @@ def random_moves(random: np.random.Generator) -> np.ndarray:
 
 
 def embed(symbols: np.ndarray, starts: np.ndarray, phases: np.ndarray, moves: np.ndarray, length: int) -> np.ndarray:
-    """One column for each window of ``length`` symbols, entered at its phase. All end when the first walk is through."""
+    """One column for each window of ``length`` symbols, entered at its phase. All end when the first is through."""
     embedding, pointers, ends = [], starts.copy(), starts + length
     rows = [(phases + step) % PERIOD * 256 for step in range(PERIOD)]
     while (pointers < ends).all():
@@ -62,31 +65,33 @@ def embed(symbols: np.ndarray, starts: np.ndarray, phases: np.ndarray, moves: np
     return np.stack(embedding)
 
 
-def _keys(embedding: np.ndarray, cells: np.ndarray, phases: np.ndarray, positions: np.ndarray) -> np.ndarray:
-    """A hash of the phase and the sampled symbols of the windows that begin in these ``cells`` of ``embedding``."""
-    keys = phases * _KEY_MULTIPLIER
+def _sampled(keys: np.ndarray, embedding: np.ndarray, cells: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """``keys`` extended by the symbols at ``positions`` of the windows that begin in these ``cells``."""
+    keys = keys * _KEY_MULTIPLIER
     for position in positions:
-        keys += embedding[position:].ravel().take(cells)
+        keys += embedding[position:].ravel().take(cells, mode="wrap")
         keys *= _KEY_MULTIPLIER
     return keys
 
 
 def build_table(embedding: np.ndarray, phases: np.ndarray, windows: np.ndarray, positions: np.ndarray) -> Table:
-    """Index the columns of ``embedding``, which are those of ``windows``, by their symbols at ``positions``."""
-    keys = _keys(embedding, np.arange(len(windows)), phases.astype(np.uint32), positions)
-    order, bits = np.argsort(keys), len(keys).bit_length() + 4
+    """Index the columns of ``embedding``, which are those of ``windows``, by phase and symbols at ``positions``."""
+    cells, bits = np.arange(len(windows)), len(windows).bit_length() + 5
+    early = _sampled(phases.astype(np.uint32), embedding, cells, positions[:-LATE_SAMPLES])
     is_used = np.zeros(1 << bits, bool)
-    is_used[keys >> (32 - bits)] = True
+    is_used[early >> (32 - bits)] = True
+    keys = _sampled(early, embedding, cells, positions[-LATE_SAMPLES:])
+    order = np.argsort(keys)
     return Table(positions, keys[order], windows[order].astype(np.int32), np.packbits(is_used))
 
 
-def _walk_text(symbols: np.ndarray, moves: np.ndarray, reach: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Walk a long text in many lanes side by side, each running ``reach`` steps on into the next lane's share.
+def _walk_text(symbols: np.ndarray, moves: np.ndarray, reach: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """Walk a long text in many lanes side by side, each running on for ``reach`` steps after its share.
 
-    Returns the embedding with one column per lane, the pointers at the start of each period, and the cells of the
-    embedding at which a lane enters a word of its share.
+    Returns the embedding with one column per lane, the pointers at the start of each period, and the number of
+    steps after which all lanes are through their shares.
     """
-    share = min(max(len(symbols) // 1024, 64), 8192)
+    share = max(len(symbols) // _LANES, 256)
     pointers = np.arange(0, len(symbols), share)
     ends, periods, marks = pointers + share, [], []
 
@@ -95,35 +100,38 @@ def _walk_text(symbols: np.ndarray, moves: np.ndarray, reach: int) -> tuple[np.n
         periods.append(np.empty((PERIOD, len(pointers)), np.uint8))
         for written, bits in zip(periods[-1], moves):
             symbols.take(pointers, out=written, mode="clip")
-            pointers[:] += bits.take(written)
+            np.add(pointers, bits.take(written, mode="wrap"), out=pointers)
 
     while (pointers <= ends).any():
         walk_period()
-    is_own = np.repeat(np.stack(marks) <= ends, PERIOD, axis=0)
+    steps = len(periods) * PERIOD
     for _ in range(reach // PERIOD + 1):
         walk_period()
-    embedding = np.concatenate(periods)
-    before, now = embedding[: len(is_own) - 1], embedding[1 : len(is_own)]
-    enters_word = (now != before) & ((before == SPACE) | (now >= UNSPACED)) & is_own[1:]
-    return embedding, np.stack(marks), np.flatnonzero(enters_word) + len(pointers)
+    return np.concatenate(periods), np.stack(marks), steps
 
 
 def collisions(symbols: np.ndarray, repetition: Repetition) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pairs of a word start in ``symbols`` and an item window that have the same key in one of the tables."""
     moves, tables = repetition
-    embedding, marks, all_cells = _walk_text(symbols, moves, max(table.positions.max() for table in tables))
+    embedding, marks, steps = _walk_text(symbols, moves, max(table.positions.max() for table in tables))
     lanes, earlier = embedding.shape[1], np.arange(PERIOD)[:, None]
     filters = [np.unpackbits(table.is_used).view(bool) for table in tables]
-    for first in range(0, len(all_cells), _KEYED_WINDOWS):
-        cells = all_cells[first : first + _KEYED_WINDOWS]
-        phases = (cells // lanes).astype(np.uint32) % PERIOD
-        for table, is_used in zip(tables, filters):
-            keys = _keys(embedding, cells, phases, table.positions)
-            likely = np.flatnonzero(is_used.take(keys >> (33 - len(is_used).bit_length())))
-            likely = likely[np.argsort(keys[likely])]
-            low, high = (np.searchsorted(table.keys, keys[likely], side) for side in ("left", "right"))
-            if (low < high).any():
-                step, lane = np.divmod(np.repeat(cells[likely], high - low), lanes)
-                period, phase = np.divmod(step, PERIOD)
-                moved = moves[earlier, embedding[period * PERIOD + earlier, lane]] * (earlier < phase)
-                yield marks[period, lane] + moved.sum(axis=0), table.windows[ranges(low, high - low)]
+    likely: list[list[tuple[np.ndarray, np.ndarray]]] = [[] for _ in tables]
+    for first in range(1, steps, _KEYED_STEPS):
+        last = min(first + _KEYED_STEPS, steps)
+        before, now = embedding[first - 1 : last - 1], embedding[first:last]
+        cells = np.flatnonzero((now != before) & ((before == SPACE) | (now >= UNSPACED))) + first * lanes
+        phases = (cells // lanes).astype(np.uint32) & (PERIOD - 1)
+        for table, is_used, found in zip(tables, filters, likely):
+            early = _sampled(phases, embedding, cells, table.positions[:-LATE_SAMPLES])
+            kept = np.flatnonzero(is_used.take(early >> (33 - len(is_used).bit_length()), mode="wrap"))
+            found.append((cells[kept], _sampled(early[kept], embedding, cells[kept], table.positions[-LATE_SAMPLES:])))
+
+    for table, found in zip(tables, likely):
+        cells, keys = map(np.concatenate, zip(*found))
+        order = np.argsort(keys)
+        low, high = (np.searchsorted(table.keys, keys[order], side) for side in ("left", "right"))
+        step, lane = np.divmod(np.repeat(cells[order], high - low), lanes)
+        period, phase = np.divmod(step, PERIOD)
+        moved = moves[earlier, embedding[period * PERIOD + earlier, lane]] * (earlier < phase)
+        yield marks[period, lane] + moved.sum(axis=0), table.windows[ranges(low, high - low)]

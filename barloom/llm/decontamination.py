@@ -22,7 +22,7 @@ from barloom.session import broadcast_if_small
 # An index takes some 50 bytes per character of its items, so a block's index stays near 30 MB.
 BLOCK_CHARS = 600_000
 MATCHES_SCHEMA = "doc_id long, item_id long, edits int, start int, stop int"
-_CHUNK_BYTES = 3 << 20
+_CHUNK_BYTES = 4 << 20
 
 
 def _item_blocks(items: DataFrame, block_chars: int) -> Iterator[list[Row]]:

@@ -11,20 +11,30 @@ import math
 import unicodedata
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import cache
 from typing import NamedTuple
 
 import numpy as np
 
-from barloom.llm import cgk
 from barloom.llm.arrays import offsets_of
+from barloom.llm.cgk import (
+    LATE_SAMPLES,
+    PERIOD,
+    SPACE,
+    UNSPACED,
+    Repetition,
+    Table,
+    build_table,
+    collisions,
+    embed,
+    random_moves,
+)
 
 # The first code points of Thai, where the scripts without spaces begin, and of the planes without letters.
 _FIRST_UNSPACED, _CODE_POINTS = 0x0E00, 0x32400
 _LONGEST_WINDOW = 256
 _TABLES_PER_WALK = 2
 _MAX_WALKS = 256
-_TRIALS = 1000
+_TRIALS = 500
 
 
 @dataclass(frozen=True)
@@ -56,7 +66,6 @@ class Match(NamedTuple):
     stop: int
 
 
-@cache
 def _folding() -> np.ndarray:
     """What each code point is in plain text."""
     chars = map(chr, range(_CODE_POINTS))
@@ -110,8 +119,10 @@ def closest_passage(item: str, text: str, max_edits: int) -> tuple[int, int, int
     """The edit distance, start and stop of the part of ``text`` nearest to ``item``; None if above ``max_edits``."""
     if (start := text.find(item)) >= 0:
         return 0, start, start + len(item)
-    # Each edit spoils at most one of the item's disjoint triples.
-    if sum(item[at : at + 3] not in text for at in range(0, len(item), 3)) > max_edits:
+    # Each edit spoils at most one piece of the item, and shifts the others by at most one place.
+    reach = len(text) - len(item) + max_edits + 4
+    pieces = (text.find(item[at : at + 4], max(at - max_edits, 0), at + reach) for at in range(0, len(item), 4))
+    if sum(place < 0 for place in pieces) > max_edits:
         return None
     edits, stop = _best_end(item, text)
     return (edits, stop - _best_end(item[::-1], text[:stop][::-1])[1], stop) if edits <= max_edits else None
@@ -123,54 +134,56 @@ class ItemIndex:
     def __init__(self, items: Sequence[str], tolerance: Tolerance = Tolerance(), seed: int = 0) -> None:
         self.max_edit_rate, self.folding = tolerance.max_edit_rate, _folding()
         code = np.arange(_CODE_POINTS)
-        self.symbols = np.where(code < _FIRST_UNSPACED, 1 + code % 127, cgk.UNSPACED + code % 128).astype(np.uint8)
-        self.symbols[ord(" ")] = cgk.SPACE
+        self.symbols = np.where(code < _FIRST_UNSPACED, 1 + code % 127, UNSPACED + code % 128).astype(np.uint8)
+        self.symbols[ord(" ")] = SPACE
         plain = _PlainTexts(items, self.folding)
         self.items = [plain.text(start, stop).strip() for start, stop in zip(plain.offsets, plain.offsets[1:])]
         searched = [number for number, item in enumerate(self.items) if len(item) >= tolerance.min_chars]
         # Each window's item, its start there and its length.
         self.windows = np.array([(n, *window) for n in searched for window in _item_windows(self.items[n])], np.int64)
-        self.repetitions: list[cgk.Repetition] = []
-        self.measured_recall = 1.0
+        self.repetitions: list[Repetition] = []
+        self.measured_recall: dict[int, float] = {}
         if searched:
-            self._repeat_until_recall(plain, searched, tolerance, np.random.default_rng(seed))
-
-    def _repeat_until_recall(
-        self, plain: _PlainTexts, searched: list[int], tolerance: Tolerance, random: np.random.Generator
-    ) -> None:
-        """Add walks until the recall on edited copies of the items exceeds the target by two standard errors."""
-        numbers = random.choice(searched, _TRIALS).tolist()
-        missed = [(n, _edited_copy(self.items[n], tolerance.recall_edit_rate, random)) for n in numbers]
-        allowed = _TRIALS * (1 - tolerance.recall) - 2 * math.sqrt(_TRIALS * tolerance.recall * (1 - tolerance.recall))
-        while len(missed) > max(allowed, 0):
+            self._repeat_until_recall(plain, tolerance, np.random.default_rng(seed))
+
+    def _repeat_until_recall(self, plain: _PlainTexts, tolerance: Tolerance, random: np.random.Generator) -> None:
+        """Add walks until, in each class, the recall on edited copies exceeds the target by two standard errors."""
+        item, _, length = self.windows.T
+        trials = [
+            (size, number, _edited_copy(self.items[number], tolerance.recall_edit_rate, random))
+            for size in np.unique(length).tolist()
+            for number in random.choice(np.unique(item[length == size]), _TRIALS).tolist()
+        ]
+        target = min(tolerance.recall + 2 * math.sqrt(tolerance.recall * (1 - tolerance.recall) / _TRIALS), 1)
+        while sizes := sorted({size for size, _, _ in trials}):
             if len(self.repetitions) == _MAX_WALKS:
                 raise ValueError(f"{_MAX_WALKS} walks reach a recall of only {self.measured_recall} with {tolerance}")
-            self.repetitions.append(self._new_repetition(plain, random))
-            copies = _PlainTexts([text for _, text in missed], self.folding)
-            found = {(row, item) for row, item, _ in self._candidates(copies, self.repetitions[-1:])}
-            missed = [trial for row, trial in enumerate(missed) if (row, trial[0]) not in found]
-            self.measured_recall = 1 - len(missed) / _TRIALS
-
-    def _new_repetition(self, plain: _PlainTexts, random: np.random.Generator) -> cgk.Repetition:
-        moves, symbols, tables = cgk.random_moves(random), self.symbols[plain.codes], []
+            moves = random_moves(random)
+            tables = [table for size in sizes for table in self._new_tables(plain, size, moves, random)]
+            self.repetitions.append(Repetition(moves, tables))
+            copies = _PlainTexts([text for _, _, text in trials], self.folding)
+            found = {(row, number) for row, number, _ in self._candidates(copies, self.repetitions[-1:])}
+            missed = [trial for row, trial in enumerate(trials) if (row, trial[1]) not in found]
+            self.measured_recall |= {size: 1 - sum(trial[0] == size for trial in missed) / _TRIALS for size in sizes}
+            trials = [trial for trial in missed if self.measured_recall[trial[0]] < target]
+
+    def _new_tables(
+        self, plain: _PlainTexts, size: int, moves: np.ndarray, random: np.random.Generator
+    ) -> Iterator[Table]:
         item, start, length = self.windows.T
-        for window_length in np.unique(length).tolist():
-            windows = np.repeat(np.flatnonzero(length == window_length), cgk.PERIOD)
-            phases = np.arange(len(windows)) % cgk.PERIOD
-            starts = plain.offsets[item[windows]] + 1 + start[windows]
-            embedding = cgk.embed(symbols, starts, phases, moves, window_length)
-            # A sampled symbol rules out about nine windows in ten, so more items take longer keys.
-            samples = min(math.ceil(math.log10(len(windows) / cgk.PERIOD) + 3.5), len(embedding))
-            for _ in range(_TABLES_PER_WALK):
-                stretches = np.linspace(0, len(embedding), samples + 1).astype(np.int64)
-                positions = random.integers(stretches[:-1], stretches[1:])
-                tables.append(cgk.build_table(embedding, phases, windows, positions))
-        return cgk.Repetition(moves, tables)
-
-    def _candidates(self, plain: _PlainTexts, repetitions: Sequence[cgk.Repetition]) -> list[list[int]]:
+        windows = np.repeat(np.flatnonzero(length == size), PERIOD)
+        phases, starts = np.arange(len(windows)) % PERIOD, plain.offsets[item[windows]] + 1 + start[windows]
+        embedding = embed(self.symbols[plain.codes], starts, phases, moves, size)
+        # A sampled symbol rules out about nine windows in ten, so more items take longer keys.
+        samples = min(math.ceil(math.log10(len(windows) / PERIOD)) + 2 + LATE_SAMPLES, len(embedding))
+        stretches = np.linspace(0, len(embedding), samples + 1).astype(np.int64)
+        for _ in range(_TABLES_PER_WALK):
+            yield build_table(embedding, phases, windows, random.integers(stretches[:-1], stretches[1:]))
+
+    def _candidates(self, plain: _PlainTexts, repetitions: Sequence[Repetition]) -> list[list[int]]:
         """The distinct (row, item, place at which the item would start) of all collisions, in that order."""
         symbols = self.symbols.take(plain.codes)
-        hits = [hit for repetition in repetitions for hit in cgk.collisions(symbols, repetition)]
+        hits = [hit for repetition in repetitions for hit in collisions(symbols, repetition)]
         if not hits:
             return []
         place, window = np.concatenate(hits, axis=1)
@@ -192,11 +205,11 @@ class ItemIndex:
 
 
 def _item_windows(item: str) -> Iterator[tuple[int, int]]:
-    """The start and length of windows that cover ``item``: at its first two words, every third of a window, and last."""
-    length = min(1 << len(item).bit_length() - 1, _LONGEST_WINDOW)
+    """The start and length of staggered windows over ``item``. Each is another chance for a walk to stay in step."""
+    length = min(1 << (len(item) * 4 // 5).bit_length() - 1, _LONGEST_WINDOW)
     fitting = range(1, len(item) - length + 1)
     words = [0, *(at for at in fitting if item[at - 1] == " " or ord(item[at]) >= _FIRST_UNSPACED)]
-    last_of_stretch = {3 * at // length: at for at in words}
+    last_of_stretch = {8 * at // length: at for at in words}
     return ((start, length) for start in sorted({*words[:2], *last_of_stretch.values()}))
 
 

@@ -35,7 +35,8 @@ def sort_suffixes(data: np.ndarray, starts: np.ndarray, depth: int) -> tuple[np.
     deep_first, deep_size = [first[:0]], [size[:0]]
     pivots = np.random.default_rng(0)
     while len(members):
-        members, counts = _partition(members, keys[members + np.repeat(np.minimum(shared, depth - 8), size)], size, pivots)
+        compared = keys[members + np.repeat(np.minimum(shared, depth - 8), size)]
+        members, counts = _partition(members, compared, size, pivots)
         first = np.concatenate([first, first + counts[0], first + counts[0] + counts[1]])
         size, shared = np.concatenate(counts), np.concatenate([shared, shared + 8, shared])
 

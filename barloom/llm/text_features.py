@@ -7,7 +7,17 @@ import string
 import numpy as np
 import pyarrow as pa
 
-from barloom.llm.arrays import GOLDEN, changes, distinct_in_groups, flat_bytes, group_sums, hash_slices, word_bounds
+from barloom.llm.arrays import (
+    GOLDEN,
+    changes,
+    distinct_in_groups,
+    flat_bytes,
+    group_sums,
+    hash_slices,
+    offsets_of,
+    ranges,
+    word_bounds,
+)
 
 # Kinds of characters, by their bytes. Any other byte is white space or belongs to a character outside ASCII.
 _KINDS = {
@@ -25,6 +35,8 @@ _KIND_BITS = np.array(
 _BIT = {kind: 1 << bit for bit, kind in enumerate(_KINDS)}
 # Junk in a part of a text shows in the worst stretch of this many words.
 _STRETCH_WORDS = 32
+# Any long text reuses its words, so variety is measured within passages of this many.
+_PASSAGE_WORDS = 256
 
 _WORD_TRAITS = ("digit", "stop", "comma", "exclamation", "symbol", "upper", "capitals", "short", "long", "stutter")
 _STRETCH_TRAITS = ("digit", "exclamation", "symbol", "capitals", "stutter")
@@ -50,6 +62,13 @@ def _worst_stretch(flags: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.maximum.reduceat(counts, offsets[:-1]) * (np.diff(offsets) > 0)
 
 
+def _variety(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Per text, the number of distinct values in each of its passages, added up."""
+    counts = -(-np.diff(offsets) // _PASSAGE_WORDS)
+    passages = np.append(np.repeat(offsets[:-1], counts) + ranges(0, counts) * _PASSAGE_WORDS, len(values))
+    return np.diff(distinct_in_groups(values, passages)[2][offsets_of(counts)])
+
+
 def text_features(texts: pa.Array) -> np.ndarray:
     """One row of ``FEATURES`` per text. A null text is like an empty one, whose features are all zero."""
     data, offsets = flat_bytes(texts)
@@ -76,8 +95,8 @@ def text_features(texts: pa.Array) -> np.ndarray:
         np.log1p(word_counts),
         np.diff(offsets) * per_word,
         np.log1p(word_counts * per_line),
-        np.diff(distinct_by_text) * per_word,
-        np.diff(distinct_in_groups(words + previous * GOLDEN, by_text)[2]) * per_word,
+        _variety(words, by_text) * per_word,
+        _variety(words + previous * GOLDEN, by_text) * per_word,
         np.diff(distinct_in_groups(group_sums(words, by_line), lines_by_text)[2]) * per_line,
         np.sqrt(group_sums(repeats * (repeats - 1), distinct_by_text)) * per_word,
         group_sums(traits["stop"][by_line[1:] - 1], lines_by_text) * per_line,

@@ -3,63 +3,90 @@
 from __future__ import annotations
 
 import json
+import os
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from barloom.llm.arrays import binary_array, flat_bytes, offsets_of, owners, ranges, text_chunks
+from barloom.llm.arrays import binary_array, changes, flat_bytes, offsets_of, owners, ranges, text_chunks
 from barloom.llm.frames import identified_texts
 
 TOKEN_TYPE = np.dtype("<u4")
 PIECES_SCHEMA = "doc_id long, piece int, start long, length long, ids binary"
 
-_CHUNK_BYTES = 8 << 20
+_ID_LISTS = pa.large_list(pa.uint32())
+_CHUNK_BYTES = 4 << 20
+_CALL_BYTES = 1 << 10
 # A task starts afresh once the words that it remembers, and their ids, take this many bytes.
 _REMEMBERED_BYTES = 32 << 20
 
 
-def _encodes_word_by_word(tokenizer: Tokenizer) -> bool:
-    """Whether the ids of a text are those of its words, each with the space before it, one after the other."""
-    spec = json.loads(tokenizer.to_str())
-    splitter = spec["pre_tokenizer"] or {}
-    return (
-        spec["normalizer"] is None
-        and splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter["add_prefix_space"]
-        and not any(" " in token["content"] or token["rstrip"] for token in spec["added_tokens"])
-    )
+def _token_sizes(tokenizer: Tokenizer) -> np.ndarray | None:
+    """The bytes that each id stands for, if the tokenizer is a plain byte-level one; else None."""
+    spec, vocabulary = json.loads(tokenizer.to_str()), tokenizer.get_vocab()
+    splitter, added = spec["pre_tokenizer"] or {}, spec["added_tokens"]
+    if (
+        spec["normalizer"]
+        or [splitter.get(name) for name in ("type", "use_regex", "add_prefix_space")] != ["ByteLevel", True, False]
+        or any(spec["model"].get(name) for name in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
+        or any(" " in token["content"] or token["lstrip"] or token["rstrip"] for token in added)
+        or not all(byte in vocabulary for byte in ByteLevel.alphabet())
+    ):
+        return None
+    sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+    sizes[list(vocabulary.values())] = list(map(len, vocabulary))
+    sizes[[token["id"] for token in added]] = [len(token["content"].encode()) for token in added]
+    return sizes
+
+
+def _word_cuts(data: np.ndarray) -> np.ndarray:
+    """Whether each position lies between a visible character and a space, which no byte-level token spans."""
+    is_visible, is_cut = (data > 32) & (data < 127), np.zeros(len(data) + 1, bool)
+    # Latin letters with accents begin with this byte.
+    is_visible[1:] |= data[:-1] == 0xC3
+    is_cut[1:-1] = (data[1:] == 32) & is_visible[:-1]
+    return is_cut
 
 
 class _Encoder:
-    """Asks the tokenizer about each distinct word only once, where that cannot change the ids."""
+    """Asks a byte-level tokenizer about each distinct word only once, and any other about whole texts."""
 
-    def __init__(self, tokenizer: Tokenizer, by_word: bool) -> None:
-        self.tokenizer, self.by_word = tokenizer, by_word
+    def __init__(self, tokenizer: Tokenizer, token_sizes: np.ndarray | None) -> None:
+        # Spark runs a task on every core already.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self.tokenizer, self.token_sizes = tokenizer, token_sizes
         self._forget()
 
     def _forget(self) -> None:
-        self.words, self.ids = pa.array([], pa.binary()), pa.array([], pa.large_list(pa.uint32()))
+        self.words, self.ids = pa.array([], pa.binary()), pa.array([], _ID_LISTS)
+
+    def _ask(self, texts: pa.Array) -> pa.Array:
+        encode = partial(self.tokenizer.encode_batch_fast, add_special_tokens=False)
+        return pa.array([encode([text.decode()])[0].ids for text in texts.to_pylist()], _ID_LISTS)
 
     def _learn(self, words: pa.Array) -> None:
-        texts = [word.decode(errors="replace") for word in words.to_pylist()]
-        ids = [self.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+        """Encode new words as a few long texts, which is faster than one by one, and part the ids by their sizes."""
+        data, offsets = flat_bytes(words)
+        calls = offsets[~_word_cuts(data)[offsets] | changes(offsets // _CALL_BYTES)]
+        ids = self._ask(binary_array(data, calls)).values
+        by_word = np.searchsorted(offsets_of(self.token_sizes[ids.to_numpy()]), offsets)
         self.words = pa.concat_arrays([self.words, words])
-        self.ids = pa.concat_arrays([self.ids, pa.array(ids, self.ids.type)])
+        self.ids = pa.concat_arrays([self.ids, pa.LargeListArray.from_arrays(by_word, ids)])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts`` and the offsets between them."""
         data, offsets = flat_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        if self.by_word:
-            # No token runs from a visible character into a space. Latin letters with accents follow byte 0xC3.
-            is_visible = (data > 32) & (data < 127)
-            is_visible[1:] |= data[:-1] == 0xC3
-            is_cut[1:-1] = (data[1:] == 32) & is_visible[:-1]
+        if self.token_sizes is None:
+            ids = self._ask(binary_array(data, offsets))
+            return ids.values.to_numpy(), ids.offsets.to_numpy()
+        is_cut = _word_cuts(data)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = binary_array(data, cuts).dictionary_encode()
@@ -88,11 +115,10 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
     tokenizer = Tokenizer.from_file(tokenizer_file)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    by_word = _encodes_word_by_word(tokenizer)
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    shared = docs.sparkSession.sparkContext.broadcast((tokenizer, _token_sizes(tokenizer)))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _Encoder(shared.value, by_word)
+        encoder = _Encoder(*shared.value)
         for batch in text_chunks(batches, _CHUNK_BYTES):
             ids, offsets = encoder.encode(batch["text"])
             ids, sizes = np.insert(ids, offsets[1:], end_id).astype(TOKEN_TYPE, copy=False), np.diff(offsets) + 1
@@ -104,4 +130,4 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
             columns = [batch["doc_id"].take(doc), piece.astype(np.int32), start, stop - start, payloads]
             yield pa.record_batch(columns, ["doc_id", "piece", "start", "length", "ids"])
 
-    return identified_texts(docs).mapInArrow(cut, PIECES_SCHEMA)
+    return identified_texts(docs).withColumn("text", F.make_valid_utf8("text")).mapInArrow(cut, PIECES_SCHEMA)
