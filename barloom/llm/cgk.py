@@ -7,11 +7,15 @@ small edit distance becomes a small Hamming distance.
 
 The random bits repeat every ``PERIOD`` steps. One walk over a text therefore holds the embedding of each of its
 windows as a slice, for the phase at which the walk enters that window, and items are indexed under every phase.
+
+Walks drift apart as edits add up, so a key takes most samples *early* in its window and a few *late* ones over the
+rest. Windows of several lengths share the early samples, and the late ones are read only where those are an item's.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -23,23 +27,33 @@ SPACE = 0
 # Symbols from here on belong to scripts without spaces, where a window may start at any character.
 UNSPACED = 128
 
-# A key's last samples are taken only from the few windows whose other samples are those of some item.
-LATE_SAMPLES = 3
-
+_LATE_SAMPLES = 3
 _KEY_MULTIPLIER = np.uint32(0x9E3779B1)
 _LANES, _KEYED_STEPS = 2048, 8 * PERIOD
 
 
-class Table(NamedTuple):
-    """The sampled ``positions`` of an embedding, the sorted ``keys`` of all item windows, and whose each key is.
+class Embedded(NamedTuple):
+    """The ``embedding`` of item ``windows`` of one length, with one column per window and phase."""
 
-    ``is_used`` is a bit set of the leading bits that the keys have before their late samples.
-    """
+    embedding: np.ndarray
+    phases: np.ndarray
+    windows: np.ndarray
+
+
+class Keys(NamedTuple):
+    """For windows of one length: the ``late`` positions, the sorted whole ``keys``, and whose each key is."""
 
-    positions: np.ndarray
+    late: np.ndarray
     keys: np.ndarray
     windows: np.ndarray
+
+
+class Table(NamedTuple):
+    """The ``early`` positions, a bit set of how the items' keys begin after them, and the keys of each length."""
+
+    early: np.ndarray
     is_used: np.ndarray
+    lengths: list[Keys]
 
 
 class Repetition(NamedTuple):
@@ -74,15 +88,27 @@ def _sampled(keys: np.ndarray, embedding: np.ndarray, cells: np.ndarray, positio
     return keys
 
 
-def build_table(embedding: np.ndarray, phases: np.ndarray, windows: np.ndarray, positions: np.ndarray) -> Table:
-    """Index the columns of ``embedding``, which are those of ``windows``, by phase and symbols at ``positions``."""
-    cells, bits = np.arange(len(windows)), len(windows).bit_length() + 5
-    early = _sampled(phases.astype(np.uint32), embedding, cells, positions[:-LATE_SAMPLES])
-    is_used = np.zeros(1 << bits, bool)
-    is_used[early >> (32 - bits)] = True
-    keys = _sampled(early, embedding, cells, positions[-LATE_SAMPLES:])
-    order = np.argsort(keys)
-    return Table(positions, keys[order], windows[order].astype(np.int32), np.packbits(is_used))
+def _positions(start: int, stop: int, count: int, random: np.random.Generator) -> np.ndarray:
+    """One random position from each of ``count`` equal stretches."""
+    stretches = np.linspace(start, stop, min(count, stop - start) + 1).astype(np.int64)
+    return random.integers(stretches[:-1], stretches[1:])
+
+
+def build_table(lengths: Sequence[Embedded], random: np.random.Generator) -> Table:
+    """Index embedded windows by their phase and their symbols at new random positions."""
+    columns = sum(len(length.windows) for length in lengths)
+    # A sampled symbol rules out about nine windows in ten, so more items take longer keys.
+    samples = math.ceil(math.log10(columns / PERIOD)) + 2
+    early, bits = _positions(0, min(len(one.embedding) for one in lengths), samples, random), columns.bit_length() + 5
+    is_used, indexed = np.zeros(1 << bits, bool), []
+    for embedding, phases, windows in lengths:
+        cells, late = np.arange(len(windows)), _positions(len(embedding) // 4, len(embedding), _LATE_SAMPLES, random)
+        keys = _sampled(phases.astype(np.uint32), embedding, cells, early)
+        is_used[keys >> (32 - bits)] = True
+        keys = _sampled(keys, embedding, cells, late)
+        order = np.argsort(keys)
+        indexed.append(Keys(late, keys[order], windows[order].astype(np.int32)))
+    return Table(early, np.packbits(is_used), indexed)
 
 
 def _walk_text(symbols: np.ndarray, moves: np.ndarray, reach: int) -> tuple[np.ndarray, np.ndarray, int]:
@@ -113,7 +139,8 @@ def _walk_text(symbols: np.ndarray, moves: np.ndarray, reach: int) -> tuple[np.n
 def collisions(symbols: np.ndarray, repetition: Repetition) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pairs of a word start in ``symbols`` and an item window that have the same key in one of the tables."""
     moves, tables = repetition
-    embedding, marks, steps = _walk_text(symbols, moves, max(table.positions.max() for table in tables))
+    reach = max(max(table.early.max(), length.late.max()) for table in tables for length in table.lengths)
+    embedding, marks, steps = _walk_text(symbols, moves, reach)
     lanes, earlier = embedding.shape[1], np.arange(PERIOD)[:, None]
     filters = [np.unpackbits(table.is_used).view(bool) for table in tables]
     likely: list[list[tuple[np.ndarray, np.ndarray]]] = [[] for _ in tables]
@@ -123,15 +150,17 @@ def collisions(symbols: np.ndarray, repetition: Repetition) -> Iterator[tuple[np
         cells = np.flatnonzero((now != before) & ((before == SPACE) | (now >= UNSPACED))) + first * lanes
         phases = (cells // lanes).astype(np.uint32) & (PERIOD - 1)
         for table, is_used, found in zip(tables, filters, likely):
-            early = _sampled(phases, embedding, cells, table.positions[:-LATE_SAMPLES])
-            kept = np.flatnonzero(is_used.take(early >> (33 - len(is_used).bit_length()), mode="wrap"))
-            found.append((cells[kept], _sampled(early[kept], embedding, cells[kept], table.positions[-LATE_SAMPLES:])))
+            keys = _sampled(phases, embedding, cells, table.early)
+            kept = np.flatnonzero(is_used.take(keys >> (33 - len(is_used).bit_length()), mode="wrap"))
+            found.append((cells[kept], keys[kept]))
 
     for table, found in zip(tables, likely):
-        cells, keys = map(np.concatenate, zip(*found))
-        order = np.argsort(keys)
-        low, high = (np.searchsorted(table.keys, keys[order], side) for side in ("left", "right"))
-        step, lane = np.divmod(np.repeat(cells[order], high - low), lanes)
-        period, phase = np.divmod(step, PERIOD)
-        moved = moves[earlier, embedding[period * PERIOD + earlier, lane]] * (earlier < phase)
-        yield marks[period, lane] + moved.sum(axis=0), table.windows[ranges(low, high - low)]
+        cells, early_keys = map(np.concatenate, zip(*found))
+        for late, item_keys, windows in table.lengths:
+            keys = _sampled(early_keys, embedding, cells, late)
+            order = np.argsort(keys)
+            low, high = (np.searchsorted(item_keys, keys[order], side) for side in ("left", "right"))
+            step, lane = np.divmod(np.repeat(cells[order], high - low), lanes)
+            period, phase = np.divmod(step, PERIOD)
+            moved = moves[earlier, embedding[period * PERIOD + earlier, lane]] * (earlier < phase)
+            yield marks[period, lane] + moved.sum(axis=0), windows[ranges(low, high - low)]

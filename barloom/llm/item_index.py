@@ -11,16 +11,17 @@ import math
 import unicodedata
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
 
 from barloom.llm.arrays import offsets_of
 from barloom.llm.cgk import (
-    LATE_SAMPLES,
     PERIOD,
     SPACE,
     UNSPACED,
+    Embedded,
     Repetition,
     Table,
     build_table,
@@ -32,6 +33,8 @@ from barloom.llm.cgk import (
 # The first code points of Thai, where the scripts without spaces begin, and of the planes without letters.
 _FIRST_UNSPACED, _CODE_POINTS = 0x0E00, 0x32400
 _LONGEST_WINDOW = 256
+# Windows from this length on are long enough to share the early samples of their keys.
+_SHARING_WINDOW = 64
 _TABLES_PER_WALK = 2
 _MAX_WALKS = 256
 _TRIALS = 500
@@ -158,8 +161,10 @@ class ItemIndex:
         while sizes := sorted({size for size, _, _ in trials}):
             if len(self.repetitions) == _MAX_WALKS:
                 raise ValueError(f"{_MAX_WALKS} walks reach a recall of only {self.measured_recall} with {tolerance}")
-            moves = random_moves(random)
-            tables = [table for size in sizes for table in self._new_tables(plain, size, moves, random)]
+            moves, tables = random_moves(random), []
+            for _, sharing in groupby(sizes, lambda size: min(size, _SHARING_WINDOW)):
+                embedded = [self._embedded(plain, size, moves) for size in sharing]
+                tables += [build_table(embedded, random) for _ in range(_TABLES_PER_WALK)]
             self.repetitions.append(Repetition(moves, tables))
             copies = _PlainTexts([text for _, _, text in trials], self.folding)
             found = {(row, number) for row, number, _ in self._candidates(copies, self.repetitions[-1:])}
@@ -167,18 +172,11 @@ class ItemIndex:
             self.measured_recall |= {size: 1 - sum(trial[0] == size for trial in missed) / _TRIALS for size in sizes}
             trials = [trial for trial in missed if self.measured_recall[trial[0]] < target]
 
-    def _new_tables(
-        self, plain: _PlainTexts, size: int, moves: np.ndarray, random: np.random.Generator
-    ) -> Iterator[Table]:
+    def _embedded(self, plain: _PlainTexts, size: int, moves: np.ndarray) -> Embedded:
         item, start, length = self.windows.T
         windows = np.repeat(np.flatnonzero(length == size), PERIOD)
         phases, starts = np.arange(len(windows)) % PERIOD, plain.offsets[item[windows]] + 1 + start[windows]
-        embedding = embed(self.symbols[plain.codes], starts, phases, moves, size)
-        # A sampled symbol rules out about nine windows in ten, so more items take longer keys.
-        samples = min(math.ceil(math.log10(len(windows) / PERIOD)) + 2 + LATE_SAMPLES, len(embedding))
-        stretches = np.linspace(0, len(embedding), samples + 1).astype(np.int64)
-        for _ in range(_TABLES_PER_WALK):
-            yield build_table(embedding, phases, windows, random.integers(stretches[:-1], stretches[1:]))
+        return Embedded(embed(self.symbols[plain.codes], starts, phases, moves, size), phases, windows)
 
     def _candidates(self, plain: _PlainTexts, repetitions: Sequence[Repetition]) -> list[list[int]]:
         """The distinct (row, item, place at which the item would start) of all collisions, in that order."""
