@@ -1,11 +1,13 @@
 """Strict reading of JSON text.
 
 Spark's parsers stop after the first value and ignore what follows, so a torn file could pass for a whole one.
-Parsing the text as the first item of a two-item array forces them to read it to its end.
+Parsing the text as the first item of a two-item array forces them to read it to its end. The second item has a
+key that no text can know, so a text cannot supply it and close the array itself.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -16,10 +18,13 @@ from barloom.functions.text import matches
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # Nothing is converted to get this type, which is much quicker where items are only counted.
 _UNREAD = "struct<>"
+_END_KEY = f"end_{uuid.uuid4().hex}"
+_END_ITEM = f'{{"{_END_KEY}":true}}'
+_STRINGS_AND_REST = r'(?s)"(?:[^"\\]++|\\.)*+"|[^"]++'
 
 
 def _with_end_item(text: Column | str) -> Column:
-    return F.concat(F.lit("["), text, F.lit("\n,{}]"))
+    return F.concat(F.lit("["), text, F.lit(f"\n,{_END_ITEM}]"))
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -30,20 +35,36 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
 def json_object(text: Column | str, fields: str) -> Column:
     """The ``fields`` of a JSON object as a struct; null unless ``text`` is exactly one complete object."""
     # The syntax is checked without asking for a field, as Spark forgives an error within a field that it converts.
-    items = F.from_json(_with_end_item(text), f"array<{_UNREAD}>", _STANDARD_JSON)
-    is_object = _once(items, lambda pair: (F.size(pair) == 2) & F.get(pair, 0).isNotNull())
+    items = F.from_json(_with_end_item(text), f"array<struct<{_END_KEY}: boolean>>", _STANDARD_JSON)
+    is_object = _once(items, lambda pair: F.get(pair, 1)[_END_KEY] & F.get(pair, 0).isNotNull())
     return F.when(is_object, F.from_json(text, f"struct<{fields}>"))
 
 
 def json_value(text: Column | str) -> Column:
-    """``text`` as a variant; null unless it is exactly one complete JSON value."""
+    """``text`` as a variant; null unless it is exactly one complete JSON value in which no object repeats a key."""
 
     def first_of_two(items: Column) -> Column:
-        return F.when(json_length(items) == 2, F.try_variant_get(items, "$[0]", "variant"))
+        is_whole = F.try_variant_get(items, f"$[1].{_END_KEY}", "boolean")
+        return F.when(is_whole, F.try_variant_get(items, "$[0]", "variant"))
 
     return _once(F.try_parse_json(_with_end_item(text)), first_of_two)
 
 
+def json_arrays(text: Column | str) -> Column:
+    """``json_value`` for readers that look only at arrays of even length, and so need not mind repeated keys.
+
+    A variant cannot hold those. In a text that has any, each object becomes an array of odd length.
+    """
+
+    def without_braces(part: Column) -> Column:
+        opened = F.replace(F.regexp_replace(part, r"\{\s*\}", "[0]"), F.lit("{"), F.lit("[0,"))
+        return F.when(part.startswith('"'), part).otherwise(F.translate(opened, ":}", ",]"))
+
+    items = F.from_json(_with_end_item(text), "array<string>", _STANDARD_JSON)
+    rewritten = F.array_join(F.transform(F.regexp_extract_all(text, F.lit(_STRINGS_AND_REST), 0), without_braces), "")
+    return F.coalesce(json_value(text), F.when(F.get(items, 1).contains(_END_KEY), json_value(rewritten)))
+
+
 def json_length(value: Column) -> Column:
     """The number of items of a variant; null unless it is an array."""
     return F.array_size(value.try_cast(f"array<{_UNREAD}>"))

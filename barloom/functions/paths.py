@@ -20,6 +20,8 @@ from barloom.functions.times import compact_time
 RAW_ROOT = "raw/1min"
 LEGACY_ROOT = "legacy/1min"
 PUBLIC_ROOT = "public"
+# The name of one edition of an output that is replaced whole.
+EDITION_NAME = "[0-9]{8}_[0-9]{6}_[0-9]{6}"
 
 _RAW_FILE = r"(?s)\A(.*/)?bars_([^/]+)\.parquet\z"
 _RECEIPT = r"(?s)\A(.*/)?_([^/]+)_complete\.json\z"
@@ -41,6 +43,11 @@ def safe_name(name: Column) -> Column:
     return F.when(matches(name, "[A-Za-z0-9][A-Za-z0-9_.-]{0,199}"), name).otherwise(F.sha2(name, 256))
 
 
+def stays_inside(path: Column) -> Column:
+    """Whether a relative path can be stored as it is: no segment is empty, only dots, too long or holds a NUL."""
+    return F.forall(F.split(path, "/"), lambda name: ~name.rlike(r"\A\.{0,2}\z|\x00") & (F.octet_length(name) < 256))
+
+
 def folder_name(code: Column | str) -> Column:
     """``SYMBOL_EXCHANGE`` for a code, which is split at its last dot."""
     return F.regexp_replace(code, r"\.(?=[^.]*\z)", "_")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import operator
 from collections.abc import Iterable, Mapping
 from functools import reduce
@@ -52,6 +53,11 @@ def captured(text: Column | str, pattern: str, group: int = 1) -> Column:
     return none_if_empty(F.regexp_extract(text, _whole(pattern), group))
 
 
+def string_array(values: Iterable[str]) -> Column:
+    """A constant array. It reaches the JVM as one text, which for thousands of values is far quicker than ``lit``."""
+    return F.parse_json(F.lit(json.dumps(list(values)))).cast("array<string>")
+
+
 def any_holds(rules: Iterable[Column]) -> Column:
     return reduce(operator.or_, rules, F.lit(False))
 

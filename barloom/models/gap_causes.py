@@ -22,7 +22,7 @@ from barloom.jobs.result import JobResult, only_row
 from barloom.operators.coverage import PROVIDER_FIRST_DAY, Coverage, raw_days
 from barloom.operators.manifests import exported_spans
 from barloom.schemas import INSTRUMENT
-from barloom.session import materialize
+from barloom.session import join_lookup, materialize
 
 FAILURE, SUSPENSION = "collection_failure", "suspension"
 FEATURES = ["market_missing_share", "log_length", "log_bars_per_day", "own_missing_share", "at_start", "at_end"]
@@ -45,9 +45,8 @@ def describe_gaps(
     )
     known_cause = first_label({FAILURE: F.count("in_raw_store") > 0, SUSPENSION: F.count("span_start") == F.count("*")})
     gaps = (
-        coverage.missing_days()
+        join_lookup(coverage.missing_days(), market, ["exchange", "trade_date"])
         .withColumn("ts_code", code_of())
-        .join(market, ["exchange", "trade_date"])
         .join(raw_days(raw_bars), ["ts_code", "trade_date"], "left")
         .join(spans, covers_session, "left")
         .groupBy(*INSTRUMENT, F.col("first_index").alias("gap_index"))

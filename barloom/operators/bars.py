@@ -11,7 +11,7 @@ from barloom.functions.numbers import PRICE_TOLERANCE, finite
 from barloom.functions.text import all_labels, any_holds
 from barloom.functions.times import five_minute_start
 from barloom.operators.calendars import TradingCalendar
-from barloom.operators.ordered import CROWDED_ROWS, crowded_groups, first_rows
+from barloom.operators.ordered import first_rows
 from barloom.schemas import BAR_KEY, INSTRUMENT, INSTRUMENT_DAY, PRICES
 
 
@@ -20,16 +20,18 @@ def distinct_bars(bars: DataFrame) -> DataFrame:
     return bars.dropDuplicates(BAR_KEY)
 
 
-def distinct_bars_by_day(bars: DataFrame, crowded_rows: int = CROWDED_ROWS) -> DataFrame:
-    """``distinct_bars`` with their ``trade_date``, such that work within an instrument's day needs no further shuffle.
+def distinct_bars_by_day(bars: DataFrame) -> DataFrame:
+    """``distinct_bars`` with their ``trade_date``. Repeats are shed before the shuffle, so no day can be crowded."""
+    return distinct_bars(bars).withColumn("trade_date", F.to_date("timestamp"))
 
-    That means shuffling repeats too. If some day has too many for that, they are shed first, at the price of a
-    second shuffle later.
-    """
-    dated = bars.withColumn("trade_date", F.to_date("timestamp"))
-    if crowded_groups(dated, INSTRUMENT_DAY, crowded_rows).isEmpty():
-        dated = dated.repartition(*INSTRUMENT_DAY)
-    return dated.dropDuplicates([*INSTRUMENT_DAY, "timestamp"])
+
+def bars_around(bars: DataFrame, keys: DataFrame) -> DataFrame:
+    """The ``bars`` within the exchanges, symbols and days that ``keys`` span, as filters that reach the scan."""
+    sides = [F.col("exchange"), F.col("symbol"), F.unix_date(F.to_date("timestamp"))]
+    exchanges, symbols, days = keys.select(*(F.array(F.min(side), F.max(side)) for side in sides)).first()
+    first, last = (F.date_from_unix_date(F.lit(day).cast("int")) for day in days)
+    in_time = F.col("timestamp").between(first.cast("timestamp_ntz"), F.date_add(last, 1).cast("timestamp_ntz"))
+    return bars.where(F.col("exchange").between(*exchanges) & F.col("symbol").between(*symbols) & in_time)
 
 
 def with_finite(bars: DataFrame, columns: Sequence[str] = (*PRICES, "turnover")) -> DataFrame:

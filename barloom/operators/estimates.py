@@ -22,13 +22,14 @@ def _union_size(first: str, second: str, bits: int) -> Column:
 
 
 def distinct_bar_estimates(raw_bars: DataFrame, bits: int = DAILY_SKETCH_BITS) -> DataFrame:
-    """Rows, and estimated distinct bars and instruments, for each day and for the ``scope`` 'all'."""
+    """Rows, and estimated distinct bars and instruments, for each day and always for the ``scope`` 'all'."""
     counted = {"distinct_bars": F.xxhash64(*RAW_BAR), "instruments": F.xxhash64("ts_code")}
     return (
         identified_rows(raw_bars)
         .groupBy(F.to_date("trade_time").alias("day"))
         .agg(F.count("*").alias("rows"), *(F.theta_sketch_agg(key, bits).alias(name) for name, key in counted.items()))
         .selectExpr("*", "explode(array(string(day), 'all')) AS scope")
+        .unionByName(raw_bars.sparkSession.sql("SELECT 'all' AS scope, 0L AS rows"), allowMissingColumns=True)
         .groupBy("scope")
         .agg(
             F.sum("rows").alias("input_rows"),

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barloom.functions.documents import json_item_lengths, json_item_strings, json_length, json_string, json_value
+from barloom.functions.documents import json_arrays, json_item_lengths, json_item_strings, json_length, json_string
 from barloom.functions.numbers import decimal_number, lots_to_shares, whole_amount
 from barloom.functions.text import first_label
 from barloom.functions.times import MORNING_OPEN, at_minute, compact_date, strict_time
@@ -16,7 +16,7 @@ from barloom.operators.calendars import TradingCalendar
 from barloom.operators.columns import computed_once
 from barloom.operators.ordered import first_rows, id_block, latest, numbered
 from barloom.schemas import PRICES, TASK
-from barloom.session import as_lookup, materialize
+from barloom.session import join_lookup, materialize
 
 # A failed task is tried this many more times.
 RETRIES = 2
@@ -42,7 +42,7 @@ def check_responses(responses: DataFrame) -> DataFrame:
     """
     document, series = F.col("document"), F.col("series")
     parsed = (
-        responses.withColumn("document", json_value("result"))
+        responses.withColumn("document", json_arrays("result"))
         .withColumn("series", F.try_variant_get(document, "$[1]", "variant"))
         .withColumn("series", F.expr("if(is_variant_null(series), parse_json('[]'), series)"))
         .withColumns(
@@ -220,7 +220,7 @@ def history_floors(responses: DataFrame) -> DataFrame:
     )
     first_bar = F.col("first_bar")
     return (
-        evidence.join(as_lookup(oldest), "ts_code")
+        join_lookup(evidence, oldest, "ts_code")
         .groupBy("ts_code")
         .agg(
             F.sum("answers").alias("answers"),

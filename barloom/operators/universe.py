@@ -18,7 +18,7 @@ from barloom.functions.times import loose_date
 from barloom.operators.columns import computed_once, first_filled, require_columns
 from barloom.operators.ordered import latest, numbered
 from barloom.schemas import INSTRUMENT
-from barloom.session import as_lookup
+from barloom.session import join_lookup
 
 LISTED = ("L",)
 
@@ -144,11 +144,10 @@ def etf_list(funds: DataFrame, active: DataFrame | None, as_of: str) -> DataFram
     )
     is_active = F.isnotnull("active_name")
     name, listed, delisted = F.upper("name"), F.col("list_date"), F.col("delist_date")
-    kept = (
-        funds.select("line_no", *(or_empty(column).alias(column) for column in FUND_COLUMNS))
-        .where("endswith(ts_code, '.SH') OR endswith(ts_code, '.SZ')")
-        .join(as_lookup(collected), "ts_code", "left")
-        .where(is_active | (name.contains(ETF_MARK) & ~name.contains(FEEDER_MARK) & (listed != "")))
+    cells = funds.select("line_no", *(or_empty(column).alias(column) for column in FUND_COLUMNS))
+    traded = cells.where("endswith(ts_code, '.SH') OR endswith(ts_code, '.SZ')")
+    kept = join_lookup(traded, collected, "ts_code", "left").where(
+        is_active | (name.contains(ETF_MARK) & ~name.contains(FEEDER_MARK) & (listed != ""))
     )
     symbol, exchange = _code_parts()
     return latest(kept, ["ts_code"], ["line_no"]).select(

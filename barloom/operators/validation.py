@@ -16,6 +16,8 @@ REQUIRED_COLUMNS = ("ts_code", "asset", "trade_time", "open", "close", "high", "
 SAMPLE_ROWS = 10_000
 
 MANIFEST = ["run_id", "asset"]
+_LINE = ["line_no", *MANIFEST, "ts_code"]
+_SCANNED = ["file_path", "row_no", "trade_time", "vol"]
 _FILE_FACTS = ["records", "first_trade_time", "last_trade_time", "volume_min", "volume_max"]
 
 
@@ -82,57 +84,101 @@ def file_profiles(store_files: DataFrame, raw_bars: DataFrame) -> DataFrame:
     )
 
 
-def even_sample(raw_bars: DataFrame, size: int = SAMPLE_ROWS) -> DataFrame:
-    """At most ``size`` evenly spaced rows of each file, its first and last among them.
-
-    Adds ``sample_no`` and the file's ``total`` of rows. Sample ``i`` is the row at ``floor(i * (total - 1) / steps)``;
-    each row works out the only ``i`` that could pick it, so no list of positions is built.
-    """
+def _with_sample_no(raw_bars: DataFrame, size: int) -> DataFrame:
+    """Add the file's ``total`` of rows, and the ``sample_no`` of the rows that ``even_sample`` takes."""
     if size < 1:
         raise ValueError("a sample needs at least one row")
     return (
         numbered(raw_bars, ["file_path"], ["row_no"], id_block("row_no"))
         .selectExpr("*", "greatest(total - 1, 1) AS span", f"least(total, {size}) - 1 AS steps")
-        .withColumn("sample_no", F.expr("(position * steps + span - 1) div span"))
-        .where("position = sample_no * span div greatest(steps, 1)")
-        .drop("position", "span", "steps")
+        .withColumn("nearest", F.expr("(position * steps + span - 1) div span"))
+        .withColumn("sample_no", F.expr("if(position = nearest * span div greatest(steps, 1), nearest, NULL)"))
+        .drop("position", "span", "steps", "nearest")
     )
 
 
-def validate_lines(
-    manifest: DataFrame, store_files: DataFrame, raw_bars: DataFrame, sample_rows: int | None = None
-) -> DataFrame:
-    """For every manifest line the first ``error`` of its ``raw_file``, or else the file's size and extremes.
+def even_sample(raw_bars: DataFrame, size: int = SAMPLE_ROWS) -> DataFrame:
+    """At most ``size`` evenly spaced rows of each file, its first and last among them.
 
-    Each file is checked once, however many lines name it. All rows are checked unless ``sample_rows`` is given.
+    Adds ``sample_no`` and the file's ``total`` of rows. Sample ``i`` is the row at ``floor(i * (total - 1) / steps)``;
+    each row works out the only ``i`` that could pick it, so no list of positions is built.
     """
-    if sample_rows is None:
-        scans = file_scans(raw_bars)
-    else:
-        sample = even_sample(raw_bars.select("file_path", "row_no", "trade_time", "vol"), sample_rows)
-        sizes = raw_bars.groupBy("file_path").agg(F.count("*").alias("records"))
-        scans = file_scans(sample).drop("records").join(sizes, "file_path")
+    return _with_sample_no(raw_bars, size).dropna(subset="sample_no")
+
+
+def _row_fault() -> Column:
+    """The first thing that is wrong with a row of ``file_scans``."""
+    return first_label(
+        {
+            "not_sorted": "null_times + backward_steps > 0",
+            "duplicate_time": "standing_steps > 0",
+            "invalid_volume": "bad_volumes > 0",
+        }
+    )
+
+
+def _scanned_lines(manifest: DataFrame, store_files: DataFrame, scans: DataFrame) -> DataFrame:
+    """Each line with the scan of its file, and the ``file_fault`` that is plain without a look at the rows."""
     files = store_files.select(
         F.col("path").alias("file_path"), F.size(lacking_columns(REQUIRED_COLUMNS)).alias("lacking")
     ).join(scans, "file_path", "left")
-    error = first_label(
+    fault = first_label(
         {
             "manifest_status": "status IS DISTINCT FROM 'complete'",
             "missing_file": F.isnull("lacking"),
             "missing_columns": "lacking > 0",
             "empty": F.isnull("records"),
-            "not_sorted": "null_times + backward_steps > 0",
-            "duplicate_time": "standing_steps > 0",
-            "invalid_volume": "bad_volumes > 0",
         }
     )
-    line = ["line_no", *MANIFEST, "ts_code"]
+    lines = manifest.selectExpr(*_LINE, "status", "raw_file AS file_path")
+    return lines.join(as_lookup(files), "file_path", "left").withColumn("file_fault", fault)
+
+
+def validate_lines(
+    manifest: DataFrame, store_files: DataFrame, raw_bars: DataFrame, sample_rows: int | None = None
+) -> DataFrame:
+    """For every manifest line the first ``error`` of its ``raw_file``, or else the file's size and extremes.
+
+    Each file is checked once, however many lines name it. All rows are checked unless ``sample_rows`` is given;
+    then a column of that name says how many were.
+    """
+    if sample_rows is None:
+        scans, more = file_scans(raw_bars), []
+    else:
+        scans = file_scans(even_sample(raw_bars.select(*_SCANNED), sample_rows), ["file_path", "total"])
+        scans = scans.withColumnRenamed("records", "sample_rows").withColumnRenamed("total", "records")
+        more = ["sample_rows"]
     facts = [f"if(error IS NULL, {fact}, NULL) AS {fact}" for fact in _FILE_FACTS]
-    return (
-        manifest.selectExpr(*line, "status", "raw_file AS file_path")
-        .join(as_lookup(files), "file_path", "left")
-        .withColumn("error", error)
-        .selectExpr(*line, "error", *facts, "file_path AS raw_file")
+    lines = _scanned_lines(manifest, store_files, scans).withColumn("error", F.coalesce("file_fault", _row_fault()))
+    return lines.selectExpr(*_LINE, "error", *facts, *more, "file_path AS raw_file")
+
+
+def sampling_misses(manifest: DataFrame, store_files: DataFrame, raw_bars: DataFrame, sample_rows: int) -> DataFrame:
+    """Each line's ``sample_error`` beside the ``error`` from all rows, and whether the sample ``missed`` a fault.
+
+    Both are found in one pass, in which a sampled row counts twice.
+    """
+    rows = _with_sample_no(raw_bars.select(*_SCANNED), sample_rows).selectExpr(
+        *_SCANNED, "explode(if(sample_no IS NULL, array(false), array(false, true))) AS is_sample"
+    )
+    scans = (
+        file_scans(rows, ["file_path", "is_sample"])
+        .withColumn("fault", _row_fault())
+        .groupBy("file_path")
+        .agg(
+            F.max("records").alias("records"),
+            F.min("records").alias("sample_rows"),
+            F.expr("max(fault) FILTER (WHERE is_sample) AS sample_fault"),
+            F.expr("max(fault) FILTER (WHERE NOT is_sample) AS fault"),
+        )
+    )
+    return _scanned_lines(manifest, store_files, scans).selectExpr(
+        *_LINE,
+        "records",
+        "sample_rows",
+        "coalesce(file_fault, sample_fault) AS sample_error",
+        "coalesce(file_fault, fault) AS error",
+        "sample_error IS NULL AND error IS NOT NULL AS missed",
     )
 
 

@@ -23,10 +23,9 @@ def validate_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_sampled(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every manifest line checked against an evenly spaced sample of its raw file."""
+    """Every manifest line checked against an even sample of its raw file and against all of it, to show misses."""
     tables = Tables(spark, data_dir)
-    lines = validation.validate_lines(tables["manifest_rows"], tables["store_files"], tables["raw_bars"], SAMPLE_ROWS)
-    return lines.drop("raw_file")
+    return validation.sampling_misses(tables["manifest_rows"], tables["store_files"], tables["raw_bars"], SAMPLE_ROWS)
 
 
 def validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,15 @@ from barloom.plans.raw_files_sql import EVEN_SAMPLE_SQL, validation_of
 from barloom.plans.universe_sql import UNIVERSE_LOAD_SQL
 
 VALIDATE_BATCH_SQL = validation_of("raw_bars")
-VALIDATE_SAMPLED_SQL = validation_of(f"({EVEN_SAMPLE_SQL})")
+
+_SAMPLED_LINES = validation_of(f"({EVEN_SAMPLE_SQL})")
+VALIDATE_SAMPLED_SQL = f"""
+SELECT line_no, line.run_id, line.asset, line.ts_code, n AS records, if(n > 100, 100, n) AS sample_rows,
+       quick.error AS sample_error, whole.error AS error, quick.error IS NULL AND whole.error IS NOT NULL AS missed
+FROM manifest_rows AS line
+JOIN ({_SAMPLED_LINES}) AS quick USING (line_no) JOIN ({VALIDATE_BATCH_SQL}) AS whole USING (line_no)
+LEFT JOIN (SELECT path, count(*) AS n FROM raw_bars JOIN store_files ON path = file_path GROUP BY path)
+    ON path = raw_file"""
 
 VALIDATION_SUMMARY_SQL = f"""
 SELECT run_id, asset, count(*) AS instruments, count(*) - count(error) AS completed, count(error) AS failed,

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from barloom.operators.bars import bars_around
 from barloom.operators.calendars import TradingCalendar
 from barloom.session import work_folder
 from barloom.sinks.snapshot import Snapshot
@@ -24,7 +26,8 @@ def _replay(table: DataFrame, start: Callable[[DataFrame], StreamingQuery], arri
 def stream_serve_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve the request files as they arrive. Returns the envelopes."""
     tables = Tables(spark, data_dir)
-    server = RequestServer(lambda _: tables["published_bars"], tables["sector_members"], work_folder(spark, "answers"))
+    read_bars = partial(bars_around, tables["published_bars"])
+    server = RequestServer(read_bars, tables["sector_members"], work_folder(spark, "answers"))
     _replay(tables["request_files"], server.start)
     return server.read(spark).drop("output")
 

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BROADCAST_BYTES = 32 << 20
+# At most this many names of files or partitions are fetched to spell out a scan.
+FEW_VALUES = 20_000
 # A row takes eight bytes per column, and more only for columns of other types than these.
 _FIXED_WIDTH_TYPES = ("boolean", "int", "bigint", "double", "date", "timestamp_ntz")
 
@@ -27,6 +29,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A stream would otherwise keep the intermediate results of every batch.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.parquet.compression.codec": "zstd",
     # A job runs many short queries, so planning and compiling them is a good part of its time.
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -115,6 +119,20 @@ def as_lookup(frame: DataFrame) -> DataFrame:
     return frame.coalesce(1 << 24)
 
 
+def join_lookup(rows: DataFrame, lookup: DataFrame, keys: str | list[str], how: str = "inner") -> DataFrame:
+    """Join with ``as_lookup(lookup)`` such that a hot key is split even if work on the same key follows.
+
+    By default Spark would leave the key whole to save that work its shuffle, so the join's partitioning is hidden too.
+    """
+    return as_lookup(rows.join(as_lookup(lookup), keys, how))
+
+
+def few_values(frame: DataFrame, column: str) -> list[Any] | None:
+    """The values of ``column``, or None if there are more than ``FEW_VALUES``."""
+    values = frame.select(column).orderBy(column).limit(FEW_VALUES + 1).collect()
+    return [value for (value,) in values] if len(values) <= FEW_VALUES else None
+
+
 def file_tasks(spark: SparkSession) -> int:
     """Over how many tasks to share work that is counted in files."""
     cores = spark.sparkContext.defaultParallelism

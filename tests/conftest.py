@@ -26,6 +26,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def sample_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of sample tables")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -34,6 +36,12 @@ def awkward_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_rows())
 
 
+@pytest.fixture(scope="session")
+def table_dirs(request, awkward_dir):
+    """The hand-made edge cases, and the sample tables if ``TEST_DATA_DIR`` names them."""
+    return [awkward_dir, *([request.getfixturevalue("sample_dir")] if "TEST_DATA_DIR" in os.environ else [])]
+
+
 @pytest.fixture
 def folder(tmp_path):
     return str(tmp_path)

@@ -4,11 +4,11 @@ import re
 
 import pytest
 
-from barloom.operators.bars import distinct_bars_by_day
+from barloom.operators.bars import bars_around
 from barloom.plans import bars, coverage, overlays, raw_files, responses
 from barloom.schemas import BAR_KEY
 from barloom.sources.tables import Tables
-from tests.support import rows_of
+from tests.support import bar, frame
 
 # The most shuffles that each query may have.
 SHUFFLES = {
@@ -20,8 +20,8 @@ SHUFFLES = {
     raw_files.approx_volume_quantiles: 1,
     coverage.intraday_gaps: 1,
     bars.bar_sanity: 1,
-    bars.resample_5m: 1,
-    bars.resample_1d: 1,
+    bars.resample_5m: 2,
+    bars.resample_1d: 2,
     bars.request_validation: 0,
 }
 
@@ -42,11 +42,19 @@ def test_copies_of_a_bar_are_dropped_before_the_shuffle(spark, sample_dir, capsy
     assert re.search("WindowGroupLimit .*Partial", plan_of(overlays.overlay_counters(spark, sample_dir), capsys))
 
 
-def test_a_crowded_day_sheds_its_repeats_before_the_shuffle(spark, awkward_dir, capsys):
-    published = Tables(spark, awkward_dir)["published_bars"]
-    careful = distinct_bars_by_day(published, crowded_rows=100)
-    assert re.search(r"Exchange hashpartitioning\([^)]*timestamp", plan_of(careful, capsys))
-    assert rows_of(careful, *BAR_KEY) == rows_of(distinct_bars_by_day(published), *BAR_KEY)
+def test_a_roll_up_is_one_lazy_plan_that_sheds_repeats_before_the_shuffle(spark, awkward_dir, capsys):
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup
+    before = set(jobs())
+    plan = plan_of(bars.resample_5m(spark, awkward_dir), capsys)
+    assert set(jobs()) <= before
+    assert re.search(r"Exchange hashpartitioning\([^)]*timestamp.*\n.*HashAggregate", plan)
+
+
+def test_a_request_batch_filters_the_scan(spark, awkward_dir, capsys):
+    keys = frame(spark, "published_bars", [bar("600000.SH", "2025-08-28 09:30")])
+    bars_around(Tables(spark, awkward_dir)["published_bars"], keys).explain("formatted")
+    (pushed,) = re.findall("PushedFilters: .*", capsys.readouterr().out)
+    assert all(f"LessThanOrEqual({name}," in pushed for name in BAR_KEY)
 
 
 def test_coverage_reads_only_the_keys(spark, sample_dir, capsys):

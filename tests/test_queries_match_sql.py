@@ -18,8 +18,8 @@ def stated_queries():
 
 
 @pytest.mark.parametrize(("query", "sql"), list(stated_queries()))
-def test_query_matches_sql(spark, query, sql, awkward_dir, sample_dir):
+def test_query_matches_sql(spark, query, sql, table_dirs):
     def check(data_dir):
         assert_matches_sql(query(spark, data_dir), sql, data_dir)
 
-    run_concurrently(spark, partial(check, awkward_dir), partial(check, sample_dir))
+    run_concurrently(spark, *(partial(check, data_dir) for data_dir in table_dirs))

@@ -37,14 +37,15 @@ def test_local_paths_in_any_spelling(spark, path):
 def test_a_hot_key_is_split_in_a_join_with_a_lookup(spark, capsys):
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
     }
     rows = spark.range(50_000, numPartitions=8).selectExpr("if(id % 10 = 0, id, 0) AS key", "xxhash64(id) AS load")
     sizes = rows.groupBy("key").count()
     with session.temporary_settings(spark, settings):
-        joined = rows.join(session.as_lookup(sizes), "key")
-        assert len(joined.collect()) == 50_000
+        joined = session.join_lookup(rows, sizes, "key").groupBy("key").max("load", "count")
+        assert sum(row[-1] for row in joined.collect()) == 50_000
     joined.explain()
     assert "skew=true" in capsys.readouterr().out
     assert spark.conf.get("spark.sql.autoBroadcastJoinThreshold") != "-1"
