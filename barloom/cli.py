@@ -7,17 +7,17 @@ import datetime as dt
 import json
 import sys
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barloom.functions.paths import RAW_ROOT
 from barloom.jobs.build import Build, BuildSpec, data_folder, report_folder
 from barloom.jobs.export import ASSETS, Export, ExportRange, ExportSpec, manifest_folder, merge_shard_manifests
 from barloom.jobs.lists import build_etf_list, check_code_list, read_calendars
 from barloom.jobs.overlay import cleared_bars, overlay_snapshot, repair_volume_units
 from barloom.jobs.promote import promote_files
-from barloom.jobs.release import ReleaseSpec, refresh_dataset, release_dataset, scan_for_leaks
+from barloom.jobs.release import ReleaseSpec, readable_files, refresh_dataset, release_dataset, scan_for_leaks
 from barloom.jobs.result import JobFailed, JobResult
 from barloom.jobs.upload import upload_release, verify_release
 from barloom.jobs.validate import audit_snapshot, run_checklist, validate_manifest, validation_folder
@@ -30,13 +30,12 @@ from barloom.schemas import TABLE_SCHEMAS
 from barloom.session import get_session
 from barloom.sinks.reports import write_parquet_report
 from barloom.sinks.snapshot import Snapshot
-from barloom.sources.folders import describe_folder
 from barloom.sources.lists import read_csv, read_documents, read_lines, read_manifest
 from barloom.sources.raw_store import RawStore
 from barloom.streaming.bars import SnapshotUpdater
 from barloom.streaming.exports import ResponseIngest
 from barloom.streaming.requests import RequestServer
-from barloom.streaming.runner import FILES_PER_BATCH, document_stream, parquet_stream
+from barloom.streaming.runner import parquet_stream, repeat
 
 MARKET_ZONE = "Asia/Shanghai"
 EXIT_PROBLEM = 2
@@ -63,12 +62,13 @@ OPTIONS = {
     "manifest": {"help": "a manifest CSV; by default, the asset's latest"},
     "sample-rows": {"type": int, "help": "check only this many evenly spaced rows of each file"},
     "validated": {"action": "store_true", "help": "use only files that pass validation"},
-    "reuse": {"action": "store_true", "help": "keep the instruments that the snapshot already has"},
-    "single-file": {"action": "store_true", "help": "one file per instrument, not one per instrument and year"},
+    "overwrite": {"action": "store_true", "help": "rebuild the instruments that the snapshot already has"},
+    "single-file": {"action": "store_true", "help": "one file per instrument, not one per instrument and quarter"},
     "calendars": {"help": "a trading calendar as JSON, or a folder of them"},
     "history-floor": {"type": dt.date.fromisoformat, "default": HISTORY_FLOOR, "help": "no bars are expected earlier"},
     "markers": {"nargs": "*", "default": FORBIDDEN_MARKERS, "help": "words that must not be published"},
     "set-aside-failures": {"action": "store_true", "help": "release the rest if some instruments fail"},
+    "allow-invalid-files": {"action": "store_true", "help": "release raw files even if they fail validation"},
     "funds": {"required": True, "help": "the fund list, as CSV"},
     "active": {"help": "the ETFs already being collected, as CSV"},
     "as-of": {"help": "yyyyMMdd; by default, today at the market"},
@@ -82,7 +82,7 @@ OPTIONS = {
     "every": {"help": "keep running, with a batch every so often, as in '30 seconds'"},
 }
 EXPORT_OPTIONS = "store instruments codes asset start end statuses shard-index shard-count limit retries no-resume"
-BUILD_OPTIONS = "store dataset asset limit reuse single-file"
+BUILD_OPTIONS = "store dataset asset limit single-file"
 RELEASE_OPTIONS = f"{BUILD_OPTIONS} instruments calendars history-floor markers set-aside-failures"
 
 
@@ -104,7 +104,8 @@ def _export_spec(options: Options) -> ExportSpec:
 
 
 def _build_spec(options: Options) -> BuildSpec:
-    return BuildSpec(options.asset, options.limit, options.reuse, split_by_year=not options.single_file)
+    reuse = options.command is not refresh and not options.overwrite
+    return BuildSpec(options.asset, options.limit, reuse, partitioned=not options.single_file)
 
 
 def _release_spec(options: Options) -> ReleaseSpec:
@@ -134,13 +135,13 @@ def _calendar_days(spark: SparkSession, options: Options) -> DataFrame | None:
     if not options.calendars:
         return None
     documents = read_documents(spark, options.calendars)
-    return read_calendars(documents, report_folder(options.dataset, "calendar_problems")).or_raise()
+    return read_calendars(documents, report_folder(options.dataset, "calendar_problems", options.asset)).or_raise()
 
 
 def _existing_snapshot(spark: SparkSession, options: Options) -> Snapshot:
-    snapshot = Snapshot.find(spark, data_folder(options.dataset))
+    snapshot = Snapshot.find(spark, data_folder(options.dataset, options.asset))
     if snapshot is None:
-        raise ValueError(f"there is no snapshot in {options.dataset}")
+        raise ValueError(f"there is no {options.asset} snapshot in {options.dataset}")
     return snapshot
 
 
@@ -157,7 +158,7 @@ def etf_list(spark: SparkSession, options: Options) -> JobResult:
 def export(spark: SparkSession, options: Options) -> JobResult:
     """Turn the provider's responses into raw files, receipts and a manifest."""
     spec = _export_spec(options)
-    snapshot = Snapshot.open(spark, data_folder(options.overlay)) if options.overlay else None
+    snapshot = Snapshot.open(spark, data_folder(options.overlay, options.asset)) if options.overlay else None
     job = Export(RawStore(spark, options.store), spec, snapshot)
     return job.run(_instrument_list(spark, options), _responses(spark, options))
 
@@ -191,18 +192,21 @@ def overlay(spark: SparkSession, options: Options) -> JobResult:
     store = RawStore(spark, options.store)
     contents, reports = store.contents().of_asset(options.asset), f"{store.root}/meta/overlay"
     bars = cleared_bars(_manifest(store, options), contents, reports) if options.validated else contents.bars
-    return overlay_snapshot(Snapshot.open(spark, data_folder(options.dataset)), bars, reports)
+    return overlay_snapshot(Snapshot.open(spark, data_folder(options.dataset, options.asset)), bars, reports)
 
 
 def repair_units(spark: SparkSession, options: Options) -> JobResult:
     """Rescale the volumes that a snapshot holds in the wrong unit."""
     store = RawStore(spark, options.store)
-    return repair_volume_units(_existing_snapshot(spark, options), store.contents().bars, f"{store.root}/meta/repairs")
+    bars = store.contents().of_asset(options.asset).bars
+    return repair_volume_units(_existing_snapshot(spark, options), bars, f"{store.root}/meta/repairs")
 
 
 def build(spark: SparkSession, options: Options) -> JobResult:
     """Build a snapshot from an asset's raw files."""
     job = Build.plan(RawStore(spark, options.store), options.dataset, _build_spec(options))
+    if job.is_empty:
+        raise ValueError(job.failures.problem or "there are no instruments to build")
     job.write()
     return _tallied(job.instruments, "outcome", job.failures.problem)
 
@@ -215,7 +219,7 @@ def release(spark: SparkSession, options: Options) -> JobResult:
 
 
 def refresh(spark: SparkSession, options: Options) -> JobResult:
-    """Export, validate and release in one go."""
+    """Export, validate, rebuild and release in one go."""
     return refresh_dataset(
         RawStore(spark, options.store),
         options.dataset,
@@ -223,7 +227,7 @@ def refresh(spark: SparkSession, options: Options) -> JobResult:
         _responses(spark, options),
         _calendar_days(spark, options),
         _export_spec(options),
-        _release_spec(options),
+        replace(_release_spec(options), allow_invalid_files=options.allow_invalid_files),
     )
 
 
@@ -246,7 +250,7 @@ def checklist(spark: SparkSession, options: Options) -> JobResult:
         manifest=_manifest(store, options),
         store=store.contents().of_asset(options.asset),
         published=_existing_snapshot(spark, options).read(),
-        public_files=describe_folder(spark, options.dataset),
+        public_files=readable_files(spark, options.dataset),
         reports=f"{store.root}/meta/checklist",
         markers=options.markers,
     )
@@ -254,7 +258,7 @@ def checklist(spark: SparkSession, options: Options) -> JobResult:
 
 def upload(spark: SparkSession, options: Options) -> JobResult:
     """Copy a data set to a remote store, resuming if need be, and verify the copy."""
-    upload_release(spark, options.dataset, options.remote, options.max_files).or_raise()
+    upload_release(spark, options.dataset, options.remote, options.max_files, options.markers).or_raise()
     return verify_release(spark, options.dataset, options.remote)
 
 
@@ -262,7 +266,7 @@ def serve(spark: SparkSession, options: Options) -> JobResult:
     """Answer the request files that arrive in a folder."""
     snapshot = _existing_snapshot(spark, options)
     server = RequestServer(snapshot.read_touched, read_csv(spark, options.sectors), options.output)
-    server.start(document_stream(spark, options.inbox), options.every).awaitTermination()
+    repeat(spark, lambda: server.sweep(spark, options.inbox), options.every)
     return _tallied(server.read(spark).fillna({"error": "ok"}), "error")
 
 
@@ -274,11 +278,9 @@ def ingest(spark: SparkSession, options: Options) -> JobResult:
 
 
 def follow(spark: SparkSession, options: Options) -> JobResult:
-    """Upsert an asset's raw files into a data set's snapshot as they appear."""
-    rows = RawStore(spark, options.store).stream(FILES_PER_BATCH)
-    job = SnapshotUpdater(Snapshot.open(spark, data_folder(options.dataset)), options.output)
-    of_asset = rows.where(rows["file_path"].startswith(f"{RAW_ROOT}/{options.asset}/"))
-    job.start(of_asset, options.every).awaitTermination()
+    """Upsert an asset's raw files into a data set's snapshot as they appear or are rewritten."""
+    job = SnapshotUpdater(Snapshot.open(spark, data_folder(options.dataset, options.asset)), options.output)
+    repeat(spark, lambda: job.follow(RawStore(spark, options.store), options.asset), options.every)
     return JobResult(job.snapshot.read())
 
 
@@ -296,15 +298,15 @@ COMMANDS: dict[Command, str] = {
     validate: "store asset manifest sample-rows",
     promote: "store asset manifest",
     overlay: "store dataset asset manifest validated",
-    repair_units: "store dataset",
-    build: BUILD_OPTIONS,
-    release: RELEASE_OPTIONS,
-    refresh: f"{EXPORT_OPTIONS} responses {RELEASE_OPTIONS}",
-    audit: "dataset",
+    repair_units: "store dataset asset",
+    build: f"{BUILD_OPTIONS} overwrite",
+    release: f"{RELEASE_OPTIONS} overwrite",
+    refresh: f"{EXPORT_OPTIONS} responses {RELEASE_OPTIONS} allow-invalid-files",
+    audit: "dataset asset",
     scan: "dataset markers",
     checklist: "store dataset asset instruments codes statuses manifest markers",
-    upload: "dataset remote max-files",
-    serve: "inbox dataset sectors output every",
+    upload: "dataset remote max-files markers",
+    serve: "inbox dataset asset sectors output every",
     ingest: "inbox store every",
     follow: "store asset dataset output every",
     query: "name tables output",

@@ -1,6 +1,6 @@
 """Building a data set's snapshot from the raw store.
 
-A data set folder has the snapshot in ``data`` and its reports in ``metadata``.
+A data set folder has one snapshot per asset in ``data/ASSET_1m``, and its reports in ``metadata/ASSET_1m``.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from barloom.jobs.result import JobResult, if_any
 from barloom.operators.build import BuildInputs, failed_instruments
 from barloom.schemas import INSTRUMENT
 from barloom.session import materialize, run_concurrently
+from barloom.sinks.editions import latest_edition
 from barloom.sinks.reports import write_csv_report
 from barloom.sinks.snapshot import Snapshot
 from barloom.sources.raw_store import RawStore
@@ -26,28 +27,29 @@ REPORT_ORDER = ["exchange", "symbol"]
 class BuildSpec:
     """What to build.
 
-    ``asset`` restricts the build to one asset's folders and ``limit`` to the first instruments, for a trial run.
-    With ``reuse``, instruments that the snapshot already has are left as they are; otherwise the build starts from
-    an empty snapshot.
+    ``asset`` restricts the build to one asset's folders. With ``reuse``, instruments that the snapshot already has
+    are left as they are; otherwise the build starts from an empty snapshot. ``limit`` takes only the first
+    instruments, for a trial run, which always reuses so that it cannot cost the snapshot anything.
     """
 
     asset: str | None = None
     limit: int | None = None
     reuse: bool = False
-    split_by_year: bool = True
+    partitioned: bool = True
 
 
-def data_folder(dataset: str) -> str:
-    return f"{dataset}/data"
+def data_folder(dataset: str, asset: str | None = None) -> str:
+    """Where an asset's snapshot lies. A snapshot of all assets together has a folder of its own."""
+    return f"{dataset}/data/{asset or 'all'}_1m"
 
 
-def report_folder(dataset: str, name: str) -> str:
-    return f"{dataset}/metadata/{name}"
+def report_folder(dataset: str, name: str, asset: str | None = None) -> str:
+    return f"{dataset}/metadata/{asset or 'all'}_1m/{name}"
 
 
-def report_failures(instruments: DataFrame, dataset: str) -> JobResult:
+def report_failures(instruments: DataFrame, dataset: str, asset: str | None = None) -> JobResult:
     """List those of ``BuildInputs.instruments`` that cannot be built. While there are any, reports are withheld."""
-    failures, folder = failed_instruments(instruments), report_folder(dataset, "build_failures")
+    failures, folder = failed_instruments(instruments), report_folder(dataset, "build_failures", asset)
     failed, _ = run_concurrently(
         failures.sparkSession, failures.count, lambda: write_csv_report(failures, folder, REPORT_ORDER)
     )
@@ -82,24 +84,40 @@ class Build:
         instruments = inputs.instruments().withColumn("outcome", F.expr("if(error IS NULL, 'built', 'failed')"))
         if spec.limit is not None:
             instruments = instruments.orderBy(*INSTRUMENT).limit(spec.limit)
-        existing = Snapshot.find(store.spark, data_folder(dataset)) if spec.reuse else None
+        reuses = spec.reuse or spec.limit is not None
+        existing = Snapshot.find(store.spark, data_folder(dataset, spec.asset)) if reuses else None
         if existing is not None:
+            instruments = materialize(instruments)
             instruments = (
                 instruments.join(existing.row_counts(instruments), INSTRUMENT, "left")
                 .withColumn("outcome", F.expr("if(records > 0, 'reused', outcome)"))
                 .drop("records")
             )
         instruments = materialize(instruments)
-        failures = report_failures(instruments.where("outcome = 'failed'"), dataset)
+        failures = report_failures(instruments.where("outcome = 'failed'"), dataset, spec.asset)
         return cls(inputs, dataset, spec, existing, instruments, failures)
 
-    def write(self) -> Snapshot:
-        """Store the instruments to be built: added to the reused snapshot, or else as a new edition."""
+    @property
+    def is_empty(self) -> bool:
+        """Whether there is no instrument to build or reuse."""
+        return self.instruments.where("outcome != 'failed'").isEmpty()
+
+    def stage(self) -> Snapshot:
+        """Store the instruments to be built, unpublished: as an addition to the reused snapshot, or a new edition.
+
+        An empty edition never replaces an earlier one.
+        """
         bars = self.inputs.bars(self.instruments.where("outcome = 'built'"))
-        if self.existing is None:
-            return Snapshot.create(bars, data_folder(self.dataset), split_by_year=self.spec.split_by_year)
-        self.existing.put(bars)
-        return self.existing
+        if self.existing is not None:
+            return self.existing.with_added(bars)
+        folder = data_folder(self.dataset, self.spec.asset)
+        if exists(folder) and self.is_empty:
+            raise ValueError(f"there are no instruments to replace {latest_edition(folder)} with")
+        return Snapshot.draft(bars, folder, partitioned=self.spec.partitioned)
+
+    def write(self) -> Snapshot:
+        """``stage`` the build and publish it."""
+        return self.stage().publish()
 
     def describe(self, spans: DataFrame) -> DataFrame:
         """Each instrument's outcome with the ``instrument_spans`` of the written snapshot."""

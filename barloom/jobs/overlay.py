@@ -15,7 +15,6 @@ from barloom.operators.overlay import (
     rescaled_bars,
     unit_repairs,
     unusable_rows,
-    usable_rows,
     volume_units,
 )
 from barloom.operators.validation import validate_lines
@@ -26,22 +25,19 @@ from barloom.sinks.snapshot import Snapshot
 from barloom.sources.raw_store import StoreContents
 
 
-def apply_bars(
-    snapshot: Snapshot, incoming: DataFrame, keys: DataFrame | None = None, baseline: DataFrame | None = None
-) -> DataFrame:
-    """Do what ``Snapshot.upsert`` does, and return the ``overlay_counters`` of it.
+def apply_bars(snapshot: Snapshot, incoming: DataFrame, baseline: DataFrame | None = None) -> DataFrame:
+    """Do what ``Snapshot.upsert`` does with materialized bars, and return the ``overlay_counters`` of it.
 
     ``baseline`` is the table that the snapshot has just been copied from, if any. Counting against it includes the
     repeated rows that the copy left out.
     """
-    keys = incoming if keys is None else keys
-    touched = snapshot.read_touched(keys)
+    touched = snapshot.read_touched(incoming)
 
     def count() -> DataFrame:
         if baseline is not None:
             return materialize(overlay_counters(baseline, incoming))
-        # Bars are compared only in the touched years. The other years just add to an instrument's size.
-        sizes = snapshot.row_counts(keys.select(*INSTRUMENT).distinct())
+        # Bars are compared only in the touched files. The other files just add to an instrument's size.
+        sizes = snapshot.row_counts(incoming.select(*INSTRUMENT).distinct())
         size = zero_if_null("records")
         return materialize(
             overlay_counters(touched, incoming)
@@ -65,7 +61,7 @@ def overlay_snapshot(
     """
     counters, _ = run_concurrently(
         snapshot.spark,
-        lambda: apply_bars(snapshot, incoming_bars(raw_bars), usable_rows(raw_bars), baseline),
+        lambda: apply_bars(snapshot, materialize(incoming_bars(raw_bars)), baseline),
         lambda: write_parquet_report(unusable_rows(raw_bars), f"{reports}/quarantine"),
     )
     totals = counters.select(F.count("*").alias("instruments"), *(F.sum(name).alias(name) for name in COUNTER_COLUMNS))
@@ -102,9 +98,9 @@ def repair_volume_units(snapshot: Snapshot, raw_bars: DataFrame, reports: str) -
     The repairs are logged in ``reports`` before they are made, and are the result. They are worked out from what is
     stored, so a second run finds none.
     """
-    stored = snapshot.read()
-    repairs = materialize(unit_repairs(volume_units(stored, incoming_bars(raw_bars))))
+    repairs = materialize(unit_repairs(volume_units(snapshot.read(), incoming_bars(raw_bars))))
     repaired, _ = run_concurrently(snapshot.spark, repairs.count, lambda: write_csv_report(repairs, reports))
     if repaired:
+        stored = snapshot.read_instruments(repairs)
         snapshot.put(distinct_bars(rescaled_bars(stored, broadcast_if_small(repairs))))
     return JobResult(repairs, {"repaired": repaired})

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import chain
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.functions.numbers import quotient
-from barloom.functions.paths import LEGACY_ROOT, base_name, instrument_folder, receipt_of, safe_name
+from barloom.functions.paths import receipt_of
 from barloom.functions.text import or_empty
 from barloom.jobs.result import JobResult, if_any, only_row
 from barloom.operators.manifests import promotion_plan
@@ -18,19 +21,22 @@ from barloom.sinks.reports import write_json_report
 from barloom.sources.raw_store import FILE_SCHEMA, RawStore
 from barloom.storage import write_json
 
-# An archived file with more rows than this is restored as several, so that no task has to write all of it.
-FILE_ROWS = 5_000_000
+# A restored file is encoded anew and so differs in size from its source. Its footer has that size under this key.
+SOURCE_SIZE = "restored_from_bytes"
 
 
 def _restore(installs: DataFrame, archived_bars: DataFrame, root: str) -> None:
-    """Write files that exist only as table rows. Further parts of ``x.parquet`` are ``x.parquet.000001.parquet`` on."""
-    files = installs.selectExpr("raw_file AS file_path", "path", "records")
+    """Write files that exist only as table rows. Each is streamed out whole, one row group at a time."""
+
+    def encode(batches: Iterator[pa.RecordBatch], stream: pa.NativeFile) -> None:
+        first = next(batches)
+        encoder = parquet_encoder(FILE_SCHEMA, {SOURCE_SIZE: str(first["size_bytes"][0].as_py())})
+        allowing_empty(encoder, "row_no")(chain([first], batches), stream)
+
+    files = installs.selectExpr("raw_file AS file_path", "path", "size_bytes")
     rows = archived_bars.join(broadcast_if_small(files), "file_path")
-    part = F.when(F.col("records") > FILE_ROWS, quotient(F.col("row_no"), FILE_ROWS))
-    path = F.when(part > 0, F.format_string("%s.%06d.parquet", "path", part)).otherwise(F.col("path"))
-    rows = rows.select(path.alias("path"), "row_no", *RAW_COLUMNS)
-    encoder = allowing_empty(parquet_encoder(FILE_SCHEMA), "row_no")
-    write_files(rows.unionByName(files.select("path"), allowMissingColumns=True), root, encoder, ["row_no"])
+    rows = rows.select("path", "size_bytes", "row_no", *RAW_COLUMNS)
+    write_files(rows.unionByName(files.drop("file_path"), allowMissingColumns=True), root, encode, ["row_no"])
 
 
 def promote_files(manifest: DataFrame, store: RawStore) -> JobResult:
@@ -40,13 +46,13 @@ def promote_files(manifest: DataFrame, store: RawStore) -> JobResult:
     is the ``promotion_plan``; its counts and failures are written under ``meta/promotion``.
     """
     contents = store.contents()
-    plan = materialize(promotion_plan(manifest, contents.files, contents.row_counts))
-    folder = instrument_folder(LEGACY_ROOT, F.col("asset"), F.col("ts_code"))
-    path = F.concat_ws("/", folder, safe_name(base_name("raw_file")))
-    placed = plan.where("outcome != 'failed'").withColumn("path", path)
+    source_size = F.regexp_extract("footer_meta", f"{SOURCE_SIZE} ([0-9]+)", 1).try_cast("bigint")
+    files = contents.files.withColumn("size_bytes", F.coalesce(source_size, "size_bytes"))
+    plan = materialize(promotion_plan(manifest, files, contents.row_counts))
+    placed = plan.where("outcome != 'failed'").withColumn("path", F.col("target_path"))
     installs = materialize(
         latest(placed.where("outcome = 'installed'"), ["path"], ["line_no"]).join(
-            contents.files.selectExpr("path AS raw_file", "is_archived"), "raw_file"
+            files.selectExpr("path AS raw_file", "size_bytes", "is_archived"), "raw_file"
         )
     )
     if store.archive is not None:

@@ -3,45 +3,54 @@
 from __future__ import annotations
 
 import datetime as dt
+import posixpath
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barloom.functions.paths import PUBLIC_ROOT, safe_name
+from barloom.functions.paths import EDITION_NAME, PUBLIC_ROOT, base_name, safe_name
+from barloom.functions.text import captured, first_label, trimmed
 from barloom.jobs.build import REPORT_ORDER, Build, BuildSpec, data_folder, report_folder
 from barloom.jobs.export import Export, ExportSpec, manifest_folder
-from barloom.jobs.result import JobResult, only_row
+from barloom.jobs.result import JobResult, if_any, only_row
 from barloom.jobs.validate import validate_manifest, validation_folder
 from barloom.operators.coverage import COVERAGE_COLUMNS, HISTORY_FLOOR, Coverage
 from barloom.operators.leaks import FORBIDDEN_MARKERS, marker_hits, private_details
 from barloom.operators.universe import listings
 from barloom.schemas import INSTRUMENT
-from barloom.session import materialize, run_concurrently
+from barloom.session import broadcast_if_small, materialize, run_concurrently
+from barloom.sinks.editions import POINTER, publish_edition, time_stamp
 from barloom.sinks.files import write_documents
-from barloom.sinks.reports import write_csv_report
+from barloom.sinks.reports import write_csv, write_csv_report
 from barloom.sinks.snapshot import Snapshot
-from barloom.sources.folders import describe_folder, read_passages
+from barloom.sources.folders import describe_files, list_files, with_passages
 from barloom.sources.lists import read_csv, read_manifest, typed
 from barloom.sources.raw_store import RawStore
 from barloom.storage import write_json
 
-SUMMARY_FILE = "metadata/summary.json"
+SUMMARY_FILE = "summary.json"
 # A refusal names at most this many files.
 NAMED_HITS = 20
 
+_REPORTS = ("coverage_by_instrument", "missing_intervals", "absent_instruments")
 _INPUT_TOTALS = ("input_files", "duplicate_records_removed")
 
 
 @dataclass(frozen=True)
 class ReleaseSpec:
-    """How to release. With ``set_aside_failures``, instruments that fail are listed and the rest is released."""
+    """How to release.
+
+    With ``set_aside_failures``, instruments that cannot be built are listed and the rest is released. With
+    ``allow_invalid_files``, a refresh goes on to release raw files that failed validation.
+    """
 
     build: BuildSpec = BuildSpec()
     history_floor: dt.date = HISTORY_FLOOR
     markers: Sequence[str] = FORBIDDEN_MARKERS
     set_aside_failures: bool = False
+    allow_invalid_files: bool = False
 
 
 def _refusal(hits: DataFrame, what: str) -> JobResult:
@@ -55,20 +64,46 @@ def check_markers(files: DataFrame, markers: Sequence[str] = FORBIDDEN_MARKERS)
     return _refusal(marker_hits(files, markers), "forbidden markers")
 
 
+def current_editions(files: DataFrame, dataset: str, upcoming: Sequence[str] = ()) -> DataFrame:
+    """The ``edition`` that each pointer among the listed ``files`` names, once the ``upcoming`` ones are published."""
+    pointers = describe_files(files.where(base_name("path") == POINTER), dataset)
+    folder = F.left("path", F.length("path") - len(POINTER))
+    upcoming = [path.removeprefix(f"{dataset}/") for path in upcoming]
+    staying = pointers.where(~folder.isin([f"{posixpath.dirname(path)}/" for path in upcoming]))
+    editions = staying.select(F.concat(folder, trimmed("content")).alias("edition"))
+    coming = files.sparkSession.range(1).select(F.explode(F.lit(upcoming).cast("array<string>")))
+    return broadcast_if_small(materialize(editions.union(coming)))
+
+
+def released_files(files: DataFrame, folder: str, editions: DataFrame) -> DataFrame:
+    """The listed ``files`` of ``folder`` described, without hidden drafts and editions other than those given."""
+    released = (
+        files.where(~F.col("path").rlike(r"(^|/)\."))
+        .withColumn("edition", captured("path", f"(.*{EDITION_NAME})/.*"))
+        .join(editions.withColumn("is_current", F.lit(True)), "edition", "left")
+        .where("edition IS NULL OR is_current")
+    )
+    return materialize(describe_files(released, folder))
+
+
+def readable_files(spark: SparkSession, dataset: str, upcoming: Sequence[str] = ()) -> DataFrame:
+    """All that a reader of ``dataset`` gets, or will get with the ``upcoming`` editions, with texts of any size."""
+    files = materialize(list_files(spark, dataset))
+    return with_passages(released_files(files, dataset, current_editions(files, dataset, upcoming)), dataset)
+
+
 def scan_for_leaks(spark: SparkSession, folder: str, markers: Sequence[str] = FORBIDDEN_MARKERS) -> JobResult:
-    """The ``path`` and ``kind`` of every marker and private detail in a folder. Texts of any size are read whole."""
-    files = materialize(describe_folder(spark, folder))
-    large_texts = files.where("content IS NULL AND NOT endswith(lower(path), '.parquet')")
-    texts = files.unionByName(read_passages(large_texts, folder), allowMissingColumns=True)
+    """The ``path`` and ``kind`` of every marker and private detail in the ``readable_files`` of a folder."""
+    files = readable_files(spark, folder)
     branded = marker_hits(files, markers).selectExpr("path", "'marker' AS kind")
-    return _refusal(private_details(texts).select("path", "kind").union(branded).distinct(), "leaks")
+    return _refusal(private_details(files).select("path", "kind").union(branded).distinct(), "leaks")
 
 
-def write_summary(summary: DataFrame, dataset: str, **more: object) -> dict[str, object]:
-    """Write the row of ``Coverage.summary``, with the time and any ``more`` fields, as the data set's summary."""
+def write_summary(totals: dict[str, object], dataset: str, asset: str | None) -> dict[str, object]:
+    """Write ``totals``, with the time, as the summary of an asset's snapshot."""
     built_at = dt.datetime.now(dt.timezone.utc).isoformat(timespec="seconds")
-    record = {**only_row(summary), "built_at": built_at, **more}
-    write_json(f"{dataset}/{SUMMARY_FILE}", record)
+    record = {**totals, "built_at": built_at, "asset_kind": asset}
+    write_json(report_folder(dataset, SUMMARY_FILE, asset), record)
     return record
 
 
@@ -101,61 +136,84 @@ def release_dataset(
     calendar_days: DataFrame | None = None,
     spec: ReleaseSpec = ReleaseSpec(),
 ) -> JobResult:
-    """Build the snapshot in ``dataset``, report on it as stored, and search the whole folder for markers.
+    """Build an asset's snapshot in ``dataset``, report on it as stored, and publish both unless a marker is found.
 
-    The result is the coverage report as written. If instruments fail and are not set aside, the result lists
-    them, reports are withheld, and an earlier release stays as it was.
+    The result is the coverage report as written. If instruments fail and are not set aside, if there are none, or if
+    anything that readers would get holds a marker, the result says so and an earlier release stays as it was.
     """
-    spark = store.spark
+    spark, asset = store.spark, spec.build.asset
     build = Build.plan(store, dataset, spec.build)
     if build.failures.problem and not spec.set_aside_failures:
         return build.failures
     build.failures.or_warn()
+    if build.is_empty:
+        return JobResult(build.instruments, problem="there are no instruments to release")
 
-    snapshot = build.write()
+    snapshot, edition = build.stage(), time_stamp()
     coverage = Coverage.measure(snapshot.read(), _listings(spark, instrument_list), calendar_days, spec.history_floor)
+    drafts = [f"{report_folder(dataset, name, asset)}/{edition}" for name in _REPORTS]
 
-    def publish(name: str, report: DataFrame, *then_by: str) -> DataFrame:
+    def draft(path: str, report: DataFrame, *then_by: str) -> DataFrame:
         report = materialize(report)
-        write_csv_report(report, report_folder(dataset, name), [*REPORT_ORDER, *then_by])
+        write_csv(report, path, [*REPORT_ORDER, *then_by])
         return report
 
     report, gaps, absent = run_concurrently(
         spark,
-        lambda: publish("coverage_by_instrument", _coverage_report(build, snapshot, coverage)),
-        lambda: publish("missing_intervals", coverage.missing_intervals(), "start_date"),
-        lambda: publish("absent_instruments", coverage.absent()),
-    )
-    totals = coverage.summary_of(report, gaps, absent, snapshot.data_files())
-    inputs = only_row(report.select(*(F.sum(name).alias(name) for name in _INPUT_TOTALS)))
-    summary = write_summary(
-        totals, dataset, asset_kind=spec.build.asset, instruments_set_aside=build.failures.summary["failed"], **inputs
+        lambda: draft(drafts[0], _coverage_report(build, snapshot, coverage)),
+        lambda: draft(drafts[1], coverage.missing_intervals(), "start_date"),
+        lambda: draft(drafts[2], coverage.absent()),
     )
-    leaks, written = run_concurrently(
+    staged = f"{snapshot.folder}/{snapshot.added}" if snapshot.added else snapshot.folder
+    leaks, totals, inputs, written = run_concurrently(
         spark,
-        lambda: check_markers(describe_folder(spark, dataset), spec.markers),
-        lambda: typed(read_csv(spark, report_folder(dataset, "coverage_by_instrument")), dict(report.dtypes)),
+        lambda: check_markers(readable_files(spark, dataset, [staged, *drafts]), spec.markers),
+        lambda: only_row(coverage.summary_of(report, gaps, absent, snapshot.data_files())),
+        lambda: only_row(report.select(*(F.sum(name).alias(name) for name in _INPUT_TOTALS))),
+        lambda: typed(read_csv(spark, drafts[0]), dict(report.dtypes)),
     )
-    return JobResult(written, summary, leaks.problem)
+    if leaks.problem:
+        return leaks
+    snapshot.publish()
+    for path in drafts:
+        publish_edition(*posixpath.split(path))
+    totals |= {**inputs, "instruments_set_aside": build.failures.summary["failed"]}
+    return JobResult(written, write_summary(totals, dataset, asset))
 
 
-def package_snapshot(published: DataFrame, public_files: DataFrame, dataset: str) -> dict[str, object]:
-    """Lay out an existing table of bars as a data set, ready for upload, and return its summary.
+def package_snapshot(published: DataFrame, public_files: DataFrame, dataset: str, reports: str) -> JobResult:
+    """Lay out an existing table of bars as a data set, ready for upload. Its summary counts the bars as stored.
 
-    Texts that ``public_files`` holds whole go with it as notes, except for those with markers or private details.
+    The other ``public_files`` go with it as notes. Those that cannot are the result, each with its ``reason``. They
+    are also listed in ``reports``, which should lie outside the data set, as their names may hold markers.
     """
     spark = published.sparkSession
-    texts = public_files.where(f"octet_length(content) >= size_bytes AND NOT startswith(path, '{PUBLIC_ROOT}/data/')")
-    clean = texts.join(marker_hits(texts), "path", "left_anti").join(private_details(texts), "path", "left_anti")
-    path = F.concat(F.lit("notes/"), safe_name(F.translate("path", "/", ".")))
-    notes = clean.select(path.alias("path"), F.col("content").alias("text"))
-    snapshot, coverage, _ = run_concurrently(
+    texts = public_files.where(f"NOT startswith(path, '{PUBLIC_ROOT}/data/')")
+    reason = first_label(
+        {
+            "marker": F.isnotnull("found_in"),
+            "private_details": F.isnotnull("count"),
+            "not_held_whole": "(octet_length(content) >= size_bytes) IS NOT TRUE",
+        }
+    )
+    texts = materialize(
+        texts.join(marker_hits(texts), "path", "left")
+        .join(private_details(texts).groupBy("path").count(), "path", "left")
+        .select("path", F.col("content").alias("text"), reason.alias("reason"))
+    )
+    left_out = texts.select("path", "reason").dropna()
+    note_path = F.concat(F.lit("notes/"), safe_name(F.translate("path", "/", ".")))
+    snapshot, count, _, _ = run_concurrently(
         spark,
         lambda: Snapshot.copy_of(published, data_folder(dataset)),
-        lambda: Coverage.measure(published, _listings(spark, None), None),
-        lambda: write_documents(notes, dataset),
+        left_out.count,
+        lambda: write_csv_report(left_out, reports, ["path"]),
+        lambda: write_documents(texts.where("reason IS NULL").withColumn("path", note_path), dataset),
     )
-    return write_summary(coverage.summary(snapshot.data_files()), dataset)
+    coverage = Coverage.measure(snapshot.read(), _listings(spark, None), None)
+    totals = {**only_row(coverage.summary(snapshot.data_files())), "notes_left_out": count}
+    problem = if_any(count, f"files were left out of the package; see {reports}")
+    return JobResult(left_out, write_summary(totals, dataset, None), problem)
 
 
 def refresh_dataset(
@@ -170,13 +228,13 @@ def refresh_dataset(
     """Export one range, validate its raw files, and release the whole store. A rerun skips finished exports.
 
     An instrument whose export fails is released from the files it already had. A file that fails validation
-    stops the refresh before the build, unless ``release`` sets failures aside; then it is only reported.
+    stops the refresh before the build, unless ``release`` allows invalid files; then it is only reported.
     """
     Export(store, export).run(instrument_list, responses).or_warn()
     exported = read_manifest(store.spark, manifest_folder(store, export.name)).where("status = 'complete'")
     files = store.contents(only=exported.selectExpr("raw_file AS path")).of_range(export.range.label)
     validation = validate_manifest(exported, files, validation_folder(store, export.name))
-    if validation.problem and not release.set_aside_failures:
+    if validation.problem and not release.allow_invalid_files:
         return validation
     validation.or_warn()
     return release_dataset(store, dataset, instrument_list, calendar_days, release)

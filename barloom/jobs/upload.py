@@ -2,38 +2,49 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.functions.paths import base_name
-from barloom.functions.text import captured, first_label, trimmed
-from barloom.jobs.release import SUMMARY_FILE
+from barloom.functions.text import captured, first_label
+from barloom.jobs.release import SUMMARY_FILE, check_markers, current_editions, released_files
 from barloom.jobs.result import JobResult, if_any, only_row
-from barloom.session import broadcast_if_small, materialize
-from barloom.sinks.editions import EDITION_NAME, POINTER
+from barloom.operators.leaks import FORBIDDEN_MARKERS
+from barloom.session import materialize, run_concurrently
+from barloom.sinks.editions import POINTER
 from barloom.sinks.files import copy_files
-from barloom.sinks.snapshot import JOURNAL
-from barloom.sources.folders import describe_folder
+from barloom.sources.folders import list_files, with_passages
 
 
-def _released_files(spark: SparkSession, dataset: str, remote: str) -> tuple[DataFrame, DataFrame]:
-    """The described files of both folders, without drafts, journals and the editions that are not current."""
-    local = materialize(describe_folder(spark, dataset))
-    current = local.where(base_name("path") == POINTER).select(
-        F.concat(F.left("path", F.length("path") - len(POINTER)), trimmed("content")).alias("edition"),
-        F.lit(True).alias("is_current"),
+def _both_sides(spark: SparkSession, dataset: str, remote: str) -> list[DataFrame]:
+    """The ``released_files`` of both folders, by the editions that are current in ``dataset``."""
+    local = materialize(list_files(spark, dataset))
+    editions = current_editions(local, dataset)
+    return run_concurrently(
+        spark,
+        lambda: released_files(local, dataset, editions),
+        lambda: released_files(list_files(spark, remote), remote, editions),
     )
-    current = broadcast_if_small(current)
 
-    def released(files: DataFrame) -> DataFrame:
-        return (
-            files.where(~F.col("path").rlike(rf"(^|/)(\.|{JOURNAL}/)"))
-            .withColumn("edition", captured("path", f"(.*{EDITION_NAME})/.*"))
-            .join(current, "edition", "left")
-            .where("edition IS NULL OR is_current")
-        )
 
-    return released(local), released(describe_folder(spark, remote))
+def _false_summaries(files: DataFrame) -> DataFrame:
+    """The ``path`` of each summary whose records, files or bytes are not those of its snapshot's footers."""
+    stored = (
+        files.groupBy(captured("path", r"data/([^/]+)/.*\.parquet").alias("part"))
+        .agg(F.expr("array(sum(file_rows), count(*), sum(size_bytes)) AS stored"))
+        .dropna()
+    )
+    totals = F.from_json("content", "records bigint, normalized_files bigint, normalized_bytes bigint").alias("totals")
+    return (
+        files.select("path", captured("path", f"metadata/([^/]+)/{SUMMARY_FILE}").alias("part"), totals)
+        .dropna(subset="part")
+        .join(stored, "part", "left")
+        .select("path", "stored", F.array("totals.*").alias("claimed"))
+        .where("transform(claimed, total -> nvl(total, 0)) != nvl(stored, array(0L, 0L, 0L))")
+        .select("path", F.lit(True).alias("is_false"))
+    )
 
 
 def _fingerprints(files: DataFrame, side: str) -> DataFrame:
@@ -43,12 +54,12 @@ def _fingerprints(files: DataFrame, side: str) -> DataFrame:
         f"size_bytes AS {side}_bytes",
         f"file_rows AS {side}_rows",
         f"struct(column_names, column_types, footer_meta) AS {side}_footer",
-        f"sha2(content, 256) AS {side}_digest",
+        f"digest AS {side}_digest",
         f"modified_at AS {side}_time",
     )
 
 
-def compare_release(spark: SparkSession, dataset: str, remote: str) -> DataFrame:
+def _compared(originals: DataFrame, copies: DataFrame) -> DataFrame:
     """One row per file on either side, with a ``verdict`` of 'ok' or of how the remote copy differs.
 
     Texts, the summary among them, are compared whole, and Parquet files by size, row count, schema and footer. A
@@ -70,7 +81,6 @@ def compare_release(spark: SparkSession, dataset: str, remote: str) -> DataFrame
         },
         "ok",
     )
-    originals, copies = _released_files(spark, dataset, remote)
     return (
         _fingerprints(originals, "local")
         .join(_fingerprints(copies, "remote"), "path", "full")
@@ -78,18 +88,29 @@ def compare_release(spark: SparkSession, dataset: str, remote: str) -> DataFrame
     )
 
 
-def upload_release(spark: SparkSession, dataset: str, remote: str, max_files: int | None = None) -> JobResult:
+def upload_release(
+    spark: SparkSession,
+    dataset: str,
+    remote: str,
+    max_files: int | None = None,
+    markers: Sequence[str] = FORBIDDEN_MARKERS,
+) -> JobResult:
     """Copy the files that ``remote`` lacks or has wrong; so after an interruption, the same call resumes.
 
     The summary and the ``LATEST`` pointers go last, and only once everything they refer to is there. ``max_files``
-    ends this call after that many files, to fit an upload into a maintenance window.
+    ends this call after that many files, to fit an upload into a maintenance window. If any file holds one of the
+    ``markers``, nothing is sent.
     """
-    stale = materialize(
-        compare_release(spark, dataset, remote)
-        .where("verdict NOT IN ('ok', 'unexpected')")
-        .select("path", F.col("path").alias("source"), "verdict")
+    originals, copies = _both_sides(spark, dataset, remote)
+    differing = _compared(originals, copies).where("verdict NOT IN ('ok', 'unexpected')")
+    leaks, stale = run_concurrently(
+        spark,
+        lambda: check_markers(with_passages(originals, dataset), markers),
+        lambda: materialize(differing.select("path", F.col("path").alias("source"), "verdict")),
     )
-    goes_last = (base_name("path") == POINTER) | (F.col("path") == SUMMARY_FILE)
+    if leaks.problem:
+        return leaks
+    goes_last = base_name("path").isin(POINTER, SUMMARY_FILE)
     data = stale.where(~goes_last)
     due = data.count()
     if max_files is not None and due > max_files:
@@ -102,8 +123,17 @@ def upload_release(spark: SparkSession, dataset: str, remote: str, max_files: in
 
 
 def verify_release(spark: SparkSession, dataset: str, remote: str) -> JobResult:
-    """Reread the remote copy of a release. The result is ``compare_release``, and any difference is a problem."""
-    files = materialize(compare_release(spark, dataset, remote))
+    """Reread the remote copy of a release, and give each file on either side a ``verdict``. Any but 'ok' is a problem.
+
+    A summary must also agree with the remote footers, or else its 'totals_differ' even if both copies are equal.
+    """
+    originals, copies = _both_sides(spark, dataset, remote)
+    files = materialize(
+        _compared(originals, copies)
+        .join(_false_summaries(copies), "path", "left")
+        .withColumn("verdict", F.expr("if(verdict = 'ok' AND is_false, 'totals_differ', verdict)"))
+        .drop("is_false")
+    )
     summary = only_row(
         files.selectExpr("count(*) AS files", "count_if(verdict != 'ok') AS differing", "sum(remote_rows) AS records")
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from barloom.jobs.result import JobResult, if_any, only_row
 from barloom.operators.leaks import FORBIDDEN_MARKERS, marker_hits, private_details
 from barloom.operators.manifests import LINE_ORDER
-from barloom.operators.ordered import id_block, latest
+from barloom.operators.ordered import latest
 from barloom.operators.overlay import changed_bars, incoming_bars
 from barloom.operators.reconcile import reconcile_universe
 from barloom.operators.sessions import session_completeness
@@ -32,28 +32,20 @@ def validation_folder(store: RawStore, name: str) -> str:
     return f"{store.root}/meta/validation/{name}"
 
 
-def _validation_documents(lines: DataFrame) -> DataFrame:
-    """One record per manifest with its ``summary`` and ``failures``. A huge manifest takes one per block of lines."""
-    failures = (
-        lines.dropna(subset="error")
-        .groupBy(*MANIFEST, id_block("line_no"))
-        .agg(F.sort_array(F.collect_list(F.struct("line_no", "ts_code", "error"))).alias("failures"))
-    )
-    summaries = validation_summaries(lines)
-    return summaries.join(failures, MANIFEST, "left").select(
-        F.struct(*summaries.columns).alias("summary"), F.coalesce("failures", F.array()).alias("failures")
-    )
-
-
 def validate_manifest(
     manifest: DataFrame, store: StoreContents, reports: str, sample_rows: int | None = None
 ) -> JobResult:
-    """Check every manifest line against its raw file, and write each manifest's verdict to ``reports`` as JSON."""
+    """Check every manifest line against its raw file.
+
+    Leaves as JSON in ``reports`` one of the ``summaries`` per manifest, and one of the ``failures`` per failed line.
+    """
     lines = materialize(validate_lines(manifest.fillna("", MANIFEST), store.files, store.bars, sample_rows))
-    summary, _ = run_concurrently(
+    failures = lines.dropna(subset="error").select(*MANIFEST, "line_no", "ts_code", "error")
+    summary, _, _ = run_concurrently(
         manifest.sparkSession,
         lambda: only_row(lines.selectExpr("count(*) AS lines", "count(error) AS failed", "sum(records) AS records")),
-        lambda: write_json_report(_validation_documents(lines), reports),
+        lambda: write_json_report(validation_summaries(lines), f"{reports}/summaries"),
+        lambda: write_json_report(failures, f"{reports}/failures"),
     )
     return JobResult(lines, summary, if_any(summary["failed"], f"manifest lines failed validation; see {reports}"))
 
@@ -77,7 +69,7 @@ def run_checklist(
         "universe": universe.where("in_universe AND verdict != 'ok'"),
         "source_match": changed_bars(published, incoming_bars(store.bars)),
         "partial_last_day": session_completeness(published).where("partial_last_day"),
-        "markers": marker_hits(public_files, markers),
+        "markers": marker_hits(public_files, markers).distinct(),
         "private_data": private_details(public_files).groupBy("path").agg(F.collect_set("kind").alias("kinds")),
     }
     as_json = (
@@ -97,8 +89,7 @@ def run_checklist(
 
 def audit_snapshot(snapshot: Snapshot) -> JobResult:
     """Describe each instrument from its files as they lie on storage, and check them against the public schema."""
-    rows = snapshot.read().select(
-        *INSTRUMENT,
+    rows = snapshot.read(
         snapshot.stored_path().alias("file_path"),
         F.col("_metadata.row_index").alias("row_no"),
         F.col("timestamp").alias("trade_time"),
@@ -107,7 +98,7 @@ def audit_snapshot(snapshot: Snapshot) -> JobResult:
     conforms = (
         (F.col("column_names") == F.lit(FILE_SCHEMA.names))
         & (F.col("column_types") == F.lit([str(kind) for kind in FILE_SCHEMA.types]))
-        & F.col("footer_meta").rlike(rf"\bdataset_schema_version {SCHEMA_VERSION}\b")
+        & F.col("footer_meta").rlike(rf"\bdataset_schema_version\W+{SCHEMA_VERSION}\b")
         & (F.col("largest_row_group") <= ROW_GROUP_ROWS)
     )
     footers = materialize(

@@ -12,7 +12,7 @@ from barloom.functions.text import any_holds, first_label
 
 # Brand names of data sources, which a release must not give away.
 FORBIDDEN_MARKERS = ("quotebarn",)
-# Text files above this size are not searched for markers.
+# A listing holds a text whole only up to this size. Larger ones are searched as passages, which have no size.
 MARKER_SCAN_BYTES = 20_000_000
 
 # Kinds of private detail, by the pattern that finds them in a text and by the ending of a file's name.
@@ -37,7 +37,7 @@ def marker_hits(files: DataFrame, markers: Sequence[str] = FORBIDDEN_MARKERS) ->
         {
             "path": has_marker("path"),
             "footer": is_parquet & has_marker("footer_meta"),
-            "content": ~is_parquet & (F.col("size_bytes") <= MARKER_SCAN_BYTES) & has_marker("content"),
+            "content": ~is_parquet & (zero_if_null("size_bytes") <= MARKER_SCAN_BYTES) & has_marker("content"),
         }
     )
     return files.select("path", found_in.alias("found_in")).dropna(subset="found_in")

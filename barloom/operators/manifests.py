@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barloom.functions.paths import LEGACY_ROOT, base_name, folder_name
+from barloom.functions.paths import LEGACY_ROOT, base_name, folder_name, stays_inside
 from barloom.operators.ordered import id_block, latest, numbered, with_previous
 from barloom.operators.validation import MANIFEST
 from barloom.session import as_lookup, materialize
@@ -92,15 +92,16 @@ def promotion_plan(manifest: DataFrame, store_files: DataFrame, row_counts: Data
     """What installing each complete line's raw file into the legacy layout comes to.
 
     Lines act in order. A target that by then has the source's size is 'already_present'; any other is 'installed'.
-    A line without a source, or whose code has no exchange, has 'failed'.
+    A line without a source, whose code has no exchange, or whose target would leave the folder has 'failed'.
     """
     sources = store_files.join(row_counts, "path").selectExpr("path AS raw_file", "size_bytes", "file_rows")
     target = F.concat_ws("/", F.lit(LEGACY_ROOT), "asset", folder_name("ts_code"), base_name("raw_file"))
+    is_placeable = F.expr("contains(ts_code, '.') AND size_bytes IS NOT NULL") & stays_inside(target)
     lines = (
         manifest.where("status = 'complete'")
         .selectExpr("line_no", "asset", "upper(coalesce(ts_code, '')) AS ts_code", "raw_file")
         .join(as_lookup(sources), "raw_file", "left")
-        .withColumn("target_path", F.when(F.expr("contains(ts_code, '.') AND size_bytes IS NOT NULL"), target))
+        .withColumn("target_path", F.when(is_placeable, target))
     )
     lines = materialize(lines)
     is_present = F.expr("size_bytes <=> coalesce(previous, listed_size)")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.codes import code_of
-from barloom.functions.paths import LEGACY_ROOT, PUBLIC_ROOT, RAW_ROOT
+from barloom.functions.paths import EDITION_NAME, LEGACY_ROOT, PUBLIC_ROOT, RAW_ROOT
 from barloom.functions.text import captured, first_label, matches
 from barloom.operators.build import source_directories
 from barloom.operators.manifests import LINE_ORDER
@@ -23,9 +23,12 @@ def public_file_states(store_files: DataFrame, published: DataFrame) -> DataFram
     """The ``state`` of each file in the public data folder.
 
     It is a 'leftover' if its name is not an instrument's, 'stale' if the snapshot has no such instrument,
-    'no_source' if a rebuild would drop the instrument, and otherwise 'current'.
+    'no_source' if a rebuild would drop the instrument, and otherwise 'current'. Both layouts of a stored snapshot
+    are understood, with or without editions.
     """
-    form = rf"{PUBLIC_ROOT}/data/[^/]+/([^/]+)/([^/]+)\.parquet"
+    form = rf"{PUBLIC_ROOT}/data/[^/]+/(?:{EDITION_NAME}/)?([^/]+)/([^/]+)\.parquet"
+    unpartitioned = F.regexp_replace("path", r"/exchange=([^/]+)/symbol=([^/]+)/[0-9]+Q[1-4](?=\.parquet)", "/$1/$2")
+    is_bookkeeping = matches("path", rf"{PUBLIC_ROOT}/data/[^/]+/(?:LATEST|{EDITION_NAME}/_snapshot\.json)")
 
     def flagged(instruments: DataFrame, flag: str) -> DataFrame:
         return instruments.select(*INSTRUMENT).distinct().withColumn(flag, F.lit(True))
@@ -33,12 +36,17 @@ def public_file_states(store_files: DataFrame, published: DataFrame) -> DataFram
     sourced = flagged(source_directories(store_files), "has_source")
     known = flagged(published, "is_published").join(sourced, INSTRUMENT, "left")
     state = first_label(
-        {"leftover": F.isnull("symbol"), "stale": F.isnull("is_published"), "no_source": F.isnull("has_source")},
+        {
+            "current": is_bookkeeping,
+            "leftover": F.isnull("symbol"),
+            "stale": F.isnull("is_published"),
+            "no_source": F.isnull("has_source"),
+        },
         "current",
     )
     return (
         public_data_files(store_files)
-        .withColumns({"symbol": captured("path", form, 2), "exchange": captured("path", form, 1)})
+        .withColumns({"symbol": captured(unpartitioned, form, 2), "exchange": captured(unpartitioned, form, 1)})
         .join(as_lookup(known), INSTRUMENT, "left")
         .select("path", *INSTRUMENT, "size_bytes", state.alias("state"))
     )

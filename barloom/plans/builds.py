@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.jobs.build import Build, BuildSpec, data_folder, report_failures
@@ -65,7 +67,7 @@ def snapshot_build_reuse(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_write_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the snapshot with one file per instrument, and describe each instrument from the written file."""
     published = Tables(spark, data_dir)["published_bars"]
-    return audit_snapshot(Snapshot.copy_of(published, work_folder(spark, "snapshot"), split_by_year=False)).or_raise()
+    return audit_snapshot(Snapshot.copy_of(published, work_folder(spark, "snapshot"), partitioned=False)).or_raise()
 
 
 def dataset_release(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +80,10 @@ def dataset_release(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_and_release(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export all listed stocks, validate, build and release. Returns the main columns of the coverage report."""
+    """Export all listed stocks, validate, build and release. Returns the main columns of the coverage report.
+
+    Files that fail validation are reported and released all the same.
+    """
     tables = Tables(spark, data_dir)
     release = refresh_dataset(
         tables.writable_store(),
@@ -87,7 +92,7 @@ def export_and_release(spark: SparkSession, data_dir: str) -> DataFrame:
         tables.responses(),
         tables.calendar_days(),
         STOCK_EXPORT,
-        _RELEASE,
+        replace(_RELEASE, allow_invalid_files=True),
     )
     return release.or_raise().select(
         *INSTRUMENT,
@@ -105,7 +110,7 @@ def export_and_release(spark: SparkSession, data_dir: str) -> DataFrame:
 def remote_release_verify(spark: SparkSession, data_dir: str) -> DataFrame:
     """Package the published snapshot, upload it in two sittings, and compare every remote file with the local one."""
     tables, dataset, remote = Tables(spark, data_dir), work_folder(spark, "dataset"), work_folder(spark, "remote")
-    package_snapshot(tables["published_bars"], tables.public_files(), dataset)
+    package_snapshot(tables["published_bars"], tables.public_files(), dataset, work_folder(spark, "left_out")).or_warn()
     upload_release(spark, dataset, remote, max_files=TRIAL_INSTRUMENTS)
     upload_release(spark, dataset, remote).or_raise()
     return verify_release(spark, dataset, remote).or_raise()

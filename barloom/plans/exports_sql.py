@@ -88,9 +88,10 @@ GROUP BY shard"""
 PROMOTE_RAW_FILES_SQL = f"""
 WITH lines AS (
     SELECT line_no, code, size_bytes, file_rows,
-           CASE WHEN contains(code, '.') AND size_bytes IS NOT NULL THEN
-               'legacy/1min/' || asset || '/' || {front("code")} || '_' || {suffix("code")} || '/'
-               || split_part(raw_file, '/', -1) END AS target_path
+           'legacy/1min/' || asset || '/' || {front("code")} || '_' || {suffix("code")} || '/'
+               || split_part(raw_file, '/', -1) AS wanted,
+           CASE WHEN contains(code, '.') AND size_bytes IS NOT NULL
+                     AND NOT list_has_any(split(wanted, '/'), ['', '.', '..']) THEN wanted END AS target_path
     FROM (SELECT *, upper(coalesce(ts_code, '')) AS code FROM manifest_rows WHERE status = 'complete')
     LEFT JOIN {FILE_ROWS} USING (raw_file)
 ), compared AS (

@@ -14,7 +14,6 @@ from contextlib import contextmanager
 from barloom.storage import read_text, write_text
 
 POINTER = "LATEST"
-EDITION_NAME = "[0-9]{8}_[0-9]{6}_[0-9]{6}"
 
 
 def time_stamp() -> str:
@@ -22,12 +21,17 @@ def time_stamp() -> str:
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d_%H%M%S_%f")
 
 
+def publish_edition(folder: str, name: str) -> None:
+    """Make a complete edition the latest."""
+    write_text(f"{folder}/{POINTER}", f"{name}\n")
+
+
 @contextmanager
 def new_edition(folder: str, name: str | None = None) -> Iterator[str]:
     """The path for a new edition, which becomes the latest if the block ends without an error."""
     name = name or time_stamp()
     yield f"{folder}/{name}"
-    write_text(f"{folder}/{POINTER}", f"{name}\n")
+    publish_edition(folder, name)
 
 
 def latest_edition(folder: str) -> str:

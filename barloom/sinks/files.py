@@ -1,6 +1,6 @@
 """Writing files whose names matter.
 
-Readers of a store find a raw file, a receipt or an instrument's bars by name, which Spark's own writers cannot
+Readers of a store find a raw file, a receipt or an answer by name, which Spark's own writers cannot
 give. Here Spark shuffles and sorts rows by their ``path``, and each task streams its rows out through Arrow.
 
 Writing has two phases. Tasks first write hidden drafts; only when all of them have succeeded are the drafts renamed
@@ -121,6 +121,7 @@ def commit_drafts(drafts: DataFrame, folder: str) -> None:
             for file in batch.to_pylist():
                 draft, target = f"{root}/{file['draft']}", f"{root}/{file['path']}"
                 if system.get_file_info(draft).is_file:
+                    system.create_dir(posixpath.dirname(target))
                     system.move(draft, target)
                 elif not system.get_file_info(target).is_file:
                     raise FileNotFoundError(f"{draft} is gone; do all executors share {uri}?")

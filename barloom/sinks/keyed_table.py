@@ -5,11 +5,21 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.operators.ordered import latest
 from barloom.sinks.editions import latest_edition, new_edition
+from barloom.storage import exists
+
+BUCKETS = 8
+# A table is compacted after every so many batches.
+COMPACTION_BATCHES = 50
+
+
+def bucket_of(key: str) -> Column:
+    """A partition column that lets a batch skip the rows of most other keys."""
+    return F.pmod(F.hash(key), F.lit(BUCKETS))
 
 
 @dataclass(frozen=True)
@@ -31,18 +41,32 @@ class KeyedTable:
             self._append(tagged, latest_edition(self.folder))
         else:
             self._start_edition(tagged)
+        if (batch_id + 1) % COMPACTION_BATCHES == 0:
+            self.compact(rows.sparkSession)
 
     def changes(self, spark: SparkSession) -> DataFrame:
         """Every version of every row, with its ``batch_id``."""
         paths = [latest_edition(self.folder)] if self._exists() else []
         return spark.read.schema(f"{self.schema}, batch_id bigint").parquet(*paths)
 
+    def changes_near(self, rows: DataFrame) -> DataFrame:
+        """The ``changes`` in the partitions that ``rows`` fall into. No other partition is even listed."""
+        edition, partitions = latest_edition(self.folder), rows.select(*self.partition_by).distinct().collect()
+        paths = ("/".join([edition, *(f"{name}={row[name]}" for name in self.partition_by)]) for row in partitions)
+        reader = rows.sparkSession.read.schema(f"{self.schema}, batch_id bigint")
+        found = list(filter(exists, paths))
+        return reader.option("basePath", edition).parquet(*found) if found else reader.parquet()
+
     def read(self, spark: SparkSession) -> DataFrame:
         """The current row of each key."""
         return latest(self.changes(spark), self.keys, ["batch_id"]).drop("batch_id")
 
+    def next_batch_id(self, spark: SparkSession) -> int:
+        """For a job that numbers its batches itself."""
+        return self.changes(spark).selectExpr("coalesce(max(batch_id) + 1, 0)").first()[0]
+
     def compact(self, spark: SparkSession) -> None:
-        """Start a new edition without superseded rows. Run it now and then, while the stream is stopped.
+        """Start a new edition without superseded rows, in few files.
 
         What the last batch replaced is kept, as that batch may yet be replayed.
         """
@@ -59,4 +83,5 @@ class KeyedTable:
         return latest_edition(self.folder) != self.folder
 
     def _append(self, rows: DataFrame, path: str) -> None:
+        rows = rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
         rows.write.parquet(path, mode="append", partitionBy=list(self.partition_by), compression="zstd")

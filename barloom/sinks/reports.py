@@ -12,15 +12,19 @@ from barloom.sinks.editions import new_edition
 CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
-def write_csv_report(frame: DataFrame, folder: str, order: Sequence[str] = (), name: str | None = None) -> None:
+def write_csv(frame: DataFrame, path: str, order: Sequence[str] = ()) -> None:
     """Write UTF-8 CSV whose parts, taken in name order, are sorted by ``order``.
 
-    Null is an empty cell and the empty text is ``""``. ``name`` names the edition.
+    Null is an empty cell and the empty text is ``""``.
     """
     rows = frame.orderBy(*order) if order else frame
-    cells = rows.selectExpr(*(f"string(`{column}`)" for column in frame.columns))
+    rows.selectExpr(*(f"string(`{column}`)" for column in frame.columns)).write.csv(path, header=True, **CSV_DIALECT)
+
+
+def write_csv_report(frame: DataFrame, folder: str, order: Sequence[str] = (), name: str | None = None) -> None:
+    """``write_csv`` as a new edition, which ``name`` may name."""
     with new_edition(folder, name) as path:
-        cells.write.csv(path, header=True, **CSV_DIALECT)
+        write_csv(frame, path, order)
 
 
 def write_json_report(frame: DataFrame, folder: str) -> None:

@@ -1,63 +1,83 @@
-"""The published snapshot: Parquet files by instrument, each in time order."""
+"""The published snapshot: Parquet files by instrument, each in time order.
+
+Spark's own reader and writer move the bars. An update is written to a journal folder, one file for each file that it
+adds or replaces, and only then are those renamed into place.
+"""
 
 from __future__ import annotations
 
+import posixpath
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.functions.numbers import nan_as_null
-from barloom.functions.paths import safe_name
+from barloom.functions.paths import EDITION_NAME
+from barloom.functions.text import matches, string_array
 from barloom.operators.bars import distinct_bars
 from barloom.operators.ordered import latest
 from barloom.schemas import BAR_KEY, INSTRUMENT, PRICES, PUBLIC_COLUMNS, PUBLIC_SCHEMA, SCHEMA_VERSION, arrow_schema
-from barloom.session import materialize
-from barloom.sinks.editions import EDITION_NAME, latest_edition, new_edition, time_stamp
-from barloom.sinks.files import DRAFTS_SCHEMA, FILE_KEY, by_file, commit_drafts, draft_files, parquet_encoder
-from barloom.sources.folders import describe_files, read_parquet_files
+from barloom.session import broadcast_if_small, few_values, file_tasks, materialize
+from barloom.sinks.editions import latest_edition, publish_edition, time_stamp
+from barloom.sinks.files import ROW_GROUP_ROWS, commit_drafts
+from barloom.sources.folders import describe_files, list_files, shared_listing
 from barloom.storage import read_json, subfolders, write_json
 
 FILE_SCHEMA = arrow_schema(PUBLIC_SCHEMA, required=BAR_KEY)
-FOOTER = {"dataset_schema_version": str(SCHEMA_VERSION)}
-ZSTD_LEVEL = 7
-
 STATE_FILE = "_snapshot.json"
 JOURNAL = "_journal"
 
 _DATA_FILES = {"recursiveFileLookup": True, "pathGlobFilter": "*.parquet"}
-_ENCODER = parquet_encoder(FILE_SCHEMA, FOOTER, compression_level=ZSTD_LEVEL, use_dictionary=INSTRUMENT)
+_WRITER_OPTIONS = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": 7,
+    "parquet.block.row.count.limit": ROW_GROUP_ROWS,
+    "maxRecordsPerFile": 0,
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": False,
+    # On a mounted folder Hadoop would add a checksum file, which a rename leaves behind.
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": True,
+}
+# Symbols and exchanges of this form stand in paths as they are. Any other instrument goes by a digest.
+_PLAIN_NAMES = "[A-Za-z0-9][A-Za-z0-9_.-]{0,63}/[A-Za-z0-9][A-Za-z0-9_.-]{0,63}"
 
 
 @dataclass(frozen=True)
 class Snapshot:
-    """A folder of bars in the public schema, in one of two layouts.
+    """A folder of bars in the public schema, in one of two layouts. Every file holds all columns.
 
-    ``EXCHANGE/YEAR/SYMBOL.parquet`` is the default. A file holds at most a year of minutes, so no instrument is too
-    much for one task, and an update rewrites only the years it touches. ``EXCHANGE/SYMBOL.parquet`` is for readers
-    that expect one file per instrument.
+    ``exchange=EXCHANGE/symbol=SYMBOL/QUARTER.parquet`` is the ``partitioned`` default. Filters on an instrument skip
+    all other files, no instrument is too much for one task, and an update rewrites only the quarters it touches.
+    ``EXCHANGE/SYMBOL.parquet`` is for readers that expect one file per instrument.
 
+    ``added`` names a staged update with new instruments, which this object reads as if it were in place already.
     There must be one writer at a time.
     """
 
     spark: SparkSession
     folder: str
-    split_by_year: bool = True
+    partitioned: bool = True
+    added: str | None = None
 
     @classmethod
-    def create(cls, bars: DataFrame, folder: str, *, split_by_year: bool = True) -> Snapshot:
-        """Store distinct ``bars`` as a new edition of ``folder``, in which nothing of earlier ones shows."""
-        with new_edition(folder) as path:
-            snapshot = cls(bars.sparkSession, path, split_by_year)
-            commit_drafts(materialize(snapshot._drafts(snapshot._with_path(bars))), path)
-            snapshot._save_state()
+    def draft(cls, bars: DataFrame, folder: str, *, partitioned: bool = True) -> Snapshot:
+        """Store distinct ``bars`` as a new edition of ``folder``, which nobody else sees until ``publish``."""
+        snapshot = cls(bars.sparkSession, f"{folder}/{time_stamp()}", partitioned)
+        snapshot.put(bars)
         return snapshot
 
     @classmethod
-    def copy_of(cls, published: DataFrame, folder: str, *, split_by_year: bool = True) -> Snapshot:
+    def create(cls, bars: DataFrame, folder: str, *, partitioned: bool = True) -> Snapshot:
+        """Store distinct ``bars`` as the latest edition of ``folder``, in which nothing of earlier ones shows."""
+        return cls.draft(bars, folder, partitioned=partitioned).publish()
+
+    @classmethod
+    def copy_of(cls, published: DataFrame, folder: str, *, partitioned: bool = True) -> Snapshot:
         """Store a table of published bars, repeated rows once."""
-        return cls.create(distinct_bars(published), folder, split_by_year=split_by_year)
+        return cls.create(distinct_bars(published), folder, partitioned=partitioned)
 
     @classmethod
     def find(cls, spark: SparkSession, folder: str) -> Snapshot | None:
@@ -68,9 +88,11 @@ class Snapshot:
         path = latest_edition(folder)
         state = read_json(f"{path}/{STATE_FILE}")
         if state is None:
-            foreign = cls(spark, path, split_by_year=False)
-            return foreign if foreign.exchange_folders() else None
-        snapshot = cls(spark, path, state["split_by_year"])
+            foreign = cls(spark, path, partitioned=False)
+            return foreign if foreign._data_folders() else None
+        if "partitioned" not in state:
+            raise ValueError(f"the snapshot in {path} has an earlier layout and must be rebuilt")
+        snapshot = cls(spark, path, state["partitioned"])
         if state["pending"]:
             snapshot.commit(state["pending"])
         return snapshot
@@ -80,93 +102,136 @@ class Snapshot:
         """What ``find`` finds, or else a new, empty snapshot."""
         return cls.find(spark, folder) or cls.create(spark.createDataFrame([], PUBLIC_SCHEMA), folder)
 
-    def exchange_folders(self) -> list[str]:
-        """The folders that hold bars. The journal and unfinished editions are not among them."""
-        names = subfolders(self.folder)
-        return [f"{self.folder}/{name}" for name in names if not re.fullmatch(f"{JOURNAL}|{EDITION_NAME}", name)]
-
-    def read(self) -> DataFrame:
-        return self.spark.read.schema(PUBLIC_SCHEMA).options(**_DATA_FILES).parquet(*self.exchange_folders())
+    def with_added(self, bars: DataFrame) -> Snapshot:
+        """This snapshot with the distinct ``bars`` of further instruments, which nobody else sees until ``publish``."""
+        return replace(self, added=self._stage(self._by_file(bars)))
+
+    def publish(self) -> Snapshot:
+        """Show readers the result of ``draft`` or ``with_added``."""
+        if self.added:
+            self.commit(self.added)
+        else:
+            publish_edition(*posixpath.split(self.folder))
+        return replace(self, added=None)
+
+    def read(self, *more: Column) -> DataFrame:
+        """All bars. ``more`` columns may draw on Spark's ``_metadata`` of their files."""
+        folders = self._data_folders()
+        named = [folder for folder in folders if posixpath.basename(folder).startswith("exchange=")]
+        sources = [(named, {"basePath": self.folder})] if named else []
+        if not named or len(named) < len(folders):
+            sources.append(([folder for folder in folders if folder not in named], _DATA_FILES))
+        return reduce(DataFrame.union, (self._scan(*source).select(*PUBLIC_COLUMNS, *more) for source in sources))
 
     def data_files(self) -> DataFrame:
         """The ``size_bytes`` of each file of bars."""
-        files = self.spark.read.format("binaryFile").options(**_DATA_FILES).load(self.exchange_folders())
+        with shared_listing(self.spark):
+            files = self.spark.read.format("binaryFile").options(**_DATA_FILES).load(self._data_folders())
         return files.selectExpr("length AS size_bytes")
 
     def stored_path(self) -> Column:
-        """For rows of ``read``, the file they came from, relative to the folder."""
-        return F.substring_index("_metadata.file_path", "/", -3 if self.split_by_year else -2)
+        """For ``read``, the file that a row comes from, relative to the folder."""
+        return F.substring_index("_metadata.file_path", "/", -3 if self.partitioned else -2)
 
     def file_pattern(self) -> Column:
         """For an instrument, a glob that matches its files, relative to the folder."""
         return self._path(F.lit("*"))
 
     def read_touched(self, keys: DataFrame) -> DataFrame:
-        """The rows of the files that bars with these ``keys`` fall into. No other file is listed or opened."""
-        years = keys.select(*INSTRUMENT, F.year("timestamp").alias("year")).distinct()
-        return self._read_files(years.select(self._path(F.col("year")).alias("path")))
+        """The rows of the files that bars with these ``keys`` fall into. A file that lacks a column is an error.
+
+        Unless those files are very many, no other file is listed or opened.
+        """
+        quarters = keys.select(*INSTRUMENT, self._quarter().alias("quarter")).distinct()
+        files = describe_files(quarters.select(self._path(F.col("quarter")).alias("path")), self.folder)
+        lacking = F.array_except(F.lit(PUBLIC_COLUMNS), F.coalesce("column_names", F.array()))
+        refusal = F.raise_error(F.concat_ws(" ", "path", F.lit("lacks"), lacking))
+        files = files.select(F.when(F.size(lacking) > 0, refusal).otherwise(F.col("path")).alias("path"))
+        if (paths := few_values(files, "path")) is not None:
+            return self._scan([f"{self.folder}/{path}" for path in paths], _DATA_FILES)
+        return self.read(self._path(self._quarter()).alias("path")).join(files, "path", "left_semi").drop("path")
 
     def read_instruments(self, instruments: DataFrame) -> DataFrame:
-        """All rows of some distinct instruments."""
-        return self._read_files(self._possible_files(instruments))
+        """All rows of some instruments. Unless they are very many, Spark skips the files of other symbols."""
+        instruments = materialize(instruments.select(*INSTRUMENT))
+        symbols = few_values(instruments, "symbol")
+        bars = self.read()
+        if symbols is not None:
+            bars = bars.where(F.array_contains(string_array(symbols), F.col("symbol")))
+        return bars.join(broadcast_if_small(instruments), INSTRUMENT, "left_semi")
 
     def row_counts(self, instruments: DataFrame) -> DataFrame:
-        """The stored ``records`` of some distinct instruments, from their files' footers."""
-        files = materialize(self._possible_files(instruments))
-        footers = describe_files(files, self.folder)
-        return files.join(footers, "path").groupBy(*INSTRUMENT).agg(F.sum("file_rows").alias("records"))
+        """The stored ``records`` of those of some instruments that have any."""
+        return self.read_instruments(instruments).groupBy(*INSTRUMENT).agg(F.count("*").alias("records"))
 
     def stage_upsert(self, incoming: DataFrame, touched: DataFrame) -> str:
         """Prepare the files for ``upsert`` from ``read_touched``. Nothing changes until ``commit``."""
         both = touched.withColumn("is_new", F.lit(False)).unionByName(incoming.withColumn("is_new", F.lit(True)))
         # Both sides are bounded per file, so one shuffle and one sort serve the merge and the write.
-        return self._stage(latest(by_file(self._with_path(both)), [*FILE_KEY, "timestamp"], ["is_new"]))
+        return self._stage(latest(self._by_file(both), ["file", "timestamp"], ["is_new"]))
 
     def commit(self, update: str) -> None:
         """Put a staged update in place. Once begun it is on record, and ``open`` finishes it after a stop."""
         self._save_state(pending=update)
-        commit_drafts(self.spark.read.schema(DRAFTS_SCHEMA).parquet(f"{self.folder}/{update}"), self.folder)
+        staged = list_files(self.spark, self.folder, update).where("endswith(path, '.parquet')")
+        target = F.url_decode(F.regexp_extract("path", f"^{update}/file=[0-9A-F]+~([^/]+)~/", 1))
+        drafts = staged.select(target.alias("path"), F.col("path").alias("draft"))
+        commit_drafts(drafts.where("path != ''"), self.folder)
         self._save_state()
 
-    def upsert(self, incoming: DataFrame, keys: DataFrame | None = None) -> None:
-        """Add distinct ``incoming`` bars, each replacing the stored bar of its time. Other files are not touched.
-
-        ``keys`` may give the same bars' keys more cheaply, since it is allowed to repeat them.
-        """
-        self.commit(self.stage_upsert(incoming, self.read_touched(incoming if keys is None else keys)))
+    def upsert(self, incoming: DataFrame) -> None:
+        """Add distinct ``incoming`` bars, each replacing the stored bar of its time. Other files are not touched."""
+        incoming = materialize(incoming)
+        self.commit(self.stage_upsert(incoming, self.read_touched(incoming)))
 
     def put(self, bars: DataFrame) -> None:
         """Store the whole series of some instruments. ``bars`` are distinct, and may be derived from ``read``."""
-        self.commit(self._stage(self._with_path(bars)))
-
-    def _path(self, year: Column) -> Column:
-        folders = [safe_name(F.col("exchange")), *([year.cast("string")] if self.split_by_year else [])]
-        return F.concat(F.concat_ws("/", *folders, safe_name(F.col("symbol"))), F.lit(".parquet"))
-
-    def _with_path(self, bars: DataFrame) -> DataFrame:
+        self.commit(self._stage(self._by_file(bars)))
+
+    def _data_folders(self) -> list[str]:
+        """The folders that hold bars. The rest of the journal and unfinished editions are not among them."""
+        names = [name for name in subfolders(self.folder) if not re.fullmatch(f"{JOURNAL}|{EDITION_NAME}", name)]
+        return [f"{self.folder}/{name}" for name in (*names, self.added) if name]
+
+    def _scan(self, paths: list[str], options: dict[str, object]) -> DataFrame:
+        with shared_listing(self.spark):
+            return self.spark.read.schema(PUBLIC_SCHEMA).options(**options).parquet(*paths)
+
+    def _quarter(self) -> Column:
+        return F.expr("concat(year(timestamp), 'Q', quarter(timestamp))" if self.partitioned else "''")
+
+    def _path(self, quarter: Column) -> Column:
+        exchange, symbol = F.col("exchange"), F.col("symbol")
+        names = F.concat(exchange, F.lit("/"), symbol)
+        plain = F.concat(F.lit("exchange="), exchange, F.lit("/symbol="), symbol) if self.partitioned else names
+        other = F.concat(F.lit("other/"), F.sha2(F.to_json(F.array(exchange, symbol)), 256))
+        instrument = F.when(matches(names, _PLAIN_NAMES), plain).otherwise(other)
+        return F.concat(instrument, *([F.lit("/"), quarter] if self.partitioned else []), F.lit(".parquet"))
+
+    def _by_file(self, bars: DataFrame) -> DataFrame:
+        """``bars`` shuffled by their ``file``: its path after a hash, by which rows sort much faster."""
         lacks_key = F.expr(" OR ".join(f"{key} IS NULL" for key in BAR_KEY))
         refusal = F.raise_error("symbol, exchange and timestamp must not be null")
-        return bars.withColumn("path", F.when(lacks_key, refusal).otherwise(self._path(F.year("timestamp"))))
-
-    def _possible_files(self, instruments: DataFrame) -> DataFrame:
-        """Each instrument with the ``path`` it would have in each year that the snapshot has."""
-        exchanges = self.exchange_folders() if self.split_by_year else []
-        years = sorted({year for exchange in exchanges for year in subfolders(exchange)})
-        in_years = instruments.select(*INSTRUMENT, F.explode(F.lit(years or [""])).alias("year"))
-        return in_years.withColumn("path", self._path(F.col("year")))
-
-    def _read_files(self, paths: DataFrame) -> DataFrame:
-        return read_parquet_files(paths, self.folder, PUBLIC_SCHEMA).select(*PUBLIC_COLUMNS)
-
-    def _drafts(self, rows: DataFrame) -> DataFrame:
-        cleaned = rows.withColumns({name: nan_as_null(name) for name in (*PRICES, "turnover")})
-        return draft_files(cleaned, self.folder, _ENCODER, ["timestamp"])
+        # The stand-ins for nulls are never used. They make the files declare their keys as required.
+        keys = {name: F.coalesce(name, F.lit("")) for name in INSTRUMENT}
+        keys["timestamp"] = F.expr("coalesce(timestamp, TIMESTAMP_NTZ '1970-01-01')")
+        return (
+            bars.withColumns({"file": F.when(lacks_key, refusal).otherwise(self._path(self._quarter())), **keys})
+            .withColumn("file", F.concat(F.hex(F.xxhash64("file")), F.lit("~"), "file", F.lit("~")))
+            .repartition(file_tasks(self.spark), "file")
+        )
 
     def _stage(self, rows: DataFrame) -> str:
         update = f"{JOURNAL}/{time_stamp()}"
-        self._drafts(rows).write.parquet(f"{self.folder}/{update}")
+        cleaned = (
+            rows.sortWithinPartitions("file", "timestamp")
+            .select(*PUBLIC_COLUMNS, "file")
+            .withColumns({name: nan_as_null(name) for name in (*PRICES, "turnover")})
+            .withMetadata("symbol", {"dataset_schema_version": SCHEMA_VERSION})
+        )
+        cleaned.write.options(**_WRITER_OPTIONS).partitionBy("file").parquet(f"{self.folder}/{update}")
         return update
 
     def _save_state(self, pending: str | None = None) -> None:
-        state = {"dataset_schema_version": SCHEMA_VERSION, "split_by_year": self.split_by_year, "pending": pending}
+        state = {"dataset_schema_version": SCHEMA_VERSION, "partitioned": self.partitioned, "pending": pending}
         write_json(f"{self.folder}/{STATE_FILE}", state)

@@ -6,9 +6,11 @@ Spark's file sources skip names that start with an underscore, as receipts do, a
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import io
 from collections import deque
 from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager
 from typing import Any
 
 import numpy as np
@@ -21,10 +23,10 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from barloom.operators.leaks import MARKER_SCAN_BYTES
 from barloom.schemas import ARRIVAL_SCHEMA, arrow_schema
-from barloom.session import by_path
+from barloom.session import by_path, file_tasks, temporary_settings
 from barloom.storage import locate, qualified
 
-_ENTRY = pa.schema({"path": pa.string(), "is_folder": pa.bool_()})
+_ENTRY = pa.schema({"path": pa.string(), "is_folder": pa.bool_(), "version": pa.string()})
 _PASSAGE = pa.schema({"path": pa.string(), "content": pa.string()})
 _DESCRIPTION = pa.schema(
     {
@@ -37,6 +39,7 @@ _DESCRIPTION = pa.schema(
         "column_types": pa.list_(pa.string()),
         "file_rows": pa.int64(),
         "largest_row_group": pa.int64(),
+        "digest": pa.string(),
     }
 )
 
@@ -70,7 +73,8 @@ def _visit(paths: DataFrame, folder: str, visit: Callable[..., Iterator[Record]]
 def _entries(system: fs.FileSystem, root: str, path: str, recursive: bool) -> Iterator[Record]:
     selector = fs.FileSelector(f"{root}/{path}".rstrip("/"), allow_not_found=True, recursive=recursive)
     for info in system.get_file_info(selector):
-        yield {"path": info.path[len(root) + 1 :], "is_folder": info.type == fs.FileType.Directory}
+        is_folder = info.type == fs.FileType.Directory
+        yield {"path": info.path[len(root) + 1 :], "is_folder": is_folder, "version": f"{info.size}@{info.mtime_ns}"}
 
 
 def _top_entries(system: fs.FileSystem, root: str, path: str) -> Iterator[Record]:
@@ -85,16 +89,27 @@ def _top_entries(system: fs.FileSystem, root: str, path: str) -> Iterator[Record
     yield from ({"path": folder, "is_folder": True} for folder in folders)
 
 
-def _all_entries(system: fs.FileSystem, root: str, path: str, is_folder: bool) -> Iterator[Record]:
-    yield from _entries(system, root, path, recursive=True) if is_folder else [{"path": path, "is_folder": False}]
+def _all_entries(system: fs.FileSystem, root: str, **entry: Any) -> Iterator[Record]:
+    yield from _entries(system, root, entry["path"], recursive=True) if entry["is_folder"] else [entry]
 
 
-def list_files(spark: SparkSession, folder: str, *subfolders: str) -> DataFrame:
-    """The ``path``, relative to ``folder``, of every file in it or in the given ``subfolders``."""
+def file_versions(spark: SparkSession, folder: str, *subfolders: str) -> DataFrame:
+    """``list_files`` with a ``version`` that changes whenever a file is rewritten. No file is opened."""
     # Starting from an RDD leaves the size unknown. Otherwise Spark takes any listing for tiny, and broadcasts it.
     starts = spark.sparkContext.parallelize([(path,) for path in subfolders or ("",)], 1)
     top = _visit(spark.createDataFrame(starts, "path string"), folder, _top_entries, _ENTRY)
-    return _visit(by_path(top), folder, _all_entries, _ENTRY).where("NOT is_folder").select("path")
+    return _visit(by_path(top), folder, _all_entries, _ENTRY).where("NOT is_folder").drop("is_folder")
+
+
+def list_files(spark: SparkSession, folder: str, *subfolders: str) -> DataFrame:
+    """The ``path``, relative to ``folder``, of every file in it or in the given ``subfolders``."""
+    return file_versions(spark, folder, *subfolders).select("path")
+
+
+def shared_listing(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block in which to open Spark's own readers. Left to itself, Spark lists each folder in a task of its own."""
+    tasks = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(file_tasks(spark))}
+    return temporary_settings(spark, tasks)
 
 
 def _footer(file: pa.NativeFile) -> Record:
@@ -112,6 +127,16 @@ def _footer(file: pa.NativeFile) -> Record:
     }
 
 
+def _text(file: pa.NativeFile) -> Record:
+    start = file.read(min(file.size(), MARKER_SCAN_BYTES))
+    digest, record = hashlib.sha256(start), {}
+    if len(start) == file.size():
+        record["content"] = start.decode("utf-8-sig", errors="replace")
+    while more := file.read(1 << 16):
+        digest.update(more)
+    return {**record, "digest": digest.hexdigest()}
+
+
 def _modified_at(info: fs.FileInfo) -> dt.datetime:
     return info.mtime.astimezone(dt.timezone.utc).replace(tzinfo=None)
 
@@ -124,8 +149,8 @@ def _description(system: fs.FileSystem, root: str, path: str) -> Iterator[Record
     with system.open_input_file(info.path) as file:
         if path.lower().endswith(".parquet"):
             record.update(_footer(file))
-        elif info.size <= MARKER_SCAN_BYTES:
-            record["content"] = file.read().decode("utf-8-sig", errors="replace")
+        else:
+            record.update(_text(file))
     yield record
 
 
@@ -133,7 +158,8 @@ def describe_files(paths: DataFrame, folder: str) -> DataFrame:
     """Those of ``paths`` that exist under ``folder``, in the columns of ``store_files``. Times are UTC.
 
     A Parquet file also has the ``column_types``, ``file_rows`` and ``largest_row_group`` that its footer declares;
-    a torn one has null there. Texts too large for one value have no ``content``: see ``read_passages``.
+    a torn one has null there. Any other file has the ``digest`` of all its bytes. Texts too large for one value have
+    no ``content``: see ``with_passages``.
     """
     return _visit(by_path(paths.select("path")), folder, _description, _DESCRIPTION)
 
@@ -148,39 +174,46 @@ def _passages(system: fs.FileSystem, root: str, path: str) -> Iterator[Record]:
             yield {"path": path, "content": "".join(lines)}
 
 
-def read_passages(paths: DataFrame, folder: str) -> DataFrame:
-    """The whole text of each ``path``, however large, as rows of ``content`` that end at line breaks."""
-    return _visit(by_path(paths.select("path")), folder, _passages, _PASSAGE)
+def with_passages(files: DataFrame, folder: str) -> DataFrame:
+    """Described ``files``, and for each text too large for one value further rows that together hold all of it.
+
+    Those rows have only a ``path`` and ``content``, which ends at a line break.
+    """
+    large_texts = files.where("content IS NULL AND NOT endswith(lower(path), '.parquet')").select("path")
+    return files.unionByName(_visit(by_path(large_texts), folder, _passages, _PASSAGE), allowMissingColumns=True)
 
 
 def _converted(batch: pa.RecordBatch, field: pa.Field) -> pa.Array:
-    """A column in the type of ``field``, cutting off fractions. One that is lacking or won't convert is null."""
+    """A column in the type of ``field``, cutting off fractions. One that is lacking is null."""
     if field.name not in batch.schema.names:
         return pa.nulls(len(batch), field.type)
     values = batch[field.name]
     if pa.types.is_floating(values.type) and pa.types.is_integer(field.type):
         values = pc.if_else(pc.is_finite(values), values, None)
-    try:
-        return values.cast(field.type, safe=False)
-    except (pa.ArrowInvalid, pa.ArrowNotImplementedError):
-        return pa.nulls(len(batch), field.type)
+    return values.cast(field.type, safe=False)
 
 
-def read_parquet_files(paths: DataFrame, folder: str, columns: str, *, convert: bool = False) -> DataFrame:
-    """The ``columns`` of those of ``paths`` that exist under ``folder``, with ``ARRIVAL_ORDER``.
+def convert_parquet_files(paths: DataFrame, folder: str, columns: str) -> DataFrame:
+    """The ``columns`` and ``ARRIVAL_ORDER`` of files that Spark's reader won't take for their names or types.
 
-    Unlike Spark's reader this takes its paths from a DataFrame, so it lists nothing and opens no other file. A column
-    that is lacking or doesn't fit its type is an error, unless the caller asks to ``convert`` what can be converted.
+    A file with any value that won't convert fails as a whole: all its rows are null, which no later check accepts.
     """
     uri, declared = qualified(folder), f"{columns}, {ARRIVAL_SCHEMA}"
     wanted, schema = arrow_schema(columns), arrow_schema(declared)
 
+    def converted(file: pq.ParquetFile, names: list[str]) -> Iterator[list[pa.Array]]:
+        for batch in file.iter_batches(columns=names, use_threads=False):
+            yield [_converted(batch, field) for field in wanted]
+
     def read_file(system: fs.FileSystem, info: fs.FileInfo, path: str) -> Iterator[pa.RecordBatch]:
-        with system.open_input_file(info.path) as file:
-            row_no = 0
-            for batch in pq.ParquetFile(file).iter_batches(use_threads=False):
-                values = [_converted(batch, field) if convert else batch[field.name] for field in wanted]
-                size = len(batch)
+        with system.open_input_file(info.path) as stream:
+            file, names, row_no = pq.ParquetFile(stream), wanted.names, 0
+            try:
+                deque(converted(file, names), maxlen=0)
+            except (pa.ArrowInvalid, pa.ArrowNotImplementedError):
+                names = []
+            for values in converted(file, names):
+                size = len(values[0])
                 origin = pa.repeat(path, size), np.arange(row_no, row_no + size), pa.repeat(_modified_at(info), size)
                 yield pa.record_batch([*values, *origin], schema=schema)
                 row_no += size

@@ -2,25 +2,25 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from barloom.functions.paths import LEGACY_ROOT, RAW_ROOT
+from barloom.functions.text import string_array
 from barloom.schemas import RAW_SCHEMA, TABLE_SCHEMAS, arrow_schema, column_types
-from barloom.session import broadcast_if_small, file_tasks, materialize, temporary_settings
-from barloom.sources.folders import describe_files, list_files, read_parquet_files
+from barloom.session import broadcast_if_small, few_values, materialize
+from barloom.sources.folders import convert_parquet_files, describe_files, list_files, shared_listing
 from barloom.storage import exists, qualified
 
 FILE_SCHEMA = arrow_schema(RAW_SCHEMA)
 
 # Other writers use other types, such as nanosecond times. Their amounts may have fractions, which turnover keeps.
 _FOREIGN_SCHEMA = RAW_SCHEMA.replace("amount bigint", "amount double")
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 @dataclass(frozen=True)
@@ -54,16 +54,11 @@ class StoreContents:
         raw_files = described.where(f"startswith(path, '{RAW_ROOT}/') AND endswith(path, '.parquet')")
         receipts = described.where("endswith(path, '_complete.json')")
 
-        def open_bars() -> DataFrame:
-            if only is None and _are_plain(raw_files):
-                return _scan_bars(spark, root)
-            return read_parquet_files(raw_files.where("file_rows > 0"), root, _FOREIGN_SCHEMA, convert=True)
-
         return cls(
             described.selectExpr(*column_types(TABLE_SCHEMAS["store_files"]), "false AS is_archived"),
             receipts.selectExpr("path", "modified_at AS written_at", "content AS body"),
             described.select("path", "file_rows"),
-            open_bars,
+            lambda: _read_bars(raw_files, root, are_all=only is None),
         )
 
     def _where_path(self, condition: Callable[[Column], Column]) -> StoreContents:
@@ -117,11 +112,7 @@ class RawStore:
         """The rows of the folder's raw files, without a look at each file first. For folders that only exports fill."""
         if not exists(self.raw_folder):
             return self.spark.createDataFrame([], TABLE_SCHEMAS["raw_bars"])
-        return _scan_bars(self.spark, self.root)
-
-    def stream(self, files_per_batch: int) -> DataFrame:
-        """``scan`` as a stream of the files as they appear. A file that is replaced under its name is not reread."""
-        return _scan_bars(self.spark, self.root, self.spark.readStream.option("maxFilesPerTrigger", files_per_batch))
+        return _scan_bars(self.spark, self.root, [RAW_ROOT])
 
     def contents(self, only: DataFrame | None = None) -> StoreContents:
         """What the store holds now. With ``only``, the folder is asked for just those paths and is not listed."""
@@ -131,20 +122,37 @@ class RawStore:
         return stored if self.archive is None else self.archive.updated_with(stored)
 
 
-def _are_plain(files: DataFrame) -> bool:
-    """Whether Spark's own reader can take these files: there are some, and none is torn, hidden or of other types."""
+def _is_plain() -> Column:
+    """Whether Spark's own reader can take a described file: it is not torn, hidden or of other types."""
     expected = F.create_map(*(F.lit(part) for field in FILE_SCHEMA for part in (field.name, str(field.type))))
     fits = F.zip_with("column_names", "column_types", lambda name, kind: F.coalesce(expected[name], kind) == kind)
-    is_plain = F.coalesce(F.array_min(fits), F.lit(False)) & ~F.col("path").rlike("/[_.]")
-    return bool(files.select(F.bool_and(is_plain)).first()[0])
+    return F.coalesce(F.array_min(fits), F.lit(False)) & ~F.col("path").rlike("/[_.]")
 
 
-def _scan_bars(spark: SparkSession, root: str, reader: DataStreamReader | None = None) -> DataFrame:
-    """The rows of all raw files under ``root``, with the file, position and time each came from."""
-    files = (reader or spark.read).schema(RAW_SCHEMA).options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
-    # Left to itself, Spark lists each instrument's folder in a task of its own.
-    with temporary_settings(spark, {_LISTING_TASKS: str(file_tasks(spark))}):
-        bars = files.parquet(f"{root}/{RAW_ROOT}")
+def _read_bars(files: DataFrame, root: str, are_all: bool) -> DataFrame:
+    """The rows of described raw ``files``, with ``amount`` as a double.
+
+    Spark scans the plain files, whatever lies beside them, and only the others are converted in Python.
+    """
+    spark, plain, odd = files.sparkSession, files.where(_is_plain()), files.where(~_is_plain())
+    odd_paths = few_values(odd, "path")
+    if are_all and odd_paths is not None and exists(f"{root}/{RAW_ROOT}"):
+        bars = _scan_bars(spark, root, [RAW_ROOT])
+        bars = bars.where(~F.array_contains(string_array(odd_paths), F.col("file_path"))) if odd_paths else bars
+    else:
+        # These are the paths that Spark's own index of a scan holds in any case.
+        bars = _scan_bars(spark, root, plain.select("path").toArrow()["path"].to_pylist())
+    bars = bars.withColumn("amount", F.col("amount").cast("double"))
+    if odd_paths == []:
+        return bars
+    return bars.unionByName(convert_parquet_files(odd.where("file_rows > 0"), root, _FOREIGN_SCHEMA))
+
+
+def _scan_bars(spark: SparkSession, root: str, paths: list[str]) -> DataFrame:
+    """The rows of the raw files at or under ``paths`` in ``root``, with the file, position and time of each."""
+    reader = spark.read.schema(RAW_SCHEMA).options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
+    with shared_listing(spark):
+        bars = reader.parquet(*(re.sub(r"[][*?{}\\]", r"\\\g<0>", f"{root}/{path}") for path in paths))
     uri = F.col("_metadata.file_path")
     path = F.substr(uri, F.length(F.substring_index(uri, "/", qualified(root).count("/") + 1)) + 2)
     decoded = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))

@@ -8,28 +8,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from barloom.functions.times import epoch_seconds, five_minute_start
-from barloom.operators.bars import rollup_aggregates, with_finite
+from barloom.functions.paths import RAW_ROOT
+from barloom.functions.times import five_minute_start
+from barloom.operators.bars import distinct_bars, rollup_aggregates, with_finite
 from barloom.operators.calendars import TradingCalendar
 from barloom.operators.ordered import latest
-from barloom.operators.overlay import incoming_bars, unusable_rows, usable_rows
+from barloom.operators.overlay import incoming_bars, unusable_rows
 from barloom.operators.raw_history import RAW_BAR, identified_rows
-from barloom.schemas import ARRIVAL_ORDER, BAR_VALUES, INSTRUMENT, PRICES, TABLE_SCHEMAS
-from barloom.session import run_concurrently
-from barloom.sinks.keyed_table import KeyedTable
+from barloom.schemas import ARRIVAL_ORDER, BAR_KEY, INSTRUMENT, PRICES, PUBLIC_SCHEMA, TABLE_SCHEMAS
+from barloom.session import materialize, run_concurrently
+from barloom.sinks.keyed_table import KeyedTable, bucket_of
 from barloom.sinks.snapshot import Snapshot
+from barloom.sources.folders import file_versions
+from barloom.sources.raw_store import RawStore, StoreContents
 from barloom.streaming.runner import start_batches
 
 _PRICE_FIELDS = "open double, high double, low double, close double"
-_WINDOW = [*INSTRUMENT, "window_start", "event_time"]
-_WINDOW_STATE = {
-    # A day of bars grows with the number of instruments, so it is kept off the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    # No output waits for the watermark, so old state may just as well be dropped with the next bars.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-}
+_DAY_FIELDS = "bar_date date, month date, bucket int"
+_PARTITIONS = ["month", "bucket"]
 
 
 @dataclass(frozen=True)
@@ -51,24 +47,59 @@ class SnapshotUpdater:
     def start(self, raw_bars: DataFrame, every: str | None = None) -> StreamingQuery:
         return start_batches(raw_bars, self.apply, self.folder, "append", every)
 
+    @property
+    def followed(self) -> KeyedTable:
+        """The ``version`` of each raw file that ``follow`` has applied."""
+        return KeyedTable(f"{self.folder}/followed", "path string, version string", ["path"])
+
+    def follow(self, store: RawStore, asset: str) -> None:
+        """Apply the asset's raw files that are new, or were rewritten under their name, since the last call."""
+        spark = store.spark
+        listed = file_versions(spark, store.root, f"{RAW_ROOT}/{asset}").where("endswith(path, '.parquet')")
+        changed = materialize(listed.join(self.followed.read(spark), ["path", "version"], "left_anti"))
+        if not changed.isEmpty():
+            batch_id = self.followed.next_batch_id(spark)
+            self.apply(StoreContents.of_folder(spark, store.root, changed).bars, batch_id)
+            self.followed.upsert(changed, batch_id)
+
     def apply(self, raw_bars: DataFrame, batch_id: int) -> None:
+        unusable = unusable_rows(raw_bars).withColumn("amount", F.col("amount").try_cast("bigint"))
         run_concurrently(
             raw_bars.sparkSession,
-            lambda: self.snapshot.upsert(incoming_bars(raw_bars), usable_rows(raw_bars)),
-            lambda: self.quarantine.upsert(unusable_rows(raw_bars), batch_id),
+            lambda: self.snapshot.upsert(incoming_bars(raw_bars)),
+            lambda: self.quarantine.upsert(unusable, batch_id),
         )
 
 
+def _touched_days(minutes: KeyedTable, rows: DataFrame, instrument: list[str], batch_id: int) -> DataFrame:
+    """Store a batch in ``minutes``, and return all rows of the instruments and days that it touches."""
+    dates, _ = run_concurrently(
+        rows.sparkSession,
+        lambda: rows.select(F.collect_set("bar_date")).first()[0],
+        lambda: minutes.upsert(rows, batch_id),
+    )
+    day = [*instrument, "bar_date"]
+    stored = minutes.changes_near(rows).where(F.col("bar_date").isin(dates))
+    return stored.join(rows.select(*day).distinct(), day, "left_semi")
+
+
+def _partitioned(bars: DataFrame, time: str, key: str) -> DataFrame:
+    return bars.withColumns({"bar_date": F.to_date(time), "month": F.trunc(time, "month"), "bucket": bucket_of(key)})
+
+
 @dataclass(frozen=True)
 class FiveMinuteBars:
-    """Rolls a stream of published bars up to five minutes. A window is stored whenever it changes.
+    """Rolls a stream of published bars up to five minutes. Repeats count once.
 
-    Bars may come in any order within ``lateness`` of the newest one, and repeats count once. Older windows are
-    dropped from the state, which so holds about a day of bars.
+    There is no watermark. The minutes are kept in a table and each batch recomputes the days that it touches, so a
+    bar reaches its window however late it comes.
     """
 
     folder: str
-    lateness: str = "1 day"
+
+    @property
+    def minutes(self) -> KeyedTable:
+        return KeyedTable(f"{self.folder}/minutes", f"{PUBLIC_SCHEMA}, {_DAY_FIELDS}", BAR_KEY, _PARTITIONS)
 
     @property
     def windows(self) -> KeyedTable:
@@ -79,24 +110,15 @@ class FiveMinuteBars:
         return KeyedTable(f"{self.folder}/windows", schema, [*INSTRUMENT, "window_start"])
 
     def start(self, bars: DataFrame, every: str | None = None) -> StreamingQuery:
-        # A watermark needs an instant, so the market's wall clock is read as UTC for that purpose alone.
-        # A window's state is its set of up to five bars. Unlike dropDuplicates, that sheds repeats before the shuffle.
-        windows = (
-            with_finite(bars)
-            .withColumn("window_start", five_minute_start("timestamp"))
-            .withColumn("event_time", F.timestamp_seconds(epoch_seconds(F.col("window_start"))))
-            .withWatermark("event_time", self.lateness)
-            .groupBy(*_WINDOW)
-            .agg(F.collect_set(F.struct("timestamp", *BAR_VALUES)).alias("minutes"))
-        )
-        return start_batches(windows, self._store, self.folder, "update", every, _WINDOW_STATE)
+        return start_batches(_partitioned(bars, "timestamp", "symbol"), self.apply, self.folder, "append", every)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self.windows.read(spark)
 
-    def _store(self, windows: DataFrame, batch_id: int) -> None:
-        rolled = windows.select(*_WINDOW, F.inline("minutes")).groupBy(*_WINDOW).agg(*rollup_aggregates())
-        self.windows.upsert(rolled.drop("event_time"), batch_id)
+    def apply(self, rows: DataFrame, batch_id: int) -> None:
+        minutes = with_finite(distinct_bars(_touched_days(self.minutes, rows, INSTRUMENT, batch_id)))
+        windows = minutes.groupBy(*INSTRUMENT, five_minute_start("timestamp").alias("window_start"))
+        self.windows.upsert(windows.agg(*rollup_aggregates()), batch_id)
 
 
 @dataclass(frozen=True)
@@ -112,10 +134,10 @@ class DailyBars:
     @property
     def minutes(self) -> KeyedTable:
         schema = (
-            f"ts_code string, trade_time timestamp_ntz, bar_date date, {_PRICE_FIELDS}, vol bigint, amount bigint, "
-            "written_at timestamp_ntz, file_path string, row_no bigint, month date"
+            f"ts_code string, trade_time timestamp_ntz, {_PRICE_FIELDS}, vol bigint, amount bigint, "
+            f"written_at timestamp_ntz, file_path string, row_no bigint, {_DAY_FIELDS}"
         )
-        return KeyedTable(f"{self.folder}/minutes", schema, ["file_path", "row_no"], partition_by=["month"])
+        return KeyedTable(f"{self.folder}/minutes", schema, ARRIVAL_ORDER, _PARTITIONS)
 
     @property
     def days(self) -> KeyedTable:
@@ -123,28 +145,14 @@ class DailyBars:
         return KeyedTable(f"{self.folder}/days", schema, ["ts_code", "bar_date"])
 
     def start(self, raw_bars: DataFrame, every: str | None = None) -> StreamingQuery:
-        rows = (
-            identified_rows(raw_bars)
-            .select(*RAW_BAR, F.to_date("trade_time").alias("bar_date"), *PRICES, "vol", "amount", *ARRIVAL_ORDER)
-            .withColumn("month", F.trunc("bar_date", "month"))
-        )
-        return start_batches(rows, self.apply, self.folder, "append", every)
+        rows = identified_rows(raw_bars).select(*RAW_BAR, *PRICES, "vol", "amount", *ARRIVAL_ORDER)
+        return start_batches(_partitioned(rows, "trade_time", "ts_code"), self.apply, self.folder, "append", every)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self.days.read(spark)
 
     def apply(self, rows: DataFrame, batch_id: int) -> None:
-        spark, day = rows.sparkSession, list(self.days.keys)
-        (dates, months), _ = run_concurrently(
-            spark,
-            rows.select(F.collect_set("bar_date"), F.collect_set("month")).first,
-            lambda: self.minutes.upsert(rows, batch_id),
-        )
-        touched = (
-            self.minutes.changes(spark)
-            .where(F.col("month").isin(months) & F.col("bar_date").isin(dates))
-            .join(rows.select(*day).distinct(), day, "left_semi")
-        )
+        day, touched = list(self.days.keys), _touched_days(self.minutes, rows, ["ts_code"], batch_id)
         current = with_finite(latest(touched, [*day, "trade_time"], ARRIVAL_ORDER), PRICES)
         self.days.upsert(current.groupBy(*day).agg(*rollup_aggregates("trade_time", ("vol", "amount"))), batch_id)
 

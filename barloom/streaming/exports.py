@@ -16,9 +16,9 @@ from barloom.operators.ordered import latest
 from barloom.operators.receipts import export_progress
 from barloom.operators.responses import RETRIES, check_responses, used_attempts
 from barloom.schemas import TABLE_SCHEMAS, TASK
-from barloom.session import as_lookup, materialize, run_concurrently, spread
+from barloom.session import join_lookup, materialize, run_concurrently, spread
 from barloom.sinks.editions import latest_edition
-from barloom.sinks.keyed_table import KeyedTable
+from barloom.sinks.keyed_table import KeyedTable, bucket_of
 from barloom.sinks.reports import write_parquet_report
 from barloom.streaming.runner import SMALL_STATE, start_batches
 
@@ -46,7 +46,7 @@ class ResponseIngest:
 
     @property
     def tasks(self) -> KeyedTable:
-        return KeyedTable(f"{self._folder}/tasks", TASKS_SCHEMA, TASK)
+        return KeyedTable(f"{self._folder}/tasks", f"{TASKS_SCHEMA}, bucket int", TASK, ["bucket"])
 
     @property
     def quarantine(self) -> KeyedTable:
@@ -59,18 +59,15 @@ class ResponseIngest:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Every task seen so far: 'complete', 'failed' or still 'pending'."""
-        return self.tasks.read(spark)
+        return self.tasks.read(spark).drop("bucket")
 
     def ingest(self, batch: DataFrame, batch_id: int) -> None:
-        spark, responses = batch.sparkSession, spread(batch, "response_id")
+        spark, responses, bucket = batch.sparkSession, spread(batch, "response_id"), bucket_of("ts_code")
         # A replayed batch must not see what it recorded the first time.
-        recorded = self.tasks.changes(spark).where(F.col("batch_id") < batch_id)
+        recorded = self.tasks.changes_near(batch.withColumn("bucket", bucket)).where(F.col("batch_id") < batch_id)
         earlier = latest(recorded.join(batch.select(*TASK).distinct(), TASK, "left_semi"), TASK, ["batch_id"])
-        awaited = (
-            check_responses(responses)
-            .join(as_lookup(earlier.selectExpr(*TASK, "attempts", "status AS task_status")), TASK, "left")
-            .where("task_status IS NULL OR task_status = 'pending'")
-        )
+        states = earlier.selectExpr(*TASK, "attempts", "status != 'pending' AS is_settled")
+        awaited = join_lookup(check_responses(responses), states, TASK, "left").where("is_settled IS NOT TRUE")
         used = materialize(used_attempts(awaited, self.retries, zero_if_null("attempts")))
         label = range_label(F.col("requested_start"), F.col("requested_end"))
         last = used.where("is_last").withColumns(
@@ -93,7 +90,7 @@ class ResponseIngest:
             "if(verdict = 'ok', first_bar, NULL) AS first_trade_time",
             "if(verdict = 'ok', last_bar, NULL) AS last_trade_time",
         )
-        self.tasks.upsert(tasks, batch_id)
+        self.tasks.upsert(tasks.withColumn("bucket", bucket), batch_id)
 
 
 @dataclass(frozen=True)

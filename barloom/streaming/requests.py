@@ -26,6 +26,7 @@ from barloom.session import as_lookup, materialize, run_concurrently
 from barloom.sinks.files import allowing_empty, text_encoder, write_documents, write_files
 from barloom.sinks.keyed_table import KeyedTable
 from barloom.sinks.reports import CSV_DIALECT
+from barloom.sources.folders import describe_files, list_files
 from barloom.streaming.runner import SMALL_STATE, start_batches
 
 ENVELOPE_SCHEMA = (
@@ -66,14 +67,27 @@ class RequestServer:
         requests = validate_requests(request_files).where("verdict != 'skipped'")
         return start_batches(requests, self.answer, self.folder, "append", every)
 
+    def sweep(self, spark: SparkSession, inbox: str) -> None:
+        """Answer the files in ``inbox`` that have no envelope yet. A half-written one is read again later."""
+        names = list_files(spark, inbox).where("NOT contains(path, '/') AND endswith(lower(path), '.json')")
+        waiting = names.join(self.ledger.changes(spark).selectExpr("file_name AS path"), "path", "left_anti")
+        files = describe_files(waiting, inbox).selectExpr(
+            "path AS file_name", "modified_at AS written_at", "content AS body"
+        )
+        requests = materialize(validate_requests(files).where("verdict != 'skipped'"))
+        if not requests.isEmpty():
+            self._answer(requests, self.ledger.next_batch_id(spark))
+
     def read(self, spark: SparkSession) -> DataFrame:
         """All envelopes so far, as a table."""
         return self.ledger.read(spark)
 
     def answer(self, requests: DataFrame, batch_id: int) -> None:
-        spark, requests = requests.sparkSession, materialize(requests)
+        self._answer(materialize(requests), batch_id)
+
+    def _answer(self, requests: DataFrame, batch_id: int) -> None:
         bar_counts, code_counts = run_concurrently(
-            spark, lambda: self._write_bars(requests), lambda: self._write_codes(requests)
+            requests.sparkSession, lambda: self._write_bars(requests), lambda: self._write_codes(requests)
         )
         is_history = "verdict = 'ok' AND action = 'history'"
         envelopes = materialize(
@@ -96,11 +110,8 @@ class RequestServer:
         )
         path = F.concat(F.lit("done/"), safe_name(F.col("file_name")))
         files = envelopes.select(path.alias("path"), F.to_json(F.struct("*")).alias("text"))
-        run_concurrently(
-            spark,
-            lambda: write_documents(files, self.folder),
-            lambda: self.ledger.upsert(envelopes, batch_id),
-        )
+        write_documents(files, self.folder)
+        self.ledger.upsert(envelopes, batch_id)
 
     def _write_bars(self, requests: DataFrame) -> DataFrame:
         """Write the answer to each history request, and return the size and time span of those that have bars."""

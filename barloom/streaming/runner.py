@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from barloom.session import SHARED_ARTIFACTS, temporary_settings
+from barloom.session import SHARED_ARTIFACTS, temporary_settings, work_folder
 
 # A batch takes at most this many files, so that a backlog is worked off in steps of bounded size.
 FILES_PER_BATCH = 10_000
@@ -22,17 +22,17 @@ def parquet_stream(spark: SparkSession, inbox: str, schema: str, files_per_batch
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(inbox)
 
 
-def document_stream(spark: SparkSession, inbox: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """One row per text file that arrives in ``inbox``: its ``file_name``, ``written_at`` (UTC) and ``body``.
+def repeat(spark: SparkSession, sweep: Callable[[], None], every: str | None) -> None:
+    """Call ``sweep`` once, or ``every`` so often until the query that keeps the beat is stopped.
 
-    A file is read once, so writers must use a temporary name and rename the file when it is whole.
+    This is for folders that Spark's file streams would not do justice: those read a name only once, whatever becomes
+    of the file, and skip names that start with an underscore. A sweep keeps its own record of what it has done.
     """
-    files = spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(inbox, wholetext=True)
-    return files.selectExpr(
-        "_metadata.file_name",
-        "convert_timezone('UTC', CAST(_metadata.file_modification_time AS timestamp_ntz)) AS written_at",
-        "value AS body",
-    )
+    if every is None:
+        sweep()
+    else:
+        beats = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+        start_batches(beats, lambda *_: sweep(), work_folder(spark, "beats"), "append", every).awaitTermination()
 
 
 def start_batches(

@@ -14,6 +14,7 @@ import pyarrow.parquet as pq
 
 from barloom.schemas import RAW_COLUMNS, TABLE_SCHEMAS, arrow_schema
 from barloom.sinks.editions import latest_edition
+from barloom.sources.raw_store import FILE_SCHEMA
 
 at = dt.datetime.fromisoformat
 day = dt.date.fromisoformat
@@ -63,6 +64,14 @@ def raw_file(path: str, rows: list[dict], written_at: str = "2025-09-01 18:00",
     return [{**row, **origin, "row_no": place * step} for place, row in enumerate(rows)]
 
 
+def store_file(root, path: str, rows: list[dict] | pa.Table, asset: str = "stock") -> Path:
+    """Put a real raw file into the store at ``root``."""
+    file = Path(root, "raw/1min", asset, path)
+    file.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.Table.from_pylist(rows, FILE_SCHEMA) if isinstance(rows, list) else rows, file)
+    return file
+
+
 def listed(path: str, **facts) -> dict:
     columns = RAW_COLUMNS if path.endswith(".parquet") else None
     return {"path": path, "size_bytes": 100, "modified_at": END, "column_names": columns, **facts}

@@ -46,7 +46,7 @@ def test_from_responses_to_a_remote_copy(run, tmp_path, capsys):
     (finding,) = pq.read_table(latest_edition(f"{tmp_path}/store/meta/checklist/findings")).to_pylist()
     assert finding["check_name"] == "partial_last_day"
     assert run("upload", "dataset remote") == 0
-    assert read_report(f"{tmp_path}/remote/metadata/missing_intervals")[0]["start_date"] == "2025-08-29"
+    assert read_report(f"{tmp_path}/remote/metadata/stock_1m/missing_intervals")[0]["start_date"] == "2025-08-29"
 
     assert run("export", "store responses", *RANGE, "--codes", "600000.sse", "000001.SZ") == EXIT_PROBLEM
     assert "1 instruments failed" in capsys.readouterr().err

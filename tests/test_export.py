@@ -34,9 +34,13 @@ from tests.support import (
     frame,
     in_arrival_order,
     lines,
+    listed,
+    raw,
+    raw_file,
     read_report,
     response,
     rows_of,
+    write_tables,
 )
 
 SPEC = ExportSpec("stock", ExportRange(START, END))
@@ -160,11 +164,13 @@ def test_validate_and_promote_an_export(spark, folder, stock_list, responses):
     Export(store, SPEC).run(stock_list, responses)
     manifest = read_manifest(spark, manifest_folder(store, "stock"))
 
-    validation = validate_manifest(manifest, store.contents(), f"{folder}/validation")
-    (document,) = read_report(f"{folder}/validation")
-    assert validation.problem
-    assert {"completed": 3, "records": 6, "status": "fail"}.items() <= document["summary"].items()
-    assert [(line["ts_code"], line["error"]) for line in document["failures"]] == [(CODES[3], "manifest_status")]
+    far_apart = manifest.withColumn("line_no", manifest["line_no"] * 70_000)
+    validation = validate_manifest(far_apart.union(manifest), store.contents(), f"{folder}/validation", sample_rows=1)
+    (summary,) = read_report(f"{folder}/validation/summaries")
+    failures = read_report(f"{folder}/validation/failures")
+    assert validation.problem and set(rows_of(validation.rows, "records", "sample_rows")) == {(2, 1), (None, None)}
+    assert {"completed": 6, "failed": 2, "records": 12, "status": "fail"}.items() <= summary.items()
+    assert [(line["ts_code"], line["error"]) for line in failures] == 2 * [(CODES[3], "manifest_status")]
 
     assert promote_files(manifest, store).summary == {"installed": 3, "already_present": 0, "failed": 0}
     for path in (raw_path(CODES[0]), receipt_path(CODES[0])):
@@ -175,7 +181,7 @@ def test_validate_and_promote_an_export(spark, folder, stock_list, responses):
 def test_promotion_restores_archived_files_inside_the_store(spark, tmp_path, awkward_dir):
     tables, root = Tables(spark, awkward_dir), tmp_path / "store"
     result = promote_files(tables["manifest_rows"], RawStore(spark, str(root), tables.store()))
-    assert result.problem and len(read_report(f"{root}/meta/promotion/failures")) == result.summary["failed"] == 3
+    assert result.problem and len(read_report(f"{root}/meta/promotion/failures")) == result.summary["failed"] == 4
     assert {path.split("/")[1] for path in file_states(str(tmp_path))} == {"legacy", "meta"}
 
     def restored(code):
@@ -186,12 +192,16 @@ def test_promotion_restores_archived_files_inside_the_store(spark, tmp_path, awk
     assert (root / receipt_path("300000.SZ").replace("raw/", "legacy/")).exists()
 
 
-def test_a_huge_archived_file_is_restored_in_parts(spark, folder, awkward_dir, monkeypatch):
-    monkeypatch.setattr("barloom.jobs.promote.FILE_ROWS", 2)
-    tables = Tables(spark, awkward_dir)
-    promote_files(tables["manifest_rows"].where("ts_code = '000002.SZ'"), RawStore(spark, folder, tables.store()))
-    parts = sorted(Path(folder, "legacy").rglob("*.parquet"))
-    assert [pq.read_table(part)["vol"].to_pylist() for part in parts] == [[3, 150], [600, 900]]
+def test_a_restored_file_lies_at_its_target_and_is_not_installed_again(spark, tmp_path):
+    source = "raw/1min/stock/600000_SH/page 1.parquet"
+    manifest = lines({"run_id": "1", "asset": "stock", "ts_code": CODES[2], "status": "complete", "raw_file": source})
+    rows = raw_file(source, [raw(CODES[2], "2025-08-28 09:30", vol=vol) for vol in (3, 1, 2)])
+    tables = Tables(spark, write_tables(tmp_path, manifest_rows=manifest, raw_bars=rows, store_files=[listed(source)]))
+    store = RawStore(spark, str(tmp_path / "store"), tables.store())
+    ((target, outcome),) = rows_of(promote_files(tables["manifest_rows"], store).rows, "target_path", "outcome")
+    assert (target, outcome) == ("legacy/1min/stock/600000_SH/page 1.parquet", "installed")
+    assert pq.read_table(Path(store.root, target))["vol"].to_pylist() == [3, 1, 2]
+    assert promote_files(tables["manifest_rows"], store).summary == {"installed": 0, "already_present": 1, "failed": 0}
 
 
 def test_faulty_responses_and_failed_tasks_are_kept(responses, folder):

@@ -7,27 +7,34 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from barloom.jobs.build import Build, BuildSpec, report_folder
+from barloom.jobs.build import Build, BuildSpec, data_folder, report_folder
 from barloom.jobs.overlay import cleared_bars, overlay_snapshot, repair_volume_units
 from barloom.jobs.release import (
     SUMMARY_FILE,
     ReleaseSpec,
     check_markers,
+    package_snapshot,
+    readable_files,
     refresh_dataset,
     release_dataset,
     scan_for_leaks,
 )
 from barloom.jobs.upload import upload_release, verify_release
+from barloom.jobs.validate import run_checklist
+from barloom.operators.reconcile import public_file_states
+from barloom.operators.universe import select_instruments
 from barloom.plans.builds import remote_release_verify
 from barloom.plans.checks import publication_checklist
 from barloom.plans.settings import STOCK_EXPORT
 from barloom.sinks.editions import latest_edition, new_edition
 from barloom.sinks.snapshot import Snapshot
-from barloom.sources.raw_store import FILE_SCHEMA, RawStore
+from barloom.sources.folders import describe_folder
+from barloom.sources.raw_store import RawStore
 from barloom.sources.tables import Tables
-from barloom.storage import write_text
+from barloom.storage import write_json, write_text
 from tests.support import (
     at,
+    bar,
     entry,
     file_states,
     frame,
@@ -38,20 +45,18 @@ from tests.support import (
     read_report,
     response,
     rows_of,
+    store_file,
 )
 
 
-def store_file(root, path: str, rows: list[dict] | pa.Table) -> Path:
-    file = Path(root, "raw/1min/stock", path)
-    file.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(rows, FILE_SCHEMA) if isinstance(rows, list) else rows, file)
-    return file
-
-
 def one_bar(price: float) -> list[dict]:
     return [raw(None, "2025-08-28 09:30", price)]
 
 
+def live_closes(spark, dataset: str, asset: str | None = None) -> list[tuple]:
+    return rows_of(Snapshot.find(spark, data_folder(dataset, asset)).read(), "close")
+
+
 def test_rebuild_starts_empty_and_reuse_keeps_what_is_there(spark, tmp_path):
     root, dataset = str(tmp_path / "a store+"), str(tmp_path / "dataset")
     store = RawStore(spark, root)
@@ -59,19 +64,64 @@ def test_rebuild_starts_empty_and_reuse_keeps_what_is_there(spark, tmp_path):
     store_file(root, "000001_szse/b c+.parquet", one_bar(2.0) + one_bar(3.0))
     store_file(root, "600000_SH/a.parquet", one_bar(4.0))
     inputs = file_states(root)
-    assert rows_of(Build.plan(store, dataset).write().read(), "close") == [(3.0,), (4.0,)]
     trial = Build.plan(store, dataset, BuildSpec(limit=1)).write()
     assert rows_of(trial.read(), "close") == [(3.0,)]
     assert file_states(root) == inputs
 
-    kept = file_states(trial.folder, "0*.parquet")
+    kept = file_states(trial.folder, "2*.parquet")
     store_file(root, "000001_szse/z.parquet", one_bar(5.0))
     continued = Build.plan(store, dataset, BuildSpec(reuse=True))
     continued.write()
     assert rows_of(continued.instruments, "symbol", "outcome") == [("000001", "reused"), ("600000", "built")]
-    assert file_states(trial.folder, "0*.parquet") == kept
+    assert kept and kept.items() < file_states(trial.folder, "2*.parquet").items()
     assert rows_of(Build.plan(store, dataset, BuildSpec(reuse=True)).instruments, "outcome") == 2 * [("reused",)]
 
+    Build.plan(store, dataset, BuildSpec(limit=1)).write()
+    assert live_closes(spark, dataset) == [(3.0,), (4.0,)]
+    Build.plan(store, dataset).write()
+    assert live_closes(spark, dataset) == [(4.0,), (5.0,)]
+
+
+def test_an_odd_raw_file_changes_nothing_for_the_others(spark, folder, capsys):
+    store = RawStore(spark, folder)
+    store_file(folder, "000001_SZ/a.parquet", one_bar(1.0))
+    alone = store.contents().bars
+    expected = alone.dtypes, rows_of(alone)
+    # The torn file and the text for a volume are made up for the test.
+    store_file(folder, "000002_SZ/torn file.parquet", []).write_bytes(b"PAR1")
+    unreadable = pa.table({"trade_time": 2 * [at("2025-08-28 09:30")], "vol": ["1", "many"]})
+    store_file(folder, "000003_SZ/a.parquet", unreadable)
+    bars = store.contents().bars
+    assert (bars.dtypes, rows_of(bars.dropna(subset="trade_time"))) == expected and bars.count() == 3
+    bars.explain()
+    assert "FileScan parquet" in capsys.readouterr().out
+
+
+def test_assets_are_released_side_by_side_and_a_refused_release_changes_nothing(spark, folder):
+    store, dataset, remote = RawStore(spark, folder), f"{folder}/public", f"{folder}/remote"
+    store_file(folder, "600000_SH/a.parquet", one_bar(1.0))
+    store_file(folder, "510300_SH/a.parquet", one_bar(2.0), "etf")
+    for asset in ("stock", "etf"):
+        release_dataset(store, dataset, spec=ReleaseSpec(BuildSpec(asset))).or_raise()
+    stocks, etfs = (Snapshot.find(spark, data_folder(dataset, asset)).read() for asset in ("stock", "etf"))
+    states = public_file_states(describe_folder(spark, folder), stocks.union(etfs))
+    assert set(rows_of(states, "state")) == {("current",)}
+
+    Path(folder, "bare/raw/1min/stock/600000_SH").mkdir(parents=True)
+    bare = RawStore(spark, f"{folder}/bare")
+    assert "no instruments" in release_dataset(bare, dataset, spec=ReleaseSpec(BuildSpec("stock"))).problem
+    with pytest.raises(ValueError, match="no instruments"):
+        Build.plan(bare, dataset, BuildSpec("stock")).write()
+    store_file(folder, "quotebarn_SH/a.parquet", one_bar(3.0))
+    for reuse in (False, True):
+        assert "markers" in release_dataset(store, dataset, spec=ReleaseSpec(BuildSpec("stock", reuse=reuse))).problem
+
+    upload_release(spark, dataset, remote).or_raise()
+    for asset, symbol, close in (("stock", "600000", 1.0), ("etf", "510300", 2.0)):
+        assert live_closes(spark, remote, asset) == [(close,)]
+        (line,) = read_report(report_folder(remote, "coverage_by_instrument", asset))
+        assert line["symbol"] == symbol
+
 
 def test_build_converts_foreign_types_and_fails_torn_files(spark, folder):
     foreign = {
@@ -101,17 +151,16 @@ def test_reports_are_withheld_while_instruments_fail(spark, folder, awkward_dir)
     tables = Tables(spark, awkward_dir)
     assert "cannot be built" in release_dataset(tables.writable_store(), folder).problem
     assert not Path(folder, "data").exists()
-    assert [path.name for path in Path(folder, "metadata").iterdir()] == ["build_failures"]
+    assert [path.name for path in Path(folder, "metadata/all_1m").iterdir()] == ["build_failures"]
 
 
-def test_release_reports_agree_and_markers_refuse_it(spark, folder, awkward_dir):
+def test_release_reports_agree(spark, folder, awkward_dir):
     tables = Tables(spark, awkward_dir)
-    Path(folder, "notes.txt").write_text("from QuoteBarn")
     spec = ReleaseSpec(set_aside_failures=True)
     result = release_dataset(tables.writable_store(), folder, tables["universe_rows"], tables.calendar_days(), spec)
-    assert result.problem == "forbidden markers in notes.txt"
+    assert result.problem is None
 
-    summary = json.loads(Path(folder, SUMMARY_FILE).read_text())
+    summary = json.loads(Path(report_folder(folder, SUMMARY_FILE)).read_text())
     coverage, gaps, absent = (
         read_report(report_folder(folder, name))
         for name in ("coverage_by_instrument", "missing_intervals", "absent_instruments")
@@ -142,11 +191,26 @@ def test_a_refusal_names_at_most_twenty_files(spark):
     assert result.rows.count() == 30 and result.problem.count("quotebarn") == 20
 
 
-def test_private_details_are_found_at_the_end_of_a_huge_text(spark, tmp_path):
+def test_leaks_at_the_end_of_a_huge_text_stop_every_gate(spark, tmp_path):
+    dataset, store = str(tmp_path / "public"), RawStore(spark, str(tmp_path))
     # The token is made up for the test.
-    (tmp_path / "huge.txt").write_text(210_000 * ("x" * 99 + "\n") + "token = abc")
-    (tmp_path / "fine.txt").write_text("tokens are not kept here")
-    assert rows_of(scan_for_leaks(spark, str(tmp_path)).rows) == [("huge.txt", "token")]
+    write_text(f"{dataset}/huge.txt", 210_000 * ("x" * 99 + "\n") + "token = abc from QuoteBarn")
+    write_text(f"{dataset}/fine.txt", "tokens are not kept here")
+    store_file(tmp_path, "600000_SH/a.parquet", one_bar(1.0))
+    assert rows_of(scan_for_leaks(spark, dataset).rows) == [("huge.txt", "marker"), ("huge.txt", "token")]
+    assert release_dataset(store, dataset).problem == "forbidden markers in huge.txt"
+    assert Snapshot.find(spark, data_folder(dataset)) is None
+    assert upload_release(spark, dataset, str(tmp_path / "remote")).problem and not (tmp_path / "remote").exists()
+    checklist = run_checklist(
+        instruments=select_instruments(frame(spark, "universe_rows", [])),
+        asset="stock",
+        manifest=frame(spark, "manifest_rows", []),
+        store=store.contents(),
+        published=frame(spark, "published_bars", []),
+        public_files=readable_files(spark, dataset),
+        reports=str(tmp_path / "reports"),
+    )
+    assert checklist.problem == "2 checks refuse publication: markers, private_data"
 
 
 def test_a_second_overlay_changes_nothing(spark, folder, awkward_dir):
@@ -182,7 +246,7 @@ def test_a_volume_repair_is_not_applied_twice(spark, folder, awkward_dir):
 def test_upload_resumes_and_verification_finds_damage(spark, tmp_path):
     local, remote = tmp_path / "local", tmp_path / "remote"
     (local / "metadata").mkdir(parents=True)
-    (local / SUMMARY_FILE).write_text('{"records": 3}')
+    (local / "metadata" / SUMMARY_FILE).write_text('{"records": 3}')
     for name in "abc":
         pq.write_table(pa.table({"n": [1]}), local / f"{name}.parquet")
     folders = spark, str(local), str(remote)
@@ -195,7 +259,7 @@ def test_upload_resumes_and_verification_finds_damage(spark, tmp_path):
     assert verify_release(*folders).summary == {"files": 4, "differing": 0, "records": 3}
 
     # The damage is made up for the test.
-    (remote / SUMMARY_FILE).write_text('{"records": 4}')
+    (remote / "metadata" / SUMMARY_FILE).write_text('{"records": 4}')
     (remote / "a.parquet").write_bytes(bytes((local / "a.parquet").stat().st_size))
     (remote / "extra.txt").touch()
     pq.write_table(pa.table({"n": [2]}), local / "b.parquet")
@@ -217,8 +281,9 @@ def test_a_rerun_does_not_release_a_file_that_failed_validation(spark, folder):
     stocks = frame(spark, "universe_rows", lines({"ts_code": "600000.SH", "status": "L"}))
     answer = response("600000.SH", entry("2025-08-28 09:30:00", volume=-1))
     inputs = stocks, frame(spark, "bar_responses", in_arrival_order(answer)), None, STOCK_EXPORT
-    for _ in range(2):
-        assert "failed validation" in refresh_dataset(RawStore(spark, folder), f"{folder}/public", *inputs).problem
+    for spec in (ReleaseSpec(), ReleaseSpec(set_aside_failures=True)):
+        result = refresh_dataset(RawStore(spark, folder), f"{folder}/public", *inputs, spec)
+        assert "failed validation" in result.problem
     assert not Path(folder, "public").exists()
 
 
@@ -226,3 +291,16 @@ def test_an_uploaded_table_arrives_whole_and_without_leaks(spark, awkward_dir):
     files = rows_of(remote_release_verify(spark, awkward_dir), "path", "remote_rows")
     assert sum(rows or 0 for _, rows in files) == Tables(spark, awkward_dir)["published_bars"].distinct().count()
     assert [path for path, _ in files if path.startswith("notes/")] == ["notes/public.clean.md"]
+
+
+def test_a_package_counts_stored_bars_lists_omissions_and_must_agree_with_its_footers(spark, folder):
+    published = frame(spark, "published_bars", 3 * [bar("600000.SH", "2025-08-28 09:30")])
+    files = frame(spark, "store_files", [listed("public/cut.md", content="only the start"), listed("public/quotebarn")])
+    package = package_snapshot(published, files, f"{folder}/local", f"{folder}/left_out")
+    assert package.summary["records"] == 1
+    assert [line["reason"] for line in read_report(f"{folder}/left_out")] == ["not_held_whole", "marker"]
+
+    # The false count is made up for the test.
+    write_json(report_folder(f"{folder}/local", SUMMARY_FILE), package.summary | {"records": 3})
+    verdicts = verify_release(spark, f"{folder}/local", f"{folder}/local").rows.where("verdict != 'ok'")
+    assert rows_of(verdicts, "path", "verdict") == [("metadata/all_1m/summary.json", "totals_differ")]

@@ -1,6 +1,7 @@
 """Readers and writers: CSV lists, named files, editions and the snapshot."""
 
 import os
+import re
 from pathlib import Path
 
 import pyarrow as pa
@@ -99,6 +100,17 @@ def test_compaction_keeps_current_rows_and_what_a_replay_needs(spark, folder):
     assert rows_of(table.read(spark)) == [(0, 2), (1, 1), (2, 0)]
 
 
+def test_a_keyed_table_reads_only_nearby_partitions_and_compacts_itself(spark, folder, monkeypatch):
+    monkeypatch.setattr("barloom.sinks.keyed_table.COMPACTION_BATCHES", 3)
+    table = KeyedTable(folder, "id bigint, bucket int", ["id"], ["bucket"])
+    rows = spark.range(4).selectExpr("id", "int(id % 2) AS bucket")
+    for batch_id in range(3):
+        table.upsert(rows, batch_id)
+    near = table.changes_near(rows.where("id = 1"))
+    assert rows_of(near, "id", "batch_id") == [(1, 1), (1, 2), (3, 1), (3, 2)]
+    assert all("/bucket=1/" in path for path in near.inputFiles())
+
+
 def test_listing_finds_every_file_of_a_wide_tree(spark, tmp_path):
     paths = sorted(["_top.json", *(f"a/{n}/deep/_{n}.json" for n in range(1100))])
     for path in paths:
@@ -109,28 +121,42 @@ def test_listing_finds_every_file_of_a_wide_tree(spark, tmp_path):
 
 def test_snapshot_files_declare_the_public_format(spark, folder):
     snapshot = Snapshot.create(published(spark, bar("000001.SZ", "2025-08-28 09:30")), folder)
-    file = pq.ParquetFile(f"{snapshot.folder}/SZ/2025/000001.parquet")
+    file = pq.ParquetFile(f"{snapshot.folder}/exchange=SZ/symbol=000001/2025Q3.parquet")
     assert [field.nullable for field in file.schema_arrow] == 3 * [False] + 6 * [True]
     assert file.schema_arrow.field("timestamp").type == pa.timestamp("us")
-    assert file.metadata.metadata == {b"dataset_schema_version": b"1"}
+    assert b'{"dataset_schema_version":1}' in b"".join(file.metadata.metadata.values())
     column = file.metadata.row_group(0).column(2)
     assert column.compression == "ZSTD" and column.statistics.has_min_max
 
 
+def test_spark_reads_the_snapshot_and_skips_other_instruments(spark, folder, capsys):
+    bars = published(spark, bar("000001.SZ", "2025-08-28 09:30"), bar("000002.SZ", "2025-08-28 09:30"))
+    snapshot = Snapshot.create(bars, folder)
+    one = snapshot.read().where("exchange = 'SZ' AND symbol = '000001'")
+    one.explain("formatted")
+    assert re.search(r"PartitionFilters: .*= SZ.*= 000001", capsys.readouterr().out)
+    assert rows_of(one) == rows_of(bars)[:1]
+    touched = snapshot.read_touched(one)
+    touched.explain()
+    assert "Arrow" not in capsys.readouterr().out and len(touched.inputFiles()) == 1
+
+
 def test_snapshot_refuses_a_null_key(spark, folder):
     with pytest.raises(Exception, match="must not be null"):
         Snapshot.create(published(spark, bar("000001.SZ", "2025-08-28", timestamp=None)), folder)
     assert not file_states(folder)
 
 
-def test_upsert_rewrites_only_the_years_it_touches(spark, folder):
+@pytest.mark.parametrize("few_values", [session.FEW_VALUES, 0])
+def test_upsert_rewrites_only_the_quarters_it_touches(spark, folder, monkeypatch, few_values):
+    monkeypatch.setattr(session, "FEW_VALUES", few_values)
     kept = [bar("000001.SZ", "2024-12-31"), bar("000001.SH", "2025-01-02"), bar("000001.SZ", "2025-01-03")]
     snapshot = Snapshot.create(published(spark, *kept, bar("000001.SZ", "2025-01-02")), folder)
-    before = file_states(snapshot.folder, "0*.parquet")
+    before = file_states(snapshot.folder, "2*.parquet")
     incoming = [bar("000001.SZ", "2025-01-02", None, volume=None), bar("000002.SZ", "2024-05-06")]
     snapshot.upsert(published(spark, *incoming))
-    rewritten = dict(file_states(snapshot.folder, "0*.parquet").items() - before.items())
-    assert sorted(rewritten) == ["SZ/2024/000002.parquet", "SZ/2025/000001.parquet"]
+    rewritten = dict(file_states(snapshot.folder, "2*.parquet").items() - before.items())
+    assert sorted(rewritten) == [f"exchange=SZ/symbol={name}.parquet" for name in ("000001/2025Q1", "000002/2024Q2")]
     assert rows_of(snapshot.read()) == rows_of(published(spark, *kept, *incoming))
 
 

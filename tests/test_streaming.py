@@ -4,14 +4,16 @@ import json
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from barloom.operators.calendars import TradingCalendar
 from barloom.schemas import TABLE_SCHEMAS
 from barloom.sinks.snapshot import Snapshot
+from barloom.sources.raw_store import RawStore
 from barloom.streaming.bars import CoverageTracker, DailyBars, FiveMinuteBars, SnapshotUpdater
 from barloom.streaming.exports import ExportProgress, ResponseIngest
 from barloom.streaming.requests import RequestCounter, RequestServer
-from barloom.streaming.runner import document_stream, parquet_stream
+from barloom.streaming.runner import parquet_stream, repeat
 from tests.support import (
     END,
     arrow_table,
@@ -26,6 +28,7 @@ from tests.support import (
     request,
     response,
     rows_of,
+    store_file,
 )
 
 CODE = "600000.SH"
@@ -72,6 +75,31 @@ def test_five_minute_bars_from_a_day_in_any_order(spark, folder, deliver):
     ]
 
 
+def test_a_bar_that_is_days_late_reaches_its_window(spark, folder, deliver):
+    job = FiveMinuteBars(folder)
+    deliver(job, "published_bars", [bar(CODE, "2025-08-25 09:31"), bar(CODE, "2025-08-28 09:30")])
+    deliver(job, "published_bars", [bar(CODE, "2025-08-29 09:30")])
+    deliver(job, "published_bars", [bar(CODE, "2025-08-25 09:30", 1.0)])
+    assert rows_of(job.read(spark), "window_start", "open", "bars")[0] == (at("2025-08-25 09:30"), 1.0, 2)
+
+
+def test_a_raw_file_rewritten_under_its_name_reaches_the_snapshot(spark, folder):
+    job, store = SnapshotUpdater(Snapshot.open(spark, f"{folder}/snapshot"), folder), RawStore(spark, folder)
+    for close in (1.0, 2.0):
+        store_file(folder, "600000_SH/bars [1].parquet", [raw(CODE, "2025-08-28 09:30", close)])
+        job.follow(store, "stock")
+        assert rows_of(job.snapshot.read(), "close") == [(close,)]
+    stored = file_states(folder)
+    job.follow(store, "stock")
+    assert file_states(folder) == stored
+
+
+def test_a_sweep_is_repeated_until_it_fails(spark):
+    turns = iter([1, 1, 0])
+    with pytest.raises(StreamingQueryException, match="ZeroDivisionError"):
+        repeat(spark, lambda: 1 / next(turns), "10 milliseconds")
+
+
 def test_a_correction_withdraws_a_daily_high_whenever_it_arrives(spark, folder, deliver):
     job = DailyBars(folder)
     spike = [raw(CODE, "2025-08-28 09:30", 99.0), raw(CODE, "2025-08-28 09:31", 5.0)]
@@ -129,7 +157,7 @@ def test_request_files_are_answered_once(spark, tmp_path):
     def drop(**bodies: str):
         for name, body in bodies.items():
             (inbox / f"{name}.json").write_text(body)
-        server.start(document_stream(spark, str(inbox))).awaitTermination()
+        server.sweep(spark, str(inbox))
 
     def output(name: str) -> list[str]:
         return (answers / json.loads((answers / "done" / f"{name}.json").read_text())["output"]).read_text().split("\n")
@@ -151,3 +179,8 @@ def test_request_files_are_answered_once(spark, tmp_path):
     ]
     assert output("empty") == [header, ""]
     assert output("codes") == ["ts_code", CODE, ""]
+
+    drop(half='{"action": "ping"}', _u='{"action": "ping"}')
+    names = [name.removesuffix(".json") for (name,) in rows_of(server.ledger.changes(spark), "file_name")]
+    assert names == ["_u", "bad", "codes", "empty", "full", "half"]
+    assert len(file_states(str(answers / "done"))) == len(names)
