@@ -56,11 +56,6 @@ def compact_date(time: Column) -> Column:
     return F.replace(time.cast("date").cast("string"), F.lit("-"))
 
 
-def epoch_seconds(time: Column) -> Column:
-    """Whole seconds on the market's wall clock since 1970-01-01 00:00:00."""
-    return (time - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")).cast("bigint")
-
-
 def day_start(day: Column) -> Column:
     return day.cast("date").cast("timestamp_ntz")
 

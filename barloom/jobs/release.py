@@ -99,7 +99,7 @@ def scan_for_leaks(spark: SparkSession, folder: str, markers: Sequence[str] = FO
     return _refusal(private_details(files).select("path", "kind").union(branded).distinct(), "leaks")
 
 
-def write_summary(totals: dict[str, object], dataset: str, asset: str | None) -> dict[str, object]:
+def write_summary(totals: dict[str, object], dataset: str, asset: str | None = None) -> dict[str, object]:
     """Write ``totals``, with the time, as the summary of an asset's snapshot."""
     built_at = dt.datetime.now(dt.timezone.utc).isoformat(timespec="seconds")
     record = {**totals, "built_at": built_at, "asset_kind": asset}
@@ -213,7 +213,7 @@ def package_snapshot(published: DataFrame, public_files: DataFrame, dataset: str
     coverage = Coverage.measure(snapshot.read(), _listings(spark, None), None)
     totals = {**only_row(coverage.summary(snapshot.data_files())), "notes_left_out": count}
     problem = if_any(count, f"files were left out of the package; see {reports}")
-    return JobResult(left_out, write_summary(totals, dataset, None), problem)
+    return JobResult(left_out, write_summary(totals, dataset), problem)
 
 
 def refresh_dataset(

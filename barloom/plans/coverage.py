@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.jobs.release import write_summary
+from barloom.jobs.result import only_row
 from barloom.models.gap_causes import classify_gaps, describe_gaps
 from barloom.operators import coverage, sessions
 from barloom.operators.reconcile import public_data_files
@@ -47,7 +48,7 @@ def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     data_files = public_data_files(tables["store_files"]).where("endswith(path, '.parquet')")
     summary = materialize(_measured(tables).summary(data_files))
-    write_summary(summary, work_folder(spark, "dataset"))
+    write_summary(only_row(summary), work_folder(spark, "dataset"))
     return summary
 
 

@@ -33,7 +33,6 @@ JOURNAL = "_journal"
 _DATA_FILES = {"recursiveFileLookup": True, "pathGlobFilter": "*.parquet"}
 _WRITER_OPTIONS = {
     "compression": "zstd",
-    "parquet.compression.codec.zstd.level": 7,
     "parquet.block.row.count.limit": ROW_GROUP_ROWS,
     "maxRecordsPerFile": 0,
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": False,

@@ -9,7 +9,6 @@ from tests.support import (
     END,
     LABEL,
     START,
-    at,
     bar,
     entry,
     in_arrival_order,
