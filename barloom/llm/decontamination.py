@@ -14,12 +14,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from barloom.llm.arrays import chunk_slices
+from barloom.llm.arrays import chunk_slices, releasing_memory
 from barloom.llm.frames import stored
 from barloom.llm.item_index import ItemIndex, Match, Tolerance
 from barloom.session import broadcast_if_small
 
-# An index takes some 50 bytes per character of its items, so a block's index stays near 30 MB.
+# An index grows in proportion to the text of its items, so this bounds what travels with a task.
 BLOCK_CHARS = 600_000
 MATCHES_SCHEMA = "doc_id long, item_id long, edits int, start int, stop int"
 _CHUNK_BYTES = 4 << 20
@@ -51,6 +51,7 @@ def _block_matches(docs: DataFrame, block: list[Row], tolerance: Tolerance) -> D
     index = ItemIndex([item.text for item in block], tolerance)
     item_ids = np.array([item.item_id for item in block], np.int64)
 
+    @releasing_memory
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             row, item, *measures = _search(index, batch["text"]).T

@@ -14,6 +14,8 @@ _STORING = {
     # Nothing needs a shuffle again once its result is on shared storage, so its disk space is given back at once.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Batches are held outside the heap on both sides, and tasks work on smaller chunks anyway.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
 

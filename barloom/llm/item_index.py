@@ -23,7 +23,6 @@ from barloom.llm.cgk import (
     UNSPACED,
     Embedded,
     Repetition,
-    Table,
     build_table,
     collisions,
     embed,

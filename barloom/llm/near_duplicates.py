@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barloom.llm.arrays import text_chunks
+from barloom.llm.arrays import releasing_memory, text_chunks
 from barloom.llm.frames import identified_texts, one_per_id, stored
 from barloom.llm.superminhash import band_keys, shingle_hashes, shingle_set, signatures
 from barloom.operators.components import component_roots
@@ -61,6 +61,7 @@ def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Per document, the ``digest`` of its text, ``n_shingles`` and its ``buckets``."""
     width, (bands, rows) = similarity.width, similarity.banding()
 
+    @releasing_memory
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_chunks(batches):
             hashes, offsets = shingle_hashes(batch["text"], width)
@@ -111,6 +112,7 @@ def _verified_forests(pairs: DataFrame, texts: DataFrame, similarity: Similarity
     """Verify pairs of ``doc_id`` and ``partner`` on their full sets, and reduce each task's links by union-find."""
     width, percent = similarity.width, similarity.percent
 
+    @releasing_memory
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         forest, last_partner, theirs = _UnionFind(), None, set()
         for batch in text_chunks(batches):

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.llm.additive_model import AdditiveModel, fit_additive_model
-from barloom.llm.arrays import chunk_slices
+from barloom.llm.arrays import chunk_slices, release_memory
 from barloom.llm.frames import identified_texts, stored
 from barloom.llm.text_features import FEATURES, text_features
 from barloom.session import broadcast_if_small
@@ -22,7 +22,9 @@ _CHUNK_BYTES = 1 << 19
 
 
 def _features(texts: pa.Array) -> np.ndarray:
-    return np.concatenate([text_features(texts[rows]) for rows in chunk_slices(texts, _CHUNK_BYTES)])
+    features = np.concatenate([text_features(texts[rows]) for rows in chunk_slices(texts, _CHUNK_BYTES)])
+    release_memory()
+    return features
 
 
 def train_quality_model(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS) -> AdditiveModel:

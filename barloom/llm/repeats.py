@@ -34,6 +34,7 @@ from barloom.llm.arrays import (
     offsets_of,
     owners,
     ranges,
+    releasing_memory,
     text_chunks,
 )
 from barloom.llm.frames import identified_texts, one_per_id, stored
@@ -106,6 +107,7 @@ def _cut_out(batch: pa.RecordBatch, segments: _Segments, length: int) -> pa.Reco
 def _shared_segments(docs: DataFrame, length: int) -> DataFrame:
     """Per document, the list ``shared`` of the segments whose anchor occurs more than once."""
 
+    @releasing_memory
     def list_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_chunks(batches, _COMBINED_BYTES):
             (anchor, row, start, windows), is_periodic = _find_segments(batch["text"], length, max(length // 3, 8))
@@ -134,6 +136,7 @@ def _earliest(segments: DataFrame) -> DataFrame:
 def _balanced_segments(marked: DataFrame, length: int, shard_suffixes: int) -> DataFrame:
     """The ``shared`` segments of ``marked`` documents, cut so that no anchor has many more windows than a shard."""
 
+    @releasing_memory
     def cut_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_chunks(batches, 1 << 18):
             anchor, start, windows = (field.to_numpy() for field in batch["shared"].flatten().flatten())
@@ -141,6 +144,7 @@ def _balanced_segments(marked: DataFrame, length: int, shard_suffixes: int) -> D
             yield _cut_out(batch, _Segments(anchor, row, start, windows), length)
 
     def cut_finer(segments: DataFrame, anchor_bytes: int) -> DataFrame:
+        @releasing_memory
         def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in text_chunks(batches, 1 << 15):
                 yield _cut_out(batch, _find_segments(batch["text"], length, anchor_bytes)[0], length)
@@ -178,6 +182,7 @@ def _shards(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[pa.
 def _first_occurrences(segments: DataFrame, length: int, shard_suffixes: int) -> DataFrame:
     """Per document, the list ``firsts`` of the runs of windows that occur in no earlier place of ``segments``."""
 
+    @releasing_memory
     def sort_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in _shards(batches, 4 * shard_suffixes):
             # In this order, the earlier of two windows is the one that lies first in the buffer.

@@ -15,7 +15,16 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from barloom.llm.arrays import binary_array, changes, flat_bytes, offsets_of, owners, ranges, text_chunks
+from barloom.llm.arrays import (
+    binary_array,
+    changes,
+    flat_bytes,
+    offsets_of,
+    owners,
+    ranges,
+    releasing_memory,
+    text_chunks,
+)
 from barloom.llm.frames import identified_texts
 
 TOKEN_TYPE = np.dtype("<u4")
@@ -117,6 +126,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
     tokenizer.no_padding()
     shared = docs.sparkSession.sparkContext.broadcast((tokenizer, _token_sizes(tokenizer)))
 
+    @releasing_memory
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _Encoder(*shared.value)
         for batch in text_chunks(batches, _CHUNK_BYTES):
