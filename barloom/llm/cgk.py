@@ -19,6 +19,7 @@ from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 from barloom.llm.arrays import ranges
 
@@ -29,7 +30,7 @@ UNSPACED = 128
 
 _LATE_SAMPLES = 3
 _KEY_MULTIPLIER = np.uint32(0x9E3779B1)
-_LANES, _KEYED_STEPS = 2048, 8 * PERIOD
+_LANES, _GROUP_LANES = 1024, 32
 
 
 class Embedded(NamedTuple):
@@ -111,56 +112,86 @@ def build_table(lengths: Sequence[Embedded], random: np.random.Generator) -> Tab
     return Table(early, np.packbits(is_used), indexed)
 
 
-def _walk_text(symbols: np.ndarray, moves: np.ndarray, reach: int) -> tuple[np.ndarray, np.ndarray, int]:
-    """Walk a long text in many lanes side by side, each running on for ``reach`` steps after its share.
+class _Lanes(NamedTuple):
+    """Neighbouring ``lanes`` of a text, end to end.
 
-    Returns the embedding with one column per lane, the pointers at the start of each period, and the number of
-    steps after which all lanes are through their shares.
+    ``rises`` leads from each symbol to the next, from 0 to the first. ``words`` start at these ``places`` of the text.
     """
-    share = max(len(symbols) // _LANES, 256)
-    pointers = np.arange(0, len(symbols), share)
-    ends, periods, marks = pointers + share, [], []
 
-    def walk_period() -> None:
-        marks.append(pointers.copy())
-        periods.append(np.empty((PERIOD, len(pointers)), np.uint8))
-        for written, bits in zip(periods[-1], moves):
-            symbols.take(pointers, out=written, mode="clip")
-            np.add(pointers, bits.take(written, mode="wrap"), out=pointers)
+    lanes: slice
+    rises: np.ndarray
+    words: np.ndarray
+    places: np.ndarray
 
-    while (pointers <= ends).any():
-        walk_period()
-    steps = len(periods) * PERIOD
-    for _ in range(reach // PERIOD + 1):
-        walk_period()
-    return np.concatenate(periods), np.stack(marks), steps
 
+def _lay_out(symbols: np.ndarray, reach: int) -> tuple[np.ndarray, list[_Lanes]]:
+    """Cut a text into lanes that are walked side by side, each running on for ``reach`` symbols after its share.
 
-def collisions(symbols: np.ndarray, repetition: Repetition) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    Returns one column per lane, with each symbol times ``PERIOD``, and the lanes again in groups that fit the cache.
+    """
+    share = max(len(symbols) // _LANES, 256)
+    padded = np.pad(symbols, (1, -len(symbols) % share + reach), constant_values=SPACE)
+    before, now = (sliding_window_view(part, share + reach)[::share] for part in (padded[:-1], padded[1:]))
+    groups = []
+    for first in range(0, len(now), _GROUP_LANES):
+        lanes = slice(first, first + _GROUP_LANES)
+        is_start = (now[lanes] != before[lanes]) & ((before[lanes] == SPACE) | (now[lanes] >= UNSPACED))
+        is_start[:, share:] = False
+        words = np.flatnonzero(is_start)
+        places = first * share + words - words // (share + reach) * reach
+        groups.append(_Lanes(lanes, np.diff(now[lanes].ravel(), prepend=np.uint8(0)), words, places))
+    return np.ascontiguousarray(now.T).astype(np.uint16) * PERIOD, groups
+
+
+def _walk(columns: np.ndarray, moves: np.ndarray) -> np.ndarray:
+    """The phase at which the walk down each column enters each symbol, and at which it leaves the last."""
+    phase = np.arange(PERIOD)[:, None]
+    waits = moves[(phase + phase.T) % PERIOD].argmax(axis=1)
+    following = ((phase + waits + 1) % PERIOD).T.ravel().astype(np.uint16)
+    phases = np.zeros((len(columns) + 1, columns.shape[1]), np.uint16)
+    for symbols, entered, left in zip(columns, phases, phases[1:]):
+        following.take(symbols + entered, out=left, mode="wrap")
+    return phases.astype(np.uint8)
+
+
+def _embed_lanes(group: _Lanes, walked: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What the walk writes over a group of lanes, and the step and the phase at which it enters each word."""
+    phases = np.ascontiguousarray(walked[:, group.lanes].copy().T)
+    steps = np.zeros(len(group.rises) + 1, np.intp)
+    steps[1:] = (np.diff(phases) & (PERIOD - 1)).ravel()
+    np.cumsum(steps, out=steps)
+    # A symbol is written until the walk enters the next. A running sum of rises does that faster than np.repeat.
+    rises = np.zeros(steps[-1], np.uint8)
+    rises[steps[:-1]] = group.rises
+    entered = phases[:, :-1].take(group.words, mode="wrap").astype(np.uint32)
+    return np.cumsum(rises, dtype=np.uint8), steps.take(group.words, mode="wrap"), entered
+
+
+def _lookups(
+    table: Table, is_used: np.ndarray, embedding: np.ndarray, cells: np.ndarray, phases: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of one of the ``cells``, by its number, and an item window that has the same key in ``table``."""
+    early_keys = _sampled(phases, embedding, cells, table.early)
+    likely = np.flatnonzero(is_used.take(early_keys >> (33 - len(is_used).bit_length()), mode="wrap"))
+    cells, early_keys = cells[likely], early_keys[likely]
+    for late, item_keys, windows in table.lengths:
+        keys = _sampled(early_keys, embedding, cells, late)
+        low = np.searchsorted(item_keys, keys)
+        if len(found := np.flatnonzero(item_keys.take(low, mode="clip") == keys)):
+            counts = np.searchsorted(item_keys, keys[found], "right") - low[found]
+            yield np.repeat(likely[found], counts), windows[ranges(low[found], counts)]
+
+
+def collisions(symbols: np.ndarray, repetitions: Sequence[Repetition]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pairs of a word start in ``symbols`` and an item window that have the same key in one of the tables."""
-    moves, tables = repetition
-    reach = max(max(table.early.max(), length.late.max()) for table in tables for length in table.lengths)
-    embedding, marks, steps = _walk_text(symbols, moves, reach)
-    lanes, earlier = embedding.shape[1], np.arange(PERIOD)[:, None]
-    filters = [np.unpackbits(table.is_used).view(bool) for table in tables]
-    likely: list[list[tuple[np.ndarray, np.ndarray]]] = [[] for _ in tables]
-    for first in range(1, steps, _KEYED_STEPS):
-        last = min(first + _KEYED_STEPS, steps)
-        before, now = embedding[first - 1 : last - 1], embedding[first:last]
-        cells = np.flatnonzero((now != before) & ((before == SPACE) | (now >= UNSPACED))) + first * lanes
-        phases = (cells // lanes).astype(np.uint32) & (PERIOD - 1)
-        for table, is_used, found in zip(tables, filters, likely):
-            keys = _sampled(phases, embedding, cells, table.early)
-            kept = np.flatnonzero(is_used.take(keys >> (33 - len(is_used).bit_length()), mode="wrap"))
-            found.append((cells[kept], keys[kept]))
-
-    for table, found in zip(tables, likely):
-        cells, early_keys = map(np.concatenate, zip(*found))
-        for late, item_keys, windows in table.lengths:
-            keys = _sampled(early_keys, embedding, cells, late)
-            order = np.argsort(keys)
-            low, high = (np.searchsorted(item_keys, keys[order], side) for side in ("left", "right"))
-            step, lane = np.divmod(np.repeat(cells[order], high - low), lanes)
-            period, phase = np.divmod(step, PERIOD)
-            moved = moves[earlier, embedding[period * PERIOD + earlier, lane]] * (earlier < phase)
-            yield marks[period, lane] + moved.sum(axis=0), windows[ranges(low, high - low)]
+    all_tables = [table for repetition in repetitions for table in repetition.tables]
+    sampled = [max(table.early.max(), length.late.max()) for table in all_tables for length in table.lengths]
+    columns, groups = _lay_out(symbols, max(sampled, default=0))
+    for moves, tables in repetitions:
+        walked = _walk(columns, moves)
+        filters = [np.unpackbits(table.is_used).view(bool) for table in tables]
+        for group in groups:
+            embedded = _embed_lanes(group, walked)
+            for table, is_used in zip(tables, filters):
+                for words, windows in _lookups(table, is_used, *embedded):
+                    yield group.places[words], windows

@@ -179,8 +179,7 @@ class ItemIndex:
 
     def _candidates(self, plain: _PlainTexts, repetitions: Sequence[Repetition]) -> list[list[int]]:
         """The distinct (row, item, place at which the item would start) of all collisions, in that order."""
-        symbols = self.symbols.take(plain.codes)
-        hits = [hit for repetition in repetitions for hit in collisions(symbols, repetition)]
+        hits = list(collisions(self.symbols.take(plain.codes), repetitions))
         if not hits:
             return []
         place, window = np.concatenate(hits, axis=1)

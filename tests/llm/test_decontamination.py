@@ -68,6 +68,14 @@ def test_recall_on_fresh_copies_and_no_match_in_clean_texts():
     assert index.matches([prose(rng, 500) for _ in range(100)] + [item[: len(item) // 2] for item in items]) == []
 
 
+def test_an_unchanged_item_is_found_wherever_the_lanes_of_a_walk_cut_it():
+    rng = random.Random(3)
+    items = [prose(rng, words) for words in (8, 25, 70)]
+    texts = [f"{'ab ' * rng.randrange(100)}{items[row % 3]}" for row in range(1500)]
+    found = [match[:3] for match in ItemIndex(items).matches(texts)]
+    assert found == [(row, row % 3, 0) for row in range(1500)]
+
+
 def test_matches_by_hand(spark):
     question = "Which planet of the solar system has the most moons, and how many are known?"
     chinese = "太阳系中哪一颗行星拥有最多的卫星目前已知有多少颗"
