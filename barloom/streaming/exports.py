@@ -16,17 +16,19 @@ from barloom.operators.ordered import latest
 from barloom.operators.receipts import export_progress
 from barloom.operators.responses import RETRIES, check_responses, used_attempts
 from barloom.schemas import TABLE_SCHEMAS, TASK
-from barloom.session import join_lookup, materialize, run_concurrently, spread
-from barloom.sinks.editions import latest_edition
+from barloom.session import file_tasks, join_lookup, materialize, run_concurrently, spread
 from barloom.sinks.keyed_table import KeyedTable, bucket_of
-from barloom.sinks.reports import write_parquet_report
-from barloom.streaming.runner import SMALL_STATE, start_batches
+from barloom.streaming.runner import start_batches
 
 TASKS_SCHEMA = (
     "ts_code string, asset string, requested_start timestamp_ntz, requested_end timestamp_ntz, status string, "
     "attempts bigint, last_verdict string, row_count bigint, first_trade_time timestamp_ntz, "
     "last_trade_time timestamp_ntz"
 )
+PROGRESS_SCHEMA = (
+    "asset string, range_label string, received bigint, unreadable bigint, completed bigint, claimed_rows bigint, "
+    "last_written_at timestamp_ntz"
+)
 
 
 @dataclass(frozen=True)
@@ -95,16 +97,20 @@ class ResponseIngest:
 
 @dataclass(frozen=True)
 class ExportProgress:
-    """Keeps a record of each export's progress, from the receipts it drops. The state is one row per export."""
+    """Keeps a record of each export's progress, from the receipts it drops.
+
+    The state is one row per export, and a batch replaces only the records of the exports that it has receipts of.
+    """
 
     folder: str
 
+    @property
+    def records(self) -> KeyedTable:
+        return KeyedTable(f"{self.folder}/progress", PROGRESS_SCHEMA, ["asset", "range_label"])
+
     def start(self, receipts: DataFrame, every: str | None = None) -> StreamingQuery:
-        progress = export_progress(receipts)
-        return start_batches(progress, self._replace_record, self.folder, "complete", every, SMALL_STATE)
+        state = {"spark.sql.shuffle.partitions": str(file_tasks(receipts.sparkSession))}
+        return start_batches(export_progress(receipts), self.records.upsert, self.folder, "update", every, state)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(latest_edition(f"{self.folder}/progress"))
-
-    def _replace_record(self, progress: DataFrame, batch_id: int) -> None:
-        write_parquet_report(progress, f"{self.folder}/progress")
+        return self.records.read(spark)

@@ -140,6 +140,14 @@ def test_a_replayed_receipt_counts_once(spark, folder, deliver):
     assert rows_of(job.read(spark), "received", "claimed_rows") == [(2, 10)]
 
 
+def test_a_batch_of_receipts_rewrites_only_its_own_exports(spark, folder, deliver):
+    job = ExportProgress(folder)
+    for label in "xy":
+        deliver(job, "receipts", [{"path": f"raw/1min/etf/a/_{label}_complete.json", "written_at": END}])
+    assert rows_of(job.records.changes(spark), "range_label", "batch_id") == [("x", 0), ("y", 1)]
+    assert rows_of(job.read(spark)) == [("etf", label, 1, 1, 0, 0, END) for label in "xy"]
+
+
 def test_a_late_request_counts_in_its_own_hour(spark, folder, deliver):
     job = RequestCounter(folder)
     deliver(job, "request_files", [request("a.json", "2025-09-05 10:59", action="ping")], crash=True)
