@@ -4,7 +4,7 @@ import json
 
 import pytest
 
-from barloom.plans import bars, checks, coverage, exports, raw_files, responses, universe
+from barloom.plans import bars, builds, checks, coverage, exports, raw_files, responses, universe
 from tests.support import (
     END,
     LABEL,
@@ -77,6 +77,45 @@ def test_gaps_are_split_by_what_can_fill_them(spark, week):
     ]
 
 
+def test_etfs_without_bars_are_absent_only_if_they_were_listed(spark, tmp_path):
+    funds = lines(
+        {"ts_code": "159001.SZ", "name": "Pending ETF", "list_date": "20990101"},
+        {"ts_code": "159002.SZ", "name": "Closed ETF", "list_date": "20010101", "delist_date": "20041231"},
+        {"ts_code": "159003.SZ", "name": "ETF联接", "list_date": "20200101"},
+        {"ts_code": "510300.SH", "name": "Traded etf", "list_date": "20250804"},
+        {"ts_code": "510500.SH", "name": "Lost ETF", "list_date": "20200101"},
+    )
+    published = [bar("510300.SH", "2025-08-04 10:00"), bar("510300.SH", "2025-08-06 10:00"), bar(CODE, "2025-08-07")]
+    calendar = [{"file_name": "a", "body": "[20250804, 20250805, 20250806, 20250807, 20250808]"}]
+    data_dir = write_tables(tmp_path, fund_rows=funds, published_bars=published, calendar_files=calendar)
+    assert texts_of(coverage.etf_coverage(spark, data_dir)) == [
+        "159001.SZ P None None None not_expected",
+        "159002.SZ D None None None not_expected",  # delisted before the history floor
+        "510300.SH L 4 2 2 partial",  # the stock's bar ends the snapshot
+        "510500.SH L None None None absent",
+    ]
+
+
+def test_rows_that_contradict_their_file_are_counted(spark, tmp_path):
+    mixed, clean = (f"raw/1min/stock/{name}/bars_{LABEL}.parquet" for name in ("600000_SH", "000001_SZ"))
+    rows = [raw(CODE, START, trade_date="20250828"), raw(CODE, "2025-08-27 15:00", trade_date="20250828")]
+    rows += [raw(CODE, "2025-09-06"), *3 * [raw("000001.SZ", END)], raw(None, None)]
+    stored = raw_file(mixed, rows) + raw_file(clean, [raw("000001.SZ", END, trade_date="20250905")])
+    data_dir = write_tables(tmp_path, store_files=[listed(mixed), listed(clean)], raw_bars=stored)
+    assert rows_of(builds.mislabelled_raw_files(spark, data_dir)) == [(mixed, 7, 3, 2, 1)]
+
+
+def test_legacy_copies_are_compared_by_size(spark, tmp_path):
+    files = [listed(f"raw/1min/{name}") for name in ("a.parquet", "b.parquet", "c.parquet", "d.tmp")]
+    files += [listed(f"legacy/1min/{name}.parquet", size_bytes=size) for name, size in (("a", 100), ("b", 7), ("d", 9))]
+    assert rows_of(checks.legacy_reconciliation(spark, write_tables(tmp_path, store_files=files))) == [
+        ("a.parquet", 100, 100, "ok"),
+        ("b.parquet", 100, 7, "torn"),
+        ("c.parquet", 100, None, "not_promoted"),
+        ("d.parquet", None, 9, "no_source"),
+    ]
+
+
 def test_a_request_gets_the_first_verdict_that_applies(spark, tmp_path):
     fields = {"id": "a b", "action": "dance", "start": "20250230", "end": 20240101, "code": "x", "period": "2m"}
     repairs = [{}, {"id": "a"}, {"action": " HISTORY "}, {"start": "2025-01-01"}, {"code": "600000.sh"}]

@@ -6,6 +6,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from barloom.jobs.build import Build, BuildSpec, data_folder, report_folder
 from barloom.jobs.overlay import cleared_bars, overlay_snapshot, repair_volume_units
@@ -225,6 +226,20 @@ def test_a_second_overlay_changes_nothing(spark, folder, awkward_dir):
     assert sorted(reasons) == 3 * ["invalid_code"] + ["null_time"]
 
 
+def test_an_overlay_reads_the_prices_of_each_raw_row_once(spark, folder):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("double", useArrow=False)
+    def counted(price):
+        reads.add(1)
+        return price
+
+    snapshot = Snapshot.create(frame(spark, "published_bars", [bar("600000.SH", "2025-08-28 09:30")]), f"{folder}/data")
+    versions = [raw("600000.SH", "2025-08-28 09:30", float(n), row_no=n) for n in range(3)]
+    overlay_snapshot(snapshot, frame(spark, "raw_bars", versions).withColumn("close", counted("close")), folder)
+    assert rows_of(snapshot.read(), "close") == [(2.0,)] and reads.value == 3
+
+
 def test_held_back_files_are_listed(spark, folder, awkward_dir):
     tables = Tables(spark, awkward_dir)
     cleared_bars(tables["manifest_rows"], tables.store(), folder)
