@@ -19,7 +19,7 @@ from xxhash import xxh3_64_intdigest
 
 from barloom.llm.arrays import chunk_slices
 from barloom.llm.frames import stored
-from barloom.llm.html_tokens import CONTAINERS, Element, page_tokens
+from barloom.llm.html_tokens import CONTAINERS, PAGE_ROLE, Element, page_tokens
 from barloom.llm.page_slots import TemplateToken, main_text
 from barloom.llm.url_filter import url_host
 from barloom.session import as_lookup, broadcast_if_small
@@ -75,9 +75,9 @@ def site_templates(pages: DataFrame) -> DataFrame:
         .where(f"pages >= if(is_text, {MIN_TEXT_PAGES}, 2)")
     )
     roles = stored(roles, "roles")
-    host_sizes = roles.groupBy("host").agg(F.max("pages").alias("host_pages"))
+    host_sizes = roles.where(F.col("role") == PAGE_ROLE).selectExpr("host", "pages AS host_pages")
     return (
-        roles.join(as_lookup(host_sizes), "host")
+        as_lookup(roles.join(broadcast_if_small(host_sizes), "host"))
         .where(F.col("pages") >= MIN_PAGE_SHARE * F.col("host_pages"))
         .groupBy("host", "vector", "pages", "occurrences")
         .agg(

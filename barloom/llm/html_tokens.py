@@ -14,6 +14,9 @@ from typing import NamedTuple
 
 from xxhash import xxh3_64_intdigest
 
+# The role of the token that opens every page.
+PAGE_ROLE = 0
+
 # Elements by what HTML says of them.
 CONTAINERS = frozenset("article aside center dialog div footer form header main menu nav section td".split())
 _BLOCKS = CONTAINERS | frozenset(
@@ -85,8 +88,8 @@ class _Reader:
     """Builds the tokens from tags and texts, closing elements where browsers imply it."""
 
     def __init__(self) -> None:
-        root = Element("div", "", 0, None, False, 0)
-        self.tokens, self.stack, self.open_tags = [Token(0, root)], [_Open("", root, False, False)], Counter()
+        root = Element("div", "", PAGE_ROLE, None, False, 0)
+        self.tokens, self.stack, self.open_tags = [Token(PAGE_ROLE, root)], [_Open("", root, False, False)], Counter()
         self.parts: list[str] = []
         self.linked = 0
 
