@@ -12,19 +12,27 @@ from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barloom.jobs.backfill import backfill_gaps
 from barloom.jobs.build import Build, BuildSpec, data_folder, report_folder
 from barloom.jobs.export import ASSETS, Export, ExportRange, ExportSpec, manifest_folder, merge_shard_manifests
 from barloom.jobs.lists import build_etf_list, check_code_list, read_calendars
 from barloom.jobs.overlay import cleared_bars, overlay_snapshot, repair_volume_units
 from barloom.jobs.promote import promote_files
-from barloom.jobs.release import ReleaseSpec, readable_files, refresh_dataset, release_dataset, scan_for_leaks
+from barloom.jobs.release import (
+    ReleaseSpec,
+    no_listings,
+    readable_files,
+    refresh_dataset,
+    release_dataset,
+    scan_for_leaks,
+)
 from barloom.jobs.result import JobFailed, JobResult
 from barloom.jobs.upload import upload_release, verify_release
 from barloom.jobs.validate import audit_snapshot, run_checklist, validate_manifest, validation_folder
-from barloom.operators.coverage import HISTORY_FLOOR, PROVIDER_FIRST_DAY
+from barloom.operators.coverage import ETF_HISTORY_FLOOR, HISTORY_FLOOR, PROVIDER_FIRST_DAY
 from barloom.operators.leaks import FORBIDDEN_MARKERS
 from barloom.operators.responses import RETRIES
-from barloom.operators.universe import select_instruments
+from barloom.operators.universe import listings, select_instruments
 from barloom.plans.catalog import named_queries
 from barloom.schemas import TABLE_SCHEMAS
 from barloom.session import get_session
@@ -34,7 +42,7 @@ from barloom.sources.lists import read_csv, read_documents, read_lines, read_man
 from barloom.sources.raw_store import RawStore
 from barloom.streaming.bars import SnapshotUpdater
 from barloom.streaming.exports import ResponseIngest
-from barloom.streaming.requests import RequestServer
+from barloom.streaming.requests import RequestInbox, RequestServer
 from barloom.streaming.runner import parquet_stream, repeat
 
 MARKET_ZONE = "Asia/Shanghai"
@@ -65,7 +73,7 @@ OPTIONS = {
     "overwrite": {"action": "store_true", "help": "rebuild the instruments that the snapshot already has"},
     "single-file": {"action": "store_true", "help": "one file per instrument, not one per instrument and quarter"},
     "calendars": {"help": "a trading calendar as JSON, or a folder of them"},
-    "history-floor": {"type": dt.date.fromisoformat, "default": HISTORY_FLOOR, "help": "no bars are expected earlier"},
+    "history-floor": {"type": dt.date.fromisoformat, "help": "no bars are expected earlier; by default, the asset's"},
     "markers": {"nargs": "*", "default": FORBIDDEN_MARKERS, "help": "words that must not be published"},
     "set-aside-failures": {"action": "store_true", "help": "release the rest if some instruments fail"},
     "allow-invalid-files": {"action": "store_true", "help": "release raw files even if they fail validation"},
@@ -108,8 +116,12 @@ def _build_spec(options: Options) -> BuildSpec:
     return BuildSpec(options.asset, options.limit, reuse, partitioned=not options.single_file)
 
 
+def _history_floor(options: Options) -> dt.date:
+    return options.history_floor or (ETF_HISTORY_FLOOR if options.asset == "etf" else HISTORY_FLOOR)
+
+
 def _release_spec(options: Options) -> ReleaseSpec:
-    return ReleaseSpec(_build_spec(options), options.history_floor, options.markers, options.set_aside_failures)
+    return ReleaseSpec(_build_spec(options), _history_floor(options), options.markers, options.set_aside_failures)
 
 
 def _instrument_list(spark: SparkSession, options: Options) -> DataFrame:
@@ -195,6 +207,22 @@ def overlay(spark: SparkSession, options: Options) -> JobResult:
     return overlay_snapshot(Snapshot.open(spark, data_folder(options.dataset, options.asset)), bars, reports)
 
 
+def backfill(spark: SparkSession, options: Options) -> JobResult:
+    """Fill the trading days that a snapshot lacks from the raw store or the provider's responses."""
+    if not options.calendars:
+        raise ValueError("give --calendars, without which no day counts as missing")
+    return backfill_gaps(
+        snapshot=_existing_snapshot(spark, options),
+        store=RawStore(spark, options.store),
+        responses=_responses(spark, options),
+        listings=listings(read_lines(spark, options.instruments)) if options.instruments else no_listings(spark),
+        calendar_days=_calendar_days(spark, options),
+        reports=f"{options.store}/meta/backfill/{options.asset}",
+        asset=options.asset,
+        history_floor=_history_floor(options),
+    )
+
+
 def repair_units(spark: SparkSession, options: Options) -> JobResult:
     """Rescale the volumes that a snapshot holds in the wrong unit."""
     store = RawStore(spark, options.store)
@@ -263,11 +291,11 @@ def upload(spark: SparkSession, options: Options) -> JobResult:
 
 
 def serve(spark: SparkSession, options: Options) -> JobResult:
-    """Answer the request files that arrive in a folder."""
+    """Answer the request files that arrive in a folder, and count them by verdict, or as pending or ignored."""
     snapshot = _existing_snapshot(spark, options)
-    server = RequestServer(snapshot.read_touched, read_csv(spark, options.sectors), options.output)
-    repeat(spark, lambda: server.sweep(spark, options.inbox), options.every)
-    return _tallied(server.read(spark).fillna({"error": "ok"}), "error")
+    inbox = RequestInbox(RequestServer(snapshot.read_touched, read_csv(spark, options.sectors), options.output))
+    repeat(spark, lambda: inbox.sweep(spark, options.inbox), options.every)
+    return _tallied(inbox.read(spark).selectExpr("*", "if(ok, 'ok', coalesce(error, state)) AS verdict"), "verdict")
 
 
 def ingest(spark: SparkSession, options: Options) -> JobResult:
@@ -298,6 +326,7 @@ COMMANDS: dict[Command, str] = {
     validate: "store asset manifest sample-rows",
     promote: "store asset manifest",
     overlay: "store dataset asset manifest validated",
+    backfill: "store dataset asset responses instruments calendars history-floor",
     repair_units: "store dataset asset",
     build: f"{BUILD_OPTIONS} overwrite",
     release: f"{RELEASE_OPTIONS} overwrite",

@@ -4,24 +4,24 @@ from __future__ import annotations
 
 import datetime as dt
 import posixpath
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.functions.paths import EDITION_NAME, PUBLIC_ROOT, base_name, safe_name
-from barloom.functions.text import captured, first_label, trimmed
+from barloom.functions.text import captured, first_label, or_empty, trimmed
 from barloom.jobs.build import REPORT_ORDER, Build, BuildSpec, data_folder, report_folder
 from barloom.jobs.export import Export, ExportSpec, manifest_folder
 from barloom.jobs.result import JobResult, if_any, only_row
 from barloom.jobs.validate import validate_manifest, validation_folder
-from barloom.operators.coverage import COVERAGE_COLUMNS, HISTORY_FLOOR, Coverage
-from barloom.operators.leaks import FORBIDDEN_MARKERS, marker_hits, private_details
+from barloom.operators.coverage import COVERAGE_COLUMNS, HISTORY_FLOOR, SPAN_COLUMNS, Coverage, instrument_spans
+from barloom.operators.leaks import FORBIDDEN_MARKERS, holds_marker, marker_hits, private_details
 from barloom.operators.universe import listings
-from barloom.schemas import INSTRUMENT
+from barloom.schemas import INSTRUMENT, column_types
 from barloom.session import broadcast_if_small, materialize, run_concurrently
-from barloom.sinks.editions import POINTER, publish_edition, time_stamp
+from barloom.sinks.editions import POINTER, latest_edition, publish_edition, time_stamp
 from barloom.sinks.files import write_documents
 from barloom.sinks.reports import write_csv, write_csv_report
 from barloom.sinks.snapshot import Snapshot
@@ -33,6 +33,14 @@ from barloom.storage import write_json
 SUMMARY_FILE = "summary.json"
 # A refusal names at most this many files.
 NAMED_HITS = 20
+# What became of a release, as the ``outcome`` in its summary.
+PUBLISHED = "published"
+REFUSED_FAILURES, REFUSED_EMPTY, REFUSED_MARKER = "refused_failures", "refused_empty", "refused_marker"
+RELEASED_SCHEMA = (
+    "symbol string, exchange string, input_files bigint, records bigint, duplicate_records_removed bigint, "
+    "first_timestamp timestamp_ntz, last_timestamp timestamp_ntz, expected_start_date date, expected_end_date date, "
+    "expected_trading_days bigint, missing_trading_days bigint, coverage_status string"
+)
 
 _REPORTS = ("coverage_by_instrument", "missing_intervals", "absent_instruments")
 _INPUT_TOTALS = ("input_files", "duplicate_records_removed")
@@ -43,7 +51,8 @@ class ReleaseSpec:
     """How to release.
 
     With ``set_aside_failures``, instruments that cannot be built are listed and the rest is released. With
-    ``allow_invalid_files``, a refresh goes on to release raw files that failed validation.
+    ``allow_invalid_files``, a refresh goes on to release raw files that failed validation. ``read_list`` takes the
+    listing dates and status out of the instrument list.
     """
 
     build: BuildSpec = BuildSpec()
@@ -51,6 +60,7 @@ class ReleaseSpec:
     markers: Sequence[str] = FORBIDDEN_MARKERS
     set_aside_failures: bool = False
     allow_invalid_files: bool = False
+    read_list: Callable[[DataFrame], DataFrame] = listings
 
 
 def _refusal(hits: DataFrame, what: str) -> JobResult:
@@ -125,8 +135,21 @@ def _coverage_report(build: Build, snapshot: Snapshot, coverage: Coverage) -> Da
     )
 
 
-def _listings(spark: SparkSession, instrument_list: DataFrame | None) -> DataFrame:
-    return listings(spark.range(0).toDF("line_no") if instrument_list is None else instrument_list)
+def no_listings(spark: SparkSession) -> DataFrame:
+    return listings(spark.range(0).toDF("line_no"))
+
+
+def public_notes(public_files: DataFrame) -> DataFrame:
+    """The files of a public folder's listing that lie beside its data."""
+    return public_files.where(f"NOT startswith(path, '{PUBLIC_ROOT}/data/')")
+
+
+def _note_name() -> Column:
+    return safe_name(F.translate("path", "/", "."))
+
+
+def _ended(result: JobResult, outcome: str) -> JobResult:
+    return replace(result, summary={**result.summary, "outcome": outcome})
 
 
 def release_dataset(
@@ -135,23 +158,36 @@ def release_dataset(
     instrument_list: DataFrame | None = None,
     calendar_days: DataFrame | None = None,
     spec: ReleaseSpec = ReleaseSpec(),
+    notes: DataFrame | None = None,
 ) -> JobResult:
     """Build an asset's snapshot in ``dataset``, report on it as stored, and publish both unless a marker is found.
 
     The result is the coverage report as written. If instruments fail and are not set aside, if there are none, or if
-    anything that readers would get holds a marker, the result says so and an earlier release stays as it was.
+    anything that readers would get holds a marker, the result's ``problem`` and the ``outcome`` in its summary say so,
+    and an earlier release stays as it was.
+
+    ``notes``, each a ``path`` and its ``content``, replace the asset's earlier notes. They are searched before
+    anything is built, so a leaking note never reaches the data set's storage.
     """
     spark, asset = store.spark, spec.build.asset
     build = Build.plan(store, dataset, spec.build)
     if build.failures.problem and not spec.set_aside_failures:
-        return build.failures
+        return _ended(build.failures, REFUSED_FAILURES)
     build.failures.or_warn()
     if build.is_empty:
-        return JobResult(build.instruments, problem="there are no instruments to release")
+        return _ended(JobResult(build.instruments, problem="there are no instruments to release"), REFUSED_EMPTY)
+    if notes is not None:
+        marked = notes.where(holds_marker("path", spec.markers) | holds_marker("content", spec.markers))
+        if (leaks := _refusal(marked.select("path"), "forbidden markers")).problem:
+            return _ended(leaks, REFUSED_MARKER)
 
     snapshot, edition = build.stage(), time_stamp()
-    coverage = Coverage.measure(snapshot.read(), _listings(spark, instrument_list), calendar_days, spec.history_floor)
+    listed = no_listings(spark) if instrument_list is None else spec.read_list(instrument_list)
+    coverage = Coverage.measure(snapshot.read(), listed, calendar_days, spec.history_floor)
     drafts = [f"{report_folder(dataset, name, asset)}/{edition}" for name in _REPORTS]
+    if notes is not None:
+        drafts.append(f"{report_folder(dataset, 'notes', asset)}/{edition}")
+        write_documents(notes.select(_note_name().alias("path"), or_empty("content").alias("text")), drafts[-1])
 
     def draft(path: str, report: DataFrame, *then_by: str) -> DataFrame:
         report = materialize(report)
@@ -173,12 +209,25 @@ def release_dataset(
         lambda: typed(read_csv(spark, drafts[0]), dict(report.dtypes)),
     )
     if leaks.problem:
-        return leaks
+        return _ended(leaks, REFUSED_MARKER)
     snapshot.publish()
     for path in drafts:
         publish_edition(*posixpath.split(path))
     totals |= {**inputs, "instruments_set_aside": build.failures.summary["failed"]}
-    return JobResult(written, write_summary(totals, dataset, asset))
+    return _ended(JobResult(written, write_summary(totals, dataset, asset)), PUBLISHED)
+
+
+def released_instruments(spark: SparkSession, dataset: str, asset: str | None = None) -> DataFrame:
+    """An asset's release as a reader finds it: each instrument's stored bars beside its line of the coverage report.
+
+    An asset without a snapshot has no rows.
+    """
+    snapshot = Snapshot.find(spark, data_folder(dataset, asset))
+    if snapshot is None:
+        return spark.createDataFrame([], RELEASED_SCHEMA)
+    columns = column_types(RELEASED_SCHEMA)
+    report = typed(read_csv(spark, latest_edition(report_folder(dataset, _REPORTS[0], asset))), columns)
+    return instrument_spans(snapshot.read()).join(report.drop(*SPAN_COLUMNS), INSTRUMENT, "left").select(*columns)
 
 
 def package_snapshot(published: DataFrame, public_files: DataFrame, dataset: str, reports: str) -> JobResult:
@@ -188,7 +237,7 @@ def package_snapshot(published: DataFrame, public_files: DataFrame, dataset: str
     are also listed in ``reports``, which should lie outside the data set, as their names may hold markers.
     """
     spark = published.sparkSession
-    texts = public_files.where(f"NOT startswith(path, '{PUBLIC_ROOT}/data/')")
+    texts = public_notes(public_files)
     reason = first_label(
         {
             "marker": F.isnotnull("found_in"),
@@ -202,7 +251,7 @@ def package_snapshot(published: DataFrame, public_files: DataFrame, dataset: str
         .select("path", F.col("content").alias("text"), reason.alias("reason"))
     )
     left_out = texts.select("path", "reason").dropna()
-    note_path = F.concat(F.lit("notes/"), safe_name(F.translate("path", "/", ".")))
+    note_path = F.concat(F.lit("notes/"), _note_name())
     snapshot, count, _, _ = run_concurrently(
         spark,
         lambda: Snapshot.copy_of(published, data_folder(dataset)),
@@ -210,7 +259,7 @@ def package_snapshot(published: DataFrame, public_files: DataFrame, dataset: str
         lambda: write_csv_report(left_out, reports, ["path"]),
         lambda: write_documents(texts.where("reason IS NULL").withColumn("path", note_path), dataset),
     )
-    coverage = Coverage.measure(snapshot.read(), _listings(spark, None), None)
+    coverage = Coverage.measure(snapshot.read(), no_listings(spark), None)
     totals = {**only_row(coverage.summary(snapshot.data_files())), "notes_left_out": count}
     problem = if_any(count, f"files were left out of the package; see {reports}")
     return JobResult(left_out, write_summary(totals, dataset), problem)

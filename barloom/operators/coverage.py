@@ -25,6 +25,7 @@ from barloom.session import materialize, run_concurrently
 
 # No bars are expected before the history floor, and the provider supplies none before its first day.
 HISTORY_FLOOR = dt.date(2005, 1, 1)
+ETF_HISTORY_FLOOR = dt.date(2012, 1, 1)
 PROVIDER_FIRST_DAY = dt.date(2025, 8, 6)
 
 SPAN_COLUMNS = ["records", "first_timestamp", "last_timestamp"]
@@ -45,9 +46,9 @@ def observed_days(bars: DataFrame) -> DataFrame:
     return bars.groupBy(*INSTRUMENT, F.to_date("timestamp").alias("trade_date")).agg(*_span_of_bars())
 
 
-def instrument_spans(bars: DataFrame) -> DataFrame:
-    """One row per instrument: how many rows it has, and its first and last time."""
-    return bars.groupBy(*INSTRUMENT).agg(*_span_of_bars())
+def instrument_spans(bars: DataFrame, *more: Column) -> DataFrame:
+    """One row per instrument: how many rows it has, its first and last time, and any ``more`` aggregates."""
+    return bars.groupBy(*INSTRUMENT).agg(*_span_of_bars(), *more)
 
 
 def _span_of_bars() -> list[Column]:
@@ -275,17 +276,23 @@ class Coverage:
             zero_if_null(F.sum("size_bytes")).alias("normalized_bytes"),
         )
 
-    def backfill_plan(self, raw_bars: DataFrame, provider_first_day: dt.date = PROVIDER_FIRST_DAY) -> DataFrame:
-        """Missing days as ranges of work: 'overlay' from the raw store, 'fetch', or 'unavailable' anywhere."""
+    def backfill_days(self, raw_bars: DataFrame, provider_first_day: dt.date = PROVIDER_FIRST_DAY) -> DataFrame:
+        """``missing_days`` with their ``action``: 'overlay' from the raw store, 'fetch', or 'unavailable' anywhere."""
         action = first_label(
             {"overlay": F.col("in_raw_store"), "unavailable": F.col("trade_date") < provider_first_day}, "fetch"
         )
-        run = F.col("index") - F.row_number().over(Window.partitionBy("ts_code", "action").orderBy("index"))
         return (
             self.missing_days()
             .withColumn("ts_code", code_of())
             .join(raw_days(raw_bars), ["ts_code", "trade_date"], "left")
             .withColumn("action", action)
+        )
+
+    def backfill_plan(self, raw_bars: DataFrame, provider_first_day: dt.date = PROVIDER_FIRST_DAY) -> DataFrame:
+        """The ``backfill_days`` as ranges of work, each a run of trading days that share an action."""
+        run = F.col("index") - F.row_number().over(Window.partitionBy("ts_code", "action").orderBy("index"))
+        return (
+            self.backfill_days(raw_bars, provider_first_day)
             .withColumn("run", run)
             .groupBy("ts_code", "action", "run")
             .agg(F.min("index").alias("first_index"), F.max("index").alias("last_index"))

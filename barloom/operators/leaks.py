@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,12 +27,13 @@ PRIVATE_PATTERNS = {
 PRIVATE_ENDINGS = {"log": ".log", "receipt": "_complete.json"}
 
 
-def marker_hits(files: DataFrame, markers: Sequence[str] = FORBIDDEN_MARKERS) -> DataFrame:
-    """The files with a marker, in any case, and where it is ``found_in``: their path, Parquet footer or content."""
+def holds_marker(name: str, markers: Sequence[str]) -> Column:
+    return any_holds(F.lower(name).contains(marker.lower()) for marker in markers)
 
-    def has_marker(name: str) -> Column:
-        return any_holds(F.lower(name).contains(marker.lower()) for marker in markers)
 
+def marker_hits(files: DataFrame, markers: Sequence[str] = FORBIDDEN_MARKERS) -> DataFrame:
+    """The files with a marker, in any case, and where it is ``found_in``: their path, Parquet footer or content."""
+    has_marker = partial(holds_marker, markers=markers)
     is_parquet = F.lower("path").endswith(".parquet")
     found_in = first_label(
         {

@@ -31,6 +31,10 @@ def _field(name: str) -> Column:
     return trimmed(none_if_empty(F.col("fields")[name]))
 
 
+def is_request_name() -> Column:
+    return F.lower("file_name").endswith(".json")
+
+
 def validate_requests(request_files: DataFrame) -> DataFrame:
     """Replace each file's ``body`` by its ``verdict`` and normalized fields, row by row. Works on a stream too.
 
@@ -38,7 +42,7 @@ def validate_requests(request_files: DataFrame) -> DataFrame:
     """
     requests = computed_once(
         request_files.withColumn("fields", json_object("body", _FIELDS)),
-        is_request=F.lower("file_name").endswith(".json") & F.isnotnull("fields"),
+        is_request=is_request_name() & F.isnotnull("fields"),
         request_id=F.coalesce(_field("id"), F.expr("left(file_name, length(file_name) - length('.json'))")),
         action=F.lower(_field("action")),
         code=F.upper(_field("code")),

@@ -162,6 +162,17 @@ def etf_list(funds: DataFrame, active: DataFrame | None, as_of: str) -> DataFram
     )
 
 
+def etf_listings(etfs: DataFrame) -> DataFrame:
+    """The ``listings`` of an ``etf_list``, whose codes are split at the last dot and otherwise left as they are."""
+    return etfs.select(
+        F.regexp_replace("ts_code", r"\.[^.]*\z", "").alias("symbol"),
+        exchange_of("ts_code").alias("exchange"),
+        loose_date("list_date").alias("listing_date"),
+        loose_date("delist_date").alias("delisting_date"),
+        F.col("list_status").alias("universe_status"),
+    )
+
+
 def status_counts(etfs: DataFrame) -> DataFrame:
     """One row with the length of an ETF list and how many of its ETFs are listed, delisted and pending."""
     return etfs.selectExpr(

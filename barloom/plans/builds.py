@@ -3,23 +3,38 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from barloom.functions.numbers import zero_if_null
 from barloom.jobs.build import Build, BuildSpec, data_folder, report_failures
-from barloom.jobs.release import ReleaseSpec, package_snapshot, refresh_dataset, release_dataset
+from barloom.jobs.release import (
+    REFUSED_EMPTY,
+    ReleaseSpec,
+    package_snapshot,
+    public_notes,
+    refresh_dataset,
+    release_dataset,
+    released_instruments,
+)
 from barloom.jobs.upload import upload_release, verify_release
 from barloom.jobs.validate import audit_snapshot
 from barloom.operators import build
-from barloom.operators.coverage import instrument_spans
-from barloom.plans.settings import STOCK_EXPORT, TRIAL_INSTRUMENTS
+from barloom.operators.coverage import ETF_HISTORY_FLOOR, SPAN_COLUMNS, instrument_spans
+from barloom.operators.universe import etf_list, etf_listings
+from barloom.plans.settings import AS_OF, STOCK_EXPORT, TRIAL_INSTRUMENTS
 from barloom.schemas import INSTRUMENT
-from barloom.session import work_folder
+from barloom.session import materialize, work_folder
 from barloom.sinks.snapshot import Snapshot
 from barloom.sources.lists import read_lines
+from barloom.sources.raw_store import RawStore
 from barloom.sources.tables import Tables
 
 _RELEASE = ReleaseSpec(set_aside_failures=True)
+_STOCK_RELEASE = replace(_RELEASE, build=BuildSpec("stock"))
+_ETF_RELEASE = replace(_RELEASE, build=BuildSpec("etf"), history_floor=ETF_HISTORY_FLOOR, read_list=etf_listings)
 
 
 def instrument_directories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,6 +94,58 @@ def dataset_release(spark: SparkSession, data_dir: str) -> DataFrame:
     return release.or_raise().drop("reused", "files")
 
 
+def multi_asset_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Release the stocks and then the ETFs into one data set, and return each asset's instruments as read back.
+
+    Each asset has its own list, history floor, calendar and reports. One with nothing to build is left out.
+    """
+    tables, dataset = Tables(spark, data_dir), work_folder(spark, "dataset")
+    store, days = tables.writable_store(), materialize(tables.calendar_days())
+    releases = [
+        (_STOCK_RELEASE, read_lines(spark, tables.as_csv("universe_rows"))),
+        (_ETF_RELEASE, materialize(etf_list(tables["fund_rows"], tables["active_etfs"], AS_OF))),
+    ]
+    for spec, instrument_list in releases:
+        release = release_dataset(store, dataset, instrument_list, days, spec)
+        if release.summary["outcome"] == REFUSED_EMPTY:
+            release.or_warn()
+        else:
+            release.or_raise()
+
+    def read_back(asset: str) -> DataFrame:
+        return released_instruments(spark, dataset, asset).select(F.lit(asset).alias("asset"), "*")
+
+    return reduce(DataFrame.union, (read_back(spec.build.asset) for spec, _ in releases))
+
+
+def guarded_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attempt four releases over a live copy of the snapshot. Returns each outcome and what readers see after it.
+
+    The first adds the instruments that are not live yet. The others overwrite: from an empty store, with the public
+    folder's notes, and plainly. An empty or leaking release is refused and leaves the live bars as they were.
+    """
+    tables, dataset = Tables(spark, data_dir), work_folder(spark, "dataset")
+    store = tables.writable_store()
+    Snapshot.copy_of(tables["published_bars"], data_folder(dataset))
+
+    def attempt(number: int, source: RawStore, overwrite: bool = False, notes: DataFrame | None = None) -> DataFrame:
+        spec = replace(_RELEASE, build=BuildSpec(reuse=not overwrite))
+        release = release_dataset(source, dataset, spec=spec, notes=notes)
+        release.or_warn()
+        volume = zero_if_null(F.sum("volume")).alias("volume")
+        live = materialize(instrument_spans(Snapshot.find(spark, data_folder(dataset)).read(), volume))
+        outcome = F.lit(release.summary["outcome"]).alias("outcome")
+        return live.select(F.lit(number).alias("attempt"), *INSTRUMENT, outcome, *SPAN_COLUMNS, "volume")
+
+    attempts = [
+        attempt(1, store),
+        attempt(2, RawStore.create(spark, work_folder(spark, "store")), overwrite=True),
+        attempt(3, store, overwrite=True, notes=public_notes(tables.public_files())),
+        attempt(4, store, overwrite=True),
+    ]
+    return reduce(DataFrame.union, attempts)
+
+
 def export_and_release(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export all listed stocks, validate, build and release. Returns the main columns of the coverage report.
 

@@ -1,7 +1,7 @@
 """The queries on builds and releases, in plain DuckDB SQL."""
 
-from barloom.plans.common_sql import EXPORT_LABEL, unalias, without_nan
-from barloom.plans.coverage_sql import with_coverage
+from barloom.plans.common_sql import EXPORT_LABEL, PUBLISHED, unalias, without_nan
+from barloom.plans.coverage_sql import ETF_LISTINGS, with_coverage
 from barloom.plans.exports_sql import WITH_STOCK_EXPORT
 
 _NEEDED = "['trade_time', 'open', 'high', 'low', 'close', 'vol', 'amount']"
@@ -47,9 +47,10 @@ def _with_build(files: str = "store_files", raw_rows: str = "raw_bars") -> str:
     )"""
 
 
-def _release_of(files: str, raw_rows: str) -> str:
+def _release_of(files: str, raw_rows: str, **coverage: str) -> str:
     snapshot = "(SELECT symbol, exchange, trade_time AS timestamp FROM ranked WHERE place = 1)"
-    return f"""{_with_build(files, raw_rows)}, report AS MATERIALIZED ({with_coverage(snapshot)} FROM covered)
+    return f"""{_with_build(files, raw_rows)},
+    report AS MATERIALIZED ({with_coverage(snapshot, **coverage)} FROM covered)
     SELECT * FROM built JOIN report USING (symbol, exchange)"""
 
 
@@ -87,6 +88,42 @@ SELECT *, if(records IS NULL, 'failed', 'built') AS outcome FROM built ANTI JOIN
 
 DATASET_RELEASE_SQL = _release_of("store_files", "raw_bars")
 
+
+def _asset_release(asset: str, **coverage: str) -> str:
+    files = f"(FROM store_files WHERE starts_with(path, 'raw/1min/{asset}/'))"
+    return f"""
+    SELECT '{asset}' AS asset, symbol, exchange, input_files, records, duplicate_records_removed, first_timestamp,
+           last_timestamp, expected_start_date, expected_end_date, expected_trading_days, missing_trading_days,
+           coverage_status
+    FROM ({_release_of(files, "raw_bars", **coverage)})"""
+
+
+MULTI_ASSET_RELEASE_SQL = f"""{_asset_release("stock")}
+UNION ALL {_asset_release("etf", listings=ETF_LISTINGS, floor="2012-01-01")}"""
+
+GUARDED_PUBLISH_SQL = f"""{_with_build()}, rebuilt AS MATERIALIZED (
+    SELECT symbol, exchange, trade_time AS timestamp, vol AS volume FROM ranked WHERE place = 1
+), extended AS MATERIALIZED (
+    SELECT symbol, exchange, timestamp, volume FROM {PUBLISHED}
+    UNION ALL
+    FROM rebuilt ANTI JOIN published_bars USING (symbol, exchange)
+), facts AS (
+    SELECT EXISTS (FROM rebuilt) AS builds,
+           EXISTS (FROM sources SEMI JOIN published_bars USING (symbol, exchange)) AS reuses,
+           EXISTS (FROM store_files WHERE path LIKE 'public/%' AND path NOT LIKE 'public/data/%'
+                   AND (lower(path) LIKE '%quotebarn%' OR lower(content) LIKE '%quotebarn%')) AS leaks
+), attempts AS (
+    SELECT 1 AS attempt, if(builds OR reuses, 'published', 'refused_empty') AS outcome, false AS replaced FROM facts
+    UNION ALL SELECT 2, 'refused_empty', false
+    UNION ALL SELECT 3, if(builds, if(leaks, 'refused_marker', 'published'), 'refused_empty'), builds AND NOT leaks
+              FROM facts
+    UNION ALL SELECT 4, if(builds, 'published', 'refused_empty'), builds FROM facts
+)
+SELECT attempt, symbol, exchange, outcome, count(*) AS records, min(timestamp) AS first_timestamp,
+       max(timestamp) AS last_timestamp, coalesce(sum(volume), 0)::BIGINT AS volume
+FROM attempts JOIN (SELECT *, false AS replaced FROM extended UNION ALL SELECT *, true FROM rebuilt) USING (replaced)
+GROUP BY attempt, symbol, exchange, outcome"""
+
 _ROW = "file_path, row_no, trade_time, open, high, low, close, vol, amount"
 
 EXPORT_AND_RELEASE_SQL = f"""{WITH_STOCK_EXPORT}, new_rows AS MATERIALIZED (

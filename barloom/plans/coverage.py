@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barloom.jobs.backfill import backfill_gaps, with_origin
 from barloom.jobs.release import write_summary
 from barloom.jobs.result import only_row
 from barloom.models.gap_causes import classify_gaps, describe_gaps
@@ -13,6 +14,7 @@ from barloom.operators.universe import etf_list, listings
 from barloom.plans.settings import AS_OF
 from barloom.schemas import INSTRUMENT
 from barloom.session import materialize, work_folder
+from barloom.sinks.snapshot import Snapshot
 from barloom.sources.tables import Tables
 
 
@@ -76,6 +78,15 @@ def backfill_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return _measured(tables).backfill_plan(tables["raw_bars"])
 
 
+def gap_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry out the ``backfill_plan`` on a copy of the snapshot. Returns its bars as read back, with their origin."""
+    tables, folder = Tables(spark, data_dir), work_folder(spark, "backfill")
+    snapshot = Snapshot.copy_of(tables["published_bars"], f"{folder}/snapshot")
+    stocks, days = listings(tables["universe_rows"]), tables.calendar_days()
+    backfill = backfill_gaps(snapshot, tables.writable_store(), tables.responses(), stocks, days, folder)
+    return with_origin(snapshot.read(), backfill.rows)
+
+
 def gap_cause(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each missing interval is a failure of collection, to be fetched again, or a trading suspension."""
     tables = Tables(spark, data_dir)

@@ -1,17 +1,20 @@
 """The queries on coverage, in plain DuckDB SQL."""
 
-from barloom.plans.common_sql import PUBLISHED, loose_date
+from barloom.plans.common_sql import PUBLISHED, incoming_from, loose_date, without_nan
+from barloom.plans.responses_sql import TASK, WITH_RESPONSES
 from barloom.plans.universe_sql import COVERAGE_UNIVERSE_LOAD_SQL, ETF_UNIVERSE_BUILD_SQL, effective_calendar_of
 
 
-def with_coverage(bars: str = "published_bars", listings: str = COVERAGE_UNIVERSE_LOAD_SQL) -> str:
+def with_coverage(
+    bars: str = "published_bars", listings: str = COVERAGE_UNIVERSE_LOAD_SQL, floor: str = "2005-01-01"
+) -> str:
     """Defines due (one row per instrument and expected day), covered, intervals and absent."""
     return f"""
     WITH bars AS MATERIALIZED (FROM {bars}), listings AS MATERIALIZED ({listings}),
     calendar AS MATERIALIZED ({effective_calendar_of("bars")}),
     seen AS (SELECT DISTINCT symbol, exchange, timestamp::DATE AS cal_date, true AS has_bar FROM bars),
     ending AS (SELECT max(cal_date) FROM seen), ranges AS MATERIALIZED (
-        SELECT *, if(listing_date IS NULL, first_day, greatest(listing_date, DATE '2005-01-01')) AS expected_start_date,
+        SELECT *, if(listing_date IS NULL, first_day, greatest(listing_date, DATE '{floor}')) AS expected_start_date,
                CASE WHEN delisting_date IS NOT NULL THEN least(delisting_date, (FROM ending))
                     WHEN upper(universe_status) = 'D' THEN last_day ELSE (FROM ending) END AS expected_end_date
         FROM (SELECT symbol, exchange, min(cal_date) AS first_day, max(cal_date) AS last_day, count(*) AS bar_days
@@ -40,7 +43,7 @@ def with_coverage(bars: str = "published_bars", listings: str = COVERAGE_UNIVERS
     ), absent AS (
         SELECT symbol, exchange, listing_date, delisting_date, universe_status AS status
         FROM listings ANTI JOIN seen USING (symbol, exchange)
-        WHERE listing_date <= (FROM ending) AND (delisting_date IS NULL OR delisting_date >= DATE '2005-01-01')
+        WHERE listing_date <= (FROM ending) AND (delisting_date IS NULL OR delisting_date >= DATE '{floor}')
     )"""
 
 
@@ -65,12 +68,12 @@ SELECT 1 AS dataset_schema_version, count(DISTINCT (symbol, exchange)) AS instru
        (SELECT coalesce(sum(size_bytes), 0)::BIGINT FROM data_files) AS normalized_bytes
 FROM bars"""
 
-_ETF_LISTINGS = f"""
+ETF_LISTINGS = f"""
 SELECT ts_code, symbol, exchange, {loose_date("list_date")} AS listing_date,
        {loose_date("delist_date")} AS delisting_date, list_status AS universe_status
 FROM ({ETF_UNIVERSE_BUILD_SQL})"""
 
-ETF_COVERAGE_SQL = f"""{with_coverage(listings=_ETF_LISTINGS)}, counted AS (
+ETF_COVERAGE_SQL = f"""{with_coverage(listings=ETF_LISTINGS)}, counted AS (
     SELECT ts_code, bar_days, count(cal_date) AS due_days, count(has_bar) AS met_days,
            any_value(expected_start_date <= expected_end_date) AND EXISTS (FROM calendar) AS is_measured
     FROM ranges LEFT JOIN calendar ON cal_date BETWEEN expected_start_date AND expected_end_date
@@ -100,16 +103,37 @@ SELECT sector, count(*) AS members, count(symbol) AS published_members,
 FROM (SELECT DISTINCT * FROM sector_members WHERE sector IS NOT NULL AND ts_code IS NOT NULL)
 LEFT JOIN covered ON ts_code = symbol || '.' || exchange GROUP BY sector"""
 
-BACKFILL_PLAN_SQL = f"""{with_coverage()}, work AS (
+_WITH_WORK = f"""{with_coverage()}, work AS (
     SELECT *, CASE WHEN EXISTS (FROM raw_bars WHERE raw_bars.ts_code = code AND trade_time::DATE = cal_date)
                    THEN 'overlay' WHEN cal_date < DATE '2025-08-06' THEN 'unavailable' ELSE 'fetch' END AS action
-    FROM (SELECT symbol || '.' || exchange AS code, cal_date, day_index FROM due WHERE has_bar IS NULL)
-)
+    FROM (SELECT symbol || '.' || exchange AS code, * FROM due WHERE has_bar IS NULL)
+)"""
+
+BACKFILL_PLAN_SQL = f"""{_WITH_WORK}
 SELECT code AS ts_code, min(cal_date) AS start_date, max(cal_date) AS end_date, action, count(*) AS trading_days,
        strftime(start_date, '%Y%m%d') || '000000_' || strftime(end_date, '%Y%m%d') || '235959' AS range_label
 FROM (SELECT *, day_index - row_number() OVER (PARTITION BY code, action ORDER BY cal_date) AS run FROM work)
 GROUP BY code, action, run"""
 
+_ANSWERED_BARS = f"""({WITH_RESPONSES}
+FROM normalized
+JOIN (SELECT {TASK}, min(response_id) AS answer_id FROM checked WHERE verdict = 'ok' GROUP BY ALL) USING ({TASK})
+QUALIFY answer_id = max(answer_id) OVER (PARTITION BY ts_code, trade_time))"""
+
+
+def _bars_for(action: str, raw_rows: str) -> str:
+    return f"""
+    SELECT work.symbol, work.exchange, trade_time, open, high, low, close, vol, amount::DOUBLE, action
+    FROM work JOIN {raw_rows} ON ts_code = code AND trade_time::DATE = cal_date WHERE action = '{action}'"""
+
+
+GAP_BACKFILL_SQL = f"""{_WITH_WORK}
+SELECT symbol, exchange, timestamp, {without_nan("open", "high", "low", "close")}, volume, {without_nan("turnover")},
+       origin
+FROM (SELECT *, 'published' AS origin FROM {PUBLISHED}
+      UNION ALL {_bars_for("overlay", incoming_from("raw_bars"))}
+      UNION ALL {_bars_for("fetch", _ANSWERED_BARS)})"""
+
 _SESSION = """(
 SELECT minute::TIME AS minute, row_number() OVER (ORDER BY minute) AS place
 FROM generate_series(TIMESTAMP '2000-01-01 09:30:00', TIMESTAMP '2000-01-01 15:00:00', INTERVAL 1 MINUTE) AS day(minute)

@@ -15,7 +15,7 @@ from barloom.functions.text import string_array
 from barloom.schemas import RAW_SCHEMA, TABLE_SCHEMAS, arrow_schema, column_types
 from barloom.session import broadcast_if_small, few_values, materialize
 from barloom.sources.folders import convert_parquet_files, describe_files, list_files, shared_listing
-from barloom.storage import exists, qualified
+from barloom.storage import exists, make_folder, qualified
 
 FILE_SCHEMA = arrow_schema(RAW_SCHEMA)
 
@@ -104,6 +104,13 @@ class RawStore:
     root: str
     archive: StoreContents | None = None
 
+    @classmethod
+    def create(cls, spark: SparkSession, root: str) -> RawStore:
+        """The store at ``root``, which starts out empty if there is none yet."""
+        store = cls(spark, root)
+        make_folder(store.raw_folder)
+        return store
+
     @property
     def raw_folder(self) -> str:
         return f"{self.root}/{RAW_ROOT}"

@@ -45,6 +45,11 @@ def subfolders(path: str) -> list[str]:
     return [info.base_name for info in entries if not info.is_file]
 
 
+def make_folder(path: str) -> None:
+    system, location = locate(path)
+    system.create_dir(location)
+
+
 def is_within(path: str, folder: str) -> bool:
     """Whether ``path`` is ``folder`` or lies inside it."""
     (system, inner), (other_system, outer) = locate(path), locate(folder)

@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from barloom.functions.paths import safe_name
+from barloom.functions.text import first_label
 from barloom.functions.times import at_minute
+from barloom.operators.ordered import first_rows
 from barloom.operators.requests import (
     ANSWER_COLUMNS,
     SLICE,
     handed_out,
     history_requests,
+    is_request_name,
     request_slices,
     slice_bars,
     validate_requests,
@@ -67,25 +70,12 @@ class RequestServer:
         requests = validate_requests(request_files).where("verdict != 'skipped'")
         return start_batches(requests, self.answer, self.folder, "append", every)
 
-    def sweep(self, spark: SparkSession, inbox: str) -> None:
-        """Answer the files in ``inbox`` that have no envelope yet. A half-written one is read again later."""
-        names = list_files(spark, inbox).where("NOT contains(path, '/') AND endswith(lower(path), '.json')")
-        waiting = names.join(self.ledger.changes(spark).selectExpr("file_name AS path"), "path", "left_anti")
-        files = describe_files(waiting, inbox).selectExpr(
-            "path AS file_name", "modified_at AS written_at", "content AS body"
-        )
-        requests = materialize(validate_requests(files).where("verdict != 'skipped'"))
-        if not requests.isEmpty():
-            self._answer(requests, self.ledger.next_batch_id(spark))
-
     def read(self, spark: SparkSession) -> DataFrame:
         """All envelopes so far, as a table."""
         return self.ledger.read(spark)
 
     def answer(self, requests: DataFrame, batch_id: int) -> None:
-        self._answer(materialize(requests), batch_id)
-
-    def _answer(self, requests: DataFrame, batch_id: int) -> None:
+        requests = materialize(requests)
         bar_counts, code_counts = run_concurrently(
             requests.sparkSession, lambda: self._write_bars(requests), lambda: self._write_codes(requests)
         )
@@ -142,6 +132,61 @@ class RequestServer:
         return codes.groupBy("sector").agg(F.count("ts_code").alias("code_count"))
 
 
+@dataclass(frozen=True)
+class RequestInbox:
+    """Stands before a ``server`` where a file may be seen more than once, and at first half-written.
+
+    A file is answered the first time it is whole, and never again. Until then it is pending and holds up nobody.
+    All state lies in the server's folder, so a restart carries on where the last run stopped.
+    """
+
+    server: RequestServer
+
+    @property
+    def passed_over(self) -> KeyedTable:
+        """The names of the files that were, at some time, seen but could not be answered."""
+        return KeyedTable(f"{self.server.folder}/passed_over", "file_name string", ["file_name"])
+
+    def start(self, sightings: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Follow a stream with a row of ``request_files`` for each time that a file was seen."""
+        return start_batches(sightings, lambda batch, _: self.take(batch), self.server.folder, "append", every)
+
+    def sweep(self, spark: SparkSession, folder: str) -> None:
+        """Look at the files directly in ``folder``. Only unanswered ones that are named like requests are opened."""
+        names = list_files(spark, folder).where("NOT contains(path, '/')").selectExpr("path AS file_name")
+        names = materialize(self._unanswered(names))
+        opened = describe_files(names.where(is_request_name()).toDF("path"), folder).selectExpr(
+            "path AS file_name", "modified_at AS written_at", "content AS body"
+        )
+        self.take(opened.unionByName(names.where(~is_request_name()), allowMissingColumns=True))
+
+    def take(self, sightings: DataFrame) -> None:
+        """Answer the files that are whole for the first time. Taking the same sightings again changes nothing."""
+        spark = sightings.sparkSession
+        requests = materialize(self._unanswered(validate_requests(sightings)))
+        whole = requests.where("verdict != 'skipped'")
+        if not whole.isEmpty():
+            firsts = first_rows(whole, ["file_name"], ["written_at", *whole.columns], 1, "place").drop("place")
+            self.server.answer(firsts, self.server.ledger.next_batch_id(spark))
+        skipped = requests.where("verdict = 'skipped'").select("file_name").distinct()
+        newly_skipped = materialize(skipped.join(self.passed_over.changes(spark), "file_name", "left_anti"))
+        if not newly_skipped.isEmpty():
+            self.passed_over.upsert(newly_skipped, self.passed_over.next_batch_id(spark))
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """Each file seen so far: its ``state`` ('answered', 'pending' or 'ignored'), ``envelopes`` and answer."""
+        stored = self.server.ledger.changes(spark)
+        answer = F.min_by(F.struct(*stored.drop("file_name", "batch_id").columns), "batch_id")
+        answers = stored.groupBy("file_name").agg(F.count("*").alias("envelopes"), answer.alias("answer"))
+        state = first_label({"answered": F.isnotnull("answer"), "pending": is_request_name()}, "ignored")
+        return self.passed_over.read(spark).join(answers, "file_name", "full").select(
+            "file_name", state.alias("state"), F.expr("coalesce(envelopes, 0) AS envelopes"), "answer.*"
+        )
+
+    def _unanswered(self, files: DataFrame) -> DataFrame:
+        return files.join(self.server.ledger.changes(files.sparkSession), "file_name", "left_anti")
+
+
 @dataclass(frozen=True)
 class RequestCounter:
     """Counts completed and failed requests by the hour in which their file was written, however late it comes.

@@ -54,6 +54,12 @@ def start_batches(
         return timed.option("checkpointLocation", f"{folder}/checkpoint").start()
 
 
+def deliver(rows: DataFrame, inbox: str, start: Callable[[DataFrame], StreamingQuery]) -> None:
+    """Add ``rows`` to ``inbox``, and run a streaming job on it from its checkpoint until it has caught up."""
+    rows.write.parquet(inbox, mode="append")
+    start(rows.sparkSession.readStream.schema(rows.schema).parquet(inbox)).awaitTermination()
+
+
 def replay(
     table: DataFrame, arrival: str, inbox: str, start: Callable[[DataFrame], StreamingQuery], slices: int = 3
 ) -> None:
@@ -67,5 +73,4 @@ def replay(
     cuts = dict.fromkeys((table.select(quantiles.cast("array<string>")).first()[0] or [])[1:])
     for after, through in pairwise([None, *(F.lit(cut).cast(kind) for cut in cuts), None]):
         rows = table if after is None else table.where(column > after)
-        (rows if through is None else rows.where(column <= through)).write.parquet(inbox, mode="append")
-        start(table.sparkSession.readStream.schema(table.schema).parquet(inbox)).awaitTermination()
+        deliver(rows if through is None else rows.where(column <= through), inbox, start)

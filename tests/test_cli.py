@@ -7,7 +7,7 @@ import pytest
 
 from barloom.cli import COMMANDS, EXIT_PROBLEM, main
 from barloom.sinks.editions import latest_edition
-from tests.support import arrow_table, entry, in_arrival_order, read_report, response
+from tests.support import arrow_table, at, entry, in_arrival_order, read_report, response
 
 RANGE = ["--start", "2025-08-28", "--end", "20250905"]
 
@@ -48,6 +48,12 @@ def test_from_responses_to_a_remote_copy(run, tmp_path, capsys):
     assert run("upload", "dataset remote") == 0
     assert read_report(f"{tmp_path}/remote/metadata/stock_1m/missing_intervals")[0]["start_date"] == "2025-08-29"
 
+    repair = response("600000.SH", entry("2025-08-29 09:30:00"), requested_start=at("2025-08-29"))
+    pq.write_table(arrow_table("bar_responses", in_arrival_order(answer, repair)), tmp_path / "responses")
+    capsys.readouterr()
+    assert run("backfill", "store dataset instruments responses calendars") == 0
+    assert json.loads(capsys.readouterr().out) == {"days_filled": 1, "days_still_missing": 0, "bars_added": 1}
+
     assert run("export", "store responses", *RANGE, "--codes", "600000.sse", "000001.SZ") == EXIT_PROBLEM
     assert "1 instruments failed" in capsys.readouterr().err
 

@@ -12,7 +12,7 @@ from barloom.sinks.snapshot import Snapshot
 from barloom.sources.raw_store import RawStore
 from barloom.streaming.bars import CoverageTracker, DailyBars, FiveMinuteBars, SnapshotUpdater
 from barloom.streaming.exports import ExportProgress, ResponseIngest
-from barloom.streaming.requests import RequestCounter, RequestServer
+from barloom.streaming.requests import RequestCounter, RequestInbox, RequestServer
 from barloom.streaming.runner import parquet_stream, repeat
 from tests.support import (
     END,
@@ -165,7 +165,7 @@ def test_request_files_are_answered_once(spark, tmp_path):
     def drop(**bodies: str):
         for name, body in bodies.items():
             (inbox / f"{name}.json").write_text(body)
-        server.sweep(spark, str(inbox))
+        RequestInbox(server).sweep(spark, str(inbox))
 
     def output(name: str) -> list[str]:
         return (answers / json.loads((answers / "done" / f"{name}.json").read_text())["output"]).read_text().split("\n")
@@ -192,3 +192,43 @@ def test_request_files_are_answered_once(spark, tmp_path):
     names = [name.removesuffix(".json") for (name,) in rows_of(server.ledger.changes(spark), "file_name")]
     assert names == ["_u", "bad", "codes", "empty", "full", "half"]
     assert len(file_states(str(answers / "done"))) == len(names)
+
+
+def new_inbox(spark, folder: str) -> RequestInbox:
+    bars = frame(spark, "published_bars", [])
+    return RequestInbox(RequestServer(lambda _: bars, frame(spark, "sector_members", []), folder))
+
+
+def test_a_folder_shows_what_waits_across_restarts(spark, tmp_path):
+    watched = tmp_path / "requests"
+    watched.mkdir()
+
+    def states_after(bodies: dict[str, str]) -> list[tuple]:
+        for name, body in bodies.items():
+            (watched / name).write_text(body)
+        inbox = new_inbox(spark, f"{tmp_path}/answers")
+        inbox.sweep(spark, str(watched))
+        return rows_of(inbox.read(spark), "file_name", "state", "envelopes", "ok")
+
+    # The half-written requests are made up for the test.
+    ping = '{"action": "ping"}'
+    assert states_after({".a.json": ping, "_b.JSON": ping[:9], "c.json": "", "d.json.tmp": ping}) == [
+        (".a.json", "answered", 1, True),
+        ("_b.JSON", "pending", 0, None),
+        ("c.json", "pending", 0, None),
+        ("d.json.tmp", "ignored", 0, None),
+    ]
+    assert states_after({".a.json": '{"action": "dance"}', "_b.JSON": ping}) == [
+        (".a.json", "answered", 1, True),
+        ("_b.JSON", "answered", 1, True),
+        ("c.json", "pending", 0, None),
+        ("d.json.tmp", "ignored", 0, None),
+    ]
+
+
+def test_the_first_whole_sighting_is_the_only_one_answered(spark, folder):
+    inbox = new_inbox(spark, folder)
+    sightings = [request("a.json", "2025-09-01 10:01", action="ping"), request("a.json", action="dance")]
+    for _ in range(2):
+        inbox.take(frame(spark, "request_files", sightings))
+    assert rows_of(inbox.read(spark), "envelopes", "error") == [(1, "unknown_action")]
