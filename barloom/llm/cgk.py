@@ -28,7 +28,7 @@ SPACE = 0
 # Symbols from here on belong to scripts without spaces, where a window may start at any character.
 UNSPACED = 128
 
-_LATE_SAMPLES = 3
+_LATE_SAMPLES = 6
 _KEY_MULTIPLIER = np.uint32(0x9E3779B1)
 _LANES, _GROUP_LANES = 1024, 32
 

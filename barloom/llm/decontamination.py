@@ -20,7 +20,7 @@ from barloom.llm.item_index import ItemIndex, Match, Tolerance
 from barloom.session import broadcast_if_small
 
 # An index grows in proportion to the text of its items, so this bounds what travels with a task.
-BLOCK_CHARS = 600_000
+BLOCK_CHARS = 150_000
 MATCHES_SCHEMA = "doc_id long, item_id long, edits int, start int, stop int"
 _CHUNK_BYTES = 4 << 20
 

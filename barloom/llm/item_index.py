@@ -1,8 +1,8 @@
 """An index that finds benchmark items in texts despite edits: CGK hashing proposes, edit distance decides.
 
 Texts and items are compared as *plain text*: in lower case, with one space for each run of characters that are
-neither letters nor digits. Items are classed by length in powers of two, and a window of each class's length is
-tried at every word of a text. An item is indexed by overlapping windows of its class that together cover it.
+neither letters nor digits. An item is indexed by short overlapping windows that together cover it, and a window is
+tried at every word of a text. Items are classed by length in powers of two, and each class gets the walks it needs.
 """
 
 from __future__ import annotations
@@ -11,7 +11,6 @@ import math
 import unicodedata
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -31,9 +30,10 @@ from barloom.llm.cgk import (
 
 # The first code points of Thai, where the scripts without spaces begin, and of the planes without letters.
 _FIRST_UNSPACED, _CODE_POINTS = 0x0E00, 0x32400
-_LONGEST_WINDOW = 256
-# Windows from this length on are long enough to share the early samples of their keys.
-_SHARING_WINDOW = 64
+# A walk seldom stays in step over more characters than this when one in seven is edited.
+_LONGEST_WINDOW = 32
+# Longer items only have more windows to be found by, so they need no class of their own.
+_LONGEST_CLASS = 256
 _TABLES_PER_WALK = 2
 _MAX_WALKS = 256
 _TRIALS = 500
@@ -44,17 +44,16 @@ class Tolerance:
     """A passage matches an item within ``max_edit_rate`` edits per character of the item.
 
     Unchanged items are always found. Hashing is repeated until it finds the share ``recall`` of test copies with
-    ``recall_edit_rate`` scattered edits per character; copies with more edits are found less often. Items shorter
-    than ``min_chars`` are not looked for, as clean texts hold them by chance.
+    all the edits that a match may have, spread over the whole item; copies with fewer are found more often. Items
+    shorter than ``min_chars`` are not looked for, as clean texts hold them by chance.
     """
 
     max_edit_rate: float = 0.15
-    recall_edit_rate: float = 0.05
     recall: float = 0.95
     min_chars: int = 16
 
     def __post_init__(self) -> None:
-        if not (0 <= self.recall_edit_rate <= self.max_edit_rate < 0.5 and 0 < self.recall < 1 and self.min_chars >= 8):
+        if not (0 <= self.max_edit_rate < 0.5 and 0 < self.recall < 1 and self.min_chars >= 8):
             raise ValueError(f"not a usable tolerance: {self}")
 
 
@@ -68,6 +67,15 @@ class Match(NamedTuple):
     stop: int
 
 
+class _Trial(NamedTuple):
+    """An edited ``copy`` of an ``item`` of the class ``size``, and the text ``before`` it."""
+
+    size: int
+    item: int
+    before: str
+    copy: str
+
+
 def _folding() -> np.ndarray:
     """What each code point is in plain text."""
     chars = map(chr, range(_CODE_POINTS))
@@ -151,29 +159,46 @@ class ItemIndex:
     def _repeat_until_recall(self, plain: _PlainTexts, tolerance: Tolerance, random: np.random.Generator) -> None:
         """Add walks until, in each class, the recall on edited copies exceeds the target by two standard errors."""
         item, _, length = self.windows.T
+        classes = np.array([_length_class(self.items[number]) for number in item.tolist()])
         trials = [
-            (size, number, _edited_copy(self.items[number], tolerance.recall_edit_rate, random))
-            for size in np.unique(length).tolist()
-            for number in random.choice(np.unique(item[length == size]), _TRIALS).tolist()
+            _Trial(size, number, *_edited_copy(self.items[number], tolerance.max_edit_rate, random))
+            for size in np.unique(classes).tolist()
+            for number in random.choice(np.unique(item[classes == size]), _TRIALS).tolist()
         ]
         target = min(tolerance.recall + 2 * math.sqrt(tolerance.recall * (1 - tolerance.recall) / _TRIALS), 1)
-        while sizes := sorted({size for size, _, _ in trials}):
+        while sizes := sorted({trial.size for trial in trials}):
             if len(self.repetitions) == _MAX_WALKS:
                 raise ValueError(f"{_MAX_WALKS} walks reach a recall of only {self.measured_recall} with {tolerance}")
-            moves, tables = random_moves(random), []
-            for _, sharing in groupby(sizes, lambda size: min(size, _SHARING_WINDOW)):
-                embedded = [self._embedded(plain, size, moves) for size in sharing]
-                tables += [build_table(embedded, random) for _ in range(_TABLES_PER_WALK)]
+            moves, tables, is_open = random_moves(random), [], np.isin(classes, sizes)
+            for size in np.unique(length[is_open]).tolist():
+                embedded = self._embedded(plain, np.flatnonzero(is_open & (length == size)), size, moves)
+                tables += [build_table([embedded], random) for _ in range(_TABLES_PER_WALK)]
             self.repetitions.append(Repetition(moves, tables))
-            copies = _PlainTexts([text for _, _, text in trials], self.folding)
-            found = {(row, number) for row, number, _ in self._candidates(copies, self.repetitions[-1:])}
-            missed = [trial for row, trial in enumerate(trials) if (row, trial[1]) not in found]
-            self.measured_recall |= {size: 1 - sum(trial[0] == size for trial in missed) / _TRIALS for size in sizes}
-            trials = [trial for trial in missed if self.measured_recall[trial[0]] < target]
-
-    def _embedded(self, plain: _PlainTexts, size: int, moves: np.ndarray) -> Embedded:
-        item, start, length = self.windows.T
-        windows = np.repeat(np.flatnonzero(length == size), PERIOD)
+            missed = self._missed(trials, self.repetitions[-1])
+            self.measured_recall |= {size: 1 - sum(trial.size == size for trial in missed) / _TRIALS for size in sizes}
+            trials = [trial for trial in missed if self.measured_recall[trial.size] < target]
+
+    def _missed(self, trials: Sequence[_Trial], repetition: Repetition) -> list[_Trial]:
+        """The trials in which no collision leads to a passage that holds the whole copy."""
+        copies, found = _PlainTexts([trial.before + trial.copy for trial in trials], self.folding), set()
+        for row, number, place in self._candidates(copies, [repetition]):
+            if number == trials[row].item:
+                low, high = self._passage(copies, row, number, place)
+                if low <= copies.offsets[row] + 1 + len(trials[row].before) and high == copies.offsets[row + 1]:
+                    found.add(row)
+        return [trial for row, trial in enumerate(trials) if row not in found]
+
+    def _max_edits(self, number: int) -> int:
+        return int(self.max_edit_rate * len(self.items[number]))
+
+    def _passage(self, plain: _PlainTexts, row: int, number: int, place: int) -> tuple[int, int]:
+        """The span of a text in which an item may lie if a collision has it start at ``place``."""
+        slack, (start, stop) = self._max_edits(number), plain.offsets[row : row + 2].tolist()
+        return max(place - slack, start + 1), min(place + len(self.items[number]) + slack, stop)
+
+    def _embedded(self, plain: _PlainTexts, windows: np.ndarray, size: int, moves: np.ndarray) -> Embedded:
+        item, start, _ = self.windows.T
+        windows = np.repeat(windows, PERIOD)
         phases, starts = np.arange(len(windows)) % PERIOD, plain.offsets[item[windows]] + 1 + start[windows]
         return Embedded(embed(self.symbols[plain.codes], starts, phases, moves, size), phases, windows)
 
@@ -189,29 +214,37 @@ class ItemIndex:
     def matches(self, texts: Sequence[str]) -> list[Match]:
         """For each of ``texts`` and each item in it, the nearest passage; of equally near ones the first."""
         plain = _PlainTexts(texts, self.folding)
-        offsets, best = plain.offsets.tolist(), {}
+        best = {}
         for row, number, place in self._candidates(plain, self.repetitions):
-            item = self.items[number]
-            slack = int(self.max_edit_rate * len(item))
-            max_edits = best[row, number][0] - 1 if (row, number) in best else slack
-            low, high = max(place - slack, offsets[row] + 1), min(place + len(item) + slack, offsets[row + 1])
-            if max_edits >= 0 and (found := closest_passage(item, plain.text(low, high), max_edits)):
+            max_edits = best[row, number][0] - 1 if (row, number) in best else self._max_edits(number)
+            low, high = self._passage(plain, row, number, place)
+            if max_edits >= 0 and (found := closest_passage(self.items[number], plain.text(low, high), max_edits)):
                 best[row, number] = (found[0], low + found[1], low + found[2])
         return [Match(row, item, edits, *plain.given_span(row, *span)) for (row, item), (edits, *span) in best.items()]
 
 
+def _length_class(item: str) -> int:
+    return min(1 << (len(item) * 4 // 5).bit_length() - 1, _LONGEST_CLASS)
+
+
 def _item_windows(item: str) -> Iterator[tuple[int, int]]:
     """The start and length of staggered windows over ``item``. Each is another chance for a walk to stay in step."""
-    length = min(1 << (len(item) * 4 // 5).bit_length() - 1, _LONGEST_WINDOW)
+    length = min(_length_class(item), _LONGEST_WINDOW)
     fitting = range(1, len(item) - length + 1)
     words = [0, *(at for at in fitting if item[at - 1] == " " or ord(item[at]) >= _FIRST_UNSPACED)]
     last_of_stretch = {8 * at // length: at for at in words}
     return ((start, length) for start in sorted({*words[:2], *last_of_stretch.values()}))
 
 
-def _edited_copy(item: str, edit_rate: float, random: np.random.Generator) -> str:
-    """``item`` after a few other characters, with insertions, deletions and substitutions at random places."""
+def _edited_copy(item: str, edit_rate: float, random: np.random.Generator) -> tuple[str, str]:
+    """A few other characters, and ``item`` with an insertion, substitution or deletion in each of equal stretches.
+
+    Edits that leave no long part of the item untouched are harder to see through than edits at any places.
+    """
     chars, edits = list(item), int(edit_rate * len(item))
-    for place, kind, source in random.integers([len(item) - edits, 3, len(item)], size=(edits, 3)).tolist():
-        chars[place : place + (kind > 0)] = item[source] * (kind < 2)
-    return f"{item[: random.integers(8) : -1][:7]} {''.join(chars)}"
+    stretches = np.linspace(0, len(item), edits + 1).astype(np.int64)
+    places = random.integers(stretches[:-1], stretches[1:]).tolist()
+    for place, (kind, source) in zip(places, random.integers([3, len(item)], size=(edits, 2)).tolist()):
+        other = next(char for char in (item[source], "x", "y") if char not in (" ", item[place]))
+        chars[place] = (other + item[place], other, "")[kind]
+    return f"{item.replace(' ', '')[::-1][: random.integers(1, 8)]} ", "".join(chars).strip()

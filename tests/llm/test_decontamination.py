@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -68,6 +69,17 @@ def test_recall_on_fresh_copies_and_no_match_in_clean_texts():
     assert index.matches([prose(rng, 500) for _ in range(100)] + [item[: len(item) // 2] for item in items]) == []
 
 
+@pytest.mark.parametrize("words", [8, 14, 25, 45, 120])
+def test_recall_holds_up_to_the_most_edits_that_a_match_may_have(words):
+    rng = random.Random(words)
+    items = [prose(rng, words).replace(".", "") for _ in range(40)]
+    index = ItemIndex(items)
+    for edit_rate in (0.1, 0.15):
+        copies = [misspelled(rng, item, int(edit_rate * len(item))) for item in items * 10]
+        matches = index.matches([f"{prose(rng, rng.randrange(30))} {copy} {prose(rng, 5)}" for copy in copies])
+        assert sum(match.item == match.row % 40 for match in matches) >= 0.95 * len(copies)
+
+
 def test_an_unchanged_item_is_found_wherever_the_lanes_of_a_walk_cut_it():
     rng = random.Random(3)
     items = [prose(rng, words) for words in (8, 25, 70)]
