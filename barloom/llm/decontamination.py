@@ -6,6 +6,7 @@ the corpus past it. No text is shuffled, so neither a hot source nor a widely co
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 from functools import reduce
 
@@ -24,6 +25,8 @@ BLOCK_CHARS = 150_000
 MATCHES_SCHEMA = "doc_id long, item_id long, edits int, start int, stop int"
 _CHUNK_BYTES = 4 << 20
 
+log = logging.getLogger(__name__)
+
 
 def _item_blocks(items: DataFrame, block_chars: int) -> Iterator[list[Row]]:
     """The distinct items that have an id and a text, one block at a time. An empty benchmark is one empty block."""
@@ -50,6 +53,8 @@ def _search(index: ItemIndex, texts: pa.Array) -> np.ndarray:
 def _block_matches(docs: DataFrame, block: list[Row], tolerance: Tolerance) -> DataFrame:
     index = ItemIndex([item.text for item in block], tolerance)
     item_ids = np.array([item.item_id for item in block], np.int64)
+    if index.skipped:
+        log.warning("benchmark items of one short word or none are not searched: %s", item_ids[index.skipped].tolist())
 
     @releasing_memory
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -71,7 +76,8 @@ def benchmark_matches(
 
     Every row of ``docs`` is searched on its own over its whole text, so repeated rows give repeated matches and a
     null ``doc_id`` is passed on. Null and empty texts hold nothing. Repeated items count once, and those without an
-    id or a text not at all. Other columns are ignored, and if either table is empty there are no rows.
+    id or a text not at all. Other columns are ignored, and if either table is empty there are no rows. The ids of
+    items that ``tolerance`` skips are logged as a warning.
     """
     blocks = _item_blocks(items, block_chars)
     return reduce(DataFrame.union, (_block_matches(docs, block, tolerance) for block in blocks))

@@ -15,7 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from barloom.llm.arrays import offsets_of
+from barloom.llm.arrays import mix, offsets_of
 from barloom.llm.cgk import (
     PERIOD,
     SPACE,
@@ -44,8 +44,11 @@ class Tolerance:
     """A passage matches an item within ``max_edit_rate`` edits per character of the item.
 
     Unchanged items are always found. Hashing is repeated until it finds the share ``recall`` of test copies with
-    all the edits that a match may have, spread over the whole item; copies with fewer are found more often. Items
-    shorter than ``min_chars`` are not looked for, as clean texts hold them by chance.
+    all the edits that a match may have, spread over the whole item; copies with fewer are found more often.
+
+    Items shorter than ``min_chars`` match only unchanged and as whole words, since a few edits turn them into clean
+    text. Those that are a single word, or none, are skipped and reported. In scripts without spaces, each character
+    counts as a word.
     """
 
     max_edit_rate: float = 0.15
@@ -149,6 +152,12 @@ class ItemIndex:
         plain = _PlainTexts(items, self.folding)
         self.items = [plain.text(start, stop).strip() for start, stop in zip(plain.offsets, plain.offsets[1:])]
         searched = [number for number, item in enumerate(self.items) if len(item) >= tolerance.min_chars]
+        self.short: dict[str, list[int]] = {}
+        self.skipped: list[int] = []
+        for number, item in enumerate(self.items):
+            if len(item) < tolerance.min_chars:
+                (self.short.setdefault(item, []) if _is_phrase(item) else self.skipped).append(number)
+        self.short_keys = np.array([_short_key(item) for item in self.short], np.uint64)
         # Each window's item, its start there and its length.
         self.windows = np.array([(n, *window) for n in searched for window in _item_windows(self.items[n])], np.int64)
         self.repetitions: list[Repetition] = []
@@ -211,10 +220,26 @@ class ItemIndex:
         row, (item, start, _) = np.searchsorted(plain.offsets, place, "right") - 1, self.windows[window].T
         return np.unique(np.column_stack([row, item, place - start]), axis=0).tolist()
 
+    def _short_matches(self, plain: _PlainTexts) -> dict[tuple[int, int], tuple[int, int, int]]:
+        """By row and short item: 0 edits, and the start and stop of the first place where it stands as whole words."""
+        is_break = (plain.codes == ord(" ")) | (plain.codes >= _FIRST_UNSPACED)
+        is_edge = np.append(False, is_break[:-1] | is_break[1:])
+        starts = np.flatnonzero(is_edge & (plain.codes != ord(" ")))
+        keys, found = np.zeros(len(starts), np.uint64), {}
+        for length in range(1, max(map(len, self.short)) + 1):
+            keys = mix(keys + plain.codes.take(starts + length - 1, mode="clip"))
+            whole = np.flatnonzero(is_edge.take(starts + length, mode="clip"))
+            hits = starts[whole[np.isin(keys[whole], self.short_keys)]]
+            for start, row in zip(hits.tolist(), (np.searchsorted(plain.offsets, hits) - 1).tolist()):
+                if start + length <= plain.offsets[row + 1]:
+                    for number in self.short.get(plain.text(start, start + length), ()):
+                        found.setdefault((row, number), (0, start, start + length))
+        return found
+
     def matches(self, texts: Sequence[str]) -> list[Match]:
         """For each of ``texts`` and each item in it, the nearest passage; of equally near ones the first."""
         plain = _PlainTexts(texts, self.folding)
-        best = {}
+        best = self._short_matches(plain) if self.short else {}
         for row, number, place in self._candidates(plain, self.repetitions):
             max_edits = best[row, number][0] - 1 if (row, number) in best else self._max_edits(number)
             low, high = self._passage(plain, row, number, place)
@@ -223,6 +248,17 @@ class ItemIndex:
         return [Match(row, item, edits, *plain.given_span(row, *span)) for (row, item), (edits, *span) in best.items()]
 
 
+def _is_phrase(item: str) -> bool:
+    return " " in item or (len(item) > 1 and ord(max(item)) >= _FIRST_UNSPACED)
+
+
+def _short_key(item: str) -> np.uint64:
+    key = np.zeros(1, np.uint64)
+    for char in item:
+        key = mix(key + ord(char))
+    return key[0]
+
+
 def _length_class(item: str) -> int:
     return min(1 << (len(item) * 4 // 5).bit_length() - 1, _LONGEST_CLASS)
 

@@ -88,6 +88,28 @@ def test_an_unchanged_item_is_found_wherever_the_lanes_of_a_walk_cut_it():
     assert found == [(row, row % 3, 0) for row in range(1500)]
 
 
+def test_short_items_match_unchanged_and_as_whole_words():
+    index = ItemIndex(["What is 2+2?", "中国的首都是哪里？", "the", "?!", "what is 2 2"])
+    texts = ["So, WHAT is 2 + 2? What is 2+2?", "请问中国的首都是哪里呢"]
+    texts += ["somewhat is 2+2", "what is 2+23", "the what is", "2+2", ""]
+    assert sorted(index.matches(texts)) == [(0, 0, 0, 4, 17), (0, 4, 0, 4, 17), (1, 1, 0, 2, 10)]
+    assert index.skipped == [2, 3]
+
+
+def test_the_shortest_hashed_items_are_found_with_edits():
+    rng = random.Random(4)
+    items = ["".join(rng.choices("abcdefghijklmnop", k=rng.randint(16, 19))) for _ in range(50)]
+    matches = ItemIndex(items).matches([f"so {misspelled(rng, item, 2)} it is" for item in items * 8])
+    assert sum(match.item == match.row % 50 for match in matches) >= 0.9 * 400
+
+
+def test_skipped_items_are_reported(spark, caplog):
+    docs = spark.createDataFrame([(1, "the name? Who wrote Emma?")], DOCS)
+    items = spark.createDataFrame([(7, "Who wrote Emma?"), (8, "the"), (9, "")], ITEMS)
+    assert rows_of(benchmark_matches(docs, items)) == [(1, 7, 0, 10, 24)]
+    assert "not searched: [8, 9]" in caplog.text
+
+
 def test_matches_by_hand(spark):
     question = "Which planet of the solar system has the most moons, and how many are known?"
     chinese = "太阳系中哪一颗行星拥有最多的卫星目前已知有多少颗"
