@@ -1,26 +1,29 @@
 """Finding and removing documents that hold benchmark items, unchanged or edited.
 
-Items are indexed in blocks of a bounded size (``item_index``). Each block's index travels to the tasks, which stream
-the corpus past it. No text is shuffled, so neither a hot source nor a widely copied item can skew the job.
+Tasks index the items in blocks (``item_index``) and leave each index in the shared folder. Other tasks stream the
+corpus past it. No document is shuffled, so neither a hot source nor a widely copied item can skew the job.
 """
 
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.llm.arrays import chunk_slices, releasing_memory
+from barloom.llm.arrays import chunk_slices, release_memory, releasing_memory
 from barloom.llm.frames import stored
 from barloom.llm.item_index import ItemIndex, Match, Tolerance
-from barloom.session import broadcast_if_small
+from barloom.session import broadcast_if_small, file_tasks, work_folder
+from barloom.storage import locate, make_folder, qualified
 
-# An index grows in proportion to the text of its items, so this bounds what travels with a task.
+# An index grows in proportion to the text of its items, so this bounds what a task holds.
 BLOCK_CHARS = 150_000
 MATCHES_SCHEMA = "doc_id long, item_id long, edits int, start int, stop int"
 _CHUNK_BYTES = 4 << 20
@@ -28,36 +31,50 @@ _CHUNK_BYTES = 4 << 20
 log = logging.getLogger(__name__)
 
 
-def _item_blocks(items: DataFrame, block_chars: int) -> Iterator[list[Row]]:
-    """The distinct items that have an id and a text, one block at a time. An empty benchmark is one empty block."""
+def _decoded(texts: pa.Array | pa.ChunkedArray) -> list[str]:
+    return [(text or b"").decode(errors="replace") for text in texts.cast(pa.binary()).to_pylist()]
+
+
+def _item_blocks(items: DataFrame, block_chars: int) -> DataFrame:
+    """The distinct items that have an id and a text, each dealt by its hash to a ``block`` of about ``block_chars``."""
     usable = items.select(F.col("item_id").cast("long"), "text").dropna().distinct()
-    block, chars = [], 0
-    for item in usable.orderBy("item_id", "text").toLocalIterator():
-        if block and chars + len(item.text) > block_chars:
-            yield block
-            block, chars = [], 0
-        block.append(item)
-        chars += len(item.text)
-    yield block
+    blocks = (usable.agg(F.sum(F.length("text"))).first()[0] or 0) // block_chars + 1
+    return usable.withColumn("block", F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)))
+
+
+def _stored_indexes(items: DataFrame, tolerance: Tolerance, block_chars: int) -> DataFrame:
+    """One row per block: the ``path`` of a file with its index and item ids, and the ids that were ``skipped``."""
+    folder = qualified(work_folder(items.sparkSession, "item-indexes"))
+    make_folder(folder)
+
+    def build(block: pa.Table) -> pa.Table:
+        block = block.sort_by([("item_id", "ascending"), ("text", "ascending")])
+        index, item_ids = ItemIndex(_decoded(block["text"]), tolerance), block["item_id"].to_numpy()
+        # Each attempt at a task has its own file, so a torn one is never read.
+        system, location = locate(path := f"{folder}/{uuid.uuid4().hex}")
+        with system.open_output_stream(location) as stream:
+            cloudpickle.dump((index, item_ids), stream)
+        release_memory()
+        return pa.table({"path": [path], "skipped": pa.array([item_ids[index.skipped]], pa.list_(pa.int64()))})
+
+    blocks = _item_blocks(items, block_chars).repartition(file_tasks(items.sparkSession), "block")
+    return blocks.groupBy("block").applyInArrow(build, "path string, skipped array<long>")
 
 
 def _search(index: ItemIndex, texts: pa.Array) -> np.ndarray:
     """The matches in a batch, one per row with the fields of ``Match``."""
     found = []
     for rows in chunk_slices(texts, _CHUNK_BYTES):
-        chunk = [(text or b"").decode(errors="replace") for text in texts[rows].cast(pa.binary()).to_pylist()]
-        found += [match._replace(row=rows.start + match.row) for match in index.matches(chunk)]
+        found += [match._replace(row=rows.start + match.row) for match in index.matches(_decoded(texts[rows]))]
     return np.array(found, np.int32).reshape(-1, len(Match._fields))
 
 
-def _block_matches(docs: DataFrame, block: list[Row], tolerance: Tolerance) -> DataFrame:
-    index = ItemIndex([item.text for item in block], tolerance)
-    item_ids = np.array([item.item_id for item in block], np.int64)
-    if index.skipped:
-        log.warning("benchmark items of one short word or none are not searched: %s", item_ids[index.skipped].tolist())
-
+def _block_matches(docs: DataFrame, index_path: str) -> DataFrame:
     @releasing_memory
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, location = locate(index_path)
+        with system.open_input_file(location) as stream:
+            index, item_ids = cloudpickle.loads(stream.read())
         for batch in batches:
             row, item, *measures = _search(index, batch["text"]).T
             columns = [batch["doc_id"].take(row), item_ids[item], *measures]
@@ -79,8 +96,12 @@ def benchmark_matches(
     id or a text not at all. Other columns are ignored, and if either table is empty there are no rows. The ids of
     items that ``tolerance`` skips are logged as a warning.
     """
-    blocks = _item_blocks(items, block_chars)
-    return reduce(DataFrame.union, (_block_matches(docs, block, tolerance) for block in blocks))
+    matches = []
+    for path, skipped in _stored_indexes(items, tolerance, block_chars).collect():
+        if skipped:
+            log.warning("benchmark items of one short word or none are not searched: %s", skipped)
+        matches.append(_block_matches(docs, path))
+    return reduce(DataFrame.union, matches) if matches else docs.sparkSession.createDataFrame([], MATCHES_SCHEMA)
 
 
 def without_benchmark_items(docs: DataFrame, items: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:

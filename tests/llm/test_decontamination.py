@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from barloom.llm.cgk import embed, random_moves
@@ -110,6 +111,18 @@ def test_skipped_items_are_reported(spark, caplog):
     assert "not searched: [8, 9]" in caplog.text
 
 
+def test_indexes_are_built_in_tasks(spark, monkeypatch):
+    def index_in_task(*arguments):
+        assert TaskContext.get() is not None
+        return ItemIndex(*arguments)
+
+    rng = random.Random(5)
+    rows = [(number, prose(rng, 20)) for number in range(6)]
+    monkeypatch.setattr("barloom.llm.decontamination.ItemIndex", index_in_task)
+    matches = benchmark_matches(spark.createDataFrame(rows, DOCS), spark.createDataFrame(rows, ITEMS), block_chars=400)
+    assert rows_of(matches, "doc_id", "item_id", "edits") == [(number, number, 0) for number in range(6)]
+
+
 def test_matches_by_hand(spark):
     question = "Which planet of the solar system has the most moons, and how many are known?"
     chinese = "太阳系中哪一颗行星拥有最多的卫星目前已知有多少颗"
