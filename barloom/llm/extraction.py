@@ -6,16 +6,19 @@ vector*, the frequent groups are nested into a template, and what the template l
 
 A vector is represented by a fingerprint to which each page adds its own part. All pages of a host therefore count,
 by plain aggregation, and no task ever holds a host's pages, even if they are a third of the crawl.
+
+A section with its own layout may be too small a part of its host for its classes to be frequent. Its pages then form
+a *site* of their own, for which a template is deduced again, and so on for the sections within it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
 from barloom.llm.arrays import chunk_slices
 from barloom.llm.frames import stored
@@ -24,13 +27,17 @@ from barloom.llm.page_slots import TemplateToken, main_text
 from barloom.llm.url_filter import url_host
 from barloom.session import as_lookup, broadcast_if_small
 
-# A class is frequent if it is on this share of its host's pages, which also bounds the size of a template.
+# A class is frequent if it is on this share of its site's pages, which also bounds the size of a template.
 MIN_PAGE_SHARE = 0.1
 # Tags must be on two pages to be a template. Texts must be on this many, as a few articles can share a line by chance.
 MIN_TEXT_PAGES = 6
 
-_TOKEN_COLUMNS = ["host", "page", "role", "is_text", "place", "occurrences", "prose"]
-_TOKENS_SCHEMA = "host string, page long, role long, is_text boolean, place long, occurrences long, prose long"
+_TOKEN_COLUMNS = ["site", "page", "role", "slot", "is_text", "place", "occurrences", "prose"]
+_TOKENS_SCHEMA = (
+    "site string, page long, role long, slot long, is_text boolean, place long, occurrences long, prose long"
+)
+# A section is named by its parent site, a slash, and the role of the container that marks it. No host has a slash.
+_SECTION_SUFFIX = "/[0-9]+$"
 
 
 def _decoded(html: bytes | None) -> str:
@@ -41,29 +48,39 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     """Per page and role: where it comes first, how often, and the prose that it is or, as a container, holds."""
     for batch in (batch[rows] for batch in batches for rows in chunk_slices(batch["html"])):
         rows = []
-        for host, html in zip(batch["host"].to_pylist(), batch["html"].to_pylist()):
-            page, counts = xxh3_64_intdigest(html or b"") >> 1, {}
+        for site, page, html in zip(*(batch[name].to_pylist() for name in ("site", "page", "html"))):
+            counts = {}
             slot: dict[Element, int] = {}
             for place, (role, element, text, prose) in enumerate(page_tokens(_decoded(html))):
-                row = counts.setdefault(role, [host, page, role, bool(text), place, 0, 0])
+                if not text:
+                    slot[element] = element.role if element.tag in CONTAINERS else slot[element.parent]
+                row = counts.setdefault(role, [site, page, role, slot[element], bool(text), place, 0, 0])
                 row[-2] += 1
                 if text:
                     row[-1] += prose
                     counts[slot[element]][-1] += prose
-                else:
-                    slot[element] = element.role if element.tag in CONTAINERS else slot[element.parent]
             # A page without any block says nothing about the template.
             rows += counts.values() if len(counts) > 2 else ()
         if rows:
             yield pa.record_batch([pa.array(column) for column in zip(*rows)], _TOKEN_COLUMNS)
 
 
-def site_templates(pages: DataFrame) -> DataFrame:
-    """Per ``host`` with a template, its frequent equivalence ``classes`` as ``page_slots.Template`` describes them."""
-    sited = pages.select(url_host(F.col("url")).alias("host"), F.col("html").cast("binary")).where("host != ''")
+def _sited(pages: DataFrame) -> DataFrame:
+    """Each ``given`` row with its host as ``site``, and a hash of its markup as ``page``."""
+    site = url_host(F.col("url")).alias("site")
+    return pages.select(site, F.xxhash64("html").alias("page"), F.struct("*").alias("given"))
+
+
+def _tokens(sited: DataFrame) -> DataFrame:
+    pages = sited.where("site != ''").select("site", "page", F.col("given.html").cast("binary").alias("html"))
+    return pages.mapInArrow(_count_tokens, _TOKENS_SCHEMA)
+
+
+def _roles(sited: DataFrame, outer: DataFrame | None) -> DataFrame:
+    """The recurring roles of each site, and whether each ``is_frequent``. ``outer`` has those of the parent sites."""
     roles = (
-        sited.mapInArrow(_count_tokens, _TOKENS_SCHEMA)
-        .groupBy("host", "role", "is_text")
+        _tokens(sited)
+        .groupBy("site", "role", "slot", "is_text")
         .agg(
             F.expr("sum(cast(xxhash64(page, occurrences) AS decimal(20, 0))) AS vector"),
             F.expr("count(*) AS pages"),
@@ -72,25 +89,81 @@ def site_templates(pages: DataFrame) -> DataFrame:
             F.expr("sum(prose) / count(*) AS weight"),
             F.expr("min(occurrences) < max(occurrences) AS repeats"),
         )
-        .where(f"pages >= if(is_text, {MIN_TEXT_PAGES}, 2)")
     )
+    recurs = F.expr(f"pages >= if(is_text, {MIN_TEXT_PAGES}, 2)")
+    if outer is None:
+        roles = roles.where(recurs).withColumn("known_role", F.lit(False))
+    else:
+        roles = roles.withColumn("parent", F.regexp_replace("site", _SECTION_SUFFIX, ""))
+        for key in ("role", "slot"):
+            known = outer.where("is_frequent").selectExpr("site AS parent", f"role AS {key}", f"true AS known_{key}")
+            roles = roles.join(broadcast_if_small(known), ["parent", key], "left").fillna({f"known_{key}": False})
+        # A section keeps its parent's tokens. A new text in one of the parent's containers may be a copied article.
+        roles = roles.where(F.col("known_role") | (recurs & ~F.expr("is_text AND known_slot")))
     roles = stored(roles, "roles")
-    host_sizes = roles.where(F.col("role") == PAGE_ROLE).selectExpr("host", "pages AS host_pages")
+    sizes = roles.where(F.col("role") == PAGE_ROLE).selectExpr("site", "pages AS site_pages")
+    is_frequent = F.col("known_role") | (F.col("pages") >= MIN_PAGE_SHARE * F.col("site_pages"))
+    return roles.join(broadcast_if_small(sizes), "site").withColumn("is_frequent", is_frequent)
+
+
+def _sections(sited: DataFrame, roles: DataFrame) -> DataFrame | None:
+    """By ``site`` and ``page``, the ``section`` of pages with a layout that is not frequent. None if there are none.
+
+    A page's section is marked by the commonest of its containers that recur without being frequent.
+    """
+    marks = roles.where(f"role = slot AND NOT is_frequent AND pages >= {MIN_TEXT_PAGES}")
+    if marks.isEmpty():
+        return None
+    marked = stored(
+        _tokens(sited.join(broadcast_if_small(marks.select("site").distinct()), "site", "semi"))
+        .where("role = slot")
+        .join(broadcast_if_small(marks.select("site", "role", "pages")), ["site", "role"])
+        .groupBy("site", "page")
+        .agg(F.expr("concat(site, '/', max(struct(pages, role)).role) AS section")),
+        "sections",
+    )
+    large = marked.groupBy("section").count().where(F.col("count") >= MIN_TEXT_PAGES).select("section")
+    return None if large.isEmpty() else broadcast_if_small(marked.join(broadcast_if_small(large), "section"))
+
+
+def _into_sections(sited: DataFrame, sections: DataFrame, how: str = "left") -> DataFrame:
+    return sited.join(sections, ["site", "page"], how).selectExpr("nvl(section, site) AS site", "page", "given")
+
+
+def _classes(roles: DataFrame) -> DataFrame:
     return (
-        as_lookup(roles.join(broadcast_if_small(host_sizes), "host"))
-        .where(F.col("pages") >= MIN_PAGE_SHARE * F.col("host_pages"))
-        .groupBy("host", "vector", "pages", "occurrences")
+        as_lookup(roles)
+        .where("is_frequent")
+        .groupBy("site", "vector", "pages", "occurrences")
         .agg(
             F.expr("sort_array(collect_list(struct(place, struct(role, weight, repeats) AS token))).token AS tokens"),
             F.expr("bool_and(is_text) AS is_text"),
         )
         # Texts that recur without any markup of their own are a copied article, not a template.
         .where("NOT is_text")
-        .groupBy("host")
+        .groupBy("site")
         .agg(F.expr("sort_array(collect_list(struct(-pages, occurrences, tokens))).tokens AS classes"))
     )
 
 
+def _deduce(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """All pages, each under the innermost site that it belongs to, and the templates of the sites."""
+    sited = unfit = _sited(pages)
+    roles = _roles(unfit, None)
+    templates = [_classes(roles)]
+    # A section has less than MIN_PAGE_SHARE of its parent's pages, so this ends after a few passes.
+    while (sections := _sections(unfit, roles)) is not None:
+        sited, unfit = _into_sections(sited, sections), _into_sections(unfit, sections, "inner")
+        roles = _roles(unfit, roles)
+        templates.append(_classes(roles))
+    return sited, reduce(DataFrame.union, templates)
+
+
+def site_templates(pages: DataFrame) -> DataFrame:
+    """Per ``site`` with a template, its frequent equivalence ``classes`` as ``page_slots.Template`` describes them."""
+    return _deduce(pages)[1]
+
+
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """Add ``text``: the article in each page's ``html``, one block per line, with white space evened out.
 
@@ -101,16 +174,16 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """
 
     @F.arrow_udf("string")
-    def extract(hosts: pa.Array, htmls: pa.Array, classes: pa.Array) -> pa.Array:
+    def extract(sites: pa.Array, htmls: pa.Array, classes: pa.Array) -> pa.Array:
         known, texts = {}, []
-        for host, html, template in zip(hosts.to_pylist(), htmls, classes):
-            if host not in known:
-                known[host] = [[TemplateToken(**token) for token in tokens] for tokens in template.as_py() or ()]
-            texts.append(main_text(page_tokens(_decoded(html.as_py())), known[host]))
+        for site, html, template in zip(sites.to_pylist(), htmls, classes):
+            if site not in known:
+                known[site] = [[TemplateToken(**token) for token in tokens] for tokens in template.as_py() or ()]
+            texts.append(main_text(page_tokens(_decoded(html.as_py())), known[site]))
         return pa.array(texts, pa.string())
 
-    templates = broadcast_if_small(stored(site_templates(pages), "templates"))
-    rows = pages.select(url_host(F.col("url")).alias("host"), F.struct("*").alias("page"))
-    text = extract("host", F.col("page.html").cast("binary"), "classes")
-    page = F.col("page").withField("text", text).alias("page")
-    return rows.join(templates, "host", "left").select(page).select("page.*")
+    sited, templates = _deduce(pages)
+    templates = broadcast_if_small(stored(templates, "templates"))
+    text = extract("site", F.col("given.html").cast("binary"), "classes")
+    page = F.col("given").withField("text", text).alias("given")
+    return sited.join(templates, "site", "left").select(page).select("given.*")

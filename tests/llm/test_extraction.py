@@ -81,6 +81,26 @@ def test_the_template_finds_articles_that_no_single_page_reveals(spark):
     assert (len(paragraphs), len(remarks)) == (2, 6) and remarks[0].repeats and not frame[0].repeats
 
 
+def test_small_sections_of_a_host_get_their_own_templates(spark):
+    rng = random.Random(2)
+
+    def section_page(name, blocks):
+        return (
+            f"<div class=s><div class={name}a><h1>{blocks[0]}</h1><p>{blocks[1]}<h6>More from desk {name}</h6></div>"
+            f"<div class={name}b><p>{f'The terms of the {name} desk apply. ' * 40}</div></div>"
+        )
+
+    articles = [[prose(rng, 5), prose(rng, 40)] for _ in range(1000)]
+    # The last layout is on under a tenth even of the pages that share its outer box.
+    htmls = [unmarked_page(rng, blocks) for blocks in articles[:910]]
+    htmls += [section_page("x" if n < 83 else "y", blocks) for n, blocks in enumerate(articles[910:])]
+    # Copies of one article keep their text, even if they alone have some box.
+    articles += [articles[0]] * 8
+    htmls += [f"{unmarked_page(rng, articles[0])}<div class=v></div>" for _ in range(8)]
+    pages = spark.createDataFrame([(n, f"https://news.example.org/{n}", html) for n, html in enumerate(htmls)], PAGES)
+    assert dict(rows_of(extract_main_text(pages), "page_id", "text")) == dict(enumerate(map("\n".join, articles)))
+
+
 def test_odd_rows(spark):
     page = f"<nav>Menu</nav><div><p>{SENTENCE}</div>"
     rows = [(1, "http://copies.example.org/", page)] * 8 + [(None, None, page), (2, "no host", page)]
