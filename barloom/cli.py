@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from barloom.jobs.backfill import backfill_gaps
 from barloom.jobs.build import Build, BuildSpec, data_folder, report_folder
 from barloom.jobs.export import ASSETS, Export, ExportRange, ExportSpec, manifest_folder, merge_shard_manifests
-from barloom.jobs.lists import build_etf_list, check_code_list, read_calendars
+from barloom.jobs.lists import build_etf_list, check_code_list, convert_lines, read_calendars
 from barloom.jobs.overlay import cleared_bars, overlay_snapshot, repair_volume_units
 from barloom.jobs.promote import promote_files
 from barloom.jobs.release import (
@@ -55,7 +55,7 @@ OPTIONS = {
     "store": {"required": True, "help": "the store's root, which holds raw/, legacy/ and meta/"},
     "dataset": {"required": True, "help": "the data set's folder, which holds data/ and metadata/"},
     "responses": {"required": True, "help": "the provider's responses, as Parquet"},
-    "instruments": {"help": "the instrument list, as CSV"},
+    "instruments": {"help": "the instrument list, as CSV or from convert-list"},
     "codes": {"nargs": "+", "help": "codes to export in place of a list"},
     "asset": {"choices": ASSETS, "default": ASSETS[0]},
     "start": {"default": f"{PROVIDER_FIRST_DAY:%Y%m%d}", "help": "yyyyMMdd or yyyyMMddHHmmss"},
@@ -67,7 +67,7 @@ OPTIONS = {
     "retries": {"type": int, "default": RETRIES},
     "no-resume": {"action": "store_true", "help": "fetch even what has a valid receipt"},
     "overlay": {"metavar": "DATASET", "help": "also upsert the fetched bars into this data set"},
-    "manifest": {"help": "a manifest CSV; by default, the asset's latest"},
+    "manifest": {"help": "a manifest, as CSV or from convert-list; by default, the asset's latest"},
     "sample-rows": {"type": int, "help": "check only this many evenly spaced rows of each file"},
     "validated": {"action": "store_true", "help": "use only files that pass validation"},
     "overwrite": {"action": "store_true", "help": "rebuild the instruments that the snapshot already has"},
@@ -79,6 +79,7 @@ OPTIONS = {
     "allow-invalid-files": {"action": "store_true", "help": "release raw files even if they fail validation"},
     "funds": {"required": True, "help": "the fund list, as CSV"},
     "active": {"help": "the ETFs already being collected, as CSV"},
+    "csv": {"required": True, "help": "a list or manifest, as CSV"},
     "as-of": {"help": "yyyyMMdd; by default, today at the market"},
     "output": {"required": True, "help": "the folder to write to"},
     "remote": {"required": True, "help": "the URI of the remote copy"},
@@ -167,6 +168,11 @@ def etf_list(spark: SparkSession, options: Options) -> JobResult:
     return build_etf_list(spark, options.funds, options.active, options.output, options.as_of or _market_now()[:8])
 
 
+def convert_list(spark: SparkSession, options: Options) -> JobResult:
+    """Convert a large CSV list or manifest to Parquet parts."""
+    return convert_lines(spark, options.csv, options.output)
+
+
 def export(spark: SparkSession, options: Options) -> JobResult:
     """Turn the provider's responses into raw files, receipts and a manifest."""
     spec = _export_spec(options)
@@ -320,6 +326,7 @@ def query(spark: SparkSession, options: Options) -> JobResult:
 
 COMMANDS: dict[Command, str] = {
     etf_list: "funds active as-of output",
+    convert_list: "csv output",
     export: f"{EXPORT_OPTIONS} responses overlay",
     recover_manifest: EXPORT_OPTIONS,
     merge_shards: "store asset shard-count",

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from barloom.jobs.result import JobResult, if_any, only_row
 from barloom.operators.calendars import listed_days, search_documents
 from barloom.operators.universe import etf_list, parse_codes, status_counts
-from barloom.session import materialize, run_concurrently
-from barloom.sinks.reports import write_csv_report
+from barloom.session import file_tasks, materialize, run_concurrently
+from barloom.sinks.reports import write_csv_report, write_parquet_report
 from barloom.sources.lists import read_lines
 from barloom.storage import exists, write_json
 
@@ -36,6 +36,12 @@ def build_etf_list(spark: SparkSession, funds_csv: str, active_csv: str | None,
     return JobResult(etfs, summary)
 
 
+def convert_lines(spark: SparkSession, csv: str, output: str) -> JobResult:
+    """Publish a CSV list or manifest in ``output`` as numbered Parquet parts, which later jobs read in parallel."""
+    lines = write_parquet_report(read_lines(spark, csv).repartition(file_tasks(spark), "line_no"), output)
+    return JobResult(lines, {"lines": lines.count()})
+
+
 def check_code_list(codes: DataFrame) -> JobResult:
     """Parse an explicit list of ``ts_code`` values. Someone chose each of them, so one bad code refuses the list."""
     parsed = materialize(parse_codes(codes))

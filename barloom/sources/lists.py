@@ -1,9 +1,10 @@
-"""CSV lists, manifests and calendar documents."""
+"""Lists and manifests as CSV or Parquet, and calendar documents."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +13,7 @@ from barloom.functions.times import range_bound
 from barloom.schemas import TABLE_SCHEMAS, column_types
 from barloom.sinks.editions import latest_edition
 from barloom.sinks.reports import CSV_DIALECT
+from barloom.storage import locate
 
 # Spark reads a quoted empty cell as null too, unless null is said to be spelled like this, which no cell is.
 _NO_SUCH_CELL = chr(0xFFFF)
@@ -26,9 +28,30 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.csv(latest_edition(path), header=True, multiLine=True, nullValue=_NO_SUCH_CELL, **CSV_DIALECT)
 
 
+def _is_parquet(path: str) -> bool:
+    """Whether ``path`` is a file named ``*.parquet``, or a folder with such files."""
+    system, location = locate(path)
+    entries = [system.get_file_info(location)]
+    if entries[0].type == fs.FileType.Directory:
+        entries = system.get_file_info(fs.FileSelector(location))
+    return any(entry.extension == "parquet" for entry in entries)
+
+
+def _read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """Numbered lines with every column as text, as they would come from CSV."""
+    lines = spark.read.parquet(path)
+    if "line_no" not in lines.columns:
+        raise ValueError(f"{path} needs a line_no column, since Parquet is read in no set order")
+    return lines.selectExpr(*(f"string(`{column}`)" for column in lines.columns))
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``read_csv`` with a ``line_no`` that rises in file order, unless the file brings its own."""
-    lines = read_csv(spark, path)
+    """``read_csv`` with a ``line_no`` that rises in file order, unless the file brings its own.
+
+    Each CSV file is read by one task. A large list can be given as Parquet with a ``line_no``, which tasks share.
+    """
+    path = latest_edition(path)
+    lines = _read_parquet(spark, path) if _is_parquet(path) else read_csv(spark, path)
     if "line_no" in lines.columns:
         return lines.withColumn("line_no", F.col("line_no").cast("bigint"))
     # A multi-line CSV file is read by one task from top to bottom, and the low bits of this id count a task's rows.
@@ -51,7 +74,7 @@ def typed(cells: DataFrame, types: Mapping[str, str]) -> DataFrame:
 
 
 def read_manifest(spark: SparkSession, path: str) -> DataFrame:
-    """A manifest CSV with at least the columns of ``manifest_rows``. Further columns stay text.
+    """A manifest with at least the columns of ``manifest_rows``. Further columns stay text.
 
     The row count may also be headed ``rows``, as it is in receipts.
     """

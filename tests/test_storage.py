@@ -11,7 +11,7 @@ from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from barloom import session
+from barloom import cli, session
 from barloom.jobs.validate import audit_snapshot
 from barloom.operators.universe import listings, select_instruments
 from barloom.plans.builds import snapshot_write_audit
@@ -21,7 +21,7 @@ from barloom.sinks.keyed_table import KeyedTable
 from barloom.sinks.reports import write_csv_report
 from barloom.sinks.snapshot import Snapshot
 from barloom.sources.folders import list_files
-from barloom.sources.lists import read_csv, read_lines
+from barloom.sources.lists import read_csv, read_lines, read_manifest
 from tests.support import arrow_table, bar, day, file_states, frame, read_report, rows_of, sql_result
 
 
@@ -44,6 +44,24 @@ def test_list_in_several_files_is_ordered_by_file_name(spark, tmp_path):
     assert rows_of(listings(read_lines(spark, str(tmp_path)))) == [("600000", "SH", day("2002-02-02"), None, "D")]
 
 
+def test_a_converted_manifest_gives_the_same_lines_from_several_tasks(spark, tmp_path):
+    csv, parts = tmp_path / "manifest.csv", str(tmp_path / "parts")
+    lines = (f'{n:06}.SZ,{n},20250828093000,"a,\n""b""",,""\n' for n in range(200))
+    csv.write_text("ts_code,rows,requested_start,error,name,note.1\n" + "".join(lines))
+    assert cli.main(["convert-list", "--csv", str(csv), "--output", parts]) == 0
+    given, converted = read_manifest(spark, str(csv)), read_manifest(spark, parts)
+    assert converted.dtypes == given.dtypes and converted.orderBy("line_no").collect() == given.collect()
+    assert converted.select(F.spark_partition_id()).distinct().count() >= min(session.file_tasks(spark), 2)
+
+
+def test_a_parquet_list_must_bring_its_line_numbers(spark, folder):
+    pq.write_table(pa.table({"line_no": [7], "list_date": [20010101]}), f"{folder}/numbered.parquet")
+    assert rows_of(read_lines(spark, f"{folder}/numbered.parquet")) == [(7, "20010101")]
+    pq.write_table(pa.table({"list_date": [20010101]}), f"{folder}/plain.parquet")
+    with pytest.raises(ValueError, match="line_no"):
+        read_lines(spark, f"{folder}/plain.parquet")
+
+
 def test_an_empty_status_list_keeps_all(spark):
     rows = frame(spark, "universe_rows", [{"line_no": 1, "ts_code": "600000.SH", "status": "D"}])
     assert [select_instruments(rows, wanted).count() for wanted in (["L"], [""], ["l", " d"])] == [0, 1, 1]
