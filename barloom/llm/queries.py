@@ -48,14 +48,22 @@ def quality_model(docs: DataFrame, data_dir: str) -> AdditiveModel:
     return train_quality_model(docs, read_table(docs.sparkSession, data_dir, "labels").where(~is_held_out()))
 
 
-def sequence_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of ``docs`` lies in the packed sequences, with a checksum in place of its ids.
+def _checked_pieces(docs: DataFrame, tokenizer_dir: str | None) -> DataFrame:
+    tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    return token_pieces(docs, tokenizer_file, SEQUENCE_TOKENS, END_ID).withColumn("ids_crc32", F.crc32("ids"))
+
+
+def sequence_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each piece of ``docs`` with its token ``ids``, their checksum, and where it lies in the packed sequences.
 
     ``tokenizer_dir`` defaults to the environment's ``TOKENIZER_DIR``.
     """
-    tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    pieces = token_pieces(docs, tokenizer_file, SEQUENCE_TOKENS, END_ID)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return pack_pieces(_checked_pieces(docs, tokenizer_dir), SEQUENCE_TOKENS)
+
+
+def sequence_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """``sequence_pieces`` without the ``ids``, which are then neither stored nor shuffled."""
+    return pack_pieces(_checked_pieces(docs, tokenizer_dir).drop("ids"), SEQUENCE_TOKENS)
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from barloom.llm.decontamination import without_benchmark_items
 from barloom.llm.frames import stored
 from barloom.llm.near_duplicates import Similarity, without_near_duplicates
 from barloom.llm.quality import good_documents
-from barloom.llm.queries import QUALITY_THRESHOLD, REPEAT_BYTES, quality_model, read_table, sequence_layout
+from barloom.llm.queries import QUALITY_THRESHOLD, REPEAT_BYTES, quality_model, read_table, sequence_pieces
 from barloom.llm.repeats import without_repeats
 
 
@@ -39,8 +39,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and give each piece its sequence and offset."""
-    return sequence_layout(docs)
+    """Tokenize the documents and give each piece, with its token ids, its sequence and offset."""
+    return sequence_pieces(docs)
 
 
 STAGES = [

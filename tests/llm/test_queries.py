@@ -3,18 +3,22 @@
 import base64
 import hashlib
 import html
+import os
 import random
 import re
 import zlib
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from barloom.llm import queries, queries_sql
 from barloom.llm.frames import stored
-from tests.llm.support import prose, reworded, rows_of, sql_rows
+from barloom.llm.packing import packed_sequences
+from tests.llm.support import DOCS, prose, reworded, rows_of, sql_rows
 from tests.llm.test_repeats import brute_force
 
 
@@ -103,4 +107,18 @@ def test_each_pipeline_stage_removes_its_own_case_and_nothing_else(spark, folder
         assert frame.dtypes == given.dtypes and sorted(row.doc_id for row in frame.collect()) == sorted(left)
     texts[3] = f"{own} "
     assert rows_of(frame, "doc_id", "text", "n_chars") == sorted(((n, texts[n], len(texts[n])) for n in left), key=repr)
-    assert rows_of(corpus_pipeline.run(spark, folder)) == rows_of(queries.sequence_layout(frame))
+    packed = corpus_pipeline.run(spark, folder)
+    assert rows_of(packed.drop("ids")) == rows_of(queries.sequence_layout(frame))
+    assert all(zlib.crc32(row.ids) == row.ids_crc32 for row in packed.collect())
+
+
+def test_the_last_stage_yields_sequences_that_hold_the_token_ids(spark, folder):
+    rng = random.Random(1)
+    texts = [prose(rng, words) for words in (3, 40, 200, 900)]
+    pieces = corpus_pipeline.pack_sequences(spark, spark.createDataFrame(list(enumerate(texts)), DOCS), folder)
+    sequences = {row.sequence_id: np.frombuffer(row.ids, "<i4").tolist() for row in packed_sequences(pieces).collect()}
+    ids = [[] for _ in texts]
+    for row in pieces.orderBy("piece").collect():
+        ids[row.doc_id] += sequences[row.sequence_id][row.offset : row.offset + row.length]
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], queries.TOKENIZER_FILE))
+    assert ids == [[*tokenizer.encode(text, add_special_tokens=False).ids, queries.END_ID] for text in texts]
