@@ -11,10 +11,13 @@ from barloom.llm.additive_model import AdditiveModel
 from barloom.llm.decontamination import benchmark_matches
 from barloom.llm.extraction import extract_main_text
 from barloom.llm.frames import stored
+from barloom.llm.infilling import Infilling, fill_in_middle, restored_text
 from barloom.llm.near_duplicates import Similarity, near_duplicate_groups
 from barloom.llm.packing import pack_pieces
+from barloom.llm.pieces import decode_pieces, encode_pieces
 from barloom.llm.quality import quality_score, train_quality_model
 from barloom.llm.repeats import remove_repeats
+from barloom.llm.resampling import HashedNgrams, resample_towards
 from barloom.llm.sharding import assign_shards, shard_of
 from barloom.llm.tokens import token_pieces
 from barloom.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
@@ -25,6 +28,8 @@ from barloom.session import work_folder
 QUALITY_THRESHOLD = 0.7
 REPEAT_BYTES = 100
 TOKENIZER_FILE, END_ID, SEQUENCE_TOKENS = "byte_bpe_50k.json", 2, 1024
+PIECE_MODEL_FILE = "piece_bpe_32k.model"
+INFILLING = Infilling(seed=42, percent=50, suffix_first_percent=80)
 SHARDS = 8
 URL_RULES = (
     Rule(BLOCK, "net", "/"),
@@ -138,3 +143,32 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's URL is allowed, and by which rule. What no rule fits is allowed."""
     return judge_urls(read_table(spark, data_dir, "pages").select("page_id", "url"), URL_RULES).drop("url")
+
+
+def infilled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fill-in-the-middle form and cuts, with digests of its output and of the text restored from it."""
+    docs = fill_in_middle(read_table(spark, data_dir, "documents").select("doc_id", "text"), INFILLING)
+    return docs.select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored_text(F.col("output"), F.col("form"), INFILLING), 256).alias("restored_sha256"),
+    )
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's likeness to the benchmark, and its rank if it is among the quarter drawn by that."""
+    docs, target = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
+    return resample_towards(docs, target, 25, min_words=20, seed=7, ngrams=HashedNgrams(longest=2, buckets=10_000))
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of SentencePiece ids, with digests of the ids and of the text decoded from them."""
+    model_file = os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL_FILE)
+    encoded = encode_pieces(read_table(spark, data_dir, "documents").select("doc_id", "text"), model_file)
+    return decode_pieces(encoded.drop("text"), model_file).selectExpr(
+        "doc_id", "n_tokens", "sha2(ids, 256) AS ids_sha256", "sha2(decoded, 256) AS decoded_sha256"
+    )

@@ -59,3 +59,67 @@ SELECT page_id, u.host, u.path, r.host || r.path AS rule, coalesce(r.verdict, 'a
 FROM urls u LEFT JOIN rules r ON ends_with('.' || u.host, '.' || r.host) AND starts_with(u.path, r.path)
 QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(r.host || r.path) DESC) = 1
 """
+
+INFILLED_DOCUMENTS_SQL = r"""
+WITH drawn AS (
+    SELECT doc_id, coalesce(text, '') AS whole,
+        regexp_extract_all(whole, '[\x20\x09-\x0D]*[^\x20\x09-\x0D]+|[\x20\x09-\x0D]+') AS units, len(units) AS n,
+        [('0x' || substr(sha256('42:' || doc_id), place, 8))::BIGINT FOR place IN [1, 9, 17, 25]] AS h
+    FROM documents
+), placed AS (
+    SELECT *, least(h[1] % (n + 1), h[2] % (n + 1)) AS low, greatest(h[1] % (n + 1), h[2] % (n + 1)) AS high,
+        CASE WHEN whole = '' OR regexp_matches(whole, '<[PSM]>') OR h[3] % 100 >= 50 THEN 'plain'
+             WHEN h[4] % 100 < 80 THEN 'spm' ELSE 'psm' END AS form
+    FROM drawn
+), parts AS (
+    SELECT *, coalesce(array_to_string(units[1:low], ''), '') AS prefix,
+        coalesce(array_to_string(units[low + 1:high], ''), '') AS middle,
+        coalesce(array_to_string(units[high + 1:], ''), '') AS suffix
+    FROM placed
+)
+SELECT doc_id, n, form, if(form = 'plain', NULL, length(prefix)) AS prefix_chars,
+    if(form = 'plain', NULL, length(middle)) AS middle_chars,
+    sha256(CASE form WHEN 'psm' THEN concat('<P>', prefix, '<S>', suffix, '<M>', middle)
+                     WHEN 'spm' THEN concat('<S>', suffix, '<P>', prefix, '<M>', middle)
+                     ELSE whole END) AS output_sha256,
+    sha256(whole) AS restored_sha256
+FROM parts
+"""
+
+RESAMPLED_DOCUMENTS_SQL = r"""
+WITH worded AS MATERIALIZED (
+    SELECT doc_id, is_target, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+    FROM (SELECT doc_id, false AS is_target, text FROM documents UNION ALL SELECT NULL, true, text FROM benchmark)
+), features AS MATERIALIZED (
+    SELECT doc_id, is_target, unnest(if(following IS NULL, [word], [word, word || ' ' || following])) AS feature
+    FROM (SELECT doc_id, is_target, unnest(words) AS word, unnest(words[2:]) AS following FROM worded)
+), hashed AS MATERIALIZED (
+    -- CRC-32 bit by bit: each byte is mixed in at the first of its eight steps.
+    SELECT feature, xor(list_reduce(
+        flatten([[('0x' || byte)::BIGINT, 0, 0, 0, 0, 0, 0, 0] FOR byte IN regexp_extract_all(hex(feature), '..')]),
+        lambda crc, byte: xor(xor(crc, byte) >> 1, (xor(crc, byte) & 1) * '0xEDB88320'::BIGINT),
+        '0xFFFFFFFF'::BIGINT), '0xFFFFFFFF'::BIGINT) % 10000 AS bucket
+    FROM (SELECT DISTINCT feature FROM features)
+), gains AS (
+    SELECT bucket,
+        floor(1000 * ln((t + 1) * (sum(s) OVER () + 10000) / ((s + 1) * (sum(t) OVER () + 10000))))::BIGINT AS gain
+    FROM (SELECT bucket, sum((NOT is_target)::INT)::DOUBLE AS s, sum(is_target::INT)::DOUBLE AS t
+          FROM features JOIN hashed USING (feature) GROUP BY bucket)
+), weights AS (
+    SELECT doc_id, count(*) AS n, floor(sum(gain) / count(*))::BIGINT AS mean
+    FROM features JOIN hashed USING (feature) JOIN gains USING (bucket)
+    GROUP BY doc_id
+), scores AS (
+    SELECT doc_id, len(words) >= 20 AS is_eligible, coalesce(n, 0) AS n_features, coalesce(mean, 0) AS weight,
+        (('0x' || left(sha256('7:' || doc_id), 8))::BIGINT + 0.5::DOUBLE) / 4294967296 AS uniform,
+        weight + floor(-1000 * ln(-ln(uniform)))::BIGINT AS score
+    FROM worded LEFT JOIN weights USING (doc_id)
+    WHERE NOT is_target
+)
+SELECT doc_id, n_features, weight, score, if(is_eligible AND place <= 25 * eligible // 100, place, NULL) AS rank
+FROM (SELECT *, row_number() OVER (PARTITION BY is_eligible ORDER BY score DESC, doc_id) AS place,
+          count(*) OVER (PARTITION BY is_eligible) AS eligible
+      FROM scores)
+"""

@@ -3,6 +3,8 @@
 import random
 
 import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
 
 DOCS = "doc_id long, text string"
 _SYLLABLES = "ka lo mi ne ru sa ti vo ber dan fel gor hin jus pra ste é ün ño".split()
@@ -35,7 +37,14 @@ def rows_of(frame, *columns):
     return sorted(map(tuple, (frame.select(*columns) if columns else frame).collect()), key=repr)
 
 
-def sql_rows(sql: str, data_dir: str, table: str):
+def sql_rows(sql: str, data_dir: str, *tables: str):
     with duckdb.connect() as connection:
-        connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{data_dir}/{table}.parquet'")
+        for table in tables:
+            connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{data_dir}/{table}.parquet'")
         return sorted(connection.execute(sql).fetchall(), key=repr)
+
+
+def write_texts(folder: str, table: str, texts: list) -> None:
+    """A table of texts, numbered from -3 in ``doc_id``."""
+    columns = {"doc_id": pa.array(range(-3, len(texts) - 3), pa.int64()), "text": pa.array(texts, pa.string())}
+    pq.write_table(pa.table(columns), f"{folder}/{table}.parquet")
