@@ -134,9 +134,10 @@ def _classes(roles: DataFrame) -> DataFrame:
     return (
         as_lookup(roles)
         .where("is_frequent")
+        .withColumn("token", F.struct(*TemplateToken._fields))
         .groupBy("site", "vector", "pages", "occurrences")
         .agg(
-            F.expr("sort_array(collect_list(struct(place, struct(role, weight, repeats) AS token))).token AS tokens"),
+            F.expr("sort_array(collect_list(struct(place, token))).token AS tokens"),
             F.expr("bool_and(is_text) AS is_text"),
         )
         # Texts that recur without any markup of their own are a copied article, not a template.
@@ -170,7 +171,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts and comments are left out. A page whose host
     has no template, or whose ``url`` is null or has no host, is judged by its own markup alone. Null or empty
     ``html``, or a page without an article, gives an empty text. Of slots that weigh the same, the first wins. Every
-    row gets its own result, repeated or not; other columns stay, and a column ``text`` is replaced.
+    row gets its own result, repeated or not; other columns stay, and a column ``text`` is replaced. A page of any
+    length is read whole, a character reference beyond Unicode gives U+FFFD, and an empty table stays empty.
     """
 
     @F.arrow_udf("string")

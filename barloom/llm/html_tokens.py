@@ -9,6 +9,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from dataclasses import dataclass
+from functools import lru_cache
 from html import unescape
 from typing import NamedTuple
 
@@ -28,19 +29,28 @@ _IGNORED = frozenset("area base body col embed head html img input link meta par
 _CELLS, _TERMS = {"td", "th"}, {"dd", "dt"}
 _CLOSES_SIBLING = {"li": {"li"}, "dd": _TERMS, "dt": _TERMS, "td": _CELLS, "th": _CELLS, "tr": {"tr", *_CELLS}}
 
-# Elements, attributes, and words of classes and ids by which pages mark what is not their content.
+# Elements, attributes, and words of classes and ids by which pages mark what is not their content. The layout words
+# may stand beside those in a name, as in ``share-bar``. With any other word, as in ``share-price``, it marks nothing.
 FURNITURE_TAGS = frozenset("aside button dialog footer header label menu nav select svg template".split())
 _FURNITURE_ATTRIBUTES = re.compile(
     r"""display\s*:\s*none|aria-hidden\s*=\s*["']?true|^(?:[^"']*(?:"[^"]*"|'[^']*'))*[^"']*\shidden(?:[\s=]|$)"""
     r"""|\srole\s*=\s*["']?(?:alert|banner|complementary|contentinfo|dialog|menu|navigation|search)"""
 )
-_FURNITURE_WORDS = re.compile(
-    r"(?<![a-z])(?<!has-)(?<!with-)(?<!no-)(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|footer"
-    r"|header|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|pagination|popup|promo|related|replies"
-    r"|reply|share|sidebar|social|sponsor\w*|subscribe|widget)(?![a-z])"
+_FURNITURE_WORDS = frozenset(
+    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie "
+    "cookies footer header masthead menu modal nav navbar navigation newsletter notice pagination popup promo related "
+    "replies reply share sidebar social sponsor sponsored sponsors subscribe widget".split()
+)
+_LAYOUT_WORDS = frozenset(
+    "area article articles author bar block body bottom box btn button buttons col column container content form "
+    "global icon icons inline inner item items left link links list main media meta outer overlay page panel post "
+    "posts primary reader right row secondary section side signup site slot stories text thread tools top unit user "
+    "wrap wrapper".split()
 )
 _NAMES = re.compile(r"""\s(?:class|id)\s*=\s*("[^"]*"|'[^']*'|\S+)""")
 _FIRST_NAME = re.compile(r"[a-z_-]+")
+# Eight digits are beyond Unicode already, and Python refuses to read thousands.
+_DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 _ATTRIBUTES = r"""(?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*"""
 _MARKUP = re.compile(
@@ -84,6 +94,17 @@ def _role(parent: int, what: str) -> int:
     return xxh3_64_intdigest(what.encode(), parent) >> 1
 
 
+@lru_cache(maxsize=4096)
+def _names_furniture(names: str) -> bool:
+    """Whether one of an element's classes or ids, taken whole, is a name for furniture."""
+    others = (set(re.findall("[a-z]+", name)) - _LAYOUT_WORDS for name in names.split())
+    return any(words and words <= _FURNITURE_WORDS for words in others)
+
+
+def _unescaped(text: str) -> str:
+    return unescape(_DECIMAL_REFERENCE.sub(r"&#\1", text) if "&#" in text else text)
+
+
 class _Reader:
     """Builds the tokens from tags and texts, closing elements where browsers imply it."""
 
@@ -95,7 +116,7 @@ class _Reader:
 
     def text(self, text: str) -> None:
         if not self.stack[-1].is_muted:
-            self.parts.append(text := unescape(text))
+            self.parts.append(text := _unescaped(text))
             self.linked += len(text) * self.stack[-1].in_link
 
     def end_block(self) -> None:
@@ -119,7 +140,7 @@ class _Reader:
     def open(self, tag: str, attributes: str) -> None:
         names = " ".join(_NAMES.findall(attributes))
         is_furniture = tag in FURNITURE_TAGS or tag == "form"
-        if attributes and (_FURNITURE_WORDS.search(names) or _FURNITURE_ATTRIBUTES.search(attributes)):
+        if attributes and (_names_furniture(names) or _FURNITURE_ATTRIBUTES.search(attributes)):
             is_furniture = True
         if tag in _BLOCKS:
             self.end_block()

@@ -5,6 +5,7 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Sequence
+from itertools import dropwhile
 from typing import NamedTuple
 
 from barloom.llm.html_tokens import CONTAINERS, FURNITURE_TAGS, Element, Token
@@ -13,18 +14,21 @@ from barloom.llm.html_tokens import CONTAINERS, FURNITURE_TAGS, Element, Token
 _RECORD_SHARE = 0.3
 # How much more a slot counts where the page itself marks it as content.
 _CONTENT_TAGS, _CONTENT_BONUS = ("article", "main"), 3
+# Pages that differ in less prose than this on average, such as a date, are copies of one page and not articles.
+_ARTICLE_CHARS = 80
 
 
 class TemplateToken(NamedTuple):
     """A member of an equivalence class.
 
     ``weight`` is the prose per page that a container holds or a text is. ``repeats`` says that pages hold the token
-    a varying number of times.
+    a varying number of times, and ``pages`` is how many hold it.
     """
 
     role: int
     weight: float
     repeats: bool
+    pages: int = 1
 
 
 # The equivalence classes of a site, outer ones first, each with its tokens in order.
@@ -80,20 +84,46 @@ def _furniture(tokens: Sequence[Token], elements: Sequence[Element]) -> set[Elem
     return found
 
 
-def _main_slot(
-    tokens: Sequence[Token], elements: Sequence[Element], fitted: dict[int, TemplateToken]
-) -> Element | None:
-    """The container with the most prose that is not the template's own.
+class _Slot(NamedTuple):
+    """The ``element`` with the article, its ``weight`` in prose, and the ``records`` in it that are not part of it."""
+
+    element: Element
+    weight: float
+    records: list[Element]
+
+
+def _containers(elements: Sequence[Element]) -> dict[Element, Element]:
+    """The innermost container of each element."""
+    slot: dict[Element, Element] = {}
+    for element in elements:
+        slot[element] = element if element.tag in CONTAINERS else slot[element.parent]
+    return slot
+
+
+def _without_copied_texts(
+    tokens: Sequence[Token], slot: dict[Element, Element], fitted: dict[int, TemplateToken]
+) -> dict[int, TemplateToken]:
+    """``fitted`` less the texts that fill most of a container on a minority of its pages: a story with many copies."""
+    rare, balance = defaultdict(list), Counter()
+    for place, token in enumerate(tokens):
+        if token.text and (home := slot.get(token.element)) and home.first in fitted:
+            is_rare = place in fitted and 2 * fitted[place].pages <= fitted[home.first].pages
+            rare[home] += [place] * is_rare
+            balance[home] += token.prose if is_rare else -token.prose
+    copied = {place for home, places in rare.items() if balance[home] > 0 for place in places}
+    return {place: member for place, member in fitted.items() if place not in copied}
+
+
+def _main_slot(tokens: Sequence[Token], slot: dict[Element, Element], fitted: dict[int, TemplateToken]) -> _Slot | None:
+    """The container with the most prose that is not the template's own, or the content element around it.
 
     A container that the template has once is weighed over the whole site, so that it also wins on a page whose
     article is short or missing. Any other is weighed on this page.
     """
-    slot: dict[Element, Element] = {}
     content: dict[Element | None, Element | None] = {None: None}
-    for element in elements:
-        slot[element] = element if element.tag in CONTAINERS else slot[element.parent]
+    for element in slot:
         content[element] = element if element.tag in _CONTENT_TAGS else content[element.parent]
-    containers = [element for element in elements if element.tag in CONTAINERS]
+    containers = [element for element in slot if element.tag in CONTAINERS]
     counts = Counter(element.role for element in containers)
     known = {element: fitted[element.first] for element in containers if element.first in fitted}
     usual = {element for element, member in known.items() if not member.repeats and counts[element.role] == 1}
@@ -105,17 +135,33 @@ def _main_slot(
                 weights[home] -= fitted[place].weight if place in fitted else 0
             elif place not in fitted:
                 weights[home] += token.prose
+    records = []
     for element in reversed(containers[1:]):
         is_listed = known[element].repeats if element in known else counts[element.role] > 1
         is_paragraph = element.last - element.first <= 2
         if is_listed and (is_paragraph or element.name or element.tag == "section"):
             share = 1 if is_paragraph or element.tag == "section" else _RECORD_SHARE
             weights[slot[element.parent]] += share * weights.pop(element)
+            records += [element] * (share < 1)
 
     best = max(weights, key=lambda element: weights[element] * (_CONTENT_BONUS if content[element] else 1))
     if weights[best] < 1e-6:
         return None
-    return content[best] if content[best] and content[best].tag == "article" else best
+    main = content[best] or best
+    beside = [record for record in records if main.tag == "main" and not best.first < record.first < best.last]
+    return _Slot(main, weights[best], beside)
+
+
+def _is_one_story(tokens: Sequence[Token], fitted: dict[int, TemplateToken], chosen: _Slot, alone: Element) -> bool:
+    """Whether the site's pages are near copies of one, so that its template has swallowed the article.
+
+    ``alone`` holds the article if the page is judged without the template, and ``chosen`` if it is judged with it.
+    """
+    members = [(tokens[place], member) for place, member in fitted.items() if alone.first <= place < alone.last]
+    fixed = sum(member.weight for token, member in members if token.text)
+    usual = sum(member.weight for member in {member for token, member in members if not token.text})
+    is_plain_choice = alone is chosen.element or alone.tag in _CONTENT_TAGS or chosen.weight < _ARTICLE_CHARS
+    return 2 * fixed > usual and is_plain_choice
 
 
 def main_text(tokens: Sequence[Token], template: Template = ()) -> str:
@@ -123,22 +169,26 @@ def main_text(tokens: Sequence[Token], template: Template = ()) -> str:
     fitted = fit_template(tokens, template)
     elements = [token.element for place, token in enumerate(tokens) if token.element.first == place]
     furniture = _furniture(tokens, elements)
-    main = _main_slot(tokens, [element for element in elements if element not in furniture], fitted)
-    if main is None:
-        # Where all pages are copies of one, the article looks like part of the template.
+    slot = _containers([element for element in elements if element not in furniture])
+    if has_fixed_prose := any(tokens[place].prose and tokens[place].element in slot for place in fitted):
+        fitted = _without_copied_texts(tokens, slot, fitted)
+    chosen = _main_slot(tokens, slot, fitted)
+    if chosen is None:
         return main_text(tokens) if fitted else ""
+    if has_fixed_prose and _is_one_story(tokens, fitted, chosen, _main_slot(tokens, slot, {}).element):
+        return main_text(tokens)
 
+    main, left_out = chosen.element, set(chosen.records)
+    left_out.update(element for element in elements if element.parent in left_out)
     blocks = {
         place: token
         for place, token in enumerate(tokens[: main.last])
-        if token.text and place not in fitted
+        if token.text and place not in fitted and token.element not in left_out
         if token.element not in furniture or (token.element.tag == "h1" and main.parent and place > main.first)
     }
-    earlier = [token for place, token in blocks.items() if place < main.first]
+    headline = [token for place, token in blocks.items() if place < main.first][-1:]
     inside = [token for place, token in blocks.items() if place > main.first]
-    # A kind of block that is nearly all links, other than paragraphs and headings, is a menu.
-    prose: Counter[int] = Counter()
-    for token in inside:
-        prose[token.element.role] += 1 if token.element.tag[0] in "ph" else 4 * token.prose - len(token.text)
-    headline = [token for token in earlier[-1:] if token.element.tag == "h1"]
-    return "\n".join(token.text for token in headline + [token for token in inside if prose[token.element.role] > 0])
+    if main.tag != "article":
+        # Links that come before any prose or heading are a menu. Later ones, such as sources, belong to the text.
+        inside = dropwhile(lambda one: one.element.tag[0] not in "ph" and 4 * one.prose <= len(one.text), inside)
+    return "\n".join(token.text for token in (*(token for token in headline if token.element.tag == "h1"), *inside))

@@ -1,11 +1,12 @@
 import random
+from collections import Counter, defaultdict
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from barloom.llm.extraction import extract_main_text, site_templates
+from barloom.llm.extraction import MIN_TEXT_PAGES, extract_main_text, site_templates
 from barloom.llm.html_tokens import page_tokens
 from barloom.llm.page_slots import TemplateToken, fit_template, main_text
 from tests.llm.support import prose, rows_of
@@ -32,6 +33,14 @@ MARKUP = "<p> </p> <div> </div> <li> <td> <tr> <a> </a> <nav> <h1> < > <!-- <b x
         (f"<div><ul><li><a>Home</a><li><a>News</a></ul><p>{SENTENCE}<p><a>A link</a></div>", f"{SENTENCE}\nA link"),
         (f"<div class=x><section><h2>One</h2></section><section><p>{SENTENCE}</section></div>", f"One\n{SENTENCE}"),
         (f"<table><tr><td><a>Home</a><td><p>{SENTENCE}<p>More.</table>", f"{SENTENCE}\nMore."),
+        ("<p>closed at <span class='share-price'>41.20</span> today", "closed at 41.20 today"),
+        ("<article><h2 id='social-impact'>A</h2><section id='related-work'><p>B</section></article>", "A\nB"),
+        (f"<h1>Title</h1><article class='post tag-cookies'><p>{SENTENCE}</article>", f"Title\n{SENTENCE}"),
+        (f"<main><h1>T</h1><div class=lead>Lead</div><div class=body><p>{SENTENCE}</div>", f"T\nLead\n{SENTENCE}"),
+        (f"<main><div class=b><p>{SENTENCE}</div>{'<div class=e><h4>Kim</h4><p>Hi</div>' * 2}</main>", SENTENCE),
+        (f"<article><p>{SENTENCE}<ul><li><a>One</a><li><a>Two</a></ul></article>", f"{SENTENCE}\nOne\nTwo"),
+        (f"<div><p>{SENTENCE}<ul><li><a>A source</a></ul><ul class=related-links><li>No", f"{SENTENCE}\nA source"),
+        pytest.param(f"a&#{'7' * 5000};b&#{'0' * 5000}65;&#x{'f' * 5000};", "a\ufffdbA\ufffd", id="references"),
         pytest.param("<div>" * 5000 + "deep", "deep", id="deep"),
     ],
 )
@@ -101,6 +110,40 @@ def test_small_sections_of_a_host_get_their_own_templates(spark):
     assert dict(rows_of(extract_main_text(pages), "page_id", "text")) == dict(enumerate(map("\n".join, articles)))
 
 
+def test_classes_equal_a_grouping_by_spelled_out_occurrence_vectors(spark):
+    rng = random.Random(3)
+    htmls = [unmarked_page(rng, [prose(rng, 9) for _ in range(rng.randint(1, 5))]) for _ in range(20)]
+    htmls = [html + "<dl><dt>Box<dd>on some pages</dl>" * (n % 3) for n, html in enumerate(htmls)]
+    counts = [Counter((token.role, bool(token.text)) for token in page_tokens(html)) for html in htmls]
+    groups = defaultdict(dict)
+    for role, is_text in set().union(*counts):
+        vector = tuple(page[role, is_text] for page in counts)
+        if sum(map(bool, vector)) >= (MIN_TEXT_PAGES if is_text else 2):
+            groups[vector][role] = is_text
+    pages = spark.createDataFrame([(n, "https://example.org/", html) for n, html in enumerate(htmls)], PAGES)
+    classes = {frozenset(token.role for token in tokens) for tokens in site_templates(pages).first().classes}
+    assert classes == {frozenset(roles) for roles in groups.values() if not all(roles.values())} and len(classes) == 4
+
+
+def test_many_versions_of_a_story_do_not_turn_it_into_template(spark):
+    rng = random.Random(4)
+    story, rows = prose(rng, 100), []
+    layouts = {
+        "marked": ("<article><p>{0}<p>{1}</article><div class=c><p>{2}</div>", "{0}\n{1}"),
+        "unmarked": ("<div class=b><p>{0}<p>{1}</div>", "{0}\n{1}"),
+        "dated-apart": ("<div class=a><p>{1}</div><div class=b><p>{0}</div>", "{0}"),
+        "among-others": ("<div class=b><blockquote>{0}</blockquote><p>{1}<h6>Tell all!</h6></div>", "{0}\n{1}"),
+    }
+    for host, forms in layouts.items():
+        for version in range(7):
+            parts = story, f"Updated {version} May.", prose(rng, 20)
+            rows.append((f"https://{host}/", *(form.format(*parts) for form in forms)))
+    for text in (prose(rng, 400) for _ in range(20)):
+        rows.append(("https://among-others/", f"<div class=b><p>{text}<h6>Tell all!</h6></div>", text))
+    pages = spark.createDataFrame(rows, "url string, html string, article string")
+    assert rows_of(extract_main_text(pages).where("text != article"), "url", "text") == []
+
+
 def test_odd_rows(spark):
     page = f"<nav>Menu</nav><div><p>{SENTENCE}</div>"
     rows = [(1, "http://copies.example.org/", page)] * 8 + [(None, None, page), (2, "no host", page)]
