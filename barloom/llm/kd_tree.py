@@ -7,6 +7,8 @@ import numpy as np
 from barloom.llm.arrays import changes
 
 NO_SCORE = np.iinfo(np.int64).min
+# This, or its negative, stands for any score that 64 bits cannot hold.
+OVERFLOW = np.iinfo(np.int64).max
 # Doubles hold every integer below this, so products and sums that stay below it are exact.
 _EXACT_DOUBLES = 2.0**52
 
@@ -33,7 +35,7 @@ class KdTree:
     def _bounds(self, queries: np.ndarray, nodes: np.ndarray) -> np.ndarray:
         """The most that each query can score anywhere in its node's box, raised by more than any rounding error."""
         corners = np.maximum(queries * self.low[nodes], queries * self.high[nodes])
-        return corners.sum(axis=1) + 1e-9 * np.abs(corners).sum(axis=1)
+        return np.maximum(corners.sum(axis=1) + 1e-9 * np.abs(corners).sum(axis=1), -OVERFLOW)
 
     def search(
         self, query_ids: np.ndarray, queries: np.ndarray, k: int, floors: np.ndarray, skip_own: bool
@@ -44,9 +46,9 @@ class KdTree:
         every query takes the node with the highest bound from its own frontier. It stops when that bound falls
         below its floor, which rises with its k-th score.
         """
-        reach = np.abs(queries) @ np.maximum(-self.low[0], self.high[0])
-        number = np.float64 if reach.max(initial=0) < _EXACT_DOUBLES else np.int64
-        vectors, queries = self.vectors.astype(number), queries.astype(number)
+        reach = (np.abs(queries.astype(float)) @ np.maximum(-self.low[0], self.high[0])).max(initial=0)
+        number = np.float64 if reach < _EXACT_DOUBLES else np.int64 if reach < OVERFLOW / 2 else object
+        vectors, factors, queries = self.vectors.astype(number), queries.astype(number), queries.astype(float)
         leaves = [vectors[rows].T for rows in self.rows[self.first_leaf :]]
         leaf_ids = np.zeros((len(leaves), max(leaf.shape[1] for leaf in leaves)), np.int64)
         for leaf, rows in enumerate(self.rows[self.first_leaf :]):
@@ -75,7 +77,8 @@ class KdTree:
             cuts = np.flatnonzero(changes(at)).tolist()
             for start, stop in zip(cuts, [*cuts[1:], len(at)]):
                 leaf = leaves[at[start]]
-                scores[start:stop, : leaf.shape[1]] = queries[askers[start:stop]] @ leaf
+                exact = factors[askers[start:stop]] @ leaf
+                scores[start:stop, : leaf.shape[1]] = exact.clip(-OVERFLOW, OVERFLOW) if number is object else exact
             counts = scores >= floors[askers, None]
             if skip_own:
                 counts &= ids != query_ids[askers, None]

@@ -1,71 +1,101 @@
 """Exact top-k search by inner product, with one KD-tree per shard.
 
-Vectors are dealt into shards and queries into blocks, both of a bounded size, and one task searches one shard for
-one block. Nothing is broadcast. Each block first searches a single shard. The k-th score found there goes with each
-query to all other shards, where it prunes the trees and holds back results that could not make the final list.
+Vectors are dealt into shards of a bounded size, and each shard's tree is built once and left in the shared folder.
+Tasks then stream the queries past their tree from there, block by block, so the vectors are shuffled once and nothing
+is broadcast. Each query first searches a single shard. The k-th score found there goes with it to all other shards,
+where it prunes the trees and holds back results that could not make the final list.
 """
 
 from __future__ import annotations
 
 import math
+import uuid
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.dataset as ds
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barloom.llm.arrays import owners, ranges
+from barloom.llm.arrays import owners, ranges, releasing_memory
 from barloom.llm.frames import one_per_id, stored
-from barloom.llm.kd_tree import NO_SCORE, KdTree
+from barloom.llm.kd_tree import NO_SCORE, OVERFLOW, KdTree
 from barloom.operators.ordered import first_rows
-
-# No inner product of two vectors with a squared length below this overflows 64 bits.
-_MAX_SQUARED_LENGTH = 9.2e18
+from barloom.session import file_tasks, work_folder
+from barloom.storage import locate, make_folder, qualified
 
 
 def quantize(vector: Column, scale: int) -> Column:
-    """Each component x as the integer floor(scale * x); null where x is null, not finite or beyond 64 bits."""
+    """Each component x as the integer floor(scale * x). A vector with a null or not finite component is null.
+
+    In any other vector, a component beyond 64 bits is an error.
+    """
 
     def component(x: Column) -> Column:
         scaled = x.cast("double") * scale
-        return F.when(F.abs(scaled) < 2.0**63, F.floor(scaled))
+        refusal = F.raise_error(f"a component times {scale} is beyond 64 bits")
+        return F.when(F.abs(scaled) < 2.0**63, F.floor(scaled)).otherwise(refusal)
 
-    return F.transform(vector, component)
+    return F.when(F.forall(vector, lambda x: F.abs(x.cast("double")) < math.inf), F.transform(vector, component))
 
 
 def _usable(frame: DataFrame, id_column: str) -> DataFrame:
-    squared_length = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
     rows = frame.select(F.col(id_column).cast("long").alias("id"), F.col("vector").cast("array<long>"))
-    return one_per_id(rows, "id", "vector").where(squared_length < _MAX_SQUARED_LENGTH)
-
-
-def _matrices(*columns: pa.ChunkedArray) -> list[np.ndarray]:
-    """Columns of vectors as matrices of one width, filled up with zeros."""
-    lists = [column.combine_chunks() for column in columns]
-    lengths = [vectors.value_lengths().to_numpy() for vectors in lists]
-    width = max(counts.max(initial=1) for counts in lengths)
-    matrices = [np.zeros((len(counts), width), np.int64) for counts in lengths]
-    for matrix, vectors, counts in zip(matrices, lists, lengths):
-        matrix[owners(counts), ranges(0, counts)] = vectors.flatten().to_numpy()
-    return matrices
-
-
-def _search_tiles(vectors: DataFrame, queries: DataFrame, k: int, skip_own: bool, leaf_rows: int) -> DataFrame:
-    """The best ``vectors`` for the ``queries`` with the same ``shard`` and ``block``."""
-
-    def search(shard: pa.Table, block: pa.Table) -> pa.Table:
-        columns = [np.empty(0, np.int64)] * 3
-        if len(shard) and len(block):
-            points, asked = _matrices(shard["vector"], block["vector"])
-            query_ids, floors = block["id"].to_numpy(), block["floor"].fill_null(NO_SCORE).to_numpy()
-            tree = KdTree(shard["id"].to_numpy(), points, leaf_rows)
-            ids, scores, _ = tree.search(query_ids, asked, k, floors, skip_own)
-            found = scores != NO_SCORE
-            columns = [query_ids[np.nonzero(found)[0]], ids[found], scores[found]]
-        return pa.table(columns, ["query_id", "vec_id", "score"])
-
-    tiles = vectors.groupBy("shard", "block").cogroup(queries.groupBy("shard", "block"))
-    return tiles.applyInArrow(search, "query_id long, vec_id long, score long")
+    return one_per_id(rows, "id", "vector").where(F.forall("vector", F.isnotnull))
+
+
+def _matrix(vectors: pa.Array, width: int | None = None) -> np.ndarray:
+    """Vectors as the rows of a matrix, filled up with zeros to the longest, or cut or filled up to ``width``."""
+    lengths = vectors.value_lengths().to_numpy()
+    matrix = np.zeros((len(lengths), lengths.max(initial=width or 1)), np.int64)
+    matrix[owners(lengths), ranges(0, lengths)] = vectors.flatten().to_numpy()
+    return matrix[:, :width]
+
+
+def _stored_trees(vectors: DataFrame, leaf_rows: int) -> DataFrame:
+    """Per ``shard``, the ``path`` of a file with its tree."""
+    folder = qualified(work_folder(vectors.sparkSession, "trees"))
+    make_folder(folder)
+
+    def build(shard: pa.Table) -> pa.Table:
+        tree = KdTree(shard["id"].to_numpy(), _matrix(shard["vector"].combine_chunks()), leaf_rows)
+        # Each attempt at a task has its own file, so a torn one is never read.
+        system, location = locate(path := f"{folder}/{uuid.uuid4().hex}")
+        with system.open_output_stream(location, compression="zstd") as stream:
+            stream.write(cloudpickle.dumps(tree))
+        return pa.table({"shard": shard["shard"][:1], "path": [path]})
+
+    shards = vectors.repartition(file_tasks(vectors.sparkSession), "shard").groupBy("shard")
+    return stored(shards.applyInArrow(build, "shard int, path string"), "tree-paths")
+
+
+def _search(trees: DataFrame, queries: DataFrame, k: int, skip_own: bool, block_rows: int, at_home: bool) -> DataFrame:
+    """What ``queries`` find at or above their ``floor``: in the shard that is their ``home``, or else in all others."""
+    folder = qualified(work_folder(queries.sparkSession, "queries"))
+    queries.hint("rebalance", "home").sortWithinPartitions("home").write.parquet(folder, compression="zstd")
+
+    @releasing_memory
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, location = locate(folder)
+        for shard in (row for batch in batches for row in batch.to_pylist()):
+            with system.open_input_stream(locate(shard["path"])[1], compression="zstd") as stream:
+                tree = cloudpickle.loads(stream.read())
+            is_home = pc.field("home") == shard["shard"]
+            options = {"filter": is_home if at_home else ~is_home, "batch_size": block_rows, "use_threads": False}
+            files = ds.dataset(location, filesystem=system).get_fragments()
+            for block in filter(len, (block for file in files for block in file.to_batches(**options))):
+                query_ids, floors = block["id"].to_numpy(), block["floor"].fill_null(NO_SCORE).to_numpy()
+                asked = _matrix(block["vector"], tree.vectors.shape[1])
+                ids, scores, _ = tree.search(query_ids, asked, k, floors, skip_own)
+                found = scores != NO_SCORE
+                columns = [query_ids[np.nonzero(found)[0]], ids[found], scores[found]]
+                yield pa.record_batch(columns, ["query_id", "vec_id", "score"])
+
+    spread = trees.repartition(file_tasks(trees.sparkSession))
+    return spread.mapInArrow(search, "query_id long, vec_id long, score long")
 
 
 def top_inner_products(
@@ -84,31 +114,23 @@ def top_inner_products(
     ``quantize``). Other columns are ignored. Ties go to the smaller ``vec_id``, and with ``skip_own`` a query never
     finds the row of its own id. With fewer than ``k`` candidates a query gets them all, and with none, no row.
 
-    A row takes no part if its id, its vector or a component is null, or if the vector is so long that scores could
-    overflow. Of rows that share an id, the least vector counts. A shorter vector goes on with zeros.
+    A row takes no part if its id, its vector or a component is null. Of rows that share an id, the least vector
+    counts. A shorter vector goes on with zeros. Vectors may have any length; only a score that is beyond 64 bits and
+    among a query's best is an error.
     """
     if k < 1:
         raise ValueError(f"k must be positive, not {k}")
-    vectors, queries = stored(_usable(vectors, "vec_id"), "vectors"), stored(_usable(queries, "query_id"), "queries")
-    shards, blocks = max(math.ceil(vectors.count() / shard_rows), 1), max(math.ceil(queries.count() / block_rows), 1)
-
-    def dealt(parts: int) -> Column:
-        return F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int")
-
-    def every(parts: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
+    vectors, queries = stored(_usable(vectors, "vec_id"), "vectors"), _usable(queries, "query_id")
+    shards = max(math.ceil(vectors.count() / shard_rows), 1)
+    dealt = F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int")
+    trees, queries = _stored_trees(vectors.withColumn("shard", dealt), leaf_rows), queries.withColumn("home", dealt)
 
-    is_first = F.col("shard") == F.col("block") % shards
-    vectors = vectors.withColumn("shard", dealt(shards)).withColumn("block", every(blocks))
-    queries = queries.withColumn("block", dealt(blocks))
-    unbounded = queries.withColumns({"shard": F.col("block") % shards, "floor": F.lit(None).cast("long")})
-    found = _search_tiles(vectors.where(is_first), unbounded, k, skip_own, leaf_rows)
+    found = _search(trees, queries.withColumn("floor", F.lit(None).cast("long")), k, skip_own, block_rows, at_home=True)
     if shards > 1:
         found = stored(found, "first-hits")
-        floors = found.groupBy(F.col("query_id").alias("id")).agg(
-            F.when(F.count("*") == k, F.min("score")).alias("floor")
-        )
-        bounded = queries.join(floors, "id", "left").withColumn("shard", every(shards))
-        found = found.union(_search_tiles(vectors.where(~is_first), bounded.where(~is_first), k, skip_own, leaf_rows))
+        floor = F.when(F.count("*") == k, F.min("score")).alias("floor")
+        bounded = queries.join(found.groupBy(F.col("query_id").alias("id")).agg(floor), "id", "left")
+        found = found.union(_search(trees, bounded, k, skip_own, block_rows, at_home=False))
+    score = F.when(F.abs("score") < OVERFLOW, F.col("score")).otherwise(F.raise_error("a score is beyond 64 bits"))
     best = first_rows(found, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
-    return best.select("query_id", "rank", "vec_id", "score")
+    return best.select("query_id", "rank", "vec_id", score.alias("score"))

@@ -46,10 +46,30 @@ def test_shards_and_blocks_give_the_exact_best_with_a_third_of_the_rows_equal(sp
     assert rows_of(found) == brute_force(rows, rows[::10], 7, skip_own=True)
 
 
+def test_long_vectors_take_part_and_only_a_best_score_beyond_64_bits_is_an_error(spark):
+    rows = [(1, [1.0, 0.0]), (2, [2e7, 0.0]), (3, [-1e16, 0.0]), (4, [0.5, 1e16]), (5, [0.25, 0.0])]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    vectors = frame.select("vec_id", quantize(F.col("embedding"), 256).alias("vector"))
+    query = vectors.where("vec_id = 1").withColumnRenamed("vec_id", "query_id")
+    found = top_inner_products(vectors, query, 3, skip_own=True, leaf_rows=2)
+    assert rows_of(found) == [(1, 1, 2, 1_310_720_000_000), (1, 2, 4, 32_768), (1, 3, 5, 16_384)]
+    with pytest.raises(Exception, match="score is beyond 64 bits"):
+        top_inner_products(vectors, query, 4, skip_own=True, leaf_rows=2).collect()
+    with pytest.raises(Exception, match="beyond 64 bits"):
+        frame.select(quantize(F.col("embedding"), 1 << 20)).collect()
+
+
+def test_each_tree_is_built_once_however_many_blocks_of_queries_pass_it(spark, monkeypatch):
+    built = spark.sparkContext.accumulator(0)
+    monkeypatch.setattr("barloom.llm.vector_search.KdTree", lambda *given: built.add(1) or KdTree(*given))
+    vectors = spark.range(90).selectExpr("id AS vec_id", "id AS query_id", "array(id, -id) AS vector")
+    assert top_inner_products(vectors, vectors, 1, shard_rows=30, block_rows=5).count() == 90 and built.value == 3
+
+
 def test_odd_vectors_take_no_part(spark):
     nan, inf = float("nan"), float("inf")
     rows = [(1, [0.5, -0.001]), (1, [0.5, -0.001]), (2, [1.0]), (2, [2.0]), (3, []), (None, [9.0, 9.0]), (4, None)]
-    rows += [(5, [None, 1.0]), (6, [nan, 1.0]), (7, [-inf, 1.0]), (8, [1e30, 1.0]), (9, [1e10, 1.0])]
+    rows += [(5, [None, 1.0]), (6, [nan, 1.0]), (7, [-inf, 1.0]), (8, [1e30, nan])]
     frame = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
     vectors = frame.select("vec_id", quantize(F.col("embedding"), 256).alias("vector"))
     queries = vectors.withColumnRenamed("vec_id", "query_id")
