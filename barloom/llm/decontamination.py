@@ -6,7 +6,6 @@ corpus past it. No document is shuffled, so neither a hot source nor a widely co
 
 from __future__ import annotations
 
-import logging
 import uuid
 from collections.abc import Iterator
 from functools import reduce
@@ -28,8 +27,6 @@ BLOCK_CHARS = 150_000
 MATCHES_SCHEMA = "doc_id long, item_id long, edits int, start int, stop int"
 _CHUNK_BYTES = 4 << 20
 
-log = logging.getLogger(__name__)
-
 
 def _decoded(texts: pa.Array | pa.ChunkedArray) -> list[str]:
     return [(text or b"").decode(errors="replace") for text in texts.cast(pa.binary()).to_pylist()]
@@ -43,7 +40,7 @@ def _item_blocks(items: DataFrame, block_chars: int) -> DataFrame:
 
 
 def _stored_indexes(items: DataFrame, tolerance: Tolerance, block_chars: int) -> DataFrame:
-    """One row per block: the ``path`` of a file with its index and item ids, and the ids that were ``skipped``."""
+    """One row per block: the ``path`` of a file with its index and item ids."""
     folder = qualified(work_folder(items.sparkSession, "item-indexes"))
     make_folder(folder)
 
@@ -55,10 +52,10 @@ def _stored_indexes(items: DataFrame, tolerance: Tolerance, block_chars: int) ->
         with system.open_output_stream(location) as stream:
             cloudpickle.dump((index, item_ids), stream)
         release_memory()
-        return pa.table({"path": [path], "skipped": pa.array([item_ids[index.skipped]], pa.list_(pa.int64()))})
+        return pa.table({"path": [path]})
 
     blocks = _item_blocks(items, block_chars).repartition(file_tasks(items.sparkSession), "block")
-    return blocks.groupBy("block").applyInArrow(build, "path string, skipped array<long>")
+    return blocks.groupBy("block").applyInArrow(build, "path string")
 
 
 def _search(index: ItemIndex, texts: pa.Array) -> np.ndarray:
@@ -93,14 +90,10 @@ def benchmark_matches(
 
     Every row of ``docs`` is searched on its own over its whole text, so repeated rows give repeated matches and a
     null ``doc_id`` is passed on. Null and empty texts hold nothing. Repeated items count once, and those without an
-    id or a text not at all. Other columns are ignored, and if either table is empty there are no rows. The ids of
-    items that ``tolerance`` skips are logged as a warning.
+    id, or without any letter or digit, not at all. Other columns are ignored, and if either table is empty there are
+    no rows.
     """
-    matches = []
-    for path, skipped in _stored_indexes(items, tolerance, block_chars).collect():
-        if skipped:
-            log.warning("benchmark items of one short word or none are not searched: %s", skipped)
-        matches.append(_block_matches(docs, path))
+    matches = [_block_matches(docs, path) for (path,) in _stored_indexes(items, tolerance, block_chars).collect()]
     return reduce(DataFrame.union, matches) if matches else docs.sparkSession.createDataFrame([], MATCHES_SCHEMA)
 
 

@@ -11,6 +11,7 @@ import math
 import unicodedata
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise, product
 from typing import NamedTuple
 
 import numpy as np
@@ -28,6 +29,8 @@ from barloom.llm.cgk import (
     random_moves,
 )
 
+HASHED_CHARS = 16
+
 # The first code points of Thai, where the scripts without spaces begin, and of the planes without letters.
 _FIRST_UNSPACED, _CODE_POINTS = 0x0E00, 0x32400
 # A walk seldom stays in step over more characters than this when one in seven is edited.
@@ -46,17 +49,17 @@ class Tolerance:
     Unchanged items are always found. Hashing is repeated until it finds the share ``recall`` of test copies with
     all the edits that a match may have, spread over the whole item; copies with fewer are found more often.
 
-    Items shorter than ``min_chars`` match only unchanged and as whole words, since a few edits turn them into clean
-    text. Those that are a single word, or none, are skipped and reported. In scripts without spaces, each character
-    counts as a word.
+    Items of under ``HASHED_CHARS`` give a walk too little to go by. They are searched exhaustively at the same edit
+    rate, and match only whole words; in scripts without spaces, each character is a word. No item with a letter or
+    digit is left out, unless the caller names a length of plain text to ``skip_below``.
     """
 
     max_edit_rate: float = 0.15
     recall: float = 0.95
-    min_chars: int = 16
+    skip_below: int = 1
 
     def __post_init__(self) -> None:
-        if not (0 <= self.max_edit_rate < 0.5 and 0 < self.recall < 1 and self.min_chars >= 8):
+        if not (0 <= self.max_edit_rate < 0.5 and 0 < self.recall < 1 and self.skip_below >= 1):
             raise ValueError(f"not a usable tolerance: {self}")
 
 
@@ -151,13 +154,15 @@ class ItemIndex:
         self.symbols[ord(" ")] = SPACE
         plain = _PlainTexts(items, self.folding)
         self.items = [plain.text(start, stop).strip() for start, stop in zip(plain.offsets, plain.offsets[1:])]
-        searched = [number for number, item in enumerate(self.items) if len(item) >= tolerance.min_chars]
-        self.short: dict[str, list[int]] = {}
-        self.skipped: list[int] = []
-        for number, item in enumerate(self.items):
-            if len(item) < tolerance.min_chars:
-                (self.short.setdefault(item, []) if _is_phrase(item) else self.skipped).append(number)
-        self.short_keys = np.array([_short_key(item) for item in self.short], np.uint64)
+        lengths = {n: len(item) for n, item in enumerate(self.items) if len(item) >= tolerance.skip_below}
+        searched = [number for number, length in lengths.items() if length >= HASHED_CHARS]
+        # Of a short item's pieces, one more than it may have edits, at least one stands unchanged in any match.
+        self.pieces: dict[str, list[tuple[int, int]]] = {}
+        for number in lengths.keys() - searched:
+            cuts = np.linspace(0, lengths[number], self._max_edits(number) + 2).astype(int).tolist()
+            for start, stop in pairwise(cuts):
+                self.pieces.setdefault(self.items[number][start:stop], []).append((number, start))
+        self.piece_keys = np.array([_piece_key(piece) for piece in self.pieces], np.uint64)
         # Each window's item, its start there and its length.
         self.windows = np.array([(n, *window) for n in searched for window in _item_windows(self.items[n])], np.int64)
         self.repetitions: list[Repetition] = []
@@ -220,26 +225,38 @@ class ItemIndex:
         row, (item, start, _) = np.searchsorted(plain.offsets, place, "right") - 1, self.windows[window].T
         return np.unique(np.column_stack([row, item, place - start]), axis=0).tolist()
 
+    def _short_candidates(self, plain: _PlainTexts) -> Iterator[tuple[int, int, int]]:
+        """The row, the short item and the place at which it would start, wherever one of its pieces stands."""
+        keys = np.zeros(len(plain.codes) + 1, np.uint64)
+        for length in range(1, max(map(len, self.pieces)) + 1):
+            keys = mix(keys[:-1] + plain.codes[length - 1 :])
+            hits = np.flatnonzero(np.isin(keys, self.piece_keys))
+            for hit, row in zip(hits.tolist(), (np.searchsorted(plain.offsets, hits) - 1).tolist()):
+                if row >= 0 and hit + length <= plain.offsets[row + 1]:
+                    for number, start in self.pieces.get(plain.text(hit, hit + length), ()):
+                        yield row, number, hit - start
+
     def _short_matches(self, plain: _PlainTexts) -> dict[tuple[int, int], tuple[int, int, int]]:
-        """By row and short item: 0 edits, and the start and stop of the first place where it stands as whole words."""
-        is_break = (plain.codes == ord(" ")) | (plain.codes >= _FIRST_UNSPACED)
+        """By row and short item, the edits, start and stop of the first of the nearest runs of whole words."""
+        is_space = plain.codes == ord(" ")
+        is_break = is_space | (plain.codes >= _FIRST_UNSPACED)
         is_edge = np.append(False, is_break[:-1] | is_break[1:])
-        starts = np.flatnonzero(is_edge & (plain.codes != ord(" ")))
-        keys, found = np.zeros(len(starts), np.uint64), {}
-        for length in range(1, max(map(len, self.short)) + 1):
-            keys = mix(keys + plain.codes.take(starts + length - 1, mode="clip"))
-            whole = np.flatnonzero(is_edge.take(starts + length, mode="clip"))
-            hits = starts[whole[np.isin(keys[whole], self.short_keys)]]
-            for start, row in zip(hits.tolist(), (np.searchsorted(plain.offsets, hits) - 1).tolist()):
-                if start + length <= plain.offsets[row + 1]:
-                    for number in self.short.get(plain.text(start, start + length), ()):
-                        found.setdefault((row, number), (0, start, start + length))
+        opens, closes, found = (is_edge & ~is_space).tobytes(), (is_edge & ~np.roll(is_space, 1)).tobytes(), {}
+        for row, number, place in self._short_candidates(plain):
+            item, most = self.items[number], self._max_edits(number)
+            low, high = self._passage(plain, row, number, place)
+            starts = [at for at in range(low, min(place + most + 1, high)) if opens[at]]
+            stops = [at for at in range(max(place + len(item) - most, low), high + 1) if closes[at]]
+            for start, stop in product(starts, stops):
+                match = _distance(item, plain.text(start, stop)), start, stop
+                if match[0] <= most:
+                    found[row, number] = min(match, found.get((row, number), match))
         return found
 
     def matches(self, texts: Sequence[str]) -> list[Match]:
         """For each of ``texts`` and each item in it, the nearest passage; of equally near ones the first."""
         plain = _PlainTexts(texts, self.folding)
-        best = self._short_matches(plain) if self.short else {}
+        best = self._short_matches(plain) if self.pieces else {}
         for row, number, place in self._candidates(plain, self.repetitions):
             max_edits = best[row, number][0] - 1 if (row, number) in best else self._max_edits(number)
             low, high = self._passage(plain, row, number, place)
@@ -248,13 +265,19 @@ class ItemIndex:
         return [Match(row, item, edits, *plain.given_span(row, *span)) for (row, item), (edits, *span) in best.items()]
 
 
-def _is_phrase(item: str) -> bool:
-    return " " in item or (len(item) > 1 and ord(max(item)) >= _FIRST_UNSPACED)
+def _distance(one: str, other: str) -> int:
+    """The edit distance of two short strings."""
+    row = list(range(len(other) + 1))
+    for count, char in enumerate(one, 1):
+        above, row = row, [count]
+        for place, given in enumerate(other):
+            row.append(min(above[place] + (char != given), above[place + 1] + 1, row[place] + 1))
+    return row[-1]
 
 
-def _short_key(item: str) -> np.uint64:
+def _piece_key(piece: str) -> np.uint64:
     key = np.zeros(1, np.uint64)
-    for char in item:
+    for char in piece:
         key = mix(key + ord(char))
     return key[0]
 

@@ -1,4 +1,5 @@
 import random
+import re
 
 import numpy as np
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from barloom.llm.cgk import embed, random_moves
 from barloom.llm.decontamination import benchmark_matches, without_benchmark_items
-from barloom.llm.item_index import ItemIndex, closest_passage
+from barloom.llm.item_index import ItemIndex, Tolerance, closest_passage
 from tests.llm.support import DOCS, prose, rows_of
 
 ITEMS = "item_id long, text string"
@@ -89,12 +90,43 @@ def test_an_unchanged_item_is_found_wherever_the_lanes_of_a_walk_cut_it():
     assert found == [(row, row % 3, 0) for row in range(1500)]
 
 
-def test_short_items_match_unchanged_and_as_whole_words():
-    index = ItemIndex(["What is 2+2?", "中国的首都是哪里？", "the", "?!", "what is 2 2"])
-    texts = ["So, WHAT is 2 + 2? What is 2+2?", "请问中国的首都是哪里呢"]
-    texts += ["somewhat is 2+2", "what is 2+23", "the what is", "2+2", ""]
-    assert sorted(index.matches(texts)) == [(0, 0, 0, 4, 17), (0, 4, 0, 4, 17), (1, 1, 0, 2, 10)]
-    assert index.skipped == [2, 3]
+def test_short_items_match_whole_words_at_the_same_edit_rate():
+    index = ItemIndex(["What is 2+2?", "中国的首都是哪里？", "photosynthesis", "?!", "Who wrote Emma?"])
+    texts = ["So, WHAT is 2 + 2? What is 2+2?", "请问中国的首都是哪里呢", "what is 2+23", "On photosinthesis"]
+    texts += ["Who wrate Emma?", "somewhat is 2+2", "the what is", "2+2", ""]
+    expected = [(0, 0, 0, 4, 17), (1, 1, 0, 2, 10), (2, 0, 1, 0, 12), (3, 2, 1, 3, 17), (4, 4, 1, 0, 14)]
+    assert sorted(index.matches(texts)) == expected
+
+
+def test_short_items_equal_a_comparison_with_every_run_of_words():
+    rng = random.Random(6)
+
+    def words(count):
+        return " ".join("".join(rng.choices("ab", k=rng.randint(1, 4))) for _ in range(count))
+
+    items, texts, expected = [words(rng.randint(1, 3)) for _ in range(20)], [words(8) for _ in range(40)], []
+    for row, text in enumerate(texts):
+        bounds = [word.span() for word in re.finditer("[ab]+", text)]
+        runs = [(start, stop) for start, _ in bounds for _, stop in bounds if start < stop]
+        for number, item in enumerate(items):
+            nearest = min((last_row(item, text[start:stop], False)[-1], start, stop) for start, stop in runs)
+            expected += [(row, number, *nearest)] * (nearest[0] <= 0.15 * len(item))
+    assert sorted(ItemIndex(items).matches(texts)) == expected and any(match[2] for match in expected)
+
+
+def test_the_whole_result_agrees_with_a_table_of_edit_distances(spark):
+    rng = random.Random(7)
+
+    def plain(words):
+        return prose(rng, words).lower().replace(".", "")
+
+    items = [plain(rng.randint(6, 12)) for _ in range(5)]
+    texts = [" ".join(f"{plain(4)} {misspelled(rng, items[n % 5], n // 5)} {plain(4)}".split()) for n in range(80)]
+    table = {(n, m): min(last_row(item, text, True)) for n, text in enumerate(texts) for m, item in enumerate(items)}
+    expected = {(n, m, edits) for (n, m), edits in table.items() if edits <= 0.15 * len(items[m])}
+    frames = spark.createDataFrame(list(enumerate(texts)), DOCS), spark.createDataFrame(list(enumerate(items)), ITEMS)
+    found = set(rows_of(benchmark_matches(*frames), "doc_id", "item_id", "edits"))
+    assert found <= expected and len(found) >= 0.95 * len(expected) and 30 < len(expected) < 80
 
 
 def test_the_shortest_hashed_items_are_found_with_edits():
@@ -104,11 +136,11 @@ def test_the_shortest_hashed_items_are_found_with_edits():
     assert sum(match.item == match.row % 50 for match in matches) >= 0.9 * 400
 
 
-def test_skipped_items_are_reported(spark, caplog):
+def test_items_are_skipped_only_if_the_caller_says_so(spark):
     docs = spark.createDataFrame([(1, "the name? Who wrote Emma?")], DOCS)
     items = spark.createDataFrame([(7, "Who wrote Emma?"), (8, "the"), (9, "")], ITEMS)
-    assert rows_of(benchmark_matches(docs, items)) == [(1, 7, 0, 10, 24)]
-    assert "not searched: [8, 9]" in caplog.text
+    assert rows_of(benchmark_matches(docs, items)) == [(1, 7, 0, 10, 24), (1, 8, 0, 0, 3)]
+    assert rows_of(benchmark_matches(docs, items, Tolerance(skip_below=4))) == [(1, 7, 0, 10, 24)]
 
 
 def test_indexes_are_built_in_tasks(spark, monkeypatch):
@@ -127,7 +159,7 @@ def test_matches_by_hand(spark):
     question = "Which planet of the solar system has the most moons, and how many are known?"
     chinese = "太阳系中哪一颗行星拥有最多的卫星目前已知有多少颗"
     filler = prose(random.Random(2), 200_000)
-    items = [(1, question), (1, question), (2, chinese), (3, "the"), (4, None), (5, ""), (None, filler[:200])]
+    items = [(1, question), (1, question), (2, chinese), (3, "?"), (4, None), (5, ""), (None, filler[:200])]
     rows = [
         (10, question),
         (10, question),
