@@ -9,6 +9,7 @@ pairs are never listed:
 3. A bucket is settled if its other members are now in one group, since no further link in it could change anything.
    Among the members of unsettled buckets, prefix filtering (Xiao et al., "Efficient Similarity Joins for Near
    Duplicate Detection", 2008) rules out pairs that cannot be similar enough, and all others are verified.
+4. Where many groups share a prefix shingle, that filter would leave nearly all pairs. Those are ``crowds``.
 
 So the groups are those that verifying every pair of every bucket would give.
 """
@@ -18,6 +19,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barloom.llm.arrays import releasing_memory, text_chunks
+from barloom.llm.crowds import crowd_links
 from barloom.llm.frames import identified_texts, one_per_id, stored
 from barloom.llm.superminhash import band_keys, shingle_hashes, shingle_set, signatures
 from barloom.operators.components import component_roots
@@ -33,6 +36,8 @@ from barloom.session import as_lookup, broadcast_if_small
 # A task hands its forest on, and starts a new one, once it holds this many documents.
 _FOREST_NODES = 500_000
 _MAX_SLOTS = 255
+# A prefix shingle is crowded if more documents than this hold it outside its largest group.
+CROWD_STRAYS = 32
 
 
 @dataclass(frozen=True)
@@ -179,15 +184,23 @@ def _prefixes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _remaining_pairs(unsettled: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _marked_prefixes(prefixes: DataFrame) -> DataFrame:
+    """Add whether a document ``is_stray`` from its shingle's largest group, and whether the shingle ``is_crowded``."""
+    shingles = (
+        prefixes.groupBy("shingle", "component")
+        .count()
+        .groupBy("shingle")
+        .agg(
+            F.expr("max_by(component, struct(count, component)) AS largest"),
+            F.expr(f"sum(count) - max(count) > {CROWD_STRAYS} AS is_crowded"),
+        )
+    )
+    return prefixes.join(as_lookup(shingles), "shingle").withColumn("is_stray", F.expr("component != largest"))
+
+
+def _remaining_pairs(prefixes: DataFrame, unsettled: DataFrame, percent: int) -> DataFrame:
     """The pairs from different groups that share an unsettled bucket and that their prefixes do not rule out."""
-    percent = similarity.percent
-    prefixes = stored(_prefixes(unsettled.join(texts.hint("merge"), "doc_id"), similarity), "prefixes")
     # Members of a shingle's largest group meet only the strays, so that they are never paired with each other.
-    groups = prefixes.groupBy("shingle", "component").count()
-    largest = groups.groupBy("shingle").agg(F.expr("max_by(component, struct(count, component)) AS largest"))
-    prefixes = prefixes.join(as_lookup(largest), "shingle").withColumn("is_stray", F.expr("component != largest"))
-
     smaller = prefixes.where(f"rest * (100 + {percent}) >= 2 * {percent} * size")
     larger = prefixes.selectExpr(
         "shingle",
@@ -208,6 +221,17 @@ def _remaining_pairs(unsettled: DataFrame, texts: DataFrame, similarity: Similar
     )
 
 
+def _remaining_links(unsettled: DataFrame, texts: DataFrame, similarity: Similarity) -> Iterator[DataFrame]:
+    """Edges for the links that are still possible in unsettled buckets, if there can be any."""
+    prefixes = stored(_prefixes(unsettled.join(texts.hint("merge"), "doc_id"), similarity), "prefixes")
+    prefixes = stored(_marked_prefixes(prefixes), "marked-prefixes")
+    pairs = stored(_remaining_pairs(prefixes.where("NOT is_crowded"), unsettled, similarity.percent), "remaining-pairs")
+    if not pairs.isEmpty():
+        yield _verified_forests(pairs, texts, similarity)
+    if not (crowded := prefixes.where("is_crowded")).isEmpty():
+        yield crowd_links(crowded, texts, similarity.width, similarity.percent)
+
+
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Per document: ``doc_id``, ``n_shingles``, ``component_id`` (the least id it is linked to) and ``kept``.
 
@@ -229,10 +253,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     roots = component_roots(_verified_forests(pairs, texts, similarity).distinct())
 
     unsettled = stored(_unsettled(followers, roots), "unsettled")
-    if not unsettled.isEmpty():
-        pairs = stored(_remaining_pairs(unsettled, texts, similarity), "remaining-pairs")
-        if not pairs.isEmpty():
-            roots = component_roots(_verified_forests(pairs, texts, similarity).union(roots).distinct())
+    if not unsettled.isEmpty() and (links := list(_remaining_links(unsettled, texts, similarity))):
+        roots = component_roots(reduce(DataFrame.union, links).union(roots).distinct())
 
     every = sketches.select("doc_id", "n_shingles").join(copies, "doc_id", "left")
     grouped = _with_component(every.withColumn("original", F.coalesce("original", "doc_id")), roots, "original")

@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from barloom.llm import crowds, near_duplicates
 from barloom.llm.arrays import GOLDEN, mix, offsets_of
 from barloom.llm.near_duplicates import Similarity, near_duplicate_groups, without_near_duplicates
 from barloom.llm.superminhash import shingle_hashes, signatures
@@ -85,6 +86,23 @@ def test_groups_equal_brute_force(spark, similarity):
     assert rows_of(near_duplicate_groups(docs, similarity)) == brute_force(rows, similarity)
 
 
+def test_form_letters_are_linked_in_tiles_without_listing_their_pairs(spark, monkeypatch):
+    rng, similarity, listed = random.Random(2), Similarity(width=2), []
+    words = [f"w{n}" for n in range(120)]
+    letters = [" ".join(word + rng.choice("ab") * (n % 4 == 1) for n, word in enumerate(words)) for _ in range(300)]
+    rows, remaining_pairs = list(enumerate(letters)), near_duplicates._remaining_pairs
+
+    def counted_pairs(*arguments):
+        listed.append((pairs := remaining_pairs(*arguments)).count())
+        return pairs
+
+    monkeypatch.setattr(near_duplicates, "_remaining_pairs", counted_pairs)
+    monkeypatch.setattr(crowds, "BLOCK_DOCUMENTS", 70)
+    groups = rows_of(near_duplicate_groups(spark.createDataFrame(rows, DOCS), similarity))
+    assert groups == brute_force(rows, similarity) and 100 < sum(kept for *_, kept in groups) < 298
+    assert listed == [0]
+
+
 def test_one_document_of_each_group_stays_with_all_columns(spark):
     rng = random.Random(1)
     text, other = prose(rng, 300), prose(rng, 300)
