@@ -29,11 +29,13 @@ from barloom.llm.arrays import (
     GOLDEN,
     binary_array,
     changes,
+    chunk_slices,
     flat_bytes,
     octets,
     offsets_of,
     owners,
     ranges,
+    release_memory,
     releasing_memory,
     text_chunks,
 )
@@ -230,7 +232,7 @@ def repeated_spans(docs: DataFrame, length: int = 100, shard_suffixes: int = SHA
     A byte is repeated if it lies in a string of ``length`` bytes that also starts earlier: in a document with a
     smaller id, or earlier in the same one, overlapping or not. So of equal texts the first is left whole. A null,
     empty or shorter text has no spans. Rows without a ``doc_id`` are left out, of rows that share one the least text
-    counts, and other columns are ignored.
+    counts, and other columns are ignored. Texts of any length count whole, and an empty table gives no rows.
     """
     if not 8 <= length <= _HASHED_BYTES:
         raise ValueError(f"the length must be 8 to {_HASHED_BYTES} bytes, not {length}")
@@ -276,14 +278,18 @@ def without_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     A character that a cut runs through goes whole. Texts without repeats, null and empty ones too, are unchanged.
     """
 
-    @F.arrow_udf("string")
-    def shortened(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        def rest(text: bytes, cuts: list[dict]) -> bytes:
-            starts, stops = [0, *(cut["stop"] for cut in cuts)], [*(cut["start"] for cut in cuts), len(text)]
-            return "".join(text[start:stop].decode(errors="ignore") for start, stop in zip(starts, stops)).encode()
+    def rest(text: bytes, cuts: list[dict]) -> bytes:
+        starts, stops = [0, *(cut["stop"] for cut in cuts)], [*(cut["start"] for cut in cuts), len(text)]
+        return "".join(text[start:stop].decode(errors="ignore") for start, stop in zip(starts, stops)).encode()
 
-        rows = zip(texts.cast(pa.binary()).to_pylist(), spans.to_pylist())
-        return pa.array([rest(text, cuts) if cuts else text for text, cuts in rows], pa.binary()).view(pa.string())
+    # The caller's session decides how large batches are here, so they are copied only a chunk at a time.
+    @F.arrow_udf("string")
+    def shortened(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, spans in batches:
+            for chunk in chunk_slices(texts):
+                rows = zip(texts[chunk].cast(pa.binary()).to_pylist(), spans[chunk].to_pylist())
+                yield pa.array([rest(*row) if row[1] else row[0] for row in rows], pa.binary()).view(pa.string())
+        release_memory()
 
     rows = one_per_id(docs, "doc_id", "text").select("doc_id", F.struct("*").alias("row"))
     return (
