@@ -86,7 +86,7 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     ``pieces`` has ``doc_id``, ``piece`` and ``length``, as from ``token_pieces``. Its other columns are carried
     along, so drop ``ids`` if only the layout is wanted; columns of the two new names are replaced. Pieces of equal
     length are taken in the order of a hash, repeated rows are placed once each, and a piece without tokens or
-    without a length is left out. A piece above ``capacity`` is an error.
+    without a length is left out. A piece above ``capacity`` is an error, and an empty table stays empty.
     """
     pieces = stored(pieces.where("length > 0").drop("sequence_id", "offset"), "pieces")
     plan = plan_packing(dict(pieces.groupBy("length").agg(F.count("*")).collect()), capacity)

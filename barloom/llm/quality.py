@@ -60,5 +60,5 @@ def quality_score(text: Column | str, model: AdditiveModel) -> Column:
 
 
 def good_documents(docs: DataFrame, model: AdditiveModel, threshold: float) -> DataFrame:
-    """The rows that score ``threshold`` or more, unchanged. Each is judged on its own, whatever its id."""
+    """The rows that score ``threshold`` or more, unchanged, whatever their ids. An empty table stays empty."""
     return docs.where(quality_score("text", model) >= threshold)

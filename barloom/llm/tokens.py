@@ -117,7 +117,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
     little-endian 32-bit integers. Only the application's own machine reads ``tokenizer_file``.
 
     A null or empty text is one piece holding ``end_id``. Rows without a ``doc_id`` are left out, of rows that share
-    one the least text counts, and other columns are ignored.
+    one the least text counts, and other columns are ignored. An empty table gives no rows.
     """
     if capacity < 1:
         raise ValueError(f"the capacity must be positive, not {capacity}")

@@ -85,7 +85,7 @@ def judge_urls(rows: DataFrame, rules: Iterable[Rule], default: str = ALLOW, url
     The longest rule that fits decides; of equally long ones that with the longer host, and then one that blocks.
     Where none fits, ``rule`` is null and the verdict is ``default``. That includes a null URL and one without
     ``://``, whose host and path are empty. Each row is judged on its own, repeated or not. Columns of the four
-    names are replaced, and others are kept.
+    names are replaced, and others are kept. A URL may have any length, and an empty table stays empty.
     """
     if default not in (ALLOW, BLOCK):
         raise ValueError(f"not a verdict: {default}")

@@ -79,7 +79,7 @@ def write_archive(pages: DataFrame, folder: str, date: datetime | None = None, f
     The payload is ``html`` in UTF-8, and empty where that is null. Of pages with equal payloads, the one with the
     largest ``page_id`` is stored as a response, and the others as revisits of it. A null or empty ``url`` becomes
     ``about:blank``. Rows without a ``page_id`` are left out, of rows that share one the least ``html`` counts, and
-    other columns are ignored. An empty table gives an empty index.
+    other columns are ignored. A page of any length is one record, and an empty table gives an empty index.
     """
     if exists(f"{folder}/index"):
         raise FileExistsError(f"{folder} holds an archive already")

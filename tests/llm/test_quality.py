@@ -1,3 +1,4 @@
+import math
 import random
 
 import numpy as np
@@ -5,7 +6,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from barloom.llm.additive_model import fit_additive_model
+from barloom.llm.additive_model import BINS, fit_additive_model
 from barloom.llm.quality import good_documents, quality_score, train_quality_model
 from barloom.llm.text_features import FEATURES, text_features
 from tests.llm.support import DOCS, prose, rows_of
@@ -24,6 +25,17 @@ def test_a_single_table_can_rise_and_fall():
     assert accuracy(lambda a, b, c, d: abs(b) < 0.7, pairs=0)[0] > 0.97
 
 
+def test_scores_equal_table_lookups_row_by_row():
+    _, model = accuracy(lambda a, b, c, d: a * b > c)
+    rows, expected = np.random.default_rng(1).normal(scale=2, size=(200, 4)), []
+    for row in rows:
+        bins, log_odds = [sum(cut < value for cut in cuts) for cuts, value in zip(model.edges, row)], model.intercept
+        for term, table in model.tables.items():
+            log_odds += table[tuple(bins[feature] * len(table) // BINS for feature in term)]
+        expected.append(1 / (1 + math.exp(-log_odds)))
+    assert model.probabilities(rows) == pytest.approx(expected, abs=1e-12) and max(map(len, model.tables)) == 2
+
+
 def test_only_a_pair_table_learns_an_interaction():
     def rule(a, b, c, d):
         return (b > 0) != (d > 0)

@@ -13,6 +13,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
+from xxhash import xxh64_intdigest
 
 import corpus_pipeline
 from barloom.llm import queries, queries_sql
@@ -20,6 +21,7 @@ from barloom.llm.frames import stored
 from barloom.llm.packing import packed_sequences
 from tests.llm.support import DOCS, prose, reworded, rows_of, sql_rows
 from tests.llm.test_repeats import brute_force
+from tests.llm.test_sharding import one_jump
 
 
 def table(folder, name, *columns):
@@ -68,6 +70,17 @@ def test_shards_describe_every_document(spark, sample_dir):
     rows = queries.document_shards(spark, sample_dir).collect()
     assert sorted(row[:3] for row in rows) == sorted((n, len(text) + 1, zlib.crc32(text)) for n, text in texts.items())
     assert {row.shard for row in rows} == set(range(8)) and all(row.grown_shard in (row.shard, 8) for row in rows)
+    keys = {row.doc_id: xxh64_intdigest(str(row.doc_id).encode(), seed=42) for row in rows}
+    assert all((row.shard, row.grown_shard) == tuple(one_jump(keys[row.doc_id], n) for n in (8, 9)) for row in rows)
+
+
+def test_archived_pages_equal_a_grouping_of_the_payloads(spark, sample_dir):
+    payloads = {page_id: (page or "").encode() for page_id, page in table(sample_dir, "pages", "page_id", "html")}
+    holders, expected = {payloads[page_id]: page_id for page_id in sorted(payloads)}, []
+    for page_id, payload in payloads.items():
+        kind = ("response", None) if holders[payload] == page_id else ("revisit", holders[payload])
+        expected.append((page_id, len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode(), *kind))
+    assert rows_of(queries.archived_pages(spark, sample_dir)) == sorted(expected, key=repr)
 
 
 def test_archived_pages_have_the_size_and_digest_of_the_full_payload(spark, folder):
@@ -112,6 +125,24 @@ def test_each_pipeline_stage_removes_its_own_case_and_nothing_else(spark, folder
     assert all(zlib.crc32(row.ids) == row.ids_crc32 for row in packed.collect())
 
 
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES, ids=[name for name, _ in corpus_pipeline.STAGES])
+def test_each_pipeline_stage_takes_odd_rows_and_empty_tables(spark, folder, name, stage):
+    rng = random.Random(2)
+    rows = [(1, None), (2, ""), (3, prose(rng, 60_000)), *2 * [(4, prose(rng, 50))], (None, prose(rng, 50))]
+    clashing = ["id", "row", "kept", "spans", "digest", "piece", "score", "target"]
+    docs = spark.createDataFrame(rows, DOCS).coalesce(1).selectExpr("*", *(f"'mine' AS {name}" for name in clashing))
+    pq.write_table(pa.table({"doc_id": [1, 2, 3, 4, None], "quality": [1] * 5}), f"{folder}/labels.parquet")
+    pq.write_table(pa.table({"item_id": [0, 1], "text": [prose(rng, 30), None]}), f"{folder}/benchmark.parquet")
+    result = stage(spark, docs, folder)
+    if name == "packing":
+        pieces = rows_of(result, "doc_id", "length")
+        assert pieces[:2] == [(1, 1), (2, 1)] and [doc_id for doc_id, _ in pieces[-2:]] == [3, 4] and len(pieces) > 60
+    else:
+        kept = rows if name in ("quality", "decontamination") else rows[:4]
+        assert result.dtypes == docs.dtypes and rows_of(result) == [(*row, *len(clashing) * ["mine"]) for row in kept]
+    assert stage(spark, docs.limit(0), folder).isEmpty()
+
+
 def test_the_last_stage_yields_sequences_that_hold_the_token_ids(spark, folder):
     rng = random.Random(1)
     texts = [prose(rng, words) for words in (3, 40, 200, 900)]
