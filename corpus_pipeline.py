@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables. All but the last
-return documents with the same columns. Null, empty and repeated rows fare as each stage's operator describes, and an
-empty table stays empty.
+return documents with the same columns, whatever those are called. Every stage reads texts of any length whole, and
+leaves an empty table empty.
 """
 
 from __future__ import annotations
@@ -19,27 +19,48 @@ from barloom.llm.repeats import without_repeats
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the classifier, learned from the folder's labels, rejects."""
+    """Drop what the classifier, learned from the folder's labels, rejects.
+
+    Each row is judged by its text alone, so repeated rows fare alike and no id is needed. A null text counts as empty.
+    """
     return good_documents(docs, quality_model(docs, sf_dir), QUALITY_THRESHOLD)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group that is linked by 80% of its five-word shingles."""
+    """Keep the first document of each group that is linked by 80% of its five-word shingles.
+
+    Null and empty texts are linked to nothing and stay. Rows without an id go, and of rows that share one the least
+    text stays.
+    """
     return without_near_duplicates(docs, Similarity(width=5, percent=80))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep each long passage only where it comes first. A document of which nothing is left goes."""
-    return without_repeats(docs, REPEAT_BYTES).withColumn("n_chars", F.length("text").cast("long"))
+    """Keep each long passage only where it comes first. A document of which nothing is left goes.
+
+    Null and empty texts stay as they are. Rows without an id go, and of rows that share one the least text stays. A
+    column ``n_chars`` is brought up to date.
+    """
+    kept = without_repeats(docs, REPEAT_BYTES)
+    if "n_chars" not in docs.columns:
+        return kept
+    return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the folder's benchmark."""
+    """Drop the documents that hold an item of the folder's benchmark.
+
+    Null and empty texts hold none. Rows that share an id, or that have none, go or stay together.
+    """
     return without_benchmark_items(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and give each piece, with its token ids, its sequence and offset."""
+    """Tokenize the documents and give each piece, with its token ids, its sequence and offset.
+
+    A null or empty text is one piece of just the end id. Rows without an id are left out, of rows that share one the
+    least text counts, and other columns are ignored.
+    """
     return sequence_pieces(docs)
 
 
