@@ -4,11 +4,12 @@ import json
 
 import pytest
 
-from barloom.plans import bars, builds, checks, coverage, exports, raw_files, responses, universe
+from barloom.plans import bars, builds, checks, coverage, exports, overlays, raw_files, responses, universe
 from tests.support import (
     END,
     LABEL,
     START,
+    at,
     bar,
     entry,
     in_arrival_order,
@@ -47,6 +48,7 @@ def week(tmp_path_factory):
             {"code": "000005.SZ", "status": "P", "list_date": "20250901"},
         ),
         raw_bars=raw_file("a", [raw("000001.SZ", "2025-08-09 10:00")]),
+        sector_members=[{"sector": sector, "ts_code": f"00000{n}.SZ"} for sector, n in "a1 a1 a3 a9 b9".split()],
     )
 
 
@@ -67,6 +69,108 @@ def test_coverage_rules(spark, week):
     ]
 
 
+def test_each_day_counts_only_the_instruments_expected_on_it(spark, week):
+    assert texts_of(coverage.daily_market_coverage(spark, week)) == [
+        "SZ 2025-08-04 1 1 0 0.0",
+        "SZ 2025-08-05 4 3 1 0.25",
+        "SZ 2025-08-06 4 2 2 0.5",
+        "SZ 2025-08-07 2 0 2 1.0",  # the only bar is of a stock that is not listed yet
+        "SZ 2025-08-08 2 1 1 0.5",
+        "SZ 2025-08-09 2 1 1 0.5",
+    ]
+
+
+def test_a_sector_sums_its_published_members(spark, week):
+    assert texts_of(coverage.sector_coverage(spark, week)) == ["a 3 2 1 8 4", "b 1 0 0 0 0"]
+
+
+def test_bars_outside_the_calendar_or_a_listing_are_flagged(spark, week):
+    assert texts_of(bars.out_of_schedule_bars(spark, week)) == [
+        "000002 SZ 2025-08-09 False False True 1",
+        "000004 SZ 2025-08-04 True False False 1",
+        "000004 SZ 2025-08-08 False True False 1",
+        "000005 SZ 2025-08-07 True False False 1",
+        "000005 SZ 2025-08-08 True False False 1",
+    ]
+
+
+def test_liquidity_goes_by_traded_minutes_then_volume_then_symbol(spark, tmp_path):
+    volumes = {"1.SH": [0, -5, None, 900], "2.SH": [1, 1], "3.SH": [1, 2], "4.SH": [2, 1], "1.SZ": [None]}
+    rows = [bar(code, f"2025-08-04 10:0{n}", volume=size) for code in volumes for n, size in enumerate(volumes[code])]
+    result = bars.liquid_instruments(spark, write_tables(tmp_path, published_bars=2 * rows))
+    assert texts_of(result) == ["SH 1 3 2 2 3", "SH 2 4 2 2 3", "SH 3 2 2 2 2", "SH 4 1 4 1 900", "SZ 1 1 1 0 0"]
+
+
+def test_source_and_snapshot_are_compared_by_day_and_traced_by_run(spark, tmp_path):
+    published = [bar(CODE, f"2025-08-0{day} 10:00") for day in (4, 4, 5, 6, 7)]
+    source = [raw(CODE, "2025-08-05 10:00", vol=7), raw(CODE, "2025-08-05 10:00", 99.0), raw(CODE, "2025-08-06 10:01")]
+    source += [raw(CODE, "2025-08-07 10:00", vol=None), raw(CODE, "2025-08-08 10:00")]
+    tables = write_tables(tmp_path, published_bars=published, raw_bars=raw_file("a", source))
+    assert texts_of(overlays.source_reconciliation(spark, tables).drop("symbol", "exchange")) == [
+        "2025-08-04 0 1 0 0 100 published_only",
+        "2025-08-05 1 1 1 100 100 match",  # the later version counts, and prices are not compared
+        "2025-08-06 1 1 0 100 100 differs",
+        "2025-08-07 1 1 1 0 100 differs",
+        "2025-08-08 1 0 0 100 0 source_only",
+    ]
+    assert texts_of(overlays.provenance_boundaries(spark, tables).drop("symbol", "exchange")) == [
+        "2025-08-04 10:00:00 2025-08-04 10:00:00 earlier 1",
+        "2025-08-05 10:00:00 2025-08-05 10:00:00 overlay 1",
+        "2025-08-06 10:00:00 2025-08-06 10:00:00 earlier 1",
+        "2025-08-06 10:01:00 2025-08-08 10:00:00 overlay 3",
+    ]
+
+
+def test_probes_bracket_the_floor_and_tasks_are_retried_in_rounds(spark, tmp_path):
+    answers = in_arrival_order(
+        response("1.SH", requested_start=at("2025-08-01"), requested_end=at("2025-08-02")),
+        response("1.SH", entry("2025-08-28 10:15:00")),
+        response("2.SH", accepted=0),
+        response("2.SH", entry("2025-08-27 09:30:00"), entry("2025-08-28 09:30:00"), entry("2025-08-28 09:31:00")),
+        *3 * [response("3.SH")],
+        response("4.SH", status=1),
+    )
+    tables = write_tables(tmp_path, bar_responses=answers)
+    assert texts_of(responses.history_floor_probe(spark, tables)) == [
+        "1.SH 2 2025-08-28 10:15:00 2025-08-02 00:00:00 floor_bracketed True",
+        "2.SH 1 2025-08-28 09:30:00 None floor_not_reached False",
+        "3.SH 3 None None always_empty None",
+    ]
+    assert texts_of(responses.export_retry_rounds(spark, tables)) == ["1 5 1 4 0 1", "2 4 1 3 2 2", "3 3 0 3 2 0"]
+
+
+def test_a_file_contributes_the_times_that_no_later_file_has(spark, tmp_path):
+    minutes = {"a": [0, 1, 1], "b": [1], "c": [1, 2], "d": []}
+    paths = {f"raw/1min/stock/600000_SH/{name}.parquet": times for name, times in minutes.items()}
+    rows = [row for path in paths for row in raw_file(path, [raw(CODE, f"2025-08-04 10:0{n}") for n in paths[path]])]
+    tables = write_tables(tmp_path, store_files=list(map(listed, paths)), raw_bars=rows)
+    counts = [row[3:] for row in rows_of(builds.raw_file_contribution(spark, tables))]
+    assert counts == [(3, 1, 1, False), (1, 0, 0, True), (2, 2, 1, False), (0, 0, 0, True)]
+
+
+def test_the_first_missing_account_of_a_raw_file_is_its_verdict(spark, tmp_path):
+    paths = {name: f"raw/1min/stock/600000_SH/bars_{name}.parquet" for name in "abcde"}
+
+    def receipt(name: str, rows: int) -> dict:
+        body = json.dumps({"status": "complete", "rows": rows})
+        return {"path": f"raw/1min/stock/600000_SH/_{name}_complete.json", "written_at": END, "body": body}
+
+    tables = write_tables(
+        tmp_path,
+        store_files=[listed(paths[name]) for name in "bcde"],
+        raw_bars=[row for name in "bcde" for row in raw_file(paths[name], [raw(CODE, START)])],
+        receipts=[receipt("c", 2), receipt("d", 1), receipt("e", 1)],
+        manifest_rows=lines(*({"status": "complete", "raw_file": paths[name]} for name in "aee")),
+    )
+    assert [row[-2:] for row in rows_of(checks.store_reconciliation(spark, tables))] == [
+        (1, "lost_file"),
+        (0, "no_receipt"),
+        (0, "bad_receipt"),
+        (0, "no_manifest"),
+        (2, "ok"),
+    ]
+
+
 def test_gaps_are_split_by_what_can_fill_them(spark, week):
     assert texts_of(coverage.backfill_plan(spark, week)) == [
         "000001.SZ 2025-08-05 2025-08-05 unavailable 1 20250805000000_20250805235959",
