@@ -1,8 +1,8 @@
 """Telling gaps in collection from trading suspensions, so that only the former are fetched again.
 
-Nobody labels gaps, but the store settles some of them. If raw files have bars for a gap, the instrument traded and
-the bars were lost on the way. If completed exports cover all its days and brought nothing, it did not trade. A
-classifier learns from those gaps what the two kinds look like in the snapshot alone, and decides the rest.
+Operators review some gaps by hand. A logistic regression learns from their findings what the store and the snapshot
+show in each case: raw bars on the missing days, completed exports that brought none, other instruments missing on the
+same days, and a price that moved while it supposedly stood still.
 """
 
 from __future__ import annotations
@@ -11,29 +11,30 @@ import datetime as dt
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.codes import code_of
-from barloom.functions.text import first_label
-from barloom.functions.times import AFTERNOON_CLOSE, MORNING_OPEN, at_minute
+from barloom.functions.text import matches
+from barloom.functions.times import AFTERNOON_CLOSE, MORNING_OPEN, at_minute, loose_date
 from barloom.jobs.result import JobResult, only_row
+from barloom.operators.bars import rollup_aggregates, with_finite
 from barloom.operators.coverage import PROVIDER_FIRST_DAY, Coverage, raw_days
 from barloom.operators.manifests import exported_spans
 from barloom.schemas import INSTRUMENT
 from barloom.session import join_lookup, materialize
+from barloom.storage import write_json
 
-FAILURE, SUSPENSION = "collection_failure", "suspension"
-FEATURES = ["market_missing_share", "log_length", "log_bars_per_day", "own_missing_share", "at_start", "at_end"]
-# One instrument in this many is kept out of training, to measure the classifier on.
-HOLD_OUT_ONE_IN = 5
+LOST, SUSPENDED = "lost", "suspended"
+FEATURES = ["in_raw_store", "exported_empty_share", "market_missing_share", "log_length", "price_move", "at_edge"]
+# A price move across a gap counts up to this size, so that one bad tick cannot outweigh all else.
+FULL_PRICE_MOVE = 0.02
 
+_GAP = [*INSTRUMENT, "start_date"]
 
-def describe_gaps(
-    coverage: Coverage, raw_bars: DataFrame, manifest: DataFrame, provider_first_day: dt.date = PROVIDER_FIRST_DAY
-) -> DataFrame:
-    """One row per missing interval with its ``FEATURES``, and its ``known_cause`` where the store settles it."""
+
+def _gap_days(coverage: Coverage, raw_bars: DataFrame, manifest: DataFrame, provider_first_day: dt.date) -> DataFrame:
+    """Each missing day with its market's ``missing_share``, ``in_raw_store`` and the ``span_start`` of its export."""
     day = F.col("trade_date")
     market = coverage.by_market_day().selectExpr("exchange", "cal_date AS trade_date", "missing_share")
     spans = exported_spans(manifest).withColumnRenamed("ts_code", "exported_code")
@@ -43,63 +44,92 @@ def describe_gaps(
         & (F.col("span_end") >= at_minute(day, AFTERNOON_CLOSE))
         & (day >= provider_first_day)
     )
-    known_cause = first_label({FAILURE: F.count("in_raw_store") > 0, SUSPENSION: F.count("span_start") == F.count("*")})
-    gaps = (
+    return (
         join_lookup(coverage.missing_days(), market, ["exchange", "trade_date"])
         .withColumn("ts_code", code_of())
         .join(raw_days(raw_bars), ["ts_code", "trade_date"], "left")
         .join(spans, covers_session, "left")
-        .groupBy(*INSTRUMENT, F.col("first_index").alias("gap_index"))
+    )
+
+
+def describe_gaps(
+    coverage: Coverage,
+    published: DataFrame,
+    raw_bars: DataFrame,
+    manifest: DataFrame,
+    provider_first_day: dt.date = PROVIDER_FIRST_DAY,
+) -> DataFrame:
+    """The ``missing_intervals`` of the ``coverage`` of ``published``, each with its ``FEATURES``."""
+    gaps = (
+        _gap_days(coverage, raw_bars, manifest, provider_first_day)
+        .groupBy(*INSTRUMENT, F.expr("first_index - 1 AS before"), F.expr("last_index + 1 AS after"))
         .agg(
-            F.min(day).alias("start_date"),
-            F.max(day).alias("end_date"),
-            F.count("*").alias("trading_days"),
+            F.min("trade_date").alias("start_date"),
+            F.max("trade_date").alias("end_date"),
+            F.count("*").alias("trading_days_without_bars"),
+            F.expr("count(in_raw_store) > 0 AS in_raw_store"),
+            F.expr("count_if(span_start IS NOT NULL AND in_raw_store IS NULL) / count(*) AS exported_empty_share"),
             F.round(F.avg("missing_share"), 9).alias("market_missing_share"),
-            known_cause.alias("known_cause"),
         )
     )
-    return gaps.join(coverage.by_instrument, INSTRUMENT).selectExpr(
-        *INSTRUMENT,
-        "start_date",
-        "end_date",
-        "trading_days",
-        "known_cause",
-        "market_missing_share",
-        "ln(trading_days) AS log_length",
-        "ln(records / greatest(observed_trading_days, 1)) AS log_bars_per_day",
-        "(missing_trading_days - trading_days) / expected_trading_days AS own_missing_share",
-        "gap_index = first_index AS at_start",
-        "gap_index + trading_days = stop_index AS at_end",
+    days = with_finite(published).groupBy(*INSTRUMENT, F.to_date("timestamp").alias("day")).agg(*rollup_aggregates())
+    index = coverage.calendar.days_before(F.col("day")).alias("index")
+    prices = materialize(days.select(*INSTRUMENT, index, "open", "close"))
+    return (
+        gaps.join(prices.selectExpr(*INSTRUMENT, "index AS before", "close"), [*INSTRUMENT, "before"], "left")
+        .join(prices.selectExpr(*INSTRUMENT, "index AS after", "open"), [*INSTRUMENT, "after"], "left")
+        .selectExpr(
+            "* EXCEPT (before, after, open, close)",
+            "ln(trading_days_without_bars) AS log_length",
+            f"least(coalesce(abs(ln(open) - ln(close)), 0), {FULL_PRICE_MOVE}D) AS price_move",
+            "ln(open) - ln(close) IS NULL AS at_edge",
+        )
+    )
+
+
+def with_reviews(gaps: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Add ``reviewed``: the last finding of 'lost' or 'suspended' on any date of the gap, or null if there is none."""
+    day = F.when(matches("trade_date", "[0-9]{8}"), loose_date("trade_date"))
+    findings = (
+        reviews.where(F.col("finding").isin(LOST, SUSPENDED))
+        .groupBy("ts_code", day.alias("day"))
+        .agg(F.max(F.struct("review_id", "finding")).alias("review"))
     )
+    applies = (F.col("ts_code") == code_of()) & F.col("day").between(F.col("start_date"), F.col("end_date"))
+    return gaps.join(findings, applies, "left").groupBy(*gaps.columns).agg(F.max("review")["finding"].alias("reviewed"))
+
+
+def _scored(gaps: DataFrame) -> DataFrame:
+    """Add the ``score`` of a model that weighs both findings alike, however rare one of them is."""
+    assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
+    training = assembler.transform(gaps.where("reviewed IS NOT NULL AND NOT held_out"))
+    is_lost = F.col("reviewed") == LOST
+    lost, suspended = training.select(F.count_if(is_lost), F.count_if(~is_lost)).first()
+    if not (lost and suspended):
+        return gaps.withColumn("score", F.col("in_raw_store").cast("double"))
+    weight = F.when(is_lost, suspended / lost).otherwise(1.0)
+    learner = LogisticRegression(family="binomial", weightCol="weight", regParam=0.05, maxIter=20, tol=1e-4)
+    model = learner.fit(training.withColumns({"label": is_lost.cast("double"), "weight": weight}))
+    # The model's own transform would send its session to the tasks, which fails once that has observed any metric.
+    terms = (float(factor) * F.col(name).cast("double") for name, factor in zip(FEATURES, model.coefficients.toArray()))
+    return gaps.withColumn("score", F.round(1 / (1 + F.exp(-sum(terms, F.lit(model.intercept)))), 6))
 
 
-def classify_gaps(gaps: DataFrame) -> JobResult:
-    """Give each of ``describe_gaps`` a ``failure_probability`` and a ``cause``; a known cause goes before a guess.
+def classify_gaps(gaps: DataFrame, reviews: DataFrame, reports: str) -> JobResult:
+    """Give each of ``describe_gaps`` a ``score`` from 0 to 1, higher if its bars were lost, and a ``predicted`` cause.
 
-    The summary has the accuracy on held-out instruments. Without examples of both causes there is nothing to learn;
-    then every unsettled gap is taken for a failure, as fetching too much is the cheaper mistake.
+    Instruments whose symbol ends in an odd digit are ``held_out``: their reviews only serve to measure the precision
+    and recall of each finding, which are the summary and are left in ``reports``. Without reviews of both findings
+    there is nothing to learn, and a gap counts as lost if the raw store has bars for it.
     """
-    is_held_out = F.pmod(F.xxhash64(*INSTRUMENT), F.lit(HOLD_OUT_ONE_IN)) == 0
-    gaps = materialize(gaps.withColumn("label", (F.col("known_cause") == FAILURE).cast("double")))
-    examples = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(gaps)
-    training = examples.where(~is_held_out).dropna(subset="label")
-    if training.select(F.count_distinct("label")).first()[0] == 2:
-        model = LogisticRegression(family="binomial", regParam=0.01, maxIter=20, tol=1e-4).fit(training)
-        probability = F.round(vector_to_array(F.col("probability"))[1], 6)
-        scored = model.transform(examples).withColumn("failure_probability", probability)
-    else:
-        scored = examples.withColumn("failure_probability", F.lit(0.5))
-    guess = F.when(F.col("failure_probability") >= 0.5, FAILURE).otherwise(SUSPENSION)
-    is_right = F.when(is_held_out, guess == F.col("known_cause")).cast("double")
-    accuracy = scored.select(F.count(is_right).alias("held_out_gaps"), F.avg(is_right).alias("held_out_accuracy"))
-    causes = scored.select(
-        *INSTRUMENT,
-        "start_date",
-        "end_date",
-        "trading_days",
-        "market_missing_share",
-        "failure_probability",
-        F.coalesce("known_cause", guess).alias("cause"),
-        F.expr("if(known_cause IS NULL, 'model', 'store') AS decided_by"),
+    scored = _scored(materialize(with_reviews(gaps, reviews).withColumn("held_out", matches("symbol", ".*[13579]"))))
+    predicted = F.when(F.col("score") >= 0.5, LOST).otherwise(SUSPENDED).alias("predicted")
+    causes = scored.select(*_GAP, "end_date", "trading_days_without_bars", "reviewed", "held_out", "score", predicted)
+    measures = (
+        f"avg(double(predicted = reviewed)) FILTER (WHERE {among} = '{finding}') AS {finding}_{name}"
+        for finding in (LOST, SUSPENDED)
+        for name, among in (("precision", "predicted"), ("recall", "reviewed"))
     )
-    return JobResult(causes.withColumn("refetch", F.col("cause") == FAILURE), only_row(accuracy))
+    summary = only_row(causes.where("held_out AND reviewed IS NOT NULL").selectExpr("count(*) AS gaps", *measures))
+    write_json(f"{reports}/held_out.json", summary)
+    return JobResult(causes, summary)

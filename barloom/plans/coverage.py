@@ -90,7 +90,8 @@ def gap_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 def gap_cause(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each missing interval is a failure of collection, to be fetched again, or a trading suspension."""
     tables = Tables(spark, data_dir)
-    return classify_gaps(describe_gaps(_measured(tables), tables["raw_bars"], tables["manifest_rows"])).rows
+    gaps = describe_gaps(_measured(tables), tables["published_bars"], tables["raw_bars"], tables["manifest_rows"])
+    return classify_gaps(gaps, tables["gap_reviews"], work_folder(spark, "gap_causes")).rows
 
 
 def session_completeness(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,6 +57,7 @@ TABLE_SCHEMAS = {
         "elapsed_seconds double"
     ),
     "request_files": "file_name string, written_at timestamp_ntz, body string",
+    "gap_reviews": "review_id bigint, ts_code string, trade_date string, reviewed_at timestamp_ntz, finding string",
 }
 
 
@@ -69,6 +70,7 @@ RAW_COLUMNS = list(column_types(RAW_SCHEMA))
 
 _ARROW_TYPES = {
     "string": pa.string(),
+    "boolean": pa.bool_(),
     "int": pa.int32(),
     "bigint": pa.int64(),
     "double": pa.float64(),

@@ -11,14 +11,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from barloom.models import anomalies, forecast, gap_causes
-from barloom.operators.coverage import Coverage
-from barloom.operators.universe import listings
 from barloom.plans.bars import bar_anomaly_scores, volume_forecast
 from barloom.plans.coverage import gap_cause
 from barloom.plans.coverage_sql import MISSING_INTERVALS_SQL
 from barloom.schemas import BAR_KEY, PRICES
 from barloom.sources.tables import Tables
-from tests.support import at, bar, frame, lines, raw, raw_file, rows_of, sql_result
+from tests.support import at, bar, day, frame, lines, raw, raw_file, rows_of, sql_result, write_tables
 
 
 def test_forecast_beats_the_last_day_and_never_looks_ahead(spark, folder, sample_dir):
@@ -27,10 +25,10 @@ def test_forecast_beats_the_last_day_and_never_looks_ahead(spark, folder, sample
     errors = json.loads(Path(folder, "errors.json").read_text())
     assert errors["forecasts"] >= 200 and errors["model_rmse"] < 0.9 * errors["naive_rmse"]
 
-    day = rows_of(result.rows.select("trade_date").distinct())[2][0]
-    altered = bars.withColumn("volume", F.expr(f"if(date(timestamp) = '{day}', volume * 1000, volume)"))
+    third = rows_of(result.rows.select("trade_date").distinct())[2][0]
+    altered = bars.withColumn("volume", F.expr(f"if(date(timestamp) = '{third}', volume * 1000, volume)"))
     before, after = (
-        rows_of(rows.where(F.col("trade_date") <= day), "symbol", "exchange", "trade_date", "predicted")
+        rows_of(rows.where(F.col("trade_date") <= third), "symbol", "exchange", "trade_date", "predicted")
         for rows in (result.rows, forecast.backtest(altered, folder).rows)
     )
     assert [row[-1] for row in after] == pytest.approx([row[-1] for row in before], rel=1e-12)
@@ -81,40 +79,62 @@ def test_scores_are_finite_and_ignore_repeats_and_order(spark, awkward_dir):
     assert rows_of(anomalies.score_bars(bars, anomalies.fit_norms(bars))) == scores
 
 
-def test_gap_causes_are_learned_from_the_gaps_that_the_store_settles(spark):
-    """Outages hit most instruments on two days, suspensions one at a time. The store knows only half of the codes."""
+def review(review_id: int, code: str | None, date: str | None, finding: str | None) -> dict:
+    return {"review_id": review_id, "ts_code": code, "trade_date": date, "finding": finding}
+
+
+def test_gap_causes_are_learned_without_the_held_out_reviews(spark, tmp_path_factory):
+    """Outages hit most instruments on two days, suspensions one at a time. The store knows a third of the codes."""
     chance = random.Random(8)
-    days = [at("2025-08-11 10:00") + dt.timedelta(days=step) for step in range(20)]
+    times = [at("2025-08-11 10:00") + dt.timedelta(days=step) for step in range(20)]
     bars, raw_rows, exports, truth = [], [], [], {}
     for number in range(120):
         code = f"{number:06}.SH"
-        lost = {day for day in (days[2], days[17]) if chance.random() < 0.7}
+        lost = {time for time in (times[2], times[17]) if chance.random() < 0.7}
         start = chance.randrange(4, 13)
-        suspended = days[start : start + chance.randrange(4)]
-        bars += [bar(code, day) for day in days if day not in (*lost, *suspended)]
-        if number % 2:
-            raw_rows += [raw(code, day) for day in days if day not in suspended]
+        suspended = times[start : start + chance.randrange(4)]
+        bars += [bar(code, time) for time in times if time not in (*lost, *suspended)]
+        if number % 3 == 0:
+            raw_rows += [raw(code, time) for time in times if time not in suspended]
             asked = {"requested_start": at("2025-08-11"), "requested_end": at("2025-09-01")}
             exports.append({"ts_code": code, "status": "complete", **asked})
-        truth |= {(code[:6], day.date()): gap_causes.FAILURE for day in lost}
-        truth |= {(code[:6], day.date()): gap_causes.SUSPENSION for day in suspended[:1]}
-
-    coverage = Coverage.measure(
-        frame(spark, "published_bars", bars),
-        listings(frame(spark, "universe_rows", [])),
-        spark.createDataFrame([(day.date(),) for day in days], "cal_date date"),
+        truth |= {(code[:6], time.date()): gap_causes.LOST for time in lost}
+        truth |= {(code[:6], time.date()): gap_causes.SUSPENDED for time in suspended[:1]}
+
+    # Every held-out review is false, made up so for the test. A model that saw them would learn nothing.
+    opposite = {gap_causes.LOST: gap_causes.SUSPENDED, gap_causes.SUSPENDED: gap_causes.LOST}
+    reviews = [
+        review(place, f"{symbol}.SH", f"{date:%Y%m%d}", opposite[finding] if int(symbol) % 2 else finding)
+        for place, ((symbol, date), finding) in enumerate(truth.items())
+    ]
+    tables = write_tables(
+        tmp_path_factory.mktemp("gaps"),
+        published_bars=bars,
+        raw_bars=raw_file("f", raw_rows),
+        manifest_rows=lines(*exports),
+        calendar_files=[{"file_name": "a", "body": json.dumps([f"{time:%Y%m%d}" for time in times])}],
+        gap_reviews=reviews,
     )
-    gaps = gap_causes.describe_gaps(
-        coverage, frame(spark, "raw_bars", raw_file("f", raw_rows)), frame(spark, "manifest_rows", lines(*exports))
-    )
-    result = gap_causes.classify_gaps(gaps)
-    found = rows_of(result.rows, "symbol", "start_date", "cause", "decided_by")
-    assert {row[:2]: row[2] for row in found} == truth
-    assert all((decided_by == "store") == int(symbol) % 2 for symbol, _, _, decided_by in found)
-    assert result.summary["held_out_gaps"] > 10 and result.summary["held_out_accuracy"] > 0.95
-
-
-def test_every_gap_gets_a_cause_even_with_little_to_learn_from(spark, awkward_dir):
-    causes = gap_cause(spark, awkward_dir).dropna(subset=["cause", "failure_probability"])
-    gaps = rows_of(causes, "symbol", "exchange", "start_date", "end_date", "trading_days")
+    found = rows_of(gap_cause(spark, tables), "symbol", "start_date", "predicted", "held_out")
+    assert found == sorted((*gap, finding, int(gap[0]) % 2 == 1) for gap, finding in truth.items())
+
+
+def test_the_last_usable_review_of_any_day_of_a_gap_counts_and_is_measured(spark, folder):
+    columns = "symbol string, exchange string, start_date date, end_date date, trading_days_without_bars bigint"
+    gaps = spark.createDataFrame([(symbol, "SH", day("2025-08-08"), day("2025-08-11"), 2) for symbol in "135"], columns)
+    gaps = gaps.withColumns(dict.fromkeys(gap_causes.FEATURES, F.lit(True)))
+    reviews = [review(1, "1.SH", "20250811", "suspended"), review(2, "1.SH", "20250809", "lost")]
+    reviews += [review(3, "3.SH", "20250808", "suspended"), review(4, "3.SH", "20250812", "lost")]
+    reviews += [review(5, "3.SH", "2025-08-08", "lost"), review(6, "3.sh", "20250808", "lost")]
+    reviews += [review(7, "3.SH", "20250808", "Lost"), review(8, "5.SH", "20250808", "unclear")]
+    reviews += [review(9, None, None, None)]
+    result = gap_causes.classify_gaps(gaps, frame(spark, "gap_reviews", reviews), folder)
+    assert rows_of(result.rows, "symbol", "reviewed") == [("1", "lost"), ("3", "suspended"), ("5", None)]
+    measured = {"gaps": 2, "lost_precision": 0.5, "lost_recall": 1, "suspended_precision": None, "suspended_recall": 0}
+    assert result.summary == json.loads(Path(folder, "held_out.json").read_text()) == measured
+
+
+def test_every_gap_gets_a_cause_even_with_nothing_to_learn_from(spark, awkward_dir):
+    causes = gap_cause(spark, awkward_dir).dropna(subset=["predicted", "score"])
+    gaps = rows_of(causes, "symbol", "exchange", "start_date", "end_date", "trading_days_without_bars")
     assert gaps == sql_result(MISSING_INTERVALS_SQL, awkward_dir)[1]
