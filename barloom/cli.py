@@ -14,18 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barloom.jobs.backfill import backfill_gaps
 from barloom.jobs.build import Build, BuildSpec, data_folder, report_folder
+from barloom.jobs.dataset import readable_files
 from barloom.jobs.export import ASSETS, Export, ExportRange, ExportSpec, manifest_folder, merge_shard_manifests
 from barloom.jobs.lists import build_etf_list, check_code_list, convert_lines, read_calendars
 from barloom.jobs.overlay import cleared_bars, overlay_snapshot, repair_volume_units
 from barloom.jobs.promote import promote_files
-from barloom.jobs.release import (
-    ReleaseSpec,
-    no_listings,
-    readable_files,
-    refresh_dataset,
-    release_dataset,
-    scan_for_leaks,
-)
+from barloom.jobs.public_tree import sync_public_tree
+from barloom.jobs.release import ReleaseSpec, no_listings, refresh_dataset, release_dataset, scan_for_leaks
 from barloom.jobs.result import JobFailed, JobResult
 from barloom.jobs.upload import upload_release, verify_release
 from barloom.jobs.validate import audit_snapshot, run_checklist, validate_manifest, validation_folder
@@ -36,14 +31,17 @@ from barloom.operators.universe import listings, select_instruments
 from barloom.plans.catalog import named_queries
 from barloom.schemas import TABLE_SCHEMAS
 from barloom.session import get_session
+from barloom.sinks.manifest import ZSTD_LEVEL, ConcurrentRelease
+from barloom.sinks.plain_tree import PUBLIC_ZSTD_LEVEL
 from barloom.sinks.reports import write_parquet_report
 from barloom.sinks.snapshot import Snapshot
+from barloom.sinks.stored_bars import StoredBars
 from barloom.sources.lists import read_csv, read_documents, read_lines, read_manifest
 from barloom.sources.raw_store import RawStore
 from barloom.streaming.bars import SnapshotUpdater
 from barloom.streaming.exports import ResponseIngest
 from barloom.streaming.requests import RequestInbox, RequestServer
-from barloom.streaming.runner import parquet_stream, repeat
+from barloom.streaming.runner import parquet_stream
 
 MARKET_ZONE = "Asia/Shanghai"
 EXIT_PROBLEM = 2
@@ -72,6 +70,7 @@ OPTIONS = {
     "validated": {"action": "store_true", "help": "use only files that pass validation"},
     "overwrite": {"action": "store_true", "help": "rebuild the instruments that the snapshot already has"},
     "single-file": {"action": "store_true", "help": "one file per instrument, not one per instrument and quarter"},
+    "zstd-level": {"type": int, "help": f"by default {ZSTD_LEVEL} in a data set and {PUBLIC_ZSTD_LEVEL} in public"},
     "calendars": {"help": "a trading calendar as JSON, or a folder of them"},
     "history-floor": {"type": dt.date.fromisoformat, "help": "no bars are expected earlier; by default, the asset's"},
     "markers": {"nargs": "*", "default": FORBIDDEN_MARKERS, "help": "words that must not be published"},
@@ -83,6 +82,7 @@ OPTIONS = {
     "as-of": {"help": "yyyyMMdd; by default, today at the market"},
     "output": {"required": True, "help": "the folder to write to"},
     "remote": {"required": True, "help": "the URI of the remote copy"},
+    "public": {"required": True, "help": "the URI of the public folder in the plain layout"},
     "max-files": {"type": int, "help": "stop after this many files"},
     "inbox": {"required": True, "help": "the folder in which files arrive"},
     "sectors": {"required": True, "help": "a CSV with the columns sector and ts_code"},
@@ -91,7 +91,7 @@ OPTIONS = {
     "every": {"help": "keep running, with a batch every so often, as in '30 seconds'"},
 }
 EXPORT_OPTIONS = "store instruments codes asset start end statuses shard-index shard-count limit retries no-resume"
-BUILD_OPTIONS = "store dataset asset limit single-file"
+BUILD_OPTIONS = "store dataset asset limit single-file zstd-level"
 RELEASE_OPTIONS = f"{BUILD_OPTIONS} instruments calendars history-floor markers set-aside-failures"
 
 
@@ -114,7 +114,7 @@ def _export_spec(options: Options) -> ExportSpec:
 
 def _build_spec(options: Options) -> BuildSpec:
     reuse = options.command is not refresh and not options.overwrite
-    return BuildSpec(options.asset, options.limit, reuse, partitioned=not options.single_file)
+    return BuildSpec(options.asset, options.limit, reuse, not options.single_file, options.zstd_level or ZSTD_LEVEL)
 
 
 def _history_floor(options: Options) -> dt.date:
@@ -151,7 +151,7 @@ def _calendar_days(spark: SparkSession, options: Options) -> DataFrame | None:
     return read_calendars(documents, report_folder(options.dataset, "calendar_problems", options.asset)).or_raise()
 
 
-def _existing_snapshot(spark: SparkSession, options: Options) -> Snapshot:
+def _existing_snapshot(spark: SparkSession, options: Options) -> StoredBars:
     snapshot = Snapshot.find(spark, data_folder(options.dataset, options.asset))
     if snapshot is None:
         raise ValueError(f"there is no {options.asset} snapshot in {options.dataset}")
@@ -195,8 +195,9 @@ def merge_shards(spark: SparkSession, options: Options) -> JobResult:
 def validate(spark: SparkSession, options: Options) -> JobResult:
     """Check each manifest line against its raw file."""
     store = RawStore(spark, options.store)
-    reports = validation_folder(store, options.asset)
-    return validate_manifest(_manifest(store, options), store.contents(), reports, options.sample_rows)
+    manifest, reports = _manifest(store, options), validation_folder(store, options.asset)
+    named = store.contents(only=manifest.selectExpr("raw_file AS path").distinct())
+    return validate_manifest(manifest, named, reports, options.sample_rows)
 
 
 def promote(spark: SparkSession, options: Options) -> JobResult:
@@ -208,7 +209,7 @@ def promote(spark: SparkSession, options: Options) -> JobResult:
 def overlay(spark: SparkSession, options: Options) -> JobResult:
     """Upsert an asset's raw bars into a data set's snapshot."""
     store = RawStore(spark, options.store)
-    contents, reports = store.contents().of_asset(options.asset), f"{store.root}/meta/overlay"
+    contents, reports = store.contents(options.asset), f"{store.root}/meta/overlay"
     bars = cleared_bars(_manifest(store, options), contents, reports) if options.validated else contents.bars
     return overlay_snapshot(Snapshot.open(spark, data_folder(options.dataset, options.asset)), bars, reports)
 
@@ -232,7 +233,7 @@ def backfill(spark: SparkSession, options: Options) -> JobResult:
 def repair_units(spark: SparkSession, options: Options) -> JobResult:
     """Rescale the volumes that a snapshot holds in the wrong unit."""
     store = RawStore(spark, options.store)
-    bars = store.contents().of_asset(options.asset).bars
+    bars = store.contents(options.asset).bars
     return repair_volume_units(_existing_snapshot(spark, options), bars, f"{store.root}/meta/repairs")
 
 
@@ -282,7 +283,7 @@ def checklist(spark: SparkSession, options: Options) -> JobResult:
         instruments=select_instruments(_instrument_list(spark, options), options.statuses.split(",")),
         asset=options.asset,
         manifest=_manifest(store, options),
-        store=store.contents().of_asset(options.asset),
+        store=store.contents(options.asset),
         published=_existing_snapshot(spark, options).read(),
         public_files=readable_files(spark, options.dataset),
         reports=f"{store.root}/meta/checklist",
@@ -296,11 +297,23 @@ def upload(spark: SparkSession, options: Options) -> JobResult:
     return verify_release(spark, options.dataset, options.remote)
 
 
+def sync(spark: SparkSession, options: Options) -> JobResult:
+    """Bring a public folder with one file per instrument in step with a data set's live releases."""
+    return sync_public_tree(
+        spark,
+        options.dataset,
+        options.public,
+        zstd_level=options.zstd_level or PUBLIC_ZSTD_LEVEL,
+        max_files=options.max_files,
+        markers=options.markers,
+    )
+
+
 def serve(spark: SparkSession, options: Options) -> JobResult:
     """Answer the request files that arrive in a folder, and count them by verdict, or as pending or ignored."""
     snapshot = _existing_snapshot(spark, options)
-    inbox = RequestInbox(RequestServer(snapshot.read_touched, read_csv(spark, options.sectors), options.output))
-    repeat(spark, lambda: inbox.sweep(spark, options.inbox), options.every)
+    inbox = RequestInbox(RequestServer(snapshot.folder, read_csv(spark, options.sectors), options.output))
+    inbox.watch(spark, options.inbox, options.every).awaitTermination()
     return _tallied(inbox.read(spark).selectExpr("*", "if(ok, 'ok', coalesce(error, state)) AS verdict"), "verdict")
 
 
@@ -314,8 +327,16 @@ def ingest(spark: SparkSession, options: Options) -> JobResult:
 def follow(spark: SparkSession, options: Options) -> JobResult:
     """Upsert an asset's raw files into a data set's snapshot as they appear or are rewritten."""
     job = SnapshotUpdater(Snapshot.open(spark, data_folder(options.dataset, options.asset)), options.output)
-    repeat(spark, lambda: job.follow(RawStore(spark, options.store), options.asset), options.every)
-    return JobResult(job.snapshot.read())
+    job.follow(RawStore(spark, options.store), options.asset, options.every).awaitTermination()
+    return JobResult(job.snapshot.read(), {"release": job.snapshot.release_no})
+
+
+def settle(spark: SparkSession, options: Options) -> JobResult:
+    """Merge the recent bars that a stream has added into the snapshot's history."""
+    snapshot = _existing_snapshot(spark, options)
+    if isinstance(snapshot, Snapshot):
+        snapshot.settle()
+    return JobResult(snapshot.read(), {"release": snapshot.release_no})
 
 
 def query(spark: SparkSession, options: Options) -> JobResult:
@@ -342,9 +363,11 @@ COMMANDS: dict[Command, str] = {
     scan: "dataset markers",
     checklist: "store dataset asset instruments codes statuses manifest markers",
     upload: "dataset remote max-files markers",
+    sync: "dataset public zstd-level max-files markers",
     serve: "inbox dataset asset sectors output every",
     ingest: "inbox store every",
     follow: "store asset dataset output every",
+    settle: "dataset asset",
     query: "name tables output",
 }
 
@@ -366,7 +389,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         result = options.command(SparkSession.getActiveSession() or get_session(), options)
         print(json.dumps(result.summary, indent=2, default=str))
         result.or_raise()
-    except (JobFailed, ValueError) as problem:
+    except (JobFailed, ConcurrentRelease, ValueError) as problem:
         print(f"barloom: {problem}", file=sys.stderr)
         return EXIT_PROBLEM
     return 0

@@ -58,6 +58,12 @@ def string_array(values: Iterable[str]) -> Column:
     return F.parse_json(F.lit(json.dumps(list(values)))).cast("array<string>")
 
 
+def is_one_of(name: str, values: Iterable[str]) -> Column:
+    """``isin`` for thousands of texts, which reach the JVM as one expression. Scans can push it down."""
+    literals = ", ".join(f"string(X'{value.encode().hex()}')" for value in values)
+    return F.expr(f"`{name}` IN ({literals})" if literals else "false")
+
+
 def any_holds(rules: Iterable[Column]) -> Column:
     return reduce(operator.or_, rules, F.lit(False))
 

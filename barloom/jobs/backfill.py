@@ -19,7 +19,7 @@ from barloom.schemas import INSTRUMENT, INSTRUMENT_DAY, RAW_COLUMNS
 from barloom.session import broadcast_if_small, materialize, run_concurrently
 from barloom.sinks.editions import time_stamp
 from barloom.sinks.reports import write_csv_report
-from barloom.sinks.snapshot import Snapshot
+from barloom.sinks.stored_bars import StoredBars
 from barloom.sources.raw_store import RawStore
 
 
@@ -54,7 +54,7 @@ def _keep_in_store(fetched: DataFrame, store: RawStore) -> None:
 
 
 def backfill_gaps(
-    snapshot: Snapshot,
+    snapshot: StoredBars,
     store: RawStore,
     responses: DataFrame,
     listings: DataFrame,
@@ -70,9 +70,9 @@ def backfill_gaps(
     The result has each day that was missing, with its ``action`` and ``bars_added``. It is also left in ``reports``
     as ``backfilled_days``, beside the updated snapshot's ``coverage_by_instrument`` and ``missing_intervals``.
     """
-    spark, contents = snapshot.spark, store.contents()
+    spark, contents = snapshot.spark, store.contents(asset)
     if asset is not None:
-        contents, responses = contents.of_asset(asset), responses.where(F.col("asset") == asset)
+        responses = responses.where(F.col("asset") == asset)
 
     def measure() -> Coverage:
         return Coverage.measure(snapshot.read(), listings, calendar_days, history_floor)
@@ -88,12 +88,12 @@ def backfill_gaps(
     outcomes, update, _ = run_concurrently(
         spark,
         lambda: materialize(counted.selectExpr(*INSTRUMENT_DAY, "action", "coalesce(records, 0) AS bars_added")),
-        lambda: snapshot.stage_upsert(added, snapshot.read_touched(added)),
+        lambda: snapshot.stage_upsert(added),
         lambda: _keep_in_store(fetched, store),
     )
     # Logged first, since afterwards the snapshot no longer shows which days were missing.
     write_csv_report(outcomes, f"{reports}/backfilled_days", [*REPORT_ORDER, "trade_date"])
-    snapshot.commit(update)
+    update.publish()
 
     after = measure()
     covered, gaps = after.by_instrument.select(*INSTRUMENT, *COVERAGE_COLUMNS), after.missing_intervals()

@@ -15,12 +15,15 @@ from barloom.operators.build import BuildInputs, failed_instruments
 from barloom.schemas import INSTRUMENT
 from barloom.session import materialize, run_concurrently
 from barloom.sinks.editions import latest_edition
+from barloom.sinks.manifest import ZSTD_LEVEL
 from barloom.sinks.reports import write_csv_report
 from barloom.sinks.snapshot import Snapshot
+from barloom.sinks.stored_bars import StoredBars
 from barloom.sources.raw_store import RawStore
 from barloom.storage import exists, is_within
 
 REPORT_ORDER = ["exchange", "symbol"]
+FAILURES = "build_failures"
 
 
 @dataclass(frozen=True)
@@ -36,6 +39,7 @@ class BuildSpec:
     limit: int | None = None
     reuse: bool = False
     partitioned: bool = True
+    zstd_level: int = ZSTD_LEVEL
 
 
 def data_folder(dataset: str, asset: str | None = None) -> str:
@@ -49,7 +53,7 @@ def report_folder(dataset: str, name: str, asset: str | None = None) -> str:
 
 def report_failures(instruments: DataFrame, dataset: str, asset: str | None = None) -> JobResult:
     """List those of ``BuildInputs.instruments`` that cannot be built. While there are any, reports are withheld."""
-    failures, folder = failed_instruments(instruments), report_folder(dataset, "build_failures", asset)
+    failures, folder = failed_instruments(instruments), report_folder(dataset, FAILURES, asset)
     failed, _ = run_concurrently(
         failures.sparkSession, failures.count, lambda: write_csv_report(failures, folder, REPORT_ORDER)
     )
@@ -68,7 +72,7 @@ class Build:
     inputs: BuildInputs
     dataset: str
     spec: BuildSpec
-    existing: Snapshot | None
+    existing: StoredBars | None
     instruments: DataFrame
     failures: JobResult
 
@@ -78,7 +82,7 @@ class Build:
             raise ValueError(f"the output {dataset} lies inside the input {store.raw_folder}")
         if store.archive is None and not exists(f"{store.raw_folder}/{spec.asset or ''}"):
             raise ValueError(f"there is nothing to build from in {store.raw_folder}")
-        contents = store.contents() if spec.asset is None else store.contents().of_asset(spec.asset)
+        contents = store.contents(spec.asset)
         inputs = BuildInputs.of(contents.files, contents.bars)
 
         instruments = inputs.instruments().withColumn("outcome", F.expr("if(error IS NULL, 'built', 'failed')"))
@@ -102,20 +106,25 @@ class Build:
         """Whether there is no instrument to build or reuse."""
         return self.instruments.where("outcome != 'failed'").isEmpty()
 
-    def stage(self) -> Snapshot:
-        """Store the instruments to be built, unpublished: as an addition to the reused snapshot, or a new edition.
+    def stage(self) -> StoredBars:
+        """Store the instruments to be built, unpublished: as an addition to the reused snapshot, or in its place.
 
-        An empty edition never replaces an earlier one.
+        An empty build never replaces a snapshot. A draft names the list of this build's failures.
         """
-        bars = self.inputs.bars(self.instruments.where("outcome = 'built'"))
+        bars, spec = self.inputs.bars(self.instruments.where("outcome = 'built'")), self.spec
         if self.existing is not None:
-            return self.existing.with_added(bars)
-        folder = data_folder(self.dataset, self.spec.asset)
-        if exists(folder) and self.is_empty:
-            raise ValueError(f"there are no instruments to replace {latest_edition(folder)} with")
-        return Snapshot.draft(bars, folder, partitioned=self.spec.partitioned)
-
-    def write(self) -> Snapshot:
+            draft = self.existing.stage_series(bars)
+        else:
+            folder = data_folder(self.dataset, spec.asset)
+            draft = Snapshot.draft(bars, folder, partitioned=spec.partitioned, zstd_level=spec.zstd_level)
+            if not draft.manifest.history and Snapshot.find(draft.spark, folder):
+                raise ValueError(f"there are no instruments to replace {folder} with")
+        if not isinstance(draft, Snapshot):
+            return draft
+        failures = latest_edition(report_folder(self.dataset, FAILURES, spec.asset)).removeprefix(f"{self.dataset}/")
+        return draft.amended(documents={**draft.manifest.documents, FAILURES: failures})
+
+    def write(self) -> StoredBars:
         """``stage`` the build and publish it."""
         return self.stage().publish()
 

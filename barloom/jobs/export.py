@@ -24,7 +24,7 @@ from barloom.session import broadcast_if_small, materialize, run_concurrently
 from barloom.sinks.editions import time_stamp
 from barloom.sinks.files import commit_drafts
 from barloom.sinks.reports import write_csv_report
-from barloom.sinks.snapshot import Snapshot
+from barloom.sinks.stored_bars import StoredBars
 from barloom.sources.lists import read_manifest
 from barloom.sources.raw_store import RawStore
 from barloom.storage import write_json
@@ -114,7 +114,7 @@ class Export:
 
     store: RawStore
     spec: ExportSpec
-    snapshot: Snapshot | None = None
+    snapshot: StoredBars | None = None
     baseline: DataFrame | None = None
 
     def run(self, instrument_list: DataFrame, responses: DataFrame) -> JobResult:

@@ -21,17 +21,16 @@ from barloom.operators.validation import validate_lines
 from barloom.schemas import INSTRUMENT
 from barloom.session import broadcast_if_small, materialize, run_concurrently
 from barloom.sinks.reports import write_csv_report, write_parquet_report
-from barloom.sinks.snapshot import Snapshot
+from barloom.sinks.stored_bars import StoredBars
 from barloom.sources.raw_store import StoreContents
 
 
-def apply_bars(snapshot: Snapshot, incoming: DataFrame, baseline: DataFrame | None = None) -> DataFrame:
-    """Do what ``Snapshot.upsert`` does with materialized bars, and return the ``overlay_counters`` of it.
+def apply_bars(snapshot: StoredBars, incoming: DataFrame, baseline: DataFrame | None = None) -> DataFrame:
+    """Do what ``StoredBars.upsert`` does with materialized bars, and return the ``overlay_counters`` of it.
 
     ``baseline`` is the table that the snapshot has just been copied from, if any. Counting against it includes the
     repeated rows that the copy left out.
     """
-    touched = snapshot.read_touched(incoming)
 
     def count() -> DataFrame:
         if baseline is not None:
@@ -40,19 +39,19 @@ def apply_bars(snapshot: Snapshot, incoming: DataFrame, baseline: DataFrame | No
         sizes = snapshot.row_counts(incoming.select(*INSTRUMENT).distinct())
         size = zero_if_null("records")
         return materialize(
-            overlay_counters(touched, incoming)
+            overlay_counters(snapshot.read_touched(incoming), incoming)
             .join(sizes, INSTRUMENT, "left")
             .withColumns({"rows_before": size, "rows_after": size + F.col("rows_added")})
             .drop("records")
         )
 
-    counters, update = run_concurrently(snapshot.spark, count, lambda: snapshot.stage_upsert(incoming, touched))
-    snapshot.commit(update)
+    counters, update = run_concurrently(snapshot.spark, count, lambda: snapshot.stage_upsert(incoming))
+    update.publish()
     return counters
 
 
 def overlay_snapshot(
-    snapshot: Snapshot, raw_bars: DataFrame, reports: str, baseline: DataFrame | None = None
+    snapshot: StoredBars, raw_bars: DataFrame, reports: str, baseline: DataFrame | None = None
 ) -> JobResult:
     """Upsert the latest version of every raw bar. Earlier history stays, and a second run changes nothing.
 
@@ -92,7 +91,7 @@ def cleared_bars(manifest: DataFrame, store: StoreContents, reports: str) -> Dat
     return store.bars.join(broadcast_if_small(held_back), "file_path", "left_anti")
 
 
-def repair_volume_units(snapshot: Snapshot, raw_bars: DataFrame, reports: str) -> JobResult:
+def repair_volume_units(snapshot: StoredBars, raw_bars: DataFrame, reports: str) -> JobResult:
     """Rescale the whole history of each instrument whose stored volume is 100 times off against the raw bars.
 
     The repairs are logged in ``reports`` before they are made, and are the result. They are worked out from what is
@@ -102,5 +101,5 @@ def repair_volume_units(snapshot: Snapshot, raw_bars: DataFrame, reports: str) -
     repaired, _ = run_concurrently(snapshot.spark, repairs.count, lambda: write_csv_report(repairs, reports))
     if repaired:
         stored = snapshot.read_instruments(repairs)
-        snapshot.put(distinct_bars(rescaled_bars(stored, broadcast_if_small(repairs))))
+        snapshot.stage_series(distinct_bars(rescaled_bars(stored, broadcast_if_small(repairs)))).publish()
     return JobResult(repairs, {"repaired": repaired})

@@ -45,7 +45,7 @@ def promote_files(manifest: DataFrame, store: RawStore) -> JobResult:
     Files in the store's folder are copied byte for byte, and archived ones are written from their rows. The result
     is the ``promotion_plan``; its counts and failures are written under ``meta/promotion``.
     """
-    contents = store.contents()
+    contents = store.contents(with_legacy=True)
     source_size = F.regexp_extract("footer_meta", f"{SOURCE_SIZE} ([0-9]+)", 1).try_cast("bigint")
     files = contents.files.withColumn("size_bytes", F.coalesce(source_size, "size_bytes"))
     plan = materialize(promotion_plan(manifest, files, contents.row_counts))

@@ -3,34 +3,44 @@
 from __future__ import annotations
 
 import datetime as dt
-import posixpath
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barloom.functions.paths import EDITION_NAME, PUBLIC_ROOT, base_name, safe_name
-from barloom.functions.text import captured, first_label, or_empty, trimmed
+from barloom.functions.paths import PUBLIC_ROOT, stays_inside
+from barloom.functions.text import first_label, or_empty
 from barloom.jobs.build import REPORT_ORDER, Build, BuildSpec, data_folder, report_folder
+from barloom.jobs.dataset import (
+    ABSENCES,
+    COVERAGE,
+    GAPS,
+    NOTES,
+    SUMMARY,
+    SUMMARY_FILE,
+    UNPLACED_NOTES,
+    Release,
+    readable_files,
+)
 from barloom.jobs.export import Export, ExportSpec, manifest_folder
 from barloom.jobs.result import JobResult, if_any, only_row
 from barloom.jobs.validate import validate_manifest, validation_folder
+from barloom.operators.bars import distinct_bars
 from barloom.operators.coverage import COVERAGE_COLUMNS, HISTORY_FLOOR, SPAN_COLUMNS, Coverage, instrument_spans
 from barloom.operators.leaks import FORBIDDEN_MARKERS, holds_marker, marker_hits, private_details
 from barloom.operators.universe import listings
 from barloom.schemas import INSTRUMENT, column_types
-from barloom.session import broadcast_if_small, materialize, run_concurrently
-from barloom.sinks.editions import POINTER, latest_edition, publish_edition, time_stamp
+from barloom.session import materialize, run_concurrently
+from barloom.sinks.editions import time_stamp
 from barloom.sinks.files import write_documents
+from barloom.sinks.plain_tree import PlainTree, plain_path
 from barloom.sinks.reports import write_csv, write_csv_report
 from barloom.sinks.snapshot import Snapshot
-from barloom.sources.folders import describe_files, list_files, with_passages
-from barloom.sources.lists import read_csv, read_manifest, typed
+from barloom.sources.lists import read_manifest, typed
 from barloom.sources.raw_store import RawStore
 from barloom.storage import write_json
 
-SUMMARY_FILE = "summary.json"
 # A refusal names at most this many files.
 NAMED_HITS = 20
 # What became of a release, as the ``outcome`` in its summary.
@@ -42,7 +52,8 @@ RELEASED_SCHEMA = (
     "expected_trading_days bigint, missing_trading_days bigint, coverage_status string"
 )
 
-_REPORTS = ("coverage_by_instrument", "missing_intervals", "absent_instruments")
+# Object stores take keys of 1,024 bytes, of which a note's folder needs some.
+_NOTE_PATH_BYTES = 768
 _INPUT_TOTALS = ("input_files", "duplicate_records_removed")
 
 
@@ -63,7 +74,8 @@ class ReleaseSpec:
     read_list: Callable[[DataFrame], DataFrame] = listings
 
 
-def _refusal(hits: DataFrame, what: str) -> JobResult:
+def refusal(hits: DataFrame, what: str) -> JobResult:
+    """``hits`` as a result whose problem, if there are any, names the first of their paths."""
     hits = materialize(hits)
     named = dict.fromkeys(hit.path for hit in hits.orderBy("path").take(NAMED_HITS))
     return JobResult(hits, problem=f"{what} in {', '.join(named)}" if named else None)
@@ -71,54 +83,29 @@ def _refusal(hits: DataFrame, what: str) -> JobResult:
 
 def check_markers(files: DataFrame, markers: Sequence[str] = FORBIDDEN_MARKERS) -> JobResult:
     """All files of a listing that hold a forbidden marker. Any at all refuses publication."""
-    return _refusal(marker_hits(files, markers), "forbidden markers")
-
-
-def current_editions(files: DataFrame, dataset: str, upcoming: Sequence[str] = ()) -> DataFrame:
-    """The ``edition`` that each pointer among the listed ``files`` names, once the ``upcoming`` ones are published."""
-    pointers = describe_files(files.where(base_name("path") == POINTER), dataset)
-    folder = F.left("path", F.length("path") - len(POINTER))
-    upcoming = [path.removeprefix(f"{dataset}/") for path in upcoming]
-    staying = pointers.where(~folder.isin([f"{posixpath.dirname(path)}/" for path in upcoming]))
-    editions = staying.select(F.concat(folder, trimmed("content")).alias("edition"))
-    coming = files.sparkSession.range(1).select(F.explode(F.lit(upcoming).cast("array<string>")))
-    return broadcast_if_small(materialize(editions.union(coming)))
-
-
-def released_files(files: DataFrame, folder: str, editions: DataFrame) -> DataFrame:
-    """The listed ``files`` of ``folder`` described, without hidden drafts and editions other than those given."""
-    released = (
-        files.where(~F.col("path").rlike(r"(^|/)\."))
-        .withColumn("edition", captured("path", f"(.*{EDITION_NAME})/.*"))
-        .join(editions.withColumn("is_current", F.lit(True)), "edition", "left")
-        .where("edition IS NULL OR is_current")
-    )
-    return materialize(describe_files(released, folder))
-
-
-def readable_files(spark: SparkSession, dataset: str, upcoming: Sequence[str] = ()) -> DataFrame:
-    """All that a reader of ``dataset`` gets, or will get with the ``upcoming`` editions, with texts of any size."""
-    files = materialize(list_files(spark, dataset))
-    return with_passages(released_files(files, dataset, current_editions(files, dataset, upcoming)), dataset)
+    return refusal(marker_hits(files, markers), "forbidden markers")
 
 
 def scan_for_leaks(spark: SparkSession, folder: str, markers: Sequence[str] = FORBIDDEN_MARKERS) -> JobResult:
     """The ``path`` and ``kind`` of every marker and private detail in the ``readable_files`` of a folder."""
     files = readable_files(spark, folder)
     branded = marker_hits(files, markers).selectExpr("path", "'marker' AS kind")
-    return _refusal(private_details(files).select("path", "kind").union(branded).distinct(), "leaks")
+    return refusal(private_details(files).select("path", "kind").union(branded).distinct(), "leaks")
 
 
-def write_summary(totals: dict[str, object], dataset: str, asset: str | None = None) -> dict[str, object]:
-    """Write ``totals``, with the time, as the summary of an asset's snapshot."""
+def write_summary(totals: dict[str, object], folder: str, asset: str | None = None) -> dict[str, object]:
+    """Write ``totals``, with the time, into ``folder`` as the summary of an asset's snapshot."""
     built_at = dt.datetime.now(dt.timezone.utc).isoformat(timespec="seconds")
     record = {**totals, "built_at": built_at, "asset_kind": asset}
-    write_json(report_folder(dataset, SUMMARY_FILE, asset), record)
+    write_json(f"{folder}/{SUMMARY_FILE}", record)
     return record
 
 
-def _coverage_report(build: Build, snapshot: Snapshot, coverage: Coverage) -> DataFrame:
-    """Each published instrument's build facts and coverage. One without raw files counts as reused."""
+def _coverage_report(build: Build, coverage: Coverage) -> DataFrame:
+    """Each published instrument's build facts, coverage and file in the plain layout.
+
+    One without raw files counts as reused.
+    """
     return (
         coverage.by_instrument.join(build.instruments, INSTRUMENT, "left")
         .selectExpr(
@@ -131,7 +118,7 @@ def _coverage_report(build: Build, snapshot: Snapshot, coverage: Coverage) -> Da
             *COVERAGE_COLUMNS,
             "outcome IS DISTINCT FROM 'built' AS reused",
         )
-        .withColumn("files", snapshot.file_pattern())
+        .withColumn("public_file", plain_path())
     )
 
 
@@ -144,8 +131,37 @@ def public_notes(public_files: DataFrame) -> DataFrame:
     return public_files.where(f"NOT startswith(path, '{PUBLIC_ROOT}/data/')")
 
 
-def _note_name() -> Column:
-    return safe_name(F.translate("path", "/", "."))
+def _new_folders(dataset: str, asset: str | None, *names: str) -> dict[str, str]:
+    edition = time_stamp()
+    return {name: f"{report_folder(dataset, name, asset)}/{edition}" for name in names}
+
+
+def _stage_notes(notes: DataFrame, dataset: str, asset: str | None = None) -> dict[str, str]:
+    """Write each note's ``content`` under its own relative ``path``, and return the folders for a release to name.
+
+    Some paths cannot be a file: they leave the folder, are too long, are also the folder of another note, or belong
+    to notes that differ. Those notes are kept, path and content, as JSON lines in a folder beside the others.
+    """
+    notes = materialize(notes.select("path", or_empty("content").alias("content")).distinct())
+    prefixes = "transform(split(path, '/'), (name, depth) -> substring_index(path, '/', depth + 1))"
+    is_fit = stays_inside(F.col("path")) & (F.octet_length("path") <= _NOTE_PATH_BYTES)
+    claims = notes.where(is_fit).selectExpr(f"explode({prefixes}) AS path")
+    free = claims.groupBy("path").count().where("count = 1")
+    folders = _new_folders(dataset, asset, NOTES, UNPLACED_NOTES)
+    run_concurrently(
+        notes.sparkSession,
+        lambda: write_documents(notes.join(free, "path", "left_semi").toDF("path", "text"), folders[NOTES]),
+        lambda: notes.join(free, "path", "left_anti").write.json(folders[UNPLACED_NOTES], ignoreNullFields=False),
+    )
+    return folders
+
+
+def _stage_bars(build: Build) -> Snapshot:
+    """The build as a draft. Reused bars in the plain layout are copied into it, as those cannot be switched at once."""
+    if isinstance(tree := build.existing, PlainTree):
+        layout = {"partitioned": build.spec.partitioned, "zstd_level": build.spec.zstd_level}
+        build = replace(build, existing=Snapshot.draft(distinct_bars(tree.read()), tree.folder, **layout))
+    return build.stage()
 
 
 def _ended(result: JobResult, outcome: str) -> JobResult:
@@ -162,6 +178,7 @@ def release_dataset(
 ) -> JobResult:
     """Build an asset's snapshot in ``dataset``, report on it as stored, and publish both unless a marker is found.
 
+    Bars, reports, notes and summary go live together, in the one step that replaces the asset's release manifest.
     The result is the coverage report as written. If instruments fail and are not set aside, if there are none, or if
     anything that readers would get holds a marker, the result's ``problem`` and the ``outcome`` in its summary say so,
     and an earlier release stays as it was.
@@ -178,56 +195,54 @@ def release_dataset(
         return _ended(JobResult(build.instruments, problem="there are no instruments to release"), REFUSED_EMPTY)
     if notes is not None:
         marked = notes.where(holds_marker("path", spec.markers) | holds_marker("content", spec.markers))
-        if (leaks := _refusal(marked.select("path"), "forbidden markers")).problem:
+        if (leaks := refusal(marked.select("path"), "forbidden markers")).problem:
             return _ended(leaks, REFUSED_MARKER)
 
-    snapshot, edition = build.stage(), time_stamp()
+    snapshot = _stage_bars(build)
     listed = no_listings(spark) if instrument_list is None else spec.read_list(instrument_list)
     coverage = Coverage.measure(snapshot.read(), listed, calendar_days, spec.history_floor)
-    drafts = [f"{report_folder(dataset, name, asset)}/{edition}" for name in _REPORTS]
+    folders = _new_folders(dataset, asset, COVERAGE, GAPS, ABSENCES, SUMMARY)
     if notes is not None:
-        drafts.append(f"{report_folder(dataset, 'notes', asset)}/{edition}")
-        write_documents(notes.select(_note_name().alias("path"), or_empty("content").alias("text")), drafts[-1])
+        folders |= _stage_notes(notes, dataset, asset)
 
-    def draft(path: str, report: DataFrame, *then_by: str) -> DataFrame:
+    def stage(name: str, report: DataFrame, *then_by: str) -> DataFrame:
         report = materialize(report)
-        write_csv(report, path, [*REPORT_ORDER, *then_by])
+        write_csv(report, folders[name], [*REPORT_ORDER, *then_by])
         return report
 
     report, gaps, absent = run_concurrently(
         spark,
-        lambda: draft(drafts[0], _coverage_report(build, snapshot, coverage)),
-        lambda: draft(drafts[1], coverage.missing_intervals(), "start_date"),
-        lambda: draft(drafts[2], coverage.absent()),
+        lambda: stage(COVERAGE, _coverage_report(build, coverage)),
+        lambda: stage(GAPS, coverage.missing_intervals(), "start_date"),
+        lambda: stage(ABSENCES, coverage.absent()),
     )
-    staged = f"{snapshot.folder}/{snapshot.added}" if snapshot.added else snapshot.folder
+    draft = Release(dataset, snapshot).described_by(folders)
     leaks, totals, inputs, written = run_concurrently(
         spark,
-        lambda: check_markers(readable_files(spark, dataset, [staged, *drafts]), spec.markers),
+        lambda: check_markers(readable_files(spark, dataset, draft), spec.markers),
         lambda: only_row(coverage.summary_of(report, gaps, absent, snapshot.data_files())),
         lambda: only_row(report.select(*(F.sum(name).alias(name) for name in _INPUT_TOTALS))),
-        lambda: typed(read_csv(spark, drafts[0]), dict(report.dtypes)),
+        lambda: typed(draft.report(COVERAGE), dict(report.dtypes)),
     )
     if leaks.problem:
         return _ended(leaks, REFUSED_MARKER)
-    snapshot.publish()
-    for path in drafts:
-        publish_edition(*posixpath.split(path))
-    totals |= {**inputs, "instruments_set_aside": build.failures.summary["failed"]}
-    return _ended(JobResult(written, write_summary(totals, dataset, asset)), PUBLISHED)
+    totals |= {**inputs, "instruments_set_aside": build.failures.summary["failed"], "release": snapshot.release_no + 1}
+    summary = write_summary(totals, folders[SUMMARY], asset)
+    draft.snapshot.publish()
+    return _ended(JobResult(written, summary), PUBLISHED)
 
 
 def released_instruments(spark: SparkSession, dataset: str, asset: str | None = None) -> DataFrame:
     """An asset's release as a reader finds it: each instrument's stored bars beside its line of the coverage report.
 
-    An asset without a snapshot has no rows.
+    An asset without a release has no rows.
     """
-    snapshot = Snapshot.find(spark, data_folder(dataset, asset))
-    if snapshot is None:
+    release = Release.live(spark, dataset, asset)
+    if release is None:
         return spark.createDataFrame([], RELEASED_SCHEMA)
     columns = column_types(RELEASED_SCHEMA)
-    report = typed(read_csv(spark, latest_edition(report_folder(dataset, _REPORTS[0], asset))), columns)
-    return instrument_spans(snapshot.read()).join(report.drop(*SPAN_COLUMNS), INSTRUMENT, "left").select(*columns)
+    report = typed(release.report(COVERAGE), columns).drop(*SPAN_COLUMNS)
+    return instrument_spans(release.snapshot.read()).join(report, INSTRUMENT, "left").select(*columns)
 
 
 def package_snapshot(published: DataFrame, public_files: DataFrame, dataset: str, reports: str) -> JobResult:
@@ -248,21 +263,21 @@ def package_snapshot(published: DataFrame, public_files: DataFrame, dataset: str
     texts = materialize(
         texts.join(marker_hits(texts), "path", "left")
         .join(private_details(texts).groupBy("path").count(), "path", "left")
-        .select("path", F.col("content").alias("text"), reason.alias("reason"))
+        .select("path", "content", reason.alias("reason"))
     )
     left_out = texts.select("path", "reason").dropna()
-    note_path = F.concat(F.lit("notes/"), _note_name())
-    snapshot, count, _, _ = run_concurrently(
+    snapshot, folders, count, _ = run_concurrently(
         spark,
-        lambda: Snapshot.copy_of(published, data_folder(dataset)),
+        lambda: Snapshot.draft(distinct_bars(published), data_folder(dataset)),
+        lambda: _stage_notes(texts.where("reason IS NULL"), dataset) | _new_folders(dataset, None, SUMMARY),
         left_out.count,
         lambda: write_csv_report(left_out, reports, ["path"]),
-        lambda: write_documents(texts.where("reason IS NULL").withColumn("path", note_path), dataset),
     )
     coverage = Coverage.measure(snapshot.read(), no_listings(spark), None)
     totals = {**only_row(coverage.summary(snapshot.data_files())), "notes_left_out": count}
-    problem = if_any(count, f"files were left out of the package; see {reports}")
-    return JobResult(left_out, write_summary(totals, dataset), problem)
+    summary = write_summary(totals, folders[SUMMARY])
+    Release(dataset, snapshot).described_by(folders).snapshot.publish()
+    return JobResult(left_out, summary, if_any(count, f"files were left out of the package; see {reports}"))
 
 
 def refresh_dataset(

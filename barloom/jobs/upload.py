@@ -3,30 +3,28 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barloom.functions.paths import base_name
-from barloom.functions.text import captured, first_label
-from barloom.jobs.release import SUMMARY_FILE, check_markers, current_editions, released_files
+from barloom.functions.paths import EDITION_NAME, base_name
+from barloom.functions.text import captured, first_label, matches
+from barloom.jobs.dataset import SUMMARY, SUMMARY_FILE, Release, live_releases, released_files
+from barloom.jobs.release import check_markers, refusal
 from barloom.jobs.result import JobResult, if_any, only_row
 from barloom.operators.leaks import FORBIDDEN_MARKERS
 from barloom.session import materialize, run_concurrently
 from barloom.sinks.editions import POINTER
 from barloom.sinks.files import copy_files
-from barloom.sources.folders import list_files, with_passages
+from barloom.sinks.manifest import MANIFEST_FILE
+from barloom.sources.folders import DIGEST, FOOTER, TEXT, with_passages
 
 
-def _both_sides(spark: SparkSession, dataset: str, remote: str) -> list[DataFrame]:
-    """The ``released_files`` of both folders, by the editions that are current in ``dataset``."""
-    local = materialize(list_files(spark, dataset))
-    editions = current_editions(local, dataset)
-    return run_concurrently(
-        spark,
-        lambda: released_files(local, dataset, editions),
-        lambda: released_files(list_files(spark, remote), remote, editions),
-    )
+def _both_sides(spark: SparkSession, dataset: str, remote: str, releases: list[Release]) -> list[DataFrame]:
+    """The ``released_files`` of both folders."""
+    sides = (partial(released_files, spark, folder, releases, FOOTER, TEXT, DIGEST) for folder in (dataset, remote))
+    return run_concurrently(spark, *sides)
 
 
 def _false_summaries(files: DataFrame) -> DataFrame:
@@ -37,8 +35,9 @@ def _false_summaries(files: DataFrame) -> DataFrame:
         .dropna()
     )
     totals = F.from_json("content", "records bigint, normalized_files bigint, normalized_bytes bigint").alias("totals")
+    part = captured("path", f"metadata/([^/]+)/{SUMMARY}/{EDITION_NAME}/{SUMMARY_FILE}")
     return (
-        files.select("path", captured("path", f"metadata/([^/]+)/{SUMMARY_FILE}").alias("part"), totals)
+        files.select("path", part.alias("part"), totals)
         .dropna(subset="part")
         .join(stored, "part", "left")
         .select("path", "stored", F.array("totals.*").alias("claimed"))
@@ -97,21 +96,24 @@ def upload_release(
 ) -> JobResult:
     """Copy the files that ``remote`` lacks or has wrong; so after an interruption, the same call resumes.
 
-    The summary and the ``LATEST`` pointers go last, and only once everything they refer to is there. ``max_files``
-    ends this call after that many files, to fit an upload into a maintenance window. If any file holds one of the
-    ``markers``, nothing is sent.
+    Each asset's release manifest goes last, once everything that it names is there, so readers of the copy switch in
+    one step too. ``max_files`` ends this call after that many files, to fit an upload into a maintenance window.
+    Nothing is sent if any file holds one of the ``markers``, or if a summary disagrees with its release's files, as
+    it does when bars were updated without a new release.
     """
-    originals, copies = _both_sides(spark, dataset, remote)
+    releases = list(live_releases(spark, dataset).values())
+    originals, copies = _both_sides(spark, dataset, remote, releases)
     differing = _compared(originals, copies).where("verdict NOT IN ('ok', 'unexpected')")
-    leaks, stale = run_concurrently(
+    leaks, untrue, stale = run_concurrently(
         spark,
         lambda: check_markers(with_passages(originals, dataset), markers),
+        lambda: refusal(_false_summaries(originals), "totals that are not those of the stored files"),
         lambda: materialize(differing.select("path", F.col("path").alias("source"), "verdict")),
     )
-    if leaks.problem:
-        return leaks
+    if leaks.problem or untrue.problem:
+        return leaks if leaks.problem else untrue
     goes_last = base_name("path").isin(POINTER, SUMMARY_FILE)
-    data = stale.where(~goes_last)
+    data = stale.where(~goes_last & ~matches("path", f"data/[^/]+/{MANIFEST_FILE}"))
     due = data.count()
     if max_files is not None and due > max_files:
         sent = materialize(data.orderBy("path").limit(max_files))
@@ -119,6 +121,9 @@ def upload_release(
         return JobResult(sent, {"sent": max_files}, f"{due - max_files} files are still to be uploaded")
     copy_files(data, dataset, remote)
     copy_files(stale.where(goes_last), dataset, remote)
+    # The manifests are written as they were read. By now the data set may name a release that has not been sent.
+    for release in releases:
+        release.snapshot.manifest.write(f"{remote}/{release.data_path}")
     return JobResult(stale, {"sent": due})
 
 
@@ -127,7 +132,7 @@ def verify_release(spark: SparkSession, dataset: str, remote: str) -> JobResult:
 
     A summary must also agree with the remote footers, or else its 'totals_differ' even if both copies are equal.
     """
-    originals, copies = _both_sides(spark, dataset, remote)
+    originals, copies = _both_sides(spark, dataset, remote, list(live_releases(spark, dataset).values()))
     files = materialize(
         _compared(originals, copies)
         .join(_false_summaries(copies), "path", "left")

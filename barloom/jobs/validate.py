@@ -20,8 +20,8 @@ from barloom.schemas import INSTRUMENT, SCHEMA_VERSION
 from barloom.session import materialize, run_concurrently
 from barloom.sinks.files import ROW_GROUP_ROWS
 from barloom.sinks.reports import write_csv_report, write_json_report, write_parquet_report
-from barloom.sinks.snapshot import FILE_SCHEMA, Snapshot
-from barloom.sources.folders import describe_folder
+from barloom.sinks.stored_bars import FILE_SCHEMA, StoredBars
+from barloom.sources.folders import FOOTER, describe_files
 from barloom.sources.raw_store import RawStore, StoreContents
 
 # A last day that ends early must be disclosed, but doesn't stop a release.
@@ -87,25 +87,21 @@ def run_checklist(
     return JobResult(checklist, summary, if_any(len(refusals), f"checks refuse publication: {', '.join(refusals)}"))
 
 
-def audit_snapshot(snapshot: Snapshot) -> JobResult:
-    """Describe each instrument from its files as they lie on storage, and check them against the public schema."""
-    rows = snapshot.read(
-        snapshot.stored_path().alias("file_path"),
-        F.col("_metadata.row_index").alias("row_no"),
-        F.col("timestamp").alias("trade_time"),
-        F.col("volume").alias("vol"),
-    )
+def audit_snapshot(snapshot: StoredBars) -> JobResult:
+    """Check all files against the public schema, and describe each instrument from its own files as they are stored.
+
+    Recent bars share their files with other instruments, so they count only once they are settled.
+    """
+    snapshot = snapshot.pinned()
+    rows = snapshot.stored_rows().withColumnsRenamed({"timestamp": "trade_time", "volume": "vol"})
     conforms = (
         (F.col("column_names") == F.lit(FILE_SCHEMA.names))
         & (F.col("column_types") == F.lit([str(kind) for kind in FILE_SCHEMA.types]))
         & F.col("footer_meta").rlike(rf"\bdataset_schema_version\W+{SCHEMA_VERSION}\b")
         & (F.col("largest_row_group") <= ROW_GROUP_ROWS)
     )
-    footers = materialize(
-        describe_folder(snapshot.spark, snapshot.folder)
-        .where("endswith(path, '.parquet') AND NOT startswith(path, '_')")
-        .select(F.col("path").alias("file_path"), "size_bytes", "file_rows", conforms.alias("conforms"))
-    )
+    files = describe_files(snapshot.data_files(), snapshot.folder, FOOTER).withColumnRenamed("path", "file_path")
+    footers = materialize(files.select("file_path", "size_bytes", "file_rows", conforms.alias("conforms")))
     departing = footers.where("conforms IS NOT TRUE")
     if count := departing.count():
         return JobResult(departing, {"departing_files": count}, f"{count} files depart from the public schema")

@@ -8,11 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.numbers import PRICE_TOLERANCE, finite
-from barloom.functions.text import all_labels, any_holds
+from barloom.functions.text import all_labels, any_holds, is_one_of
 from barloom.functions.times import five_minute_start
 from barloom.operators.calendars import TradingCalendar
 from barloom.operators.ordered import first_rows
 from barloom.schemas import BAR_KEY, INSTRUMENT, INSTRUMENT_DAY, PRICES
+from barloom.session import few_values
 
 
 def distinct_bars(bars: DataFrame) -> DataFrame:
@@ -26,12 +27,17 @@ def distinct_bars_by_day(bars: DataFrame) -> DataFrame:
 
 
 def bars_around(bars: DataFrame, keys: DataFrame) -> DataFrame:
-    """The ``bars`` within the exchanges, symbols and days that ``keys`` span, as filters that reach the scan."""
-    sides = [F.col("exchange"), F.col("symbol"), F.unix_date(F.to_date("timestamp"))]
-    exchanges, symbols, days = keys.select(*(F.array(F.min(side), F.max(side)) for side in sides)).first()
-    first, last = (F.date_from_unix_date(F.lit(day).cast("int")) for day in days)
-    in_time = F.col("timestamp").between(first.cast("timestamp_ntz"), F.date_add(last, 1).cast("timestamp_ntz"))
-    return bars.where(F.col("exchange").between(*exchanges) & F.col("symbol").between(*symbols) & in_time)
+    """The ``bars`` of the very symbols of ``keys``, over the days that those span, as filters that reach the scan.
+
+    Parquet then skips every row group that holds none of the symbols. Very many symbols leave ``bars`` as they are.
+    """
+    day = F.unix_date(F.to_date("timestamp"))
+    spans = few_values(keys.groupBy("symbol").agg(F.struct("symbol", F.min(day), F.max(day)).alias("span")), "span")
+    if not spans:
+        return bars if spans is None else bars.limit(0)
+    symbols, firsts, lasts = zip(*spans)
+    start, stop = (F.date_from_unix_date(F.lit(day)).cast("timestamp_ntz") for day in (min(firsts), max(lasts) + 1))
+    return bars.where(is_one_of("symbol", symbols) & F.col("timestamp").between(start, stop))
 
 
 def with_finite(bars: DataFrame, columns: Sequence[str] = (*PRICES, "turnover")) -> DataFrame:

@@ -6,29 +6,40 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.codes import code_of
-from barloom.functions.paths import EDITION_NAME, LEGACY_ROOT, PUBLIC_ROOT, RAW_ROOT
+from barloom.functions.paths import LEGACY_ROOT, PUBLIC_ROOT, RAW_ROOT
 from barloom.functions.text import captured, first_label, matches
 from barloom.operators.build import source_directories
 from barloom.operators.manifests import LINE_ORDER
 from barloom.operators.ordered import latest
 from barloom.schemas import INSTRUMENT
-from barloom.session import as_lookup
+from barloom.session import as_lookup, broadcast_if_small
 
 
 def public_data_files(store_files: DataFrame) -> DataFrame:
     return store_files.where(F.col("path").startswith(f"{PUBLIC_ROOT}/data/"))
 
 
+def with_asset(published: DataFrame, store_files: DataFrame) -> DataFrame:
+    """Add to bars their ``asset``: 'etf' if the public folder has their instrument among the ETFs, else 'stock'."""
+    folder = f"{PUBLIC_ROOT}/data/etf_1m/"
+    etf_files = broadcast_if_small(store_files.where(F.col("path").startswith(folder)).select("path"))
+    own_path = F.concat(F.lit(folder), "exchange", F.lit("/"), "symbol", F.lit(".parquet"))
+    joined = published.join(etf_files, own_path == F.col("path"), "left")
+    return joined.selectExpr(*published.columns, "if(path IS NULL, 'stock', 'etf') AS asset")
+
+
 def public_file_states(store_files: DataFrame, published: DataFrame) -> DataFrame:
     """The ``state`` of each file in the public data folder.
 
     It is a 'leftover' if its name is not an instrument's, 'stale' if the snapshot has no such instrument,
-    'no_source' if a rebuild would drop the instrument, and otherwise 'current'. Both layouts of a stored snapshot
-    are understood, with or without editions.
+    'no_source' if a rebuild would drop the instrument, and otherwise 'current'. The plain layout and that of a
+    snapshot are both understood.
     """
-    form = rf"{PUBLIC_ROOT}/data/[^/]+/(?:{EDITION_NAME}/)?([^/]+)/([^/]+)\.parquet"
-    unpartitioned = F.regexp_replace("path", r"/exchange=([^/]+)/symbol=([^/]+)/[0-9]+Q[1-4](?=\.parquet)", "/$1/$2")
-    is_bookkeeping = matches("path", rf"{PUBLIC_ROOT}/data/[^/]+/(?:LATEST|{EDITION_NAME}/_snapshot\.json)")
+    form = rf"{PUBLIC_ROOT}/data/[^/]+/([^/]+)/([^/]+)\.parquet"
+    partition = r"/history/edition=[^/]+(?:/quarter=[^/]+)?/market=([^/]+)/code=([^/]+)/part-[^/]+(?=\.parquet)"
+    unpartitioned = F.regexp_replace("path", partition, "/$1/$2")
+    of_no_instrument = r"RELEASE\.json|history/edition=[^/]+/_SUCCESS|recent/edition=.*"
+    is_bookkeeping = matches("path", f"{PUBLIC_ROOT}/data/[^/]+/(?:{of_no_instrument})")
 
     def flagged(instruments: DataFrame, flag: str) -> DataFrame:
         return instruments.select(*INSTRUMENT).distinct().withColumn(flag, F.lit(True))

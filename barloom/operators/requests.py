@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,8 +33,8 @@ def _field(name: str) -> Column:
     return trimmed(none_if_empty(F.col("fields")[name]))
 
 
-def is_request_name() -> Column:
-    return F.lower("file_name").endswith(".json")
+def is_request_name(name: str = "file_name") -> Column:
+    return F.lower(name).endswith(".json")
 
 
 def validate_requests(request_files: DataFrame) -> DataFrame:
@@ -105,6 +107,11 @@ def request_slices(requests: DataFrame) -> DataFrame:
     return materialize(slices)
 
 
+def slice_keys(slices: DataFrame) -> DataFrame:
+    """A bar key on the day of each slice, by which a source of bars can skip all other instruments and times."""
+    return slices.selectExpr(*INSTRUMENT, "from_time AS timestamp")
+
+
 def slice_bars(slices: DataFrame, published: DataFrame) -> DataFrame:
     """The ``ANSWER_COLUMNS`` of each distinct ``SLICE``. Days that nobody asked for are dropped before any shuffle."""
     day = [*INSTRUMENT, "day"]
@@ -129,10 +136,14 @@ def handed_out(per_slice: DataFrame, slices: DataFrame) -> DataFrame:
     return per_slice.join(slices.hint("merge"), SLICE)
 
 
-def requested_bars(requests: DataFrame, published: DataFrame) -> DataFrame:
-    """The bars that answer each valid history request, at its period."""
+def requested_bars(requests: DataFrame, read_bars: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The bars that answer each valid history request, at its period.
+
+    ``read_bars`` takes bar keys and gives at least the published bars of their days. ``Snapshot.read_touched`` does
+    that for a snapshot, and ``bars_around`` for a plain table.
+    """
     slices = request_slices(requests)
-    return handed_out(slice_bars(slices, published), slices).select(
+    return handed_out(slice_bars(slices, read_bars(slice_keys(slices))), slices).select(
         "file_name", "trade_time", code_of().alias("code"), "period", *ANSWER_COLUMNS[1:]
     )
 

@@ -88,10 +88,10 @@ def response_verdicts(responses: DataFrame) -> DataFrame:
     )
 
 
-def used_attempts(checked: DataFrame, retries: int = RETRIES, earlier_attempts: Column | int = 0) -> DataFrame:
+def used_attempts(checked: DataFrame, retries: int = RETRIES) -> DataFrame:
     """The checked responses that count for each task: up to its first 'ok', and at most ``retries`` + 1.
 
-    Adds ``attempt``, counted on from ``earlier_attempts``, and ``is_last``. Payloads are left behind.
+    Adds ``attempt`` and ``is_last``. Payloads are left behind.
     """
     if retries < 0:
         raise ValueError("retries must not be negative")
@@ -99,7 +99,7 @@ def used_attempts(checked: DataFrame, retries: int = RETRIES, earlier_attempts:
     first_success = F.expr("min(if(verdict = 'ok', attempt, NULL))").over(task)
     return (
         first_rows(checked.drop("result"), TASK, ["response_id"], retries + 1, "attempt")
-        .withColumn("attempt", F.col("attempt").cast("bigint") + earlier_attempts)
+        .withColumn("attempt", F.col("attempt").cast("bigint"))
         .where(f"attempt <= {retries + 1}")
         .withColumn("last_attempt", F.coalesce(first_success, F.max("attempt").over(task)))
         .where("attempt <= last_attempt")

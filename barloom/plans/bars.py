@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.models import anomalies, forecast
@@ -47,7 +49,8 @@ def request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def request_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bars that answer each valid history request."""
     tables = Tables(spark, data_dir)
-    return requests.requested_bars(requests.validate_requests(tables["request_files"]), tables["published_bars"])
+    read_bars = partial(bars.bars_around, tables["published_bars"])
+    return requests.requested_bars(requests.validate_requests(tables["request_files"]), read_bars)
 
 
 def split_long_requests(spark: SparkSession, data_dir: str) -> DataFrame:

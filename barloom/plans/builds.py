@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.functions.numbers import zero_if_null
 from barloom.jobs.build import Build, BuildSpec, data_folder, report_failures
+from barloom.jobs.export import ASSETS
+from barloom.jobs.public_tree import public_tree_files, sync_public_tree
 from barloom.jobs.release import (
     REFUSED_EMPTY,
     ReleaseSpec,
@@ -23,10 +25,11 @@ from barloom.jobs.upload import upload_release, verify_release
 from barloom.jobs.validate import audit_snapshot
 from barloom.operators import build
 from barloom.operators.coverage import ETF_HISTORY_FLOOR, SPAN_COLUMNS, instrument_spans
+from barloom.operators.reconcile import with_asset
 from barloom.operators.universe import etf_list, etf_listings
 from barloom.plans.settings import AS_OF, STOCK_EXPORT, TRIAL_INSTRUMENTS
 from barloom.schemas import INSTRUMENT
-from barloom.session import materialize, work_folder
+from barloom.session import materialize, run_concurrently, work_folder
 from barloom.sinks.snapshot import Snapshot
 from barloom.sources.lists import read_lines
 from barloom.sources.raw_store import RawStore
@@ -91,7 +94,7 @@ def dataset_release(spark: SparkSession, data_dir: str) -> DataFrame:
     stock_list = read_lines(spark, tables.as_csv("universe_rows"))
     dataset = work_folder(spark, "dataset")
     release = release_dataset(tables.writable_store(), dataset, stock_list, tables.calendar_days(), _RELEASE)
-    return release.or_raise().drop("reused", "files")
+    return release.or_raise().drop("reused", "public_file")
 
 
 def multi_asset_release(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,6 +177,32 @@ def export_and_release(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def public_tree_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upload the published bars to a public folder in the plain layout, then rebuild each asset and upload that.
+
+    Returns every file that readers find under ``data/`` after each upload, described from its own rows.
+    """
+    tables, dataset, public = Tables(spark, data_dir), work_folder(spark, "dataset"), work_folder(spark, "public")
+    published = with_asset(tables["published_bars"], tables["store_files"])
+
+    def copy(asset: str) -> None:
+        Snapshot.copy_of(published.where(F.col("asset") == asset).drop("asset"), data_folder(dataset, asset))
+
+    def rebuild(asset: str) -> None:
+        job = Build.plan(tables.writable_store(), dataset, BuildSpec(asset))
+        job.failures.or_warn()
+        if not job.is_empty:
+            job.write()
+
+    found = []
+    for release_no, release in enumerate((copy, rebuild), 1):
+        run_concurrently(spark, *(partial(release, asset) for asset in ASSETS))
+        # No marker is searched for, as every instrument with a plain name is to have its file.
+        sync_public_tree(spark, dataset, public, markers=()).or_raise()
+        found.append(materialize(public_tree_files(spark, public).select(F.lit(release_no).alias("release_no"), "*")))
+    return reduce(DataFrame.union, found)
+
+
 def remote_release_verify(spark: SparkSession, data_dir: str) -> DataFrame:
     """Package the published snapshot, upload it in two sittings, and compare every remote file with the local one."""
     tables, dataset, remote = Tables(spark, data_dir), work_folder(spark, "dataset"), work_folder(spark, "remote")

@@ -124,6 +124,29 @@ SELECT attempt, symbol, exchange, outcome, count(*) AS records, min(timestamp) A
 FROM attempts JOIN (SELECT *, false AS replaced FROM extended UNION ALL SELECT *, true FROM rebuilt) USING (replaced)
 GROUP BY attempt, symbol, exchange, outcome"""
 
+
+def _plain_files(asset: str) -> str:
+    """An asset's files after the first upload and after the second."""
+    is_etf = "'public/data/etf_1m/' || exchange || '/' || symbol || '.parquet' IN (SELECT path FROM store_files)"
+    is_plain = "regexp_full_match(symbol || '/' || exchange, '[A-Za-z0-9]+/[A-Za-z0-9]+')"
+    files = f"(FROM store_files WHERE starts_with(path, 'raw/1min/{asset}/'))"
+    return f"""({_with_build(files)}, copied AS MATERIALIZED (
+        SELECT symbol, exchange, timestamp, volume FROM {PUBLISHED}
+        WHERE if({is_etf}, 'etf', 'stock') = '{asset}' AND {is_plain}
+    ), rebuilt AS MATERIALIZED (
+        SELECT symbol, exchange, trade_time, vol FROM ranked WHERE place = 1 AND {is_plain}
+    )
+    SELECT release_no, 'data/{asset}_1m/' || exchange || '/' || symbol || '.parquet' AS path, symbol, exchange,
+           count(*) AS records, min(timestamp) AS first_timestamp, max(timestamp) AS last_timestamp,
+           coalesce(sum(volume), 0)::BIGINT AS volume
+    FROM (SELECT 1 AS release_no, * FROM copied
+          UNION ALL SELECT 2, * FROM rebuilt
+          UNION ALL SELECT 2, * FROM copied WHERE NOT EXISTS (FROM rebuilt))
+    GROUP BY release_no, symbol, exchange)"""
+
+
+PUBLIC_TREE_SYNC_SQL = f"{_plain_files('stock')} UNION ALL {_plain_files('etf')}"
+
 _ROW = "file_path, row_no, trade_time, open, high, low, close, vol, amount"
 
 EXPORT_AND_RELEASE_SQL = f"""{WITH_STOCK_EXPORT}, new_rows AS MATERIALIZED (

@@ -5,6 +5,8 @@ from barloom.jobs.export import ExportRange, ExportSpec
 EXPORT_RANGE = ExportRange.parse("20250828", "20250905")
 STOCK_EXPORT = ExportSpec("stock", EXPORT_RANGE)
 AS_OF = "20250905"
+# When the served data set is updated, and when it is rebuilt.
+UPDATE_TIME, REBUILD_TIME = "2025-09-03 00:00:00", "2025-09-04 12:00:00"
 
 SHARDS = 4
 TRIAL_INSTRUMENTS = 20

@@ -3,20 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from barloom.operators.bars import bars_around
+from barloom.jobs.build import Build, data_folder
 from barloom.operators.calendars import TradingCalendar
+from barloom.operators.overlay import incoming_bars
+from barloom.plans.settings import REBUILD_TIME, UPDATE_TIME
+from barloom.schemas import TABLE_SCHEMAS
 from barloom.session import work_folder
 from barloom.sinks.snapshot import Snapshot
 from barloom.sources.tables import Tables
+from barloom.storage import make_folder
 from barloom.streaming.bars import CoverageTracker, DailyBars, FiveMinuteBars, SnapshotUpdater
 from barloom.streaming.exports import ExportProgress, ResponseIngest
 from barloom.streaming.requests import RequestCounter, RequestServer
-from barloom.streaming.runner import replay
+from barloom.streaming.runner import parquet_stream, replay
 
 
 def _replay(table: DataFrame, start: Callable[[DataFrame], StreamingQuery], arrival: str = "written_at") -> None:
@@ -26,10 +29,41 @@ def _replay(table: DataFrame, start: Callable[[DataFrame], StreamingQuery], arri
 def stream_serve_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve the request files as they arrive. Returns the envelopes."""
     tables = Tables(spark, data_dir)
-    read_bars = partial(bars_around, tables["published_bars"])
-    server = RequestServer(read_bars, tables["sector_members"], work_folder(spark, "answers"))
+    snapshot = Snapshot.copy_of(tables["published_bars"], work_folder(spark, "snapshot"))
+    server = RequestServer(snapshot.folder, tables["sector_members"], work_folder(spark, "answers"))
     _replay(tables["request_files"], server.start)
-    return server.read(spark).drop("output")
+    return server.read(spark).drop("volume", "release_no", "output")
+
+
+def stream_serve_live(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Serve the request files while the data set is first updated and then rebuilt under the running server.
+
+    Returns the envelopes, each with the release that answered it and the volume in its answer.
+    """
+    tables, folder = Tables(spark, data_dir), work_folder(spark, "live")
+    dataset, inbox = f"{folder}/dataset", f"{folder}/inbox"
+    snapshot = Snapshot.copy_of(tables["published_bars"], data_folder(dataset))
+    server = RequestServer(data_folder(dataset), tables["sector_members"], f"{folder}/answers")
+    make_folder(inbox)
+    serving = server.start(parquet_stream(spark, inbox, TABLE_SCHEMAS["request_files"]), every="50 milliseconds")
+
+    def serve(written: str) -> None:
+        tables["request_files"].where(written).write.parquet(inbox, mode="append")
+        serving.processAllAvailable()
+
+    try:
+        serve(f"written_at < '{UPDATE_TIME}'")
+        snapshot.upsert(incoming_bars(tables["raw_bars"]))
+        serve(f"written_at >= '{UPDATE_TIME}' AND written_at < '{REBUILD_TIME}'")
+        rebuild = Build.plan(tables.writable_store(), dataset)
+        rebuild.failures.or_warn()
+        if not rebuild.is_empty:
+            rebuild.write()
+        serve(f"written_at >= '{REBUILD_TIME}'")
+    finally:
+        serving.stop()
+    answers = "request_id", "ok", "error", "row_count", "first_time", "last_time", "volume", "code_count"
+    return server.read(spark).select("file_name", "release_no", *answers)
 
 
 def stream_request_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """What the streaming jobs have stored once all rows have arrived, in plain DuckDB SQL."""
 
 from barloom.plans.bars_sql import REQUEST_BARS_SQL, REQUESTS, RESAMPLE_5M_SQL
+from barloom.plans.builds_sql import SNAPSHOT_BUILD_SQL
 from barloom.plans.common_sql import price_rollup
 from barloom.plans.exports_sql import RECEIPT_CLAIMS
 from barloom.plans.overlays_sql import SNAPSHOT_OVERLAY_SQL
@@ -20,6 +21,25 @@ LEFT JOIN (SELECT file_name, count(*) AS bars, min(trade_time) AS first_time, ma
            FROM ({REQUEST_BARS_SQL}) GROUP BY ALL) USING (file_name)
 WHERE verdict != 'skipped'"""
 
+
+def _served_from(release_no: str, bars: str, written: str) -> str:
+    return f"""(
+    WITH published_bars AS MATERIALIZED ({bars}), request_files AS (FROM all_requests WHERE {written})
+    SELECT file_name, ({release_no})::INT AS release_no, request_id, ok, error, row_count, first_time, last_time,
+           if(row_count IS NULL, NULL, coalesce(volume, 0)) AS volume, code_count
+    FROM ({STREAM_SERVE_REQUESTS_SQL})
+    LEFT JOIN (SELECT file_name, sum(volume)::BIGINT AS volume FROM ({REQUEST_BARS_SQL}) GROUP BY ALL) USING (file_name)
+    )"""
+
+
+STREAM_SERVE_LIVE_SQL = f"""
+WITH all_requests AS (FROM request_files), first_bars AS (FROM published_bars),
+     updated AS MATERIALIZED ({SNAPSHOT_OVERLAY_SQL}), rebuilt AS MATERIALIZED ({SNAPSHOT_BUILD_SQL}),
+     last_bars AS (FROM rebuilt UNION ALL FROM updated WHERE NOT EXISTS (FROM rebuilt))
+{_served_from("1", "FROM first_bars", "written_at < '2025-09-03'")}
+UNION ALL {_served_from("2", "FROM updated", "written_at >= '2025-09-03' AND written_at < '2025-09-04 12:00:00'")}
+UNION ALL {_served_from("if(EXISTS (FROM rebuilt), 3, 2)", "FROM last_bars", "written_at >= '2025-09-04 12:00:00'")}"""
+
 STREAM_REQUEST_COUNTS_SQL = f"""
 SELECT *, sum(completed) OVER (ORDER BY hour_start)::BIGINT AS completed_total,
        sum(failed) OVER (ORDER BY hour_start)::BIGINT AS failed_total

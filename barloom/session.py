@@ -56,14 +56,17 @@ def get_session(master: str | None = None, settings: Mapping[str, str] | None =
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change SQL settings for a block. Keep it short: other threads that use the session see them too."""
     with _settings_lock:
-        earlier = {name: spark.conf.get(name) for name in settings}
+        earlier = {name: spark.conf.get(name, None) for name in settings}
         try:
             for name, value in settings.items():
                 spark.conf.set(name, value)
             yield
         finally:
             for name, value in earlier.items():
-                spark.conf.set(name, value)
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
 
 
 def _is_single_machine(spark: SparkSession) -> bool:

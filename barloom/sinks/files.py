@@ -92,16 +92,21 @@ def by_file(rows: DataFrame) -> DataFrame:
     return rows if FILE_KEY[0] in rows.columns else _with_file_key(rows.repartition("path"))
 
 
-def draft_files(rows: DataFrame, folder: str, encoder: Encoder, order: Sequence[Column | str] = ()) -> DataFrame:
-    """A plan that writes one draft per ``path`` (relative to ``folder``) and lists them. Store it to run it once."""
+def draft_files(
+    rows: DataFrame, folder: str, encoder: Encoder, order: Sequence[Column | str] = (), staging: str | None = None
+) -> DataFrame:
+    """A plan that writes one draft per ``path`` (relative to ``folder``) and lists them. Store it to run it once.
+
+    Drafts lie beside their files, or else in the subfolder ``staging``.
+    """
     uri = qualified(folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = locate(uri)
         drafts = []
         for path, content in _split_by_path(batches):
-            draft = draft_beside(path)
-            system.create_dir(posixpath.dirname(f"{root}/{path}"))
+            draft = draft_beside(f"{staging}/" if staging else path)
+            system.create_dir(posixpath.dirname(f"{root}/{draft}"))
             with system.open_output_stream(f"{root}/{draft}", buffer_size=1 << 16) as stream:
                 encoder(content, stream)
             drafts.append({"path": path, "draft": draft})

@@ -1,87 +1,44 @@
-"""A Parquet table that a stream upserts into by appending."""
+"""The Parquet table to which a stream in update mode appends its results."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from barloom.operators.ordered import latest
-from barloom.sinks.editions import latest_edition, new_edition
 from barloom.storage import exists
 
-BUCKETS = 8
-# A table is compacted after every so many batches.
-COMPACTION_BATCHES = 50
-
-
-def bucket_of(key: str) -> Column:
-    """A partition column that lets a batch skip the rows of most other keys."""
-    return F.pmod(F.hash(key), F.lit(BUCKETS))
-
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """Rows tagged with the ``batch_id`` that wrote them; for each key, the latest batch counts.
+    """Rows partitioned by the ``batch_id`` that wrote them; for each key, the latest batch counts.
 
-    An upsert costs only the rows that changed. A batch that is replayed after a stop appends the same rows again,
-    which changes nothing for a reader.
+    It is output only: what a stream must remember lies in Spark's state store. A batch that is replayed after a stop
+    appends the same rows again, which changes nothing for a reader.
     """
 
     folder: str
     schema: str
     keys: Sequence[str]
-    partition_by: Sequence[str] = ()
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        tagged = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        if self._exists():
-            self._append(tagged, latest_edition(self.folder))
-        else:
-            self._start_edition(tagged)
-        if (batch_id + 1) % COMPACTION_BATCHES == 0:
-            self.compact(rows.sparkSession)
+        rows.write.parquet(self._batch_folder(batch_id), mode="append", compression="zstd")
 
     def changes(self, spark: SparkSession) -> DataFrame:
         """Every version of every row, with its ``batch_id``."""
-        paths = [latest_edition(self.folder)] if self._exists() else []
-        return spark.read.schema(f"{self.schema}, batch_id bigint").parquet(*paths)
-
-    def changes_near(self, rows: DataFrame) -> DataFrame:
-        """The ``changes`` in the partitions that ``rows`` fall into. No other partition is even listed."""
-        edition, partitions = latest_edition(self.folder), rows.select(*self.partition_by).distinct().collect()
-        paths = ("/".join([edition, *(f"{name}={row[name]}" for name in self.partition_by)]) for row in partitions)
-        reader = rows.sparkSession.read.schema(f"{self.schema}, batch_id bigint")
-        found = list(filter(exists, paths))
-        return reader.option("basePath", edition).parquet(*found) if found else reader.parquet()
+        return spark.read.schema(f"{self.schema}, batch_id bigint").parquet(*filter(exists, [self.folder]))
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current row of each key."""
         return latest(self.changes(spark), self.keys, ["batch_id"]).drop("batch_id")
 
-    def next_batch_id(self, spark: SparkSession) -> int:
-        """For a job that numbers its batches itself."""
-        return self.changes(spark).selectExpr("coalesce(max(batch_id) + 1, 0)").first()[0]
-
-    def compact(self, spark: SparkSession) -> None:
-        """Start a new edition without superseded rows, in few files.
-
-        What the last batch replaced is kept, as that batch may yet be replayed.
-        """
-        changes = self.changes(spark)
-        is_last = F.col("batch_id") == F.lit(changes.select(F.max("batch_id")).first()[0])
-        kept = latest(changes.withColumn("is_last", is_last), [*self.keys, "is_last"], ["batch_id"])
-        self._start_edition(kept.drop("is_last"))
-
-    def _start_edition(self, rows: DataFrame) -> None:
-        with new_edition(self.folder) as path:
-            self._append(rows, path)
-
-    def _exists(self) -> bool:
-        return latest_edition(self.folder) != self.folder
+    def without_stored(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """``rows`` less the keys that this very batch stored before it was stopped. No other batch is read."""
+        if not exists(folder := self._batch_folder(batch_id)):
+            return rows
+        return rows.join(rows.sparkSession.read.schema(self.schema).parquet(folder), list(self.keys), "left_anti")
 
-    def _append(self, rows: DataFrame, path: str) -> None:
-        rows = rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
-        rows.write.parquet(path, mode="append", partitionBy=list(self.partition_by), compression="zstd")
+    def _batch_folder(self, batch_id: int) -> str:
+        return f"{self.folder}/batch_id={batch_id}"

@@ -1,76 +1,114 @@
-"""The published snapshot: Parquet files by instrument, each in time order.
+"""The published snapshot: partitioned Parquet, written and read by Spark and switched by a release manifest.
 
-Spark's own reader and writer move the bars. An update is written to a journal folder, one file for each file that it
-adds or replaces, and only then are those renamed into place.
+::
+
+    RELEASE.json
+    history/edition=EDITION/quarter=2025-07-01/market=SH/code=600000/part-*.parquet
+    recent/edition=EDITION/day=2025-09-05/part-*.parquet
+
+Every write is a plain ``partitionBy`` into a new edition, which nobody reads until a manifest names it. Every file
+holds all public columns, in time order within an instrument.
+
+*History* has one file per instrument and quarter, or per instrument if the snapshot is not ``partitioned``. An update
+writes the partitions that it touches anew, and the newest edition of a partition counts. *Recent* bars are batches
+as they came, by day, and go before history. A batch thus costs only its own bars until it is settled into history.
 """
 
 from __future__ import annotations
 
-import posixpath
-import re
 from dataclasses import dataclass, replace
-from functools import reduce
+from functools import lru_cache, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barloom.functions.numbers import nan_as_null
-from barloom.functions.paths import EDITION_NAME
-from barloom.functions.text import matches, string_array
 from barloom.operators.bars import distinct_bars
 from barloom.operators.ordered import latest
-from barloom.schemas import BAR_KEY, INSTRUMENT, PRICES, PUBLIC_COLUMNS, PUBLIC_SCHEMA, SCHEMA_VERSION, arrow_schema
-from barloom.session import broadcast_if_small, few_values, file_tasks, materialize
-from barloom.sinks.editions import latest_edition, publish_edition, time_stamp
-from barloom.sinks.files import ROW_GROUP_ROWS, commit_drafts
-from barloom.sources.folders import describe_files, list_files, shared_listing
-from barloom.storage import read_json, subfolders, write_json
-
-FILE_SCHEMA = arrow_schema(PUBLIC_SCHEMA, required=BAR_KEY)
-STATE_FILE = "_snapshot.json"
-JOURNAL = "_journal"
-
-_DATA_FILES = {"recursiveFileLookup": True, "pathGlobFilter": "*.parquet"}
+from barloom.schemas import BAR_KEY, INSTRUMENT, PUBLIC_COLUMNS, PUBLIC_SCHEMA, SCHEMA_VERSION
+from barloom.session import broadcast_if_small, file_tasks, materialize
+from barloom.sinks.editions import POINTER, time_stamp
+from barloom.sinks.files import ROW_GROUP_ROWS
+from barloom.sinks.manifest import HISTORY, RECENT, ZSTD_LEVEL, Edition, Manifest
+from barloom.sinks.plain_tree import PlainTree
+from barloom.sinks.stored_bars import StoredBars, path_names, storable
+from barloom.sources.folders import FileSource, scanned_path, shared_listing
+from barloom.storage import exists
+
+# Recent batches are settled when there are this many: about once a session, at a batch a minute.
+RECENT_BATCHES = 240
+
+# The market of the instruments whose names are not fit for a path. No plain name starts like this.
+_OTHER_MARKET = "_other"
+_FOLDER_COLUMNS = {HISTORY: "edition string, market string, code string", RECENT: "edition string, day date"}
 _WRITER_OPTIONS = {
     "compression": "zstd",
     "parquet.block.row.count.limit": ROW_GROUP_ROWS,
     "maxRecordsPerFile": 0,
-    "mapreduce.fileoutputcommitter.marksuccessfuljobs": False,
-    # On a mounted folder Hadoop would add a checksum file, which a rename leaves behind.
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": True,
+    # On a mounted folder Hadoop would write a checksum file beside each file.
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "fs.file.impl.disable.cache": True,
 }
-# Symbols and exchanges of this form stand in paths as they are. Any other instrument goes by a digest.
-_PLAIN_NAMES = "[A-Za-z0-9][A-Za-z0-9_.-]{0,63}/[A-Za-z0-9][A-Za-z0-9_.-]{0,63}"
 
 
-@dataclass(frozen=True)
-class Snapshot:
-    """A folder of bars in the public schema, in one of two layouts. Every file holds all columns.
+def without_superseded(files: DataFrame) -> DataFrame:
+    """Listed ``files``, less those of the partitions of history that are also listed in a newer edition."""
+    form = f"{HISTORY}/edition=([^/]+)/(.+)/[^/]+$"
+    edition = F.regexp_extract("path", form, 1)
+    newest = F.max(edition).over(Window.partitionBy(F.regexp_replace("path", form, "$2")))
+    return files.withColumn("is_newest", edition == newest).where("is_newest").drop("is_newest")
+
+
+def _quarter(time: Column | str) -> Column:
+    return F.trunc(F.to_date(time), "quarter")
+
+
+def _named_by_path(history: DataFrame) -> DataFrame:
+    """``history`` with its instruments taken from the paths, so that filters on them prune partitions."""
+    is_other = F.col("market") == _OTHER_MARKET
+    named = history.where(~is_other).withColumns({"symbol": F.col("code"), "exchange": F.col("market")})
+    return named.union(history.where(is_other))
+
+
+def _data_files(spark: SparkSession, folder: str, editions: list[str]) -> DataFrame:
+    is_data = F.col("path").endswith(".parquet") & ~F.col("path").rlike("/[_.]")
+    return without_superseded(FileSource(spark, folder).under(*editions).where(is_data).read())
+
+
+# Editions never change, so what was listed once serves every later batch and query on the same ones.
+@lru_cache(maxsize=8)
+def _scan(spark: SparkSession, folder: str, tier: str, editions: tuple[Edition, ...], columns: str) -> DataFrame:
+    reader = spark.read.schema(f"{PUBLIC_SCHEMA}, {columns}")
+    if not editions:
+        return reader.parquet()
+    with shared_listing(spark):
+        return reader.option("basePath", f"{folder}/{tier}").parquet(*(f"{folder}/{one.folder}" for one in editions))
 
-    ``exchange=EXCHANGE/symbol=SYMBOL/QUARTER.parquet`` is the ``partitioned`` default. Filters on an instrument skip
-    all other files, no instrument is too much for one task, and an update rewrites only the quarters it touches.
-    ``EXCHANGE/SYMBOL.parquet`` is for readers that expect one file per instrument.
 
-    ``added`` names a staged update with new instruments, which this object reads as if it were in place already.
-    There must be one writer at a time.
-    """
+@lru_cache(maxsize=8)
+def _newest_editions(spark: SparkSession, folder: str, history: tuple[Edition, ...]) -> DataFrame:
+    """Each ``partition`` of history with the ``edition`` that counts for it."""
+    values = F.regexp_replace("path", f"^{HISTORY}/|[a-z]+=|/[^/]*$", "")
+    found = _data_files(spark, folder, [one.folder for one in history]).select(F.split(values, "/", 2).alias("parts"))
+    return materialize(found.selectExpr("parts[0] AS edition", "parts[1] AS partition"))
 
-    spark: SparkSession
-    folder: str
-    partitioned: bool = True
-    added: str | None = None
+
+@dataclass(frozen=True)
+class Snapshot(StoredBars):
+    """A snapshot that follows the live release from call to call, unless it is ``fixed`` to a release or a draft."""
+
+    fixed: Manifest | None = None
 
     @classmethod
-    def draft(cls, bars: DataFrame, folder: str, *, partitioned: bool = True) -> Snapshot:
-        """Store distinct ``bars`` as a new edition of ``folder``, which nobody else sees until ``publish``."""
-        snapshot = cls(bars.sparkSession, f"{folder}/{time_stamp()}", partitioned)
-        snapshot.put(bars)
-        return snapshot
+    def draft(cls, bars: DataFrame, folder: str, *, partitioned: bool = True, zstd_level: int = ZSTD_LEVEL) -> Snapshot:
+        """Stage distinct ``bars`` to take the place of all that ``folder`` holds. This is one Spark write."""
+        earlier = Manifest.read(folder) or Manifest()
+        empty = replace(earlier, history=(), recent=(), partitioned=partitioned, zstd_level=zstd_level)
+        return cls(bars.sparkSession, folder, empty).stage_series(bars)
 
     @classmethod
     def create(cls, bars: DataFrame, folder: str, *, partitioned: bool = True) -> Snapshot:
-        """Store distinct ``bars`` as the latest edition of ``folder``, in which nothing of earlier ones shows."""
+        """Publish distinct ``bars`` in place of all that ``folder`` holds."""
         return cls.draft(bars, folder, partitioned=partitioned).publish()
 
     @classmethod
@@ -79,158 +117,156 @@ class Snapshot:
         return cls.create(distinct_bars(published), folder, partitioned=partitioned)
 
     @classmethod
-    def find(cls, spark: SparkSession, folder: str) -> Snapshot | None:
-        """The snapshot in ``folder``, if any, after finishing an update that was stopped while renaming its files.
-
-        Exchange folders that something else wrote are taken to hold one file per instrument.
-        """
-        path = latest_edition(folder)
-        state = read_json(f"{path}/{STATE_FILE}")
-        if state is None:
-            foreign = cls(spark, path, partitioned=False)
-            return foreign if foreign._data_folders() else None
-        if "partitioned" not in state:
-            raise ValueError(f"the snapshot in {path} has an earlier layout and must be rebuilt")
-        snapshot = cls(spark, path, state["partitioned"])
-        if state["pending"]:
-            snapshot.commit(state["pending"])
-        return snapshot
+    def find(cls, spark: SparkSession, folder: str) -> StoredBars | None:
+        """The bars in ``folder``, if any. Exchange folders without a manifest are a ``PlainTree``."""
+        if Manifest.read(folder):
+            return cls(spark, folder)
+        if exists(f"{folder}/{POINTER}"):
+            raise ValueError(f"the snapshot in {folder} has an earlier layout and must be rebuilt")
+        tree = PlainTree(spark, folder)
+        return tree if tree.exchange_folders() else None
 
     @classmethod
-    def open(cls, spark: SparkSession, folder: str) -> Snapshot:
-        """What ``find`` finds, or else a new, empty snapshot."""
-        return cls.find(spark, folder) or cls.create(spark.createDataFrame([], PUBLIC_SCHEMA), folder)
+    def open(cls, spark: SparkSession, folder: str) -> StoredBars:
+        """What ``find`` finds, or else an empty snapshot, whose first update will be its first release."""
+        return cls.find(spark, folder) or cls(spark, folder)
 
-    def with_added(self, bars: DataFrame) -> Snapshot:
-        """This snapshot with the distinct ``bars`` of further instruments, which nobody else sees until ``publish``."""
-        return replace(self, added=self._stage(self._by_file(bars)))
+    @property
+    def manifest(self) -> Manifest:
+        return self.fixed or Manifest.read(self.folder) or Manifest()
 
-    def publish(self) -> Snapshot:
-        """Show readers the result of ``draft`` or ``with_added``."""
-        if self.added:
-            self.commit(self.added)
-        else:
-            publish_edition(*posixpath.split(self.folder))
-        return replace(self, added=None)
-
-    def read(self, *more: Column) -> DataFrame:
-        """All bars. ``more`` columns may draw on Spark's ``_metadata`` of their files."""
-        folders = self._data_folders()
-        named = [folder for folder in folders if posixpath.basename(folder).startswith("exchange=")]
-        sources = [(named, {"basePath": self.folder})] if named else []
-        if not named or len(named) < len(folders):
-            sources.append(([folder for folder in folders if folder not in named], _DATA_FILES))
-        return reduce(DataFrame.union, (self._scan(*source).select(*PUBLIC_COLUMNS, *more) for source in sources))
+    @property
+    def release_no(self) -> int:
+        return self.manifest.number
 
-    def data_files(self) -> DataFrame:
-        """The ``size_bytes`` of each file of bars."""
-        with shared_listing(self.spark):
-            files = self.spark.read.format("binaryFile").options(**_DATA_FILES).load(self._data_folders())
-        return files.selectExpr("length AS size_bytes")
+    def pinned(self) -> Snapshot:
+        return replace(self, fixed=self.manifest)
 
-    def stored_path(self) -> Column:
-        """For ``read``, the file that a row comes from, relative to the folder."""
-        return F.substring_index("_metadata.file_path", "/", -3 if self.partitioned else -2)
+    def amended(self, **fields: object) -> Snapshot:
+        """A draft with some ``fields`` of the manifest changed."""
+        return replace(self, fixed=replace(self.manifest, **fields))
 
-    def file_pattern(self) -> Column:
-        """For an instrument, a glob that matches its files, relative to the folder."""
-        return self._path(F.lit("*"))
+    def publish(self) -> Snapshot:
+        self.manifest.publish(self.folder)
+        return replace(self, fixed=None)
+
+    def read(self) -> DataFrame:
+        """All bars. A filter on ``symbol`` or ``exchange`` skips the history of all other instruments."""
+        release = self.pinned()
+        return release._overlaid(_named_by_path(release._history()), release._recent())
 
     def read_touched(self, keys: DataFrame) -> DataFrame:
-        """The rows of the files that bars with these ``keys`` fall into. A file that lacks a column is an error.
-
-        Unless those files are very many, no other file is listed or opened.
-        """
-        quarters = keys.select(*INSTRUMENT, self._quarter().alias("quarter")).distinct()
-        files = describe_files(quarters.select(self._path(F.col("quarter")).alias("path")), self.folder)
-        lacking = F.array_except(F.lit(PUBLIC_COLUMNS), F.coalesce("column_names", F.array()))
-        refusal = F.raise_error(F.concat_ws(" ", "path", F.lit("lacks"), lacking))
-        files = files.select(F.when(F.size(lacking) > 0, refusal).otherwise(F.col("path")).alias("path"))
-        if (paths := few_values(files, "path")) is not None:
-            return self._scan([f"{self.folder}/{path}" for path in paths], _DATA_FILES)
-        return self.read(self._path(self._quarter()).alias("path")).join(files, "path", "left_semi").drop("path")
-
-    def read_instruments(self, instruments: DataFrame) -> DataFrame:
-        """All rows of some instruments. Unless they are very many, Spark skips the files of other symbols."""
-        instruments = materialize(instruments.select(*INSTRUMENT))
-        symbols = few_values(instruments, "symbol")
-        bars = self.read()
-        if symbols is not None:
-            bars = bars.where(F.array_contains(string_array(symbols), F.col("symbol")))
-        return bars.join(broadcast_if_small(instruments), INSTRUMENT, "left_semi")
-
-    def row_counts(self, instruments: DataFrame) -> DataFrame:
-        """The stored ``records`` of those of some instruments that have any."""
-        return self.read_instruments(instruments).groupBy(*INSTRUMENT).agg(F.count("*").alias("records"))
-
-    def stage_upsert(self, incoming: DataFrame, touched: DataFrame) -> str:
-        """Prepare the files for ``upsert`` from ``read_touched``. Nothing changes until ``commit``."""
-        both = touched.withColumn("is_new", F.lit(False)).unionByName(incoming.withColumn("is_new", F.lit(True)))
-        # Both sides are bounded per file, so one shuffle and one sort serve the merge and the write.
-        return self._stage(latest(self._by_file(both), ["file", "timestamp"], ["is_new"]))
-
-    def commit(self, update: str) -> None:
-        """Put a staged update in place. Once begun it is on record, and ``open`` finishes it after a stop."""
-        self._save_state(pending=update)
-        staged = list_files(self.spark, self.folder, update).where("endswith(path, '.parquet')")
-        target = F.url_decode(F.regexp_extract("path", f"^{update}/file=[0-9A-F]+~([^/]+)~/", 1))
-        drafts = staged.select(target.alias("path"), F.col("path").alias("draft"))
-        commit_drafts(drafts.where("path != ''"), self.folder)
-        self._save_state()
-
-    def upsert(self, incoming: DataFrame) -> None:
-        """Add distinct ``incoming`` bars, each replacing the stored bar of its time. Other files are not touched."""
-        incoming = materialize(incoming)
-        self.commit(self.stage_upsert(incoming, self.read_touched(incoming)))
-
-    def put(self, bars: DataFrame) -> None:
-        """Store the whole series of some instruments. ``bars`` are distinct, and may be derived from ``read``."""
-        self.commit(self._stage(self._by_file(bars)))
-
-    def _data_folders(self) -> list[str]:
-        """The folders that hold bars. The rest of the journal and unfinished editions are not among them."""
-        names = [name for name in subfolders(self.folder) if not re.fullmatch(f"{JOURNAL}|{EDITION_NAME}", name)]
-        return [f"{self.folder}/{name}" for name in (*names, self.added) if name]
-
-    def _scan(self, paths: list[str], options: dict[str, object]) -> DataFrame:
-        with shared_listing(self.spark):
-            return self.spark.read.schema(PUBLIC_SCHEMA).options(**options).parquet(*paths)
-
-    def _quarter(self) -> Column:
-        return F.expr("concat(year(timestamp), 'Q', quarter(timestamp))" if self.partitioned else "''")
-
-    def _path(self, quarter: Column) -> Column:
-        exchange, symbol = F.col("exchange"), F.col("symbol")
-        names = F.concat(exchange, F.lit("/"), symbol)
-        plain = F.concat(F.lit("exchange="), exchange, F.lit("/symbol="), symbol) if self.partitioned else names
-        other = F.concat(F.lit("other/"), F.sha2(F.to_json(F.array(exchange, symbol)), 256))
-        instrument = F.when(matches(names, _PLAIN_NAMES), plain).otherwise(other)
-        return F.concat(instrument, *([F.lit("/"), quarter] if self.partitioned else []), F.lit(".parquet"))
-
-    def _by_file(self, bars: DataFrame) -> DataFrame:
-        """``bars`` shuffled by their ``file``: its path after a hash, by which rows sort much faster."""
-        lacks_key = F.expr(" OR ".join(f"{key} IS NULL" for key in BAR_KEY))
-        refusal = F.raise_error("symbol, exchange and timestamp must not be null")
-        # The stand-ins for nulls are never used. They make the files declare their keys as required.
-        keys = {name: F.coalesce(name, F.lit("")) for name in INSTRUMENT}
-        keys["timestamp"] = F.expr("coalesce(timestamp, TIMESTAMP_NTZ '1970-01-01')")
-        return (
-            bars.withColumns({"file": F.when(lacks_key, refusal).otherwise(self._path(self._quarter())), **keys})
-            .withColumn("file", F.concat(F.hex(F.xxhash64("file")), F.lit("~"), "file", F.lit("~")))
-            .repartition(file_tasks(self.spark), "file")
-        )
+        """The bars of the partitions that ``keys`` fall into. No other partition of history is opened."""
+        release = self.pinned()
+        wanted = release._partitions(keys)
+        recent = release._recent().withColumns(release._folders())
+        recent = recent.join(wanted, release._partition() == F.col("partition"), "left_semi")
+        return release._overlaid(release._history(wanted), recent)
 
-    def _stage(self, rows: DataFrame) -> str:
-        update = f"{JOURNAL}/{time_stamp()}"
-        cleaned = (
-            rows.sortWithinPartitions("file", "timestamp")
-            .select(*PUBLIC_COLUMNS, "file")
-            .withColumns({name: nan_as_null(name) for name in (*PRICES, "turnover")})
+    def data_files(self) -> DataFrame:
+        return _data_files(self.spark, self.folder, self.manifest.bar_folders)
+
+    def stored_rows(self) -> DataFrame:
+        origin = scanned_path(self.folder).alias("file_path"), F.col("_metadata.row_index").alias("row_no")
+        return self.pinned()._history(None, *origin).select(*PUBLIC_COLUMNS, "file_path", "row_no")
+
+    def stage_upsert(self, incoming: DataFrame) -> Snapshot:
+        """Merge ``incoming``, and any recent bars under it, into the partitions of history that they touch."""
+        release, columns = self.pinned(), [*PUBLIC_COLUMNS, "edition"]
+        # Editions are named by digits, so this name sorts after all of them.
+        newer = release._recent().select(columns).unionByName(incoming.withColumn("edition", F.lit("incoming")))
+        stored = release._history(release._partitions(newer)).select(columns)
+        # Every side is bounded per partition, so one shuffle and one sort serve the merge and the write.
+        merged = latest(release._by_partition(stored.union(newer)), [*release._folders(), "timestamp"], ["edition"])
+        return release._with_history(merged).amended(recent=())
+
+    def stage_series(self, bars: DataFrame) -> Snapshot:
+        release = self.pinned()
+        if release.manifest.recent:
+            return release.stage_upsert(materialize(bars))
+        return release._with_history(release._by_partition(bars))
+
+    def upsert_recent(self, incoming: DataFrame) -> None:
+        """Publish distinct bars as recent ones, without reading any. Every ``RECENT_BATCHES`` are settled together."""
+        release = self.pinned()
+        days = storable(incoming).withColumn("day", F.to_date("timestamp")).hint("rebalance", "day")
+        if written := release._write(RECENT, days, ["day"], ["exchange", "symbol", "timestamp"]):
+            release.amended(recent=release.manifest.recent + written).publish()
+        if len(release.manifest.recent + written) >= RECENT_BATCHES:
+            self.settle()
+
+    def settle(self) -> None:
+        """Merge the recent bars into history. Readers get the same bars, from fewer files and without a join."""
+        if self.manifest.recent:
+            self.stage_upsert(self.spark.read.schema(PUBLIC_SCHEMA).parquet()).publish()
+
+    def _folders(self) -> dict[str, Column]:
+        """The partition columns of history, as they follow from a bar's key."""
+        names = dict(zip(("market", "code"), path_names(_OTHER_MARKET)))
+        return {"quarter": _quarter("timestamp"), **names} if self.manifest.partitioned else names
+
+    def _partition(self, *before: str) -> Column:
+        return F.concat_ws("/", *before, *self._folders())
+
+    def _partitions(self, keys: DataFrame) -> DataFrame:
+        quarters = keys.select(*INSTRUMENT, _quarter("timestamp").alias("timestamp")).distinct()
+        return materialize(quarters.withColumns(self._folders()).select(self._partition().alias("partition")))
+
+    def _recent(self) -> DataFrame:
+        return _scan(self.spark, self.folder, RECENT, self.manifest.recent, _FOLDER_COLUMNS[RECENT])
+
+    def _history(self, wanted: DataFrame | None = None, *more: Column) -> DataFrame:
+        """The rows of the newest edition of each partition, or of each ``wanted`` one, with their partition columns."""
+        editions = self.manifest.history
+        columns = _FOLDER_COLUMNS[HISTORY] + (", quarter date" if self.manifest.partitioned else "")
+        rows = _scan(self.spark, self.folder, HISTORY, editions, columns).select("*", *more)
+        if len(editions) > 1:
+            newest = _newest_editions(self.spark, self.folder, editions)
+            wanted = newest if wanted is None else newest.join(wanted, "partition", "left_semi")
+            key, values = self._partition("edition"), wanted.select(F.concat_ws("/", "edition", "partition"))
+        elif editions and wanted is not None:
+            key, values = self._partition(), wanted
+        else:
+            return rows
+        # Spark prunes partitions dynamically by the broadcast side of a join, provided that side has a filter.
+        values = broadcast_if_small(values.toDF("wanted")).where("wanted > ''")
+        return rows.join(values, key == F.col("wanted"), "left_semi")
+
+    def _overlaid(self, history: DataFrame, recent: DataFrame) -> DataFrame:
+        """``history`` under the last version of each ``recent`` bar. Only the quarters that those span are joined."""
+        editions = self.manifest.recent
+        if not editions:
+            return history.select(PUBLIC_COLUMNS)
+        first, last = min(one.first_timestamp for one in editions), max(one.last_timestamp for one in editions)
+        quarter = F.col("quarter") if self.manifest.partitioned else _quarter("timestamp")
+        is_near = quarter.between(_quarter(F.lit(first)), _quarter(F.lit(last)))
+        kept = history.where(is_near).join(recent, BAR_KEY, "left_anti")
+        parts = history.where(~is_near), kept, latest(recent, BAR_KEY, ["edition"])
+        return reduce(DataFrame.union, (part.select(PUBLIC_COLUMNS) for part in parts))
+
+    def _by_partition(self, bars: DataFrame) -> DataFrame:
+        folders = self._folders()
+        return storable(bars).withColumns(folders).repartition(file_tasks(self.spark), *folders)
+
+    def _with_history(self, rows: DataFrame) -> Snapshot:
+        """A draft with ``rows`` as the newest edition, and without the editions that had no partition left to give."""
+        editions = self.manifest.history
+        if len(editions) > 1:
+            used = _newest_editions(self.spark, self.folder, editions).select(F.collect_set("edition")).first()[0]
+            editions = tuple(one for one in editions if one.folder.rpartition("=")[2] in used)
+        return self.amended(history=editions + self._write(HISTORY, rows, list(self._folders()), ["timestamp"]))
+
+    def _write(self, tier: str, rows: DataFrame, folders: list[str], order: list[str]) -> tuple[Edition, ...]:
+        """Write an edition, and return it unless it is empty. Its name sorts after those of all earlier releases."""
+        edition, totals = f"{tier}/edition={self.release_no + 1:09}_{time_stamp()}", Observation()
+        span = (F.expr(f"string({end}(timestamp)) AS {end}") for end in ("min", "max"))
+        options = {**_WRITER_OPTIONS, "parquet.compression.codec.zstd.level": self.manifest.zstd_level}
+        (
+            rows.select(*PUBLIC_COLUMNS, *folders)
             .withMetadata("symbol", {"dataset_schema_version": SCHEMA_VERSION})
+            .observe(totals, F.count("*").alias("records"), *span)
+            .sortWithinPartitions(*folders, *order)
+            .write.options(**options)
+            .parquet(f"{self.folder}/{edition}", partitionBy=folders)
         )
-        cleaned.write.options(**_WRITER_OPTIONS).partitionBy("file").parquet(f"{self.folder}/{update}")
-        return update
-
-    def _save_state(self, pending: str | None = None) -> None:
-        state = {"dataset_schema_version": SCHEMA_VERSION, "partitioned": self.partitioned, "pending": pending}
-        write_json(f"{self.folder}/{STATE_FILE}", state)
+        return (Edition(edition, *totals.get.values()),) if totals.get["records"] else ()

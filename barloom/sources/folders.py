@@ -1,4 +1,4 @@
-"""Listing a folder, and describing and reading its files by name, on the executors.
+"""The files of a folder as a table, listed and opened on the executors.
 
 Spark's file sources skip names that start with an underscore, as receipts do, and show nothing of a Parquet footer.
 """
@@ -7,10 +7,13 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
-import io
+import posixpath
+import re
 from collections import deque
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import AbstractContextManager
+from dataclasses import dataclass, replace
+from functools import cache, reduce
 from typing import Any
 
 import numpy as np
@@ -18,42 +21,46 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from barloom.functions.paths import EDITION_NAME
+from barloom.functions.text import any_holds
 from barloom.operators.leaks import MARKER_SCAN_BYTES
 from barloom.schemas import ARRIVAL_SCHEMA, arrow_schema
 from barloom.session import by_path, file_tasks, temporary_settings
+from barloom.sinks.editions import POINTER
 from barloom.storage import locate, qualified
 
-_ENTRY = pa.schema({"path": pa.string(), "is_folder": pa.bool_(), "version": pa.string()})
-_PASSAGE = pa.schema({"path": pa.string(), "content": pa.string()})
-_DESCRIPTION = pa.schema(
-    {
-        "path": pa.string(),
-        "size_bytes": pa.int64(),
-        "modified_at": pa.timestamp("us"),
-        "column_names": pa.list_(pa.string()),
-        "footer_meta": pa.string(),
-        "content": pa.string(),
-        "column_types": pa.list_(pa.string()),
-        "file_rows": pa.int64(),
-        "largest_row_group": pa.int64(),
-        "digest": pa.string(),
-    }
-)
+# What a listing tells without opening a file. Times are UTC.
+LISTING_SCHEMA = "path string, size_bytes bigint, modified_at timestamp_ntz"
+
+# The facts for which a file must be opened: a Parquet file's footer, and any other file's text or digest.
+FOOTER, TEXT, DIGEST = "footer", "text", "digest"
+_FACT_COLUMNS = {
+    FOOTER: (
+        "column_names array<string>, footer_meta string, column_types array<string>, file_rows bigint, "
+        "largest_row_group bigint"
+    ),
+    TEXT: "content string",
+    DIGEST: "digest string",
+}
 
+# A text too large for one value is read in ranges of this size, each of which runs on into the next by the overlap.
+RANGE_BYTES, OVERLAP_BYTES = 8 << 20, 64 << 10
+
+_ENTRY_SCHEMA = f"{LISTING_SCHEMA}, is_folder boolean"
 # One task opens folders from the top until it has met this many entries; the rest is shared out.
 _TOP_ENTRIES = 1_000
 _BATCH_ROWS = 10_000
-_BATCH_CHARACTERS = 16 << 20
+_BATCH_CHARACTERS = 8 << 20
 
 Record = dict[str, Any]
 
 
-def _visit(paths: DataFrame, folder: str, visit: Callable[..., Iterator[Record]], schema: pa.Schema) -> DataFrame:
+def _visit(paths: DataFrame, folder: str, visit: Callable[..., Iterator[Record]], columns: str) -> DataFrame:
     """The records that ``visit(system, root, **row)`` yields for each row, passed on in batches of bounded size."""
-    uri = qualified(folder)
+    uri, schema = qualified(folder), arrow_schema(columns)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = locate(uri)
@@ -67,43 +74,101 @@ def _visit(paths: DataFrame, folder: str, visit: Callable[..., Iterator[Record]]
                     records, characters = [], 0
         yield pa.RecordBatch.from_pylist(records, schema)
 
-    return paths.mapInArrow(run, from_arrow_schema(schema, prefer_timestamp_ntz=True))
+    return paths.mapInArrow(run, columns)
 
 
-def _entries(system: fs.FileSystem, root: str, path: str, recursive: bool) -> Iterator[Record]:
-    selector = fs.FileSelector(f"{root}/{path}".rstrip("/"), allow_not_found=True, recursive=recursive)
-    for info in system.get_file_info(selector):
-        is_folder = info.type == fs.FileType.Directory
-        yield {"path": info.path[len(root) + 1 :], "is_folder": is_folder, "version": f"{info.size}@{info.mtime_ns}"}
+def _modified_at(info: fs.FileInfo) -> dt.datetime:
+    return info.mtime.astimezone(dt.timezone.utc).replace(tzinfo=None)
 
 
-def _top_entries(system: fs.FileSystem, root: str, path: str) -> Iterator[Record]:
-    folders, met = deque([path]), 0
-    while folders and met < _TOP_ENTRIES:
-        for entry in _entries(system, root, folders.popleft(), recursive=False):
-            met += 1
-            if entry["is_folder"]:
-                folders.append(entry["path"])
-            else:
-                yield entry
-    yield from ({"path": folder, "is_folder": True} for folder in folders)
+def listed(info: fs.FileInfo, root: str) -> Record:
+    """A file in the ``LISTING_SCHEMA``, with its path relative to ``root``."""
+    return {"path": info.path[len(root) + 1 :], "size_bytes": info.size, "modified_at": _modified_at(info)}
 
 
-def _all_entries(system: fs.FileSystem, root: str, **entry: Any) -> Iterator[Record]:
-    yield from _entries(system, root, entry["path"], recursive=True) if entry["is_folder"] else [entry]
+def _entries(
+    system: fs.FileSystem, root: str, path: str, recursive: bool, editions: frozenset[str] | None
+) -> Iterator[Record]:
+    @cache
+    def is_current(edition: str) -> bool:
+        pointer = posixpath.join(root, posixpath.dirname(edition), POINTER)
+        if edition in editions or not system.get_file_info(pointer).is_file:
+            return edition in editions
+        with system.open_input_file(pointer) as stream:
+            return stream.read().decode().strip() == posixpath.basename(edition)
+
+    selector = fs.FileSelector(f"{root}/{path}".rstrip("/"), allow_not_found=True, recursive=recursive)
+    for info in system.get_file_info(selector):
+        entry = listed(info, root) if info.is_file else {"path": info.path[len(root) + 1 :], "is_folder": True}
+        home = posixpath.dirname(entry["path"]) if info.is_file else entry["path"]
+        edition = editions is not None and re.match(f"(?s)(.*?{EDITION_NAME})/", f"{home}/")
+        if info.type != fs.FileType.Unknown and (not edition or is_current(edition[1])):
+            yield entry
 
 
-def file_versions(spark: SparkSession, folder: str, *subfolders: str) -> DataFrame:
-    """``list_files`` with a ``version`` that changes whenever a file is rewritten. No file is opened."""
-    # Starting from an RDD leaves the size unknown. Otherwise Spark takes any listing for tiny, and broadcasts it.
-    starts = spark.sparkContext.parallelize([(path,) for path in subfolders or ("",)], 1)
-    top = _visit(spark.createDataFrame(starts, "path string"), folder, _top_entries, _ENTRY)
-    return _visit(by_path(top), folder, _all_entries, _ENTRY).where("NOT is_folder").drop("is_folder")
+@dataclass(frozen=True)
+class FileSource:
+    """The files in ``root``, by their relative ``path``. It does no more I/O than its filters leave.
 
+    ``under`` and ``current`` keep the listing out of other folders, ``among`` replaces the listing by a look at given
+    paths, ``where`` is applied before any file is opened, and ``read`` opens files only for the facts it is given.
+    """
 
-def list_files(spark: SparkSession, folder: str, *subfolders: str) -> DataFrame:
-    """The ``path``, relative to ``folder``, of every file in it or in the given ``subfolders``."""
-    return file_versions(spark, folder, *subfolders).select("path")
+    spark: SparkSession
+    root: str
+    folders: tuple[str, ...] = ("",)
+    paths: DataFrame | None = None
+    editions: frozenset[str] | None = None
+    conditions: tuple[Column, ...] = ()
+
+    def under(self, *folders: str) -> FileSource:
+        """Only the files in these folders, none of which lies in another. A folder need not exist."""
+        return replace(self, folders=folders)
+
+    def among(self, paths: DataFrame | None) -> FileSource:
+        """Only the files with a ``path`` in ``paths``, if that is given."""
+        return replace(self, paths=paths)
+
+    def current(self, editions: Iterable[str] = ()) -> FileSource:
+        """Don't list editions, but for those at the given paths and those that a ``LATEST`` file names."""
+        return replace(self, editions=frozenset(editions))
+
+    def where(self, condition: Column) -> FileSource:
+        """Only the files whose ``LISTING_SCHEMA`` meets ``condition``."""
+        return replace(self, conditions=(*self.conditions, condition))
+
+    def read(self, *facts: str) -> DataFrame:
+        """The ``LISTING_SCHEMA`` of each file, and any ``facts`` as in ``describe_files``."""
+        if self.paths is None:
+            files = self._listing()
+        else:
+            is_inside = any_holds(F.col("path").startswith(posixpath.join(folder, "")) for folder in self.folders)
+            files = describe_files(self.paths.where(is_inside), self.root)
+        files = reduce(DataFrame.where, self.conditions, files)
+        return describe_files(files, self.root, *facts) if facts else files
+
+    def _listing(self) -> DataFrame:
+        editions = self.editions
+
+        def from_the_top(system: fs.FileSystem, root: str, path: str) -> Iterator[Record]:
+            folders, met = deque([path]), 0
+            while folders and met < _TOP_ENTRIES:
+                for entry in _entries(system, root, folders.popleft(), False, editions):
+                    met += 1
+                    if "is_folder" in entry:
+                        folders.append(entry["path"])
+                    else:
+                        yield entry
+            yield from ({"path": folder, "is_folder": True} for folder in folders)
+
+        def to_the_bottom(system: fs.FileSystem, root: str, **entry: Any) -> Iterator[Record]:
+            yield from _entries(system, root, entry["path"], True, editions) if entry["is_folder"] else [entry]
+
+        # Starting from an RDD leaves the size unknown. Otherwise Spark takes any listing for tiny, and broadcasts it.
+        starts = self.spark.sparkContext.parallelize([(folder,) for folder in self.folders], 1)
+        top = _visit(self.spark.createDataFrame(starts, "path string"), self.root, from_the_top, _ENTRY_SCHEMA)
+        entries = _visit(by_path(top), self.root, to_the_bottom, _ENTRY_SCHEMA)
+        return entries.where("is_folder IS NULL").drop("is_folder")
 
 
 def shared_listing(spark: SparkSession) -> AbstractContextManager[None]:
@@ -112,6 +177,13 @@ def shared_listing(spark: SparkSession) -> AbstractContextManager[None]:
     return temporary_settings(spark, tasks)
 
 
+def scanned_path(root: str) -> Column:
+    """In a scan by one of Spark's own readers, the path of each row's file relative to ``root``."""
+    uri = F.col("_metadata.file_path")
+    path = F.substr(uri, F.length(F.substring_index(uri, "/", qualified(root).count("/") + 1)) + 2)
+    return F.when(path.contains("%"), F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))).otherwise(path)
+
+
 def _footer(file: pa.NativeFile) -> Record:
     try:
         footer = pq.read_metadata(file)
@@ -128,59 +200,61 @@ def _footer(file: pa.NativeFile) -> Record:
 
 
 def _text(file: pa.NativeFile) -> Record:
-    start = file.read(min(file.size(), MARKER_SCAN_BYTES))
-    digest, record = hashlib.sha256(start), {}
-    if len(start) == file.size():
-        record["content"] = start.decode("utf-8-sig", errors="replace")
-    while more := file.read(1 << 16):
-        digest.update(more)
-    return {**record, "digest": digest.hexdigest()}
-
-
-def _modified_at(info: fs.FileInfo) -> dt.datetime:
-    return info.mtime.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    return {"content": file.read().decode("utf-8-sig", errors="replace")} if file.size() <= MARKER_SCAN_BYTES else {}
 
 
-def _description(system: fs.FileSystem, root: str, path: str) -> Iterator[Record]:
-    info = system.get_file_info(f"{root}/{path}")
-    if not info.is_file:
-        return
-    record = {"path": path, "size_bytes": info.size, "modified_at": _modified_at(info)}
-    with system.open_input_file(info.path) as file:
-        if path.lower().endswith(".parquet"):
-            record.update(_footer(file))
-        else:
-            record.update(_text(file))
-    yield record
+def _digest(file: pa.NativeFile) -> Record:
+    digest = hashlib.sha256()
+    while more := file.read(1 << 16):
+        digest.update(more)
+    return {"digest": digest.hexdigest()}
 
 
-def describe_files(paths: DataFrame, folder: str) -> DataFrame:
-    """Those of ``paths`` that exist under ``folder``, in the columns of ``store_files``. Times are UTC.
+def describe_files(paths: DataFrame, folder: str, *facts: str, opened: Column | bool = True) -> DataFrame:
+    """Those of ``paths`` that exist under ``folder``, in the ``LISTING_SCHEMA`` and with the columns of the ``facts``.
 
-    A Parquet file also has the ``column_types``, ``file_rows`` and ``largest_row_group`` that its footer declares;
-    a torn one has null there. Any other file has the ``digest`` of all its bytes. Texts too large for one value have
-    no ``content``: see ``with_passages``.
+    ``FOOTER`` gives what a Parquet file declares: its ``column_names``, ``column_types``, ``footer_meta``,
+    ``file_rows`` and ``largest_row_group``, all null if it is torn. Any other file has its ``content`` as ``TEXT``,
+    unless it is too large for one value (see ``with_passages``), and the ``digest`` of all its bytes as ``DIGEST``.
+    A file is opened only if one of the facts applies to it, and it meets the condition ``opened``.
     """
-    return _visit(by_path(paths.select("path")), folder, _description, _DESCRIPTION)
-
-
-def describe_folder(spark: SparkSession, folder: str, *subfolders: str) -> DataFrame:
-    return describe_files(list_files(spark, folder, *subfolders), folder)
+    of_parquet = [_footer] if FOOTER in facts else []
+    of_others = [reader for fact, reader in ((TEXT, _text), (DIGEST, _digest)) if fact in facts]
 
+    def describe(system: fs.FileSystem, root: str, path: str, is_opened: bool) -> Iterator[Record]:
+        if (info := system.get_file_info(f"{root}/{path}")).is_file:
+            record = listed(info, root)
+            readers = of_parquet if path.lower().endswith(".parquet") else of_others
+            for reader in readers if is_opened else ():
+                with system.open_input_file(info.path) as file:
+                    record |= reader(file)
+            yield record
 
-def _passages(system: fs.FileSystem, root: str, path: str) -> Iterator[Record]:
-    with io.TextIOWrapper(system.open_input_file(f"{root}/{path}"), "utf-8-sig", errors="replace") as text:
-        while lines := text.readlines(_BATCH_CHARACTERS):
-            yield {"path": path, "content": "".join(lines)}
+    columns = ", ".join([LISTING_SCHEMA, *(_FACT_COLUMNS[fact] for fact in facts)])
+    return _visit(by_path(paths.select("path", F.lit(opened).alias("is_opened"))), folder, describe, columns)
 
 
-def with_passages(files: DataFrame, folder: str) -> DataFrame:
-    """Described ``files``, and for each text too large for one value further rows that together hold all of it.
+def with_passages(
+    files: DataFrame, folder: str, range_bytes: int = RANGE_BYTES, overlap_bytes: int = OVERLAP_BYTES
+) -> DataFrame:
+    """``files`` with their ``TEXT``, and for each text too large for that, rows with a ``path`` and a passage of it.
 
-    Those rows have only a ``path`` and ``content``, which ends at a line break.
+    Passages are byte ranges that tasks share, so neither the size of a text nor the length of its lines matters.
+    Any string of up to half the overlap lies whole in at least one of them.
     """
-    large_texts = files.where("content IS NULL AND NOT endswith(lower(path), '.parquet')").select("path")
-    return files.unionByName(_visit(by_path(large_texts), folder, _passages, _PASSAGE), allowMissingColumns=True)
+    # The range before holds the cut word or character too. Its end could here be mistaken for a word of its own.
+    cut_off = re.compile(rb"[A-Za-z\x80-\xbf]{0,%d}" % (overlap_bytes // 2))
+
+    def read_range(system: fs.FileSystem, root: str, path: str, start: int) -> Iterator[Record]:
+        with system.open_input_file(f"{root}/{path}") as file:
+            data = file.read_at(range_bytes + overlap_bytes, start)
+        yield {"path": path, "content": data[start and cut_off.match(data).end() :].decode(errors="replace")}
+
+    large_texts = files.where("content IS NULL AND size_bytes > 0 AND NOT endswith(lower(path), '.parquet')")
+    ranges = large_texts.selectExpr("path", f"explode(sequence(0L, size_bytes - 1, {range_bytes}L)) AS start")
+    ranges = ranges.repartition(file_tasks(files.sparkSession), "path", "start")
+    passages = _visit(ranges, folder, read_range, "path string, content string")
+    return files.unionByName(passages, allowMissingColumns=True)
 
 
 def _converted(batch: pa.RecordBatch, field: pa.Field) -> pa.Array:

@@ -14,7 +14,15 @@ from barloom.functions.paths import LEGACY_ROOT, RAW_ROOT
 from barloom.functions.text import string_array
 from barloom.schemas import RAW_SCHEMA, TABLE_SCHEMAS, arrow_schema, column_types
 from barloom.session import broadcast_if_small, few_values, materialize
-from barloom.sources.folders import convert_parquet_files, describe_files, list_files, shared_listing
+from barloom.sources.folders import (
+    FOOTER,
+    TEXT,
+    FileSource,
+    convert_parquet_files,
+    describe_files,
+    scanned_path,
+    shared_listing,
+)
 from barloom.storage import exists, make_folder, qualified
 
 FILE_SCHEMA = arrow_schema(RAW_SCHEMA)
@@ -47,18 +55,17 @@ class StoreContents:
         return cls(files.withColumn("is_archived", F.lit(True)), receipts, row_counts, lambda: bars)
 
     @classmethod
-    def of_folder(cls, spark: SparkSession, root: str, only: DataFrame | None = None) -> StoreContents:
-        """A store folder, or ``only`` some paths in it. Row counts come from footers, without reading any bar."""
-        paths = list_files(spark, root, RAW_ROOT, LEGACY_ROOT) if only is None else only
-        described = materialize(describe_files(paths, root))
+    def of_files(cls, source: FileSource) -> StoreContents:
+        """Files under a store's raw or legacy root. Only footers are read, and receipts once they are used."""
+        described = materialize(source.read(FOOTER)).withColumn("content", F.lit(None).cast("string"))
         raw_files = described.where(f"startswith(path, '{RAW_ROOT}/') AND endswith(path, '.parquet')")
-        receipts = described.where("endswith(path, '_complete.json')")
+        receipts = describe_files(described.where("endswith(path, '_complete.json')"), source.root, TEXT)
 
         return cls(
             described.selectExpr(*column_types(TABLE_SCHEMAS["store_files"]), "false AS is_archived"),
             receipts.selectExpr("path", "modified_at AS written_at", "content AS body"),
             described.select("path", "file_rows"),
-            lambda: _read_bars(raw_files, root, are_all=only is None),
+            lambda: _read_bars(raw_files, source),
         )
 
     def _where_path(self, condition: Callable[[Column], Column]) -> StoreContents:
@@ -121,12 +128,20 @@ class RawStore:
             return self.spark.createDataFrame([], TABLE_SCHEMAS["raw_bars"])
         return _scan_bars(self.spark, self.root, [RAW_ROOT])
 
-    def contents(self, only: DataFrame | None = None) -> StoreContents:
-        """What the store holds now. With ``only``, the folder is asked for just those paths and is not listed."""
-        if self.archive is not None and not exists(self.root):
-            return self.archive
-        stored = StoreContents.of_folder(self.spark, self.root, only)
-        return stored if self.archive is None else self.archive.updated_with(stored)
+    def contents(
+        self, asset: str | None = None, *, only: DataFrame | None = None, with_legacy: bool = False
+    ) -> StoreContents:
+        """What the store holds now, of one ``asset`` or all. No file of another asset is listed or opened.
+
+        With ``only``, the folder is asked for just those paths and is not listed. Its legacy copies are left alone
+        unless they are asked for.
+        """
+        archive = self.archive if self.archive is None or asset is None else self.archive.of_asset(asset)
+        if archive is not None and not exists(self.root):
+            return archive
+        folders = [RAW_ROOT if asset is None else f"{RAW_ROOT}/{asset}", *([LEGACY_ROOT] if with_legacy else [])]
+        stored = StoreContents.of_files(FileSource(self.spark, self.root).under(*folders).among(only))
+        return stored if archive is None else archive.updated_with(stored)
 
 
 def _is_plain() -> Column:
@@ -136,15 +151,16 @@ def _is_plain() -> Column:
     return F.coalesce(F.array_min(fits), F.lit(False)) & ~F.col("path").rlike("/[_.]")
 
 
-def _read_bars(files: DataFrame, root: str, are_all: bool) -> DataFrame:
-    """The rows of described raw ``files``, with ``amount`` as a double.
+def _read_bars(files: DataFrame, source: FileSource) -> DataFrame:
+    """The rows of the raw ``files`` that ``source`` gave, with ``amount`` as a double.
 
     Spark scans the plain files, whatever lies beside them, and only the others are converted in Python.
     """
-    spark, plain, odd = files.sparkSession, files.where(_is_plain()), files.where(~_is_plain())
+    spark, root, plain, odd = source.spark, source.root, files.where(_is_plain()), files.where(~_is_plain())
     odd_paths = few_values(odd, "path")
-    if are_all and odd_paths is not None and exists(f"{root}/{RAW_ROOT}"):
-        bars = _scan_bars(spark, root, [RAW_ROOT])
+    if source.paths is None and not source.conditions and odd_paths is not None:
+        folders = [folder for folder in source.folders if folder.startswith(RAW_ROOT) and exists(f"{root}/{folder}")]
+        bars = _scan_bars(spark, root, folders)
         bars = bars.where(~F.array_contains(string_array(odd_paths), F.col("file_path"))) if odd_paths else bars
     else:
         # These are the paths that Spark's own index of a scan holds in any case.
@@ -160,12 +176,9 @@ def _scan_bars(spark: SparkSession, root: str, paths: list[str]) -> DataFrame:
     reader = spark.read.schema(RAW_SCHEMA).options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
     with shared_listing(spark):
         bars = reader.parquet(*(re.sub(r"[][*?{}\\]", r"\\\g<0>", f"{root}/{path}") for path in paths))
-    uri = F.col("_metadata.file_path")
-    path = F.substr(uri, F.length(F.substring_index(uri, "/", qualified(root).count("/") + 1)) + 2)
-    decoded = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
     return bars.select(
         "*",
-        F.when(path.contains("%"), decoded).otherwise(path).alias("file_path"),
+        scanned_path(root).alias("file_path"),
         F.col("_metadata.row_index").alias("row_no"),
         F.expr("convert_timezone('UTC', CAST(_metadata.file_modification_time AS timestamp_ntz)) AS written_at"),
     )

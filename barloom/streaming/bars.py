@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,30 +14,30 @@ from barloom.functions.paths import RAW_ROOT
 from barloom.functions.times import five_minute_start
 from barloom.operators.bars import distinct_bars, rollup_aggregates, with_finite
 from barloom.operators.calendars import TradingCalendar
-from barloom.operators.ordered import latest
 from barloom.operators.overlay import incoming_bars, unusable_rows
 from barloom.operators.raw_history import RAW_BAR, identified_rows
-from barloom.schemas import ARRIVAL_ORDER, BAR_KEY, INSTRUMENT, PRICES, PUBLIC_SCHEMA, TABLE_SCHEMAS
+from barloom.schemas import ARRIVAL_ORDER, INSTRUMENT, PRICES, TABLE_SCHEMAS
 from barloom.session import materialize, run_concurrently
-from barloom.sinks.keyed_table import KeyedTable, bucket_of
-from barloom.sinks.snapshot import Snapshot
-from barloom.sources.folders import file_versions
+from barloom.sinks.keyed_table import KeyedTable
+from barloom.sinks.stored_bars import StoredBars
+from barloom.sources.folder_stream import file_versions
+from barloom.sources.folders import FileSource
 from barloom.sources.raw_store import RawStore, StoreContents
-from barloom.streaming.runner import start_batches
+from barloom.streaming.runner import LARGE_STATE, start_batches
+from barloom.streaming.state import leading_rows, with_keyed_state
 
 _PRICE_FIELDS = "open double, high double, low double, close double"
-_DAY_FIELDS = "bar_date date, month date, bucket int"
-_PARTITIONS = ["month", "bucket"]
 
 
 @dataclass(frozen=True)
 class SnapshotUpdater:
     """Upserts raw rows into a snapshot in the order they arrive.
 
-    There is no watermark: a correction wins however late it is. The snapshot itself is the only state.
+    There is no watermark: a correction wins however late it is. Each batch is published as recent bars, so it writes
+    only its own, and the snapshot merges them into its quarters from time to time.
     """
 
-    snapshot: Snapshot
+    snapshot: StoredBars
     folder: str
 
     @property
@@ -47,60 +49,37 @@ class SnapshotUpdater:
     def start(self, raw_bars: DataFrame, every: str | None = None) -> StreamingQuery:
         return start_batches(raw_bars, self.apply, self.folder, "append", every)
 
-    @property
-    def followed(self) -> KeyedTable:
-        """The ``version`` of each raw file that ``follow`` has applied."""
-        return KeyedTable(f"{self.folder}/followed", "path string, version string", ["path"])
-
-    def follow(self, store: RawStore, asset: str) -> None:
-        """Apply the asset's raw files that are new, or were rewritten under their name, since the last call."""
-        spark = store.spark
-        listed = file_versions(spark, store.root, f"{RAW_ROOT}/{asset}").where("endswith(path, '.parquet')")
-        changed = materialize(listed.join(self.followed.read(spark), ["path", "version"], "left_anti"))
-        if not changed.isEmpty():
-            batch_id = self.followed.next_batch_id(spark)
-            self.apply(StoreContents.of_folder(spark, store.root, changed).bars, batch_id)
-            self.followed.upsert(changed, batch_id)
+    def follow(self, store: RawStore, asset: str, every: str | None = None) -> StreamingQuery:
+        """``start`` on the asset's raw files as they appear in ``store``, or are rewritten under their name."""
+        versions = file_versions(store.spark, f"{store.raw_folder}/{asset}", recursive=True)
+        path = F.concat(F.lit(f"{RAW_ROOT}/{asset}/"), "path")
+
+        def apply_files(paths: DataFrame, batch_id: int) -> None:
+            files = FileSource(store.spark, store.root).among(materialize(paths))
+            self.apply(StoreContents.of_files(files).bars, batch_id)
+
+        paths = versions.where("endswith(path, '.parquet')").select(path.alias("path"))
+        return start_batches(paths, apply_files, self.folder, "append", every, LARGE_STATE)
 
     def apply(self, raw_bars: DataFrame, batch_id: int) -> None:
         unusable = unusable_rows(raw_bars).withColumn("amount", F.col("amount").try_cast("bigint"))
         run_concurrently(
             raw_bars.sparkSession,
-            lambda: self.snapshot.upsert(incoming_bars(raw_bars)),
+            lambda: self.snapshot.upsert_recent(incoming_bars(raw_bars)),
             lambda: self.quarantine.upsert(unusable, batch_id),
         )
 
 
-def _touched_days(minutes: KeyedTable, rows: DataFrame, instrument: list[str], batch_id: int) -> DataFrame:
-    """Store a batch in ``minutes``, and return all rows of the instruments and days that it touches."""
-    dates, _ = run_concurrently(
-        rows.sparkSession,
-        lambda: rows.select(F.collect_set("bar_date")).first()[0],
-        lambda: minutes.upsert(rows, batch_id),
-    )
-    day = [*instrument, "bar_date"]
-    stored = minutes.changes_near(rows).where(F.col("bar_date").isin(dates))
-    return stored.join(rows.select(*day).distinct(), day, "left_semi")
-
-
-def _partitioned(bars: DataFrame, time: str, key: str) -> DataFrame:
-    return bars.withColumns({"bar_date": F.to_date(time), "month": F.trunc(time, "month"), "bucket": bucket_of(key)})
-
-
 @dataclass(frozen=True)
 class FiveMinuteBars:
     """Rolls a stream of published bars up to five minutes. Repeats count once.
 
-    There is no watermark. The minutes are kept in a table and each batch recomputes the days that it touches, so a
-    bar reaches its window however late it comes.
+    Spark's state store holds the key of each bar seen and the aggregates of each window, and a batch reads and writes
+    only those of its own rows. There is no watermark, so a bar reaches its window however late it comes.
     """
 
     folder: str
 
-    @property
-    def minutes(self) -> KeyedTable:
-        return KeyedTable(f"{self.folder}/minutes", f"{PUBLIC_SCHEMA}, {_DAY_FIELDS}", BAR_KEY, _PARTITIONS)
-
     @property
     def windows(self) -> KeyedTable:
         schema = (
@@ -110,51 +89,53 @@ class FiveMinuteBars:
         return KeyedTable(f"{self.folder}/windows", schema, [*INSTRUMENT, "window_start"])
 
     def start(self, bars: DataFrame, every: str | None = None) -> StreamingQuery:
-        return start_batches(_partitioned(bars, "timestamp", "symbol"), self.apply, self.folder, "append", every)
+        minutes = with_finite(distinct_bars(bars)).withColumn("window_start", five_minute_start("timestamp"))
+        windows = minutes.groupBy(*self.windows.keys).agg(*rollup_aggregates())
+        return start_batches(windows, self.windows.upsert, self.folder, "update", every, LARGE_STATE)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self.windows.read(spark)
 
-    def apply(self, rows: DataFrame, batch_id: int) -> None:
-        minutes = with_finite(distinct_bars(_touched_days(self.minutes, rows, INSTRUMENT, batch_id)))
-        windows = minutes.groupBy(*INSTRUMENT, five_minute_start("timestamp").alias("window_start"))
-        self.windows.upsert(windows.agg(*rollup_aggregates()), batch_id)
+
+def _last_versions(rows: pa.Table) -> pa.Table:
+    return leading_rows(rows, RAW_BAR, [(name, "descending") for name in ARRIVAL_ORDER])
+
+
+def _corrected_week(new: pa.Table, known: pa.Table | None) -> tuple[pa.Table, pa.Table]:
+    """A week's minutes after some ``new`` rows, and those among them that lie on the days of the new rows."""
+    if known is None:
+        return new, new
+    minutes = _last_versions(pa.concat_tables([known, new]))
+    return minutes, minutes.filter(pc.is_in(minutes["bar_date"], new["bar_date"]))
 
 
 @dataclass(frozen=True)
 class DailyBars:
     """Maintains daily bars from raw rows that may be corrected at any later time.
 
-    A correction can withdraw a day's high or low, which no running aggregate can undo. So the minute rows are kept
-    in a table, and each batch recomputes just the days of the codes that it touches.
+    A correction can withdraw a day's high or low, which no running aggregate can undo. So Spark's state store holds
+    the last version of each minute, by code and week, and a batch rolls up anew just the days that it touches.
     """
 
     folder: str
 
-    @property
-    def minutes(self) -> KeyedTable:
-        schema = (
-            f"ts_code string, trade_time timestamp_ntz, {_PRICE_FIELDS}, vol bigint, amount bigint, "
-            f"written_at timestamp_ntz, file_path string, row_no bigint, {_DAY_FIELDS}"
-        )
-        return KeyedTable(f"{self.folder}/minutes", schema, ARRIVAL_ORDER, _PARTITIONS)
-
     @property
     def days(self) -> KeyedTable:
         schema = f"ts_code string, bar_date date, {_PRICE_FIELDS}, vol bigint, amount bigint, bars bigint"
         return KeyedTable(f"{self.folder}/days", schema, ["ts_code", "bar_date"])
 
     def start(self, raw_bars: DataFrame, every: str | None = None) -> StreamingQuery:
-        rows = identified_rows(raw_bars).select(*RAW_BAR, *PRICES, "vol", "amount", *ARRIVAL_ORDER)
-        return start_batches(_partitioned(rows, "trade_time", "ts_code"), self.apply, self.folder, "append", every)
+        rows = with_finite(identified_rows(raw_bars), PRICES).select(*RAW_BAR, *PRICES, "vol", "amount", *ARRIVAL_ORDER)
+        rows = rows.withColumn("bar_date", F.to_date("trade_time")).withColumn("week", F.trunc("bar_date", "week"))
+        minutes = with_keyed_state(rows, ["ts_code", "week"], _last_versions, _corrected_week, rows.schema.toDDL())
+        return start_batches(minutes, self._roll_up, self.folder, "update", every, LARGE_STATE)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self.days.read(spark)
 
-    def apply(self, rows: DataFrame, batch_id: int) -> None:
-        day, touched = list(self.days.keys), _touched_days(self.minutes, rows, ["ts_code"], batch_id)
-        current = with_finite(latest(touched, [*day, "trade_time"], ARRIVAL_ORDER), PRICES)
-        self.days.upsert(current.groupBy(*day).agg(*rollup_aggregates("trade_time", ("vol", "amount"))), batch_id)
+    def _roll_up(self, minutes: DataFrame, batch_id: int) -> None:
+        days = minutes.groupBy(*self.days.keys).agg(*rollup_aggregates("trade_time", ("vol", "amount")))
+        self.days.upsert(days, batch_id)
 
 
 @dataclass(frozen=True)

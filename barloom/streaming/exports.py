@@ -3,22 +3,23 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from barloom.functions.numbers import zero_if_null
 from barloom.functions.paths import range_label, raw_file_path
 from barloom.functions.text import first_label
 from barloom.jobs.raw_files import raw_rows, write_raw_files, write_receipts
-from barloom.operators.ordered import latest
 from barloom.operators.receipts import export_progress
-from barloom.operators.responses import RETRIES, check_responses, used_attempts
-from barloom.schemas import TABLE_SCHEMAS, TASK
-from barloom.session import file_tasks, join_lookup, materialize, run_concurrently, spread
-from barloom.sinks.keyed_table import KeyedTable, bucket_of
-from barloom.streaming.runner import start_batches
+from barloom.operators.responses import RETRIES, check_responses
+from barloom.schemas import TABLE_SCHEMAS, TASK, column_types
+from barloom.session import file_tasks, materialize, run_concurrently
+from barloom.sinks.keyed_table import KeyedTable
+from barloom.streaming.runner import LARGE_STATE, start_batches
+from barloom.streaming.state import leading_rows, with_keyed_state
 
 TASKS_SCHEMA = (
     "ts_code string, asset string, requested_start timestamp_ntz, requested_end timestamp_ntz, status string, "
@@ -31,12 +32,25 @@ PROGRESS_SCHEMA = (
 )
 
 
+def _take_attempts(new: pa.Table, earlier: pa.Table | None, attempts: int) -> tuple[pa.Table, pa.Table]:
+    """A task's verdicts so far, and those of its ``new`` responses that count, with ``attempt`` and ``is_last``."""
+    verdicts = [] if earlier is None else earlier["verdict"].to_pylist()
+    before = len(verdicts)
+    for verdict in new["verdict"].to_pylist():
+        if len(verdicts) < attempts and "ok" not in verdicts:
+            verdicts.append(verdict)
+    numbers = range(before + 1, len(verdicts) + 1)
+    used = new[: len(numbers)].append_column("attempt", pa.array(numbers, pa.int64()))
+    is_last = pa.array([number == len(verdicts) for number in numbers], pa.bool_())
+    return pa.table({"verdict": verdicts}), used.append_column("is_last", is_last)
+
+
 @dataclass(frozen=True)
 class ResponseIngest:
     """Turns responses, arriving in ``response_id`` order, into raw files and receipts in the store at ``root``.
 
     A task is settled by its first good response or when its retries run out; later responses are ignored.
-    Attempt counts live in a table and not in Spark's state, as they must be kept for good and are worth querying.
+    Spark's state store holds each task's verdicts so far.
     """
 
     root: str
@@ -48,7 +62,7 @@ class ResponseIngest:
 
     @property
     def tasks(self) -> KeyedTable:
-        return KeyedTable(f"{self._folder}/tasks", f"{TASKS_SCHEMA}, bucket int", TASK, ["bucket"])
+        return KeyedTable(f"{self._folder}/tasks", TASKS_SCHEMA, TASK)
 
     @property
     def quarantine(self) -> KeyedTable:
@@ -57,31 +71,32 @@ class ResponseIngest:
         return KeyedTable(f"{self._folder}/quarantine", schema, ["response_id"])
 
     def start(self, responses: DataFrame, every: str | None = None) -> StreamingQuery:
-        return start_batches(responses, self.ingest, self._folder, "append", every)
+        if self.retries < 0:
+            raise ValueError("retries must not be negative")
+        checked = check_responses(responses.repartition(file_tasks(responses.sparkSession), "response_id"))
+        earliest = partial(leading_rows, keys=TASK, order=[("response_id", "ascending")], count=self.retries + 1)
+        take = partial(_take_attempts, attempts=self.retries + 1)
+        schema = f"{checked.schema.toNullable().toDDL()}, attempt bigint, is_last boolean"
+        used = with_keyed_state(checked, TASK, earliest, take, schema)
+        return start_batches(used, self._store, self._folder, "update", every, LARGE_STATE)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Every task seen so far: 'complete', 'failed' or still 'pending'."""
-        return self.tasks.read(spark).drop("bucket")
-
-    def ingest(self, batch: DataFrame, batch_id: int) -> None:
-        spark, responses, bucket = batch.sparkSession, spread(batch, "response_id"), bucket_of("ts_code")
-        # A replayed batch must not see what it recorded the first time.
-        recorded = self.tasks.changes_near(batch.withColumn("bucket", bucket)).where(F.col("batch_id") < batch_id)
-        earlier = latest(recorded.join(batch.select(*TASK).distinct(), TASK, "left_semi"), TASK, ["batch_id"])
-        states = earlier.selectExpr(*TASK, "attempts", "status != 'pending' AS is_settled")
-        awaited = join_lookup(check_responses(responses), states, TASK, "left").where("is_settled IS NOT TRUE")
-        used = materialize(used_attempts(awaited, self.retries, zero_if_null("attempts")))
+        return self.tasks.read(spark)
+
+    def _store(self, used: DataFrame, batch_id: int) -> None:
+        used = materialize(used)
         label = range_label(F.col("requested_start"), F.col("requested_end"))
-        last = used.where("is_last").withColumns(
+        last = used.where("is_last").drop("result").withColumns(
             {"name": F.lit(""), "raw_file": raw_file_path(F.col("asset"), F.col("ts_code"), label)}
         )
 
         def store_answers() -> None:
-            write_raw_files(raw_rows(last, responses), self.root)
+            write_raw_files(raw_rows(last, used), self.root)
             write_receipts(last, self.root)
 
-        faulty = responses.join(used.where("verdict != 'ok'").select("response_id", "verdict"), "response_id")
-        run_concurrently(spark, store_answers, lambda: self.quarantine.upsert(faulty, batch_id))
+        faulty = used.where("verdict != 'ok'").select(*column_types(self.quarantine.schema))
+        run_concurrently(used.sparkSession, store_answers, lambda: self.quarantine.upsert(faulty, batch_id))
         status = first_label({"complete": "verdict = 'ok'", "failed": f"attempt > {self.retries}"}, "pending")
         tasks = last.withColumn("status", status).selectExpr(
             *TASK,
@@ -92,7 +107,7 @@ class ResponseIngest:
             "if(verdict = 'ok', first_bar, NULL) AS first_trade_time",
             "if(verdict = 'ok', last_bar, NULL) AS last_trade_time",
         )
-        self.tasks.upsert(tasks.withColumn("bucket", bucket), batch_id)
+        self.tasks.upsert(tasks, batch_id)
 
 
 @dataclass(frozen=True)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -12,7 +11,6 @@ from pyspark.sql.streaming import StreamingQuery
 from barloom.functions.paths import safe_name
 from barloom.functions.text import first_label
 from barloom.functions.times import at_minute
-from barloom.operators.ordered import first_rows
 from barloom.operators.requests import (
     ANSWER_COLUMNS,
     SLICE,
@@ -21,20 +19,24 @@ from barloom.operators.requests import (
     is_request_name,
     request_slices,
     slice_bars,
+    slice_keys,
     validate_requests,
 )
 from barloom.operators.universe import memberships
-from barloom.schemas import INSTRUMENT
 from barloom.session import as_lookup, materialize, run_concurrently
 from barloom.sinks.files import allowing_empty, text_encoder, write_documents, write_files
 from barloom.sinks.keyed_table import KeyedTable
 from barloom.sinks.reports import CSV_DIALECT
-from barloom.sources.folders import describe_files, list_files
-from barloom.streaming.runner import SMALL_STATE, start_batches
+from barloom.sinks.snapshot import Snapshot
+from barloom.sinks.stored_bars import StoredBars
+from barloom.sources.folder_stream import file_versions
+from barloom.sources.folders import TEXT, describe_files
+from barloom.streaming.runner import LARGE_STATE, SMALL_STATE, start_batches
 
 ENVELOPE_SCHEMA = (
     "file_name string, request_id string, action string, ok boolean, error string, row_count bigint, "
-    "first_time timestamp_ntz, last_time timestamp_ntz, is_empty boolean, code_count bigint, output string"
+    "first_time timestamp_ntz, last_time timestamp_ntz, is_empty boolean, code_count bigint, volume bigint, "
+    "release_no int, output string"
 )
 
 
@@ -54,11 +56,12 @@ class RequestServer:
     which all requests for one sector share. An empty answer is still ok, and is a file with only its header. Answers
     go by file name, since ids may repeat.
 
-    ``read_bars`` takes bar keys and gives at least the published bars of their days, as ``Snapshot.read_touched``
-    does. It is called for each batch, so a long-running server sees updates to the snapshot.
+    Each batch looks up the release that is then live in ``snapshot_folder``, reads just the partitions that its
+    requests ask for, and notes the ``release_no`` in their envelopes. So a running server follows updates and
+    rebuilds, and no answer mixes releases.
     """
 
-    read_bars: Callable[[DataFrame], DataFrame]
+    snapshot_folder: str
     sector_members: DataFrame
     folder: str
 
@@ -75,15 +78,21 @@ class RequestServer:
         return self.ledger.read(spark)
 
     def answer(self, requests: DataFrame, batch_id: int) -> None:
-        requests = materialize(requests)
+        """Answer validated ``requests``. A batch that is replayed leaves the answers that it has on record alone."""
+        requests = materialize(self.ledger.without_stored(requests, batch_id))
+        bars = Snapshot.find(self.sector_members.sparkSession, self.snapshot_folder)
+        if bars is None:
+            raise ValueError(f"there is no snapshot in {self.snapshot_folder} to answer from")
+        bars = bars.pinned()
         bar_counts, code_counts = run_concurrently(
-            requests.sparkSession, lambda: self._write_bars(requests), lambda: self._write_codes(requests)
+            requests.sparkSession, lambda: self._write_bars(requests, bars), lambda: self._write_codes(requests)
         )
         is_history = "verdict = 'ok' AND action = 'history'"
         envelopes = materialize(
             requests.join(bar_counts, "file_name", "left")
             .join(as_lookup(code_counts), "sector", "left")
             .withColumn("output", F.when(F.expr(is_history), _bars_path()).otherwise(_codes_path()))
+            .withColumn("release_no", F.lit(bars.release_no).cast("int"))
             .selectExpr(
                 "file_name",
                 "request_id",
@@ -95,6 +104,8 @@ class RequestServer:
                 "last_time",
                 f"if({is_history}, row_count IS NULL, NULL) AS is_empty",
                 "code_count",
+                f"if({is_history}, coalesce(volume, 0), NULL) AS volume",
+                "release_no",
                 "output",
             )
         )
@@ -103,24 +114,21 @@ class RequestServer:
         write_documents(files, self.folder)
         self.ledger.upsert(envelopes, batch_id)
 
-    def _write_bars(self, requests: DataFrame) -> DataFrame:
-        """Write the answer to each history request, and return the size and time span of those that have bars."""
+    def _write_bars(self, requests: DataFrame, published: StoredBars) -> DataFrame:
+        """Write the answer to each history request, and return the totals of those that have bars."""
         slices = request_slices(requests)
-        bars = slice_bars(slices, self.read_bars(slices.selectExpr(*INSTRUMENT, "from_time AS timestamp")))
+        bars = slice_bars(slices, published.read_touched(slice_keys(slices)))
         line = F.array_join(F.array(*(F.col(name).cast("string") for name in ANSWER_COLUMNS)), ",", "")
-        lines = materialize(bars.select(*SLICE, "trade_time", line.alias("text")))
+        lines = materialize(bars.select(*SLICE, "trade_time", "volume", line.alias("text")))
         rows = handed_out(lines, slices.withColumn("path", _bars_path())).select("path", "trade_time", "text")
         files = history_requests(requests).select(_bars_path().alias("path"))
         encoder = allowing_empty(text_encoder(",".join(ANSWER_COLUMNS)), "text")
         write_files(rows.unionByName(files, allowMissingColumns=True), self.folder, encoder, ["trade_time"])
-        spans = lines.groupBy(*SLICE).agg(
-            F.count("*").alias("rows"), F.min("trade_time").alias("first"), F.max("trade_time").alias("last")
-        )
-        return (
-            handed_out(spans, slices)
-            .groupBy("file_name")
-            .agg(F.sum("rows").alias("row_count"), F.min("first").alias("first_time"), F.max("last").alias("last_time"))
-        )
+        sums = "sum(row_count) AS row_count", "sum(volume) AS volume"
+        totals = list(map(F.expr, (*sums, "min(first_time) AS first_time", "max(last_time) AS last_time")))
+        time = F.col("trade_time")
+        spans = lines.withColumns({"row_count": F.lit(1), "first_time": time, "last_time": time})
+        return handed_out(spans.groupBy(*SLICE).agg(*totals), slices).groupBy("file_name").agg(*totals)
 
     def _write_codes(self, requests: DataFrame) -> DataFrame:
         """Write the code list of each sector asked for, and return their lengths."""
@@ -137,7 +145,8 @@ class RequestInbox:
     """Stands before a ``server`` where a file may be seen more than once, and at first half-written.
 
     A file is answered the first time it is whole, and never again. Until then it is pending and holds up nobody.
-    All state lies in the server's folder, so a restart carries on where the last run stopped.
+    Spark's state store knows which names have been seen, so a batch costs only its own files, and a restart carries
+    on where the last run stopped.
     """
 
     server: RequestServer
@@ -149,29 +158,23 @@ class RequestInbox:
 
     def start(self, sightings: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream with a row of ``request_files`` for each time that a file was seen."""
-        return start_batches(sightings, lambda batch, _: self.take(batch), self.server.folder, "append", every)
-
-    def sweep(self, spark: SparkSession, folder: str) -> None:
-        """Look at the files directly in ``folder``. Only unanswered ones that are named like requests are opened."""
-        names = list_files(spark, folder).where("NOT contains(path, '/')").selectExpr("path AS file_name")
-        names = materialize(self._unanswered(names))
-        opened = describe_files(names.where(is_request_name()).toDF("path"), folder).selectExpr(
-            "path AS file_name", "modified_at AS written_at", "content AS body"
+        requests, batch_time = validate_requests(sightings), F.current_timestamp()
+        sighting = F.struct("seen_at", "written_at", *requests.drop("written_at").columns)
+        # Update mode passes a name on whenever it is seen. It is new only in the batch whose time it bears.
+        firsts = (
+            requests.withColumn("seen_at", batch_time)
+            .groupBy("file_name", F.col("verdict") == "skipped")
+            .agg(F.min(sighting).alias("first"))
+            .where(F.col("first.seen_at") == batch_time)
+            .select("first.*")
         )
-        self.take(opened.unionByName(names.where(~is_request_name()), allowMissingColumns=True))
-
-    def take(self, sightings: DataFrame) -> None:
-        """Answer the files that are whole for the first time. Taking the same sightings again changes nothing."""
-        spark = sightings.sparkSession
-        requests = materialize(self._unanswered(validate_requests(sightings)))
-        whole = requests.where("verdict != 'skipped'")
-        if not whole.isEmpty():
-            firsts = first_rows(whole, ["file_name"], ["written_at", *whole.columns], 1, "place").drop("place")
-            self.server.answer(firsts, self.server.ledger.next_batch_id(spark))
-        skipped = requests.where("verdict = 'skipped'").select("file_name").distinct()
-        newly_skipped = materialize(skipped.join(self.passed_over.changes(spark), "file_name", "left_anti"))
-        if not newly_skipped.isEmpty():
-            self.passed_over.upsert(newly_skipped, self.passed_over.next_batch_id(spark))
+        return start_batches(firsts, self._take, self.server.folder, "update", every, LARGE_STATE)
+
+    def watch(self, spark: SparkSession, folder: str, every: str | None = None) -> StreamingQuery:
+        """``start`` on the files directly in ``folder``. Each version of a file named like a request is opened once."""
+        versions = file_versions(spark, folder)
+        files = describe_files(versions, folder, TEXT, opened=is_request_name("path"))
+        return self.start(files.selectExpr("path AS file_name", "modified_at AS written_at", "content AS body"), every)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Each file seen so far: its ``state`` ('answered', 'pending' or 'ignored'), ``envelopes`` and answer."""
@@ -183,8 +186,11 @@ class RequestInbox:
             "file_name", state.alias("state"), F.expr("coalesce(envelopes, 0) AS envelopes"), "answer.*"
         )
 
-    def _unanswered(self, files: DataFrame) -> DataFrame:
-        return files.join(self.server.ledger.changes(files.sparkSession), "file_name", "left_anti")
+    def _take(self, firsts: DataFrame, batch_id: int) -> None:
+        firsts = materialize(firsts)
+        self.passed_over.upsert(firsts.where("verdict = 'skipped'").select("file_name"), batch_id)
+        if not (whole := firsts.where("verdict != 'skipped'")).isEmpty():
+            self.server.answer(whole, batch_id)
 
 
 @dataclass(frozen=True)

@@ -3,18 +3,34 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from functools import partial
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from barloom.session import SHARED_ARTIFACTS, temporary_settings, work_folder
+from barloom.session import SHARED_ARTIFACTS, run_concurrently, temporary_settings
+from barloom.storage import qualified
 
 # A batch takes at most this many files, so that a backlog is worked off in steps of bounded size.
 FILES_PER_BATCH = 10_000
 # For a state that doesn't grow with the number of instruments. Every partition writes files in every batch.
 SMALL_STATE = {"spark.sql.shuffle.partitions": "2"}
+# For a state that grows with history. It lies on the executors' disks, and a batch checkpoints only what it changed.
+LARGE_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+# On a mounted folder, Hadoop keeps checksums of its own, and Spark's default manager starts processes for each rename.
+_MOUNTED_CHECKPOINT = {
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
 
 
 def parquet_stream(spark: SparkSession, inbox: str, schema: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
@@ -22,19 +38,6 @@ def parquet_stream(spark: SparkSession, inbox: str, schema: str, files_per_batch
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(inbox)
 
 
-def repeat(spark: SparkSession, sweep: Callable[[], None], every: str | None) -> None:
-    """Call ``sweep`` once, or ``every`` so often until the query that keeps the beat is stopped.
-
-    This is for folders that Spark's file streams would not do justice: those read a name only once, whatever becomes
-    of the file, and skip names that start with an underscore. A sweep keeps its own record of what it has done.
-    """
-    if every is None:
-        sweep()
-    else:
-        beats = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
-        start_batches(beats, lambda *_: sweep(), work_folder(spark, "beats"), "append", every).awaitTermination()
-
-
 def start_batches(
     stream: DataFrame,
     handle: Callable[[DataFrame, int], None],
@@ -50,7 +53,8 @@ def start_batches(
     """
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle)
     timed = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with temporary_settings(stream.sparkSession, {**SHARED_ARTIFACTS, **(settings or {})}):
+    storage = _MOUNTED_CHECKPOINT if qualified(folder).startswith("file:") else {}
+    with temporary_settings(stream.sparkSession, {**SHARED_ARTIFACTS, **storage, **(settings or {})}):
         return timed.option("checkpointLocation", f"{folder}/checkpoint").start()
 
 
@@ -65,12 +69,19 @@ def replay(
 ) -> None:
     """Backfill a streaming job from an archived table, in the order of its column ``arrival``, which has no nulls.
 
-    All rows are delivered to ``inbox``, unchanged, in slices of about equal size. After each slice the job is
+    All rows are written to ``inbox``, unchanged, in slices of about equal size. For each slice in turn the job is
     started from its checkpoint, takes the slice as one batch, and stops. More slices make smaller batches.
     """
     column, kind = F.col(arrival), table.schema[arrival].dataType
     quantiles = F.percentile_approx(column, [step / slices for step in range(slices)], 100 * slices)
     cuts = dict.fromkeys((table.select(quantiles.cast("array<string>")).first()[0] or [])[1:])
-    for after, through in pairwise([None, *(F.lit(cut).cast(kind) for cut in cuts), None]):
+    bounds = list(pairwise([None, *(F.lit(cut).cast(kind) for cut in cuts), None]))
+
+    def write(number: int, after: Column | None, through: Column | None) -> None:
         rows = table if after is None else table.where(column > after)
-        deliver(rows if through is None else rows.where(column <= through), inbox, start)
+        (rows if through is None else rows.where(column <= through)).write.parquet(f"{inbox}/{number}")
+
+    run_concurrently(table.sparkSession, *(partial(write, number, *ends) for number, ends in enumerate(bounds)))
+    for arrived in range(1, len(bounds) + 1):
+        folders = f"{inbox}/{{{','.join(map(str, range(arrived)))}}}"
+        start(table.sparkSession.readStream.schema(table.schema).parquet(folders)).awaitTermination()

@@ -13,6 +13,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from barloom.schemas import RAW_COLUMNS, TABLE_SCHEMAS, arrow_schema
+from barloom.session import temporary_settings
 from barloom.sinks.editions import latest_edition
 from barloom.sources.raw_store import FILE_SCHEMA
 
@@ -120,6 +121,23 @@ def file_states(folder: str, pattern: str = "[!.]*") -> dict[str, tuple[int, int
     return {str(path.relative_to(folder)): (path.stat().st_ino, path.stat().st_mtime_ns) for path in files}
 
 
+def forget_last_batch(folder: Path) -> None:
+    """Make the stream whose checkpoint lies under a test's folder look as if it had stopped in its last batch."""
+    commit = max(folder.rglob("checkpoint/commits/[0-9]"))
+    commit.unlink()
+    commit.with_name(f".{commit.name}.crc").unlink(missing_ok=True)
+
+
+def scanned(result) -> tuple[int, int]:
+    """Compute a DataFrame, and return how many files and rows its file scans read."""
+    with temporary_settings(result.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        result = result.select("*")
+        result.collect()
+    leaves = result._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaf.metrics() for leaf in map(leaves.apply, range(leaves.size())) if leaf.metrics().contains("numFiles")]
+    return tuple(sum(scan.apply(name).value() for scan in scans) for name in ("numFiles", "numOutputRows"))
+
+
 def sql_result(sql: str, data_dir: str):
     database = duckdb.connect()
     for name in TABLE_SCHEMAS:

@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from barloom.cli import COMMANDS, EXIT_PROBLEM, main
+from barloom.jobs.dataset import GAPS, Release
 from barloom.sinks.editions import latest_edition
 from tests.support import arrow_table, at, entry, in_arrival_order, read_report, response
 
@@ -29,7 +30,7 @@ def test_help(command, capsys):
     assert "usage: barloom" in capsys.readouterr().out
 
 
-def test_from_responses_to_a_remote_copy(run, tmp_path, capsys):
+def test_from_responses_to_a_remote_copy(spark, run, tmp_path, capsys):
     (tmp_path / "instruments").write_text("code,status,list_date\n600000.SH,L,20250828\n000001.SZ,D,20200101\n")
     (tmp_path / "calendars").write_text('{"days": ["20250828", "20250829", "20250901"]}', "utf-8-sig")
     answer = response("600000.SH", entry("2025-08-28 09:30:00"), entry("2025-09-01 09:30:00"))
@@ -46,7 +47,10 @@ def test_from_responses_to_a_remote_copy(run, tmp_path, capsys):
     (finding,) = pq.read_table(latest_edition(f"{tmp_path}/store/meta/checklist/findings")).to_pylist()
     assert finding["check_name"] == "partial_last_day"
     assert run("upload", "dataset remote") == 0
-    assert read_report(f"{tmp_path}/remote/metadata/stock_1m/missing_intervals")[0]["start_date"] == "2025-08-29"
+    gaps = Release.live(spark, f"{tmp_path}/remote", "stock").document(GAPS)
+    assert read_report(gaps)[0]["start_date"] == "2025-08-29"
+    assert run("sync", "dataset public") == 0
+    assert pq.read_metadata(tmp_path / "public/data/stock_1m/SH/600000.parquet").num_rows == 2
 
     repair = response("600000.SH", entry("2025-08-29 09:30:00"), requested_start=at("2025-08-29"))
     pq.write_table(arrow_table("bar_responses", in_arrival_order(answer, repair)), tmp_path / "responses")
@@ -64,6 +68,7 @@ def test_streams_from_responses_to_answers(run, tmp_path):
     pq.write_table(arrow_table("bar_responses", in_arrival_order(answer)), tmp_path / "inbox/1.parquet")
     assert run("ingest", "inbox store") == 0
     assert run("follow", "store dataset", f"--output={tmp_path}/follower") == 0
+    assert run("settle", "dataset") == 0
 
     (tmp_path / "requests").mkdir()
     asked = {"action": "history", "code": "600000.SH", "period": "1d", "start": 20250828, "end": 20250828}

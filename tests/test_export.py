@@ -137,7 +137,7 @@ def test_restart_redoes_data_without_a_receipt_and_torn_files(spark, folder, sto
 def test_an_old_receipt_cannot_vouch_for_an_overlay_that_never_happened(spark, folder, stock_list, responses):
     export = Export(RawStore(spark, folder), SPEC, earlier_snapshot(spark, folder))
     write_text(f"{folder}/{receipt_path(CODES[0])}", '{"status": "complete", "rows": 2}')
-    with patch.object(Snapshot, "commit", side_effect=InterruptedError), pytest.raises(InterruptedError):
+    with patch.object(Snapshot, "publish", side_effect=InterruptedError), pytest.raises(InterruptedError):
         export.run(stock_list, responses)
     assert set(rows_of(export.plan(stock_list), "action")) == {("fetch",)}
 

@@ -4,11 +4,7 @@ import re
 
 import pytest
 
-from barloom.operators.bars import bars_around
 from barloom.plans import bars, coverage, overlays, raw_files, responses
-from barloom.schemas import BAR_KEY
-from barloom.sources.tables import Tables
-from tests.support import bar, frame
 
 # The most shuffles that each query may have.
 SHUFFLES = {
@@ -50,13 +46,6 @@ def test_a_roll_up_is_one_lazy_plan_that_sheds_repeats_before_the_shuffle(spark,
     assert re.search(r"Exchange hashpartitioning\([^)]*timestamp.*\n.*HashAggregate", plan)
 
 
-def test_a_request_batch_filters_the_scan(spark, awkward_dir, capsys):
-    keys = frame(spark, "published_bars", [bar("600000.SH", "2025-08-28 09:30")])
-    bars_around(Tables(spark, awkward_dir)["published_bars"], keys).explain("formatted")
-    (pushed,) = re.findall("PushedFilters: .*", capsys.readouterr().out)
-    assert all(f"LessThanOrEqual({name}," in pushed for name in BAR_KEY)
-
-
 def test_coverage_reads_only_the_keys(spark, sample_dir, capsys):
     plan = plan_of(coverage.observed_days(spark, sample_dir), capsys)
     assert "ReadSchema: struct<symbol:string,exchange:string,timestamp:timestamp_ntz>" in plan

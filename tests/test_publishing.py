@@ -1,15 +1,105 @@
 """What readers of a data set see while releases are published and refused."""
 
-import json
+import shutil
+import threading
 from pathlib import Path
 
-from barloom.jobs.build import BuildSpec, report_folder
-from barloom.jobs.release import SUMMARY_FILE, ReleaseSpec, release_dataset, released_instruments
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrameWriter
+
+from barloom import storage
+from barloom.jobs.build import FAILURES, BuildSpec, data_folder
+from barloom.jobs.dataset import ABSENCES, COVERAGE, GAPS, NOTES, UNPLACED_NOTES, Release
+from barloom.jobs.release import ReleaseSpec, release_dataset, released_instruments
+from barloom.jobs.upload import upload_release, verify_release
 from barloom.operators.coverage import ETF_HISTORY_FLOOR
 from barloom.operators.universe import etf_list, etf_listings
-from barloom.sinks.editions import latest_edition
+from barloom.sinks.snapshot import Snapshot
 from barloom.sources.raw_store import RawStore
-from tests.support import day, file_states, frame, lines, raw, rows_of, store_file
+from tests.support import arrow_table, bar, day, file_states, frame, lines, raw, read_report, rows_of, store_file
+
+NOTE_COLUMNS = "path string, content string"
+
+
+def notes_of(release: Release) -> dict[str, str]:
+    folder = release.document(NOTES)
+    return {path: Path(folder, path).read_text() for path in file_states(folder, "*")} if folder else {}
+
+
+def view_of(spark, dataset: str) -> dict:
+    """All that a reader of the data set gets, read without Spark."""
+    release = Release.live(spark, dataset)
+    editions = (Path(release.snapshot.folder, name) for name in release.snapshot.manifest.bar_folders)
+    tables = (pq.ParquetFile(file).read() for edition in editions for file in edition.rglob("*.parquet"))
+    reports = {name: read_report(release.document(name)) for name in (COVERAGE, GAPS, ABSENCES, FAILURES)}
+    closes = sorted(close for table in tables for close in table["close"].to_pylist())
+    return {"closes": closes, "summary": release.summary(), "notes": notes_of(release), **reports}
+
+
+def test_a_stop_after_any_write_leaves_readers_wholly_on_one_release(spark, tmp_path, monkeypatch):
+    store, dataset = RawStore(spark, f"{tmp_path}/store"), f"{tmp_path}/dataset"
+
+    def release(close: float, reuse: bool) -> dict:
+        store_file(store.root, f"60000{close:.0f}_SH/a.parquet", [raw(None, "2025-08-28 09:30", close)])
+        store_file(store.root, f"00000{close:.0f}_SZ/a.parquet", [])
+        notes = spark.createDataFrame([("about.md", f"Closes up to {close}.")], NOTE_COLUMNS)
+        spec = ReleaseSpec(BuildSpec(reuse=reuse), set_aside_failures=True)
+        release_dataset(store, dataset, spec=spec, notes=notes).or_raise()
+        return view_of(spark, dataset)
+
+    releases, stops, one_at_a_time = [release(1.0, reuse=False)], [], threading.Lock()
+
+    def stopping(write):
+        """After each write, keep a copy of the data set as a stop at that moment would leave it."""
+
+        def write_and_copy(*arguments, **options):
+            with one_at_a_time:
+                write(*arguments, **options)
+                stops.append(shutil.copytree(dataset, f"{tmp_path}/stop{len(stops)}"))
+
+        return write_and_copy
+
+    for name in ("parquet", "csv", "json", "save"):
+        monkeypatch.setattr(DataFrameWriter, name, stopping(getattr(DataFrameWriter, name)))
+    monkeypatch.setattr(storage, "write_text", stopping(storage.write_text))
+    for close, reuse in ((2.0, False), (3.0, True)):
+        earlier = len(stops)
+        releases.append(release(close, reuse))
+        views = [view_of(spark, copy) for copy in stops[earlier:]]
+        assert len(views) >= 9 and views == (len(views) - 1) * [releases[-2]] + [releases[-1]]
+    for number, view in enumerate(releases, 1):
+        sizes = len(view["closes"]), len(view[COVERAGE]), len(view[FAILURES])
+        assert {*sizes, view["summary"]["records"], view["summary"]["release"]} == {number}
+
+
+def test_readers_of_a_remote_copy_switch_only_when_an_upload_is_complete(spark, folder):
+    dataset, remote = f"{folder}/dataset", f"{folder}/remote"
+
+    def bars(close: float):
+        return frame(spark, "published_bars", [bar(code, "2025-08-28 09:30", close) for code in ("1.SH", "2.SH")])
+
+    snapshot = Snapshot.create(bars(1.0), data_folder(dataset))
+    snapshot.upsert(bars(2.0))
+    upload_release(spark, dataset, remote).or_raise()
+    assert len(file_states(remote, "*.parquet")) == 2
+    snapshot.upsert(bars(3.0))
+    assert upload_release(spark, dataset, remote, max_files=2).problem
+    assert rows_of(Release.live(spark, remote).snapshot.read(), "close") == 2 * [(2.0,)]
+    upload_release(spark, dataset, remote).or_raise()
+    assert rows_of(Release.live(spark, remote).snapshot.read(), "close") == 2 * [(3.0,)]
+    assert verify_release(spark, dataset, remote).problem is None
+
+
+def test_a_release_takes_over_a_plain_tree_and_leaves_its_files_alone(spark, tmp_path):
+    old = tmp_path / "dataset/data/all_1m/SH/600000.parquet"
+    old.parent.mkdir(parents=True)
+    pq.write_table(arrow_table("published_bars", [bar("600000.SH", "2025-08-28 09:30", 1.0)]), old)
+    before = file_states(str(old.parent))
+    for symbol in ("600000", "600001"):
+        store_file(tmp_path, f"{symbol}_SH/a.parquet", [raw(None, "2025-08-28 09:30", 2.0)])
+    spec = ReleaseSpec(BuildSpec(reuse=True))
+    release_dataset(RawStore(spark, str(tmp_path)), f"{tmp_path}/dataset", spec=spec).or_raise()
+    assert view_of(spark, f"{tmp_path}/dataset")["closes"] == [1.0, 2.0] and file_states(str(old.parent)) == before
 
 
 def test_an_instrument_under_both_assets_is_released_in_each_by_its_own_list(spark, folder):
@@ -36,7 +126,7 @@ def test_clean_notes_go_live_and_refused_releases_change_nothing(spark, folder):
     store_file(store.root, "600000_SH/a.parquet", [raw(None, "2025-08-28 09:30")])
 
     def outcome(source: RawStore, *notes: tuple) -> str:
-        shipped = spark.createDataFrame(list(notes), "path string, content string")
+        shipped = spark.createDataFrame(list(notes), NOTE_COLUMNS)
         release = release_dataset(source, dataset, notes=shipped)
         assert (release.problem is None) == (release.summary["outcome"] == "published")
         return release.summary["outcome"]
@@ -44,11 +134,15 @@ def test_clean_notes_go_live_and_refused_releases_change_nothing(spark, folder):
     def released_files() -> dict:
         return {path: state for path, state in file_states(dataset).items() if "build_failures" not in path}
 
-    assert outcome(store, ("docs/about.md", "Minute bars."), ("blank.txt", None)) == "published"
-    notes = Path(latest_edition(report_folder(dataset, "notes")))
-    texts = {note.name: note.read_text() for note in notes.iterdir()}
-    assert texts == {"docs.about.md": "Minute bars.", "blank.txt": ""}
-    summary = json.loads(Path(report_folder(dataset, SUMMARY_FILE)).read_text())
+    names = ["public/a/b.md", "public/a.b.md", "read me.md", "x" * 250, ".hidden", "说明.md"]
+    unplaced = [("../out.md", "1"), ("/root.md", "2"), ("y" * 256, "3"), ("public/a", "4"), ("two", "5"), ("two", "6")]
+    assert outcome(store, *zip(names, names), *zip(names, names), ("blank.txt", None), *unplaced) == "published"
+    upload_release(spark, dataset, f"{folder}/remote").or_raise()
+    for release in (Release.live(spark, dataset), Release.live(spark, f"{folder}/remote")):
+        assert notes_of(release) == {**dict(zip(names, names)), "blank.txt": ""}
+        kept = read_report(release.document(UNPLACED_NOTES))
+        assert sorted((note["path"], note["content"]) for note in kept) == sorted(unplaced)
+    summary = release.summary()
     (data_file,) = Path(dataset).rglob("*.parquet")
     assert (summary["records"], summary["normalized_bytes"]) == (1, data_file.stat().st_size)
 

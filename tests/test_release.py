@@ -1,6 +1,5 @@
 """Building, overlaying, releasing and uploading, on real folders."""
 
-import json
 from pathlib import Path
 
 import pyarrow as pa
@@ -8,14 +7,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from barloom.jobs.build import Build, BuildSpec, data_folder, report_folder
+from barloom.jobs.build import Build, BuildSpec, data_folder
+from barloom.jobs.dataset import ABSENCES, COVERAGE, GAPS, SUMMARY, SUMMARY_FILE, Release, readable_files
 from barloom.jobs.overlay import cleared_bars, overlay_snapshot, repair_volume_units
 from barloom.jobs.release import (
-    SUMMARY_FILE,
     ReleaseSpec,
     check_markers,
     package_snapshot,
-    readable_files,
     refresh_dataset,
     release_dataset,
     scan_for_leaks,
@@ -29,7 +27,7 @@ from barloom.plans.checks import publication_checklist
 from barloom.plans.settings import STOCK_EXPORT
 from barloom.sinks.editions import latest_edition, new_edition
 from barloom.sinks.snapshot import Snapshot
-from barloom.sources.folders import describe_folder
+from barloom.sources.folders import FileSource
 from barloom.sources.raw_store import RawStore
 from barloom.sources.tables import Tables
 from barloom.storage import write_json, write_text
@@ -69,12 +67,12 @@ def test_rebuild_starts_empty_and_reuse_keeps_what_is_there(spark, tmp_path):
     assert rows_of(trial.read(), "close") == [(3.0,)]
     assert file_states(root) == inputs
 
-    kept = file_states(trial.folder, "2*.parquet")
+    kept = file_states(trial.folder, "*.parquet")
     store_file(root, "000001_szse/z.parquet", one_bar(5.0))
     continued = Build.plan(store, dataset, BuildSpec(reuse=True))
     continued.write()
     assert rows_of(continued.instruments, "symbol", "outcome") == [("000001", "reused"), ("600000", "built")]
-    assert kept and kept.items() < file_states(trial.folder, "2*.parquet").items()
+    assert kept and kept.items() < file_states(trial.folder, "*.parquet").items()
     assert rows_of(Build.plan(store, dataset, BuildSpec(reuse=True)).instruments, "outcome") == 2 * [("reused",)]
 
     Build.plan(store, dataset, BuildSpec(limit=1)).write()
@@ -105,7 +103,7 @@ def test_assets_are_released_side_by_side_and_a_refused_release_changes_nothing(
     for asset in ("stock", "etf"):
         release_dataset(store, dataset, spec=ReleaseSpec(BuildSpec(asset))).or_raise()
     stocks, etfs = (Snapshot.find(spark, data_folder(dataset, asset)).read() for asset in ("stock", "etf"))
-    states = public_file_states(describe_folder(spark, folder), stocks.union(etfs))
+    states = public_file_states(FileSource(spark, folder).read(), stocks.union(etfs))
     assert set(rows_of(states, "state")) == {("current",)}
 
     Path(folder, "bare/raw/1min/stock/600000_SH").mkdir(parents=True)
@@ -120,7 +118,7 @@ def test_assets_are_released_side_by_side_and_a_refused_release_changes_nothing(
     upload_release(spark, dataset, remote).or_raise()
     for asset, symbol, close in (("stock", "600000", 1.0), ("etf", "510300", 2.0)):
         assert live_closes(spark, remote, asset) == [(close,)]
-        (line,) = read_report(report_folder(remote, "coverage_by_instrument", asset))
+        (line,) = read_report(Release.live(spark, remote, asset).document(COVERAGE))
         assert line["symbol"] == symbol
 
 
@@ -161,11 +159,8 @@ def test_release_reports_agree(spark, folder, awkward_dir):
     result = release_dataset(tables.writable_store(), folder, tables["universe_rows"], tables.calendar_days(), spec)
     assert result.problem is None
 
-    summary = json.loads(Path(report_folder(folder, SUMMARY_FILE)).read_text())
-    coverage, gaps, absent = (
-        read_report(report_folder(folder, name))
-        for name in ("coverage_by_instrument", "missing_intervals", "absent_instruments")
-    )
+    release = Release.live(spark, folder)
+    coverage, gaps, absent = (read_report(release.document(name)) for name in (COVERAGE, GAPS, ABSENCES))
     for report in (coverage, gaps, absent):
         assert report and report == sorted(report, key=lambda line: (line["exchange"], line["symbol"]))
     files = list(Path(folder, "data").rglob("*.parquet"))
@@ -179,7 +174,7 @@ def test_release_reports_agree(spark, folder, awkward_dir):
         "normalized_files": len(files),
         "normalized_bytes": sum(file.stat().st_size for file in files),
     }
-    assert totals.items() <= summary.items()
+    assert totals.items() <= release.summary().items()
 
 
 def test_blocking_checks_refuse_publication(spark, awkward_dir, caplog):
@@ -305,7 +300,7 @@ def test_a_rerun_does_not_release_a_file_that_failed_validation(spark, folder):
 def test_an_uploaded_table_arrives_whole_and_without_leaks(spark, awkward_dir):
     files = rows_of(remote_release_verify(spark, awkward_dir), "path", "remote_rows")
     assert sum(rows or 0 for _, rows in files) == Tables(spark, awkward_dir)["published_bars"].distinct().count()
-    assert [path for path, _ in files if path.startswith("notes/")] == ["notes/public.clean.md"]
+    assert [path.split("/", 4)[-1] for path, _ in files if "/notes/" in path] == ["public/clean.md"]
 
 
 def test_a_package_counts_stored_bars_lists_omissions_and_must_agree_with_its_footers(spark, folder):
@@ -316,6 +311,9 @@ def test_a_package_counts_stored_bars_lists_omissions_and_must_agree_with_its_fo
     assert [line["reason"] for line in read_report(f"{folder}/left_out")] == ["not_held_whole", "marker"]
 
     # The false count is made up for the test.
-    write_json(report_folder(f"{folder}/local", SUMMARY_FILE), package.summary | {"records": 3})
+    summary = f"{Release.live(spark, f'{folder}/local').document(SUMMARY)}/{SUMMARY_FILE}"
+    write_json(summary, package.summary | {"records": 3})
     verdicts = verify_release(spark, f"{folder}/local", f"{folder}/local").rows.where("verdict != 'ok'")
-    assert rows_of(verdicts, "path", "verdict") == [("metadata/all_1m/summary.json", "totals_differ")]
+    assert rows_of(verdicts, "path", "verdict") == [(summary.removeprefix(f"{folder}/local/"), "totals_differ")]
+    assert "totals" in upload_release(spark, f"{folder}/local", f"{folder}/remote").problem
+    assert not Path(folder, "remote").exists()

@@ -1,7 +1,6 @@
-"""Readers and writers: CSV lists, named files, editions and the snapshot."""
+"""Readers and writers: CSV lists, named files, editions and keyed tables."""
 
 import os
-import re
 from pathlib import Path
 
 import pyarrow as pa
@@ -12,21 +11,13 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from barloom import cli, session
-from barloom.jobs.validate import audit_snapshot
 from barloom.operators.universe import listings, select_instruments
-from barloom.plans.builds import snapshot_write_audit
-from barloom.sinks import snapshot as snapshots
 from barloom.sinks.files import ROW_GROUP_ROWS, parquet_encoder, text_encoder, write_files
 from barloom.sinks.keyed_table import KeyedTable
 from barloom.sinks.reports import write_csv_report
-from barloom.sinks.snapshot import Snapshot
-from barloom.sources.folders import list_files
+from barloom.sources.folders import FileSource
 from barloom.sources.lists import read_csv, read_lines, read_manifest
-from tests.support import arrow_table, bar, day, file_states, frame, read_report, rows_of, sql_result
-
-
-def published(spark, *bars):
-    return frame(spark, "published_bars", list(bars))
+from tests.support import day, file_states, frame, read_report, rows_of
 
 
 @pytest.mark.parametrize("encoding", ["utf-8", "utf-8-sig"])
@@ -108,25 +99,13 @@ def test_row_groups_are_bounded(spark, folder):
     assert file.read()["id"].to_pylist() == list(range(500_007))
 
 
-def test_compaction_keeps_current_rows_and_what_a_replay_needs(spark, folder):
-    table = KeyedTable(folder, "id bigint, version int", ["id"])
+def test_a_keyed_table_gives_the_rows_of_the_last_batch_even_if_that_was_replayed(spark, folder):
+    table = KeyedTable(f"{folder}/table", "id bigint, version int", ["id"])
     assert table.read(spark).isEmpty()
-    for batch_id, keys in enumerate([3, 2, 1]):
+    for batch_id, keys in [(0, 3), (9, 2), (10, 1), (10, 1)]:
         table.upsert(spark.range(keys).withColumn("version", F.lit(batch_id)), batch_id)
-    table.compact(spark)
-    assert rows_of(table.changes(spark), "id", "version") == [(0, 1), (0, 2), (1, 1), (2, 0)]
-    assert rows_of(table.read(spark)) == [(0, 2), (1, 1), (2, 0)]
-
-
-def test_a_keyed_table_reads_only_nearby_partitions_and_compacts_itself(spark, folder, monkeypatch):
-    monkeypatch.setattr("barloom.sinks.keyed_table.COMPACTION_BATCHES", 3)
-    table = KeyedTable(folder, "id bigint, bucket int", ["id"], ["bucket"])
-    rows = spark.range(4).selectExpr("id", "int(id % 2) AS bucket")
-    for batch_id in range(3):
-        table.upsert(rows, batch_id)
-    near = table.changes_near(rows.where("id = 1"))
-    assert rows_of(near, "id", "batch_id") == [(1, 1), (1, 2), (3, 1), (3, 2)]
-    assert all("/bucket=1/" in path for path in near.inputFiles())
+    assert rows_of(table.read(spark)) == [(0, 10), (1, 9), (2, 0)]
+    assert [table.without_stored(spark.range(3), batch_id).count() for batch_id in (9, 10, 11)] == [1, 2, 3]
 
 
 def test_listing_finds_every_file_of_a_wide_tree(spark, tmp_path):
@@ -134,103 +113,7 @@ def test_listing_finds_every_file_of_a_wide_tree(spark, tmp_path):
     for path in paths:
         (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / path).touch()
-    assert rows_of(list_files(spark, str(tmp_path))) == [(path,) for path in paths]
-
-
-def test_snapshot_files_declare_the_public_format(spark, folder):
-    snapshot = Snapshot.create(published(spark, bar("000001.SZ", "2025-08-28 09:30")), folder)
-    file = pq.ParquetFile(f"{snapshot.folder}/exchange=SZ/symbol=000001/2025Q3.parquet")
-    assert [field.nullable for field in file.schema_arrow] == 3 * [False] + 6 * [True]
-    assert file.schema_arrow.field("timestamp").type == pa.timestamp("us")
-    assert b'{"dataset_schema_version":1}' in b"".join(file.metadata.metadata.values())
-    column = file.metadata.row_group(0).column(2)
-    assert column.compression == "ZSTD" and column.statistics.has_min_max
-
-
-def test_spark_reads_the_snapshot_and_skips_other_instruments(spark, folder, capsys):
-    bars = published(spark, bar("000001.SZ", "2025-08-28 09:30"), bar("000002.SZ", "2025-08-28 09:30"))
-    snapshot = Snapshot.create(bars, folder)
-    one = snapshot.read().where("exchange = 'SZ' AND symbol = '000001'")
-    one.explain("formatted")
-    assert re.search(r"PartitionFilters: .*= SZ.*= 000001", capsys.readouterr().out)
-    assert rows_of(one) == rows_of(bars)[:1]
-    touched = snapshot.read_touched(one)
-    touched.explain()
-    assert "Arrow" not in capsys.readouterr().out and len(touched.inputFiles()) == 1
-
-
-def test_snapshot_refuses_a_null_key(spark, folder):
-    with pytest.raises(Exception, match="must not be null"):
-        Snapshot.create(published(spark, bar("000001.SZ", "2025-08-28", timestamp=None)), folder)
-    assert not file_states(folder)
-
-
-@pytest.mark.parametrize("few_values", [session.FEW_VALUES, 0])
-def test_upsert_rewrites_only_the_quarters_it_touches(spark, folder, monkeypatch, few_values):
-    monkeypatch.setattr(session, "FEW_VALUES", few_values)
-    kept = [bar("000001.SZ", "2024-12-31"), bar("000001.SH", "2025-01-02"), bar("000001.SZ", "2025-01-03")]
-    snapshot = Snapshot.create(published(spark, *kept, bar("000001.SZ", "2025-01-02")), folder)
-    before = file_states(snapshot.folder, "2*.parquet")
-    incoming = [bar("000001.SZ", "2025-01-02", None, volume=None), bar("000002.SZ", "2024-05-06")]
-    snapshot.upsert(published(spark, *incoming))
-    rewritten = dict(file_states(snapshot.folder, "2*.parquet").items() - before.items())
-    assert sorted(rewritten) == [f"exchange=SZ/symbol={name}.parquet" for name in ("000001/2025Q1", "000002/2024Q2")]
-    assert rows_of(snapshot.read()) == rows_of(published(spark, *kept, *incoming))
-
-
-def test_an_update_stopped_between_renames_is_finished_on_opening(spark, folder, monkeypatch):
-    years = ("2024-12-31", "2025-01-02")
-    snapshot = Snapshot.create(published(spark, *(bar("000001.SZ", time) for time in years)), folder)
-    commit = snapshots.commit_drafts
-
-    def stop_after_one(drafts, target):
-        commit(drafts.limit(1), target)
-        raise InterruptedError
-
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(snapshots, "commit_drafts", stop_after_one)
-        snapshot.upsert(published(spark, *(bar("000001.SZ", time, 20.0) for time in years)))
-    assert rows_of(Snapshot.open(spark, folder).read(), "close") == [(20.0,), (20.0,)]
-
-
-def test_an_unfinished_first_edition_is_no_snapshot(spark, folder):
-    Snapshot.create(published(spark, bar("000001.SZ", "2025-08-28 09:30")), folder)
-    Path(folder, "LATEST").unlink()
-    assert Snapshot.find(spark, folder) is None
-    reopened = Snapshot.open(spark, folder)
-    assert reopened.read().isEmpty() and reopened.data_files().isEmpty()
-
-
-def test_a_foreign_folder_is_updated_in_place_and_audited(spark, tmp_path):
-    (tmp_path / "SZ").mkdir()
-    for symbol in ("000001", "000002"):
-        table = arrow_table("published_bars", [bar(f"{symbol}.SZ", "2024-12-31")] * 2)
-        pq.write_table(table, tmp_path / "SZ" / f"{symbol}.parquet")
-    snapshot = Snapshot.open(spark, str(tmp_path))
-    snapshot.upsert(published(spark, bar("000001.SZ", "2025-01-02")))
-    assert pq.read_metadata(tmp_path / "SZ/000001.parquet").num_rows == 2
-    audit = audit_snapshot(snapshot)
-    assert audit.problem and rows_of(audit.rows, "file_path") == [("SZ/000002.parquet",)]
-
-
-def test_an_upsert_refuses_to_rewrite_a_file_that_it_cannot_read_whole(spark, tmp_path):
-    (tmp_path / "SZ").mkdir()
-    table = arrow_table("published_bars", [bar("000001.SZ", "2025-01-02")])
-    pq.write_table(table.rename_columns({"volume": "shares"}), tmp_path / "SZ/000001.parquet")
-    before = file_states(str(tmp_path), "0*.parquet")
-    with pytest.raises(PySparkException, match="volume"):
-        Snapshot.open(spark, str(tmp_path)).upsert(published(spark, bar("000001.SZ", "2025-01-03")))
-    assert file_states(str(tmp_path), "0*.parquet") == before
-
-
-def test_write_audit_reports_what_was_written(spark, awkward_dir):
-    audit = snapshot_write_audit(spark, awkward_dir)
-    _, expected = sql_result(
-        "SELECT symbol, exchange, 1, count(DISTINCT timestamp), min(timestamp), max(timestamp), true, true "
-        "FROM published_bars GROUP BY symbol, exchange",
-        awkward_dir,
-    )
-    assert rows_of(audit.withColumn("size_bytes", F.col("size_bytes") > 0)) == expected
+    assert rows_of(FileSource(spark, str(tmp_path)).read(), "path") == [(path,) for path in paths]
 
 
 @pytest.mark.parametrize(("rows", "join"), [(5, "BroadcastHashJoin"), (50, "SortMergeJoin")])
@@ -241,5 +124,6 @@ def test_only_measured_small_frames_are_broadcast(spark, monkeypatch, capsys, ro
 
 
 def test_a_listing_is_not_taken_for_small(spark, folder, capsys):
-    list_files(spark, folder).join(session.materialize(list_files(spark, folder)), "path").explain()
+    source = FileSource(spark, folder)
+    source.read().join(session.materialize(source.read()), "path").explain()
     assert "Broadcast" not in capsys.readouterr().out

@@ -1,10 +1,9 @@
 """Streaming jobs across batches, late data, restarts and replayed batches."""
 
-import json
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from barloom.operators.calendars import TradingCalendar
 from barloom.schemas import TABLE_SCHEMAS
@@ -12,8 +11,8 @@ from barloom.sinks.snapshot import Snapshot
 from barloom.sources.raw_store import RawStore
 from barloom.streaming.bars import CoverageTracker, DailyBars, FiveMinuteBars, SnapshotUpdater
 from barloom.streaming.exports import ExportProgress, ResponseIngest
-from barloom.streaming.requests import RequestCounter, RequestInbox, RequestServer
-from barloom.streaming.runner import parquet_stream, repeat
+from barloom.streaming.requests import RequestCounter
+from barloom.streaming.runner import parquet_stream
 from tests.support import (
     END,
     arrow_table,
@@ -21,6 +20,7 @@ from tests.support import (
     bar,
     entry,
     file_states,
+    forget_last_batch,
     frame,
     in_arrival_order,
     raw,
@@ -39,17 +39,18 @@ def deliver(spark, tmp_path):
     """Deliver rows to a job as one file, starting and stopping it.
 
     With ``crash``, the job loses the record of having finished that batch, and so gets it again on its next start.
+    Returns the progress of the job's state in that batch.
     """
     inbox = tmp_path / "inbox"
     inbox.mkdir()
 
     def run(job, table: str, rows: list[dict], crash: bool = False):
         pq.write_table(arrow_table(table, rows), inbox / f"{len(list(inbox.iterdir()))}.parquet")
-        job.start(parquet_stream(spark, str(inbox), TABLE_SCHEMAS[table])).awaitTermination()
+        query = job.start(parquet_stream(spark, str(inbox), TABLE_SCHEMAS[table]))
+        query.awaitTermination()
         if crash:
-            commit = max(tmp_path.rglob("checkpoint/commits/[0-9]"))
-            commit.unlink()
-            commit.with_name(f".{commit.name}.crc").unlink(missing_ok=True)
+            forget_last_batch(tmp_path)
+        return query.lastProgress.stateOperators
 
     return run
 
@@ -83,21 +84,35 @@ def test_a_bar_that_is_days_late_reaches_its_window(spark, folder, deliver):
     assert rows_of(job.read(spark), "window_start", "open", "bars")[0] == (at("2025-08-25 09:30"), 1.0, 2)
 
 
+def test_a_batch_touches_only_the_state_of_its_own_rows(spark, folder, deliver):
+    job = FiveMinuteBars(folder)
+    history = [bar(f"{n}.SH", f"2025-08-{date:02} 09:31") for n in range(40) for date in range(1, 26)]
+    deliver(job, "published_bars", history)
+    states = deliver(job, "published_bars", [bar("7.SH", "2025-08-02 09:32"), history[0]])
+    assert sorted((state.numRowsTotal, state.numRowsUpdated) for state in states) == [(1000, 1), (1001, 1)]
+    assert all(state.customMetrics["rocksdbGetCount"] < 20 for state in states)
+    assert rows_of(job.windows.changes(spark).where("batch_id = 1"), "symbol", "bars") == [("7", 2)]
+    assert sorted(path.name for path in Path(folder).iterdir()) == ["checkpoint", "inbox", "windows"]
+
+
 def test_a_raw_file_rewritten_under_its_name_reaches_the_snapshot(spark, folder):
     job, store = SnapshotUpdater(Snapshot.open(spark, f"{folder}/snapshot"), folder), RawStore(spark, folder)
     for close in (1.0, 2.0):
         store_file(folder, "600000_SH/bars [1].parquet", [raw(CODE, "2025-08-28 09:30", close)])
-        job.follow(store, "stock")
+        job.follow(store, "stock").awaitTermination()
         assert rows_of(job.snapshot.read(), "close") == [(close,)]
     stored = file_states(folder)
-    job.follow(store, "stock")
+    job.follow(store, "stock").awaitTermination()
     assert file_states(folder) == stored
 
 
-def test_a_sweep_is_repeated_until_it_fails(spark):
-    turns = iter([1, 1, 0])
-    with pytest.raises(StreamingQueryException, match="ZeroDivisionError"):
-        repeat(spark, lambda: 1 / next(turns), "10 milliseconds")
+def test_daily_bars_keep_huge_volumes_and_far_dates_and_rewrite_only_touched_days(spark, folder, deliver):
+    job = DailyBars(folder)
+    rows = [raw(CODE, "9999-12-27 09:30", vol=2**62 + 1), raw(CODE, "9999-12-27 09:31", float("nan"), vol=None)]
+    deliver(job, "raw_bars", raw_file("a", [*rows, *(raw(CODE, "9999-12-28 09:30", vol=n) for n in range(25_000))]))
+    (state,) = deliver(job, "raw_bars", raw_file("b", [raw(CODE, "9999-12-27 09:32", vol=2)]))
+    assert rows_of(job.read(spark), "vol", "high", "bars") == [(24_999, 10.0, 1), (2**62 + 3, 10.0, 3)]
+    assert state.numRowsTotal == 1 and job.days.changes(spark).where("batch_id = 1").count() == 1
 
 
 def test_a_correction_withdraws_a_daily_high_whenever_it_arrives(spark, folder, deliver):
@@ -153,82 +168,3 @@ def test_a_late_request_counts_in_its_own_hour(spark, folder, deliver):
     deliver(job, "request_files", [request("a.json", "2025-09-05 10:59", action="ping")], crash=True)
     deliver(job, "request_files", [request("b.json", "2020-01-01 08:30", action="dance")])
     assert rows_of(job.read(spark)) == [(at("2020-01-01 08:00"), 0, 1, 0, 1), (at("2025-09-05 10:00"), 1, 0, 1, 1)]
-
-
-def test_request_files_are_answered_once(spark, tmp_path):
-    bars = frame(spark, "published_bars", [bar(CODE, "2025-08-28 09:31", None), bar(CODE, "2025-08-28 09:30")])
-    sectors = frame(spark, "sector_members", [{"sector": "banks", "ts_code": CODE}])
-    inbox, answers = tmp_path / "requests", tmp_path / "answers"
-    server = RequestServer(Snapshot.create(bars, f"{tmp_path}/data").read_touched, sectors, str(answers))
-    inbox.mkdir()
-
-    def drop(**bodies: str):
-        for name, body in bodies.items():
-            (inbox / f"{name}.json").write_text(body)
-        RequestInbox(server).sweep(spark, str(inbox))
-
-    def output(name: str) -> list[str]:
-        return (answers / json.loads((answers / "done" / f"{name}.json").read_text())["output"]).read_text().split("\n")
-
-    history = {"action": "history", "code": CODE, "start": "20250828", "end": "20250828"}
-    # The half-written request is made up for the test.
-    drop(full=json.dumps(history), bad='{"action": "dance"}', half='{"action": "pi')
-    answered = file_states(str(answers / "done"))
-    drop(empty=json.dumps(history | {"code": "1.X"}), codes='{"action": "universe", "sector": "banks"}')
-
-    assert sorted(answered) == ["bad.json", "full.json"]
-    assert answered.items() <= file_states(str(answers / "done")).items()
-    header = "trade_time,open,high,low,close,volume,amount"
-    assert output("full") == [
-        header,
-        "2025-08-28 09:30:00,10.0,10.0,10.0,10.0,100,1000.0",
-        "2025-08-28 09:31:00,,,,,100,1000.0",
-        "",
-    ]
-    assert output("empty") == [header, ""]
-    assert output("codes") == ["ts_code", CODE, ""]
-
-    drop(half='{"action": "ping"}', _u='{"action": "ping"}')
-    names = [name.removesuffix(".json") for (name,) in rows_of(server.ledger.changes(spark), "file_name")]
-    assert names == ["_u", "bad", "codes", "empty", "full", "half"]
-    assert len(file_states(str(answers / "done"))) == len(names)
-
-
-def new_inbox(spark, folder: str) -> RequestInbox:
-    bars = frame(spark, "published_bars", [])
-    return RequestInbox(RequestServer(lambda _: bars, frame(spark, "sector_members", []), folder))
-
-
-def test_a_folder_shows_what_waits_across_restarts(spark, tmp_path):
-    watched = tmp_path / "requests"
-    watched.mkdir()
-
-    def states_after(bodies: dict[str, str]) -> list[tuple]:
-        for name, body in bodies.items():
-            (watched / name).write_text(body)
-        inbox = new_inbox(spark, f"{tmp_path}/answers")
-        inbox.sweep(spark, str(watched))
-        return rows_of(inbox.read(spark), "file_name", "state", "envelopes", "ok")
-
-    # The half-written requests are made up for the test.
-    ping = '{"action": "ping"}'
-    assert states_after({".a.json": ping, "_b.JSON": ping[:9], "c.json": "", "d.json.tmp": ping}) == [
-        (".a.json", "answered", 1, True),
-        ("_b.JSON", "pending", 0, None),
-        ("c.json", "pending", 0, None),
-        ("d.json.tmp", "ignored", 0, None),
-    ]
-    assert states_after({".a.json": '{"action": "dance"}', "_b.JSON": ping}) == [
-        (".a.json", "answered", 1, True),
-        ("_b.JSON", "answered", 1, True),
-        ("c.json", "pending", 0, None),
-        ("d.json.tmp", "ignored", 0, None),
-    ]
-
-
-def test_the_first_whole_sighting_is_the_only_one_answered(spark, folder):
-    inbox = new_inbox(spark, folder)
-    sightings = [request("a.json", "2025-09-01 10:01", action="ping"), request("a.json", action="dance")]
-    for _ in range(2):
-        inbox.take(frame(spark, "request_files", sightings))
-    assert rows_of(inbox.read(spark), "envelopes", "error") == [(1, "unknown_action")]
