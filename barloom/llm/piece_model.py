@@ -34,7 +34,7 @@ def _read_model(model_file: str) -> ModelProto:
         "normalization rules": normalizer.precompiled_charsmap or model.denormalizer_spec.precompiled_charsmap,
         "rules for white space": normalizer.remove_extra_whitespaces or not normalizer.escape_whitespaces,
         "spaces as suffixes": trainer.treat_whitespace_as_suffix,
-        "user-defined or unused pieces": any(piece.type in (kinds.USER_DEFINED, kinds.UNUSED) for piece in model.pieces),
+        "user-defined or unused pieces": any(one.type in (kinds.USER_DEFINED, kinds.UNUSED) for one in model.pieces),
     }
     if found := [what for what, applies in unsupported.items() if applies]:
         raise ValueError(f"the model in {model_file} is not supported: it has {', '.join(found)}")

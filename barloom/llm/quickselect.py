@@ -13,7 +13,7 @@ PIVOTS = 32
 
 
 def key_is(names: Sequence[str], relation: str, values: Sequence[int]) -> Column:
-    """Whether the integer columns ``names``, compared one after the other, stand in a relation such as '<=' to a key."""
+    """Whether the integer columns ``names``, compared in turn, stand in a ``relation`` such as '<=' to a key."""
     columns = ", ".join(f"bigint(`{name}`) AS `{name}`" for name in names)
     literals = ", ".join(f"{value}L AS `{name}`" for name, value in zip(names, values))
     return F.expr(f"struct({columns}) {relation} struct({literals})")
