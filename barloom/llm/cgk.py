@@ -15,7 +15,7 @@ rest. Windows of several lengths share the early samples, and the late ones are
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -56,12 +56,10 @@ class Table(NamedTuple):
     is_used: np.ndarray
     lengths: list[Keys]
 
-
-class Repetition(NamedTuple):
-    """One random walk, as whether it ``moves`` at each phase and symbol, and the tables over its embeddings."""
-
-    moves: np.ndarray
-    tables: list[Table]
+    @property
+    def reach(self) -> int:
+        """The last position that is sampled."""
+        return int(max(self.early.max(), *(length.late.max() for length in self.lengths)))
 
 
 def random_moves(random: np.random.Generator) -> np.ndarray:
@@ -69,6 +67,11 @@ def random_moves(random: np.random.Generator) -> np.ndarray:
     return random.permuted(np.tile((np.arange(PERIOD) % 2)[:, None], 256), axis=0)
 
 
+def walk_moves(walk: int) -> np.ndarray:
+    """The bits of walk number ``walk``. All indexes share them, so that a text is embedded once for all."""
+    return random_moves(np.random.default_rng(walk))
+
+
 def embed(symbols: np.ndarray, starts: np.ndarray, phases: np.ndarray, moves: np.ndarray, length: int) -> np.ndarray:
     """One column for each window of ``length`` symbols, entered at its phase. All end when the first is through."""
     embedding, pointers, ends = [], starts.copy(), starts + length
@@ -182,16 +185,22 @@ def _lookups(
             yield np.repeat(likely[found], counts), windows[ranges(low[found], counts)]
 
 
-def collisions(symbols: np.ndarray, repetitions: Sequence[Repetition]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pairs of a word start in ``symbols`` and an item window that have the same key in one of the tables."""
-    all_tables = [table for repetition in repetitions for table in repetition.tables]
-    sampled = [max(table.early.max(), length.late.max()) for table in all_tables for length in table.lengths]
-    columns, groups = _lay_out(symbols, max(sampled, default=0))
-    for moves, tables in repetitions:
-        walked = _walk(columns, moves)
-        filters = [np.unpackbits(table.is_used).view(bool) for table in tables]
-        for group in groups:
-            embedded = _embed_lanes(group, walked)
+class WalkedText:
+    """A text's ``symbols``, laid out for walks whose tables have at most this ``reach``."""
+
+    def __init__(self, symbols: np.ndarray, reach: int) -> None:
+        self.columns, self.groups = _lay_out(symbols, reach)
+
+    def embedded(self, walk: int) -> Iterator[tuple[np.ndarray, ...]]:
+        """The text under one walk, a group of lanes at a time."""
+        walked = _walk(self.columns, walk_moves(walk))
+        return (_embed_lanes(group, walked) for group in self.groups)
+
+    def collisions(self, embedded: Iterable[tuple[np.ndarray, ...]], tables: Sequence[Table]) -> np.ndarray:
+        """Each item window and word start with the same key in one of a walk's tables, as ``window << 32 | place``."""
+        filters, hits = [np.unpackbits(table.is_used).view(bool) for table in tables], [np.empty(0, np.int64)]
+        for group, lanes in zip(self.groups, embedded):
             for table, is_used in zip(tables, filters):
-                for words, windows in _lookups(table, is_used, *embedded):
-                    yield group.places[words], windows
+                found = _lookups(table, is_used, *lanes)
+                hits += [windows.astype(np.int64) << 32 | group.places[words] for words, windows in found]
+        return np.concatenate(hits)

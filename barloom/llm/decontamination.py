@@ -1,14 +1,16 @@
 """Finding and removing documents that hold benchmark items, unchanged or edited.
 
-Tasks index the items in blocks (``item_index``) and leave each index in the shared folder. Other tasks stream the
-corpus past it. No document is shuffled, so neither a hot source nor a widely copied item can skew the job.
+Tasks index the items in blocks (``item_index``) and leave each index in the shared folder. The corpus is then scanned
+once, however many blocks there are: a task embeds a chunk of texts and probes all blocks with it. No document is
+shuffled, so neither a hot source nor a widely copied item can skew the job.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
-from functools import reduce
+from dataclasses import dataclass
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -16,18 +18,57 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.llm.arrays import chunk_slices, release_memory, releasing_memory
-from barloom.llm.frames import stored
-from barloom.llm.item_index import ItemIndex, Match, Tolerance
-from barloom.session import broadcast_if_small, file_tasks, work_folder
+from barloom.llm.arrays import release_memory, releasing_memory, text_chunks
+from barloom.llm.cgk import Table
+from barloom.llm.frames import intermediate_folder, stored_alone
+from barloom.llm.item_index import ItemIndex, ItemVerifier, Tolerance, search_blocks
+from barloom.session import broadcast_if_small, file_tasks
 from barloom.storage import locate, make_folder, qualified
 
-# An index grows in proportion to the text of its items, so this bounds what a task holds.
+# An index grows in proportion to the text of its items, so this bounds what a task builds.
 BLOCK_CHARS = 150_000
+# A scanning task keeps this much of the indexes in memory. Any more it reads again for each chunk of texts.
+RESIDENT_BYTES = 256 << 20
 MATCHES_SCHEMA = "doc_id long, item_id long, edits int, start int, stop int"
 _CHUNK_BYTES = 4 << 20
 
 
+class _IndexFiles:
+    """The parts of stored indexes. Those that are read first stay in memory, as far as there is ``room``."""
+
+    def __init__(self, folder: str, room: int) -> None:
+        (self.system, self.root), self.room = locate(folder), room
+        self.held: dict[str, Any] = {}
+
+    def load(self, name: str) -> Any:
+        if name in self.held:
+            return self.held[name]
+        with self.system.open_input_file(f"{self.root}/{name}") as stream:
+            part, size = cloudpickle.loads(stream.read()), stream.size()
+        if size <= self.room:
+            self.held[name], self.room = part, self.room - size
+        return part
+
+
+@dataclass(frozen=True)
+class _StoredBlock:
+    """A ``Block`` in the shared folder, with a file for each walk."""
+
+    files: _IndexFiles
+    name: str
+    walks: int
+    reach: int
+
+    def tables(self, walk: int) -> list[Table]:
+        return self.files.load(f"{self.name}-{walk}")
+
+    def verifier(self) -> ItemVerifier:
+        return self.files.load(f"{self.name}-items")
+
+    def item_ids(self) -> np.ndarray:
+        return self.files.load(f"{self.name}-ids")
+
+
 def _decoded(texts: pa.Array | pa.ChunkedArray) -> list[str]:
     return [(text or b"").decode(errors="replace") for text in texts.cast(pa.binary()).to_pylist()]
 
@@ -39,49 +80,52 @@ def _item_blocks(items: DataFrame, block_chars: int) -> DataFrame:
     return usable.withColumn("block", F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)))
 
 
-def _stored_indexes(items: DataFrame, tolerance: Tolerance, block_chars: int) -> DataFrame:
-    """One row per block: the ``path`` of a file with its index and item ids."""
-    folder = qualified(work_folder(items.sparkSession, "item-indexes"))
+def _store_indexes(items: DataFrame, folder: str, tolerance: Tolerance, block_chars: int) -> list[tuple]:
+    """Index each block into ``folder``, and return the three small fields by which a ``_StoredBlock`` finds it."""
     make_folder(folder)
 
     def build(block: pa.Table) -> pa.Table:
         block = block.sort_by([("item_id", "ascending"), ("text", "ascending")])
-        index, item_ids = ItemIndex(_decoded(block["text"]), tolerance), block["item_id"].to_numpy()
-        # Each attempt at a task has its own file, so a torn one is never read.
-        system, location = locate(path := f"{folder}/{uuid.uuid4().hex}")
-        with system.open_output_stream(location) as stream:
-            cloudpickle.dump((index, item_ids), stream)
+        index = ItemIndex(_decoded(block["text"]), tolerance)
+        parts = {"items": index.verifier(), "ids": block["item_id"].to_numpy()}
+        # Each attempt at a task has its own files, so a torn one is never read.
+        (system, root), name = locate(folder), uuid.uuid4().hex
+        for part, value in (parts | {walk: index.tables(walk) for walk in range(index.walks)}).items():
+            with system.open_output_stream(f"{root}/{name}-{part}") as stream:
+                stream.write(cloudpickle.dumps(value))
         release_memory()
-        return pa.table({"path": [path]})
+        return pa.table({"name": [name], "walks": [index.walks], "reach": [index.reach]})
 
     blocks = _item_blocks(items, block_chars).repartition(file_tasks(items.sparkSession), "block")
-    return blocks.groupBy("block").applyInArrow(build, "path string")
-
+    indexes = blocks.groupBy("block").applyInArrow(build, "name string, walks long, reach long")
+    return list(map(tuple, indexes.collect()))
 
-def _search(index: ItemIndex, texts: pa.Array) -> np.ndarray:
-    """The matches in a batch, one per row with the fields of ``Match``."""
-    found = []
-    for rows in chunk_slices(texts, _CHUNK_BYTES):
-        found += [match._replace(row=rows.start + match.row) for match in index.matches(_decoded(texts[rows]))]
-    return np.array(found, np.int32).reshape(-1, len(Match._fields))
 
+def _scan(docs: DataFrame, items: DataFrame, tolerance: Tolerance, block_chars: int, resident_bytes: int) -> DataFrame:
+    folder = qualified(intermediate_folder(items.sparkSession, "item-indexes"))
+    if not (indexes := _store_indexes(items, folder, tolerance, block_chars)):
+        return docs.sparkSession.createDataFrame([], MATCHES_SCHEMA)
 
-def _block_matches(docs: DataFrame, index_path: str) -> DataFrame:
     @releasing_memory
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, location = locate(index_path)
-        with system.open_input_file(location) as stream:
-            index, item_ids = cloudpickle.loads(stream.read())
-        for batch in batches:
-            row, item, *measures = _search(index, batch["text"]).T
-            columns = [batch["doc_id"].take(row), item_ids[item], *measures]
-            yield pa.record_batch(columns, ["doc_id", "item_id", "edits", "start", "stop"])
+        files = _IndexFiles(folder, resident_bytes)
+        blocks = [_StoredBlock(files, *index) for index in indexes]
+        for batch in text_chunks(batches, _CHUNK_BYTES):
+            for block, matches in zip(blocks, search_blocks(_decoded(batch["text"]), blocks)):
+                if matches:
+                    row, item, *measures = np.array(matches, np.int32).T
+                    columns = [batch["doc_id"].take(row), block.item_ids()[item], *measures]
+                    yield pa.record_batch(columns, ["doc_id", "item_id", "edits", "start", "stop"])
 
-    return stored(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(scan, MATCHES_SCHEMA), "item-matches")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(scan, MATCHES_SCHEMA)
 
 
 def benchmark_matches(
-    docs: DataFrame, items: DataFrame, tolerance: Tolerance = Tolerance(), block_chars: int = BLOCK_CHARS
+    docs: DataFrame,
+    items: DataFrame,
+    tolerance: Tolerance = Tolerance(),
+    block_chars: int = BLOCK_CHARS,
+    resident_bytes: int = RESIDENT_BYTES,
 ) -> DataFrame:
     """One row per document and item in it: ``doc_id``, ``item_id``, ``edits``, ``start`` and ``stop``.
 
@@ -93,8 +137,7 @@ def benchmark_matches(
     id, or without any letter or digit, not at all. Other columns are ignored, and if either table is empty there are
     no rows.
     """
-    matches = [_block_matches(docs, path) for (path,) in _stored_indexes(items, tolerance, block_chars).collect()]
-    return reduce(DataFrame.union, matches) if matches else docs.sparkSession.createDataFrame([], MATCHES_SCHEMA)
+    return stored_alone(lambda: _scan(docs, items, tolerance, block_chars, resident_bytes), "item-matches")
 
 
 def without_benchmark_items(docs: DataFrame, items: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from contextvars import ContextVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.operators.ordered import first_rows, numbered
@@ -18,16 +19,40 @@ _STORING = {
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
+# The folders that this thread has made within the innermost ``stored_alone``.
+_intermediates: ContextVar[list[str]] = ContextVar("intermediates")
+
+
+def intermediate_folder(spark: SparkSession, name: str) -> str:
+    """An unused path in the shared folder, which a surrounding ``stored_alone`` removes again."""
+    path = work_folder(spark, name)
+    _intermediates.get([]).append(path)
+    return path
+
 
 def stored(frame: DataFrame, name: str) -> DataFrame:
     """``frame`` computed once into a table in the shared folder, where it outlives executors."""
     spark = frame.sparkSession
-    path = work_folder(spark, name)
+    path = intermediate_folder(spark, name)
     with temporary_settings(spark, _STORING):
         frame.write.parquet(path, compression="zstd")
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def stored_alone(compute: Callable[[], DataFrame], name: str) -> DataFrame:
+    """The ``stored`` result of ``compute``. The tables that it stored on its way are then removed, and nothing else."""
+    made: list[str] = []
+    outer = _intermediates.set(made)
+    try:
+        frame = compute()
+    finally:
+        _intermediates.reset(outer)
+    result, spark = stored(frame, name), frame.sparkSession
+    for path in map(spark._jvm.org.apache.hadoop.fs.Path, made):
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+    return result
+
+
 def one_per_id(frame: DataFrame, id_column: str, *order: str) -> DataFrame:
     """The rows that have an id; of those that share one, the first by ``order``, nulls last.
 

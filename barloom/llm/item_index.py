@@ -3,6 +3,9 @@
 Texts and items are compared as *plain text*: in lower case, with one space for each run of characters that are
 neither letters nor digits. An item is indexed by short overlapping windows that together cover it, and a window is
 tried at every word of a text. Items are classed by length in powers of two, and each class gets the walks it needs.
+
+Equal windows are indexed once, and overlapping passages are verified as one. So neither a phrase that all items share
+nor a periodic text, which collides at every word, multiplies the work.
 """
 
 from __future__ import annotations
@@ -12,22 +15,12 @@ import unicodedata
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise, product
-from typing import NamedTuple
+from typing import NamedTuple, Protocol
 
 import numpy as np
 
-from barloom.llm.arrays import mix, offsets_of
-from barloom.llm.cgk import (
-    PERIOD,
-    SPACE,
-    UNSPACED,
-    Embedded,
-    Repetition,
-    build_table,
-    collisions,
-    embed,
-    random_moves,
-)
+from barloom.llm.arrays import changes, mix, offsets_of, owners, ranges
+from barloom.llm.cgk import PERIOD, SPACE, UNSPACED, Embedded, Table, WalkedText, build_table, embed, walk_moves
 
 HASHED_CHARS = 16
 
@@ -82,24 +75,30 @@ class _Trial(NamedTuple):
     copy: str
 
 
-def _folding() -> np.ndarray:
-    """What each code point is in plain text."""
-    chars = map(chr, range(_CODE_POINTS))
-    return np.array([ord(c.lower()[0] if unicodedata.category(c)[0] in "LMN" else " ") for c in chars], "<u4")
+class _Alphabet:
+    """What each code point is in plain text (``folding``), and what each of those is to a walk (``symbols``)."""
+
+    def __init__(self) -> None:
+        chars, code = map(chr, range(_CODE_POINTS)), np.arange(_CODE_POINTS)
+        folded = (char.lower()[0] if unicodedata.category(char)[0] in "LMN" else " " for char in chars)
+        self.folding = np.fromiter(map(ord, folded), "<u4")
+        self.symbols = np.where(code < _FIRST_UNSPACED, 1 + code % 127, UNSPACED + code % 128).astype(np.uint8)
+        self.symbols[ord(" ")] = SPACE
 
 
 class _PlainTexts:
     """Texts as one array of plain-text ``codes``, with a space before each text and after the last."""
 
-    def __init__(self, texts: Sequence[str], folding: np.ndarray) -> None:
+    def __init__(self, texts: Sequence[str], alphabet: _Alphabet) -> None:
         joined = " ".join(["", *texts, ""]).encode("utf-32-le", "replace")
-        codes = folding.take(np.frombuffer(joined, "<u4"), mode="clip")
+        codes = alphabet.folding.take(np.frombuffer(joined, "<u4"), mode="clip")
         self.given_offsets = offsets_of(np.array([len(text) + 1 for text in texts], np.int64))
         self.is_kept = codes != ord(" ")
         self.is_kept[1:] |= codes[:-1] != ord(" ")
         self.is_kept[self.given_offsets] = True
         self.codes = codes[self.is_kept]
         self.offsets = offsets_of(np.add.reduceat(self.is_kept, self.given_offsets, dtype=np.int64)[:-1])
+        self.alphabet, self.symbols = alphabet, alphabet.symbols.take(self.codes)
 
     def text(self, start: int, stop: int) -> str:
         return self.codes[start:stop].tobytes().decode("utf-32-le")
@@ -144,15 +143,35 @@ def closest_passage(item: str, text: str, max_edits: int) -> tuple[int, int, int
     return (edits, stop - _best_end(item[::-1], text[:stop][::-1])[1], stop) if edits <= max_edits else None
 
 
-class ItemIndex:
-    """The hash tables of some items, with as many random walks as the recall of ``tolerance`` takes."""
+class Block(Protocol):
+    """Some items with their hash tables, which need not be in memory until they are asked for."""
 
-    def __init__(self, items: Sequence[str], tolerance: Tolerance = Tolerance(), seed: int = 0) -> None:
-        self.max_edit_rate, self.folding = tolerance.max_edit_rate, _folding()
-        code = np.arange(_CODE_POINTS)
-        self.symbols = np.where(code < _FIRST_UNSPACED, 1 + code % 127, UNSPACED + code % 128).astype(np.uint8)
-        self.symbols[ord(" ")] = SPACE
-        plain = _PlainTexts(items, self.folding)
+    walks: int
+    reach: int
+
+    def tables(self, walk: int) -> list[Table]: ...
+
+    def verifier(self) -> ItemVerifier: ...
+
+
+def search_blocks(texts: Sequence[str], blocks: Sequence[Block]) -> Iterator[list[Match]]:
+    """The matches in ``texts`` for each of the ``blocks``. Each walk embeds the texts once, for all blocks."""
+    plain, hits = _PlainTexts(texts, blocks[0].verifier().alphabet), len(blocks) * [np.empty(0, np.int64)]
+    walked = WalkedText(plain.symbols, max(block.reach for block in blocks))
+    for walk in range(max(block.walks for block in blocks)):
+        probing = [number for number, block in enumerate(blocks) if walk < block.walks]
+        embedded = list(walked.embedded(walk)) if len(probing) > 1 else walked.embedded(walk)
+        for number in probing:
+            found = np.sort(np.concatenate([hits[number], walked.collisions(embedded, blocks[number].tables(walk))]))
+            hits[number] = found[changes(found)]
+    return (block.verifier().matches(plain, found) for block, found in zip(blocks, hits))
+
+
+class ItemVerifier:
+    """Some items and their windows. It turns collisions into passages, and those into exact matches."""
+
+    def __init__(self, plain: _PlainTexts, tolerance: Tolerance) -> None:
+        self.max_edit_rate, self.alphabet = tolerance.max_edit_rate, plain.alphabet
         self.items = [plain.text(start, stop).strip() for start, stop in zip(plain.offsets, plain.offsets[1:])]
         lengths = {n: len(item) for n, item in enumerate(self.items) if len(item) >= tolerance.skip_below}
         searched = [number for number, length in lengths.items() if length >= HASHED_CHARS]
@@ -163,67 +182,39 @@ class ItemIndex:
             for start, stop in pairwise(cuts):
                 self.pieces.setdefault(self.items[number][start:stop], []).append((number, start))
         self.piece_keys = np.array([_piece_key(piece) for piece in self.pieces], np.uint64)
-        # Each window's item, its start there and its length.
-        self.windows = np.array([(n, *window) for n in searched for window in _item_windows(self.items[n])], np.int64)
-        self.repetitions: list[Repetition] = []
-        self.measured_recall: dict[int, float] = {}
-        if searched:
-            self._repeat_until_recall(plain, tolerance, np.random.default_rng(seed))
-
-    def _repeat_until_recall(self, plain: _PlainTexts, tolerance: Tolerance, random: np.random.Generator) -> None:
-        """Add walks until, in each class, the recall on edited copies exceeds the target by two standard errors."""
-        item, _, length = self.windows.T
-        classes = np.array([_length_class(self.items[number]) for number in item.tolist()])
-        trials = [
-            _Trial(size, number, *_edited_copy(self.items[number], tolerance.max_edit_rate, random))
-            for size in np.unique(classes).tolist()
-            for number in random.choice(np.unique(item[classes == size]), _TRIALS).tolist()
-        ]
-        target = min(tolerance.recall + 2 * math.sqrt(tolerance.recall * (1 - tolerance.recall) / _TRIALS), 1)
-        while sizes := sorted({trial.size for trial in trials}):
-            if len(self.repetitions) == _MAX_WALKS:
-                raise ValueError(f"{_MAX_WALKS} walks reach a recall of only {self.measured_recall} with {tolerance}")
-            moves, tables, is_open = random_moves(random), [], np.isin(classes, sizes)
-            for size in np.unique(length[is_open]).tolist():
-                embedded = self._embedded(plain, np.flatnonzero(is_open & (length == size)), size, moves)
-                tables += [build_table([embedded], random) for _ in range(_TABLES_PER_WALK)]
-            self.repetitions.append(Repetition(moves, tables))
-            missed = self._missed(trials, self.repetitions[-1])
-            self.measured_recall |= {size: 1 - sum(trial.size == size for trial in missed) / _TRIALS for size in sizes}
-            trials = [trial for trial in missed if self.measured_recall[trial.size] < target]
-
-    def _missed(self, trials: Sequence[_Trial], repetition: Repetition) -> list[_Trial]:
-        """The trials in which no collision leads to a passage that holds the whole copy."""
-        copies, found = _PlainTexts([trial.before + trial.copy for trial in trials], self.folding), set()
-        for row, number, place in self._candidates(copies, [repetition]):
-            if number == trials[row].item:
-                low, high = self._passage(copies, row, number, place)
-                if low <= copies.offsets[row] + 1 + len(trials[row].before) and high == copies.offsets[row + 1]:
-                    found.add(row)
-        return [trial for row, trial in enumerate(trials) if row not in found]
+        uses: dict[str, list[tuple[int, int]]] = {}
+        for number in searched:
+            for start, length in _item_windows(self.items[number]):
+                uses.setdefault(self.items[number][start : start + length], []).append((number, start))
+        # Each distinct window has a length, and a stretch of ``uses``: the items that hold it, and its starts there.
+        self.window_lengths = np.array(list(map(len, uses)), np.int64)
+        self.use_offsets = offsets_of(np.array(list(map(len, uses.values())), np.int64))
+        self.uses = np.array([use for some in uses.values() for use in some], np.int64).reshape(-1, 2)
+        self.item_lengths = np.array(list(map(len, self.items)), np.int64)
 
     def _max_edits(self, number: int) -> int:
         return int(self.max_edit_rate * len(self.items[number]))
 
-    def _passage(self, plain: _PlainTexts, row: int, number: int, place: int) -> tuple[int, int]:
-        """The span of a text in which an item may lie if a collision has it start at ``place``."""
-        slack, (start, stop) = self._max_edits(number), plain.offsets[row : row + 2].tolist()
-        return max(place - slack, start + 1), min(place + len(self.items[number]) + slack, stop)
-
-    def _embedded(self, plain: _PlainTexts, windows: np.ndarray, size: int, moves: np.ndarray) -> Embedded:
-        item, start, _ = self.windows.T
-        windows = np.repeat(windows, PERIOD)
-        phases, starts = np.arange(len(windows)) % PERIOD, plain.offsets[item[windows]] + 1 + start[windows]
-        return Embedded(embed(self.symbols[plain.codes], starts, phases, moves, size), phases, windows)
-
-    def _candidates(self, plain: _PlainTexts, repetitions: Sequence[Repetition]) -> list[list[int]]:
-        """The distinct (row, item, place at which the item would start) of all collisions, in that order."""
-        hits = list(collisions(self.symbols.take(plain.codes), repetitions))
-        if not hits:
+    def passages(self, plain: _PlainTexts, hits: np.ndarray) -> list[list[int]]:
+        """The row, item, start and stop of each span in which sorted collisions allow an item. None of them overlap."""
+        if not len(hits):
             return []
-        place, window = np.concatenate(hits, axis=1)
-        row, (item, start, _) = np.searchsorted(plain.offsets, place, "right") - 1, self.windows[window].T
-        return np.unique(np.column_stack([row, item, place - start]), axis=0).tolist()
+        window, place = hits >> 32, hits & 0xFFFFFFFF
+        rows = np.searchsorted(plain.offsets, place, "right") - 1
+        # A window that collides again within its own length does so in a run, of which only the two ends matter.
+        first = np.flatnonzero(changes(rows) | (np.diff(hits, prepend=0) > self.window_lengths[window]))
+        last, counts = np.append(first[1:], len(hits)) - 1, np.diff(self.use_offsets)[window[first]]
+        run, (item, start) = owners(counts), self.uses[ranges(self.use_offsets[window[first]], counts)].T
+        row, length = rows[first][run], self.item_lengths[item]
+        slack = (self.max_edit_rate * length).astype(np.int64)
+        low = np.maximum(place[first][run] - start - slack, plain.offsets[row] + 1)
+        high = np.minimum(place[last][run] - start + length + slack, plain.offsets[row + 1])
+
+        order = np.lexsort((low, item))
+        row, item, low, high = (values[order] for values in (row, item, low, high))
+        covered = np.maximum.accumulate(item << 32 | high)
+        apart = np.flatnonzero(np.append(True, (item << 32 | low)[1:] > covered[:-1]))
+        return sorted(np.column_stack([row[apart], item[apart], low[apart], np.maximum.reduceat(high, apart)]).tolist())
 
     def _short_candidates(self, plain: _PlainTexts) -> Iterator[tuple[int, int, int]]:
         """The row, the short item and the place at which it would start, wherever one of its pieces stands."""
@@ -244,7 +235,7 @@ class ItemIndex:
         opens, closes, found = (is_edge & ~is_space).tobytes(), (is_edge & ~np.roll(is_space, 1)).tobytes(), {}
         for row, number, place in self._short_candidates(plain):
             item, most = self.items[number], self._max_edits(number)
-            low, high = self._passage(plain, row, number, place)
+            low, high = max(place - most, plain.offsets[row] + 1), min(place + len(item) + most, plain.offsets[row + 1])
             starts = [at for at in range(low, min(place + most + 1, high)) if opens[at]]
             stops = [at for at in range(max(place + len(item) - most, low), high + 1) if closes[at]]
             for start, stop in product(starts, stops):
@@ -253,18 +244,78 @@ class ItemIndex:
                     found[row, number] = min(match, found.get((row, number), match))
         return found
 
-    def matches(self, texts: Sequence[str]) -> list[Match]:
-        """For each of ``texts`` and each item in it, the nearest passage; of equally near ones the first."""
-        plain = _PlainTexts(texts, self.folding)
+    def matches(self, plain: _PlainTexts, hits: np.ndarray) -> list[Match]:
+        """For each text and each item in it, the nearest passage; of equally near ones the first."""
         best = self._short_matches(plain) if self.pieces else {}
-        for row, number, place in self._candidates(plain, self.repetitions):
+        for row, number, low, high in self.passages(plain, hits):
             max_edits = best[row, number][0] - 1 if (row, number) in best else self._max_edits(number)
-            low, high = self._passage(plain, row, number, place)
             if max_edits >= 0 and (found := closest_passage(self.items[number], plain.text(low, high), max_edits)):
                 best[row, number] = (found[0], low + found[1], low + found[2])
         return [Match(row, item, edits, *plain.given_span(row, *span)) for (row, item), (edits, *span) in best.items()]
 
 
+class ItemIndex:
+    """A ``Block`` in memory, with as many random walks as the recall of ``tolerance`` takes."""
+
+    def __init__(self, items: Sequence[str], tolerance: Tolerance = Tolerance(), seed: int = 0) -> None:
+        plain = _PlainTexts(items, _Alphabet())
+        self._verifier, self.walks, self.reach = ItemVerifier(plain, tolerance), 0, 0
+        self._tables: list[list[Table]] = []
+        self.measured_recall: dict[int, float] = {}
+        self._repeat_until_recall(plain, tolerance, np.random.default_rng(seed))
+
+    def tables(self, walk: int) -> list[Table]:
+        return self._tables[walk]
+
+    def verifier(self) -> ItemVerifier:
+        return self._verifier
+
+    def matches(self, texts: Sequence[str]) -> list[Match]:
+        return next(search_blocks(texts, [self]))
+
+    def _repeat_until_recall(self, plain: _PlainTexts, tolerance: Tolerance, random: np.random.Generator) -> None:
+        """Add walks until, in each class, the recall on edited copies exceeds the target by two standard errors."""
+        items, item, lengths = self._verifier.items, self._verifier.uses[:, 0], self._verifier.window_lengths
+        window = owners(np.diff(self._verifier.use_offsets))
+        classes = np.array([_length_class(items[number]) for number in item.tolist()])
+        trials = [
+            _Trial(size, number, *_edited_copy(items[number], tolerance.max_edit_rate, random))
+            for size in np.unique(classes).tolist()
+            for number in random.choice(np.unique(item[classes == size]), _TRIALS).tolist()
+        ]
+        target = min(tolerance.recall + 2 * math.sqrt(tolerance.recall * (1 - tolerance.recall) / _TRIALS), 1)
+        while sizes := sorted({trial.size for trial in trials}):
+            if self.walks == _MAX_WALKS:
+                raise ValueError(f"{_MAX_WALKS} walks reach a recall of only {self.measured_recall} with {tolerance}")
+            tables, windows = [], np.unique(window[np.isin(classes, sizes)])
+            for size in np.unique(lengths[windows]).tolist():
+                embedded = self._embedded(plain, windows[lengths[windows] == size], size)
+                tables += [build_table([embedded], random) for _ in range(_TABLES_PER_WALK)]
+            self._tables.append(tables)
+            self.walks, self.reach = self.walks + 1, max(self.reach, *(table.reach for table in tables))
+            missed = self._missed(trials)
+            self.measured_recall |= {size: 1 - sum(trial.size == size for trial in missed) / _TRIALS for size in sizes}
+            trials = [trial for trial in missed if self.measured_recall[trial.size] < target]
+
+    def _embedded(self, plain: _PlainTexts, windows: np.ndarray, size: int) -> Embedded:
+        """Some ``windows`` of one ``size`` under the next walk."""
+        windows = np.repeat(windows, PERIOD)
+        item, start = self._verifier.uses[self._verifier.use_offsets[windows]].T
+        phases, starts = np.arange(len(windows)) % PERIOD, plain.offsets[item] + 1 + start
+        return Embedded(embed(plain.symbols, starts, phases, walk_moves(self.walks), size), phases, windows)
+
+    def _missed(self, trials: Sequence[_Trial]) -> list[_Trial]:
+        """The trials in which no collision under the last walk leads to a passage that holds the whole copy."""
+        copies, found = _PlainTexts([trial.before + trial.copy for trial in trials], self._verifier.alphabet), set()
+        walked = WalkedText(copies.symbols, self.reach)
+        hits = np.unique(walked.collisions(walked.embedded(self.walks - 1), self._tables[-1]))
+        for row, number, low, high in self._verifier.passages(copies, hits):
+            starts_in_time = low <= copies.offsets[row] + 1 + len(trials[row].before)
+            if number == trials[row].item and starts_in_time and high == copies.offsets[row + 1]:
+                found.add(row)
+        return [trial for row, trial in enumerate(trials) if row not in found]
+
+
 def _distance(one: str, other: str) -> int:
     """The edit distance of two short strings."""
     row = list(range(len(other) + 1))

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from barloom.llm.arrays import releasing_memory, text_chunks
 from barloom.llm.crowds import crowd_links
-from barloom.llm.frames import identified_texts, one_per_id, stored
+from barloom.llm.frames import identified_texts, one_per_id, stored, stored_alone
 from barloom.llm.superminhash import band_keys, shingle_hashes, shingle_set, signatures
 from barloom.operators.components import component_roots
 from barloom.session import as_lookup, broadcast_if_small
@@ -263,5 +263,5 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 
 def without_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The first document of each of the ``near_duplicate_groups``, with all its columns."""
-    dropped = stored(near_duplicate_groups(docs, similarity).where("NOT kept").select("doc_id"), "near-duplicates")
+    dropped = stored_alone(lambda: near_duplicate_groups(docs, similarity).where("NOT kept")[["doc_id"]], "dropped")
     return one_per_id(docs, "doc_id", "text").join(broadcast_if_small(dropped), "doc_id", "anti")

@@ -39,7 +39,7 @@ from barloom.llm.arrays import (
     releasing_memory,
     text_chunks,
 )
-from barloom.llm.frames import identified_texts, one_per_id, stored
+from barloom.llm.frames import identified_texts, one_per_id, stored, stored_alone
 from barloom.llm.suffix_sort import sort_suffixes
 from barloom.session import broadcast_if_small, file_tasks
 
@@ -241,11 +241,14 @@ def repeated_spans(docs: DataFrame, length: int = 100, shard_suffixes: int = SHA
     def spans(shared: pa.Array, firsts: pa.Array) -> pa.Array:
         return _spans(shared, firsts, length)
 
-    docs = identified_texts(docs)
-    shared = stored(_shared_segments(docs, length), "shared-anchors")
-    segments = _balanced_segments(docs.join(shared.hint("merge"), "doc_id"), length, shard_suffixes)
-    marks = shared.join(_first_occurrences(segments, length, shard_suffixes), "doc_id", "left")
-    return stored(marks.select("doc_id", spans("shared", "firsts").alias("spans")), "repeated-spans")
+    def find() -> DataFrame:
+        texts = identified_texts(docs)
+        shared = stored(_shared_segments(texts, length), "shared-anchors")
+        segments = _balanced_segments(texts.join(shared.hint("merge"), "doc_id"), length, shard_suffixes)
+        marks = shared.join(_first_occurrences(segments, length, shard_suffixes), "doc_id", "left")
+        return marks.select("doc_id", spans("shared", "firsts").alias("spans"))
+
+    return stored_alone(find, "repeated-spans")
 
 
 def remove_repeats(docs: DataFrame, length: int = 100, shard_suffixes: int = SHARD_SUFFIXES) -> DataFrame:

@@ -1,5 +1,6 @@
 import random
 import re
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -8,9 +9,10 @@ from hypothesis import strategies as st
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from barloom.llm import cgk, item_index
 from barloom.llm.cgk import embed, random_moves
 from barloom.llm.decontamination import benchmark_matches, without_benchmark_items
-from barloom.llm.item_index import ItemIndex, Tolerance, closest_passage
+from barloom.llm.item_index import ItemIndex, Tolerance, closest_passage, search_blocks
 from tests.llm.support import DOCS, prose, rows_of
 
 ITEMS = "item_id long, text string"
@@ -155,6 +157,45 @@ def test_indexes_are_built_in_tasks(spark, monkeypatch):
     assert rows_of(matches, "doc_id", "item_id", "edits") == [(number, number, 0) for number in range(6)]
 
 
+@pytest.mark.parametrize("resident_bytes", [0, 1 << 30])
+def test_a_benchmark_of_several_blocks_takes_one_scan_at_full_recall(spark, resident_bytes):
+    rng, rows_read = random.Random(8), spark.sparkContext.accumulator(0)
+    items = [prose(rng, rng.choice([10, 25, 60])).replace(".", "") for _ in range(40)]
+    copies = [misspelled(rng, item, int(0.15 * len(item))) for item in items * 5]
+    docs = spark.createDataFrame([(n, f"{prose(rng, 20)} {copy} so") for n, copy in enumerate(copies)], DOCS)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    items = spark.createDataFrame(list(enumerate(items)), ITEMS)
+    matches = benchmark_matches(docs.mapInArrow(counted, DOCS), items, block_chars=2000, resident_bytes=resident_bytes)
+    found = rows_of(matches, "doc_id", "item_id")
+    assert rows_read.value == len(copies)
+    assert all(doc_id % 40 == item_id for doc_id, item_id in found) and len(found) >= 0.95 * len(copies)
+
+
+def test_all_blocks_probe_the_same_embedding_and_find_what_each_finds_alone():
+    rng = random.Random(9)
+    items = [prose(rng, 12) for _ in range(9)]
+    blocks = [ItemIndex(items[:4]), ItemIndex(["Emma"]), ItemIndex(items[4:])]
+    texts = [f"{prose(rng, 9)} {misspelled(rng, item, 3)} Emma" for item in items]
+    with mock.patch.object(cgk, "_walk", wraps=cgk._walk) as walk:
+        together = list(search_blocks(texts, blocks))
+    assert walk.call_count == max(block.walks for block in blocks)
+    assert together == [block.matches(texts) for block in blocks] and list(map(len, together)) == [4, 9, 5]
+
+
+def test_a_periodic_text_is_verified_once_per_item():
+    run, questions = "0 " * 60, ["how many zeros stand in this matrix row", "is the vector before this all empty"]
+    index = ItemIndex([run + question for question in questions])
+    text = run * 1000 + questions[1].replace("vector", "victor")
+    with mock.patch.object(item_index, "closest_passage", wraps=closest_passage) as verify:
+        assert index.matches([text]) == [(0, 1, 1, len(run) * 999, len(text))]
+    assert verify.call_count == len(questions)
+
+
 def test_matches_by_hand(spark):
     question = "Which planet of the solar system has the most moons, and how many are known?"
     chinese = "太阳系中哪一颗行星拥有最多的卫星目前已知有多少颗"
