@@ -154,7 +154,8 @@ def _is_plain() -> Column:
 def _read_bars(files: DataFrame, source: FileSource) -> DataFrame:
     """The rows of the raw ``files`` that ``source`` gave, with ``amount`` as a double.
 
-    Spark scans the plain files, whatever lies beside them, and only the others are converted in Python.
+    Spark scans the plain files, whatever lies beside them, and only the others are converted in Python. A choice of
+    files that is too large to spell out is read by the tasks that hold its paths, so those never meet in one place.
     """
     spark, root, plain, odd = source.spark, source.root, files.where(_is_plain()), files.where(~_is_plain())
     odd_paths = few_values(odd, "path")
@@ -162,9 +163,10 @@ def _read_bars(files: DataFrame, source: FileSource) -> DataFrame:
         folders = [folder for folder in source.folders if folder.startswith(RAW_ROOT) and exists(f"{root}/{folder}")]
         bars = _scan_bars(spark, root, folders)
         bars = bars.where(~F.array_contains(string_array(odd_paths), F.col("file_path"))) if odd_paths else bars
+    elif (plain_paths := few_values(plain, "path")) is not None:
+        bars = _scan_bars(spark, root, plain_paths)
     else:
-        # These are the paths that Spark's own index of a scan holds in any case.
-        bars = _scan_bars(spark, root, plain.select("path").toArrow()["path"].to_pylist())
+        return convert_parquet_files(files.where("file_rows > 0"), root, _FOREIGN_SCHEMA)
     bars = bars.withColumn("amount", F.col("amount").cast("double"))
     if odd_paths == []:
         return bars

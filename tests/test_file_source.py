@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from barloom import session
 from barloom.jobs.build import Build, BuildSpec
 from barloom.operators.leaks import marker_hits, private_details
 from barloom.sinks.editions import new_edition
@@ -75,6 +76,17 @@ def test_files_are_opened_only_for_the_facts_asked_and_after_filters(spark, fold
     assert source.under("raw").among(named).read().count() == 1 and accesses() == ([], [])
 
 
+def test_more_chosen_files_than_can_be_spelled_out_give_the_same_rows(spark, folder, monkeypatch):
+    for number in range(4):
+        store_file(folder, f"60000{number}_SH/a.parquet", [raw(None, "2025-08-28 09:30", float(number))] * 2)
+    chosen = spark.range(3).select(F.format_string("raw/1min/stock/60000%d_SH/a.parquet", "id").alias("path"))
+    spelled_out = RawStore(spark, folder).contents(only=chosen).bars
+    monkeypatch.setattr(session, "FEW_VALUES", 2)
+    in_tasks = RawStore(spark, folder).contents(only=chosen).bars
+    assert len(spelled_out.inputFiles()) == 3 and not in_tasks.inputFiles() and in_tasks.dtypes == spelled_out.dtypes
+    assert rows_of(in_tasks.drop("written_at")) == rows_of(spelled_out.drop("written_at"))
+
+
 def test_earlier_editions_are_not_even_listed(spark, folder, accesses):
     editions = []
     for name in ("named", "old", "latest"):
