@@ -7,11 +7,13 @@ leaves an empty table empty.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.llm.decontamination import without_benchmark_items
-from barloom.llm.frames import stored
+from barloom.llm.frames import stored_alone
 from barloom.llm.near_duplicates import Similarity, without_near_duplicates
 from barloom.llm.quality import good_documents
 from barloom.llm.queries import QUALITY_THRESHOLD, REPEAT_BYTES, quality_model, read_table, sequence_pieces
@@ -77,5 +79,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take the folder's documents through all ``STAGES``, storing each result as Parquet in the shared folder."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
+        docs = stored_alone(partial(stage, spark, docs, sf_dir), name)
     return docs
