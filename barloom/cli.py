@@ -8,6 +8,7 @@ import json
 import sys
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from functools import partial
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,8 @@ from barloom.jobs.overlay import cleared_bars, overlay_snapshot, repair_volume_u
 from barloom.jobs.promote import promote_files
 from barloom.jobs.public_tree import sync_public_tree
 from barloom.jobs.release import ReleaseSpec, no_listings, refresh_dataset, release_dataset, scan_for_leaks
-from barloom.jobs.result import JobFailed, JobResult
+from barloom.jobs.result import JobFailed, JobResult, only_row
+from barloom.jobs.revisions import Update, release_history, release_update, roll_back, unused_editions
 from barloom.jobs.upload import upload_release, verify_release
 from barloom.jobs.validate import audit_snapshot, run_checklist, validate_manifest, validation_folder
 from barloom.operators.coverage import ETF_HISTORY_FLOOR, HISTORY_FLOOR, PROVIDER_FIRST_DAY
@@ -45,6 +47,7 @@ from barloom.streaming.runner import parquet_stream
 
 MARKET_ZONE = "Asia/Shanghai"
 EXIT_PROBLEM = 2
+LISTED_RELEASES, KEPT_RELEASES = 20, 2
 
 Options = argparse.Namespace
 Command = Callable[[SparkSession, Options], JobResult]
@@ -76,6 +79,10 @@ OPTIONS = {
     "markers": {"nargs": "*", "default": FORBIDDEN_MARKERS, "help": "words that must not be published"},
     "set-aside-failures": {"action": "store_true", "help": "release the rest if some instruments fail"},
     "allow-invalid-files": {"action": "store_true", "help": "release raw files even if they fail validation"},
+    "with-reports": {"action": "store_true", "help": "publish the bars together with renewed reports and summary"},
+    "to": {"type": int, "help": "the number of the release; by default, the one before the live one"},
+    "last": {"type": int, "default": LISTED_RELEASES, "help": "how many releases to show"},
+    "keep": {"type": int, "default": KEPT_RELEASES, "help": "how many of the last releases are to stay readable"},
     "funds": {"required": True, "help": "the fund list, as CSV"},
     "active": {"help": "the ETFs already being collected, as CSV"},
     "csv": {"required": True, "help": "a list or manifest, as CSV"},
@@ -92,7 +99,9 @@ OPTIONS = {
 }
 EXPORT_OPTIONS = "store instruments codes asset start end statuses shard-index shard-count limit retries no-resume"
 BUILD_OPTIONS = "store dataset asset limit single-file zstd-level"
-RELEASE_OPTIONS = f"{BUILD_OPTIONS} instruments calendars history-floor markers set-aside-failures"
+REPORT_OPTIONS = "instruments calendars history-floor markers"
+RELEASE_OPTIONS = f"{BUILD_OPTIONS} {REPORT_OPTIONS} set-aside-failures"
+UPDATE_OPTIONS = f"store dataset asset with-reports {REPORT_OPTIONS}"
 
 
 def _market_now() -> str:
@@ -158,6 +167,20 @@ def _existing_snapshot(spark: SparkSession, options: Options) -> StoredBars:
     return snapshot
 
 
+def _optional_list(spark: SparkSession, options: Options) -> DataFrame | None:
+    return read_lines(spark, options.instruments) if options.instruments else None
+
+
+def _with_reports(spark: SparkSession, options: Options, update: Update | None) -> JobResult:
+    spec = ReleaseSpec(BuildSpec(options.asset), _history_floor(options), options.markers)
+    lines, days = _optional_list(spark, options), _calendar_days(spark, options)
+    return release_update(spark, options.dataset, update, lines, days, spec)
+
+
+def _updated(snapshot: StoredBars, options: Options, update: Update) -> JobResult:
+    return _with_reports(snapshot.spark, options, update) if options.with_reports else update(snapshot)
+
+
 def _tallied(rows: DataFrame, label: str, problem: str | None = None) -> JobResult:
     """``rows`` with how many there are of each of the few values of ``label``."""
     return JobResult(rows, dict(rows.groupBy(label).count().collect()), problem)
@@ -211,15 +234,17 @@ def overlay(spark: SparkSession, options: Options) -> JobResult:
     store = RawStore(spark, options.store)
     contents, reports = store.contents(options.asset), f"{store.root}/meta/overlay"
     bars = cleared_bars(_manifest(store, options), contents, reports) if options.validated else contents.bars
-    return overlay_snapshot(Snapshot.open(spark, data_folder(options.dataset, options.asset)), bars, reports)
+    snapshot = Snapshot.open(spark, data_folder(options.dataset, options.asset))
+    return _updated(snapshot, options, partial(overlay_snapshot, raw_bars=bars, reports=reports))
 
 
 def backfill(spark: SparkSession, options: Options) -> JobResult:
     """Fill the trading days that a snapshot lacks from the raw store or the provider's responses."""
     if not options.calendars:
         raise ValueError("give --calendars, without which no day counts as missing")
-    return backfill_gaps(
-        snapshot=_existing_snapshot(spark, options),
+    snapshot = _existing_snapshot(spark, options)
+    fill = partial(
+        backfill_gaps,
         store=RawStore(spark, options.store),
         responses=_responses(spark, options),
         listings=listings(read_lines(spark, options.instruments)) if options.instruments else no_listings(spark),
@@ -228,13 +253,14 @@ def backfill(spark: SparkSession, options: Options) -> JobResult:
         asset=options.asset,
         history_floor=_history_floor(options),
     )
+    return _updated(snapshot, options, fill)
 
 
 def repair_units(spark: SparkSession, options: Options) -> JobResult:
     """Rescale the volumes that a snapshot holds in the wrong unit."""
-    store = RawStore(spark, options.store)
-    bars = store.contents(options.asset).bars
-    return repair_volume_units(_existing_snapshot(spark, options), bars, f"{store.root}/meta/repairs")
+    store, reports = RawStore(spark, options.store), f"{options.store}/meta/repairs"
+    repair = partial(repair_volume_units, raw_bars=store.contents(options.asset).bars, reports=reports)
+    return _updated(_existing_snapshot(spark, options), options, repair)
 
 
 def build(spark: SparkSession, options: Options) -> JobResult:
@@ -249,8 +275,31 @@ def build(spark: SparkSession, options: Options) -> JobResult:
 def release(spark: SparkSession, options: Options) -> JobResult:
     """Build a snapshot, report on its coverage and check it for markers."""
     store, days = RawStore(spark, options.store), _calendar_days(spark, options)
-    lines = read_lines(spark, options.instruments) if options.instruments else None
-    return release_dataset(store, options.dataset, lines, days, _release_spec(options))
+    return release_dataset(store, options.dataset, _optional_list(spark, options), days, _release_spec(options))
+
+
+def report(spark: SparkSession, options: Options) -> JobResult:
+    """Renew the reports and the summary of the live bars, as after a stream has added some."""
+    return _with_reports(spark, options, None)
+
+
+def releases(spark: SparkSession, options: Options) -> JobResult:
+    """List an asset's latest releases."""
+    history = release_history(spark, options.dataset, options.asset).orderBy("release_no", ascending=False)
+    return JobResult(history, {"releases": [row.asDict() for row in history.take(options.last)]})
+
+
+def rollback(spark: SparkSession, options: Options) -> JobResult:
+    """Publish an earlier release again, with its reports, notes and summary."""
+    snapshot = roll_back(spark, options.dataset, options.asset, options.to).snapshot
+    summary = {"release": snapshot.release_no, "restored_from": snapshot.manifest.restored_from}
+    return JobResult(snapshot.read(), summary)
+
+
+def unused(spark: SparkSession, options: Options) -> JobResult:
+    """List the editions that the last releases don't need, and that may therefore be removed, as Parquet."""
+    found = write_parquet_report(unused_editions(spark, options.dataset, options.asset, options.keep), options.output)
+    return JobResult(found, only_row(found.selectExpr("count(*) AS editions", "nvl(sum(size_bytes), 0) AS bytes")))
 
 
 def refresh(spark: SparkSession, options: Options) -> JobResult:
@@ -353,11 +402,15 @@ COMMANDS: dict[Command, str] = {
     merge_shards: "store asset shard-count",
     validate: "store asset manifest sample-rows",
     promote: "store asset manifest",
-    overlay: "store dataset asset manifest validated",
-    backfill: "store dataset asset responses instruments calendars history-floor",
-    repair_units: "store dataset asset",
+    overlay: f"{UPDATE_OPTIONS} manifest validated",
+    backfill: f"{UPDATE_OPTIONS} responses",
+    repair_units: UPDATE_OPTIONS,
     build: f"{BUILD_OPTIONS} overwrite",
     release: f"{RELEASE_OPTIONS} overwrite",
+    report: f"dataset asset {REPORT_OPTIONS}",
+    releases: "dataset asset last",
+    rollback: "dataset asset to",
+    unused: "dataset asset keep output",
     refresh: f"{EXPORT_OPTIONS} responses {RELEASE_OPTIONS} allow-invalid-files",
     audit: "dataset asset",
     scan: "dataset markers",

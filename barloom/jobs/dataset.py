@@ -35,7 +35,12 @@ class Release:
     @classmethod
     def live(cls, spark: SparkSession, dataset: str, asset: str | None = None) -> Release | None:
         """The release that the asset's manifest names now, if it has one."""
-        manifest = Manifest.read(folder := data_folder(dataset, asset))
+        return cls.numbered(spark, dataset, asset, None)
+
+    @classmethod
+    def numbered(cls, spark: SparkSession, dataset: str, asset: str | None, number: int | None) -> Release | None:
+        """The asset's release of this ``number``, be it live or an earlier one, if there has been one."""
+        manifest = Manifest.read(folder := data_folder(dataset, asset), number)
         return manifest and cls(dataset, Snapshot(spark, folder, manifest))
 
     @property

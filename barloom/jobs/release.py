@@ -101,13 +101,13 @@ def write_summary(totals: dict[str, object], folder: str, asset: str | None = No
     return record
 
 
-def _coverage_report(build: Build, coverage: Coverage) -> DataFrame:
+def _coverage_report(sources: DataFrame, coverage: Coverage) -> DataFrame:
     """Each published instrument's build facts, coverage and file in the plain layout.
 
     One without raw files counts as reused.
     """
     return (
-        coverage.by_instrument.join(build.instruments, INSTRUMENT, "left")
+        coverage.by_instrument.join(sources, INSTRUMENT, "left")
         .selectExpr(
             *INSTRUMENT,
             "coalesce(input_files, 0) AS input_files",
@@ -164,7 +164,7 @@ def _stage_bars(build: Build) -> Snapshot:
     return build.stage()
 
 
-def _ended(result: JobResult, outcome: str) -> JobResult:
+def with_outcome(result: JobResult, outcome: str) -> JobResult:
     return replace(result, summary={**result.summary, "outcome": outcome})
 
 
@@ -186,19 +186,36 @@ def release_dataset(
     ``notes``, each a ``path`` and its ``content``, replace the asset's earlier notes. They are searched before
     anything is built, so a leaking note never reaches the data set's storage.
     """
-    spark, asset = store.spark, spec.build.asset
     build = Build.plan(store, dataset, spec.build)
     if build.failures.problem and not spec.set_aside_failures:
-        return _ended(build.failures, REFUSED_FAILURES)
+        return with_outcome(build.failures, REFUSED_FAILURES)
     build.failures.or_warn()
     if build.is_empty:
-        return _ended(JobResult(build.instruments, problem="there are no instruments to release"), REFUSED_EMPTY)
+        return with_outcome(JobResult(build.instruments, problem="there are no instruments to release"), REFUSED_EMPTY)
     if notes is not None:
         marked = notes.where(holds_marker("path", spec.markers) | holds_marker("content", spec.markers))
         if (leaks := refusal(marked.select("path"), "forbidden markers")).problem:
-            return _ended(leaks, REFUSED_MARKER)
+            return with_outcome(leaks, REFUSED_MARKER)
+    draft, failed = _stage_bars(build), build.failures.summary["failed"]
+    return publish_described(draft, dataset, build.instruments, failed, instrument_list, calendar_days, spec, notes)
 
-    snapshot = _stage_bars(build)
+
+def publish_described(
+    snapshot: Snapshot,
+    dataset: str,
+    sources: DataFrame,
+    set_aside: int,
+    instrument_list: DataFrame | None,
+    calendar_days: DataFrame | None,
+    spec: ReleaseSpec,
+    notes: DataFrame | None = None,
+) -> JobResult:
+    """Report on a draft ``snapshot`` as stored, and publish it with the reports unless any of that holds a marker.
+
+    ``sources`` has the ``outcome``, ``input_files`` and ``input_rows`` of the instruments that came from raw files,
+    and ``set_aside`` counts those that could not be built.
+    """
+    spark, asset = snapshot.spark, spec.build.asset
     listed = no_listings(spark) if instrument_list is None else spec.read_list(instrument_list)
     coverage = Coverage.measure(snapshot.read(), listed, calendar_days, spec.history_floor)
     folders = _new_folders(dataset, asset, COVERAGE, GAPS, ABSENCES, SUMMARY)
@@ -212,7 +229,7 @@ def release_dataset(
 
     report, gaps, absent = run_concurrently(
         spark,
-        lambda: stage(COVERAGE, _coverage_report(build, coverage)),
+        lambda: stage(COVERAGE, _coverage_report(sources, coverage)),
         lambda: stage(GAPS, coverage.missing_intervals(), "start_date"),
         lambda: stage(ABSENCES, coverage.absent()),
     )
@@ -225,20 +242,20 @@ def release_dataset(
         lambda: typed(draft.report(COVERAGE), dict(report.dtypes)),
     )
     if leaks.problem:
-        return _ended(leaks, REFUSED_MARKER)
-    totals |= {**inputs, "instruments_set_aside": build.failures.summary["failed"], "release": snapshot.release_no + 1}
+        return with_outcome(leaks, REFUSED_MARKER)
+    totals |= {**inputs, "instruments_set_aside": set_aside, "release": snapshot.release_no + 1}
     summary = write_summary(totals, folders[SUMMARY], asset)
     draft.snapshot.publish()
-    return _ended(JobResult(written, summary), PUBLISHED)
+    return with_outcome(JobResult(written, summary), PUBLISHED)
 
 
 def released_instruments(spark: SparkSession, dataset: str, asset: str | None = None) -> DataFrame:
     """An asset's release as a reader finds it: each instrument's stored bars beside its line of the coverage report.
 
-    An asset without a release has no rows.
+    An asset without a release, or without reports, has no rows.
     """
     release = Release.live(spark, dataset, asset)
-    if release is None:
+    if release is None or not release.document(COVERAGE):
         return spark.createDataFrame([], RELEASED_SCHEMA)
     columns = column_types(RELEASED_SCHEMA)
     report = typed(release.report(COVERAGE), columns).drop(*SPAN_COLUMNS)

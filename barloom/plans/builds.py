@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from barloom.functions.numbers import zero_if_null
 from barloom.jobs.build import Build, BuildSpec, data_folder, report_failures
 from barloom.jobs.export import ASSETS
+from barloom.jobs.overlay import overlay_snapshot
 from barloom.jobs.public_tree import public_tree_files, sync_public_tree
 from barloom.jobs.release import (
     REFUSED_EMPTY,
@@ -21,6 +22,8 @@ from barloom.jobs.release import (
     release_dataset,
     released_instruments,
 )
+from barloom.jobs.result import JobResult
+from barloom.jobs.revisions import release_update
 from barloom.jobs.upload import upload_release, verify_release
 from barloom.jobs.validate import audit_snapshot
 from barloom.operators import build
@@ -40,6 +43,14 @@ _STOCK_RELEASE = replace(_RELEASE, build=BuildSpec("stock"))
 _ETF_RELEASE = replace(_RELEASE, build=BuildSpec("etf"), history_floor=ETF_HISTORY_FLOOR, read_list=etf_listings)
 
 
+def _published_unless_empty(release: JobResult) -> None:
+    """Having nothing to release is worth a warning; any other refusal is an error."""
+    if release.summary["outcome"] == REFUSED_EMPTY:
+        release.or_warn()
+    else:
+        release.or_raise()
+
+
 def instrument_directories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The folders of the raw store, the instruments they name, and whether a build would read them."""
     return build.instrument_directories(Tables(spark, data_dir)["store_files"])
@@ -109,11 +120,7 @@ def multi_asset_release(spark: SparkSession, data_dir: str) -> DataFrame:
         (_ETF_RELEASE, materialize(etf_list(tables["fund_rows"], tables["active_etfs"], AS_OF))),
     ]
     for spec, instrument_list in releases:
-        release = release_dataset(store, dataset, instrument_list, days, spec)
-        if release.summary["outcome"] == REFUSED_EMPTY:
-            release.or_warn()
-        else:
-            release.or_raise()
+        _published_unless_empty(release_dataset(store, dataset, instrument_list, days, spec))
 
     def read_back(asset: str) -> DataFrame:
         return released_instruments(spark, dataset, asset).select(F.lit(asset).alias("asset"), "*")
@@ -121,6 +128,19 @@ def multi_asset_release(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, (read_back(spec.build.asset) for spec, _ in releases))
 
 
+def overlay_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert all raw bars into a live copy of the snapshot, which goes live with its new reports in one step.
+
+    Returns each instrument as read back: its stored bars beside its line of the coverage report.
+    """
+    tables, dataset = Tables(spark, data_dir), work_folder(spark, "dataset")
+    published, reports = tables["published_bars"], work_folder(spark, "overlay")
+    Snapshot.copy_of(published, data_folder(dataset))
+    update = partial(overlay_snapshot, raw_bars=tables["raw_bars"], reports=reports, baseline=published)
+    _published_unless_empty(release_update(spark, dataset, update, tables["universe_rows"], tables.calendar_days()))
+    return released_instruments(spark, dataset).drop("input_files", "duplicate_records_removed")
+
+
 def guarded_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attempt four releases over a live copy of the snapshot. Returns each outcome and what readers see after it.
 

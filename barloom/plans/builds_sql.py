@@ -3,6 +3,7 @@
 from barloom.plans.common_sql import EXPORT_LABEL, PUBLISHED, unalias, without_nan
 from barloom.plans.coverage_sql import ETF_LISTINGS, with_coverage
 from barloom.plans.exports_sql import WITH_STOCK_EXPORT
+from barloom.plans.overlays_sql import SNAPSHOT_OVERLAY_SQL
 
 _NEEDED = "['trade_time', 'open', 'high', 'low', 'close', 'vol', 'amount']"
 
@@ -101,6 +102,11 @@ def _asset_release(asset: str, **coverage: str) -> str:
 MULTI_ASSET_RELEASE_SQL = f"""{_asset_release("stock")}
 UNION ALL {_asset_release("etf", listings=ETF_LISTINGS, floor="2012-01-01")}"""
 
+OVERLAY_RELEASE_SQL = f"""{with_coverage(f"({SNAPSHOT_OVERLAY_SQL})")}
+SELECT symbol, exchange, count(*) AS records, min(timestamp) AS first_timestamp, max(timestamp) AS last_timestamp,
+       expected_start_date, expected_end_date, expected_trading_days, missing_trading_days, coverage_status
+FROM bars JOIN covered USING (symbol, exchange) GROUP BY ALL"""
+
 GUARDED_PUBLISH_SQL = f"""{_with_build()}, rebuilt AS MATERIALIZED (
     SELECT symbol, exchange, trade_time AS timestamp, vol AS volume FROM ranked WHERE place = 1
 ), extended AS MATERIALIZED (

@@ -16,9 +16,9 @@ from barloom.storage import read_text, write_text
 POINTER = "LATEST"
 
 
-def time_stamp() -> str:
-    """The current UTC time as a name that sorts in time order."""
-    return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d_%H%M%S_%f")
+def time_stamp(time: dt.datetime | None = None) -> str:
+    """A UTC time, by default the current one, as a name that sorts in time order."""
+    return (time or dt.datetime.now(dt.timezone.utc)).strftime("%Y%m%d_%H%M%S_%f")
 
 
 def publish_edition(folder: str, name: str) -> None:

@@ -2,17 +2,20 @@
 
 Everything that it names is written once and never changed. Replacing this file is therefore the only step of a
 release that readers can notice, and a job that stops anywhere leaves them wholly on one release or the other.
+
+The manifest of each earlier release is kept in ``releases/``, so a reader can stay on a release by its number.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass, field, replace
 
 from barloom.schemas import SCHEMA_VERSION
 from barloom.storage import read_json, write_json
 
-MANIFEST_FILE = "RELEASE.json"
+MANIFEST_FILE, EARLIER_MANIFESTS = "RELEASE.json", "releases"
 HISTORY, RECENT = "history", "recent"
 ZSTD_LEVEL = 3
 
@@ -21,6 +24,10 @@ class ConcurrentRelease(RuntimeError):
     """Another writer published while this release was being prepared."""
 
 
+def _earlier_manifest(folder: str, number: int) -> str:
+    return f"{folder}/{EARLIER_MANIFESTS}/{number:09}.json"
+
+
 @dataclass(frozen=True)
 class Edition:
     """The bars of one write, in ``folder`` beside the manifest, with the totals observed while they were written."""
@@ -37,7 +44,8 @@ class Manifest:
 
     ``history`` and ``recent`` are the editions of the two tiers of bars, oldest first. ``documents`` has the folder
     of each report, of the notes and of the summary within the data set. The reports and the summary were made for
-    release ``described``; an update that only changes bars carries them along.
+    release ``described``; an update that only changes bars carries them along. A release that brings an earlier
+    one back says which it is ``restored_from``.
     """
 
     number: int = 0
@@ -48,11 +56,15 @@ class Manifest:
     partitioned: bool = True
     zstd_level: int = ZSTD_LEVEL
     dataset_schema_version: int = SCHEMA_VERSION
+    published_at: str | None = None
+    restored_from: int | None = None
 
     @classmethod
-    def read(cls, folder: str) -> Manifest | None:
-        """The live release of the snapshot in ``folder``, if there is one."""
+    def read(cls, folder: str, number: int | None = None) -> Manifest | None:
+        """The live release of the snapshot in ``folder``, or else the one of this ``number``, if there is one."""
         fields = read_json(f"{folder}/{MANIFEST_FILE}")
+        if fields is not None and number not in (None, fields["number"]):
+            fields = read_json(_earlier_manifest(folder, number))
         if fields is None:
             return None
         return cls(**fields | {tier: tuple(Edition(**one) for one in fields[tier]) for tier in (HISTORY, RECENT)})
@@ -61,12 +73,20 @@ class Manifest:
     def bar_folders(self) -> list[str]:
         return [edition.folder for edition in (*self.history, *self.recent)]
 
+    @property
+    def is_described(self) -> bool:
+        """Whether the reports and the summary were made for the very bars of this release."""
+        return self.described == self.number
+
     def write(self, folder: str) -> None:
         write_json(f"{folder}/{MANIFEST_FILE}", asdict(self))
 
-    def publish(self, folder: str) -> None:
+    def publish(self, folder: str, restored_from: int | None = None) -> None:
         """Make this draft the next release, unless that would undo one that was published in the meantime."""
         live = Manifest.read(folder) or Manifest()
         if live.number != self.number:
             raise ConcurrentRelease(f"{folder} went from release {self.number} to {live.number}; run the job again")
-        replace(self, number=self.number + 1).write(folder)
+        if live.number:
+            write_json(_earlier_manifest(folder, live.number), asdict(live))
+        now = dt.datetime.now(dt.timezone.utc).isoformat(timespec="microseconds")
+        replace(self, number=self.number + 1, published_at=now, restored_from=restored_from).write(folder)

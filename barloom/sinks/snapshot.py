@@ -2,7 +2,7 @@
 
 ::
 
-    RELEASE.json
+    RELEASE.json, releases/NUMBER.json
     history/edition=EDITION/quarter=2025-07-01/market=SH/code=600000/part-*.parquet
     recent/edition=EDITION/day=2025-09-05/part-*.parquet
 
@@ -16,7 +16,7 @@ as they came, by day, and go before history. A batch thus costs only its own bar
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from functools import lru_cache, reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
@@ -270,3 +270,26 @@ class Snapshot(StoredBars):
             .parquet(f"{self.folder}/{edition}", partitionBy=folders)
         )
         return (Edition(edition, *totals.get.values()),) if totals.get["records"] else ()
+
+
+@dataclass(frozen=True)
+class WorkingCopy(Snapshot):
+    """A snapshot on which jobs run as ever, but whose updates only add to its ``drafts``, which no reader sees."""
+
+    drafts: list[Manifest] = field(default_factory=list)
+
+    @classmethod
+    def of(cls, snapshot: Snapshot) -> WorkingCopy:
+        return cls(snapshot.spark, snapshot.folder, drafts=[snapshot.manifest])
+
+    @property
+    def manifest(self) -> Manifest:
+        return self.fixed or self.drafts[-1]
+
+    def publish(self) -> WorkingCopy:
+        self.drafts.append(self.manifest)
+        return replace(self, fixed=None)
+
+    def as_draft(self) -> Snapshot:
+        """All updates so far as one draft, whose ``publish`` does reach the readers."""
+        return Snapshot(self.spark, self.folder, self.manifest)

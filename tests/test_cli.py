@@ -57,6 +57,15 @@ def test_from_responses_to_a_remote_copy(spark, run, tmp_path, capsys):
     capsys.readouterr()
     assert run("backfill", "store dataset instruments responses calendars") == 0
     assert json.loads(capsys.readouterr().out) == {"days_filled": 1, "days_still_missing": 0, "bars_added": 1}
+    assert run("repair-units", "store dataset instruments calendars", "--with-reports") == 0
+    summary = json.loads(capsys.readouterr().out)
+    assert {"records": 3, "missing_intervals": 0, "update": {"repaired": 0}}.items() <= summary.items()
+    assert run("rollback", "dataset", "--to=1") == 0
+    assert json.loads(capsys.readouterr().out) == {"release": 5, "restored_from": 1}
+    assert run("releases", "dataset", "--last=3") == 0
+    assert [one["is_described"] for one in json.loads(capsys.readouterr().out)["releases"]] == [True, True, False]
+    assert run("unused", "dataset output", "--keep=5") == 0
+    assert json.loads(capsys.readouterr().out) == {"editions": 0, "bytes": 0}
 
     assert run("export", "store responses", *RANGE, "--codes", "600000.sse", "000001.SZ") == EXIT_PROBLEM
     assert "1 instruments failed" in capsys.readouterr().err
