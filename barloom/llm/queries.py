@@ -13,11 +13,12 @@ from barloom.llm.extraction import extract_main_text
 from barloom.llm.frames import stored
 from barloom.llm.infilling import Infilling, fill_in_middle, restored_text
 from barloom.llm.near_duplicates import Similarity, near_duplicate_groups
+from barloom.llm.ngram_hashes import HashedNgrams
 from barloom.llm.packing import pack_pieces
 from barloom.llm.pieces import decode_pieces, encode_pieces
 from barloom.llm.quality import quality_score, train_quality_model
 from barloom.llm.repeats import remove_repeats
-from barloom.llm.resampling import HashedNgrams, resample_towards
+from barloom.llm.resampling import resample_towards
 from barloom.llm.sharding import assign_shards, shard_of
 from barloom.llm.tokens import token_pieces
 from barloom.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls

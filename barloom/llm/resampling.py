@@ -9,68 +9,25 @@ The texts are scanned twice and never shuffled. Quickselect finds the last winne
 
 from __future__ import annotations
 
-import string
 from collections.abc import Iterator
-from dataclasses import dataclass
-from itertools import repeat
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.llm.arrays import CHUNK_BYTES, releasing_memory
+from barloom.llm.arrays import group_sums, releasing_memory
 from barloom.llm.draws import gumbel_noise
 from barloom.llm.frames import identified_texts, stored
+from barloom.llm.ngram_hashes import HashedNgrams
 from barloom.llm.quickselect import key_is, kth_smallest
 from barloom.operators.ordered import numbered
 from barloom.session import run_concurrently
 
 # Gains, weights and scores are integers, in these parts of a natural logarithm, so that sums are exact in any order.
 SCALE = 1000
-# One count and one gain per bucket are held by the driver and by every task: 32 MB each at most.
-MAX_BUCKETS = 1 << 22
-
-# Words consist of ASCII letters, which are lower-cased, digits and all other than ASCII. The rest turns into spaces.
-_SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
-_WORD_BYTES = bytes.maketrans(
-    string.ascii_uppercase.encode() + _SEPARATORS, string.ascii_lowercase.encode() + b" " * len(_SEPARATORS)
-)
-_ORDER = ["loss", "doc_id"]
-
-
-@dataclass(frozen=True)
-class HashedNgrams:
-    """Features are all runs of 1 to ``longest`` words, joined by a space. Their CRC-32 picks one of the ``buckets``."""
-
-    longest: int = 2
-    buckets: int = 10_000
-
-    def __post_init__(self) -> None:
-        if self.longest < 1 or not 1 <= self.buckets <= MAX_BUCKETS:
-            raise ValueError(f"n-grams need at least one word, and from 1 to {MAX_BUCKETS} buckets")
 
-    def of_text(self, text: bytes, block_bytes: int = CHUNK_BYTES) -> Iterator[tuple[int, np.ndarray]]:
-        """The number of words and the buckets of the features of a text, block by block.
-
-        A checksum is carried on from a run to the next longer one, so no run is ever spelled out.
-        """
-        text, start, carried = text.translate(_WORD_BYTES), 0, []
-        while start < len(text):
-            stop = text.find(b" ", start + block_bytes) % (len(text) + 1)
-            words = carried + text[start:stop].split()
-            checksums = list(map(crc32, words))
-            features = checksums[len(carried) :]
-            for before in range(1, self.longest):
-                checksums = list(map(crc32, words[before:], map(crc32, repeat(b" "), checksums)))
-                features += checksums[max(len(carried) - before, 0) :]
-            yield len(words) - len(carried), np.fromiter(features, np.uint32, len(features)) % self.buckets
-            start, carried = stop, words[max(len(words) + 1 - self.longest, 0) :]
-
-
-def _texts(batch: pa.RecordBatch) -> Iterator[bytes]:
-    return (text.as_py() or b"" for text in batch["text"])
+_ORDER = ["loss", "doc_id"]
 
 
 def bucket_counts(texts: DataFrame, ngrams: HashedNgrams) -> np.ndarray:
@@ -79,9 +36,9 @@ def bucket_counts(texts: DataFrame, ngrams: HashedNgrams) -> np.ndarray:
     @releasing_memory
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(ngrams.buckets, np.int64)
-        for text in (text for batch in batches for text in _texts(batch)):
-            for _, buckets in ngrams.of_text(text):
-                np.add.at(counts, buckets, 1)
+        for batch in batches:
+            for features in ngrams.of_texts(batch["text"]):
+                np.add.at(counts, features.buckets, 1)
         filled = np.flatnonzero(counts)
         yield pa.record_batch([filled, counts[filled]], ["bucket", "count"])
 
@@ -105,11 +62,11 @@ def importance_weights(docs: DataFrame, gains: np.ndarray, ngrams: HashedNgrams)
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words, features, totals = np.zeros((3, len(batch)), np.int64)
-            for row, text in enumerate(_texts(batch)):
-                for count, buckets in ngrams.of_text(text):
-                    words[row] += count
-                    features[row] += len(buckets)
-                    totals[row] += shared.value.take(buckets).sum()
+            for length, rows, buckets in ngrams.of_texts(batch["text"]):
+                offsets = np.searchsorted(rows, np.arange(len(batch) + 1))
+                words += np.diff(offsets) * (length == 1)
+                features += np.diff(offsets)
+                totals += group_sums(shared.value.take(buckets), offsets)
             columns = [batch["doc_id"], words, features, totals // np.maximum(features, 1)]
             yield pa.record_batch(columns, ["doc_id", "n_words", "n_features", "weight"])
 

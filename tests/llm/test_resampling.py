@@ -4,24 +4,30 @@ import random
 import re
 import zlib
 
+import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
+from barloom.llm.ngram_hashes import HashedNgrams
 from barloom.llm.queries import resampled_documents
 from barloom.llm.queries_sql import RESAMPLED_DOCUMENTS_SQL
 from barloom.llm.quickselect import kth_smallest
-from barloom.llm.resampling import HashedNgrams, resample_towards
+from barloom.llm.resampling import resample_towards
 from tests.llm.support import DOCS, prose, rows_of, sql_rows, write_texts
 
 
-@given(st.text("aZ9 ,_\0\x7fÉ😀"), st.integers(1, 4), st.integers(1, 30))
-def test_features_equal_spelled_out_runs_however_a_text_is_divided(text, longest, block_bytes):
-    words = re.findall(rb"[a-z0-9\x80-\xff]+", text.encode().lower())
-    runs = [b" ".join(words[at : at + n]) for n in range(1, longest + 1) for at in range(len(words) - n + 1)]
-    blocks = list(HashedNgrams(longest, 997).of_text(text.encode(), block_bytes))
-    assert sum(count for count, _ in blocks) == len(words)
-    assert sorted(b for _, buckets in blocks for b in buckets) == sorted(zlib.crc32(run) % 997 for run in runs)
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.none() | st.text("aZ9 ,_\0\x7fÉ😀")), st.integers(1, 4), st.integers(1, 30))
+@example([f"a {'b' * 1_200_000} c{' ' * 50}d", "e f", " ".join("g" * size for size in range(400))], 3, 20)
+def test_features_equal_spelled_out_runs_however_texts_are_divided(texts, longest, block_bytes):
+    expected = []
+    for row, text in enumerate(texts):
+        words = re.findall(rb"[a-z0-9\x80-\xff]+", (text or "").encode().lower())
+        runs = [words[at : at + n] for n in range(1, longest + 1) for at in range(len(words) - n + 1)]
+        expected += [(len(run), row, zlib.crc32(b" ".join(run)) % 997) for run in runs]
+    parts = HashedNgrams(longest, 997).of_texts(pa.array(texts, pa.string()), block_bytes)
+    assert sorted((n, *feature) for n, rows, buckets in parts for feature in zip(rows, buckets)) == sorted(expected)
 
 
 @pytest.mark.parametrize("pivots", [1, 32])
