@@ -1,11 +1,13 @@
 """A SentencePiece BPE model as arrays, which encode and decode whole batches of texts.
 
 After Kudo and Richardson, "SentencePiece: A simple and language independent subword tokenizer and detokenizer for
-Neural Text Processing" (2018). The ``sentencepiece`` package is used only to parse the model's file.
+Neural Text Processing" (2018). The ``sentencepiece`` package only parses the model's file and, if the model has
+rules for normalizing texts, applies those.
 """
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 from itertools import pairwise
 from pathlib import Path
@@ -13,9 +15,10 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
-from barloom.llm.arrays import CHUNK_BYTES, binary_array, changes, flat_bytes, offsets_of
+from barloom.llm.arrays import CHUNK_BYTES, binary_array, changes, flat_bytes, offsets_of, ranges
 from barloom.llm.piece_merges import MergeTable
 
 SPACE_MARK = "▁"
@@ -26,15 +29,13 @@ _STRAY_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), 0xFFFD)
 
 
 def _read_model(model_file: str) -> ModelProto:
-    model, kinds = ModelProto.FromString(Path(model_file).read_bytes()), ModelProto.SentencePiece
-    trainer, normalizer = model.trainer_spec, model.normalizer_spec
+    model = ModelProto.FromString(Path(model_file).read_bytes())
     unsupported = {
-        "another type than BPE": trainer.model_type != TrainerSpec.BPE,
-        "no byte fallback": not trainer.byte_fallback,
-        "normalization rules": normalizer.precompiled_charsmap or model.denormalizer_spec.precompiled_charsmap,
-        "rules for white space": normalizer.remove_extra_whitespaces or not normalizer.escape_whitespaces,
-        "spaces as suffixes": trainer.treat_whitespace_as_suffix,
-        "user-defined or unused pieces": any(one.type in (kinds.USER_DEFINED, kinds.UNUSED) for one in model.pieces),
+        "another type than BPE": model.trainer_spec.model_type != TrainerSpec.BPE,
+        "rules for decoded texts": model.denormalizer_spec.precompiled_charsmap,
+        "unescaped spaces": not model.normalizer_spec.escape_whitespaces,
+        "spaces as suffixes": model.trainer_spec.treat_whitespace_as_suffix,
+        "unused pieces": any(piece.type == piece.UNUSED for piece in model.pieces),
     }
     if found := [what for what, applies in unsupported.items() if applies]:
         raise ValueError(f"the model in {model_file} is not supported: it has {', '.join(found)}")
@@ -48,17 +49,24 @@ class PieceEncoder:
     ``symbols`` has the symbol of each code point: its piece's id or, if it has none, the code point plus the
     ``vocabulary_size``. A *word* is a stretch that no piece can reach out of. It ends wherever two neighbouring
     characters are neighbours in no piece, as ``joins`` tells by their numbers in ``letters``.
+
+    A user-defined piece, such as a mark for infilling, is never split or merged. It is replaced by one of the
+    ``stand_ins``, code points beyond Unicode that join nothing. ``byte_ids`` is None without byte fallback, and
+    ``normalizer`` if the model takes texts as they are.
     """
 
     merges: MergeTable
     symbols: np.ndarray
     letters: np.ndarray
     joins: np.ndarray
-    byte_ids: np.ndarray
+    stand_ins: dict[str, int]
+    byte_ids: np.ndarray | None
+    normalizer: SentencePieceProcessor | None
     vocabulary_size: int
     adds_space: bool
     begin_id: int
     end_id: int
+    unknown_id: int
 
     @classmethod
     def load(cls, model_file: str) -> PieceEncoder:
@@ -78,48 +86,79 @@ class PieceEncoder:
         if not ids.keys() >= set(alphabet):
             raise ValueError(f"the model in {model_file} has pieces whose characters are no pieces")
 
-        symbols = np.arange(_CODE_POINTS, dtype=np.int32) + len(pieces)
+        longest_first = sorted((one.piece for one in pieces if one.type == one.USER_DEFINED), key=len, reverse=True)
+        stand_ins = {text: point for point, text in enumerate(longest_first, _CODE_POINTS)}
+        symbols = np.arange(_CODE_POINTS + len(stand_ins), dtype=np.int32) + len(pieces)
         characters = {ord(text): place for text, place in ids.items() if len(text) == 1}
+        characters |= {point: all_ids[text] for text, point in stand_ins.items()}
         symbols[list(characters)] = list(characters.values())
-        letters = np.zeros(_CODE_POINTS, np.uint16)
+        letters = np.zeros(len(symbols), np.uint16)
         letters[list(map(ord, alphabet))] = np.arange(len(alphabet)) + 1
         joins = np.zeros((len(alphabet) + 1,) * 2, bool)
         for left, right in neighbours:
             joins[letters[ord(left)], letters[ord(right)]] = True
         for table in (symbols, letters):
             table[ord(" ")] = table[ord(SPACE_MARK)]
-        byte_ids = np.array([all_ids[f"<0x{byte:02X}>"] for byte in range(256)], np.int32)
-        settings = len(pieces), model.normalizer_spec.add_dummy_prefix, trainer.bos_id, trainer.eos_id
-        return cls(MergeTable.of(merges), symbols, letters, joins, byte_ids, *settings)
+        byte_ids = np.int32([all_ids[f"<0x{byte:02X}>"] for byte in range(256)]) if trainer.byte_fallback else None
+        rules = model.normalizer_spec
+        has_rules = rules.precompiled_charsmap or rules.remove_extra_whitespaces
+        normalizer = SentencePieceProcessor(model_proto=model.SerializeToString()) if has_rules else None
+        settings = len(pieces), rules.add_dummy_prefix, trainer.bos_id, trainer.eos_id, trainer.unk_id
+        return cls(MergeTable.of(merges), symbols, letters, joins, stand_ins, byte_ids, normalizer, *settings)
 
     def encode(self, texts: pa.Array, with_ends: bool = False) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts``, of which a null is empty, and the offsets between them."""
-        data, offsets = flat_bytes(texts)
-        sizes = pc.utf8_length(texts).fill_null(0).to_numpy()
-        if self.adds_space:
-            data, sizes = np.insert(data, offsets[:-1][sizes > 0], ord(" ")), sizes + (sizes > 0)
-        points = np.frombuffer(str(data, "utf-8").encode("utf-32-le"), "<u4")
-
+        points, bounds = self._code_points(texts)
         is_cut, letters = np.ones(len(points) + 1, bool), self.letters[points]
         is_cut[1:-1] = ~self.joins[letters[:-1], letters[1:]]
-        is_cut[offsets_of(sizes)] = True
+        is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         blocks = [*np.flatnonzero(changes(cuts[:-1] // (4 * CHUNK_BYTES))), len(cuts) - 1]
         parts = [self._encode_words(points, cuts[first : stop + 1]) for first, stop in pairwise(blocks)]
         words = pa.chunked_array(parts, pa.large_list(pa.int32())).combine_chunks()
 
-        ids, offsets = words.values.to_numpy(), words.offsets.to_numpy()[np.searchsorted(cuts, offsets_of(sizes))]
+        ids, offsets = words.values.to_numpy(), words.offsets.to_numpy()[np.searchsorted(cuts, bounds)]
+        if self.byte_ids is None:
+            # A run of unknown characters within a text is one unknown piece.
+            stays = np.append((ids != self.unknown_id) | changes(ids), True)
+            stays[offsets] = True
+            ids, offsets = ids[stays[:-1]], offsets_of(stays)[offsets]
         if not with_ends:
             return ids, offsets
         ends = np.tile([self.begin_id, self.end_id], len(texts))
         return np.insert(ids, np.repeat(offsets, 2)[1:-1], ends), offsets + 2 * np.arange(len(offsets))
 
+    def _code_points(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The code points and ``stand_ins`` of the normalized ``texts``, and the offsets between the texts."""
+        if self.normalizer is not None:
+            texts = pa.array(map(self.normalizer.normalize, texts.fill_null("").to_pylist()), pa.large_string())
+        data, offsets = flat_bytes(texts)
+        sizes = pc.utf8_length(texts).fill_null(0).to_numpy()
+        if self.adds_space and self.normalizer is None:
+            data, sizes = np.insert(data, offsets[:-1][sizes > 0], ord(" ")), sizes + (sizes > 0)
+        joined, bounds = str(data, "utf-8"), offsets_of(sizes)
+        points = np.frombuffer(joined.encode("utf-32-le"), "<u4")
+        if not self.stand_ins:
+            return points, bounds
+
+        pattern, joined = re.compile("|".join(map(re.escape, self.stand_ins))), joined.replace(" ", SPACE_MARK)
+        points, stays = points.copy(), np.ones(len(points), bool)
+        for start, stop in pairwise(bounds.tolist()):
+            for match in pattern.finditer(joined, start, stop):
+                points[match.start()] = self.stand_ins[match[0]]
+                stays[match.start() + 1 : match.end()] = False
+        return points[stays], offsets_of(stays)[bounds]
+
     def _encode_words(self, points: np.ndarray, cuts: np.ndarray) -> pa.Array:
         """The ids of each word between ``cuts``. Equal words are merged once."""
         words = binary_array(points[cuts[0] : cuts[-1]], points.itemsize * (cuts - cuts[0])).dictionary_encode()
         data, offsets = flat_bytes(words.dictionary)
         tokens, offsets = self.merges.merge(self.symbols[data.view(points.dtype)], offsets // points.itemsize)
 
+        if self.byte_ids is None:
+            ids = np.where(tokens < self.vocabulary_size, tokens, self.unknown_id)
+            return pa.LargeListArray.from_arrays(offsets, ids).take(words.indices)
+
         # A character without a piece is spelled in its UTF-8 bytes.
         is_unknown, widths = tokens >= self.vocabulary_size, np.ones(len(tokens), np.int64)
         unknown = (tokens[is_unknown] - self.vocabulary_size).astype(points.dtype)
@@ -131,10 +170,13 @@ class PieceEncoder:
 
 @dataclass(frozen=True)
 class PieceDecoder:
-    """Turns ids into texts. ``surfaces`` has the bytes of each id, and then the same for an id that opens a text."""
+    """Turns ids into texts. ``surfaces`` has the bytes of each id, and then the same for an id that opens a text.
+
+    An id ``is_blank`` if the text has still not begun after it: a control id, or a space that the model trims.
+    """
 
     surfaces: pa.Array
-    is_control: np.ndarray
+    is_blank: np.ndarray
 
     @classmethod
     def load(cls, model_file: str) -> PieceDecoder:
@@ -143,22 +185,23 @@ class PieceDecoder:
         def surface(piece: ModelProto.SentencePiece, dropped: str) -> bytes:
             if piece.type == piece.BYTE:
                 return bytes.fromhex(piece.piece[3:5])
-            if piece.type == piece.NORMAL:
+            if piece.type in (piece.NORMAL, piece.USER_DEFINED):
                 return piece.piece.removeprefix(dropped).replace(SPACE_MARK, " ").encode()
             return model.trainer_spec.unk_surface.encode() if piece.type == piece.UNKNOWN else b""
 
-        added = SPACE_MARK if model.normalizer_spec.add_dummy_prefix else ""
+        trims = model.normalizer_spec.remove_extra_whitespaces
+        added = SPACE_MARK if model.normalizer_spec.add_dummy_prefix or trims else ""
         surfaces = [surface(piece, dropped) for dropped in ("", added) for piece in model.pieces]
-        is_control = np.array([piece.type == piece.CONTROL for piece in model.pieces])
-        return cls(pa.array(surfaces, pa.large_binary()), is_control)
+        is_blank = [piece.type == piece.CONTROL or (trims and piece.piece == SPACE_MARK) for piece in model.pieces]
+        return cls(pa.array(surfaces, pa.large_binary()), np.array(is_blank))
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
         """The text of the ids between each two ``offsets``; null if one of them is not in the vocabulary."""
-        is_foreign = ids >= len(self.is_control)
+        is_foreign = ids >= len(self.is_blank)
         entries = np.where(is_foreign, 0, ids)
-        visible = np.append(np.flatnonzero(~self.is_control[entries]), len(ids))
+        visible = np.append(np.flatnonzero(~self.is_blank[entries]), len(ids))
         openers = visible[np.searchsorted(visible, offsets[:-1])]
-        entries[openers[openers < offsets[1:]]] += len(self.is_control)
+        entries[ranges(offsets[:-1], np.minimum(openers + 1, offsets[1:]) - offsets[:-1])] += len(self.is_blank)
         data, byte_offsets = flat_bytes(self.surfaces.take(entries))
         spelled = binary_array(data, byte_offsets[offsets])
         try:

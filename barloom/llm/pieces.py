@@ -3,8 +3,8 @@
 The model is broadcast as arrays whose size depends on its vocabulary alone. Tasks work on whole batches, and nothing
 is shuffled. Ids are little-endian 32-bit integers in one binary value, as in ``barloom.llm.tokens``.
 
-The model must use byte fallback and leave texts as they are, as those of current language models do. Any other is
-refused. Only the application's own machine reads ``model_file``.
+The model may normalize texts, have user-defined pieces and do without byte fallback. Models of another type than BPE
+and a few rare options are refused by name. Only the application's own machine reads ``model_file``.
 """
 
 from __future__ import annotations

@@ -12,10 +12,11 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from sentencepiece import SentencePieceProcessor
-from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
+from sentencepiece.sentencepiece_model_pb2 import ModelProto, NormalizerSpec, TrainerSpec
 
 from barloom.llm.arrays import offsets_of
+from barloom.llm.infilling import Infilling, fill_in_middle
 from barloom.llm.piece_merges import MergeTable
 from barloom.llm.piece_model import PieceDecoder, PieceEncoder
 from barloom.llm.pieces import ID_TYPE, decode_pieces, encode_pieces
@@ -56,6 +57,8 @@ def packed(ids):
 def altered_model(model_file, tmp_path, change):
     model = ModelProto.FromString(Path(model_file).read_bytes())
     model.MergeFrom(ModelProto(**change))
+    if not model.trainer_spec.byte_fallback:
+        del model.pieces[3:259]
     (tmp_path / "model").write_bytes(model.SerializeToString())
     return str(tmp_path / "model")
 
@@ -140,12 +143,61 @@ def test_a_model_without_a_leading_space(model_file, tmp_path):
     assert PieceDecoder.load(path).decode(*encoded).to_pylist() == library.decode(library.encode(texts))
 
 
+def user_defined(*texts):
+    return {"pieces": [{"piece": text, "type": ModelProto.SentencePiece.USER_DEFINED} for text in texts]}
+
+
+def normalizing(rule, **options):
+    spec = NormalizerSpec.FromString(SentencePieceNormalizer(rule_name=rule).serialized_normalizer_spec())
+    return {"normalizer_spec": {"precompiled_charsmap": spec.precompiled_charsmap, **options}}
+
+
+MARKS = user_defined("<P>", "<P><S>", "▁<M>", "eethe", "\n\n", "ﬁ!")
+NO_FALLBACK = {"trainer_spec": {"byte_fallback": False}}
+OTHER_MODELS = {
+    "marks": MARKS,
+    "no_fallback": NO_FALLBACK,
+    "trimmed": {"normalizer_spec": {"remove_extra_whitespaces": True, "add_dummy_prefix": False}},
+    "case_folded": normalizing("nfkc_cf"),
+    "all_at_once": MARKS | NO_FALLBACK | normalizing("nmt_nfkc", remove_extra_whitespaces=True),
+}
+
+
+@pytest.mark.parametrize("kind", OTHER_MODELS)
+def test_other_options_of_a_model_work_as_in_the_library(model_file, tmp_path, kind):
+    path, rng = altered_model(model_file, tmp_path, OTHER_MODELS[kind]), random.Random(kind)
+    parts = [*ODD_TEXTS[1:], "<P>", "<S>", "<M>", "<P", ">", "the", "e", "\n", "ﬁ", "!", "Ａ①", "\u0301", "\U0010fffe"]
+    texts = [*parts, *("".join(rng.choices(parts, k=rng.randrange(12))) for _ in range(2000))]
+    library = SentencePieceProcessor(model_file=path)
+    rows = library.encode(texts, add_bos=True, add_eos=True)
+    assert as_lists(*PieceEncoder.load(path).encode(pa.array([None, *texts]), with_ends=True)) == [[1, 2], *rows]
+
+    ids = [0, 1, 2, 35, 230, *library.piece_to_id(["▁", "▁▁", "▁the"]), *range(len(library) - 6, len(library))]
+    rows += [rng.choices(ids, k=rng.randint(1, 6)) for _ in range(2000)]
+    flat = np.array([n for row in rows for n in row], ID_TYPE), offsets_of([len(row) for row in rows])
+    assert PieceDecoder.load(path).decode(*flat).to_pylist() == library.decode(rows)
+
+
+def test_each_infilling_mark_is_one_id_under_a_normalizing_model(spark, model_file, tmp_path):
+    spec = Infilling(percent=100, unit="character")
+    change = user_defined(*spec.marks) | NO_FALLBACK | normalizing("nmt_nfkc", remove_extra_whitespaces=True)
+    path = altered_model(model_file, tmp_path, change)
+    library = SentencePieceProcessor(model_file=path)
+    docs = fill_in_middle(spark.createDataFrame(list(enumerate(ODD_TEXTS)), DOCS), spec)
+    rows = decode_pieces(encode_pieces(docs.selectExpr("form", "output AS text"), path), path).collect()
+    assert len(rows) == len(ODD_TEXTS)
+    for row in rows:
+        ids = library.encode(row.text, add_bos=True, add_eos=True)
+        assert (row.ids, row.decoded) == (packed(ids), library.decode(ids))
+        assert [ids.count(library.piece_to_id(mark)) for mark in spec.marks] == 3 * [row.form != "plain"]
+
+
 @pytest.mark.parametrize(
     "change",
     [
         {"trainer_spec": {"model_type": TrainerSpec.UNIGRAM}},
-        {"trainer_spec": {"byte_fallback": False}},
-        {"normalizer_spec": {"remove_extra_whitespaces": True}},
+        {"trainer_spec": {"treat_whitespace_as_suffix": True}},
+        {"normalizer_spec": {"escape_whitespaces": False}},
     ],
 )
 def test_other_kinds_of_model_are_refused(model_file, tmp_path, change):
