@@ -17,7 +17,7 @@ from barloom.jobs.release import REFUSED_EMPTY, REFUSED_FAILURES, ReleaseSpec, p
 from barloom.jobs.result import JobResult
 from barloom.schemas import INSTRUMENT
 from barloom.sinks.editions import time_stamp
-from barloom.sinks.manifest import EARLIER_MANIFESTS, MANIFEST_FILE
+from barloom.sinks.manifest import EARLIER_MANIFESTS, HISTORY, MANIFEST_FILE
 from barloom.sinks.snapshot import Snapshot, WorkingCopy
 from barloom.sources.folders import FOOTER, FileSource
 from barloom.storage import exists
@@ -107,13 +107,25 @@ def roll_back(spark: SparkSession, dataset: str, asset: str | None = None, numbe
 def _manifests(live: Release) -> DataFrame:
     paths = [f"{live.snapshot.folder}/{name}" for name in (MANIFEST_FILE, EARLIER_MANIFESTS)]
     manifests = live.snapshot.spark.read.json(list(filter(exists, paths)), _MANIFEST_SCHEMA, multiLine=True)
-    # A writer that stopped just before its switch has left the live release among the earlier ones too.
+    # The live release lies in both places, and a writer that stopped just before its switch has left a later one.
     return manifests.withColumn("documents", F.map_values("documents")).distinct()
 
 
+def _published_manifests(live: Release) -> DataFrame:
+    return _manifests(live).where(F.col("number") <= live.snapshot.release_no)
+
+
+def _history_published_at(live: Release) -> str:
+    """Since when all releases have had the live history."""
+    manifests, folders = _published_manifests(live), "/".join(one.folder for one in live.snapshot.manifest.history)
+    others = manifests.where(F.array_join("history.folder", "/") != folders)
+    last_other = others.select(F.max("number")).first()[0] or 0
+    return manifests.where(F.col("number") > last_other).select(F.min("published_at")).first()[0]
+
+
 def release_history(spark: SparkSession, dataset: str, asset: str | None = None) -> DataFrame:
     """Each release of an asset: when it went live, what it restored, its editions, and whether its reports fit."""
-    return _manifests(_live(spark, dataset, asset)).selectExpr(
+    return _published_manifests(_live(spark, dataset, asset)).selectExpr(
         "number AS release_no",
         "published_at",
         "restored_from",
@@ -128,6 +140,7 @@ def unused_editions(spark: SparkSession, dataset: str, asset: str | None = None,
 
     These may be removed, which is left to the caller. Age alone does not tell: the live release reads old quarters
     from the edition that first held them. An edition begun since the last release may be a draft, and is not listed.
+    Nor is history begun since history last changed, as a settlement still goes live after a stream's later batches.
     """
     if keep < 1:
         raise ValueError("the live release must be kept")
@@ -139,8 +152,10 @@ def unused_editions(spark: SparkSession, dataset: str, asset: str | None = None,
     documents = (report_folder(dataset, name, asset).removeprefix(f"{dataset}/") for name in _DOCUMENTS)
     files = FileSource(spark, dataset).under(live.data_path, *documents).read()
     folder, begun = (captured("path", f"(.*?({EDITION_NAME}))/.*", group) for group in (1, 2))
+    times = _history_published_at(live), live.snapshot.manifest.published_at
+    rewritten, released = (time_stamp(dt.datetime.fromisoformat(time)) for time in times)
     return (
-        files.where(begun < time_stamp(dt.datetime.fromisoformat(live.snapshot.manifest.published_at)))
+        files.where(begun < F.when(folder.startswith(f"{live.data_path}/{HISTORY}/"), rewritten).otherwise(released))
         .groupBy(folder.alias("folder"))
         .agg(F.count("*").alias("files"), F.sum("size_bytes").alias("size_bytes"))
         .join(needed, "folder", "left_anti")

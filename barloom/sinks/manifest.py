@@ -3,7 +3,8 @@
 Everything that it names is written once and never changed. Replacing this file is therefore the only step of a
 release that readers can notice, and a job that stops anywhere leaves them wholly on one release or the other.
 
-The manifest of each earlier release is kept in ``releases/``, so a reader can stay on a release by its number.
+Each release's manifest is first created in ``releases/`` under its number, which only one writer can do. So no update
+is lost to another in the same instant, and a reader can stay on a release by its number.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from collections.abc import Mapping
 from dataclasses import asdict, dataclass, field, replace
 
 from barloom.schemas import SCHEMA_VERSION
-from barloom.storage import read_json, write_json
+from barloom.storage import create_json, exists, read_json, write_json
 
 MANIFEST_FILE, EARLIER_MANIFESTS = "RELEASE.json", "releases"
 HISTORY, RECENT = "history", "recent"
@@ -24,10 +25,21 @@ class ConcurrentRelease(RuntimeError):
     """Another writer published while this release was being prepared."""
 
 
-def _earlier_manifest(folder: str, number: int) -> str:
+def _numbered_path(folder: str, number: int) -> str:
     return f"{folder}/{EARLIER_MANIFESTS}/{number:09}.json"
 
 
+def _switch_to_newest(folder: str, number: int) -> int:
+    """Make each release after ``number`` live in turn, and return the last number.
+
+    Looking again after every switch means that a slow writer never leaves readers behind a faster one's release.
+    """
+    while (fields := read_json(_numbered_path(folder, number + 1))) is not None:
+        write_json(f"{folder}/{MANIFEST_FILE}", fields)
+        number += 1
+    return number
+
+
 @dataclass(frozen=True)
 class Edition:
     """The bars of one write, in ``folder`` beside the manifest, with the totals observed while they were written."""
@@ -64,7 +76,7 @@ class Manifest:
         """The live release of the snapshot in ``folder``, or else the one of this ``number``, if there is one."""
         fields = read_json(f"{folder}/{MANIFEST_FILE}")
         if fields is not None and number not in (None, fields["number"]):
-            fields = read_json(_earlier_manifest(folder, number))
+            fields = read_json(_numbered_path(folder, number)) if number < fields["number"] else None
         if fields is None:
             return None
         return cls(**fields | {tier: tuple(Edition(**one) for one in fields[tier]) for tier in (HISTORY, RECENT)})
@@ -82,11 +94,25 @@ class Manifest:
         write_json(f"{folder}/{MANIFEST_FILE}", asdict(self))
 
     def publish(self, folder: str, restored_from: int | None = None) -> None:
-        """Make this draft the next release, unless that would undo one that was published in the meantime."""
+        """Make this draft the next release, unless that would undo one that was published in the meantime.
+
+        A writer that stopped after taking the next number has left a whole release, which then goes live instead.
+        """
         live = Manifest.read(folder) or Manifest()
-        if live.number != self.number:
-            raise ConcurrentRelease(f"{folder} went from release {self.number} to {live.number}; run the job again")
-        if live.number:
-            write_json(_earlier_manifest(folder, live.number), asdict(live))
+        # An uploaded copy has its live manifest only.
+        if live.number and not exists(kept := _numbered_path(folder, live.number)):
+            create_json(kept, asdict(live))
         now = dt.datetime.now(dt.timezone.utc).isoformat(timespec="microseconds")
-        replace(self, number=self.number + 1, published_at=now, restored_from=restored_from).write(folder)
+        fields = asdict(replace(self, number=self.number + 1, published_at=now, restored_from=restored_from))
+        is_first = live.number == self.number and create_json(_numbered_path(folder, self.number + 1), fields)
+        newest = _switch_to_newest(folder, live.number)
+        if not is_first:
+            raise ConcurrentRelease(f"{folder} went from release {self.number} to {newest}; run the job again")
+
+    def batches_since(self, earlier: Manifest, folder: str) -> tuple[Edition, ...]:
+        """The recent editions added since an ``earlier`` release, provided that bars were changed in no other way."""
+        between = (Manifest.read(folder, number) for number in range(earlier.number + 1, self.number))
+        for later in (*between, self):
+            if not later or (later.history, later.recent[: len(earlier.recent)]) != (earlier.history, earlier.recent):
+                raise ConcurrentRelease(f"{folder} was rewritten after release {earlier.number}; run the job again")
+        return self.recent[len(earlier.recent) :]

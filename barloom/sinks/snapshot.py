@@ -16,6 +16,8 @@ as they came, by day, and go before history. A batch thus costs only its own bar
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from contextlib import suppress
 from dataclasses import dataclass, field, replace
 from functools import lru_cache, reduce
 
@@ -28,7 +30,7 @@ from barloom.schemas import BAR_KEY, INSTRUMENT, PUBLIC_COLUMNS, PUBLIC_SCHEMA,
 from barloom.session import broadcast_if_small, file_tasks, materialize
 from barloom.sinks.editions import POINTER, time_stamp
 from barloom.sinks.files import ROW_GROUP_ROWS
-from barloom.sinks.manifest import HISTORY, RECENT, ZSTD_LEVEL, Edition, Manifest
+from barloom.sinks.manifest import HISTORY, RECENT, ZSTD_LEVEL, ConcurrentRelease, Edition, Manifest
 from barloom.sinks.plain_tree import PlainTree
 from barloom.sinks.stored_bars import StoredBars, path_names, storable
 from barloom.sources.folders import FileSource, scanned_path, shared_listing
@@ -36,6 +38,8 @@ from barloom.storage import exists
 
 # Recent batches are settled when there are this many: about once a session, at a batch a minute.
 RECENT_BATCHES = 240
+# A batch or a settlement that other writers overtake this often gives up.
+PUBLISH_ATTEMPTS = 10
 
 # The market of the instruments whose names are not fit for a path. No plain name starts like this.
 _OTHER_MARKET = "_other"
@@ -59,6 +63,14 @@ def without_superseded(files: DataFrame) -> DataFrame:
     return files.withColumn("is_newest", edition == newest).where("is_newest").drop("is_newest")
 
 
+def _retried(publish: Callable[[], None]) -> None:
+    """Run ``publish``, which builds on the release that is live when it starts, until nobody overtakes it."""
+    for _ in range(PUBLISH_ATTEMPTS - 1):
+        with suppress(ConcurrentRelease):
+            return publish()
+    return publish()
+
+
 def _quarter(time: Column | str) -> Column:
     return F.trunc(F.to_date(time), "quarter")
 
@@ -187,18 +199,38 @@ class Snapshot(StoredBars):
         return release._with_history(release._by_partition(bars))
 
     def upsert_recent(self, incoming: DataFrame) -> None:
-        """Publish distinct bars as recent ones, without reading any. Every ``RECENT_BATCHES`` are settled together."""
-        release = self.pinned()
+        """Publish distinct bars as recent ones, without reading any. Every ``RECENT_BATCHES`` are settled together.
+
+        A batch that another writer overtakes is written again on top of that release, so a stream outlives other jobs.
+        """
         days = storable(incoming).withColumn("day", F.to_date("timestamp")).hint("rebalance", "day")
-        if written := release._write(RECENT, days, ["day"], ["exchange", "symbol", "timestamp"]):
-            release.amended(recent=release.manifest.recent + written).publish()
-        if len(release.manifest.recent + written) >= RECENT_BATCHES:
-            self.settle()
+
+        def publish() -> None:
+            live = self.pinned()
+            if written := live._write(RECENT, days, ["day"], ["exchange", "symbol", "timestamp"]):
+                live.amended(recent=live.manifest.recent + written).publish()
+
+        _retried(publish)
+        if len(self.manifest.recent) >= RECENT_BATCHES:
+            # Whoever rewrote history meanwhile has dealt with the recent bars, or else the next batch does.
+            with suppress(ConcurrentRelease):
+                self.settle()
 
     def settle(self) -> None:
-        """Merge the recent bars into history. Readers get the same bars, from fewer files and without a join."""
-        if self.manifest.recent:
-            self.stage_upsert(self.spark.read.schema(PUBLIC_SCHEMA).parquet()).publish()
+        """Merge the recent bars into history. Readers get the same bars, from fewer files and without a join.
+
+        A stream may go on meanwhile: the batches that it adds stay recent. Any other change of bars is a conflict.
+        """
+        start = self.pinned()
+        if not start.manifest.recent:
+            return
+        history = start.stage_upsert(self.spark.read.schema(PUBLIC_SCHEMA).parquet()).manifest.history
+
+        def publish() -> None:
+            live = self.pinned()
+            live.amended(history=history, recent=live.manifest.batches_since(start.manifest, self.folder)).publish()
+
+        _retried(publish)
 
     def _folders(self) -> dict[str, Column]:
         """The partition columns of history, as they follow from a bar's key."""

@@ -37,9 +37,10 @@ def storable(bars: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class StoredBars(ABC):
-    """A ``folder`` of bars in the public schema, which takes one writer at a time. Reading never writes there.
+    """A ``folder`` of bars in the public schema. Reading never writes there.
 
-    A change is first staged, which nobody else sees, and then published.
+    A change is first staged, which nobody else sees, and then published. A layout without releases takes one writer
+    at a time.
     """
 
     spark: SparkSession

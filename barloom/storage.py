@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import errno
 import json
+import os
 import posixpath
 import re
 import uuid
@@ -14,6 +16,8 @@ from pyspark.sql import SparkSession
 # Hadoop URI schemes that Arrow knows by another name.
 ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 DRAFT_SUFFIX = ".draft"
+# A hard link fails like this if its name is taken, or if the mounted folder has no links.
+_NOT_LINKED = (errno.EEXIST, errno.EPERM, errno.ENOTSUP, errno.ENOSYS)
 
 
 def qualified(path: str) -> str:
@@ -70,14 +74,48 @@ def read_text(path: str) -> str | None:
         return stream.read().decode("utf-8-sig")
 
 
-def write_text(path: str, text: str) -> None:
-    """Write a small file. A reader sees either the earlier text or the new one."""
-    system, location = locate(path)
+def _write_draft(system: fs.FileSystem, location: str, text: str) -> str:
     draft = draft_beside(location)
     system.create_dir(posixpath.dirname(location))
     with system.open_output_stream(draft) as stream:
         stream.write(text.encode())
-    system.move(draft, location)
+    return draft
+
+
+def write_text(path: str, text: str) -> None:
+    """Write a small file. A reader sees either the earlier text or the new one."""
+    system, location = locate(path)
+    system.move(_write_draft(system, location, text), location)
+
+
+def _rename_unless_taken(name: str, path: str) -> bool:
+    """Rename the file ``name`` beside ``path`` through Hadoop, which unlike Arrow replaces no remote file."""
+    spark = SparkSession.active()
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+    target = hadoop_path(path)
+    system = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    return not system.exists(target) and system.rename(hadoop_path(target.getParent(), name), target)
+
+
+def create_text(path: str, text: str) -> bool:
+    """Write a small file, whole, unless there is one, and tell whether this call did.
+
+    Of several calls at once exactly one succeeds, provided the storage has hard links or an atomic rename.
+    """
+    system, location = locate(path)
+    draft = _write_draft(system, location, text)
+    try:
+        if isinstance(system, fs.LocalFileSystem):
+            try:
+                os.link(draft, location)
+                return True
+            except OSError as error:
+                if error.errno not in _NOT_LINKED:
+                    raise
+        return _rename_unless_taken(posixpath.basename(draft), path)
+    finally:
+        if system.get_file_info(draft).is_file:
+            system.delete_file(draft)
 
 
 def read_json(path: str) -> Any:
@@ -86,5 +124,13 @@ def read_json(path: str) -> Any:
     return None if text is None else json.loads(text)
 
 
+def _json_text(value: Any) -> str:
+    return json.dumps(value, indent=2, default=str) + "\n"
+
+
 def write_json(path: str, value: Any) -> None:
-    write_text(path, json.dumps(value, indent=2, default=str) + "\n")
+    write_text(path, _json_text(value))
+
+
+def create_json(path: str, value: Any) -> bool:
+    return create_text(path, _json_text(value))

@@ -54,14 +54,16 @@ def test_a_stop_after_any_write_leaves_readers_wholly_on_one_release(spark, tmp_
 
         def write_and_copy(*arguments, **options):
             with one_at_a_time:
-                write(*arguments, **options)
+                result = write(*arguments, **options)
                 stops.append(shutil.copytree(dataset, f"{tmp_path}/stop{len(stops)}"))
+                return result
 
         return write_and_copy
 
     for name in ("parquet", "csv", "json", "save"):
         monkeypatch.setattr(DataFrameWriter, name, stopping(getattr(DataFrameWriter, name)))
-    monkeypatch.setattr(storage, "write_text", stopping(storage.write_text))
+    for name in ("write_text", "create_text"):
+        monkeypatch.setattr(storage, name, stopping(getattr(storage, name)))
     for close, reuse in ((2.0, False), (3.0, True)):
         earlier = len(stops)
         releases.append(release(close, reuse))
