@@ -166,7 +166,7 @@ OTHER_MODELS = {
 @pytest.mark.parametrize("kind", OTHER_MODELS)
 def test_other_options_of_a_model_work_as_in_the_library(model_file, tmp_path, kind):
     path, rng = altered_model(model_file, tmp_path, OTHER_MODELS[kind]), random.Random(kind)
-    parts = [*ODD_TEXTS[1:], "<P>", "<S>", "<M>", "<P", ">", "the", "e", "\n", "ﬁ", "!", "Ａ①", "\u0301", "\U0010fffe"]
+    parts = [*ODD_TEXTS[1:], "<P>", "<S>", "<M>", "<P", ">", "the", *"e\nﬁ!", "Ａ①", "\u0301", "\U0010fffe"]
     texts = [*parts, *("".join(rng.choices(parts, k=rng.randrange(12))) for _ in range(2000))]
     library = SentencePieceProcessor(model_file=path)
     rows = library.encode(texts, add_bos=True, add_eos=True)
