@@ -38,7 +38,7 @@ def public_file_states(store_files: DataFrame, published: DataFrame) -> DataFram
     form = rf"{PUBLIC_ROOT}/data/[^/]+/([^/]+)/([^/]+)\.parquet"
     partition = r"/history/edition=[^/]+(?:/quarter=[^/]+)?/market=([^/]+)/code=([^/]+)/part-[^/]+(?=\.parquet)"
     unpartitioned = F.regexp_replace("path", partition, "/$1/$2")
-    of_no_instrument = r"RELEASE\.json|history/edition=[^/]+/_SUCCESS|recent/edition=.*"
+    of_no_instrument = r"RELEASE\.json|releases/[0-9]{9}\.json|history/edition=[^/]+/_SUCCESS|recent/edition=.*"
     is_bookkeeping = matches("path", f"{PUBLIC_ROOT}/data/[^/]+/(?:{of_no_instrument})")
 
     def flagged(instruments: DataFrame, flag: str) -> DataFrame:
