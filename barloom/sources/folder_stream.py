@@ -1,70 +1,108 @@
-"""A stream of the files that appear in a folder or are rewritten there, as a Python data source.
+"""Streams of the files that appear in a folder or are rewritten there, on Python data sources.
 
-Spark's own file source reads a name only once, whatever becomes of the file, and skips names that start with an
-underscore or a dot. This one reports each version of each file, whatever its name and however old its time.
+Spark's own file source reads a name only once, whatever becomes of the file, skips names that start with an
+underscore or a dot, and lists a whole tree on the driver. These report each version of each file, whatever its name
+and however old its time, and Spark's state store drops the versions that it has seen before.
 
-The folder's entries are dealt into buckets by name. An offset is a checksum of each bucket's names, sizes and times,
-so it stays small and lies wholly in the checkpoint. A batch lists the buckets whose checksum has changed, and Spark's
-state store drops the versions that it has seen before.
+In a flat folder, the files are dealt into buckets by name. An offset is a checksum of each bucket's names, sizes and
+times, so it stays small and lies wholly in the checkpoint. A batch holds the buckets whose checksum has changed.
+
+A tree may be too large to be listed in one place. Each batch deals its top-level entries out to tasks, which list them
+and pass on one checksum each. Only the files of the entries with a new checksum are shuffled. A large tree gets such
+a batch at every trigger, and a small one only when the checksum of all its files has changed.
 """
 
 from __future__ import annotations
 
-import hashlib
+import time
 import zlib
 from collections import Counter
-from collections.abc import Container, Iterator
+from collections.abc import Iterator
+from functools import reduce
+from itertools import islice
+from operator import xor
 
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
-from barloom.session import file_tasks
-from barloom.sources.folders import LISTING_SCHEMA, listed
+from barloom.sources.folders import (
+    LISTING_SCHEMA,
+    Record,
+    entry_checksums,
+    files_at_or_below,
+    listed,
+    version_hash,
+    walk,
+)
 from barloom.storage import locate, qualified
 
 BUCKETS = 1024
+# Listing this many files takes less time than an empty batch.
+SMALL_TREE_FILES = 20_000
 
 Offset = dict[str, int]
 
 
 class _FolderReader(DataSourceStreamReader):
-    def __init__(self, uri: str, recursive: bool, tasks: int) -> None:
-        self.uri, self.recursive, self.tasks = uri, recursive, tasks
+    def __init__(self, uri: str) -> None:
+        self.uri = uri
 
-    def _files(self, buckets: Container[str] | None = None) -> Iterator[tuple[str, tuple]]:
-        """The bucket and row of each file, in some ``buckets`` or all. Subfolders of other buckets aren't listed."""
+    def _entries(self) -> tuple[list[fs.FileInfo], str]:
+        """What lies directly in the folder, and the folder's path on its file system."""
         system, root = locate(self.uri)
-        for entry in system.get_file_info(fs.FileSelector(root, allow_not_found=True)):
-            bucket = str(zlib.crc32(entry.base_name.encode()) % BUCKETS)
-            if buckets is None or bucket in buckets:
-                below = fs.FileSelector(entry.path, allow_not_found=True, recursive=True)
-                goes_down = self.recursive and entry.type == fs.FileType.Directory
-                for info in system.get_file_info(below) if goes_down else [entry]:
-                    if info.is_file:
-                        yield bucket, tuple(listed(info, root).values())
+        return system.get_file_info(fs.FileSelector(root, allow_not_found=True)), root
 
     def initialOffset(self) -> Offset:
         return {}
 
+
+class _ChangeReader(_FolderReader):
+    def _files(self) -> Iterator[tuple[str, Record]]:
+        entries, root = self._entries()
+        for entry in entries:
+            if entry.is_file:
+                yield str(zlib.crc32(entry.base_name.encode()) % BUCKETS), listed(entry, root)
+
     def latestOffset(self) -> Offset:
         checksums = Counter()
-        for bucket, row in self._files():
-            checksums[bucket] ^= int(hashlib.sha256("/".join(map(str, row)).encode()).hexdigest()[:15], 16)
+        for bucket, file in self._files():
+            checksums[bucket] ^= version_hash(file)
         return dict(sorted(checksums.items()))
 
     def partitions(self, start: Offset, end: Offset) -> list[InputPartition]:
-        changed = [bucket for bucket, checksum in end.items() if start.get(bucket) != checksum]
         # A flat folder is listed whole whichever buckets are wanted, so more tasks would only repeat that.
-        tasks = max(min(self.tasks, len(changed)), 1) if self.recursive else 1
-        return [InputPartition(frozenset(changed[task::tasks])) for task in range(tasks)]
+        return [InputPartition({bucket for bucket, checksum in end.items() if start.get(bucket) != checksum})]
 
     def read(self, partition: InputPartition) -> Iterator[tuple]:
-        return (row for _, row in self._files(partition.value))
+        return (tuple(file.values()) for bucket, file in self._files() if bucket in partition.value)
+
+
+class _EntryReader(_FolderReader):
+    def __init__(self, uri: str, small_files: int) -> None:
+        super().__init__(uri)
+        self.small_files, self.is_large = small_files, False
+
+    def latestOffset(self) -> Offset:
+        if not self.is_large:
+            (entries, root), (system, _) = self._entries(), locate(self.uri)
+            files = (file for entry in entries for file in walk(system, root, entry.base_name))
+            hashes = [version_hash(file) for file in islice(files, self.small_files + 1)]
+            if len(hashes) <= self.small_files:
+                return {"checksum": reduce(xor, hashes, 0)}
+            self.is_large = True
+        return {"looked_at": time.time_ns()}
+
+    def partitions(self, start: Offset, end: Offset) -> list[InputPartition]:
+        return [InputPartition(None)]
+
+    def read(self, partition: InputPartition) -> Iterator[tuple]:
+        entries, _ = self._entries()
+        return ((entry.base_name,) for entry in entries)
 
 
 class FolderChanges(DataSource):
-    """The files of a ``folder`` whose bucket has changed. The options ``recursive`` and ``tasks`` must be given too."""
+    """The files directly in a ``folder`` whose bucket has changed."""
 
     @classmethod
     def name(cls) -> str:
@@ -74,14 +112,40 @@ class FolderChanges(DataSource):
         return LISTING_SCHEMA
 
     def streamReader(self, schema: object) -> DataSourceStreamReader:
-        return _FolderReader(self.options["folder"], self.options["recursive"] == "true", int(self.options["tasks"]))
+        return _ChangeReader(self.options["folder"])
+
+
+class FolderEntries(DataSource):
+    """The names of the files and folders directly in a ``folder``, whenever anything below it may have changed.
 
+    That is at every trigger once it holds more than ``small_files``.
+    """
 
-def file_versions(spark: SparkSession, folder: str, *, recursive: bool = False) -> DataFrame:
-    """A stream with a row in the ``LISTING_SCHEMA`` for each file that appears in ``folder``, and each rewrite."""
-    spark.dataSource.register(FolderChanges)
+    @classmethod
+    def name(cls) -> str:
+        return "folder_entries"
+
+    def schema(self) -> str:
+        return "path string"
+
+    def streamReader(self, schema: object) -> DataSourceStreamReader:
+        return _EntryReader(self.options["folder"], int(self.options["small_files"]))
+
+
+def _open(spark: SparkSession, source: type[DataSource], folder: str, **options: int) -> DataFrame:
+    spark.dataSource.register(source)
     # Otherwise a run that is to catch up would end after replaying a stopped batch. Spark reads this setting from the
-    # caller's session once the stream is running, and it concerns only sources that, like this one, cannot do without.
+    # caller's session once the stream is running, and it concerns only sources that, like these, cannot do without.
     spark.conf.set("spark.sql.streaming.triggerAvailableNowWrapper.enabled", "true")
-    options = {"folder": qualified(folder), "recursive": recursive, "tasks": file_tasks(spark)}
-    return spark.readStream.format(FolderChanges.name()).options(**options).load().dropDuplicates()
+    return spark.readStream.format(source.name()).options(folder=qualified(folder), **options).load()
+
+
+def file_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """A stream with a row in the ``LISTING_SCHEMA`` for each version of each file directly in ``folder``."""
+    return _open(spark, FolderChanges, folder).dropDuplicates()
+
+
+def tree_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """``file_versions`` at any depth. A batch is empty if nothing has changed in a large tree."""
+    entries = _open(spark, FolderEntries, folder, small_files=SMALL_TREE_FILES)
+    return files_at_or_below(entry_checksums(entries, folder).dropDuplicates(), folder).dropDuplicates()

@@ -14,6 +14,7 @@ from collections.abc import Callable, Iterable, Iterator
 from contextlib import AbstractContextManager
 from dataclasses import dataclass, replace
 from functools import cache, reduce
+from operator import xor
 from typing import Any
 
 import numpy as np
@@ -171,6 +172,33 @@ class FileSource:
         return entries.where("is_folder IS NULL").drop("is_folder")
 
 
+def version_hash(file: Record) -> int:
+    """Sixty bits that stand for a ``listed`` file's name, size and time."""
+    return int(hashlib.sha256("/".join(map(str, file.values())).encode()).hexdigest()[:15], 16)
+
+
+def walk(system: fs.FileSystem, root: str, path: str) -> Iterator[Record]:
+    """The file at ``path`` in ``root``, or all files below it, as ``listed``."""
+    entry = system.get_file_info(f"{root}/{path}")
+    below = fs.FileSelector(entry.path, allow_not_found=True, recursive=True)
+    found = system.get_file_info(below) if entry.type == fs.FileType.Directory else [entry]
+    return (listed(info, root) for info in found if info.is_file)
+
+
+def files_at_or_below(entries: DataFrame, folder: str) -> DataFrame:
+    """The ``LISTING_SCHEMA`` of the files at or below each ``path`` in ``folder``, listed by the task that has it."""
+    return _visit(entries.select("path"), folder, walk, LISTING_SCHEMA)
+
+
+def entry_checksums(entries: DataFrame, folder: str) -> DataFrame:
+    """Each ``path`` in ``folder`` with a ``checksum`` of the names, sizes and times of the files at or below it."""
+
+    def checksum(system: fs.FileSystem, root: str, path: str) -> Iterator[Record]:
+        yield {"path": path, "checksum": reduce(xor, map(version_hash, walk(system, root, path)), 0)}
+
+    return _visit(by_path(entries.select("path")), folder, checksum, "path string, checksum bigint")
+
+
 def shared_listing(spark: SparkSession) -> AbstractContextManager[None]:
     """A block in which to open Spark's own readers. Left to itself, Spark lists each folder in a task of its own."""
     tasks = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(file_tasks(spark))}

@@ -20,7 +20,7 @@ from barloom.schemas import ARRIVAL_ORDER, INSTRUMENT, PRICES, TABLE_SCHEMAS
 from barloom.session import materialize, run_concurrently
 from barloom.sinks.keyed_table import KeyedTable
 from barloom.sinks.stored_bars import StoredBars
-from barloom.sources.folder_stream import file_versions
+from barloom.sources.folder_stream import tree_versions
 from barloom.sources.folders import FileSource
 from barloom.sources.raw_store import RawStore, StoreContents
 from barloom.streaming.runner import LARGE_STATE, start_batches
@@ -51,12 +51,12 @@ class SnapshotUpdater:
 
     def follow(self, store: RawStore, asset: str, every: str | None = None) -> StreamingQuery:
         """``start`` on the asset's raw files as they appear in ``store``, or are rewritten under their name."""
-        versions = file_versions(store.spark, f"{store.raw_folder}/{asset}", recursive=True)
+        versions = tree_versions(store.spark, f"{store.raw_folder}/{asset}")
         path = F.concat(F.lit(f"{RAW_ROOT}/{asset}/"), "path")
 
         def apply_files(paths: DataFrame, batch_id: int) -> None:
-            files = FileSource(store.spark, store.root).among(materialize(paths))
-            self.apply(StoreContents.of_files(files).bars, batch_id)
+            if not (paths := materialize(paths)).isEmpty():
+                self.apply(StoreContents.of_files(FileSource(store.spark, store.root).among(paths)).bars, batch_id)
 
         paths = versions.where("endswith(path, '.parquet')").select(path.alias("path"))
         return start_batches(paths, apply_files, self.folder, "append", every, LARGE_STATE)
