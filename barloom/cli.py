@@ -23,7 +23,7 @@ from barloom.jobs.promote import promote_files
 from barloom.jobs.public_tree import sync_public_tree
 from barloom.jobs.release import ReleaseSpec, no_listings, refresh_dataset, release_dataset, scan_for_leaks
 from barloom.jobs.result import JobFailed, JobResult, only_row
-from barloom.jobs.revisions import Update, release_history, release_update, roll_back, unused_editions
+from barloom.jobs.revisions import Update, release_history, release_update, repack_history, roll_back, unused_editions
 from barloom.jobs.upload import upload_release, verify_release
 from barloom.jobs.validate import audit_snapshot, run_checklist, validate_manifest, validation_folder
 from barloom.operators.coverage import ETF_HISTORY_FLOOR, HISTORY_FLOOR, PROVIDER_FIRST_DAY
@@ -388,6 +388,14 @@ def settle(spark: SparkSession, options: Options) -> JobResult:
     return JobResult(snapshot.read(), {"release": snapshot.release_no})
 
 
+def repack(spark: SparkSession, options: Options) -> JobResult:
+    """Copy what still counts out of editions that updates have mostly superseded, so that those fall out of use."""
+    snapshot = _existing_snapshot(spark, options)
+    if not isinstance(snapshot, Snapshot):
+        raise ValueError(f"{snapshot.folder} has the plain layout, which has no editions")
+    return _updated(snapshot, options, repack_history)
+
+
 def query(spark: SparkSession, options: Options) -> JobResult:
     """Run a ready-made query on a folder of tables, and store its result as Parquet."""
     result = write_parquet_report(named_queries()[options.name](spark, options.tables), options.output)
@@ -421,6 +429,7 @@ COMMANDS: dict[Command, str] = {
     ingest: "inbox store every",
     follow: "store asset dataset output every",
     settle: "dataset asset",
+    repack: f"dataset asset with-reports {REPORT_OPTIONS}",
     query: "name tables output",
 }
 

@@ -9,13 +9,15 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barloom.functions.numbers import zero_if_null
 from barloom.functions.paths import EDITION_NAME
 from barloom.functions.text import captured
 from barloom.jobs.build import data_folder, report_folder
 from barloom.jobs.dataset import ABSENCES, COVERAGE, GAPS, NOTES, SUMMARY, UNPLACED_NOTES, Release
 from barloom.jobs.release import REFUSED_EMPTY, REFUSED_FAILURES, ReleaseSpec, publish_described, with_outcome
-from barloom.jobs.result import JobResult
+from barloom.jobs.result import JobResult, only_row
 from barloom.schemas import INSTRUMENT
+from barloom.session import materialize
 from barloom.sinks.editions import time_stamp
 from barloom.sinks.manifest import EARLIER_MANIFESTS, HISTORY, MANIFEST_FILE
 from barloom.sinks.snapshot import Snapshot, WorkingCopy
@@ -77,6 +79,14 @@ def release_update(
     return replace(release, summary={**release.summary, "update": updated.summary})
 
 
+def repack_history(snapshot: Snapshot) -> JobResult:
+    """Run ``Snapshot.repack``, after which ``unused_editions`` can list more. The result is the editions' usage."""
+    retired = snapshot.repack()
+    usage = materialize(snapshot.edition_usage())
+    totals = (zero_if_null(F.sum(name)).alias(name) for name in ("files", "live_files"))
+    return JobResult(usage, {"retired_editions": len(retired), **only_row(usage.select(*totals))})
+
+
 def _is_whole(release: Release) -> bool:
     """Whether the storage still has all that ``release`` names. Of its bars, only the footers are read."""
     snapshot, manifest = release.snapshot, release.snapshot.manifest

@@ -139,7 +139,7 @@ def handed_out(per_slice: DataFrame, slices: DataFrame) -> DataFrame:
 def requested_bars(requests: DataFrame, read_bars: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The bars that answer each valid history request, at its period.
 
-    ``read_bars`` takes bar keys and gives at least the published bars of their days. ``Snapshot.read_touched`` does
+    ``read_bars`` takes bar keys and gives at least the published bars of their days. ``Snapshot.read_days`` does
     that for a snapshot, and ``bars_around`` for a plain table.
     """
     slices = request_slices(requests)

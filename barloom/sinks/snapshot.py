@@ -12,6 +12,9 @@ holds all public columns, in time order within an instrument.
 *History* has one file per instrument and quarter, or per instrument if the snapshot is not ``partitioned``. An update
 writes the partitions that it touches anew, and the newest edition of a partition counts. *Recent* bars are batches
 as they came, by day, and go before history. A batch thus costs only its own bars until it is settled into history.
+
+One suspended instrument keeps a whole edition in use. *Repacking* copies such leftovers, so that the files which
+readers list and the storage must keep don't grow with the number of updates.
 """
 
 from __future__ import annotations
@@ -24,6 +27,7 @@ from functools import lru_cache, reduce
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
+from barloom.functions.text import is_one_of
 from barloom.operators.bars import distinct_bars
 from barloom.operators.ordered import latest
 from barloom.schemas import BAR_KEY, INSTRUMENT, PUBLIC_COLUMNS, PUBLIC_SCHEMA, SCHEMA_VERSION
@@ -38,6 +42,10 @@ from barloom.storage import exists
 
 # Recent batches are settled when there are this many: about once a session, at a batch a minute.
 RECENT_BATCHES = 240
+# They are also settled when they hold this many bars, so that a backlog does not stay where every reader joins it.
+RECENT_BARS = 5_000_000
+# An edition is repacked once less than this share of its files counts. That never copies more files than it frees.
+LIVE_SHARE = 0.5
 # A batch or a settlement that other writers overtake this often gives up.
 PUBLISH_ATTEMPTS = 10
 
@@ -55,12 +63,16 @@ _WRITER_OPTIONS = {
 }
 
 
-def without_superseded(files: DataFrame) -> DataFrame:
-    """Listed ``files``, less those of the partitions of history that are also listed in a newer edition."""
+def _with_is_newest(files: DataFrame) -> DataFrame:
     form = f"{HISTORY}/edition=([^/]+)/(.+)/[^/]+$"
     edition = F.regexp_extract("path", form, 1)
     newest = F.max(edition).over(Window.partitionBy(F.regexp_replace("path", form, "$2")))
-    return files.withColumn("is_newest", edition == newest).where("is_newest").drop("is_newest")
+    return files.withColumn("is_newest", edition == newest)
+
+
+def without_superseded(files: DataFrame) -> DataFrame:
+    """Listed ``files``, less those of the partitions of history that are also listed in a newer edition."""
+    return _with_is_newest(files).where("is_newest").drop("is_newest")
 
 
 def _retried(publish: Callable[[], None]) -> None:
@@ -82,9 +94,13 @@ def _named_by_path(history: DataFrame) -> DataFrame:
     return named.union(history.where(is_other))
 
 
-def _data_files(spark: SparkSession, folder: str, editions: list[str]) -> DataFrame:
+def _written_files(spark: SparkSession, folder: str, editions: list[str]) -> DataFrame:
     is_data = F.col("path").endswith(".parquet") & ~F.col("path").rlike("/[_.]")
-    return without_superseded(FileSource(spark, folder).under(*editions).where(is_data).read())
+    return FileSource(spark, folder).under(*editions).where(is_data).read()
+
+
+def _data_files(spark: SparkSession, folder: str, editions: list[str]) -> DataFrame:
+    return without_superseded(_written_files(spark, folder, editions))
 
 
 # Editions never change, so what was listed once serves every later batch and query on the same ones.
@@ -175,6 +191,19 @@ class Snapshot(StoredBars):
         recent = recent.join(wanted, release._partition() == F.col("partition"), "left_semi")
         return release._overlaid(release._history(wanted), recent)
 
+    def read_days(self, keys: DataFrame) -> DataFrame:
+        """At least the bars of the instrument-days of ``keys``. No other partition of either tier is opened."""
+        release = self.pinned()
+        if not release.manifest.recent:
+            return release.read_touched(keys)
+        days = materialize(keys.select(*INSTRUMENT, F.to_date("timestamp").alias("day")).distinct())
+        history = release._history(release._partitions(days.withColumnRenamed("day", "timestamp")))
+        tiers = history.withColumns({"day": F.to_date("timestamp"), "edition": F.lit("")}), release._recent()
+        # As in history, the filter lets Spark prune the recent days by this side of the join.
+        asked = broadcast_if_small(days).where("symbol >= ''")
+        old, new = (tier.join(asked, days.columns, "left_semi").select(*PUBLIC_COLUMNS, "edition") for tier in tiers)
+        return latest(old.union(new), BAR_KEY, ["edition"]).select(PUBLIC_COLUMNS)
+
     def data_files(self) -> DataFrame:
         return _data_files(self.spark, self.folder, self.manifest.bar_folders)
 
@@ -199,8 +228,9 @@ class Snapshot(StoredBars):
         return release._with_history(release._by_partition(bars))
 
     def upsert_recent(self, incoming: DataFrame) -> None:
-        """Publish distinct bars as recent ones, without reading any. Every ``RECENT_BATCHES`` are settled together.
+        """Publish distinct bars as recent ones, without reading any.
 
+        At ``RECENT_BATCHES`` or ``RECENT_BARS``, the recent bars are settled together and history is repacked.
         A batch that another writer overtakes is written again on top of that release, so a stream outlives other jobs.
         """
         days = storable(incoming).withColumn("day", F.to_date("timestamp")).hint("rebalance", "day")
@@ -211,10 +241,12 @@ class Snapshot(StoredBars):
                 live.amended(recent=live.manifest.recent + written).publish()
 
         _retried(publish)
-        if len(self.manifest.recent) >= RECENT_BATCHES:
+        recent = self.manifest.recent
+        if len(recent) >= RECENT_BATCHES or sum(edition.records for edition in recent) >= RECENT_BARS:
             # Whoever rewrote history meanwhile has dealt with the recent bars, or else the next batch does.
             with suppress(ConcurrentRelease):
                 self.settle()
+                self.repack()
 
     def settle(self) -> None:
         """Merge the recent bars into history. Readers get the same bars, from fewer files and without a join.
@@ -222,13 +254,43 @@ class Snapshot(StoredBars):
         A stream may go on meanwhile: the batches that it adds stay recent. Any other change of bars is a conflict.
         """
         start = self.pinned()
-        if not start.manifest.recent:
-            return
-        history = start.stage_upsert(self.spark.read.schema(PUBLIC_SCHEMA).parquet()).manifest.history
+        if start.manifest.recent:
+            draft = start.stage_upsert(self.spark.read.schema(PUBLIC_SCHEMA).parquet())
+            self._publish_under_later_batches(start.manifest, draft.manifest)
+
+    def edition_usage(self) -> DataFrame:
+        """Each edition of history by its ``folder``: its ``files``, and the ``live_files`` that no newer one has."""
+        files = _written_files(self.spark, self.folder, [one.folder for one in self.manifest.history])
+        by_edition = _with_is_newest(files).groupBy(F.substring_index("path", "/", 2).alias("folder"))
+        return by_edition.agg(F.count("*").alias("files"), F.count_if("is_newest").alias("live_files"))
+
+    def repack(self) -> list[str]:
+        """Retire the editions with less than the ``LIVE_SHARE``, copying what counts in them. Returns their folders.
+
+        Readers get the same bars, and earlier releases stay readable. A stream may go on meanwhile, as in ``settle``.
+        """
+        start = self.pinned()
+        if len(start.manifest.history) < 2:
+            return []
+        sparse = start.edition_usage().where(F.col("live_files") < LIVE_SHARE * F.col("files")).collect()
+        retired = sorted(edition.folder for edition in sparse)
+        history = tuple(one for one in start.manifest.history if one.folder not in retired)
+        if in_use := [edition.folder.rpartition("=")[2] for edition in sparse if edition.live_files]:
+            newest = _newest_editions(self.spark, self.folder, start.manifest.history)
+            leftovers = start._history(newest.where(is_one_of("edition", in_use)).select("partition"))
+            rows = start._by_partition(leftovers.select(PUBLIC_COLUMNS))
+            history += start._write(HISTORY, rows, list(start._folders()), ["timestamp"])
+        if retired:
+            self._publish_under_later_batches(start.manifest, replace(start.manifest, history=history))
+        return retired
+
+    def _publish_under_later_batches(self, start: Manifest, draft: Manifest) -> None:
+        """Publish a ``draft`` that holds the same bars as ``start``, with the batches that have come since on top."""
 
         def publish() -> None:
             live = self.pinned()
-            live.amended(history=history, recent=live.manifest.batches_since(start.manifest, self.folder)).publish()
+            later = live.manifest.batches_since(start, self.folder)
+            live.amended(history=draft.history, recent=draft.recent + later).publish()
 
         _retried(publish)
 

@@ -83,6 +83,10 @@ class StoredBars(ABC):
         """These bars as they are now, as far as the layout can keep later changes away."""
         return self
 
+    def read_days(self, keys: DataFrame) -> DataFrame:
+        """At least the bars of the instrument-days of these ``keys``, from as few files as the layout allows."""
+        return self.read_touched(keys)
+
     def upsert(self, incoming: DataFrame) -> None:
         """Add distinct ``incoming`` bars, each replacing the stored bar of its time. Other files are not touched."""
         self.stage_upsert(materialize(incoming)).publish()

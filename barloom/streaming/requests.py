@@ -117,7 +117,7 @@ class RequestServer:
     def _write_bars(self, requests: DataFrame, published: StoredBars) -> DataFrame:
         """Write the answer to each history request, and return the totals of those that have bars."""
         slices = request_slices(requests)
-        bars = slice_bars(slices, published.read_touched(slice_keys(slices)))
+        bars = slice_bars(slices, published.read_days(slice_keys(slices)))
         line = F.array_join(F.array(*(F.col(name).cast("string") for name in ANSWER_COLUMNS)), ",", "")
         lines = materialize(bars.select(*SLICE, "trade_time", "volume", line.alias("text")))
         rows = handed_out(lines, slices.withColumn("path", _bars_path())).select("path", "trade_time", "text")

@@ -78,6 +78,7 @@ def test_streams_from_responses_to_answers(run, tmp_path):
     assert run("ingest", "inbox store") == 0
     assert run("follow", "store dataset", f"--output={tmp_path}/follower") == 0
     assert run("settle", "dataset") == 0
+    assert run("repack", "dataset") == 0
 
     (tmp_path / "requests").mkdir()
     asked = {"action": "history", "code": "600000.SH", "period": "1d", "start": 20250828, "end": 20250828}

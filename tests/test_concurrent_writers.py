@@ -125,6 +125,15 @@ def test_batches_that_arrive_during_a_settlement_stay_recent(spark, folder, befo
     assert closes(snapshot.amended(recent=())) == [1.0, 2.0]
 
 
+def test_batches_from_before_and_during_a_repack_stay_recent(spark, folder, before_next):
+    snapshot = Snapshot.create(minute(spark, 0, 1.0), folder)
+    snapshot.upsert(minute(spark, 1, 2.0))
+    snapshot.upsert_recent(minute(spark, 2, 3.0))
+    before_next("create_text", lambda: snapshot.upsert_recent(minute(spark, 1, 4.0)))
+    assert len(snapshot.repack()) == 1
+    assert closes(snapshot) == [1.0, 3.0, 4.0] and len(snapshot.manifest.recent) == 2
+
+
 def test_a_settlement_does_not_bring_back_what_was_rolled_back(spark, folder, before_next):
     snapshot = Snapshot.create(minute(spark, 0, 1.0), data_folder(folder))
     snapshot.upsert_recent(minute(spark, 1, 2.0))

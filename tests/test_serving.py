@@ -7,6 +7,7 @@ from functools import partial
 import pyarrow.parquet as pq
 import pytest
 
+from barloom import session
 from barloom.operators.bars import bars_around
 from barloom.operators.requests import request_slices, requested_bars, slice_keys, validate_requests
 from barloom.sinks.snapshot import Snapshot
@@ -46,7 +47,7 @@ def test_scattered_requests_read_only_their_own_partitions(spark, tmp_path, scat
     server = new_inbox(spark, tmp_path, *MARKET).server
     snapshot = Snapshot.find(spark, server.snapshot_folder)
     assert scanned(snapshot.read()) == (200, 600)
-    assert scanned(requested_bars(scattered, snapshot.read_touched)) == (20, 60)
+    assert scanned(requested_bars(scattered, snapshot.read_days)) == (20, 60)
 
     asked = {(code[:6], start.month) for code, start in rows_of(scattered, "code", "start_time")}
     for file in tmp_path.rglob("*.parquet"):
@@ -58,6 +59,30 @@ def test_scattered_requests_read_only_their_own_partitions(spark, tmp_path, scat
     assert rows_of(server.read(spark), "row_count", "volume") == 20 * [(3, 300)]
 
 
+@pytest.mark.parametrize("broadcast_bytes", [session.BROADCAST_BYTES, 0])
+def test_requests_read_only_their_own_recent_days(spark, tmp_path, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(session, "BROADCAST_BYTES", broadcast_bytes)
+    history = [bar(CODE, f"2025-08-{day} 09:3{minute}", volume=1) for day in (27, 28) for minute in range(3)]
+    server = new_inbox(spark, tmp_path, *history).server
+    snapshot = Snapshot.find(spark, server.snapshot_folder)
+    backlog = [bar(CODE, f"2025-08-{day} 09:3{minute}", volume=10) for day in range(10, 30) for minute in (1, 2, 3)]
+    correction = [bar(code, "2025-08-28 09:32", volume=100) for code in (CODE, "600000.SZ")]
+    for batch in (backlog, correction):
+        snapshot.upsert_recent(frame(spark, "published_bars", batch))
+
+    asked = validate_requests(frame(spark, "request_files", [request("a.json", **HISTORY)]))
+    bars = snapshot.read_days(slice_keys(request_slices(asked)))
+    assert rows_of(bars) == rows_of(snapshot.read().where("exchange = 'SH' AND day(timestamp) = 28"))
+    if broadcast_bytes:
+        assert scanned(bars) == (3, len(history) + 3 + len(correction))
+        for file in tmp_path.glob("data/recent/*/*/*.parquet"):
+            if file.parent.name != "day=2025-08-28":
+                # The damage is made up for the test: opening any of these files would fail the batch.
+                file.write_bytes(bytes(file.stat().st_size))
+    server.answer(asked, 0)
+    assert rows_of(server.read(spark), "row_count", "volume") == [(4, 121)]
+
+
 def test_scattered_requests_read_only_their_own_row_groups_of_a_table(spark, tmp_path, scattered):
     # Each bar is there many times, so that the symbols are worth a dictionary.
     rows = [row for row in MARKET for _ in range(10)]
@@ -164,7 +189,7 @@ def test_a_running_server_follows_a_rebuild_but_no_draft_and_never_rereads_its_e
 def test_offsets_lead_to_the_changed_files_however_old_they_look(tmp_path):
     for number in range(3000):
         (tmp_path / f"{number}.json").touch()
-    reader = FolderChanges({"folder": tmp_path.as_uri(), "recursive": "false", "tasks": "4"}).streamReader(None)
+    reader = FolderChanges({"folder": tmp_path.as_uri()}).streamReader(None)
 
     def names(start: dict, end: dict) -> set[str]:
         return {row[0] for part in reader.partitions(start, end) for row in reader.read(part)}
