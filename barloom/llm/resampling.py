@@ -10,6 +10,7 @@ The texts are scanned twice and never shuffled. Quickselect finds the last winne
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,11 +19,11 @@ from pyspark.sql import functions as F
 
 from barloom.llm.arrays import group_sums, releasing_memory
 from barloom.llm.draws import gumbel_noise
-from barloom.llm.frames import identified_texts, stored
+from barloom.llm.frames import identified_texts, one_per_id, stored
 from barloom.llm.ngram_hashes import HashedNgrams
 from barloom.llm.quickselect import key_is, kth_smallest
 from barloom.operators.ordered import numbered
-from barloom.session import run_concurrently
+from barloom.session import broadcast_if_small, run_concurrently
 
 # Gains, weights and scores are integers, in these parts of a natural logarithm, so that sums are exact in any order.
 SCALE = 1000
@@ -110,3 +111,33 @@ def resample_towards(
     winners = numbered(scored.where(is_drawn), [], ["doc_id"], F.col("loss")).withColumn("rank", F.col("position") + 1)
     everyone = winners.unionByName(scored.where(~is_drawn), allowMissingColumns=True)
     return everyone.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def drawn_documents(docs: DataFrame, draw: DataFrame) -> DataFrame:
+    """The documents that a ``draw`` of ``resample_towards`` ranks, whole, with all their columns and their ``rank``.
+
+    The first n ranks are themselves a draw of n documents, so one table serves any smaller budget. Rows without a
+    ``doc_id`` are left out, and of rows that share one the row that was scored stays. A column named ``rank`` is
+    replaced. An empty table or draw gives no rows. Texts are shuffled only for repeated ids or very many winners.
+    """
+    winners = stored(draw.select("doc_id", "rank").dropna(), "winners")
+    return one_per_id(docs.drop("rank"), "doc_id", "text").join(broadcast_if_small(winners), "doc_id")
+
+
+def divergence(target: np.ndarray, corpus: np.ndarray) -> float:
+    """The Kullback-Leibler divergence of a target from a corpus in nats, by bucket counts with one added to each."""
+    wanted, given = ((counts + 1.0) / (counts.sum() + len(counts)) for counts in (target, corpus))
+    return float(np.sum(wanted * np.log(wanted / given)))
+
+
+def divergence_reduction(
+    docs: DataFrame, drawn: DataFrame, target: DataFrame, ngrams: HashedNgrams = HashedNgrams()
+) -> float:
+    """By how many nats the ``drawn`` texts are closer to ``target`` than all ``docs`` are.
+
+    This is the paper's measure for comparing draws before any model is trained on them. Every row's whole ``text``
+    counts, repeats too. Null texts count as empty, and an empty table is uniform over the buckets.
+    """
+    tallies = (partial(bucket_counts, texts, ngrams) for texts in (docs, drawn, target))
+    before, after, wanted = run_concurrently(docs.sparkSession, *tallies)
+    return divergence(wanted, before) - divergence(wanted, after)

@@ -1,8 +1,10 @@
 """Importance resampling against SQL and spelled-out n-grams, and quickselect against sorting."""
 
+import math
 import random
 import re
 import zlib
+from collections import Counter
 
 import pyarrow as pa
 import pytest
@@ -13,7 +15,7 @@ from barloom.llm.ngram_hashes import HashedNgrams
 from barloom.llm.queries import resampled_documents
 from barloom.llm.queries_sql import RESAMPLED_DOCUMENTS_SQL
 from barloom.llm.quickselect import kth_smallest
-from barloom.llm.resampling import resample_towards
+from barloom.llm.resampling import divergence_reduction, drawn_documents, resample_towards
 from tests.llm.support import DOCS, prose, rows_of, sql_rows, write_texts
 
 
@@ -71,6 +73,32 @@ def test_documents_like_the_target_are_favoured(spark):
     target = spark.createDataFrame([(figures(),) for _ in range(1000)], "text string")
     drawn = resample_towards(docs, target, 5).dropna()
     assert drawn.count() == 50 and drawn.where("doc_id < 100").count() >= 40
+    assert divergence_reduction(docs, drawn_documents(docs, drawn), target) > 0.5
+
+
+def test_drawn_documents_keep_their_columns_and_the_text_that_was_scored(spark):
+    long_text = "w " * 500_000
+    rows = [(1, "b c", "x", 9), (1, "a", None, 9), (1, "a", None, 9), (None, "a", "y", 9), (2, None, "z", 9)]
+    rows += [(3, long_text, "v", None), (4, "d", "u", 9)]
+    docs = spark.createDataFrame(rows, f"{DOCS}, score string, rank int")
+    draw = spark.createDataFrame([(1, 2), (2, 3), (3, 1), (4, None)], "doc_id long, rank long")
+    drawn = drawn_documents(docs, draw)
+    assert drawn.columns == docs.columns
+    assert rows_of(drawn) == [(1, "a", None, 2), (2, None, "z", 3), (3, long_text, "v", 1)]
+    assert drawn_documents(docs, draw.limit(0)).isEmpty() and drawn_documents(docs.limit(0), draw).isEmpty()
+
+
+@pytest.mark.parametrize("drawn", [["a b", "a b"], []], ids=["repeats", "nothing"])
+def test_divergence_reduction_equals_a_sum_over_spelled_out_words(spark, drawn):
+    tables = ["a b", "c d e", None, "", "e e f"], drawn, ["a b b", None]
+
+    def shares(texts):
+        counts = Counter(zlib.crc32(word.encode()) % 7 for text in texts for word in (text or "").split())
+        return [(counts[bucket] + 1) / (counts.total() + 7) for bucket in range(7)]
+
+    expected = sum(wanted * math.log(after / before) for before, after, wanted in zip(*map(shares, tables)))
+    frames = [spark.createDataFrame([(text,) for text in texts], "text string") for texts in tables]
+    assert divergence_reduction(*frames, HashedNgrams(1, 7)) == pytest.approx(expected)
 
 
 def test_repeated_rows_null_ids_clashing_columns_and_empty_tables(spark):
