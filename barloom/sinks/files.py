@@ -92,6 +92,19 @@ def by_file(rows: DataFrame) -> DataFrame:
     return rows if FILE_KEY[0] in rows.columns else _with_file_key(rows.repartition("path"))
 
 
+def _write_drafts(
+    batches: Iterator[pa.RecordBatch], uri: str, encoder: Encoder, staging: str | None = None
+) -> Iterator[tuple[str, str]]:
+    """Write a task's files as drafts, and give each path with its draft as soon as that is whole."""
+    system, root = locate(uri)
+    for path, content in _split_by_path(batches):
+        draft = draft_beside(f"{staging}/" if staging else path)
+        system.create_dir(posixpath.dirname(f"{root}/{draft}"))
+        with system.open_output_stream(f"{root}/{draft}", buffer_size=1 << 16) as stream:
+            encoder(content, stream)
+        yield path, draft
+
+
 def draft_files(
     rows: DataFrame, folder: str, encoder: Encoder, order: Sequence[Column | str] = (), staging: str | None = None
 ) -> DataFrame:
@@ -102,15 +115,7 @@ def draft_files(
     uri = qualified(folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = locate(uri)
-        drafts = []
-        for path, content in _split_by_path(batches):
-            draft = draft_beside(f"{staging}/" if staging else path)
-            system.create_dir(posixpath.dirname(f"{root}/{draft}"))
-            with system.open_output_stream(f"{root}/{draft}", buffer_size=1 << 16) as stream:
-                encoder(content, stream)
-            drafts.append({"path": path, "draft": draft})
-        if drafts:
+        if drafts := [{"path": path, "draft": draft} for path, draft in _write_drafts(batches, uri, encoder, staging)]:
             yield pa.RecordBatch.from_pylist(drafts)
 
     return by_file(rows).sortWithinPartitions(*FILE_KEY, *order).mapInArrow(write, DRAFTS_SCHEMA)
@@ -140,6 +145,24 @@ def write_files(rows: DataFrame, folder: str, encoder: Encoder, order: Sequence[
     commit_drafts(materialize(draft_files(rows, folder, encoder, order)), folder)
 
 
+def fill_folder(rows: DataFrame, folder: str, encoder: Encoder) -> int:
+    """Write files, in one job, into a new ``folder`` that nobody reads until it is whole. Returns how many there are.
+
+    The rows of each ``path`` must be neighbours in one task. Each task renames its own drafts, so nothing is left to
+    commit, and a second attempt of a task only replaces whole files by equal ones.
+    """
+    uri = qualified(folder)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = locate(uri)
+        files = 0
+        for files, (path, draft) in enumerate(_write_drafts(batches, uri, encoder), 1):
+            system.move(f"{root}/{draft}", f"{root}/{path}")
+        yield pa.RecordBatch.from_pydict({"files": [files]})
+
+    return sum(task.files for task in rows.mapInArrow(write, "files bigint").collect())
+
+
 def write_documents(documents: DataFrame, folder: str) -> None:
     """Write each row's ``text``, as it is, to its own ``path`` under ``folder``."""
     write_files(_with_file_key(by_path(documents.select("path", "text"))), folder, text_encoder(end=""))

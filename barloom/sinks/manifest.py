@@ -42,12 +42,16 @@ def _switch_to_newest(folder: str, number: int) -> int:
 
 @dataclass(frozen=True)
 class Edition:
-    """The bars of one write, in ``folder`` beside the manifest, with the totals observed while they were written."""
+    """The bars of one write, in ``folder`` beside the manifest, with the totals observed while they were written.
+
+    Only editions of history count their ``files``, and those of earlier versions don't.
+    """
 
     folder: str
     records: int
     first_timestamp: str
     last_timestamp: str
+    files: int | None = None
 
 
 @dataclass(frozen=True)

@@ -6,13 +6,16 @@
     history/edition=EDITION/quarter=2025-07-01/market=SH/code=600000/part-*.parquet
     recent/edition=EDITION/day=2025-09-05/part-*.parquet
 
-Every write is a plain ``partitionBy`` into a new edition, which nobody reads until a manifest names it. Every file
-holds all public columns, in time order within an instrument.
+Every write is one job that fills a new edition, which nobody reads until a manifest names it. Every file holds all
+public columns, in time order within an instrument.
 
 *History* has one file per instrument and quarter, or per instrument if the snapshot is not ``partitioned``. An update
 writes the partitions that it touches anew, and the newest edition of a partition counts. *Recent* bars are batches
 as they came, by day, and go before history. A batch thus costs only its own bars until it is settled into history.
 
+The files of history grow in number with the instruments, so the driver does nothing per file: tasks write and commit
+them, and unless they are few, tasks also list, choose and open them.
+
 One suspended instrument keeps a whole edition in use. *Repacking* copies such leftovers, so that the files which
 readers list and the storage must keep don't grow with the number of updates.
 """
@@ -31,14 +34,15 @@ from barloom.functions.text import is_one_of
 from barloom.operators.bars import distinct_bars
 from barloom.operators.ordered import latest
 from barloom.schemas import BAR_KEY, INSTRUMENT, PUBLIC_COLUMNS, PUBLIC_SCHEMA, SCHEMA_VERSION
-from barloom.session import broadcast_if_small, file_tasks, materialize
+from barloom.session import broadcast_if_small, by_path, file_tasks, materialize
 from barloom.sinks.editions import POINTER, time_stamp
-from barloom.sinks.files import ROW_GROUP_ROWS
+from barloom.sinks.files import ROW_GROUP_ROWS, Encoder, fill_folder, parquet_encoder
 from barloom.sinks.manifest import HISTORY, RECENT, ZSTD_LEVEL, ConcurrentRelease, Edition, Manifest
 from barloom.sinks.plain_tree import PlainTree
-from barloom.sinks.stored_bars import StoredBars, path_names, storable
+from barloom.sinks.stored_bars import FILE_SCHEMA, StoredBars, path_names, storable
 from barloom.sources.folders import FileSource, scanned_path, shared_listing
-from barloom.storage import exists
+from barloom.sources.listed_parquet import are_many, with_file_rows
+from barloom.storage import exists, write_text
 
 # Recent batches are settled when there are this many: about once a session, at a batch a minute.
 RECENT_BATCHES = 240
@@ -52,6 +56,9 @@ PUBLISH_ATTEMPTS = 10
 # The market of the instruments whose names are not fit for a path. No plain name starts like this.
 _OTHER_MARKET = "_other"
 _FOLDER_COLUMNS = {HISTORY: "edition string, market string, code string", RECENT: "edition string, day date"}
+# What the bars of a file share. Spark sorts by a prefix of the first column, so that must tell files apart.
+_FILE_KEY = ["file_hash", *INSTRUMENT, "file_quarter"]
+_VERSION_MARK = {"dataset_schema_version": SCHEMA_VERSION}
 _WRITER_OPTIONS = {
     "compression": "zstd",
     "parquet.block.row.count.limit": ROW_GROUP_ROWS,
@@ -115,10 +122,22 @@ def _scan(spark: SparkSession, folder: str, tier: str, editions: tuple[Edition,
 
 @lru_cache(maxsize=8)
 def _newest_editions(spark: SparkSession, folder: str, history: tuple[Edition, ...]) -> DataFrame:
-    """Each ``partition`` of history with the ``edition`` that counts for it."""
-    values = F.regexp_replace("path", f"^{HISTORY}/|[a-z]+=|/[^/]*$", "")
-    found = _data_files(spark, folder, [one.folder for one in history]).select(F.split(values, "/", 2).alias("parts"))
-    return materialize(found.selectExpr("parts[0] AS edition", "parts[1] AS partition"))
+    """Each ``partition`` of history with the ``edition`` that counts for it, and its file's ``path`` and size."""
+    parts = F.split(F.regexp_replace("path", f"^{HISTORY}/|[a-z]+=|/[^/]*$", ""), "/", 2)
+    found = by_path(_data_files(spark, folder, [one.folder for one in history]))
+    return materialize(found.select(parts[0].alias("edition"), parts[1].alias("partition"), "path", "size_bytes"))
+
+
+def _history_encoder(bars: DataFrame, zstd_level: int) -> Encoder:
+    """Files like those of Spark's own writer, whose footer gives Spark's readers the schema's version on ``symbol``."""
+    schema = bars.select(PUBLIC_COLUMNS).withMetadata("symbol", _VERSION_MARK).schema
+    footer = {"org.apache.spark.sql.parquet.row.metadata": schema.json()}
+    return parquet_encoder(FILE_SCHEMA, footer, compression_level=zstd_level, use_dictionary=INSTRUMENT)
+
+
+def _with_totals(bars: DataFrame, totals: Observation) -> DataFrame:
+    span = (F.expr(f"string({end}(timestamp)) AS {end}") for end in ("min", "max"))
+    return bars.observe(totals, F.count("*").alias("records"), *span)
 
 
 @dataclass(frozen=True)
@@ -208,8 +227,7 @@ class Snapshot(StoredBars):
         return _data_files(self.spark, self.folder, self.manifest.bar_folders)
 
     def stored_rows(self) -> DataFrame:
-        origin = scanned_path(self.folder).alias("file_path"), F.col("_metadata.row_index").alias("row_no")
-        return self.pinned()._history(None, *origin).select(*PUBLIC_COLUMNS, "file_path", "row_no")
+        return self.pinned()._history(with_origin=True).select(*PUBLIC_COLUMNS, "file_path", "row_no")
 
     def stage_upsert(self, incoming: DataFrame) -> Snapshot:
         """Merge ``incoming``, and any recent bars under it, into the partitions of history that they touch."""
@@ -218,7 +236,7 @@ class Snapshot(StoredBars):
         newer = release._recent().select(columns).unionByName(incoming.withColumn("edition", F.lit("incoming")))
         stored = release._history(release._partitions(newer)).select(columns)
         # Every side is bounded per partition, so one shuffle and one sort serve the merge and the write.
-        merged = latest(release._by_partition(stored.union(newer)), [*release._folders(), "timestamp"], ["edition"])
+        merged = latest(release._by_partition(stored.union(newer)), [*_FILE_KEY, "timestamp"], ["edition"])
         return release._with_history(merged).amended(recent=())
 
     def stage_series(self, bars: DataFrame) -> Snapshot:
@@ -237,7 +255,7 @@ class Snapshot(StoredBars):
 
         def publish() -> None:
             live = self.pinned()
-            if written := live._write(RECENT, days, ["day"], ["exchange", "symbol", "timestamp"]):
+            if written := live._write_recent(days):
                 live.amended(recent=live.manifest.recent + written).publish()
 
         _retried(publish)
@@ -278,8 +296,7 @@ class Snapshot(StoredBars):
         if in_use := [edition.folder.rpartition("=")[2] for edition in sparse if edition.live_files]:
             newest = _newest_editions(self.spark, self.folder, start.manifest.history)
             leftovers = start._history(newest.where(is_one_of("edition", in_use)).select("partition"))
-            rows = start._by_partition(leftovers.select(PUBLIC_COLUMNS))
-            history += start._write(HISTORY, rows, list(start._folders()), ["timestamp"])
+            history += start._write_history(start._by_partition(leftovers.select(PUBLIC_COLUMNS)))
         if retired:
             self._publish_under_later_batches(start.manifest, replace(start.manifest, history=history))
         return retired
@@ -309,11 +326,19 @@ class Snapshot(StoredBars):
     def _recent(self) -> DataFrame:
         return _scan(self.spark, self.folder, RECENT, self.manifest.recent, _FOLDER_COLUMNS[RECENT])
 
-    def _history(self, wanted: DataFrame | None = None, *more: Column) -> DataFrame:
-        """The rows of the newest edition of each partition, or of each ``wanted`` one, with their partition columns."""
+    def _history(self, wanted: DataFrame | None = None, *, with_origin: bool = False) -> DataFrame:
+        """The rows of the newest edition of each partition, or of each ``wanted`` one, with their partition columns.
+
+        Their origin is their ``file_path`` and ``row_no``.
+        """
         editions = self.manifest.history
+        files = [one.files for one in editions]
+        if None in files or are_many(sum(files)):
+            return self._large_history(wanted)
         columns = _FOLDER_COLUMNS[HISTORY] + (", quarter date" if self.manifest.partitioned else "")
-        rows = _scan(self.spark, self.folder, HISTORY, editions, columns).select("*", *more)
+        rows = _scan(self.spark, self.folder, HISTORY, editions, columns)
+        if with_origin:
+            rows = rows.withColumns({"file_path": scanned_path(self.folder), "row_no": F.col("_metadata.row_index")})
         if len(editions) > 1:
             newest = _newest_editions(self.spark, self.folder, editions)
             wanted = newest if wanted is None else newest.join(wanted, "partition", "left_semi")
@@ -326,6 +351,17 @@ class Snapshot(StoredBars):
         values = broadcast_if_small(values.toDF("wanted")).where("wanted > ''")
         return rows.join(values, key == F.col("wanted"), "left_semi")
 
+    def _large_history(self, wanted: DataFrame | None) -> DataFrame:
+        """``_history`` from the table of its files, on which filters and ``wanted`` choose those to open."""
+        files = _newest_editions(self.spark, self.folder, self.manifest.history)
+        if wanted is not None:
+            files = materialize(by_path(files.join(wanted, "partition", "left_semi")))
+        folders = {name: F.split("partition", "/")[place] for place, name in enumerate(self._folders())}
+        if self.manifest.partitioned:
+            folders["quarter"] = folders["quarter"].cast("date")
+        rows = with_file_rows(files.withColumns(folders), self.folder, PUBLIC_SCHEMA)
+        return rows.select(*PUBLIC_COLUMNS, "edition", *folders, F.col("path").alias("file_path"), "row_no")
+
     def _overlaid(self, history: DataFrame, recent: DataFrame) -> DataFrame:
         """``history`` under the last version of each ``recent`` bar. Only the quarters that those span are joined."""
         editions = self.manifest.recent
@@ -339,8 +375,10 @@ class Snapshot(StoredBars):
         return reduce(DataFrame.union, (part.select(PUBLIC_COLUMNS) for part in parts))
 
     def _by_partition(self, bars: DataFrame) -> DataFrame:
-        folders = self._folders()
-        return storable(bars).withColumns(folders).repartition(file_tasks(self.spark), *folders)
+        """``bars`` with their ``_FILE_KEY``, shuffled so that those of each file are in one task."""
+        quarter = _quarter("timestamp") if self.manifest.partitioned else F.lit(0)
+        keyed = storable(bars).withColumns({"file_quarter": quarter, "file_hash": F.xxhash64(*INSTRUMENT, quarter)})
+        return keyed.repartition(file_tasks(self.spark), "file_hash")
 
     def _with_history(self, rows: DataFrame) -> Snapshot:
         """A draft with ``rows`` as the newest edition, and without the editions that had no partition left to give."""
@@ -348,20 +386,31 @@ class Snapshot(StoredBars):
         if len(editions) > 1:
             used = _newest_editions(self.spark, self.folder, editions).select(F.collect_set("edition")).first()[0]
             editions = tuple(one for one in editions if one.folder.rpartition("=")[2] in used)
-        return self.amended(history=editions + self._write(HISTORY, rows, list(self._folders()), ["timestamp"]))
-
-    def _write(self, tier: str, rows: DataFrame, folders: list[str], order: list[str]) -> tuple[Edition, ...]:
-        """Write an edition, and return it unless it is empty. Its name sorts after those of all earlier releases."""
-        edition, totals = f"{tier}/edition={self.release_no + 1:09}_{time_stamp()}", Observation()
-        span = (F.expr(f"string({end}(timestamp)) AS {end}") for end in ("min", "max"))
+        return self.amended(history=editions + self._write_history(rows))
+
+    def _new_edition(self, tier: str) -> str:
+        """A folder whose name sorts after those of all earlier releases."""
+        return f"{tier}/edition={self.release_no + 1:09}_{time_stamp()}"
+
+    def _write_history(self, rows: DataFrame) -> tuple[Edition, ...]:
+        """Write an edition from ``rows`` that were dealt out ``_by_partition``, and return it unless it is empty."""
+        edition, totals = self._new_edition(HISTORY), Observation()
+        folders = (F.concat(F.lit(f"{name}="), value.cast("string")) for name, value in self._folders().items())
+        path = F.concat_ws("/", *folders, F.lit("part-00000.parquet")).alias("path")
+        bars = _with_totals(rows.sortWithinPartitions(*_FILE_KEY, "timestamp").select(*PUBLIC_COLUMNS, path), totals)
+        files = fill_folder(bars, f"{self.folder}/{edition}", _history_encoder(rows, self.manifest.zstd_level))
+        write_text(f"{self.folder}/{edition}/_SUCCESS", "")
+        return (Edition(edition, *totals.get.values(), files),) if files else ()
+
+    def _write_recent(self, days: DataFrame) -> tuple[Edition, ...]:
+        """Write an edition from bars with their ``day``, and return it unless it is empty."""
+        edition, totals = self._new_edition(RECENT), Observation()
         options = {**_WRITER_OPTIONS, "parquet.compression.codec.zstd.level": self.manifest.zstd_level}
         (
-            rows.select(*PUBLIC_COLUMNS, *folders)
-            .withMetadata("symbol", {"dataset_schema_version": SCHEMA_VERSION})
-            .observe(totals, F.count("*").alias("records"), *span)
-            .sortWithinPartitions(*folders, *order)
+            _with_totals(days.select(*PUBLIC_COLUMNS, "day").withMetadata("symbol", _VERSION_MARK), totals)
+            .sortWithinPartitions("day", "exchange", "symbol", "timestamp")
             .write.options(**options)
-            .parquet(f"{self.folder}/{edition}", partitionBy=folders)
+            .parquet(f"{self.folder}/{edition}", partitionBy="day")
         )
         return (Edition(edition, *totals.get.values()),) if totals.get["records"] else ()
 
