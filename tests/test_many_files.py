@@ -21,6 +21,7 @@ from tests.support import assert_matches_sql, at, bar, frame, rows_of
 QUERIES = [
     "stream_overlay_upsert",
     "validated_overlay",
+    "snapshot_overlay",
 ]
 
 
