@@ -22,6 +22,7 @@ QUERIES = [
     "stream_overlay_upsert",
     "validated_overlay",
     "snapshot_overlay",
+    "overlay_release",
 ]
 
 
