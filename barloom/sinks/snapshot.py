@@ -214,9 +214,9 @@ class Snapshot(StoredBars):
         """At least the bars of the instrument-days of ``keys``. No other partition of either tier is opened."""
         release = self.pinned()
         if not release.manifest.recent:
-            return release.read_touched(keys)
+            return release._history_of_days(keys).select(PUBLIC_COLUMNS)
         days = materialize(keys.select(*INSTRUMENT, F.to_date("timestamp").alias("day")).distinct())
-        history = release._history(release._partitions(days.withColumnRenamed("day", "timestamp")))
+        history = release._history_of_days(days.withColumnRenamed("day", "timestamp"))
         tiers = history.withColumns({"day": F.to_date("timestamp"), "edition": F.lit("")}), release._recent()
         # As in history, the filter lets Spark prune the recent days by this side of the join.
         asked = broadcast_if_small(days).where("symbol >= ''")
@@ -331,10 +331,9 @@ class Snapshot(StoredBars):
 
         Their origin is their ``file_path`` and ``row_no``.
         """
-        editions = self.manifest.history
-        files = [one.files for one in editions]
-        if None in files or are_many(sum(files)):
+        if self._has_many_files():
             return self._large_history(wanted)
+        editions = self.manifest.history
         columns = _FOLDER_COLUMNS[HISTORY] + (", quarter date" if self.manifest.partitioned else "")
         rows = _scan(self.spark, self.folder, HISTORY, editions, columns)
         if with_origin:
@@ -351,16 +350,30 @@ class Snapshot(StoredBars):
         values = broadcast_if_small(values.toDF("wanted")).where("wanted > ''")
         return rows.join(values, key == F.col("wanted"), "left_semi")
 
-    def _large_history(self, wanted: DataFrame | None) -> DataFrame:
-        """``_history`` from the table of its files, on which filters and ``wanted`` choose those to open."""
-        files = _newest_editions(self.spark, self.folder, self.manifest.history)
-        if wanted is not None:
-            files = materialize(by_path(files.join(wanted, "partition", "left_semi")))
+    def _history_of_days(self, keys: DataFrame) -> DataFrame:
+        """At least the history of the instrument-days of ``keys``."""
+        if not (self._has_many_files() and self.manifest.partitioned):
+            return self._history(self._partitions(keys))
+        # Each file is given its own days, 92 at most. So however many are asked for, no other day needs a shuffle.
+        quarters = keys.groupBy(*INSTRUMENT, _quarter("timestamp")).agg(F.collect_set(F.to_date("timestamp")))
+        quarters = quarters.toDF(*INSTRUMENT, "timestamp", "days").withColumns(self._folders())
+        rows = self._large_history(quarters.select(self._partition().alias("partition"), "days"), "inner")
+        return rows.where(F.array_contains("days", F.to_date("timestamp")))
+
+    def _has_many_files(self) -> bool:
+        files = [one.files for one in self.manifest.history]
+        return None in files or are_many(sum(files))
+
+    def _large_history(self, wanted: DataFrame | None, how: str = "left_semi") -> DataFrame:
+        """``_history`` from the table of its files, where filters and a join with ``wanted`` choose those to open."""
         folders = {name: F.split("partition", "/")[place] for place, name in enumerate(self._folders())}
         if self.manifest.partitioned:
             folders["quarter"] = folders["quarter"].cast("date")
-        rows = with_file_rows(files.withColumns(folders), self.folder, PUBLIC_SCHEMA)
-        return rows.select(*PUBLIC_COLUMNS, "edition", *folders, F.col("path").alias("file_path"), "row_no")
+        files = _newest_editions(self.spark, self.folder, self.manifest.history).withColumns(folders)
+        if wanted is not None:
+            shared = [name for name in wanted.columns if name in files.columns]
+            files = materialize(by_path(files.join(wanted, shared, how)))
+        return with_file_rows(files, self.folder, PUBLIC_SCHEMA).withColumnRenamed("path", "file_path")
 
     def _overlaid(self, history: DataFrame, recent: DataFrame) -> DataFrame:
         """``history`` under the last version of each ``recent`` bar. Only the quarters that those span are joined."""

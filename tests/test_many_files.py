@@ -23,6 +23,7 @@ QUERIES = [
     "validated_overlay",
     "snapshot_overlay",
     "overlay_release",
+    "stream_serve_live",
 ]
 
 
@@ -99,3 +100,14 @@ def test_every_row_is_read_once_however_its_file_is_cut_into_ranges(spark, tmp_p
     rows = listed_parquet.with_file_rows(files, str(tmp_path), "a bigint, b string")
     assert rows_of(rows, "a", "b", "row_no") == [*((n, "x", n) for n in range(100)), (None, "y", 0)]
     assert rows.where(F.col("path") == "empty.parquet").isEmpty()
+
+
+def test_days_that_nobody_asked_for_are_dropped_where_their_file_is_read(spark, folder, many_files, capsys):
+    days = "2025-06-30", "2025-07-01", "2025-07-02"
+    bars = [bar(code, f"{day} 09:30") for code in ("000001.SZ", "a/b c.") for day in days]
+    snapshot, asked = Snapshot.create(published(spark, *bars), folder), published(spark, *bars[::2])
+    found = snapshot.read_days(asked.union(asked))
+    found.explain()
+    assert "Exchange" not in capsys.readouterr().out and rows_of(found) == rows_of(asked)
+    snapshot.upsert_recent(published(spark, corrected := bar("000001.SZ", f"{days[0]} 09:30", 7.0)))
+    assert rows_of(snapshot.read_days(asked)) == rows_of(published(spark, corrected, *bars[2::2]))
