@@ -24,6 +24,7 @@ QUERIES = [
     "snapshot_overlay",
     "overlay_release",
     "stream_serve_live",
+    "gap_backfill",
 ]
 
 
