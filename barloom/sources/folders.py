@@ -51,7 +51,7 @@ _FACT_COLUMNS = {
 RANGE_BYTES, OVERLAP_BYTES = 8 << 20, 64 << 10
 
 _ENTRY_SCHEMA = f"{LISTING_SCHEMA}, is_folder boolean"
-# One task opens folders from the top until it has met this many entries; the rest is shared out.
+# A task opens folders from the top until it has met this many entries; the rest is shared out. That is done twice.
 _TOP_ENTRIES = 1_000
 _BATCH_ROWS = 10_000
 _BATCH_CHARACTERS = 8 << 20
@@ -162,13 +162,18 @@ class FileSource:
                         yield entry
             yield from ({"path": folder, "is_folder": True} for folder in folders)
 
+        def further_down(system: fs.FileSystem, root: str, **entry: Any) -> Iterator[Record]:
+            yield from from_the_top(system, root, entry["path"]) if entry["is_folder"] else [entry]
+
         def to_the_bottom(system: fs.FileSystem, root: str, **entry: Any) -> Iterator[Record]:
             yield from _entries(system, root, entry["path"], True, editions) if entry["is_folder"] else [entry]
 
         # Starting from an RDD leaves the size unknown. Otherwise Spark takes any listing for tiny, and broadcasts it.
         starts = self.spark.sparkContext.parallelize([(folder,) for folder in self.folders], 1)
         top = _visit(self.spark.createDataFrame(starts, "path string"), self.root, from_the_top, _ENTRY_SCHEMA)
-        entries = _visit(by_path(top), self.root, to_the_bottom, _ENTRY_SCHEMA)
+        # The first task stops at one crowded folder, such as a market's. Each of its siblings is as crowded.
+        middle = _visit(by_path(top), self.root, further_down, _ENTRY_SCHEMA)
+        entries = _visit(by_path(middle), self.root, to_the_bottom, _ENTRY_SCHEMA)
         return entries.where("is_folder IS NULL").drop("is_folder")
 
 

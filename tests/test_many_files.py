@@ -12,7 +12,7 @@ from pyspark.sql import DataFrameReader, DataFrameWriter
 from pyspark.sql import functions as F
 
 from barloom.plans.catalog import named_queries
-from barloom.session import materialize
+from barloom.session import file_tasks, materialize
 from barloom.sinks.snapshot import Snapshot
 from barloom.sources import listed_parquet
 from barloom.sources.folders import FileSource
@@ -25,6 +25,7 @@ QUERIES = [
     "overlay_release",
     "stream_serve_live",
     "gap_backfill",
+    "guarded_publish",
 ]
 
 
@@ -112,3 +113,13 @@ def test_days_that_nobody_asked_for_are_dropped_where_their_file_is_read(spark,
     assert "Exchange" not in capsys.readouterr().out and rows_of(found) == rows_of(asked)
     snapshot.upsert_recent(published(spark, corrected := bar("000001.SZ", f"{days[0]} 09:30", 7.0)))
     assert rows_of(snapshot.read_days(asked)) == rows_of(published(spark, corrected, *bars[2::2]))
+
+
+def test_the_folders_of_every_crowded_market_are_shared_among_tasks(spark, tmp_path):
+    for market in ("SH", "SZ"):
+        for number in range(1_100):
+            (instrument := tmp_path / market / str(number)).mkdir(parents=True)
+            (instrument / "bars").touch()
+    files = FileSource(spark, str(tmp_path)).read().withColumn("task", F.spark_partition_id())
+    markets = files.groupBy(F.substring_index("path", "/", 1)).agg(F.count("*"), F.count_distinct("task"))
+    assert rows_of(markets) == [(market, 1_100, file_tasks(spark)) for market in ("SH", "SZ")]
