@@ -26,6 +26,7 @@ QUERIES = [
     "stream_serve_live",
     "gap_backfill",
     "guarded_publish",
+    "export_restart",
 ]
 
 
@@ -123,3 +124,14 @@ def test_the_folders_of_every_crowded_market_are_shared_among_tasks(spark, tmp_p
     files = FileSource(spark, str(tmp_path)).read().withColumn("task", F.spark_partition_id())
     markets = files.groupBy(F.substring_index("path", "/", 1)).agg(F.count("*"), F.count_distinct("task"))
     assert rows_of(markets) == [(market, 1_100, file_tasks(spark)) for market in ("SH", "SZ")]
+
+
+@pytest.mark.parametrize("partitioned", [True, False])
+def test_instruments_too_many_to_spell_out_open_only_their_files(spark, folder, many_files, monkeypatch, partitioned):
+    monkeypatch.setattr("barloom.session.FEW_VALUES", 0)
+    own = [bar(code, day) for code in ("000001.SZ", "a/b c.") for day in ("2025-06-30", "2025-07-01")]
+    other, corrected = bar("000001.SH", "2025-07-01"), bar("000001.SZ", "2025-06-30", 7.0)
+    snapshot = Snapshot.create(published(spark, *own, other), folder, partitioned=partitioned)
+    snapshot.upsert_recent(published(spark, corrected, other))
+    spoil(folder, "market=SH/*/*.parquet")
+    assert rows_of(snapshot.read_instruments(published(spark, *own))) == rows_of(published(spark, corrected, *own[1:]))
