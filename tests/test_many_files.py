@@ -27,6 +27,7 @@ QUERIES = [
     "gap_backfill",
     "guarded_publish",
     "export_restart",
+    "stream_serve_requests",
 ]
 
 
