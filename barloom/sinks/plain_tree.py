@@ -15,6 +15,7 @@ from barloom.sinks.files import FILE_KEY, Encoder, by_file, commit_drafts, draft
 from barloom.sinks.manifest import HISTORY, RECENT
 from barloom.sinks.stored_bars import FILE_SCHEMA, StoredBars, path_names, storable
 from barloom.sources.folders import FOOTER, FileSource, describe_files, scanned_path, shared_listing
+from barloom.sources.listed_parquet import are_many, with_file_rows
 from barloom.storage import subfolders
 
 # Public files are written once and downloaded often, so they are packed harder than working ones.
@@ -60,6 +61,11 @@ class PlainTree(StoredBars):
         return source.where(F.col("path").endswith(".parquet")).read()
 
     def stored_rows(self) -> DataFrame:
+        # Spark's reader passes over empty and hidden files too.
+        files = materialize(self.data_files().where("size_bytes > 0 AND NOT path RLIKE '/[_.]'"))
+        if are_many(files.count()):
+            rows = with_file_rows(files, self.folder, PUBLIC_SCHEMA)
+            return rows.select(*PUBLIC_COLUMNS, F.col("path").alias("file_path"), "row_no")
         origin = scanned_path(self.folder).alias("file_path"), F.col("_metadata.row_index").alias("row_no")
         return self.read().select("*", *origin)
 

@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from barloom.plans.catalog import named_queries
 from barloom.session import file_tasks, materialize
+from barloom.sinks.plain_tree import PlainTree
 from barloom.sinks.snapshot import Snapshot
 from barloom.sources import listed_parquet
 from barloom.sources.folders import FileSource
-from tests.support import assert_matches_sql, at, bar, frame, rows_of
+from tests.support import arrow_table, assert_matches_sql, at, bar, frame, rows_of
 
 QUERIES = [
     "stream_overlay_upsert",
@@ -28,6 +29,7 @@ QUERIES = [
     "guarded_publish",
     "export_restart",
     "stream_serve_requests",
+    "public_tree_sync",
 ]
 
 
@@ -136,3 +138,16 @@ def test_instruments_too_many_to_spell_out_open_only_their_files(spark, folder,
     snapshot.upsert_recent(published(spark, corrected, other))
     spoil(folder, "market=SH/*/*.parquet")
     assert rows_of(snapshot.read_instruments(published(spark, *own))) == rows_of(published(spark, corrected, *own[1:]))
+
+
+def test_a_large_plain_tree_gives_the_same_rows_without_the_driver_listing_it(spark, tmp_path, monkeypatch):
+    (tmp_path / "SZ").mkdir()
+    (tmp_path / "SZ/empty.parquet").touch()
+    for symbol in ("000001", "000002", "_hidden"):
+        table = arrow_table("published_bars", [bar(f"{symbol}.SZ", day) for day in ("2025-01-03", "2025-01-02")])
+        pq.write_table(table, tmp_path / f"SZ/{symbol}.parquet")
+    tree = PlainTree(spark, str(tmp_path))
+    expected = rows_of(tree.stored_rows())
+    monkeypatch.setattr(listed_parquet, "FEW_FILES", 0)
+    rows = tree.stored_rows()
+    assert rows.inputFiles() == [] and rows_of(rows) == expected and len(expected) == 4
