@@ -30,6 +30,7 @@ QUERIES = [
     "export_restart",
     "stream_serve_requests",
     "public_tree_sync",
+    "multi_asset_release",
 ]
 
 
