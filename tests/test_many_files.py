@@ -31,6 +31,7 @@ QUERIES = [
     "stream_serve_requests",
     "public_tree_sync",
     "multi_asset_release",
+    "volume_unit_repair",
 ]
 
 
