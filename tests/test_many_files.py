@@ -32,6 +32,7 @@ QUERIES = [
     "public_tree_sync",
     "multi_asset_release",
     "volume_unit_repair",
+    "export_batch",
 ]
 
 
