@@ -33,6 +33,7 @@ QUERIES = [
     "multi_asset_release",
     "volume_unit_repair",
     "export_batch",
+    "snapshot_build_reuse",
 ]
 
 
