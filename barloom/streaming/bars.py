@@ -23,7 +23,7 @@ from barloom.sinks.stored_bars import StoredBars
 from barloom.sources.folder_stream import tree_versions
 from barloom.sources.folders import FileSource
 from barloom.sources.raw_store import RawStore, StoreContents
-from barloom.streaming.runner import LARGE_STATE, start_batches
+from barloom.streaming.runner import KEYED_STATE, LARGE_STATE, start_batches
 from barloom.streaming.state import leading_rows, with_keyed_state
 
 _PRICE_FIELDS = "open double, high double, low double, close double"
@@ -128,7 +128,7 @@ class DailyBars:
         rows = with_finite(identified_rows(raw_bars), PRICES).select(*RAW_BAR, *PRICES, "vol", "amount", *ARRIVAL_ORDER)
         rows = rows.withColumn("bar_date", F.to_date("trade_time")).withColumn("week", F.trunc("bar_date", "week"))
         minutes = with_keyed_state(rows, ["ts_code", "week"], _last_versions, _corrected_week, rows.schema.toDDL())
-        return start_batches(minutes, self._roll_up, self.folder, "update", every, LARGE_STATE)
+        return start_batches(minutes, self._roll_up, self.folder, "update", every, KEYED_STATE)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self.days.read(spark)

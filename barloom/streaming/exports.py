@@ -18,7 +18,7 @@ from barloom.operators.responses import RETRIES, check_responses
 from barloom.schemas import TABLE_SCHEMAS, TASK, column_types
 from barloom.session import file_tasks, materialize, run_concurrently
 from barloom.sinks.keyed_table import KeyedTable
-from barloom.streaming.runner import LARGE_STATE, start_batches
+from barloom.streaming.runner import KEYED_STATE, start_batches
 from barloom.streaming.state import leading_rows, with_keyed_state
 
 TASKS_SCHEMA = (
@@ -78,7 +78,7 @@ class ResponseIngest:
         take = partial(_take_attempts, attempts=self.retries + 1)
         schema = f"{checked.schema.toNullable().toDDL()}, attempt bigint, is_last boolean"
         used = with_keyed_state(checked, TASK, earliest, take, schema)
-        return start_batches(used, self._store, self._folder, "update", every, LARGE_STATE)
+        return start_batches(used, self._store, self._folder, "update", every, KEYED_STATE)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Every task seen so far: 'complete', 'failed' or still 'pending'."""

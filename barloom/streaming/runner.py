@@ -24,6 +24,9 @@ LARGE_STATE = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# For ``with_keyed_state``, where one Arrow record holds all rows of a key. With Spark's default batches, a Python
+# worker would hold the rows, state and output of 10,000 keys at once.
+KEYED_STATE = {**LARGE_STATE, "spark.sql.execution.arrow.maxRecordsPerBatch": "256"}
 # On a mounted folder, Hadoop keeps checksums of its own, and Spark's default manager starts processes for each rename.
 _MOUNTED_CHECKPOINT = {
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",

@@ -22,6 +22,8 @@ Reducer = Callable[[pa.Table], pa.Table]
 Transition = Callable[[pa.Table, pa.Table | None], tuple[pa.Table, pa.Table]]
 
 _KEY = "_state_key"
+# Rows are reduced and packed once they take this many bytes, however small the batches are in which they come.
+_PACK_BYTES = 2 << 20
 
 
 def _run_starts(table: pa.Table, keys: Sequence[str]) -> np.ndarray:
@@ -39,6 +41,19 @@ def leading_rows(table: pa.Table, keys: Sequence[str], order: Sequence[tuple[str
     return table.filter(np.arange(len(table)) - np.repeat(starts, np.diff(starts, append=len(table))) < count)
 
 
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of ``batches`` in tables of about ``_PACK_BYTES``."""
+    held, size = [], 0
+    for batch in filter(len, batches):
+        held.append(batch)
+        size += batch.get_total_buffer_size()
+        if size >= _PACK_BYTES:
+            yield pa.Table.from_batches(held).combine_chunks()
+            held, size = [], 0
+    if held:
+        yield pa.Table.from_batches(held).combine_chunks()
+
+
 def _packed(table: pa.Table) -> bytes:
     sink = pa.BufferOutputStream()
     with pa.ipc.new_stream(sink, table.schema) as writer:
@@ -57,11 +72,13 @@ def with_keyed_state(
 
     ``reduce`` drops rows that cannot matter, from a table of any keys, and must leave a bounded number per key. It is
     applied before the shuffle and again as a key's parts come together, so a hot key burdens no task.
+
+    Start the stream with the ``KEYED_STATE`` settings, which bound how many keys a Python worker holds at a time.
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            table = reduce(pa.Table.from_batches([batch])).sort_by(_KEY)
+        for gathered in _gathered(batches):
+            table = reduce(gathered).sort_by(_KEY)
             starts, values = _run_starts(table, [_KEY]), table.drop_columns(_KEY)
             parts = [_packed(values[start:stop]) for start, stop in pairwise([*starts, len(table)])]
             yield pa.record_batch([table[_KEY].take(starts).combine_chunks(), pa.array(parts)], ["key", "rows"])
