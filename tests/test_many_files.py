@@ -11,13 +11,14 @@ import pytest
 from pyspark.sql import DataFrameReader, DataFrameWriter
 from pyspark.sql import functions as F
 
+from barloom.plans import builds
 from barloom.plans.catalog import named_queries
 from barloom.session import file_tasks, materialize
 from barloom.sinks.plain_tree import PlainTree
 from barloom.sinks.snapshot import Snapshot
 from barloom.sources import listed_parquet
 from barloom.sources.folders import FileSource
-from tests.support import arrow_table, assert_matches_sql, at, bar, frame, rows_of
+from tests.support import arrow_table, assert_matches_sql, at, bar, frame, rows_of, sql_result
 
 QUERIES = [
     "stream_overlay_upsert",
@@ -155,3 +156,12 @@ def test_a_large_plain_tree_gives_the_same_rows_without_the_driver_listing_it(sp
     monkeypatch.setattr(listed_parquet, "FEW_FILES", 0)
     rows = tree.stored_rows()
     assert rows.inputFiles() == [] and rows_of(rows) == expected and len(expected) == 4
+
+
+def test_the_write_audit_describes_many_files(spark, awkward_dir, many_files):
+    _, expected = sql_result(
+        "SELECT symbol, exchange, 1, count(DISTINCT timestamp), min(timestamp), max(timestamp), true "
+        "FROM published_bars GROUP BY symbol, exchange",
+        awkward_dir,
+    )
+    assert rows_of(builds.snapshot_write_audit(spark, awkward_dir).drop("size_bytes")) == expected
