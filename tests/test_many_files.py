@@ -35,6 +35,7 @@ QUERIES = [
     "volume_unit_repair",
     "export_batch",
     "snapshot_build_reuse",
+    "dataset_release",
 ]
 
 
