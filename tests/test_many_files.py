@@ -166,3 +166,9 @@ def test_the_write_audit_describes_many_files(spark, awkward_dir, many_files):
         awkward_dir,
     )
     assert rows_of(builds.snapshot_write_audit(spark, awkward_dir).drop("size_bytes")) == expected
+
+
+def test_an_upload_of_many_files_is_verified(spark, awkward_dir, many_files):
+    _, [(bars,)] = sql_result("SELECT count(DISTINCT (symbol, exchange, timestamp)) FROM published_bars", awkward_dir)
+    files = builds.remote_release_verify(spark, awkward_dir)
+    assert rows_of(files.groupBy("verdict").sum("remote_rows")) == [("ok", bars)]
