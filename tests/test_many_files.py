@@ -36,6 +36,7 @@ QUERIES = [
     "export_batch",
     "snapshot_build_reuse",
     "dataset_release",
+    "snapshot_build",
 ]
 
 
