@@ -23,6 +23,7 @@ from barloom.sources.folders import (
     scanned_path,
     shared_listing,
 )
+from barloom.sources.listed_parquet import are_many, with_file_rows
 from barloom.storage import exists, make_folder, qualified
 
 FILE_SCHEMA = arrow_schema(RAW_SCHEMA)
@@ -156,10 +157,13 @@ def _read_bars(files: DataFrame, source: FileSource) -> DataFrame:
 
     Spark scans the plain files, whatever lies beside them, and only the others are converted in Python. A choice of
     files that is too large to spell out is read by the tasks that hold its paths, so those never meet in one place.
+    So is a listing of many files.
     """
     spark, root, plain, odd = source.spark, source.root, files.where(_is_plain()), files.where(~_is_plain())
     odd_paths = few_values(odd, "path")
-    if source.paths is None and not source.conditions and odd_paths is not None:
+    if source.paths is None and are_many(plain.count()):
+        bars = _listed_bars(plain, root)
+    elif source.paths is None and not source.conditions and odd_paths is not None:
         folders = [folder for folder in source.folders if folder.startswith(RAW_ROOT) and exists(f"{root}/{folder}")]
         bars = _scan_bars(spark, root, folders)
         bars = bars.where(~F.array_contains(string_array(odd_paths), F.col("file_path"))) if odd_paths else bars
@@ -173,6 +177,13 @@ def _read_bars(files: DataFrame, source: FileSource) -> DataFrame:
     return bars.unionByName(convert_parquet_files(odd.where("file_rows > 0"), root, _FOREIGN_SCHEMA))
 
 
+def _listed_bars(files: DataFrame, root: str) -> DataFrame:
+    """What ``_scan_bars`` gives, for the plain files of a listing. Spark's reader tells their times in milliseconds."""
+    written_at = "modified_at - make_dt_interval(0, 0, 0, extract(SECOND FROM modified_at) % 0.001) AS written_at"
+    bars = with_file_rows(files.selectExpr("path", "size_bytes", written_at), root, RAW_SCHEMA)
+    return bars.select(*FILE_SCHEMA.names, F.col("path").alias("file_path"), "row_no", "written_at")
+
+
 def _scan_bars(spark: SparkSession, root: str, paths: list[str]) -> DataFrame:
     """The rows of the raw files at or under ``paths`` in ``root``, with the file, position and time of each."""
     reader = spark.read.schema(RAW_SCHEMA).options(recursiveFileLookup=True, pathGlobFilter="*.parquet")

@@ -18,7 +18,8 @@ from barloom.sinks.plain_tree import PlainTree
 from barloom.sinks.snapshot import Snapshot
 from barloom.sources import listed_parquet
 from barloom.sources.folders import FileSource
-from tests.support import arrow_table, assert_matches_sql, at, bar, frame, rows_of, sql_result
+from barloom.sources.raw_store import RawStore
+from tests.support import arrow_table, assert_matches_sql, at, bar, frame, raw, rows_of, sql_result, store_file
 
 QUERIES = [
     "stream_overlay_upsert",
@@ -37,6 +38,7 @@ QUERIES = [
     "snapshot_build_reuse",
     "dataset_release",
     "snapshot_build",
+    "export_and_release",
 ]
 
 
@@ -173,3 +175,15 @@ def test_an_upload_of_many_files_is_verified(spark, awkward_dir, many_files):
     _, [(bars,)] = sql_result("SELECT count(DISTINCT (symbol, exchange, timestamp)) FROM published_bars", awkward_dir)
     files = builds.remote_release_verify(spark, awkward_dir)
     assert rows_of(files.groupBy("verdict").sum("remote_rows")) == [("ok", bars)]
+
+
+def test_a_large_raw_store_gives_the_same_rows_without_the_driver_listing_it(spark, tmp_path, monkeypatch):
+    rows = [raw("000001.SZ", f"2025-08-28 09:3{minute}") for minute in range(2)]
+    for name, content in {"a": rows, "_hidden": rows, "empty": [], "lacking": pa.table({"vol": [1]})}.items():
+        store_file(tmp_path, f"000001_SZ/{name}.parquet", content)
+    store = RawStore(spark, str(tmp_path))
+    scanned = store.contents().bars
+    monkeypatch.setattr(listed_parquet, "FEW_FILES", 0)
+    bars = store.contents().bars
+    assert bars.inputFiles() == [] and bars.dtypes == scanned.dtypes
+    assert rows_of(bars) == rows_of(scanned) and scanned.count() == 5
