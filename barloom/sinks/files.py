@@ -13,12 +13,14 @@ from __future__ import annotations
 import posixpath
 import shutil
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import lru_cache
 from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -92,14 +94,20 @@ def by_file(rows: DataFrame) -> DataFrame:
     return rows if FILE_KEY[0] in rows.columns else _with_file_key(rows.repartition("path"))
 
 
+def _folder_maker(system: fs.FileSystem) -> Callable[[str], None]:
+    """``create_dir`` for one task. It spares the storage a request per file where many files share their folder."""
+    return lru_cache(maxsize=64)(system.create_dir)
+
+
 def _write_drafts(
     batches: Iterator[pa.RecordBatch], uri: str, encoder: Encoder, staging: str | None = None
 ) -> Iterator[tuple[str, str]]:
     """Write a task's files as drafts, and give each path with its draft as soon as that is whole."""
     system, root = locate(uri)
+    make_folder = _folder_maker(system)
     for path, content in _split_by_path(batches):
         draft = draft_beside(f"{staging}/" if staging else path)
-        system.create_dir(posixpath.dirname(f"{root}/{draft}"))
+        make_folder(posixpath.dirname(f"{root}/{draft}"))
         with system.open_output_stream(f"{root}/{draft}", buffer_size=1 << 16) as stream:
             encoder(content, stream)
         yield path, draft
@@ -127,11 +135,12 @@ def commit_drafts(drafts: DataFrame, folder: str) -> None:
 
     def rename(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = locate(uri)
+        make_folder = _folder_maker(system)
         for batch in batches:
             for file in batch.to_pylist():
                 draft, target = f"{root}/{file['draft']}", f"{root}/{file['path']}"
                 if system.get_file_info(draft).is_file:
-                    system.create_dir(posixpath.dirname(target))
+                    make_folder(posixpath.dirname(target))
                     system.move(draft, target)
                 elif not system.get_file_info(target).is_file:
                     raise FileNotFoundError(f"{draft} is gone; do all executors share {uri}?")

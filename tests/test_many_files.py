@@ -4,16 +4,19 @@ import datetime as dt
 import importlib
 import json
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyarrow import fs
 from pyspark.sql import DataFrameReader, DataFrameWriter
 from pyspark.sql import functions as F
 
 from barloom.plans import builds
 from barloom.plans.catalog import named_queries
 from barloom.session import file_tasks, materialize
+from barloom.sinks.files import _write_drafts, text_encoder
 from barloom.sinks.plain_tree import PlainTree
 from barloom.sinks.snapshot import Snapshot
 from barloom.sources import listed_parquet
@@ -187,3 +190,12 @@ def test_a_large_raw_store_gives_the_same_rows_without_the_driver_listing_it(spa
     bars = store.contents().bars
     assert bars.inputFiles() == [] and bars.dtypes == scanned.dtypes
     assert rows_of(bars) == rows_of(scanned) and scanned.count() == 5
+
+
+def test_a_task_makes_the_folder_of_many_answers_once(tmp_path, monkeypatch):
+    system = Mock(wraps=fs.LocalFileSystem())
+    monkeypatch.setattr("barloom.sinks.files.locate", lambda uri: (system, uri))
+    paths = [f"done/{number}.json" for number in range(50)]
+    drafts = _write_drafts(iter([pa.record_batch({"path": paths, "text": paths})]), str(tmp_path), text_encoder(end=""))
+    assert [(tmp_path / draft).read_text() for _, draft in drafts] == paths
+    assert system.create_dir.call_count == 1
