@@ -154,18 +154,27 @@ def write_files(rows: DataFrame, folder: str, encoder: Encoder, order: Sequence[
     commit_drafts(materialize(draft_files(rows, folder, encoder, order)), folder)
 
 
+def _with_paths_filled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Give each row without a ``path`` that of the row before."""
+    last = pa.scalar(None, pa.string())
+    for batch in filter(len, batches):
+        paths = pc.fill_null_forward(batch["path"]).fill_null(last)
+        last = paths[-1]
+        yield batch.set_column(batch.schema.get_field_index("path"), "path", paths)
+
+
 def fill_folder(rows: DataFrame, folder: str, encoder: Encoder) -> int:
     """Write files, in one job, into a new ``folder`` that nobody reads until it is whole. Returns how many there are.
 
-    The rows of each ``path`` must be neighbours in one task. Each task renames its own drafts, so nothing is left to
-    commit, and a second attempt of a task only replaces whole files by equal ones.
+    The rows of a file must be neighbours in one task, and only the first needs its ``path``. Each task renames its own
+    drafts, so nothing is left to commit, and a second attempt of a task only replaces whole files by equal ones.
     """
     uri = qualified(folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = locate(uri)
         files = 0
-        for files, (path, draft) in enumerate(_write_drafts(batches, uri, encoder), 1):
+        for files, (path, draft) in enumerate(_write_drafts(_with_paths_filled(batches), uri, encoder), 1):
             system.move(f"{root}/{draft}", f"{root}/{path}")
         yield pa.RecordBatch.from_pydict({"files": [files]})
 

@@ -22,7 +22,7 @@ readers list and the storage must keep don't grow with the number of updates.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from contextlib import suppress
 from dataclasses import dataclass, field, replace
 from functools import lru_cache, reduce
@@ -56,8 +56,6 @@ PUBLISH_ATTEMPTS = 10
 # The market of the instruments whose names are not fit for a path. No plain name starts like this.
 _OTHER_MARKET = "_other"
 _FOLDER_COLUMNS = {HISTORY: "edition string, market string, code string", RECENT: "edition string, day date"}
-# What the bars of a file share. Spark sorts by a prefix of the first column, so that must tell files apart.
-_FILE_KEY = ["file_hash", *INSTRUMENT, "file_quarter"]
 _VERSION_MARK = {"dataset_schema_version": SCHEMA_VERSION}
 _WRITER_OPTIONS = {
     "compression": "zstd",
@@ -245,14 +243,13 @@ class Snapshot(StoredBars):
         newer = release._recent().select(columns).unionByName(incoming.withColumn("edition", F.lit("incoming")))
         stored = release._history(release._partitions(newer)).select(columns)
         # Every side is bounded per partition, so one shuffle and one sort serve the merge and the write.
-        merged = latest(release._by_partition(stored.union(newer)), [*_FILE_KEY, "timestamp"], ["edition"])
-        return release._with_history(merged).amended(recent=())
+        return release._with_history(stored.union(newer), ["edition"]).amended(recent=())
 
     def stage_series(self, bars: DataFrame) -> Snapshot:
         release = self.pinned()
         if release.manifest.recent:
             return release.stage_upsert(materialize(bars))
-        return release._with_history(release._by_partition(bars))
+        return release._with_history(bars)
 
     def upsert_recent(self, incoming: DataFrame) -> None:
         """Publish distinct bars as recent ones, without reading any.
@@ -305,7 +302,7 @@ class Snapshot(StoredBars):
         if in_use := [edition.folder.rpartition("=")[2] for edition in sparse if edition.live_files]:
             newest = _newest_editions(self.spark, self.folder, start.manifest.history)
             leftovers = start._history(newest.where(is_one_of("edition", in_use)).select("partition"))
-            history += start._write_history(start._by_partition(leftovers.select(PUBLIC_COLUMNS)))
+            history += start._write_history(leftovers)
         if retired:
             self._publish_under_later_batches(start.manifest, replace(start.manifest, history=history))
         return retired
@@ -396,31 +393,42 @@ class Snapshot(StoredBars):
         parts = history.where(~is_near), kept, latest(recent, BAR_KEY, ["edition"])
         return reduce(DataFrame.union, (part.select(PUBLIC_COLUMNS) for part in parts))
 
-    def _by_partition(self, bars: DataFrame) -> DataFrame:
-        """``bars`` with their ``_FILE_KEY``, shuffled so that those of each file are in one task."""
-        quarter = _quarter("timestamp") if self.manifest.partitioned else F.lit(0)
-        keyed = storable(bars).withColumns({"file_quarter": quarter, "file_hash": F.xxhash64(*INSTRUMENT, quarter)})
-        return keyed.repartition(file_tasks(self.spark), "file_hash")
+    def _file_by_file(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
+        """The last of each bar's ``rows`` in ``order``, with the bars of a file as neighbours in one task, by time.
 
-    def _with_history(self, rows: DataFrame) -> Snapshot:
+        A ``path`` is costly to spell out, so only a file's first bar has one.
+        """
+        file = [*INSTRUMENT, "file_quarter"] if self.manifest.partitioned else INSTRUMENT
+        keyed = storable(rows).withColumn("file_quarter", _quarter("timestamp"))
+        # Spark sorts by a prefix of the first column, so that must tell files apart.
+        dealt = keyed.withColumn("file_hash", F.xxhash64(*file)).repartition(file_tasks(self.spark), "file_hash")
+        in_file = Window.partitionBy("file_hash", *file).orderBy("timestamp", *map(F.desc, order))
+        folders = (F.concat(F.lit(f"{name}="), value.cast("string")) for name, value in self._folders().items())
+        path = F.when(F.isnull("time_before"), F.concat_ws("/", *folders, F.lit("part-00000.parquet")))
+        return (
+            dealt.withColumn("time_before", F.lag("timestamp").over(in_file))
+            .where("time_before IS DISTINCT FROM timestamp")
+            .sortWithinPartitions("file_hash", *file, "timestamp")
+            .select(*PUBLIC_COLUMNS, path.alias("path"))
+        )
+
+    def _with_history(self, rows: DataFrame, order: Sequence[str] = ()) -> Snapshot:
         """A draft with ``rows`` as the newest edition, and without the editions that had no partition left to give."""
         editions = self.manifest.history
         if len(editions) > 1:
             used = _newest_editions(self.spark, self.folder, editions).select(F.collect_set("edition")).first()[0]
             editions = tuple(one for one in editions if one.folder.rpartition("=")[2] in used)
-        return self.amended(history=editions + self._write_history(rows))
+        return self.amended(history=editions + self._write_history(rows, order))
 
     def _new_edition(self, tier: str) -> str:
         """A folder whose name sorts after those of all earlier releases."""
         return f"{tier}/edition={self.release_no + 1:09}_{time_stamp()}"
 
-    def _write_history(self, rows: DataFrame) -> tuple[Edition, ...]:
-        """Write an edition from ``rows`` that were dealt out ``_by_partition``, and return it unless it is empty."""
+    def _write_history(self, rows: DataFrame, order: Sequence[str] = ()) -> tuple[Edition, ...]:
+        """Write an edition from the last of each bar's ``rows`` in ``order``, and return it unless it is empty."""
         edition, totals = self._new_edition(HISTORY), Observation()
-        folders = (F.concat(F.lit(f"{name}="), value.cast("string")) for name, value in self._folders().items())
-        path = F.concat_ws("/", *folders, F.lit("part-00000.parquet")).alias("path")
-        bars = _with_totals(rows.sortWithinPartitions(*_FILE_KEY, "timestamp").select(*PUBLIC_COLUMNS, path), totals)
-        files = fill_folder(bars, f"{self.folder}/{edition}", _history_encoder(rows, self.manifest.zstd_level))
+        bars = _with_totals(self._file_by_file(rows, order), totals)
+        files = fill_folder(bars, f"{self.folder}/{edition}", _history_encoder(bars, self.manifest.zstd_level))
         write_text(f"{self.folder}/{edition}/_SUCCESS", "")
         return (Edition(edition, *totals.get.values(), files),) if files else ()
 
