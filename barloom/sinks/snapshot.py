@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from barloom.functions.text import is_one_of
 from barloom.operators.bars import distinct_bars
-from barloom.operators.ordered import latest
+from barloom.operators.ordered import CROWDED_ROWS, crowded_groups, latest
 from barloom.schemas import BAR_KEY, INSTRUMENT, PUBLIC_COLUMNS, PUBLIC_SCHEMA, SCHEMA_VERSION
 from barloom.session import broadcast_if_small, by_path, file_tasks, materialize
 from barloom.sinks.editions import POINTER, time_stamp
@@ -92,6 +92,15 @@ def _quarter(time: Column | str) -> Column:
     return F.trunc(F.to_date(time), "quarter")
 
 
+def _uncrowded(published: DataFrame) -> DataFrame:
+    """``published`` with so few repeats that the task which writes a file can drop them.
+
+    Only keys are read to find out. If any instrument's quarter is crowded, repeats get a shuffle of their own.
+    """
+    quarters = published.select(*INSTRUMENT, _quarter("timestamp").alias("quarter"))
+    return published if crowded_groups(quarters, quarters.columns, CROWDED_ROWS).isEmpty() else distinct_bars(published)
+
+
 def _named_by_path(history: DataFrame) -> DataFrame:
     """``history`` with its instruments taken from the paths, so that filters on them prune partitions."""
     is_other = F.col("market") == _OTHER_MARKET
@@ -159,7 +168,7 @@ class Snapshot(StoredBars):
     @classmethod
     def copy_of(cls, published: DataFrame, folder: str, *, partitioned: bool = True) -> Snapshot:
         """Store a table of published bars, repeated rows once."""
-        return cls.create(distinct_bars(published), folder, partitioned=partitioned)
+        return cls.create(_uncrowded(published), folder, partitioned=partitioned)
 
     @classmethod
     def find(cls, spark: SparkSession, folder: str) -> StoredBars | None:

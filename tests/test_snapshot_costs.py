@@ -47,3 +47,11 @@ def test_a_path_is_spelled_out_once_even_if_its_file_spans_batches(spark, folder
     stored = rows_of(snapshot.stored_rows(), "symbol", "file_path", "row_no", "timestamp")
     assert [row[-1] for row in stored] == 2 * list(map(at, times)) and len({row[1] for row in stored}) == files
     assert [(rows.dropna(subset="path").count(), steps(rows, "Sort", capsys)) for rows in written] == 2 * [(files, 1)]
+
+
+@pytest.mark.parametrize(("copies", "shuffles"), [(2, 1), (250_000, 2)])
+def test_repeats_get_a_shuffle_of_their_own_only_in_a_crowd(spark, folder, written, capsys, copies, shuffles):
+    bars = published(spark, bar("000001.SZ", OPENING), bar("000001.SZ", LATER, None), bar("000001.SH", LATER))
+    snapshot = Snapshot.copy_of(spark.range(copies).crossJoin(bars).drop("id"), folder)
+    assert rows_of(snapshot.read()) == rows_of(bars) and snapshot.manifest.history[0].records == 3
+    assert [steps(rows, "Exchange", capsys) for rows in written] == [shuffles]
