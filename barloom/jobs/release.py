@@ -30,7 +30,7 @@ from barloom.operators.bars import distinct_bars
 from barloom.operators.coverage import COVERAGE_COLUMNS, HISTORY_FLOOR, SPAN_COLUMNS, Coverage, instrument_spans
 from barloom.operators.leaks import FORBIDDEN_MARKERS, holds_marker, marker_hits, private_details
 from barloom.operators.universe import listings
-from barloom.schemas import INSTRUMENT, column_types
+from barloom.schemas import BAR_KEY, INSTRUMENT, column_types
 from barloom.session import materialize, run_concurrently
 from barloom.sinks.editions import time_stamp
 from barloom.sinks.files import write_documents
@@ -217,7 +217,7 @@ def publish_described(
     """
     spark, asset = snapshot.spark, spec.build.asset
     listed = no_listings(spark) if instrument_list is None else spec.read_list(instrument_list)
-    coverage = Coverage.measure(snapshot.read(), listed, calendar_days, spec.history_floor)
+    coverage = Coverage.measure(snapshot.read(BAR_KEY), listed, calendar_days, spec.history_floor)
     folders = _new_folders(dataset, asset, COVERAGE, GAPS, ABSENCES, SUMMARY)
     if notes is not None:
         folders |= _stage_notes(notes, dataset, asset)

@@ -1,6 +1,6 @@
 """Column names and schemas shared by the whole library."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 
 import pyarrow as pa
 
@@ -66,6 +66,12 @@ def column_types(schema: str) -> dict[str, str]:
     return dict(field.split(" ") for field in schema.split(", "))
 
 
+def schema_of(schema: str, columns: Iterable[str]) -> str:
+    """Some ``columns`` of one of the schemas above, as a schema."""
+    types = column_types(schema)
+    return ", ".join(f"{name} {types[name]}" for name in columns)
+
+
 RAW_COLUMNS = list(column_types(RAW_SCHEMA))
 
 _ARROW_TYPES = {

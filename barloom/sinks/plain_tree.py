@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -43,8 +43,8 @@ class PlainTree(StoredBars):
     def exchange_folders(self) -> list[str]:
         return [name for name in subfolders(self.folder) if name not in (HISTORY, RECENT) and name[0] not in "._"]
 
-    def read(self) -> DataFrame:
-        return self._scan(self.exchange_folders())
+    def read(self, columns: Sequence[str] = PUBLIC_COLUMNS) -> DataFrame:
+        return self._scan(self.exchange_folders()).select(*columns)
 
     def read_touched(self, keys: DataFrame) -> DataFrame:
         """The whole files of the instruments. One that lacks a column is an error, as rewriting it would lose data."""
@@ -67,7 +67,7 @@ class PlainTree(StoredBars):
             rows = with_file_rows(files, self.folder, PUBLIC_SCHEMA)
             return rows.select(*PUBLIC_COLUMNS, F.col("path").alias("file_path"), "row_no")
         origin = scanned_path(self.folder).alias("file_path"), F.col("_metadata.row_index").alias("row_no")
-        return self.read().select("*", *origin)
+        return self._scan(self.exchange_folders()).select("*", *origin)
 
     def stage_upsert(self, incoming: DataFrame) -> PlainTree:
         stored = self.read_touched(incoming).withColumn("is_new", F.lit(False))

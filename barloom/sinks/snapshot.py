@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from barloom.functions.text import is_one_of
 from barloom.operators.bars import distinct_bars
 from barloom.operators.ordered import CROWDED_ROWS, crowded_groups, latest
-from barloom.schemas import BAR_KEY, INSTRUMENT, PUBLIC_COLUMNS, PUBLIC_SCHEMA, SCHEMA_VERSION
+from barloom.schemas import BAR_KEY, INSTRUMENT, PUBLIC_COLUMNS, PUBLIC_SCHEMA, SCHEMA_VERSION, schema_of
 from barloom.session import broadcast_if_small, by_path, file_tasks, materialize
 from barloom.sinks.editions import POINTER, time_stamp
 from barloom.sinks.files import ROW_GROUP_ROWS, Encoder, fill_folder, parquet_encoder
@@ -204,10 +204,10 @@ class Snapshot(StoredBars):
         self.manifest.publish(self.folder)
         return replace(self, fixed=None)
 
-    def read(self) -> DataFrame:
+    def read(self, columns: Sequence[str] = PUBLIC_COLUMNS) -> DataFrame:
         """All bars. A filter on ``symbol`` or ``exchange`` skips the history of all other instruments."""
         release = self.pinned()
-        return release._overlaid(_named_by_path(release._history()), release._recent())
+        return release._overlaid(_named_by_path(release._history(columns=columns)), release._recent(), columns)
 
     def read_touched(self, keys: DataFrame) -> DataFrame:
         """The bars of the partitions that ``keys`` fall into. No other partition of history is opened."""
@@ -341,16 +341,18 @@ class Snapshot(StoredBars):
     def _recent(self) -> DataFrame:
         return _scan(self.spark, self.folder, RECENT, self.manifest.recent, _FOLDER_COLUMNS[RECENT])
 
-    def _history(self, wanted: DataFrame | None = None, *, with_origin: bool = False) -> DataFrame:
+    def _history(
+        self, wanted: DataFrame | None = None, *, columns: Sequence[str] = PUBLIC_COLUMNS, with_origin: bool = False
+    ) -> DataFrame:
         """The rows of the newest edition of each partition, or of each ``wanted`` one, with their partition columns.
 
-        Their origin is their ``file_path`` and ``row_no``.
+        They have at least the public ``columns``. Their origin is their ``file_path`` and ``row_no``.
         """
         if self._has_many_files():
-            return self._large_history(wanted)
+            return self._large_history(wanted, columns=columns)
         editions = self.manifest.history
-        columns = _FOLDER_COLUMNS[HISTORY] + (", quarter date" if self.manifest.partitioned else "")
-        rows = _scan(self.spark, self.folder, HISTORY, editions, columns)
+        folders = _FOLDER_COLUMNS[HISTORY] + (", quarter date" if self.manifest.partitioned else "")
+        rows = _scan(self.spark, self.folder, HISTORY, editions, folders)
         if with_origin:
             rows = rows.withColumns({"file_path": scanned_path(self.folder), "row_no": F.col("_metadata.row_index")})
         if len(editions) > 1:
@@ -379,7 +381,9 @@ class Snapshot(StoredBars):
         files = [one.files for one in self.manifest.history]
         return None in files or are_many(sum(files))
 
-    def _large_history(self, wanted: DataFrame | None, how: str = "left_semi") -> DataFrame:
+    def _large_history(
+        self, wanted: DataFrame | None, how: str = "left_semi", columns: Sequence[str] = PUBLIC_COLUMNS
+    ) -> DataFrame:
         """``_history`` from the table of its files, where filters and a join with ``wanted`` choose those to open."""
         folders = {name: F.split("partition", "/")[place] for place, name in enumerate(self._folders())}
         if self.manifest.partitioned:
@@ -388,19 +392,20 @@ class Snapshot(StoredBars):
         if wanted is not None:
             shared = [name for name in wanted.columns if name in files.columns]
             files = materialize(by_path(files.join(wanted, shared, how)))
-        return with_file_rows(files, self.folder, PUBLIC_SCHEMA).withColumnRenamed("path", "file_path")
+        rows = with_file_rows(files, self.folder, schema_of(PUBLIC_SCHEMA, columns))
+        return rows.withColumnRenamed("path", "file_path")
 
-    def _overlaid(self, history: DataFrame, recent: DataFrame) -> DataFrame:
+    def _overlaid(self, history: DataFrame, recent: DataFrame, columns: Sequence[str] = PUBLIC_COLUMNS) -> DataFrame:
         """``history`` under the last version of each ``recent`` bar. Only the quarters that those span are joined."""
         editions = self.manifest.recent
         if not editions:
-            return history.select(PUBLIC_COLUMNS)
+            return history.select(*columns)
         first, last = min(one.first_timestamp for one in editions), max(one.last_timestamp for one in editions)
         quarter = F.col("quarter") if self.manifest.partitioned else _quarter("timestamp")
         is_near = quarter.between(_quarter(F.lit(first)), _quarter(F.lit(last)))
         kept = history.where(is_near).join(recent, BAR_KEY, "left_anti")
         parts = history.where(~is_near), kept, latest(recent, BAR_KEY, ["edition"])
-        return reduce(DataFrame.union, (part.select(PUBLIC_COLUMNS) for part in parts))
+        return reduce(DataFrame.union, (part.select(*columns) for part in parts))
 
     def _file_by_file(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
         """The last of each bar's ``rows`` in ``order``, with the bars of a file as neighbours in one task, by time.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from barloom.functions.numbers import nan_as_null
 from barloom.functions.text import is_one_of, matches
-from barloom.schemas import BAR_KEY, INSTRUMENT, PRICES, PUBLIC_SCHEMA, arrow_schema
+from barloom.schemas import BAR_KEY, INSTRUMENT, PRICES, PUBLIC_COLUMNS, PUBLIC_SCHEMA, arrow_schema
 from barloom.session import broadcast_if_small, few_values, materialize
 
 FILE_SCHEMA = arrow_schema(PUBLIC_SCHEMA, required=BAR_KEY)
@@ -47,8 +48,11 @@ class StoredBars(ABC):
     folder: str
 
     @abstractmethod
-    def read(self) -> DataFrame:
-        """All bars."""
+    def read(self, columns: Sequence[str] = PUBLIC_COLUMNS) -> DataFrame:
+        """All bars, with ``columns`` that include their key.
+
+        Where tasks open the files themselves, a later ``select`` saves no reading, so name only the columns needed.
+        """
 
     @abstractmethod
     def read_touched(self, keys: DataFrame) -> DataFrame:

@@ -37,14 +37,15 @@ def _conformed(rows: pa.Table, schema: pa.Schema) -> pa.Table:
     return pa.table([stored.get(field.name, pa.nulls(len(rows))).cast(field.type) for field in schema], schema=schema)
 
 
-def _row_groups(file: pa.NativeFile, start: int, stop: int) -> Iterator[pa.Table]:
-    """The row groups that start in a range of bytes, with the ``row_no`` of each row in the file."""
+def _row_groups(file: pa.NativeFile, start: int, stop: int, names: list[str]) -> Iterator[pa.Table]:
+    """Some columns of the row groups that start in a range of bytes, with the ``row_no`` of each row in the file."""
     is_whole = start == 0 and file.size() <= stop
     reader, first = pq.ParquetFile(pa.BufferReader(file.read_buffer()) if is_whole else file), 0
+    columns = [name for name in reader.schema_arrow.names if name.lower() in names]
     for index in range(reader.num_row_groups):
         group = reader.metadata.row_group(index)
         if start <= group.column(0).data_page_offset < stop:
-            rows = reader.read_row_group(index, use_threads=False)
+            rows = reader.read_row_group(index, columns, use_threads=False)
             yield rows.append_column("row_no", pa.array(np.arange(first, first + len(rows), dtype=np.int64)))
         first += group.num_rows
 
@@ -79,11 +80,11 @@ def with_file_rows(files: DataFrame, folder: str, columns: str) -> DataFrame:
 
     @F.arrow_udf(f"array<struct<{columns}, row_no bigint>>")
     def rows_in(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        system, root = locate(uri)
+        (system, root), names = locate(uri), schema.names
 
         def read(path: str, start: int) -> list[pa.Table]:
             with system.open_input_file(f"{root}/{path}") as file:
-                return list(_row_groups(file, start, start + range_bytes))
+                return list(_row_groups(file, start, start + range_bytes, names))
 
         for paths, starts in batches:
             yield from _as_lists(map(read, paths.to_pylist(), starts.to_pylist()), schema)

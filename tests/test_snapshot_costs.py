@@ -1,13 +1,18 @@
 """What jobs on a snapshot do per bar: how often they shuffle it, and which of its columns they read."""
 
 import re
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
+from barloom.plans import builds
+from barloom.schemas import BAR_KEY, BAR_VALUES, column_types
 from barloom.session import temporary_settings
 from barloom.sinks.files import fill_folder
 from barloom.sinks.snapshot import Snapshot
-from tests.support import at, bar, frame, rows_of
+from barloom.sources import listed_parquet
+from tests.support import at, bar, frame, listed, raw, raw_file, rows_of, write_tables
 
 OPENING, LATER = at("2025-08-28 09:30"), at("2025-08-28 09:31")
 
@@ -55,3 +60,46 @@ def test_repeats_get_a_shuffle_of_their_own_only_in_a_crowd(spark, folder, writt
     snapshot = Snapshot.copy_of(spark.range(copies).crossJoin(bars).drop("id"), folder)
     assert rows_of(snapshot.read()) == rows_of(bars) and snapshot.manifest.history[0].records == 3
     assert [steps(rows, "Exchange", capsys) for rows in written] == [shuffles]
+
+
+@pytest.fixture
+def tables(tmp_path):
+    """One stock, published twice and in lots, whose raw file corrects itself, and another without any raw file."""
+    path, versions = "raw/1min/stock/000001_SZ/a.parquet", [(OPENING, 12.0), (LATER, 13.0), (OPENING, 11.0)]
+    return write_tables(
+        tmp_path,
+        published_bars=[*2 * [bar("000001.SZ", OPENING, volume=1)], bar("000002.SZ", OPENING, volume=7)],
+        raw_bars=raw_file(path, [raw("000001.SZ", *version) for version in versions]),
+        store_files=[listed(path)],
+    )
+
+
+@pytest.fixture
+def values_read(monkeypatch):
+    """The columns that each reading of history has taken besides the key. Any file at all counts as many."""
+    readings = []
+
+    def noting(files, folder, columns, *more):
+        readings.append([name for name in column_types(columns) if name not in BAR_KEY])
+        return listed_parquet.with_file_rows(files, folder, columns, *more)
+
+    monkeypatch.setattr(listed_parquet, "FEW_FILES", 0)
+    monkeypatch.setattr("barloom.sinks.snapshot.with_file_rows", noting)
+    return readings
+
+
+def test_columns_that_nobody_asked_for_are_not_decoded(spark, folder, values_read):
+    snapshot = Snapshot.create(published(spark, bar("000001.SZ", OPENING)), folder)
+    (file,) = Path(folder).rglob("*.parquet")
+    snapshot.upsert_recent(published(spark, bar("000001.SZ", LATER)))
+    prices = pq.read_metadata(file).row_group(0).column(len(BAR_KEY))
+    with file.open("r+b") as stream:
+        # The damage is made up for the test: decoding this column fails.
+        stream.seek(prices.data_page_offset)
+        stream.write(bytes(prices.total_compressed_size))
+    assert rows_of(snapshot.read(BAR_KEY)) == [("000001", "SZ", OPENING), ("000001", "SZ", LATER)]
+
+
+def test_a_release_measures_coverage_from_keys_alone(spark, tables, values_read):
+    assert rows_of(builds.overlay_release(spark, tables), "symbol", "records") == [("000001", 2), ("000002", 1)]
+    assert values_read[:2] == [BAR_VALUES, []]
