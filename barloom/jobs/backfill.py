@@ -15,7 +15,7 @@ from barloom.operators.coverage import COVERAGE_COLUMNS, HISTORY_FLOOR, Coverage
 from barloom.operators.ordered import latest
 from barloom.operators.overlay import incoming_bars, public_values
 from barloom.operators.responses import answer_bars, settle_tasks
-from barloom.schemas import INSTRUMENT, INSTRUMENT_DAY, RAW_COLUMNS
+from barloom.schemas import BAR_KEY, INSTRUMENT, INSTRUMENT_DAY, RAW_COLUMNS
 from barloom.session import broadcast_if_small, materialize, run_concurrently
 from barloom.sinks.editions import time_stamp
 from barloom.sinks.reports import write_csv_report
@@ -75,7 +75,7 @@ def backfill_gaps(
         responses = responses.where(F.col("asset") == asset)
 
     def measure() -> Coverage:
-        return Coverage.measure(snapshot.read(), listings, calendar_days, history_floor)
+        return Coverage.measure(snapshot.read(BAR_KEY), listings, calendar_days, history_floor)
 
     days = materialize(measure().backfill_days(contents.bars).select(*INSTRUMENT_DAY, "ts_code", "action"))
     stored, fetched = run_concurrently(

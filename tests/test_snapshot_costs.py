@@ -6,7 +6,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from barloom.plans import builds
+from barloom.plans import builds, coverage
 from barloom.schemas import BAR_KEY, BAR_VALUES, column_types
 from barloom.session import temporary_settings
 from barloom.sinks.files import fill_folder
@@ -103,3 +103,8 @@ def test_columns_that_nobody_asked_for_are_not_decoded(spark, folder, values_rea
 def test_a_release_measures_coverage_from_keys_alone(spark, tables, values_read):
     assert rows_of(builds.overlay_release(spark, tables), "symbol", "records") == [("000001", 2), ("000002", 1)]
     assert values_read[:2] == [BAR_VALUES, []]
+
+
+def test_a_backfill_measures_coverage_from_keys_alone(spark, tables, values_read):
+    assert rows_of(coverage.gap_backfill(spark, tables), "volume", "origin") == [(1, "published"), (7, "published")]
+    assert values_read == [[], BAR_VALUES, [], BAR_VALUES]
