@@ -371,20 +371,18 @@ class Snapshot(StoredBars):
         """At least the history of the instrument-days of ``keys``."""
         if not (self._has_many_files() and self.manifest.partitioned):
             return self._history(self._partitions(keys))
-        # Each file is given its own days, 92 at most. So however many are asked for, no other day needs a shuffle.
+        # Each file is given its own days, 92 at most. So however many are asked for, no other day leaves its reader.
         quarters = keys.groupBy(*INSTRUMENT, _quarter("timestamp")).agg(F.collect_set(F.to_date("timestamp")))
         quarters = quarters.toDF(*INSTRUMENT, "timestamp", "days").withColumns(self._folders())
-        rows = self._large_history(quarters.select(self._partition().alias("partition"), "days"), "inner")
-        return rows.where(F.array_contains("days", F.to_date("timestamp")))
+        files = self._history_files(quarters.select(self._partition().alias("partition"), "days"), "inner")
+        return with_file_rows(files, self.folder, PUBLIC_SCHEMA, "timestamp")
 
     def _has_many_files(self) -> bool:
         files = [one.files for one in self.manifest.history]
         return None in files or are_many(sum(files))
 
-    def _large_history(
-        self, wanted: DataFrame | None, how: str = "left_semi", columns: Sequence[str] = PUBLIC_COLUMNS
-    ) -> DataFrame:
-        """``_history`` from the table of its files, where filters and a join with ``wanted`` choose those to open."""
+    def _history_files(self, wanted: DataFrame | None, how: str = "left_semi") -> DataFrame:
+        """The files that count in history, with their partition columns, joined with any ``wanted``."""
         folders = {name: F.split("partition", "/")[place] for place, name in enumerate(self._folders())}
         if self.manifest.partitioned:
             folders["quarter"] = folders["quarter"].cast("date")
@@ -392,7 +390,11 @@ class Snapshot(StoredBars):
         if wanted is not None:
             shared = [name for name in wanted.columns if name in files.columns]
             files = materialize(by_path(files.join(wanted, shared, how)))
-        rows = with_file_rows(files, self.folder, schema_of(PUBLIC_SCHEMA, columns))
+        return files
+
+    def _large_history(self, wanted: DataFrame | None, columns: Sequence[str] = PUBLIC_COLUMNS) -> DataFrame:
+        """``_history`` from the table of its files, where filters and a join with ``wanted`` choose those to open."""
+        rows = with_file_rows(self._history_files(wanted), self.folder, schema_of(PUBLIC_SCHEMA, columns))
         return rows.withColumnRenamed("path", "file_path")
 
     def _overlaid(self, history: DataFrame, recent: DataFrame, columns: Sequence[str] = PUBLIC_COLUMNS) -> DataFrame:

@@ -12,6 +12,7 @@ from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -70,24 +71,30 @@ def _as_lists(ranges: Iterable[list[pa.Table]], schema: pa.Schema) -> Iterator[p
         yield lists()
 
 
-def with_file_rows(files: DataFrame, folder: str, columns: str) -> DataFrame:
+def with_file_rows(files: DataFrame, folder: str, columns: str, dated_by: str | None = None) -> DataFrame:
     """``files``, each a ``path`` in ``folder`` and ``size_bytes``, once per row with its ``columns`` and ``row_no``.
 
     Spark applies a later filter on the columns of ``files`` before any file is opened. It estimates the result's size
     from that of ``files``, so these must be a materialized listing, which it never takes for small.
+
+    With ``dated_by``, a column of times that every file has, a file gives only the rows on the dates in its ``days``.
     """
     uri, range_bytes, schema = qualified(folder), RANGE_BYTES, arrow_schema(f"{columns}, row_no bigint")
 
     @F.arrow_udf(f"array<struct<{columns}, row_no bigint>>")
-    def rows_in(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    def rows_in(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         (system, root), names = locate(uri), schema.names
 
-        def read(path: str, start: int) -> list[pa.Table]:
+        def read(path: str, start: int, days: pa.ListScalar) -> list[pa.Table]:
             with system.open_input_file(f"{root}/{path}") as file:
-                return list(_row_groups(file, start, start + range_bytes, names))
+                groups = _row_groups(file, start, start + range_bytes, names)
+                if dated_by is None:
+                    return list(groups)
+                return [rows.filter(pc.is_in(rows[dated_by].cast(pa.date32()), days.values)) for rows in groups]
 
-        for paths, starts in batches:
-            yield from _as_lists(map(read, paths.to_pylist(), starts.to_pylist()), schema)
+        for paths, starts, days in batches:
+            yield from _as_lists(map(read, paths.to_pylist(), starts.to_pylist(), days), schema)
 
     ranges = files.selectExpr("*", f"explode(sequence(0L, greatest(size_bytes - 1, 0), {range_bytes}L)) AS _start")
-    return ranges.select(*files.columns, F.inline(rows_in("path", "_start")))
+    asked = F.lit(None).cast("array<date>") if dated_by is None else F.col("days")
+    return ranges.select(*files.columns, F.inline(rows_in("path", "_start", asked)))

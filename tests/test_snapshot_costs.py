@@ -108,3 +108,20 @@ def test_a_release_measures_coverage_from_keys_alone(spark, tables, values_read)
 def test_a_backfill_measures_coverage_from_keys_alone(spark, tables, values_read):
     assert rows_of(coverage.gap_backfill(spark, tables), "volume", "origin") == [(1, "published"), (7, "published")]
     assert values_read == [[], BAR_VALUES, [], BAR_VALUES]
+
+
+def test_a_file_hands_spark_only_the_days_that_were_asked_of_it(spark, folder, monkeypatch):
+    handed = []
+
+    def noting(*arguments):
+        handed.append(listed_parquet.with_file_rows(*arguments))
+        return handed[-1]
+
+    monkeypatch.setattr(listed_parquet, "FEW_FILES", 0)
+    monkeypatch.setattr("barloom.sinks.snapshot.with_file_rows", noting)
+    times = "1969-12-30 09:30", "1969-12-31 09:30", "2025-03-08 23:59:59.999999", "2025-03-09 00:00"
+    first, second = ([bar(code, time) for time in times] for code in ("000001.SZ", "000002.SZ"))
+    snapshot = Snapshot.create(published(spark, *first, *second, bar("000003.SZ", OPENING)), folder)
+    asked = [*first[::2], *second[1::2]]
+    found = snapshot.read_days(published(spark, *asked, bar("000003.SZ", "2025-08-29")))
+    assert rows_of(found) == rows_of(published(spark, *asked)) and [rows.count() for rows in handed] == [4]
