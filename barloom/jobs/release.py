@@ -259,7 +259,7 @@ def released_instruments(spark: SparkSession, dataset: str, asset: str | None =
         return spark.createDataFrame([], RELEASED_SCHEMA)
     columns = column_types(RELEASED_SCHEMA)
     report = typed(release.report(COVERAGE), columns).drop(*SPAN_COLUMNS)
-    return instrument_spans(release.snapshot.read()).join(report, INSTRUMENT, "left").select(*columns)
+    return instrument_spans(release.snapshot.read(BAR_KEY)).join(report, INSTRUMENT, "left").select(*columns)
 
 
 def package_snapshot(published: DataFrame, public_files: DataFrame, dataset: str, reports: str) -> JobResult:

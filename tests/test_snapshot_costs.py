@@ -125,3 +125,9 @@ def test_a_file_hands_spark_only_the_days_that_were_asked_of_it(spark, folder, m
     asked = [*first[::2], *second[1::2]]
     found = snapshot.read_days(published(spark, *asked, bar("000003.SZ", "2025-08-29")))
     assert rows_of(found) == rows_of(published(spark, *asked)) and [rows.count() for rows in handed] == [4]
+
+
+def test_released_instruments_are_read_back_from_keys_alone(spark, tables, values_read):
+    released = builds.multi_asset_release(spark, tables)
+    assert rows_of(released, "asset", "records", "first_timestamp", "last_timestamp") == [("stock", 2, OPENING, LATER)]
+    assert values_read[-1] == []
