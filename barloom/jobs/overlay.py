@@ -18,7 +18,7 @@ from barloom.operators.overlay import (
     volume_units,
 )
 from barloom.operators.validation import validate_lines
-from barloom.schemas import INSTRUMENT
+from barloom.schemas import BAR_KEY, INSTRUMENT
 from barloom.session import broadcast_if_small, materialize, run_concurrently
 from barloom.sinks.reports import write_csv_report, write_parquet_report
 from barloom.sinks.stored_bars import StoredBars
@@ -97,7 +97,7 @@ def repair_volume_units(snapshot: StoredBars, raw_bars: DataFrame, reports: str)
     The repairs are logged in ``reports`` before they are made, and are the result. They are worked out from what is
     stored, so a second run finds none.
     """
-    repairs = materialize(unit_repairs(volume_units(snapshot.read(), incoming_bars(raw_bars))))
+    repairs = materialize(unit_repairs(volume_units(snapshot.read([*BAR_KEY, "volume"]), incoming_bars(raw_bars))))
     repaired, _ = run_concurrently(snapshot.spark, repairs.count, lambda: write_csv_report(repairs, reports))
     if repaired:
         stored = snapshot.read_instruments(repairs)

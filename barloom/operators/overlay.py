@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -61,15 +63,17 @@ def incoming_bars(raw_bars: DataFrame) -> DataFrame:
     return latest(usable_rows(raw_bars), BAR_KEY, ARRIVAL_ORDER).select(*PUBLIC_COLUMNS)
 
 
-def pair_bars(published: DataFrame, incoming: DataFrame, how: str = "inner") -> DataFrame:
-    """One row per bar with its ``old_*`` and ``new_*`` values, its published ``copies`` and ``is_incoming``.
+def pair_bars(
+    published: DataFrame, incoming: DataFrame, how: str = "inner", values: Sequence[str] = BAR_VALUES
+) -> DataFrame:
+    """One row per bar with its ``values`` as ``old_*`` and ``new_*``, its published ``copies`` and ``is_incoming``.
 
     Both sides are reduced to one row per bar first. The join reuses those two shuffles and cannot be skewed.
     """
     old = published.groupBy(*BAR_KEY).agg(
-        F.count("*").alias("copies"), *(F.first(name).alias(f"old_{name}") for name in BAR_VALUES)
+        F.count("*").alias("copies"), *(F.first(name).alias(f"old_{name}") for name in values)
     )
-    new = incoming.selectExpr(*BAR_KEY, "true AS is_incoming", *(f"{name} AS new_{name}" for name in BAR_VALUES))
+    new = incoming.selectExpr(*BAR_KEY, "true AS is_incoming", *(f"{name} AS new_{name}" for name in values))
     return old.join(new.hint("merge"), BAR_KEY, how)
 
 
@@ -168,7 +172,7 @@ def volume_units(published: DataFrame, incoming: DataFrame) -> DataFrame:
     The median is read off a running count of the distinct ratios, so no task holds an instrument's ratios.
     """
     ratios = materialize(
-        pair_bars(published, incoming)
+        pair_bars(published, incoming, values=["volume"])
         .where("old_volume > 0 AND new_volume > 0")
         .groupBy(*INSTRUMENT, F.expr("new_volume / old_volume AS ratio"))
         .count()

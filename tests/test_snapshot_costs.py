@@ -6,7 +6,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from barloom.plans import builds, coverage
+from barloom.plans import builds, coverage, overlays
 from barloom.schemas import BAR_KEY, BAR_VALUES, column_types
 from barloom.session import temporary_settings
 from barloom.sinks.files import fill_folder
@@ -131,3 +131,8 @@ def test_released_instruments_are_read_back_from_keys_alone(spark, tables, value
     released = builds.multi_asset_release(spark, tables)
     assert rows_of(released, "asset", "records", "first_timestamp", "last_timestamp") == [("stock", 2, OPENING, LATER)]
     assert values_read[-1] == []
+
+
+def test_a_repair_compares_volumes_without_reading_prices(spark, tables, values_read):
+    assert rows_of(overlays.volume_unit_repair(spark, tables), "close", "volume") == [(10.0, 7), (10.0, 100)]
+    assert values_read == [["volume"], BAR_VALUES, BAR_VALUES]
