@@ -161,10 +161,14 @@ class Export:
         if self.snapshot is None:
             write_raw_files(rows, self.store.root)
             return tasks
-        rows = materialize(rows)
+        rows, baseline = materialize(rows), self.baseline
+        if baseline is not None:
+            # Only answered instruments get counters, so the bars of the others need not be paired.
+            answered = tasks.where("verdict = 'ok'").select(*INSTRUMENT)
+            baseline = baseline.join(broadcast_if_small(answered), INSTRUMENT, "left_semi")
         counters, drafts = run_concurrently(
             self.store.spark,
-            lambda: apply_bars(self.snapshot, as_public(rows), baseline=self.baseline),
+            lambda: apply_bars(self.snapshot, as_public(rows), baseline=baseline),
             lambda: draft_raw_files(rows, self.store.root),
         )
         # Raw files appear last. One of them may make an old receipt valid again, after which nothing is redone.

@@ -6,13 +6,27 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from barloom.plans import builds, coverage, overlays
+from barloom.operators.overlay import overlay_counters
+from barloom.plans import builds, coverage, exports, overlays
 from barloom.schemas import BAR_KEY, BAR_VALUES, column_types
 from barloom.session import temporary_settings
 from barloom.sinks.files import fill_folder
 from barloom.sinks.snapshot import Snapshot
 from barloom.sources import listed_parquet
-from tests.support import at, bar, frame, listed, raw, raw_file, rows_of, write_tables
+from tests.support import (
+    at,
+    bar,
+    entry,
+    frame,
+    in_arrival_order,
+    lines,
+    listed,
+    raw,
+    raw_file,
+    response,
+    rows_of,
+    write_tables,
+)
 
 OPENING, LATER = at("2025-08-28 09:30"), at("2025-08-28 09:31")
 
@@ -136,3 +150,22 @@ def test_released_instruments_are_read_back_from_keys_alone(spark, tables, value
 def test_a_repair_compares_volumes_without_reading_prices(spark, tables, values_read):
     assert rows_of(overlays.volume_unit_repair(spark, tables), "close", "volume") == [(10.0, 7), (10.0, 100)]
     assert values_read == [["volume"], BAR_VALUES, BAR_VALUES]
+
+
+def test_an_export_pairs_only_the_bars_of_answered_instruments(spark, tmp_path, monkeypatch):
+    paired = []
+
+    def noting(bars, incoming):
+        paired.extend(rows_of(bars))
+        return overlay_counters(bars, incoming)
+
+    monkeypatch.setattr("barloom.jobs.overlay.overlay_counters", noting)
+    own = [*2 * [bar("000001.SZ", OPENING)], bar("000001.SZ", "2024-01-02 09:30")]
+    tables = write_tables(
+        tmp_path,
+        published_bars=[*own, bar("000001.SH", OPENING)],
+        universe_rows=lines(*({"ts_code": code, "list_status": "L"} for code in ("000001.SH", "000001.SZ"))),
+        bar_responses=in_arrival_order(response("000001.SZ", entry(str(OPENING)))),
+    )
+    assert rows_of(exports.export_batch(spark, tables), "status", "overlap_rows") == [("complete", 2), ("failed", None)]
+    assert paired == rows_of(published(spark, *own))
