@@ -31,7 +31,7 @@ from barloom.operators.coverage import ETF_HISTORY_FLOOR, SPAN_COLUMNS, instrume
 from barloom.operators.reconcile import with_asset
 from barloom.operators.universe import etf_list, etf_listings
 from barloom.plans.settings import AS_OF, STOCK_EXPORT, TRIAL_INSTRUMENTS
-from barloom.schemas import INSTRUMENT
+from barloom.schemas import BAR_KEY, INSTRUMENT
 from barloom.session import materialize, run_concurrently, work_folder
 from barloom.sinks.snapshot import Snapshot
 from barloom.sources.lists import read_lines
@@ -89,8 +89,8 @@ def snapshot_build_reuse(spark: SparkSession, data_dir: str) -> DataFrame:
     Snapshot.copy_of(published, data_folder(dataset))
     job = Build.plan(tables.writable_store(), dataset, BuildSpec(reuse=True))
     job.failures.or_warn()
-    added = job.write().read_instruments(job.instruments.where("outcome = 'built'"))
-    return job.describe(instrument_spans(published.unionByName(added)))
+    added = job.write().read_instruments(job.instruments.where("outcome = 'built'"), BAR_KEY)
+    return job.describe(instrument_spans(published.select(BAR_KEY).unionByName(added)))
 
 
 def snapshot_write_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -230,14 +230,15 @@ class Snapshot(StoredBars):
         old, new = (tier.join(asked, days.columns, "left_semi").select(*PUBLIC_COLUMNS, "edition") for tier in tiers)
         return latest(old.union(new), BAR_KEY, ["edition"]).select(PUBLIC_COLUMNS)
 
-    def read_instruments(self, instruments: DataFrame) -> DataFrame:
+    def read_instruments(self, instruments: DataFrame, columns: Sequence[str] = PUBLIC_COLUMNS) -> DataFrame:
         """All rows of some instruments. However many those are, a large history opens the files of no others."""
         release = self.pinned()
         if not release._has_many_files():
-            return super().read_instruments(instruments)
+            return super().read_instruments(instruments, columns)
         instruments = materialize(instruments.select(*INSTRUMENT))
-        history = release._large_history(instruments.select(*path_names(_OTHER_MARKET)).toDF("market", "code"))
-        return release._overlaid(history, release._recent().join(instruments, INSTRUMENT, "left_semi"))
+        folders = instruments.select(*path_names(_OTHER_MARKET)).toDF("market", "code")
+        recent = release._recent().join(instruments, INSTRUMENT, "left_semi")
+        return release._overlaid(release._large_history(folders, columns), recent, columns)
 
     def data_files(self) -> DataFrame:
         return _data_files(self.spark, self.folder, self.manifest.bar_folders)

@@ -99,14 +99,14 @@ class StoredBars(ABC):
         """``upsert`` for small and frequent batches."""
         self.upsert(incoming)
 
-    def read_instruments(self, instruments: DataFrame) -> DataFrame:
+    def read_instruments(self, instruments: DataFrame, columns: Sequence[str] = PUBLIC_COLUMNS) -> DataFrame:
         """All rows of some instruments. Unless they are very many, Spark skips the files of other symbols."""
         instruments = materialize(instruments.select(*INSTRUMENT))
-        bars = self.read()
+        bars = self.read(columns)
         if (symbols := few_values(instruments, "symbol")) is not None:
             bars = bars.where(is_one_of("symbol", symbols))
         return bars.join(broadcast_if_small(instruments), INSTRUMENT, "left_semi")
 
     def row_counts(self, instruments: DataFrame) -> DataFrame:
         """The stored ``records`` of those of some instruments that have any."""
-        return self.read_instruments(instruments).groupBy(*INSTRUMENT).agg(F.count("*").alias("records"))
+        return self.read_instruments(instruments, BAR_KEY).groupBy(*INSTRUMENT).agg(F.count("*").alias("records"))

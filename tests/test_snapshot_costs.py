@@ -169,3 +169,8 @@ def test_an_export_pairs_only_the_bars_of_answered_instruments(spark, tmp_path,
     )
     assert rows_of(exports.export_batch(spark, tables), "status", "overlap_rows") == [("complete", 2), ("failed", None)]
     assert paired == rows_of(published(spark, *own))
+
+
+def test_a_continued_build_counts_stored_bars_from_keys_alone(spark, tables, values_read):
+    assert rows_of(builds.snapshot_build_reuse(spark, tables), "outcome", "records") == [("reused", 2)]
+    assert values_read == [[], []]
