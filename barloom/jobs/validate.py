@@ -16,7 +16,7 @@ from barloom.operators.overlay import changed_bars, incoming_bars
 from barloom.operators.reconcile import reconcile_universe
 from barloom.operators.sessions import session_completeness
 from barloom.operators.validation import MANIFEST, file_scans, validate_lines, validation_summaries
-from barloom.schemas import INSTRUMENT, SCHEMA_VERSION
+from barloom.schemas import BAR_KEY, INSTRUMENT, SCHEMA_VERSION
 from barloom.session import materialize, run_concurrently
 from barloom.sinks.files import ROW_GROUP_ROWS
 from barloom.sinks.reports import write_csv_report, write_json_report, write_parquet_report
@@ -93,7 +93,7 @@ def audit_snapshot(snapshot: StoredBars) -> JobResult:
     Recent bars share their files with other instruments, so they count only once they are settled.
     """
     snapshot = snapshot.pinned()
-    rows = snapshot.stored_rows().withColumnsRenamed({"timestamp": "trade_time", "volume": "vol"})
+    rows = snapshot.stored_rows([*BAR_KEY, "volume"]).withColumnsRenamed({"timestamp": "trade_time", "volume": "vol"})
     conforms = (
         (F.col("column_names") == F.lit(FILE_SCHEMA.names))
         & (F.col("column_types") == F.lit([str(kind) for kind in FILE_SCHEMA.types]))

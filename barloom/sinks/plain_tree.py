@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.operators.ordered import latest
-from barloom.schemas import INSTRUMENT, PUBLIC_COLUMNS, PUBLIC_SCHEMA, SCHEMA_VERSION
+from barloom.schemas import INSTRUMENT, PUBLIC_COLUMNS, PUBLIC_SCHEMA, SCHEMA_VERSION, schema_of
 from barloom.session import few_values, materialize
 from barloom.sinks.files import FILE_KEY, Encoder, by_file, commit_drafts, draft_files, parquet_encoder
 from barloom.sinks.manifest import HISTORY, RECENT
@@ -60,14 +60,14 @@ class PlainTree(StoredBars):
         source = FileSource(self.spark, self.folder).under(*self.exchange_folders())
         return source.where(F.col("path").endswith(".parquet")).read()
 
-    def stored_rows(self) -> DataFrame:
+    def stored_rows(self, columns: Sequence[str] = PUBLIC_COLUMNS) -> DataFrame:
         # Spark's reader passes over empty and hidden files too.
         files = materialize(self.data_files().where("size_bytes > 0 AND NOT path RLIKE '/[_.]'"))
         if are_many(files.count()):
-            rows = with_file_rows(files, self.folder, PUBLIC_SCHEMA)
-            return rows.select(*PUBLIC_COLUMNS, F.col("path").alias("file_path"), "row_no")
+            rows = with_file_rows(files, self.folder, schema_of(PUBLIC_SCHEMA, columns))
+            return rows.select(*columns, F.col("path").alias("file_path"), "row_no")
         origin = scanned_path(self.folder).alias("file_path"), F.col("_metadata.row_index").alias("row_no")
-        return self._scan(self.exchange_folders()).select("*", *origin)
+        return self._scan(self.exchange_folders()).select(*columns, *origin)
 
     def stage_upsert(self, incoming: DataFrame) -> PlainTree:
         stored = self.read_touched(incoming).withColumn("is_new", F.lit(False))

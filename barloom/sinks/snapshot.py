@@ -243,8 +243,8 @@ class Snapshot(StoredBars):
     def data_files(self) -> DataFrame:
         return _data_files(self.spark, self.folder, self.manifest.bar_folders)
 
-    def stored_rows(self) -> DataFrame:
-        return self.pinned()._history(with_origin=True).select(*PUBLIC_COLUMNS, "file_path", "row_no")
+    def stored_rows(self, columns: Sequence[str] = PUBLIC_COLUMNS) -> DataFrame:
+        return self.pinned()._history(columns=columns, with_origin=True).select(*columns, "file_path", "row_no")
 
     def stage_upsert(self, incoming: DataFrame) -> Snapshot:
         """Merge ``incoming``, and any recent bars under it, into the partitions of history that they touch."""

@@ -63,7 +63,7 @@ class StoredBars(ABC):
         """The ``path`` within the folder and the ``size_bytes`` of each file of bars."""
 
     @abstractmethod
-    def stored_rows(self) -> DataFrame:
+    def stored_rows(self, columns: Sequence[str] = PUBLIC_COLUMNS) -> DataFrame:
         """The rows of the files that hold a single instrument, with their ``file_path`` and ``row_no``."""
 
     @abstractmethod

@@ -174,3 +174,9 @@ def test_an_export_pairs_only_the_bars_of_answered_instruments(spark, tmp_path,
 def test_a_continued_build_counts_stored_bars_from_keys_alone(spark, tables, values_read):
     assert rows_of(builds.snapshot_build_reuse(spark, tables), "outcome", "records") == [("reused", 2)]
     assert values_read == [[], []]
+
+
+def test_the_write_audit_reads_only_the_columns_whose_rows_it_checks(spark, tables, values_read):
+    audit = builds.snapshot_write_audit(spark, tables)
+    assert rows_of(audit, "files", "records", "first_timestamp", "is_sorted") == 2 * [(1, 1, OPENING, True)]
+    assert values_read == [["volume"]]
