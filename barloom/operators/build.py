@@ -13,7 +13,7 @@ from barloom.functions.numbers import zero_if_null
 from barloom.functions.paths import RAW_ROOT, base_name, segment_order
 from barloom.functions.text import captured, first_label, matches
 from barloom.functions.times import compact_date, range_bound
-from barloom.operators.ordered import latest
+from barloom.operators.ordered import CROWDED_ROWS, latest
 from barloom.operators.overlay import public_values
 from barloom.operators.validation import lacking_columns
 from barloom.schemas import BAR_KEY, INSTRUMENT, PUBLIC_COLUMNS
@@ -21,6 +21,8 @@ from barloom.session import as_lookup, broadcast_if_small, materialize
 
 # The raw columns that a build reads.
 BUILD_COLUMNS = ("trade_time", "open", "high", "low", "close", "vol", "amount")
+# Of the rows for one time, the last row of the last file wins.
+VERSION_ORDER = ["file_order", "row_no"]
 
 
 def _directory(path: str) -> Column:
@@ -36,6 +38,10 @@ def _named_instrument(directory: Column) -> dict[str, Column]:
     return {"symbol": symbol, "exchange": resolve_alias(F.upper(suffix))}
 
 
+def _named_by_folder(raw_bars: DataFrame, columns: Sequence[Column | str]) -> DataFrame:
+    return raw_bars.withColumns(_named_instrument(_directory("file_path"))).select(*INSTRUMENT, *columns)
+
+
 def _folder_entries(files: DataFrame) -> DataFrame:
     path = F.col("path")
     in_a_folder = path.startswith(f"{RAW_ROOT}/") & matches(path, f"{RAW_ROOT}/[^/]+/[^/]+/.+")
@@ -122,13 +128,21 @@ class BuildInputs:
         A build leaves out few files, so those are joined against rather than the many that it reads.
         """
         left_out = materialize(self.files.join(as_lookup(instruments), INSTRUMENT, "left_anti").select("file_path"))
-        rows = self.raw_bars.join(broadcast_if_small(left_out), "file_path", "left_anti")
-        return rows.withColumns(_named_instrument(_directory("file_path"))).select(*INSTRUMENT, *columns)
+        return _named_by_folder(self.raw_bars.join(broadcast_if_small(left_out), "file_path", "left_anti"), columns)
 
-    def bars(self, instruments: DataFrame) -> DataFrame:
-        """The snapshot rows of ``instruments``. Of the rows for one time, the last row of the last file wins."""
-        rows = self._rows(instruments, [*public_values(), segment_order("file_path").alias("file_order"), "row_no"])
-        return latest(rows, BAR_KEY, ["file_order", "row_no"]).select(*PUBLIC_COLUMNS)
+    def versions(self, instruments: DataFrame) -> DataFrame:
+        """The versions of the bars of some of the ``instruments``. The last in ``VERSION_ORDER`` is the snapshot row.
+
+        An instrument with too many rows for one task comes with its last versions only, which all tasks share picking.
+        """
+        columns = [*public_values(), segment_order("file_path").alias("file_order"), "row_no"]
+        is_crowded = F.col("input_rows") > CROWDED_ROWS
+        rows, crowded = self._rows(instruments.where(~is_crowded), columns), instruments.where(is_crowded)
+        if crowded.isEmpty():
+            return rows
+        files = materialize(self.files.join(as_lookup(crowded), INSTRUMENT, "left_semi").select("file_path"))
+        crowds = self.raw_bars.join(broadcast_if_small(files), "file_path", "left_semi")
+        return rows.union(latest(_named_by_folder(crowds, columns), BAR_KEY, VERSION_ORDER))
 
     def contributions(self) -> DataFrame:
         """For each file that a build reads, how many of its rows win and how many times no other file has."""

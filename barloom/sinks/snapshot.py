@@ -154,11 +154,16 @@ class Snapshot(StoredBars):
     fixed: Manifest | None = None
 
     @classmethod
-    def draft(cls, bars: DataFrame, folder: str, *, partitioned: bool = True, zstd_level: int = ZSTD_LEVEL) -> Snapshot:
-        """Stage distinct ``bars`` to take the place of all that ``folder`` holds. This is one Spark write."""
+    def blank(cls, spark: SparkSession, folder: str, *, partitioned: bool, zstd_level: int) -> Snapshot:
+        """A draft without bars. What is staged on it takes the place of all that ``folder`` holds."""
         earlier = Manifest.read(folder) or Manifest()
         empty = replace(earlier, history=(), recent=(), partitioned=partitioned, zstd_level=zstd_level)
-        return cls(bars.sparkSession, folder, empty).stage_series(bars)
+        return cls(spark, folder, empty)
+
+    @classmethod
+    def draft(cls, bars: DataFrame, folder: str, *, partitioned: bool = True, zstd_level: int = ZSTD_LEVEL) -> Snapshot:
+        """Stage distinct ``bars`` to take the place of all that ``folder`` holds. This is one Spark write."""
+        return cls.blank(bars.sparkSession, folder, partitioned=partitioned, zstd_level=zstd_level).stage_series(bars)
 
     @classmethod
     def create(cls, bars: DataFrame, folder: str, *, partitioned: bool = True) -> Snapshot:
@@ -261,6 +266,11 @@ class Snapshot(StoredBars):
             return release.stage_upsert(materialize(bars))
         return release._with_history(bars)
 
+    def stage_versions(self, rows: DataFrame, order: Sequence[str]) -> Snapshot:
+        """Unless there are recent bars, one shuffle and one sort serve both the choice of versions and the write."""
+        release = self.pinned()
+        return super().stage_versions(rows, order) if release.manifest.recent else release._with_history(rows, order)
+
     def upsert_recent(self, incoming: DataFrame) -> None:
         """Publish distinct bars as recent ones, without reading any.
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from barloom.functions.numbers import nan_as_null
 from barloom.functions.text import is_one_of, matches
+from barloom.operators.ordered import latest
 from barloom.schemas import BAR_KEY, INSTRUMENT, PRICES, PUBLIC_COLUMNS, PUBLIC_SCHEMA, arrow_schema
 from barloom.session import broadcast_if_small, few_values, materialize
 
@@ -91,6 +92,10 @@ class StoredBars(ABC):
         """At least the bars of the instrument-days of these ``keys``, from as few files as the layout allows."""
         return self.read_touched(keys)
 
+    def stage_versions(self, rows: DataFrame, order: Sequence[str]) -> StoredBars:
+        """``stage_series`` of the last of each bar's ``rows`` in ``order``. One task may get all of an instrument's."""
+        return self.stage_series(latest(rows, BAR_KEY, order).select(PUBLIC_COLUMNS))
+
     def upsert(self, incoming: DataFrame) -> None:
         """Add distinct ``incoming`` bars, each replacing the stored bar of its time. Other files are not touched."""
         self.stage_upsert(materialize(incoming)).publish()

@@ -180,3 +180,15 @@ def test_the_write_audit_reads_only_the_columns_whose_rows_it_checks(spark, tabl
     audit = builds.snapshot_write_audit(spark, tables)
     assert rows_of(audit, "files", "records", "first_timestamp", "is_sorted") == 2 * [(1, 1, OPENING, True)]
     assert values_read == [["volume"]]
+
+
+@pytest.mark.parametrize(("crowd", "shuffles"), [(3, 1), (2, 2)])
+def test_a_build_shuffles_only_crowds_twice(spark, tmp_path, written, monkeypatch, capsys, crowd, shuffles):
+    monkeypatch.setattr("barloom.operators.build.CROWDED_ROWS", crowd)
+    closes = {"000001_SZ/a": [1.0], "000001_SZ/b": [3.0, None], "000002_SZ/b": [5.0], "000002_SZ/a": [4.0]}
+    files = {f"raw/1min/stock/{name}.parquet": [raw(None, OPENING, one) for one in closes[name]] for name in closes}
+    rows = [row for path, bars in files.items() for row in raw_file(path, bars)]
+    report = builds.dataset_release(spark, write_tables(tmp_path, raw_bars=rows, store_files=list(map(listed, files))))
+    assert rows_of(report, "symbol", "records", "duplicate_records_removed") == [("000001", 1, 2), ("000002", 1, 1)]
+    assert rows_of(written[0], "symbol", "close") == [("000001", None), ("000002", 5.0)]
+    assert [steps(rows, "Exchange", capsys) for rows in written] == [shuffles]
