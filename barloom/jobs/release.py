@@ -285,12 +285,12 @@ def package_snapshot(published: DataFrame, public_files: DataFrame, dataset: str
     left_out = texts.select("path", "reason").dropna()
     snapshot, folders, count, _ = run_concurrently(
         spark,
-        lambda: Snapshot.draft(distinct_bars(published), data_folder(dataset)),
+        lambda: Snapshot.draft_copy(published, data_folder(dataset)),
         lambda: _stage_notes(texts.where("reason IS NULL"), dataset) | _new_folders(dataset, None, SUMMARY),
         left_out.count,
         lambda: write_csv_report(left_out, reports, ["path"]),
     )
-    coverage = Coverage.measure(snapshot.read(), no_listings(spark), None)
+    coverage = Coverage.measure(snapshot.read(BAR_KEY), no_listings(spark), None)
     totals = {**only_row(coverage.summary(snapshot.data_files())), "notes_left_out": count}
     summary = write_summary(totals, folders[SUMMARY])
     Release(dataset, snapshot).described_by(folders).snapshot.publish()

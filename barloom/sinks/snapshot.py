@@ -170,10 +170,15 @@ class Snapshot(StoredBars):
         """Publish distinct ``bars`` in place of all that ``folder`` holds."""
         return cls.draft(bars, folder, partitioned=partitioned).publish()
 
+    @classmethod
+    def draft_copy(cls, published: DataFrame, folder: str, *, partitioned: bool = True) -> Snapshot:
+        """``draft`` from a table of published bars, repeated rows once."""
+        return cls.draft(_uncrowded(published), folder, partitioned=partitioned)
+
     @classmethod
     def copy_of(cls, published: DataFrame, folder: str, *, partitioned: bool = True) -> Snapshot:
         """Store a table of published bars, repeated rows once."""
-        return cls.create(_uncrowded(published), folder, partitioned=partitioned)
+        return cls.draft_copy(published, folder, partitioned=partitioned).publish()
 
     @classmethod
     def find(cls, spark: SparkSession, folder: str) -> StoredBars | None:

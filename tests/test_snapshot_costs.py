@@ -192,3 +192,9 @@ def test_a_build_shuffles_only_crowds_twice(spark, tmp_path, written, monkeypatc
     assert rows_of(report, "symbol", "records", "duplicate_records_removed") == [("000001", 1, 2), ("000002", 1, 1)]
     assert rows_of(written[0], "symbol", "close") == [("000001", None), ("000002", 5.0)]
     assert [steps(rows, "Exchange", capsys) for rows in written] == [shuffles]
+
+
+def test_a_package_is_written_in_one_shuffle_and_summed_up_from_keys(spark, tables, values_read, written, capsys):
+    files = builds.remote_release_verify(spark, tables)
+    assert rows_of(files.groupBy("verdict").sum("remote_rows")) == [("ok", 2)]
+    assert values_read == [[]] and [steps(rows, "Exchange", capsys) for rows in written] == [1]
