@@ -198,3 +198,16 @@ def test_a_package_is_written_in_one_shuffle_and_summed_up_from_keys(spark, tabl
     files = builds.remote_release_verify(spark, tables)
     assert rows_of(files.groupBy("verdict").sum("remote_rows")) == [("ok", 2)]
     assert values_read == [[]] and [steps(rows, "Exchange", capsys) for rows in written] == [1]
+
+
+def test_a_build_is_one_shuffle_and_one_sort(spark, tables, written, capsys):
+    assert rows_of(builds.snapshot_build(spark, tables), "timestamp", "close") == [(OPENING, 11.0), (LATER, 13.0)]
+    assert [steps(rows, name, capsys) for rows in written for name in ("Exchange", "Sort")] == [1, 1]
+
+
+def test_the_last_version_of_a_built_bar_goes_before_a_recent_one(spark, folder):
+    snapshot = Snapshot.open(spark, folder)
+    snapshot.upsert_recent(published(spark, bar("000001.SZ", OPENING, 1.0), bar("000002.SZ", OPENING, 2.0)))
+    versions = published(spark, bar("000001.SZ", OPENING, 4.0), bar("000001.SZ", OPENING, 3.0))
+    snapshot.stage_versions(versions.selectExpr("*", "-close AS version"), ["version"]).publish()
+    assert rows_of(snapshot.read(), "symbol", "close") == [("000001", 3.0), ("000002", 2.0)]
