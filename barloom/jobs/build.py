@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.jobs.result import JobResult, if_any
-from barloom.operators.build import VERSION_ORDER, BuildInputs, failed_instruments
+from barloom.operators.build import BuildInputs, failed_instruments
 from barloom.schemas import INSTRUMENT
 from barloom.session import materialize, run_concurrently
 from barloom.sinks.editions import latest_edition
@@ -111,13 +111,13 @@ class Build:
 
         An empty build never replaces a snapshot. A draft names the list of this build's failures.
         """
-        rows, spec = self.inputs.versions(self.instruments.where("outcome = 'built'")), self.spec
+        bundles, spec = self.inputs.bundles(self.instruments.where("outcome = 'built'")), self.spec
         if self.existing is not None:
-            draft = self.existing.stage_versions(rows, VERSION_ORDER)
+            draft = self.existing.stage_bundles(bundles)
         else:
-            folder = data_folder(self.dataset, spec.asset)
-            blank = Snapshot.blank(rows.sparkSession, folder, partitioned=spec.partitioned, zstd_level=spec.zstd_level)
-            draft = blank.stage_versions(rows, VERSION_ORDER)
+            spark, folder = bundles.sparkSession, data_folder(self.dataset, spec.asset)
+            blank = Snapshot.blank(spark, folder, partitioned=spec.partitioned, zstd_level=spec.zstd_level)
+            draft = blank.stage_bundles(bundles)
             if not draft.manifest.history and Snapshot.find(draft.spark, folder):
                 raise ValueError(f"there are no instruments to replace {folder} with")
         if not isinstance(draft, Snapshot):

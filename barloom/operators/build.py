@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -13,16 +12,15 @@ from barloom.functions.numbers import zero_if_null
 from barloom.functions.paths import RAW_ROOT, base_name, segment_order
 from barloom.functions.text import captured, first_label, matches
 from barloom.functions.times import compact_date, range_bound
-from barloom.operators.ordered import CROWDED_ROWS, latest
+from barloom.operators.bundles import DAY, QUARTER, bundled, thinned
+from barloom.operators.ordered import CROWDED_ROWS
 from barloom.operators.overlay import public_values
 from barloom.operators.validation import lacking_columns
-from barloom.schemas import BAR_KEY, INSTRUMENT, PUBLIC_COLUMNS
+from barloom.schemas import INSTRUMENT
 from barloom.session import as_lookup, broadcast_if_small, materialize
 
 # The raw columns that a build reads.
 BUILD_COLUMNS = ("trade_time", "open", "high", "low", "close", "vol", "amount")
-# Of the rows for one time, the last row of the last file wins.
-VERSION_ORDER = ["file_order", "row_no"]
 
 
 def _directory(path: str) -> Column:
@@ -38,8 +36,14 @@ def _named_instrument(directory: Column) -> dict[str, Column]:
     return {"symbol": symbol, "exchange": resolve_alias(F.upper(suffix))}
 
 
-def _named_by_folder(raw_bars: DataFrame, columns: Sequence[Column | str]) -> DataFrame:
-    return raw_bars.withColumns(_named_instrument(_directory("file_path"))).select(*INSTRUMENT, *columns)
+def _named_by_folder(rows: DataFrame) -> DataFrame:
+    """``rows`` with their instrument and ``file_order`` in place of their ``file_path``."""
+    origin = {**_named_instrument(_directory("file_path")), "file_order": segment_order("file_path")}
+    return rows.withColumns(origin).drop("file_path")
+
+
+def _bundles(raw_bars: DataFrame, period: str) -> DataFrame:
+    return _named_by_folder(bundled(raw_bars.select("file_path", *public_values(), "row_no"), period))
 
 
 def _folder_entries(files: DataFrame) -> DataFrame:
@@ -122,33 +126,34 @@ class BuildInputs:
     def buildable(self) -> DataFrame:
         return self.instruments().where("error IS NULL")
 
-    def _rows(self, instruments: DataFrame, columns: Sequence[Column | str]) -> DataFrame:
-        """The raw rows of ``instruments``, named by their folder.
+    def _rows(self, instruments: DataFrame) -> DataFrame:
+        """The raw rows of ``instruments``.
 
         A build leaves out few files, so those are joined against rather than the many that it reads.
         """
         left_out = materialize(self.files.join(as_lookup(instruments), INSTRUMENT, "left_anti").select("file_path"))
-        return _named_by_folder(self.raw_bars.join(broadcast_if_small(left_out), "file_path", "left_anti"), columns)
+        return self.raw_bars.join(broadcast_if_small(left_out), "file_path", "left_anti")
+
+    def _rows_of_few(self, instruments: DataFrame) -> DataFrame:
+        """``_rows`` for a few ``instruments``. The span of their paths reaches the scan, which skips what it can."""
+        files = materialize(self.files.join(as_lookup(instruments), INSTRUMENT, "left_semi").select("file_path"))
+        in_span = F.col("file_path").between(*files.select(F.min("file_path"), F.max("file_path")).first())
+        return self.raw_bars.where(in_span).join(broadcast_if_small(files), "file_path", "left_semi")
 
-    def versions(self, instruments: DataFrame) -> DataFrame:
-        """The versions of the bars of some of the ``instruments``. The last in ``VERSION_ORDER`` is the snapshot row.
+    def bundles(self, instruments: DataFrame) -> DataFrame:
+        """The versions of the bars of some of the ``instruments``, in bundles. The last one is the snapshot row.
 
         An instrument with too many rows for one task comes with its last versions only, which all tasks share picking.
         """
-        columns = [*public_values(), segment_order("file_path").alias("file_order"), "row_no"]
         is_crowded = F.col("input_rows") > CROWDED_ROWS
-        rows, crowded = self._rows(instruments.where(~is_crowded), columns), instruments.where(is_crowded)
-        if crowded.isEmpty():
-            return rows
-        files = materialize(self.files.join(as_lookup(crowded), INSTRUMENT, "left_semi").select("file_path"))
-        crowds = self.raw_bars.join(broadcast_if_small(files), "file_path", "left_semi")
-        return rows.union(latest(_named_by_folder(crowds, columns), BAR_KEY, VERSION_ORDER))
+        plain, crowded = _bundles(self._rows(instruments.where(~is_crowded)), QUARTER), instruments.where(is_crowded)
+        return plain if crowded.isEmpty() else plain.union(thinned(_bundles(self._rows_of_few(crowded), DAY)))
 
     def contributions(self) -> DataFrame:
         """For each file that a build reads, how many of its rows win and how many times no other file has."""
         buildable = self.buildable()
         wins = (
-            self._rows(buildable, ["trade_time", segment_order("file_path").alias("file_order")])
+            _named_by_folder(self._rows(buildable))
             .groupBy(*INSTRUMENT, "trade_time")
             .agg(F.max("file_order").alias("file_order"), F.expr("min(file_order) = max(file_order) AS is_sole"))
             .groupBy("file_order")

@@ -69,6 +69,21 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
                     spark.conf.set(name, value)
 
 
+@contextmanager
+def batches_by_row_count(spark: SparkSession) -> Iterator[None]:
+    """A block in which this thread's jobs cut Arrow batches by their rows alone, unless the session limits their bytes.
+
+    It is for rows of bounded width. Spark otherwise measures a batch after every row, which costs more than filling it.
+    """
+    context, name = spark.sparkContext, "spark.sql.execution.arrow.maxBytesPerBatch"
+    earlier = context.getLocalProperty(name)
+    context.setLocalProperty(name, str(2**31 - 1))
+    try:
+        yield
+    finally:
+        context.setLocalProperty(name, earlier)
+
+
 def _is_single_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 

@@ -32,9 +32,10 @@ from pyspark.sql import functions as F
 
 from barloom.functions.text import is_one_of
 from barloom.operators.bars import distinct_bars
+from barloom.operators.bundles import last_versions
 from barloom.operators.ordered import CROWDED_ROWS, crowded_groups, latest
 from barloom.schemas import BAR_KEY, INSTRUMENT, PUBLIC_COLUMNS, PUBLIC_SCHEMA, SCHEMA_VERSION, schema_of
-from barloom.session import broadcast_if_small, by_path, file_tasks, materialize
+from barloom.session import batches_by_row_count, broadcast_if_small, by_path, file_tasks, materialize
 from barloom.sinks.editions import POINTER, time_stamp
 from barloom.sinks.files import ROW_GROUP_ROWS, Encoder, fill_folder, parquet_encoder
 from barloom.sinks.manifest import HISTORY, RECENT, ZSTD_LEVEL, ConcurrentRelease, Edition, Manifest
@@ -263,18 +264,27 @@ class Snapshot(StoredBars):
         newer = release._recent().select(columns).unionByName(incoming.withColumn("edition", F.lit("incoming")))
         stored = release._history(release._partitions(newer)).select(columns)
         # Every side is bounded per partition, so one shuffle and one sort serve the merge and the write.
-        return release._with_history(stored.union(newer), ["edition"]).amended(recent=())
+        return release._with_history(release._file_by_file(stored.union(newer), ["edition"])).amended(recent=())
 
     def stage_series(self, bars: DataFrame) -> Snapshot:
         release = self.pinned()
         if release.manifest.recent:
             return release.stage_upsert(materialize(bars))
-        return release._with_history(bars)
+        return release._with_history(release._file_by_file(bars))
 
     def stage_versions(self, rows: DataFrame, order: Sequence[str]) -> Snapshot:
         """Unless there are recent bars, one shuffle and one sort serve both the choice of versions and the write."""
         release = self.pinned()
-        return super().stage_versions(rows, order) if release.manifest.recent else release._with_history(rows, order)
+        if release.manifest.recent:
+            return super().stage_versions(rows, order)
+        return release._with_history(release._file_by_file(rows, order))
+
+    def stage_bundles(self, bundles: DataFrame) -> Snapshot:
+        """Unless there are recent bars, the bundles stay whole until they reach the task that writes their file."""
+        release = self.pinned()
+        if release.manifest.recent:
+            return super().stage_bundles(bundles)
+        return release._with_history(release._merged_by_file(bundles))
 
     def upsert_recent(self, incoming: DataFrame) -> None:
         """Publish distinct bars as recent ones, without reading any.
@@ -327,7 +337,7 @@ class Snapshot(StoredBars):
         if in_use := [edition.folder.rpartition("=")[2] for edition in sparse if edition.live_files]:
             newest = _newest_editions(self.spark, self.folder, start.manifest.history)
             leftovers = start._history(newest.where(is_one_of("edition", in_use)).select("partition"))
-            history += start._write_history(leftovers)
+            history += start._write_history(start._file_by_file(leftovers))
         if retired:
             self._publish_under_later_batches(start.manifest, replace(start.manifest, history=history))
         return retired
@@ -425,7 +435,18 @@ class Snapshot(StoredBars):
         parts = history.where(~is_near), kept, latest(recent, BAR_KEY, ["edition"])
         return reduce(DataFrame.union, (part.select(*columns) for part in parts))
 
-    def _file_by_file(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    def _file_path(self) -> Column:
+        """The file of a bar within an edition of history."""
+        folders = (F.concat(F.lit(f"{name}="), value.cast("string")) for name, value in self._folders().items())
+        return F.concat_ws("/", *folders, F.lit("part-00000.parquet"))
+
+    def _merged_by_file(self, bundles: DataFrame) -> DataFrame:
+        """``_file_by_file`` for ``bundles``. None of them spans two quarters, so its first time tells its file."""
+        keyed = bundles.withColumnRenamed("timestamp", "times").withColumn("timestamp", F.col("times")[0])
+        placed = keyed.withColumn("path", self._file_path()).drop("timestamp").withColumnRenamed("times", "timestamp")
+        return storable(last_versions(by_path(placed), "path"))
+
+    def _file_by_file(self, rows: DataFrame, order: Sequence[str] = ()) -> DataFrame:
         """The last of each bar's ``rows`` in ``order``, with the bars of a file as neighbours in one task, by time.
 
         A ``path`` is costly to spell out, so only a file's first bar has one.
@@ -435,8 +456,7 @@ class Snapshot(StoredBars):
         # Spark sorts by a prefix of the first column, so that must tell files apart.
         dealt = keyed.withColumn("file_hash", F.xxhash64(*file)).repartition(file_tasks(self.spark), "file_hash")
         in_file = Window.partitionBy("file_hash", *file).orderBy("timestamp", *map(F.desc, order))
-        folders = (F.concat(F.lit(f"{name}="), value.cast("string")) for name, value in self._folders().items())
-        path = F.when(F.isnull("time_before"), F.concat_ws("/", *folders, F.lit("part-00000.parquet")))
+        path = F.when(F.isnull("time_before"), self._file_path())
         return (
             dealt.withColumn("time_before", F.lag("timestamp").over(in_file))
             .where("time_before IS DISTINCT FROM timestamp")
@@ -444,23 +464,24 @@ class Snapshot(StoredBars):
             .select(*PUBLIC_COLUMNS, path.alias("path"))
         )
 
-    def _with_history(self, rows: DataFrame, order: Sequence[str] = ()) -> Snapshot:
+    def _with_history(self, rows: DataFrame) -> Snapshot:
         """A draft with ``rows`` as the newest edition, and without the editions that had no partition left to give."""
         editions = self.manifest.history
         if len(editions) > 1:
             used = _newest_editions(self.spark, self.folder, editions).select(F.collect_set("edition")).first()[0]
             editions = tuple(one for one in editions if one.folder.rpartition("=")[2] in used)
-        return self.amended(history=editions + self._write_history(rows, order))
+        return self.amended(history=editions + self._write_history(rows))
 
     def _new_edition(self, tier: str) -> str:
         """A folder whose name sorts after those of all earlier releases."""
         return f"{tier}/edition={self.release_no + 1:09}_{time_stamp()}"
 
-    def _write_history(self, rows: DataFrame, order: Sequence[str] = ()) -> tuple[Edition, ...]:
-        """Write an edition from the last of each bar's ``rows`` in ``order``, and return it unless it is empty."""
+    def _write_history(self, rows: DataFrame) -> tuple[Edition, ...]:
+        """Write an edition from ``rows`` as ``_file_by_file`` gives them, and return it unless it is empty."""
         edition, totals = self._new_edition(HISTORY), Observation()
-        bars = _with_totals(self._file_by_file(rows, order), totals)
-        files = fill_folder(bars, f"{self.folder}/{edition}", _history_encoder(bars, self.manifest.zstd_level))
+        bars = _with_totals(rows, totals)
+        with batches_by_row_count(self.spark):
+            files = fill_folder(bars, f"{self.folder}/{edition}", _history_encoder(bars, self.manifest.zstd_level))
         write_text(f"{self.folder}/{edition}/_SUCCESS", "")
         return (Edition(edition, *totals.get.values(), files),) if files else ()
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from barloom.functions.numbers import nan_as_null
 from barloom.functions.text import is_one_of, matches
+from barloom.operators.bundles import VERSION_ORDER, unbundled
 from barloom.operators.ordered import latest
 from barloom.schemas import BAR_KEY, INSTRUMENT, PRICES, PUBLIC_COLUMNS, PUBLIC_SCHEMA, arrow_schema
 from barloom.session import broadcast_if_small, few_values, materialize
@@ -96,6 +97,10 @@ class StoredBars(ABC):
         """``stage_series`` of the last of each bar's ``rows`` in ``order``. One task may get all of an instrument's."""
         return self.stage_series(latest(rows, BAR_KEY, order).select(PUBLIC_COLUMNS))
 
+    def stage_bundles(self, bundles: DataFrame) -> StoredBars:
+        """``stage_versions`` of the bars in ``bundles``, as ``barloom.operators.bundles`` describes them."""
+        return self.stage_versions(unbundled(bundles), VERSION_ORDER)
+
     def upsert(self, incoming: DataFrame) -> None:
         """Add distinct ``incoming`` bars, each replacing the stored bar of its time. Other files are not touched."""
         self.stage_upsert(materialize(incoming)).publish()

@@ -211,3 +211,32 @@ def test_the_last_version_of_a_built_bar_goes_before_a_recent_one(spark, folder)
     versions = published(spark, bar("000001.SZ", OPENING, 4.0), bar("000001.SZ", OPENING, 3.0))
     snapshot.stage_versions(versions.selectExpr("*", "-close AS version"), ["version"]).publish()
     assert rows_of(snapshot.read(), "symbol", "close") == [("000001", 3.0), ("000002", 2.0)]
+
+
+def test_a_build_shuffles_a_few_rows_per_file_and_not_one_per_bar(spark, tmp_path, written):
+    bars = [raw(None, OPENING + minute * (LATER - OPENING)) for minute in range(1_000)]
+    paths = [f"raw/1min/stock/000001_SZ/{name}.parquet" for name in "ab"]
+    rows = [row for path in paths for row in raw_file(path, bars)]
+    built = builds.snapshot_build(spark, write_tables(tmp_path, raw_bars=rows, store_files=list(map(listed, paths))))
+    with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        again = written[0].select("*")
+        assert len(again.collect()) == built.count() == len(bars)
+    step = again._jdf.queryExecution().executedPlan()
+    while step.nodeName() != "Exchange":
+        step = step.children().head()
+    assert 0 < step.metrics().apply("shuffleRecordsWritten").value() < 20
+
+
+def test_only_the_write_of_history_goes_without_measuring_its_batches(spark, folder, monkeypatch):
+    def batch_count() -> int:
+        wide = spark.range(70, numPartitions=1).selectExpr("repeat(string(id % 10), 1048576) AS text")
+        return wide.mapInArrow(lambda batches: (batch[:1] for batch in batches), wide.schema).count()
+
+    def noting(*arguments):
+        counts.append(batch_count())
+        return fill_folder(*arguments)
+
+    counts = []
+    monkeypatch.setattr("barloom.sinks.snapshot.fill_folder", noting)
+    Snapshot.create(published(spark, bar("000001.SZ", OPENING)), folder)
+    assert [*counts, batch_count()] == [1, 2]
